@@ -1,0 +1,34 @@
+"""The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+def join_path(folder: str, *names: str) -> str:
+    """A path below ``folder``, which may be a URI."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder. Only a folder that does not exist counts as empty; any other fault is raised."""
+    filesystem, location = _resolve(spark, folder)
+    if not filesystem.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which is atomic on object stores too. Fails if the file exists."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.create(location, False).close()
+
+
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder unless it exists, and return its full URI."""
+    filesystem, location = _resolve(spark, folder)
+    filesystem.mkdirs(location)
+    return filesystem.makeQualified(location).toUri().toASCIIString()

@@ -1,0 +1,41 @@
+"""Working space that every executor can reach and that outlives any one of them."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starmart.sources.filesystem import join_path
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+# Writer option for folders whose completeness is known by other means.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return join_path(shared_folder(spark), f"starmart-{purpose}-{uuid4().hex}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and read them from there.
+
+    This cuts the lineage, survives the loss of executors and tells the optimizer the true size of the rows.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "rows")
+    rows.write.options(**NO_SUCCESS_FILE).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

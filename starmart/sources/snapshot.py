@@ -1,0 +1,90 @@
+"""A snapshot: one folder with a Parquet copy of each stage of a sales feed, from the export to the warehouse.
+
+The functions in each package's ``queries`` module run on a snapshot. They never change it: a job that writes
+gets a new lake and warehouse in the shared scratch folder.
+"""
+
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starmart.model import DIMENSIONS
+from starmart.operators.dimensions import Dimension
+from starmart.schema import BRONZE_TYPES, FACT_TYPES, ddl
+from starmart.sources.archive import restore_files, restored_folder
+from starmart.sources.filesystem import join_path
+from starmart.sources.lake import Lake
+from starmart.sources.landing import LandingFolder
+from starmart.sources.scratch import scratch_path
+from starmart.sources.warehouse import FolderWarehouse
+
+# A snapshot is loaded as of this moment rather than now, so that results do not depend on the clock.
+LOAD_TIME = datetime(2016, 6, 1, tzinfo=UTC)
+LOAD_DATE = LOAD_TIME.date()
+
+# The first day after the last full year of orders.
+YEAR_END = date(2016, 1, 1)
+
+# Jobs that carry state from load to load first get what had arrived before this day, and then the rest.
+EARLIER_LOAD_DATE = date(2014, 1, 1)
+
+
+def before(column: str, day: date) -> str:
+    """A condition: the time is before the start of ``day`` in UTC, or unknown."""
+    return f"({column} IS NULL OR {column} < TIMESTAMP '{day} 00:00:00Z')"
+
+
+class Snapshot:
+    """The tables in ``folder``, each at ``<name>.parquet``."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = str(folder)
+
+    def path(self, name: str) -> str:
+        return join_path(self.folder, f"{name}.parquet")
+
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
+        """A table with the given schema, or else with the one stored in its files."""
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self.path(name))
+
+    def extract(self) -> DataFrame:
+        """The raw export, as text fields."""
+        return self.read("source_extract")
+
+    def landing_files(self) -> DataFrame:
+        """The archive of the landing folder, one row per file."""
+        return self.read("landing_files", "file_name string, modified_at timestamp, content string")
+
+    def landing_folder(self) -> LandingFolder:
+        """A new landing folder with all files of the archive."""
+        archive, path = self.landing_files(), scratch_path(self.spark, "landing")
+        restore_files(archive, path)
+        return restored_folder(archive, path)
+
+    def lines(self) -> DataFrame:
+        """The typed order lines of the bronze table."""
+        return self.read("bronze_lines", ddl(BRONZE_TYPES))
+
+    def stored(self, dimension: Dimension) -> DataFrame:
+        """A dimension as earlier loads left it. Keys may repeat."""
+        return self.read(f"stored_{dimension.name}s", ddl(dimension.types))
+
+    def stored_dimensions(self) -> dict[str, DataFrame]:
+        """The four stored dimensions by table name."""
+        return {dimension.table: self.stored(dimension) for dimension in DIMENSIONS}
+
+    def warehouse_facts(self) -> DataFrame:
+        """The warehouse's fact table before the next publish."""
+        return self.read("warehouse_fact", ddl(FACT_TYPES))
+
+    def empty_lake(self) -> Lake:
+        return Lake(self.spark, scratch_path(self.spark, "lake"))
+
+    def lake_over_bronze(self) -> Lake:
+        """A new lake that reads the snapshot's bronze table where it lies."""
+        return Lake(self.spark, scratch_path(self.spark, "lake"), self.path("bronze_lines"))
+
+    def empty_warehouse(self) -> FolderWarehouse:
+        return FolderWarehouse(self.spark, scratch_path(self.spark, "warehouse"))

@@ -1,0 +1,18 @@
+"""Plain SQL statements of what queries return, written for DuckDB over the tables of a snapshot.
+
+Each lies in the ``sql`` folder beside its query and has the query's name. They ignore scale, which makes them an
+independent check and a short description of the result.
+"""
+
+from importlib.resources import files
+
+
+def sql_statements() -> dict[str, str]:
+    """The statement of each query that has one."""
+    folders = (package / "sql" for package in files("starmart").iterdir() if package.is_dir())
+    return {
+        statement.name.removesuffix(".sql"): statement.read_text(encoding="utf-8")
+        for folder in folders
+        if folder.is_dir()
+        for statement in folder.iterdir()
+    }

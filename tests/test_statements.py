@@ -1,0 +1,20 @@
+"""Each query against the plain SQL statement of its result."""
+
+import pytest
+
+from starmart.statements import sql_statements
+from tests.support import all_queries, assert_same_rows, run_sql
+
+STATEMENTS = sql_statements()
+
+
+def check(spark, name, snapshot):
+    actual, expected = all_queries()[name](spark, str(snapshot)).toArrow(), run_sql(STATEMENTS[name], snapshot)
+    assert actual.column_names == expected.column_names
+    assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
+    assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_on_the_sample_feed(spark, data_dir, name):
+    check(spark, name, data_dir / "sf0.01")
