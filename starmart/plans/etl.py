@@ -47,7 +47,13 @@ class Run:
         log.info("run %d: %s", self.number, stage)
 
 
-def run_etl(landing: LandingFolder, lake: Lake, warehouse: Warehouse, load_date: date | None = None) -> DataFrame:
+def run_etl(
+    landing: LandingFolder,
+    lake: Lake,
+    warehouse: Warehouse,
+    load_date: date | None = None,
+    widen_calendar: bool = False,
+) -> DataFrame:
     """Load the landing folder into the warehouse, and return ``table_name`` and ``row_count`` of its six tables.
 
     A stage that fails ends the run with its error. Running again on the same files changes no table's content.
@@ -55,21 +61,21 @@ def run_etl(landing: LandingFolder, lake: Lake, warehouse: Warehouse, load_date:
     previous = Run.latest(lake)
     run = Run(previous.number + 1 if previous else 1, load_date or datetime.now(UTC).date())
     run.note(lake, "started")
-    return _finish(run, landing, lake, warehouse)
+    return _finish(run, landing, lake, warehouse, widen_calendar)
 
 
-def resume_etl(landing: LandingFolder, lake: Lake, warehouse: Warehouse) -> DataFrame:
+def resume_etl(landing: LandingFolder, lake: Lake, warehouse: Warehouse, widen_calendar: bool = False) -> DataFrame:
     """Finish the lake's latest run with that run's load date, from the first stage that it did not complete."""
     run = Run.latest(lake)
     if run is None:
         raise ValueError(f"the lake at {lake.root} has no run to resume")
-    return _finish(run, landing, lake, warehouse)
+    return _finish(run, landing, lake, warehouse, widen_calendar)
 
 
-def _finish(run: Run, landing: LandingFolder, lake: Lake, warehouse: Warehouse) -> DataFrame:
+def _finish(run: Run, landing: LandingFolder, lake: Lake, warehouse: Warehouse, widen_calendar: bool) -> DataFrame:
     stages = {
         "ingested": lambda: ingest_bronze(landing, lake),
-        "star_built": lambda: build_star(lake, run.load_date),
+        "star_built": lambda: build_star(lake, run.load_date, widen_calendar),
         "dimensions_published": lambda: publish_dimensions(lake, warehouse),
         "facts_published": lambda: publish_facts(lake.gold[FACT_TABLE].read(), warehouse, complete_batches=True),
     }

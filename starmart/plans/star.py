@@ -59,11 +59,12 @@ class StarReport:
         return union_by_name(*tallies).groupBy("table_name").agg(*totals)
 
 
-def build_star(lake: Lake, load_date: date | None = None) -> StarReport:
+def build_star(lake: Lake, load_date: date | None = None, widen_calendar: bool = False) -> StarReport:
     """Merge bronze into the four stored dimensions, rebuild the fact table, and write the calendar if it is absent.
 
     The tables are written side by side and shown to readers only once all are complete, so an unreadable stored
     dimension or a failed write changes none of them. Each scans only its own columns of bronze.
+    With ``widen_calendar``, the calendar is extended to every year that has an order.
     """
     load_date = load_date or datetime.now(UTC).date()
     lines, *stored = side_by_side(lake.spark, [lake.lines, *(table.read_if_exists for table in lake.gold.values())])
@@ -72,7 +73,9 @@ def build_star(lake: Lake, load_date: date | None = None) -> StarReport:
     builders = {FACT_TABLE: partial(fact_sales, lines)}
     for dimension in DIMENSIONS:
         builders[dimension.table] = partial(merge_dimension, dimension, before.get(dimension.table), lines, load_date)
-    if CALENDAR_TABLE not in before:
+    if widen_calendar and (days := _wider_calendar(before.get(CALENDAR_TABLE), lines)) is not None:
+        builders[CALENDAR_TABLE] = lambda: days
+    elif CALENDAR_TABLE not in before:
         builders[CALENDAR_TABLE] = partial(dim_date, lake.spark)
 
     def stage(name: str):
@@ -93,16 +96,19 @@ def load_dimension(dimension: Dimension, table: Table, lines: DataFrame, load_da
     table.replace(merge_dimension(dimension, table.read_if_exists(), lines, load_date))
 
 
-def extend_calendar(calendar: Table, lines: DataFrame) -> bool:
-    """Widen the calendar by whole years until it has every order date. Returns whether it had to be written."""
-    stored = calendar.read_if_exists()
-    span = None if stored is None else tuple(stored.agg(F.min("date"), F.max("date")).first())
-    needed = covering_years(lines.select("order_date"), *(span if span and all(span) else (FIRST_DAY, LAST_DAY)))
+def extend_calendar(calendar: Table, lines: DataFrame) -> None:
+    """Widen the calendar by whole years until it has every order date. One that already does is not rewritten."""
+    if (days := _wider_calendar(calendar.read_if_exists(), lines)) is not None:
+        calendar.replace(days)
+
+
+def _wider_calendar(stored: DataFrame | None, lines: DataFrame) -> DataFrame | None:
+    span = (None, None) if stored is None else tuple(stored.agg(F.min("date"), F.max("date")).first())
+    needed = covering_years(lines.select("order_date"), span[0] or FIRST_DAY, span[1] or LAST_DAY)
     if needed == span:
-        return False
-    days = dim_date(calendar.spark, *needed)
-    if stored is not None:
-        days = union_by_name(stored, days.join(stored, "date_key", "anti"))
+        return None
+    days = dim_date(lines.sparkSession, *needed)
+    if stored is None:
+        return days
     # One file is enough for the days of any span of years.
-    calendar.replace(days.coalesce(1))
-    return True
+    return union_by_name(stored, days.join(stored, "date_key", "anti")).coalesce(1)

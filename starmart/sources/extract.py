@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.columns import normalize_columns
+from starmart.sources.large_csv import read_large_csv
 
 # Spark's defaults escape quotes with a backslash and trim text when writing.
 CSV_DIALECT = {
@@ -14,11 +15,17 @@ CSV_DIALECT = {
 }
 
 RECORDS_PER_FILE = 200
+LARGE_FILE_BYTES = 256 * 2**20
 
 
-def read_extract(spark: SparkSession, path: str) -> DataFrame:
-    """An export as text columns named by its own header. Parts of one export with different headers are an error."""
-    return normalize_columns(spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False).csv(path))
+def read_extract(spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """An export as text columns named by its own header. Parts of one export with different headers are an error.
+
+    One task reads each part, unless a part is larger than ``large_file_bytes``.
+    """
+    rows = normalize_columns(spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False).csv(path))
+    large_parts = spark.read.format("binaryFile").load(path).where(f"length > {large_file_bytes}")
+    return rows if large_parts.count() == 0 else read_large_csv(spark, path, rows.columns)
 
 
 def write_extract(rows: DataFrame, path: str) -> None:

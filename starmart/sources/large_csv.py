@@ -1,0 +1,72 @@
+"""Reading a large CSV file with many tasks, although its fields may hold line breaks.
+
+Spark gives such a file to one task, because a task that starts in the middle cannot tell whether it is inside
+quotes. Counting the quotes before each line tells. Only those counts are shuffled, and the lines of the records
+that span several.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starmart.functions.csv_text import split_fields
+from starmart.operators.columns import union_by_name
+from starmart.operators.running import with_preceding
+from starmart.sources.scratch import materialize
+
+# More lines than this between two quotes mean that one of them is stray.
+MAX_LINES_PER_RECORD = 100_000
+
+
+def read_large_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The records of RFC 4180 files as text ``columns``, without each file's first line. Empty fields are null.
+
+    Files whose first lines differ, or whose quotes do not pair up, are an error.
+    """
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").selectExpr(
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS line_id",
+            """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS toggles""",
+            "value AS line",
+        )
+    )
+    counted = with_preceding(
+        lines.drop("line"), ["block", "line_id"], {"lines_before": "1", "toggles_before": "toggles"}, group_by=["file"]
+    )
+    # A record of several lines runs from one line with an odd number of quotes to the next.
+    irregular = materialize(
+        counted.where("lines_before = 0 OR toggles = 1 OR toggles_before % 2 = 1").selectExpr(
+            "line_id", "file", "toggles", "lines_before = 0 AS is_header", "toggles_before DIV 2 AS span"
+        )
+    )
+    pieces = irregular.join(lines.select("line_id", "block", "line"), "line_id")
+    _require_paired_quotes(irregular)
+    _require_one_header(pieces, path)
+
+    in_order = "sort_array(collect_list(struct(block, line_id, line))).line"
+    records = union_by_name(
+        lines.join(irregular, "line_id", "anti").select("line"),
+        pieces.where("NOT is_header").groupBy("file", "span").agg(F.expr(rf"array_join({in_order}, '\n') AS line")).select("line"),
+    )
+    return (
+        records.selectExpr(r"trim(TRAILING '\r' FROM line) AS record")
+        .where("record <> ''")
+        .select(split_fields("record").alias("fields"))
+        .selectExpr(*(f"nullif(get(fields, {place}), '')" for place in range(len(columns))))
+        .toDF(*columns)
+    )
+
+
+def _require_paired_quotes(irregular: DataFrame) -> None:
+    spans = irregular.where("NOT is_header").groupBy("file", "span")
+    sizes = spans.agg(F.expr("sum(toggles) AS ends"), F.expr("count(*) AS line_count"))
+    if broken := sizes.where(f"ends <> 2 OR line_count > {MAX_LINES_PER_RECORD}").first():
+        raise ValueError(f"{broken.file} has a quote that is never closed")
+
+
+def _require_one_header(pieces: DataFrame, path: str) -> None:
+    if pieces.where("is_header").select("line").distinct().count() > 1:
+        raise ValueError(f"the files in {path} have different headers")

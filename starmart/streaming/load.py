@@ -65,21 +65,30 @@ def merge_members(
     """Add the members that lines bring to a stored dimension, and leave those that it had at the start alone.
 
     A new member is described by its earliest line by arrival time, even if the stream delivers that line last, and
-    counts as first loaded on that day. The state is one row for each member.
+    counts as first loaded on that day. A table beside the checkpoint remembers where each member's description
+    came from. A micro-batch writes only the members that it adds or changes.
     """
     if dimension.surrogate:
         raise ValueError(f"{dimension.table} needs surrogate keys, which only the batch merge assigns")
-    original_keys = Table(table.spark, checkpoint.child("original_keys").path)
-    if not original_keys.exists():
+    origins = Table(table.spark, checkpoint.child("origins").path, dimension.keys)
+    if not origins.exists():
         stored = table.read() if table.exists() else table.spark.createDataFrame([], ddl(dimension.types))
         table.replace(dedupe_by_key(stored, dimension.keys))
-        original_keys.replace(table.read().select(*dimension.keys))
-
-    def upsert_new(earliest: DataFrame, _label: str) -> None:
-        members = dimension.complete(null_safe_join(earliest, original_keys.read(), dimension.keys, "anti"), load_date)
+        origins.replace(
+            table.read().selectExpr(*dimension.line_columns, "timestamp(NULL) AS arrival_time", "false AS streamed")
+        )
+
+    def upsert_changes(batch: DataFrame, _label: str) -> None:
+        held = null_safe_join(origins.read(), distinct_rows(batch, dimension.keys), dimension.keys, "semi")
+        rivals = union_by_name(with_constants(held, {"changed": False}), with_constants(batch, {"changed": True}))
+        winners = dedupe_by_key(rivals, dimension.keys, ["streamed", "arrival_time"])
+        changes = origins.stage(winners.where("changed").drop("changed"), "upsert")
+        members = dimension.complete(origins.read_versions(changes), load_date)
         if first_loaded := dimension.first_loaded:
             members = members.withColumn(first_loaded, F.coalesce(utc_date("arrival_time"), first_loaded))
         table.upsert(members.select(*dimension.types))
+        # Committed last, so that a micro-batch that broke off finds the same changes when it is replayed.
+        origins.commit(changes)
 
-    earliest = dedupe_by_key(lines.select(*dimension.line_columns, "arrival_time"), dimension.keys, ["arrival_time"])
-    return checkpoint.child("position").for_each_batch(earliest, upsert_new, "update")
+    described = lines.selectExpr(*dimension.line_columns, "arrival_time", "true AS streamed")
+    return checkpoint.child("position").for_each_batch(described, upsert_changes)

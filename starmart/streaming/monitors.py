@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.money import line_totals
 from starmart.operators.columns import union_by_name
 from starmart.operators.dimensions import Dimension
+from starmart.session import settings_for_now
 from starmart.sources.table import Table
 from starmart.streaming.runner import Checkpoint
 
@@ -20,10 +21,17 @@ DAILY_SALES_KEY = ("order_date", "market")
 KEYLESS = "order_id IS NULL OR order_date IS NULL OR customer_id IS NULL OR product_id IS NULL"
 
 
-def track_daily_sales(lines: DataFrame, totals: Table, checkpoint: Checkpoint) -> StreamingQuery:
-    """Upsert each day's and market's totals as they change. ``totals`` has the keys ``DAILY_SALES_KEY``."""
+def track_daily_sales(
+    lines: DataFrame, totals: Table, checkpoint: Checkpoint, state_partitions: int = 2
+) -> StreamingQuery:
+    """Upsert each day's and market's totals as they change. ``totals`` has the keys ``DAILY_SALES_KEY``.
+
+    Lines are added up before the shuffle and the state is one row for each day and market, so it needs few
+    partitions. With the session's number, thousands of them would each write files in every micro-batch.
+    """
     changed = lines.groupBy(*DAILY_SALES_KEY).agg(*line_totals())
-    return checkpoint.for_each_batch(changed, lambda rows, _label: totals.upsert(rows), "update")
+    with settings_for_now(lines.sparkSession, {"spark.sql.shuffle.partitions": str(state_partitions)}):
+        return checkpoint.for_each_batch(changed, lambda rows, _label: totals.upsert(rows), "update")
 
 
 def track_arrivals(lines: DataFrame, ledger: Table, checkpoint: Checkpoint) -> StreamingQuery:

@@ -18,7 +18,7 @@ from starmart.sources.scratch import scratch_path
 from starmart.sources.snapshot import EARLIER_LOAD_DATE, LOAD_DATE, Snapshot, before
 from starmart.sources.table import Table
 from starmart.streaming import load, monitors
-from starmart.streaming.runner import Checkpoint, stream_lines
+from starmart.streaming.runner import Checkpoint, await_all, stream_lines
 
 
 def _replay(lines: DataFrame, start: Callable[[DataFrame, Checkpoint], StreamingQuery]) -> None:
@@ -39,8 +39,7 @@ def stream_ingest_bronze(spark: SparkSession, folder: str) -> DataFrame:
     earlier = before("modified_at", EARLIER_LOAD_DATE)
     for arrived in (earlier, f"NOT {earlier}"):
         restore_files(archive.where(arrived), landing.path)
-        for query in load.ingest_stream(landing.stream(), lake, Checkpoint(lake.path("checkpoints", "ingest"))):
-            query.awaitTermination()
+        await_all(load.ingest_stream(landing.stream(), lake, Checkpoint(lake.path("checkpoints", "ingest"))))
     return lake.bronze.read()
 
 

@@ -1,6 +1,6 @@
 """What the streaming jobs share: their source of lines, and how they are started."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,17 @@ def stream_lines(spark: SparkSession, bronze_path: str, max_files_per_batch: int
     return reader.parquet(bronze_path)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, the others are stopped and its error is raised."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @dataclass(frozen=True)
 class Checkpoint:
     """Where a job saves its position, on storage that all executors share.

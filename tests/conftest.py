@@ -1,4 +1,5 @@
 import os
+import sys
 import time
 from pathlib import Path
 
@@ -8,7 +9,7 @@ from starmart.session import start_session
 from starmart.sources.lake import Lake
 from starmart.sources.warehouse import FolderWarehouse
 
-pytest.register_assert_rewrite("tests.support")
+pytest.register_assert_rewrite("tests.expectations", "tests.support")
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +21,11 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # The tests run many tiny jobs, for which compiling code and spawning chmod are most of the work.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+                " -Djdk.lang.Process.launchMechanism=" + ("VFORK" if sys.platform == "linux" else "POSIX_SPAWN")
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,14 +1,11 @@
 """Builders for small made-up inputs, and comparisons of results."""
 
 import csv
-import inspect
 import io
 import math
 import os
-from collections.abc import Callable, Iterable
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import UTC, date, datetime
-from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -18,8 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starmart.schema import BRONZE_TYPES, LINE_HEADERS, ddl, normalize_name
-
-QUERY_PACKAGES = ("sources", "operators", "plans", "quality", "reports", "streaming", "learning")
+from starmart.session import settings_for_now
 
 LINE = {
     "order_id": "O-1",
@@ -51,16 +47,6 @@ LINE = {
 }
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    modules = [import_module(f"starmart.{package}.queries") for package in QUERY_PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
@@ -99,24 +85,9 @@ def land(folder: Path, name: str, content: str, at: datetime | None = None) -> N
         os.utime(folder / name, (at.replace(tzinfo=UTC).timestamp(),) * 2)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    previous = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def as_if_large(spark: SparkSession):
     """Make small inputs take the paths of large ones: nothing is broadcast, and shuffles keep all their partitions."""
-    return settings(
+    return settings_for_now(
         spark,
         {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"},
     )
@@ -130,29 +101,27 @@ def run_sql(statement: str, snapshot: Path) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    """The rows in a fixed order, with times as naive UTC."""
-    if isinstance(result, DataFrame):
-        return in_order(result.collect())
-    return in_order(zip(*(column.to_pylist() for column in result.columns)))
-
+def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
+    """The rows in a fixed order, with times as naive UTC and NaN as text, so that they can be compared."""
 
-def in_order(rows: Iterable[tuple]) -> list[tuple]:
     def plain(value):
         if isinstance(value, datetime):
-            return value.replace(tzinfo=None)
+            return value.astimezone(UTC).replace(tzinfo=None)
         return "NaN" if isinstance(value, float) and math.isnan(value) else value
 
     def position(value):
         return (value is None, isinstance(value, str), 0 if value is None else value)
 
-    return sorted((tuple(map(plain, row)) for row in rows), key=lambda row: tuple(map(position, row)))
+    if isinstance(result, DataFrame):
+        result = result.collect()
+    elif isinstance(result, pa.Table):
+        result = zip(*(column.to_pylist() for column in result.columns))
+    return sorted((tuple(map(plain, row)) for row in result), key=lambda row: tuple(map(position, row)))
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
+def assert_same_rows(actual, expected) -> None:
     """The same rows the same number of times, in any order. Doubles may differ in their last digits."""
-    found = rows_of(actual)
-    wanted = rows_of(expected) if isinstance(expected, DataFrame | pa.Table) else in_order(expected)
+    found, wanted = rows_of(actual), rows_of(expected)
     for got, want in zip(found, wanted):
         same = (
             math.isclose(a, b, rel_tol=1e-13) if isinstance(a, float) and isinstance(b, float) else a == b
