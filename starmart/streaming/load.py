@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.dates import month_key, utc_date
 from starmart.model import fact_sales
+from starmart.operators.columns import union_by_name, with_constants
 from starmart.operators.dedupe import dedupe_by_key, distinct_rows
 from starmart.operators.dimensions import Dimension
 from starmart.operators.joins import null_safe_join
