@@ -10,15 +10,19 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from starmart.catalog import snapshot_queries
+from starmart.model import FACT_TABLE
 from starmart.plans.etl import resume_etl, run_etl
 from starmart.plans.export import land_extract
+from starmart.plans.incremental import run_incremental_etl
 from starmart.plans.ingest import ingest_bronze, ingest_new_files
-from starmart.plans.publish import publish_star
+from starmart.plans.publish import publish_star, republish_batches
 from starmart.plans.star import build_star
+from starmart.quality.audit import audit
 from starmart.session import start_session
+from starmart.sources.archive import LandingArchive
 from starmart.sources.extract import RECORDS_PER_FILE
 from starmart.sources.lake import Lake
-from starmart.sources.landing import LandingFolder
+from starmart.sources.landing import Landing, LandingFolder
 from starmart.sources.warehouse import CatalogWarehouse, ConnectorWarehouse, FolderWarehouse, Warehouse
 from starmart.streaming.load import ingest_stream
 from starmart.streaming.runner import Checkpoint, await_all
@@ -29,18 +33,19 @@ def land(spark: SparkSession, args: argparse.Namespace) -> None:
     land_extract(spark, args.export, args.landing, customer_group=args.customer_group, max_records=args.max_records)
 
 
+def pack(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the landing folder's new files to its Parquet archive."""
+    LandingArchive(spark, args.archive).add(LandingFolder(spark, args.landing))
+
+
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace bronze with the records of the whole landing folder."""
-    report = ingest_bronze(LandingFolder(spark, args.landing), Lake(spark, args.lake))
-    print(f"{report.record_count} records\n{report.schema.treeString()}")
-    report.sample.show()
-    print(f"{report.rejected_files.count()} rejected files")
-    report.rejected_files.show(truncate=False)
+    """Replace bronze with the records of all landed files."""
+    ingest_bronze(_landing(spark, args), Lake(spark, args.lake)).rejected_files.show(truncate=False)
 
 
 def ingest_new(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append to bronze only the files that earlier loads did not take."""
-    ingest_new_files(LandingFolder(spark, args.landing), Lake(spark, args.lake))
+    ingest_new_files(_landing(spark, args), Lake(spark, args.lake))
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -52,14 +57,7 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build or refresh the six gold tables from bronze."""
-    report = build_star(Lake(spark, args.lake, args.bronze), args.load_date, args.widen_calendar)
-    print(f"{report.line_count} bronze lines")
-    for name, location in report.locations.items():
-        print(f"{name}: {location}")
-    report.changes().show()
-    for name, sample in report.samples().items():
-        print(name)
-        sample.show()
+    build_star(Lake(spark, args.lake, args.bronze), args.load_date, args.widen_calendar).changes().show()
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -67,16 +65,32 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     publish_star(Lake(spark, args.lake), _warehouse(spark, args), args.complete_batches).show()
 
 
+def republish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repair the warehouse's facts by replacing every batch that the lake holds."""
+    lake = Lake(spark, args.lake)
+    republish_batches(lake.gold[FACT_TABLE].read(), _warehouse(spark, args), lake)
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest, build and publish in one go."""
-    landing, lake = LandingFolder(spark, args.landing), Lake(spark, args.lake)
-    run_etl(landing, lake, _warehouse(spark, args), args.load_date, args.widen_calendar).show()
+    job, lake = run_incremental_etl if args.incremental else run_etl, Lake(spark, args.lake)
+    job(_landing(spark, args), lake, _warehouse(spark, args), args.load_date, args.widen_calendar).show()
 
 
 def resume(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Finish the latest run from the stage at which it stopped."""
-    landing, lake = LandingFolder(spark, args.landing), Lake(spark, args.lake)
-    resume_etl(landing, lake, _warehouse(spark, args), args.widen_calendar).show()
+    """Finish the latest full run from the stage at which it stopped."""
+    resume_etl(_landing(spark, args), Lake(spark, args.lake), _warehouse(spark, args), args.widen_calendar).show()
+
+
+def check(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the data checks and store their findings in the lake."""
+    audit(Lake(spark, args.lake, args.bronze), _landing(spark, args), _warehouse(spark, args)).show()
+
+
+def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of replaced table versions, for a retention policy to expire."""
+    for folder in Lake(spark, args.lake).superseded():
+        print(folder)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,63 +102,86 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show()
 
 
-def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+def _landing(spark: SparkSession, args: argparse.Namespace) -> Landing | None:
+    if args.archive:
+        return LandingArchive(spark, args.archive)
+    return LandingFolder(spark, args.landing) if args.landing else None
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse | None:
     options = json.loads(args.options_file.read_text(encoding="utf-8")) if args.options_file else {}
     if args.to_folder:
         return FolderWarehouse(spark, args.to_folder)
     if args.to_catalog:
         return CatalogWarehouse(spark, args.to_catalog, options=options)
-    return ConnectorWarehouse(spark, args.to_connector, options)
-
-
-def _parser() -> argparse.ArgumentParser:
-    options = {
-        "--export": {"required": True, "help": "CSV file, or folder of CSV parts"},
-        "--landing": {"required": True, "help": "landing folder"},
-        "--lake": {"required": True, "help": "root folder of the bronze and gold tables"},
-        "--bronze": {"help": "bronze table that lies outside the lake"},
-        "--customer-group": {"default": "", "help": "label for the landed records"},
-        "--max-records": {"type": int, "default": RECORDS_PER_FILE, "help": "most records in a landing file"},
-        "--max-files": {"type": int, "help": "most files in a micro-batch"},
-        "--interval": {"help": "keep running and look for files this often, such as '1 minute'"},
-        "--load-date": {"type": date.fromisoformat, "help": "day on which new customers count as loaded (today)"},
-        "--widen-calendar": {"action": "store_true", "help": "extend the calendar to every year with an order"},
-        "--complete-batches": {"action": "store_true", "help": "also fill up half-loaded batches"},
-        "name": {"choices": sorted(snapshot_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
-        "--snapshot": {"required": True, "help": "folder of the snapshot's Parquet tables"},
-        "--output": {"help": "new Parquet folder for the result, which is otherwise shown"},
-    }
-    commands = {
-        land: ["--export", "--landing", "--customer-group", "--max-records"],
-        ingest: ["--landing", "--lake"],
-        ingest_new: ["--landing", "--lake"],
-        watch: ["--landing", "--lake", "--interval", "--max-files"],
-        build: ["--lake", "--bronze", "--load-date", "--widen-calendar"],
-        publish: ["--lake", "--complete-batches"],
-        run: ["--landing", "--lake", "--load-date", "--widen-calendar"],
-        resume: ["--landing", "--lake", "--widen-calendar"],
-        query: ["name", "--snapshot", "--output"],
-    }
+    return ConnectorWarehouse(spark, args.to_connector, options) if args.to_connector else None
+
+
+ARGUMENTS = {
+    "--export": {"help": "CSV file, or folder of CSV parts"},
+    "--landing": {"help": "landing folder"},
+    "--archive": {"help": "Parquet archive of a landing folder"},
+    "--lake": {"help": "root folder of the bronze and gold tables"},
+    "--bronze": {"help": "bronze table that lies outside the lake"},
+    "--to-folder": {"metavar": "FOLDER", "help": "warehouse of Parquet tables"},
+    "--to-catalog": {"metavar": "NAMESPACE", "help": "warehouse in the session's catalog"},
+    "--to-connector": {"metavar": "FORMAT", "help": "warehouse behind a Spark data source, such as jdbc"},
+    "--options-file": {"type": Path, "help": "JSON object with the warehouse's options"},
+    "--customer-group": {"default": "", "help": "label for the landed records"},
+    "--max-records": {"type": int, "default": RECORDS_PER_FILE, "help": "most records in a landing file"},
+    "--max-files": {"type": int, "help": "most files in a micro-batch"},
+    "--interval": {"help": "keep running and look for files this often, such as '1 minute'"},
+    "--load-date": {"type": date.fromisoformat, "help": "day on which new customers count as loaded (today)"},
+    "--incremental": {"action": "store_true", "help": "parse and write only what is new"},
+    "--widen-calendar": {"action": "store_true", "help": "extend the calendar to every year with an order"},
+    "--complete-batches": {"action": "store_true", "help": "also fill up half-loaded batches"},
+    "--name": {"choices": sorted(snapshot_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "--snapshot": {"help": "folder of the snapshot's Parquet tables"},
+    "--output": {"help": "new Parquet folder for the result, which is otherwise shown"},
+}
+
+# A tuple stands for a choice of one of its arguments.
+FILES = ("--landing", "--archive")
+TARGET = ("--to-folder", "--to-catalog", "--to-connector")
+
+# Each command's required and optional arguments.
+COMMANDS = {
+    land: (["--export", "--landing"], ["--customer-group", "--max-records"]),
+    pack: (["--landing", "--archive"], []),
+    ingest: ([FILES, "--lake"], []),
+    ingest_new: ([FILES, "--lake"], []),
+    watch: (["--landing", "--lake"], ["--interval", "--max-files"]),
+    build: (["--lake"], ["--bronze", "--load-date", "--widen-calendar"]),
+    publish: (["--lake", TARGET], ["--options-file", "--complete-batches"]),
+    republish: (["--lake", TARGET], ["--options-file"]),
+    run: ([FILES, "--lake", TARGET], ["--options-file", "--incremental", "--load-date", "--widen-calendar"]),
+    resume: ([FILES, "--lake", TARGET], ["--options-file", "--widen-calendar"]),
+    check: (["--lake"], ["--bronze", FILES, TARGET, "--options-file"]),
+    superseded: (["--lake"], []),
+    query: (["--name", "--snapshot"], ["--output"]),
+}
+
+
+def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart", description="Turn flat sales files into a star schema.")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job, flags in commands.items():
+    for job, (required, optional) in COMMANDS.items():
         command = subparsers.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        for flag in flags:
-            command.add_argument(flag, **options[flag])
-        if job in (publish, run, resume):
-            target = command.add_mutually_exclusive_group(required=True)
-            target.add_argument("--to-folder", metavar="FOLDER", help="publish as Parquet tables")
-            target.add_argument("--to-catalog", metavar="NAMESPACE", help="publish to the session's catalog")
-            target.add_argument("--to-connector", metavar="FORMAT", help="publish through a data source, such as jdbc")
-            command.add_argument("--options-file", type=Path, help="JSON object with the target's options")
+        for argument in required + optional:
+            if isinstance(argument, str):
+                command.add_argument(argument, required=argument in required, **ARGUMENTS[argument])
+            else:
+                choice = command.add_mutually_exclusive_group(required=argument in required)
+                for alternative in argument:
+                    choice.add_argument(alternative, **ARGUMENTS[alternative])
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A job that fails ends the process with its error."""
-    args = _parser().parse_args(argv)
+    args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
     args.job(start_session(dict(setting.split("=", 1) for setting in args.conf)), args)

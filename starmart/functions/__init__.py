@@ -1,6 +1,10 @@
-"""Column expressions. All are made of Spark built-ins, so they run inside the JVM."""
+"""Column expressions. Like Spark's own functions, each takes a column or a column's name."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def quoted(name: str) -> str:
-    """A column name as it is written inside a SQL expression."""
-    return "`" + name.replace("`", "``") + "`"
+ColumnOrName = Column | str
+
+
+def as_column(value: ColumnOrName) -> Column:
+    return F.col(value) if isinstance(value, str) else value

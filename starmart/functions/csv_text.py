@@ -7,36 +7,37 @@ only at the start of a field, so an inch mark that a sender forgot to quote does
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions import quoted
+from starmart.functions import ColumnOrName
 
+BYTE_ORDER_MARK = r"\x{FEFF}"
 INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-RECORD = rf'(?!\A\x{{FEFF}})(?:[^"\r\n]++|(?<![^,\r\n\x{{FEFF}}])"{INSIDE_QUOTES}"|")++'
+QUOTED_FIELD = rf'(?<![^,\r\n{BYTE_ORDER_MARK}])"{INSIDE_QUOTES}"'
+RECORD = rf'(?!\A{BYTE_ORDER_MARK})(?:[^"\r\n]++|{QUOTED_FIELD}|")++'
 FIELD_AND_COMMA = rf'"?+((?<="){INSIDE_QUOTES}|[^,]*+)"?,'
 OUTER_WHITE_SPACE = r"(?U)\A\s++|\s++\z"
 
 
-def first_record(name: str) -> Column:
-    """The first non-empty record of a text, or null if it has none. A byte order mark is not part of it."""
-    return F.expr(f"regexp_substr({quoted(name)}, r'{RECORD}')")
-
-
-def split_records(name: str) -> Column:
+def split_records(text: ColumnOrName) -> Column:
     """All non-empty records of a text. Line breaks inside quotes stay in their record."""
-    return F.expr(f"regexp_extract_all({quoted(name)}, r'{RECORD}', 0)")
+    return F.regexp_extract_all(text, F.lit(RECORD), 0)
+
 
+def split_fields(record: ColumnOrName) -> Column:
+    """The unquoted fields of one record, with null for an empty one."""
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
+    fields = F.when(F.contains(record, F.lit('"')), with_quotes).otherwise(F.split(record, ","))
+    return F.transform(fields, lambda field: F.when(field != "", F.replace(field, F.lit('""'), F.lit('"'))))
 
-def _fields(record: str) -> str:
-    return f"""if(contains({record}, '"'),
-                  transform(regexp_extract_all({record} || ',', r'{FIELD_AND_COMMA}', 1), f -> replace(f, '""', '"')),
-                  split({record}, ','))"""
 
+def header_names(text: ColumnOrName) -> Column:
+    """The names in a text's first non-empty record: trimmed, in lower case, with underscores for dots.
 
-def split_fields(name: str) -> Column:
-    """The unquoted fields of one record."""
-    return F.expr(_fields(quoted(name)))
+    A text without a record has no names, and a byte order mark is not part of the first name.
+    """
 
+    def normalize(name: Column) -> Column:
+        trimmed = F.regexp_replace(F.coalesce(name, F.lit("")), OUTER_WHITE_SPACE, "")
+        return F.translate(F.lower(trimmed), ".", "_")
 
-def header_names(name: str) -> Column:
-    """The column names in a header record: trimmed, in lower case, with underscores for dots. Null has none."""
-    normalized = f"replace(lower(regexp_replace(h, r'{OUTER_WHITE_SPACE}', '')), '.', '_')"
-    return F.expr(f"coalesce(transform({_fields(quoted(name))}, h -> {normalized}), array())")
+    header = F.regexp_extract(text, RECORD, 0)
+    return F.when(header != "", F.transform(split_fields(header), normalize)).otherwise(F.array())

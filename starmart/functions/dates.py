@@ -3,21 +3,21 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions import quoted
+from starmart.functions import ColumnOrName
 
-
-def date_key(name: str) -> Column:
-    """A date as the integer yyyyMMdd, which joins a fact to the calendar."""
-    day = quoted(name)
-    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
+SECONDS_PER_DAY = 86_400
 
 
-def month_key(name: str) -> Column:
+def month_key(day: ColumnOrName) -> Column:
     """A date's month as the integer yyyyMM."""
-    day = quoted(name)
-    return F.expr(f"year({day}) * 100 + month({day})")
+    return F.year(day) * 100 + F.month(day)
+
+
+def date_key(day: ColumnOrName) -> Column:
+    """A date as the integer yyyyMMdd, which joins a fact to the calendar."""
+    return month_key(day) * 100 + F.dayofmonth(day)
 
 
-def utc_date(name: str) -> Column:
+def utc_date(instant: ColumnOrName) -> Column:
     """The date of a timestamp in UTC, whatever the session's time zone."""
-    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({quoted(name)}) / 86400)))")
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

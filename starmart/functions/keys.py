@@ -1,32 +1,40 @@
-"""Expressions over tuples of columns: ordering them, and hashing them to surrogate keys."""
+"""Expressions over tuples of columns: ordering them, and hashing them to keys and digests."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions import quoted
+from starmart.functions import ColumnOrName
 
 
-def lowest(names: Sequence[str], where: str = "true") -> Column:
+def lowest(names: Sequence[str], where: Column | None = None) -> Column:
     """Aggregate: the lowest tuple of the columns among the rows that meet ``where``, as a struct with their names.
 
     Tuples order from left to right, text by code point and nulls last. Being a plain ``min``, it is combined
     before the shuffle, so a key that holds most of the rows sends one row from each task.
     """
-    fields = ", ".join(f"{quoted(name)} IS NULL AS _null{i}, {quoted(name)}" for i, name in enumerate(names))
-    return F.expr(f"min(struct({fields})) FILTER (WHERE {where})")
+    nulls_last = F.struct(*(field for name in names for field in (F.isnull(name), name)))
+    return F.min(nulls_last if where is None else F.when(where, nulls_last))
 
 
 def key_text(names: Sequence[str]) -> Column:
-    """Text that is equal exactly where the tuples are equal.
+    """Text that is equal exactly where the tuples of text columns are equal.
 
     Spark's hash functions skip nulls, so without this ``(null, x)`` and ``(x, null)`` would hash alike.
     """
-    parts = (f"coalesce(length({column}) || ':' || {column}, '-')" for column in map(quoted, names))
-    return F.expr(f"concat_ws('|', {', '.join(parts)})")
+    parts = (F.coalesce(F.concat(F.length(name), F.lit(":"), name), F.lit("-")) for name in names)
+    return F.concat_ws("|", *parts)
 
 
-def hashed_key(name: str, attempt: int = 0) -> Column:
+def hashed_key(text: ColumnOrName, attempt: int = 0) -> Column:
     """A non-negative 60-bit key for a text, the same in every run. Each ``attempt`` gives an unrelated one."""
-    return F.expr(f"bigint(conv(left(md5({quoted(name)} || repeat('#', {attempt})), 15), 16, 10))")
+    digest = F.md5(F.concat(text, F.lit("#" * attempt)))
+    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
+
+
+def row_digest(types: Mapping[str, str]) -> Column:
+    """The SHA-256 of the columns in ``types``, to shuffle or store in their place. Numbers count by value."""
+    # Adding zero turns -0.0 into 0.0.
+    values = ((F.col(name) + 0.0).alias(name) if kind == "double" else name for name, kind in types.items())
+    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))

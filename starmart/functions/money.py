@@ -4,45 +4,62 @@ Adding doubles gives a total that depends on how the rows were partitioned. Amou
 whole cents, added as 64-bit integers, and turned back only for display.
 """
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions import quoted
+from starmart.functions import ColumnOrName, as_column
+
+LARGEST_DOUBLE = sys.float_info.max
 
 
-def is_finite(name: str) -> Column:
+def is_finite(number: ColumnOrName) -> Column:
     """False for null, NaN and the infinities."""
-    return F.expr(f"coalesce(abs({quoted(name)}) < double('inf'), false)")
+    return F.coalesce(F.abs(number) <= LARGEST_DOUBLE, F.lit(False))
 
 
-def _cents(amount: str) -> str:
+def to_cents(amount: ColumnOrName) -> Column:
+    """An amount in whole cents, with halves going away from zero. Null and non-finite amounts are 0."""
+    amount = as_column(amount)
+    scaled = amount * 100
+    nearest = F.rint(scaled)
     # Converting to decimal is several times slower, so it is kept for the values where floating point could err.
-    return f"""CASE WHEN abs({amount}) < 1e9 AND abs({amount} * 100 - rint({amount} * 100)) < 0.49D
-                    THEN bigint(rint({amount} * 100))
-                    WHEN abs({amount}) < double('inf') THEN bigint(CAST({amount} AS DECIMAL(20, 2)) * 100)
-                    ELSE 0 END"""
+    clear_cut = (F.abs(amount) < 1e9) & (F.abs(scaled - nearest) < 0.49)
+    exact = (amount.cast("decimal(20, 2)") * 100).cast("bigint")
+    return F.when(clear_cut, nearest.cast("bigint")).when(is_finite(amount), exact).otherwise(0)
+
+
+def from_cents(cents: ColumnOrName) -> Column:
+    """Cents in currency units."""
+    return as_column(cents) / 100
+
+
+def sum_or_zero(number: ColumnOrName) -> Column:
+    """Aggregate: a sum that is 0, not null, when there is nothing to add."""
+    return F.coalesce(F.sum(number), F.lit(0))
 
 
-def total_cents(name: str) -> Column:
-    """The sum in cents. Each amount is rounded first, halves away from zero; null and non-finite ones count as 0."""
-    return F.expr(f"coalesce(sum({_cents(quoted(name))}), 0)")
+def total_cents(amount: ColumnOrName) -> Column:
+    """Aggregate: the sum of :func:`to_cents`."""
+    return sum_or_zero(to_cents(amount))
 
 
-def total_amount(name: str) -> Column:
-    """:func:`total_cents` in currency units."""
-    return F.expr(f"coalesce(sum({_cents(quoted(name))}), 0) / 100")
+def total_amount(amount: ColumnOrName) -> Column:
+    """Aggregate: :func:`total_cents` in currency units."""
+    return from_cents(total_cents(amount))
 
 
-def ratio(part: str, whole: str) -> Column:
+def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part / whole``, or null unless ``whole`` is positive."""
-    return F.expr(f"CASE WHEN {quoted(whole)} > 0 THEN {quoted(part)} / {quoted(whole)} END")
+    return F.when(as_column(whole) > 0, F.try_divide(part, whole))
 
 
 def line_totals() -> list[Column]:
     """The usual aggregates over order lines: ``line_count``, ``units``, ``sales_amount`` and ``profit_amount``."""
     return [
-        F.expr("count(*) AS line_count"),
-        F.expr("coalesce(sum(quantity), 0) AS units"),
+        F.count("*").alias("line_count"),
+        sum_or_zero("quantity").alias("units"),
         total_amount("sales").alias("sales_amount"),
         total_amount("profit").alias("profit_amount"),
     ]

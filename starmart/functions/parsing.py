@@ -1,4 +1,4 @@
-"""Strict readers for the text of a field. Each takes a column name, and gives null for text that it cannot read.
+"""Strict readers for the text of a field. Each gives null for text that it cannot read.
 
 Spark's own casts are too generous for a feed: they read ``1d`` and ``NaN`` as numbers and ``2012`` as a date.
 """
@@ -6,60 +6,54 @@ Spark's own casts are too generous for a feed: they read ``1d`` and ``NaN`` as n
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions import quoted
+from starmart.functions import ColumnOrName, as_column
+from starmart.functions.money import LARGEST_DOUBLE
 
 DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+SHORT_INTEGER = r"\A-?[0-9]{1,9}\z"
 DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_OF_DAY = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
 MOMENT = rf"\A{DAY}(?: {TIME_OF_DAY})?\z"
 
 
-def _is_number(text: str) -> str:
-    return f"({text} RLIKE r'{DECIMAL}' AND abs(try_cast({text} AS DOUBLE)) < double('inf'))"
+def to_number(text: ColumnOrName) -> Column:
+    """A finite decimal in ASCII digits, as a double. A sign, an exponent and outer spaces are allowed."""
+    text = as_column(text)
+    number = text.try_cast("double")
+    return F.when(number.between(-LARGEST_DOUBLE, LARGEST_DOUBLE) & text.rlike(DECIMAL), number)
 
 
-def is_number(name: str) -> Column:
-    """Whether the text is a finite decimal in ASCII digits. A sign, an exponent and outer spaces are allowed."""
-    return F.expr(f"coalesce({_is_number(quoted(name))}, false)")
-
-
-def to_number(name: str) -> Column:
-    """A finite decimal as a double."""
-    text = quoted(name)
-    return F.expr(f"CASE WHEN {_is_number(text)} THEN try_cast({text} AS DOUBLE) END")
-
-
-def to_whole_number(name: str, data_type: str) -> Column:
+def to_whole_number(text: ColumnOrName, data_type: str) -> Column:
     """A decimal without a fraction that fits ``data_type``: ``3.0`` is 3, while ``3.5`` is null.
 
-    The value passes through an exact decimal, because a double would lose the last digits of a large id.
+    An unusual value passes through an exact decimal, because a double would lose the last digits of a large id.
     """
-    text = quoted(name)
-    exact = f"try_cast(trim({text}) AS DECIMAL(38, 19))"
-    return F.expr(
-        rf"""CASE WHEN {text} RLIKE r'\A-?[0-9]{{1,9}}\z' THEN try_cast({text} AS {data_type})
-                  WHEN NOT {_is_number(text)} THEN NULL
-                  WHEN try_cast({text} AS DOUBLE) = 0 THEN 0
-                  WHEN abs(try_cast({text} AS DOUBLE)) >= 1 AND {exact} % 1 = 0 THEN try_cast({exact} AS {data_type})
-             END"""
+    text = as_column(text)
+    size = F.abs(text.try_cast("double"))
+    exact = F.trim(text).try_cast("decimal(38, 19)")
+    return (
+        F.when(text.rlike(SHORT_INTEGER), text.try_cast(data_type))
+        .when(~text.rlike(DECIMAL), None)
+        .when(size == 0, 0)
+        .when((size >= 1) & (exact % 1 == 0), exact.try_cast(data_type))
     )
 
 
-def to_day(name: str) -> Column:
+def to_day(text: ColumnOrName) -> Column:
     """The date in ``yyyy-MM-dd``, which may be followed by `` HH:mm:ss`` with up to six decimals."""
-    text = quoted(name)
-    return F.expr(f"CASE WHEN {text} RLIKE r'{MOMENT}' THEN try_cast({text} AS DATE) END")
+    text = as_column(text)
+    return F.when(text.rlike(MOMENT), text.try_cast("date"))
 
 
-def to_instant(name: str) -> Column:
+def to_instant(text: ColumnOrName) -> Column:
     """The same forms as :func:`to_day`, read as a time in UTC whatever the session's time zone."""
-    text = quoted(name)
-    in_utc = f"concat({text}, if(length({text}) = 10, ' 00:00:00Z', 'Z'))"
-    return F.expr(f"CASE WHEN {text} RLIKE r'{MOMENT}' THEN try_cast({in_utc} AS TIMESTAMP_LTZ) END")
+    text = as_column(text)
+    in_utc = F.concat(text, F.when(text.contains(":"), "Z").otherwise(" 00:00:00Z"))
+    return F.when(text.rlike(MOMENT), in_utc.try_cast("timestamp_ltz"))
 
 
-def parse_as(name: str, data_type: str) -> Column:
+def parse_as(text: ColumnOrName, data_type: str) -> Column:
     """The text read as ``double``, ``int``, ``bigint``, ``date`` or ``timestamp``."""
     if data_type in ("int", "bigint"):
-        return to_whole_number(name, data_type)
-    return {"double": to_number, "date": to_day, "timestamp": to_instant}[data_type](name)
+        return to_whole_number(text, data_type)
+    return {"double": to_number, "date": to_day, "timestamp": to_instant}[data_type](text)

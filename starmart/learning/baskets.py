@@ -9,36 +9,33 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
 from starmart.operators.pairs import frequent_pairs
-from starmart.session import side_by_side
-from starmart.sources.scratch import materialize
+from starmart.scratch import materialize
+from starmart.session import run_concurrently
 
 MIN_ORDERS = 3
 MIN_SUPPORT = Fraction(5, 1000)
 
 
 def _basket_items(lines: DataFrame, column: str) -> DataFrame:
-    return materialize(lines.selectExpr("order_id AS basket", f"{column} AS item").dropna().distinct())
+    return materialize(lines.select("order_id", column).toDF("basket", "item").dropna().distinct())
+
+
+def _count_baskets(items: DataFrame) -> int:
+    return items.select("basket").distinct().count()
 
 
 def product_pairs(lines: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame:
     """The pairs of products that share at least ``min_orders`` orders, with their lift over chance."""
     items = _basket_items(lines, "product_id")
-    order_count, pairs = side_by_side(
-        lines.sparkSession,
-        [items.select("basket").distinct().count, lambda: materialize(frequent_pairs(items, min_orders))],
+    order_count, pairs = run_concurrently(
+        lines.sparkSession, [lambda: _count_baskets(items), lambda: materialize(frequent_pairs(items, min_orders))]
     )
     popularity = items.groupBy("item").count()
     described = pairs
     for side in ("a", "b"):
         described = lookup(described, popularity.toDF(side, f"orders_{side}"), [side], keys_from=pairs)
-    return described.selectExpr(
-        "a AS product_a",
-        "b AS product_b",
-        "baskets AS pair_orders",
-        "orders_a",
-        "orders_b",
-        f"double(baskets) * {order_count} / (double(orders_a) * orders_b) AS lift",
-    )
+    lift = F.col("pair_orders") * float(order_count) / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return described.toDF("product_a", "product_b", "pair_orders", "orders_a", "orders_b").withColumn("lift", lift)
 
 
 def frequent_subcategory_sets(
@@ -49,18 +46,19 @@ def frequent_subcategory_sets(
     Only sub-categories that are frequent on their own are gathered into baskets, which bounds a basket's size.
     """
     items = _basket_items(lines, "sub_category")
-    total = items.select("basket").distinct().count()
+    total = _count_baskets(items)
     needed = max(ceil(min_support * total), min_orders)
     if needed > total:
         sets = lines.sparkSession.createDataFrame([], "items array<string>, freq bigint")
     else:
-        frequent = items.groupBy("item").count().where(f"count >= {needed}")
-        baskets = lookup(items, frequent, ["item"]).groupBy("basket").agg(F.expr("collect_list(nvl2(count, item, NULL)) AS items"))
+        frequent = materialize(items.groupBy("item").count().where(F.col("count") >= needed))
+        frequent_items = F.collect_list(F.when(F.isnotnull("count"), F.col("item")))
+        baskets = lookup(items, frequent, ["item"]).groupBy("basket").agg(frequent_items.alias("items"))
         # Half an order below the threshold, floating point cannot tip the count that the share stands for.
         sets = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / total).fit(baskets).freqItemsets
-    return sets.selectExpr(
-        "sort_array(items) AS sub_categories",
-        "size(items) AS set_size",
-        "freq AS order_count",
-        f"freq / {total} AS support",
+    return sets.select(
+        F.sort_array("items").alias("sub_categories"),
+        F.size("items").alias("set_size"),
+        F.col("freq").alias("order_count"),
+        (F.col("freq") / total).alias("support"),
     )

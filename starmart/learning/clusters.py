@@ -3,12 +3,12 @@
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.learning.linear import feature_vector
 from starmart.reports.customers import customer_activity
-from starmart.sources.scratch import materialize
+from starmart.scratch import materialize
 
 TRAITS = ("recency_days", "order_count", "sales_amount")
 CELLS_PER_DEVIATION = 50
@@ -16,6 +16,7 @@ SEED = 1
 
 # K-means stops when no centre moves by more than this many standard deviations.
 TOLERANCE = 0.01
+MAX_ITERATIONS = 100
 
 
 def cluster_customers(lines: DataFrame, as_of: date, clusters: int = 5) -> DataFrame:
@@ -24,18 +25,23 @@ def cluster_customers(lines: DataFrame, as_of: date, clusters: int = 5) -> DataF
     A customer's point is the standardised logarithm of the three. The centres are fitted to weighted cells of a
     fine grid, so an iteration costs no more for more customers; each customer then goes to their nearest centre.
     """
-    activity = customer_activity(lines, as_of)
-    customers = materialize(activity.selectExpr("* EXCEPT (sales_cents)", "sales_cents / 100 AS sales_amount"))
-    logs = [f"log1p(greatest({trait}, 0))" for trait in TRAITS]
-    moments = customers.selectExpr(*(f"array(avg({x}), if(min({x}) < max({x}), stddev_pop({x}), 0))" for x in logs)).first()
-    axes = [f"({x} - {mean}D) / {deviation}D" for x, (mean, deviation) in zip(logs, moments) if deviation]
+    customers = materialize(customer_activity(lines, as_of))
+    axes = _standardised_axes(customers)
     if not axes:
         return customers.withColumn("cluster_no", F.lit(0))
 
-    cells = customers.groupBy(*(F.expr(f"floor({axis} * {CELLS_PER_DEVIATION})") for axis in axes)).agg(
-        array_to_vector(F.expr(f"array({', '.join(f'avg({axis})' for axis in axes)})")).alias("features"),
-        F.expr("count(*) AS weight"),
+    cells = customers.groupBy(*(F.floor(axis * CELLS_PER_DEVIATION) for axis in axes)).agg(
+        feature_vector([F.avg(axis) for axis in axes]), F.count("*").alias("weight")
     )
-    model = KMeans(k=clusters, weightCol="weight", predictionCol="cluster_no", seed=SEED, tol=TOLERANCE, maxIter=100).fit(cells)
-    points = customers.withColumn("features", array_to_vector(F.expr(f"array({', '.join(axes)})")))
-    return model.transform(points).drop("features")
+    k_means = KMeans(
+        k=clusters, weightCol="weight", predictionCol="cluster_no", seed=SEED, tol=TOLERANCE, maxIter=MAX_ITERATIONS
+    )
+    model = k_means.fit(cells.select("features", "weight"))
+    return model.transform(customers.select("*", feature_vector(axes))).drop("features")
+
+
+def _standardised_axes(customers: DataFrame) -> list[Column]:
+    """The logarithm of each trait that varies, scaled to mean 0 and variance 1."""
+    logs = [F.log1p(F.greatest(trait, F.lit(0))) for trait in TRAITS]
+    moments = customers.agg(*(F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in logs)).first()
+    return [(x - mean) / deviation for x, (mean, deviation, varies) in zip(logs, moments) if varies]

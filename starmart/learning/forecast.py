@@ -4,12 +4,15 @@ One market's month is noisy, so growth and seasons are learned from all markets
 expected total, times the market's share, times the month's share.
 """
 
+from datetime import date
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.money import from_cents
 from starmart.reports.sales import monthly_sales
-from starmart.sources.scratch import materialize
+from starmart.scratch import materialize
 
 # Markets shift, so for a market's share each year counts this much of the year after it.
 YEARLY_DECAY = 0.5
@@ -22,45 +25,48 @@ def forecast_sales(lines: DataFrame, first_year: int, forecast_year: int) -> Dat
     """
     if first_year >= forecast_year:
         raise ValueError("a forecast needs at least one earlier year to learn from")
-    in_span = f"order_date BETWEEN DATE '{first_year}-01-01' AND DATE '{forecast_year}-12-31'"
-    months = materialize(monthly_sales(lines.where(f"market IS NOT NULL AND {in_span}"))).selectExpr(
-        "market", f"{forecast_year} - order_month DIV 100 AS age", "order_month % 100 AS month", "sales_cents"
-    )
+    in_span = F.col("order_date").between(date(first_year, 1, 1), date(forecast_year, 12, 31))
+    age = forecast_year - F.floor(F.col("order_month") / 100)
+    past_sales = F.when(age > 0, from_cents(F.greatest("sales_cents", F.lit(0))))
+    months = materialize(monthly_sales(lines.where(F.isnotnull("market") & in_span)))
 
     history = np.zeros((forecast_year - first_year, 12))
-    pooled = months.where("age > 0").groupBy("age", "month").agg(F.expr("sum(greatest(sales_cents, 0)) / 100"))
-    for age, month, sales in pooled.collect():
-        history[age - 1, month - 1] = sales
-    factors = ", ".join(f"{factor}D" for factor in _monthly_factors(history))
+    for order_month, sales in months.where(age > 0).groupBy("order_month").agg(F.sum(past_sales)).collect():
+        year, month = divmod(order_month, 100)
+        history[forecast_year - year - 1, month - 1] = sales
+
+    markets = months.groupBy("market").agg(
+        F.sum(past_sales * F.pow(YEARLY_DECAY, age)).alias("level"),
+        F.map_from_entries(F.collect_list(F.struct("order_month", "sales_cents"))).alias("cents_by_month"),
+    )
 
-    def by_month(age: int) -> str:
-        return f"array({', '.join(f'sum(if(age = {age} AND month = {m}, sales_cents, 0))' for m in range(1, 13))})"
+    def sales_in(month: Column) -> Column:
+        return from_cents(F.zeroifnull(F.try_element_at("cents_by_month", month)))
 
+    target_month = F.col("month_index") + (forecast_year * 100 + 1)
     return (
-        months.groupBy("market")
-        .agg(
-            F.expr(f"sum(greatest(sales_cents, 0) / 100 * pow({YEARLY_DECAY}, age)) FILTER (WHERE age > 0) AS level"),
-            F.expr(f"{by_month(0)} AS actual"),
-            F.expr(f"{by_month(1)} AS prior"),
-        )
-        .dropna(subset="level")
-        .selectExpr("*", f"posexplode(array({factors})) AS (i, factor)")
-        .selectExpr(
+        markets.dropna(subset="level")
+        .select("*", F.posexplode(F.lit(_monthly_factors(history).tolist())).alias("month_index", "factor"))
+        .select(
             "market",
-            f"{forecast_year * 100 + 1} + i AS order_month",
-            "actual[i] / 100 AS actual_sales",
-            "prior[i] / 100 AS prior_year_sales",
-            "level * factor AS forecast_sales",
+            target_month.alias("order_month"),
+            sales_in(target_month).alias("actual_sales"),
+            sales_in(target_month - 100).alias("prior_year_sales"),
+            (F.col("level") * F.col("factor")).alias("forecast_sales"),
         )
     )
 
 
 def _monthly_factors(history: np.ndarray) -> np.ndarray:
-    """What a market's decayed sales are multiplied by in each month, given all sales by year, newest first, and month."""
+    """What a market's decayed sales are multiplied by in each month.
+
+    ``history`` has the sales of all markets, with a row for each year, newest first, and a column for each month.
+    """
     ages, totals = np.arange(1, len(history) + 1), history.sum(axis=1)
     traded = totals > 0
     if not traded.any():
         return np.zeros(12)
-    trend = np.polyfit(ages[traded], np.log(totals[traded]), deg=min(1, traded.sum() - 1))
-    expected_total = np.exp(np.polyval(trend, 0))
-    return expected_total / (totals @ YEARLY_DECAY**ages) * history.sum(axis=0) / totals.sum()
+    growth = np.polyfit(ages[traded], np.log(totals[traded]), deg=min(1, traded.sum() - 1))
+    expected_total = np.exp(np.polyval(growth, 0))
+    month_shares = history.sum(axis=0) / totals.sum()
+    return expected_total * month_shares / (totals @ YEARLY_DECAY**ages)

@@ -6,12 +6,12 @@ That is linear in logarithms.
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import is_finite
+from starmart.learning.linear import feature_vector, linear_score
 from starmart.operators.frequent import frequent_values
 
 CATEGORIES = ["ship_mode", "order_priority"]
@@ -20,8 +20,8 @@ CATEGORIES = ["ship_mode", "order_priority"]
 MIN_CATEGORY_SHARE = 0.005
 REGULARIZATION = 1e-3
 
-# The logarithms between which a double is finite and positive.
-LOG_RANGE = (-700.0, 700.0)
+# A double is finite and positive while its logarithm is within this distance of 0.
+LOG_LIMIT = 700.0
 
 
 def estimate_freight(lines: DataFrame, cutoff: date) -> DataFrame:
@@ -30,30 +30,28 @@ def estimate_freight(lines: DataFrame, cutoff: date) -> DataFrame:
     Those rows have the ``row_kind`` ``missing``. The known costs from ``cutoff`` on follow as ``test`` rows, which
     show how good the estimates are.
     """
-    sold = lines.where(is_finite("sales") & F.expr("sales > 0")).withColumn(
-        "known", is_finite("shipping_cost") & F.expr("shipping_cost > 0")
-    )
-    log_cost = F.ln("sales") + _fit_log_rate(sold.where(f"known AND order_date < DATE '{cutoff}'"))
-    lowest, highest = map(F.lit, LOG_RANGE)
-    return sold.where(f"NOT known OR order_date >= DATE '{cutoff}'").select(
+    sold, known = lines.where(_is_positive("sales")), _is_positive("shipping_cost")
+    log_cost = F.ln("sales") + _fit_log_rate(sold.where(known & (F.col("order_date") < cutoff)))
+    return sold.where(~known | (F.col("order_date") >= cutoff)).select(
         "order_id",
         "product_id",
-        F.expr("if(known, 'test', 'missing') AS row_kind"),
+        F.when(known, "test").otherwise("missing").alias("row_kind"),
         "sales",
         "shipping_cost",
-        F.exp(F.greatest(lowest, F.least(highest, log_cost))).alias("estimated_cost"),
+        F.exp(F.greatest(F.lit(-LOG_LIMIT), F.least(F.lit(LOG_LIMIT), log_cost))).alias("estimated_cost"),
     )
 
 
+def _is_positive(name: str) -> Column:
+    return is_finite(name) & (F.col(name) > 0)
+
+
 def _fit_log_rate(training: DataFrame) -> Column:
     """The fitted logarithm of cost over sales, as an expression. The fit solves the normal equations in one pass."""
     common = frequent_values(training.unpivot([], CATEGORIES, "name", "value"), MIN_CATEGORY_SHARE).collect()
     if not common and training.isEmpty():
         return F.lit(0.0)
-    features = [F.ln("sales")]
-    features += [F.equal_null(row.name, F.lit(row.value)).cast("double") for row in sorted(common, key=str)]
-    examples = training.select(
-        array_to_vector(F.array(*features)).alias("features"), F.expr("ln(shipping_cost) - ln(sales) AS label")
-    )
-    model = GeneralizedLinearRegression(regParam=REGULARIZATION).fit(examples)
-    return sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), F.lit(model.intercept))
+    indicators = [F.equal_null(row.name, F.lit(row.value)).cast("double") for row in sorted(common, key=str)]
+    features = [F.ln("sales"), *indicators]
+    examples = training.select(feature_vector(features), (F.ln("shipping_cost") - F.ln("sales")).alias("label"))
+    return linear_score(GeneralizedLinearRegression(regParam=REGULARIZATION).fit(examples), features)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.components import connected_components
+from starmart.operators.dedupe import distinct_rows
 from starmart.operators.joins import lookup
-from starmart.sources.scratch import materialize
+from starmart.scratch import materialize
 
 
 def identity_groups(listings: DataFrame) -> DataFrame:
@@ -14,14 +15,14 @@ def identity_groups(listings: DataFrame) -> DataFrame:
     An id is linked only to the lowest id with the same ``product_name``, so a name on n ids makes n links and not
     n squared. Blank names link nothing.
     """
-    named = materialize(listings.selectExpr("product_id AS a", "product_name").dropna(subset="a").distinct())
+    named = materialize(distinct_rows(listings, ["product_id", "product_name"]).dropna(subset="product_id"))
     shared_names = (
-        named.where("trim(product_name) <> ''")
+        named.where(F.trim("product_name") != "")
         .groupBy("product_name")
-        .agg(F.expr("min(a) AS b"), F.expr("count(*) AS ids"))
-        .where("ids > 1")
+        .agg(F.min("product_id").alias("lowest_id"), F.count("*").alias("id_count"))
+        .where("id_count > 1")
     )
-    links = lookup(named, shared_names, ["product_name"], "inner").select("a", "b")
-    members = connected_components(named.selectExpr("a AS node").distinct(), links)
-    groups = members.groupBy("component").agg(F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size"))
-    return lookup(members, groups, ["component"]).selectExpr("node AS product_id", "group_id", "group_size")
+    links = lookup(named, shared_names, ["product_name"], "inner").select("product_id", "lowest_id").toDF("a", "b")
+    members = connected_components(distinct_rows(named, ["product_id"]).toDF("node"), links)
+    groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    return lookup(members, groups, ["component"]).select(F.col("node").alias("product_id"), "group_id", "group_size")

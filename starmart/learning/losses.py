@@ -7,27 +7,20 @@ model learns each sub-category's list margin, and then by logistic regression ho
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import is_finite
+from starmart.learning.linear import feature_vector, linear_score
 from starmart.operators.joins import lookup
-from starmart.sources.scratch import materialize
-
-TRAITS = {
-    "rate": "CASE WHEN discount BETWEEN 0 AND 1 THEN rint(discount * 1000) / 1000 END",
-    "direction": "if(coalesce(nullif(sales, 0), quantity) < 0, -1D, 1D)",
-}
-LIST_MARGIN = "1 - (1 - try_divide(profit, sales)) * (1 - rate)"
-FEATURES = (
-    "direction * coalesce(rate - margin, 0)",
-    "direction * if(margin IS NULL, coalesce(rate, 0), 0)",
-    "direction * double(rate IS NULL OR margin IS NULL)",
-)
+from starmart.scratch import materialize
+
+# Discounts count in steps of one in this many, which bounds the number of distinct training examples.
+RATE_STEPS = 1000
 
 # Keeps the weights finite when the training lines happen to be separable.
 REGULARIZATION = 1e-4
+TOLERANCE = 1e-4
 
 
 def score_losses(lines: DataFrame, cutoff: date) -> DataFrame:
@@ -36,28 +29,36 @@ def score_losses(lines: DataFrame, cutoff: date) -> DataFrame:
     Lines with the same traits are counted together first, so the regression iterates over those counts and the
     lines are read only once for it.
     """
-    traits = {name: F.expr(expression) for name, expression in TRAITS.items()}
-    labelled = lines.where(is_finite("profit")).withColumns({**traits, "is_loss": F.expr("profit < 0")})
-    cells = materialize(
-        labelled.where(f"order_date < DATE '{cutoff}'")
-        .withColumn("list_margin", F.expr(f"CASE WHEN abs({LIST_MARGIN}) <= 1 THEN {LIST_MARGIN} END"))
-        .groupBy("sub_category", *TRAITS, "is_loss")
-        .agg(F.expr("count(*) AS weight"), F.expr("sum(list_margin) AS margins"), F.expr("count(list_margin) AS priced"))
-    )
-    margins = cells.groupBy("sub_category").agg(F.expr("try_divide(sum(margins), sum(priced)) AS margin"))
-    log_odds = "0D" if cells.isEmpty() else _fit_log_odds(lookup(cells, margins, ["sub_category"]))
-    return lookup(labelled.where(f"order_date >= DATE '{cutoff}'"), margins, ["sub_category"]).selectExpr(
-        "order_id", "product_id", "order_date", "is_loss", f"1 / (1 + exp(-({log_odds}))) AS loss_probability"
+    labelled = _with_traits(lines.where(is_finite("profit"))).withColumn("is_loss", F.col("profit") < 0)
+    examples = materialize(_count_alike(labelled.where(F.col("order_date") < cutoff)))
+    margins = examples.groupBy("sub_category").agg(F.try_divide(F.sum("margin_sum"), F.sum("priced")).alias("margin"))
+    log_odds = F.lit(0.0) if examples.isEmpty() else _fit_log_odds(lookup(examples, margins, ["sub_category"]))
+    return lookup(labelled.where(F.col("order_date") >= cutoff), margins, ["sub_category"]).select(
+        "order_id", "product_id", "order_date", "is_loss", (1 / (1 + F.exp(-log_odds))).alias("loss_probability")
     )
 
 
-def _fit_log_odds(cells: DataFrame) -> str:
-    """The fitted model as an expression, which scores lines without leaving generated code."""
-    examples = cells.select(
-        array_to_vector(F.expr(f"array({', '.join(FEATURES)})")).alias("features"),
-        F.expr("double(is_loss) AS label"),
-        "weight",
+def _with_traits(lines: DataFrame) -> DataFrame:
+    """Adds the discount ``rate``, null if it is implausible, and the ``direction``: 1 for a sale, -1 for a return."""
+    discount = F.col("discount")
+    is_return = F.coalesce(F.nullifzero("sales"), "quantity") < 0
+    rate = F.when(discount.between(0, 1), F.rint(discount * RATE_STEPS) / RATE_STEPS)
+    return lines.withColumns({"rate": rate, "direction": F.when(is_return, -1.0).otherwise(1.0)})
+
+
+def _count_alike(training: DataFrame) -> DataFrame:
+    list_margin = 1 - (1 - F.try_divide("profit", "sales")) * (1 - F.col("rate"))
+    plausible = F.when(F.abs(list_margin) <= 1, list_margin)
+    return training.groupBy("sub_category", "rate", "direction", "is_loss").agg(
+        F.count("*").alias("weight"), F.sum(plausible).alias("margin_sum"), F.count(plausible).alias("priced")
     )
-    model = LogisticRegression(family="binomial", weightCol="weight", regParam=REGULARIZATION, tol=1e-4).fit(examples)
-    terms = [f"double('{weight}') * {feature}" for weight, feature in zip(model.coefficients, FEATURES)]
-    return " + ".join([f"double('{model.intercept}')", *terms])
+
+
+def _fit_log_odds(examples: DataFrame) -> Column:
+    excess = F.col("rate") - F.col("margin")
+    rate_alone = F.when(F.isnull("margin"), F.col("rate"))
+    signals = (F.zeroifnull(excess), F.zeroifnull(rate_alone), F.isnull(excess).cast("double"))
+    features = [F.col("direction") * signal for signal in signals]
+    regression = LogisticRegression(family="binomial", weightCol="weight", regParam=REGULARIZATION, tol=TOLERANCE)
+    label = F.col("is_loss").cast("double").alias("label")
+    return linear_score(regression.fit(examples.select(feature_vector(features), label, "weight")), features)

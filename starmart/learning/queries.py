@@ -14,48 +14,48 @@ from starmart.learning.recommendations import recommend_products
 from starmart.model import PRODUCT
 from starmart.operators.calendar import FIRST_DAY
 from starmart.operators.columns import union_by_name
-from starmart.sources.snapshot import YEAR_END, Snapshot
+from starmart.snapshot import YEAR_END, Snapshot
 
 HELD_BACK_FROM = date(YEAR_END.year - 1, 1, 1)
 
 
-def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def product_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The products that are ordered together, with their lift."""
-    return baskets.product_pairs(Snapshot(spark, folder).lines())
+    return baskets.product_pairs(Snapshot(spark, sf_dir).lines())
 
 
-def frequent_subcategory_sets(spark: SparkSession, folder: str) -> DataFrame:
+def frequent_subcategory_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All sets of sub-categories that are often ordered together."""
-    return baskets.frequent_subcategory_sets(Snapshot(spark, folder).lines())
+    return baskets.frequent_subcategory_sets(Snapshot(spark, sf_dir).lines())
 
 
-def product_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+def product_identity_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The product ids of bronze and the stored dimension, grouped where they are one article relisted."""
-    snapshot = Snapshot(spark, folder)
+    snapshot = Snapshot(spark, sf_dir)
     listings = (rows.select("product_id", "product_name") for rows in (snapshot.lines(), snapshot.stored(PRODUCT)))
     return identity_groups(union_by_name(*listings))
 
 
-def loss_line_classifier(spark: SparkSession, folder: str) -> DataFrame:
+def loss_line_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each later line is to lose money, judged without its profit."""
-    return score_losses(Snapshot(spark, folder).lines(), HELD_BACK_FROM)
+    return score_losses(Snapshot(spark, sf_dir).lines(), HELD_BACK_FROM)
 
 
-def shipping_cost_estimate(spark: SparkSession, folder: str) -> DataFrame:
+def shipping_cost_estimate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated freight for the lines that lack it, and for the later lines that have it as a test."""
-    return estimate_freight(Snapshot(spark, folder).lines(), HELD_BACK_FROM)
+    return estimate_freight(Snapshot(spark, sf_dir).lines(), HELD_BACK_FROM)
 
 
-def customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def customer_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The customers in five clusters by how recently, how often and how much they buy."""
-    return cluster_customers(Snapshot(spark, folder).lines(), YEAR_END)
+    return cluster_customers(Snapshot(spark, sf_dir).lines(), YEAR_END)
 
 
-def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_sales_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each market's forecast for the months of the last full year, beside what happened."""
-    return forecast_sales(Snapshot(spark, folder).lines(), FIRST_DAY.year, HELD_BACK_FROM.year)
+    return forecast_sales(Snapshot(spark, sf_dir).lines(), FIRST_DAY.year, HELD_BACK_FROM.year)
 
 
-def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+def product_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten products for each customer that they have not bought yet."""
-    return recommend_products(Snapshot(spark, folder).lines())
+    return recommend_products(Snapshot(spark, sf_dir).lines())

@@ -15,55 +15,58 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.model import PRODUCT
-from starmart.operators.columns import union_by_name
+from starmart.operators.columns import stack_marked
+from starmart.operators.dedupe import distinct_rows
 from starmart.operators.joins import lookup
+from starmart.operators.repeats import repeat_rows
 from starmart.operators.running import with_preceding
-from starmart.sources.scratch import materialize
+from starmart.scratch import materialize
 
 # The common taste weighs as much as this many of a customer's own purchases.
 PRIOR = 20
 
-# A customer who bought nearly everything reads a long way down a list, in steps of this size.
-PLACES_PER_ROW = 1000
+# The bestseller list of all products. That of a sub-category is called "in" and its name.
+OVERALL = "overall"
+
+PURCHASE = ["customer_id", "product_id"]
 
 
 def recommend_products(lines: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` best products that each customer has not bought, with ``recommendation_rank`` and ``score``."""
-    sold = lines.dropna(subset=["customer_id", "product_id"])
+    sold = lines.dropna(subset=PURCHASE)
     filed = PRODUCT.one_row_per_key(sold).select("product_id", "sub_category")
-    bought = sold.select("customer_id", "product_id").distinct()
-    purchases = materialize(lookup(bought, filed, PRODUCT.keys, keys_from=sold))
+    purchases = materialize(lookup(distinct_rows(sold, PURCHASE), filed, PRODUCT.keys, keys_from=sold))
 
+    # Each task passes only a customer's best n to this window.
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        union_by_name(
-            _list_heads(purchases, n).withColumn("bought", F.lit(False)),
-            purchases.selectExpr("customer_id", "product_id", "0D AS score", "true AS bought"),
-        )
-        .groupBy("customer_id", "product_id")
-        .agg(F.expr("max(score) AS score"), F.expr("any(bought) AS bought"))
+        stack_marked(purchases.select(*PURCHASE), _candidates(purchases, n), "bought")
+        .groupBy(*PURCHASE)
+        .agg(F.max("score").alias("score"), F.bool_or("bought").alias("bought"))
         .where("NOT bought")
         .select("customer_id", F.row_number().over(best_first).alias("recommendation_rank"), "product_id", "score")
-        .where(f"recommendation_rank <= {n}")
+        .where(F.col("recommendation_rank") <= n)
     )
 
 
-def _list_heads(purchases: DataFrame, n: int) -> DataFrame:
-    """For each customer and list that they bought from, its scored head, long enough to hold ``n`` unbought products."""
-    listed = purchases.withColumn("list", F.expr("explode(array(concat_ws(' ', 'in', sub_category), 'overall'))"))
-    products = listed.groupBy("list", "product_id").agg(F.expr("count(*) AS buyers"))
-    ranked = with_preceding(products, ["-buyers", "product_id"], {"place": "1"}, group_by=["list"])
-    shelves = materialize(lookup(ranked, listed.groupBy("list").agg(F.expr("count(*) AS all_there")), ["list"]))
-
-    last = f"own_there + {n - 1}"
-    places = (
+def _candidates(purchases: DataFrame, n: int) -> DataFrame:
+    """The scored head of each list that a customer bought from, long enough to hold ``n`` unbought products."""
+    lists = F.array(F.concat_ws(" ", F.lit("in"), "sub_category"), F.lit(OVERALL))
+    listed = purchases.withColumn("list", F.explode(lists))
+    tastes = (
         listed.groupBy("customer_id", "list")
-        .agg(F.expr("count(*) AS own_there"))
+        .agg(F.count("*").alias("own_there"))
         .withColumn("own", F.max("own_there").over(Window.partitionBy("customer_id")))
-        .withColumn("start", F.expr(f"explode(sequence(0, {last}, {PLACES_PER_ROW}))"))
-        .withColumn("place", F.expr(f"explode(sequence(start, least(start + {PLACES_PER_ROW - 1}, {last})))"))
-    )
-    taste = f"if(list = 'overall', 0, own_there / all_there) + {PRIOR} / {max(purchases.count(), 1)}"
-    return lookup(places, shelves, ["list", "place"], "inner").selectExpr(
-        "customer_id", "product_id", f"buyers / (own + {PRIOR}) * ({taste}) AS score"
     )
+    places = repeat_rows(tastes, F.col("own_there") + n, number_as="place")
+
+    own_taste = F.when(F.col("list") == OVERALL, 0).otherwise(F.col("own_there") / F.col("all_there"))
+    score = F.col("buyers") / (F.col("own") + PRIOR) * (own_taste + PRIOR / max(purchases.count(), 1))
+    return lookup(places, _bestsellers(listed), ["list", "place"], "inner").select(*PURCHASE, score.alias("score"))
+
+
+def _bestsellers(listed: DataFrame) -> DataFrame:
+    """The products of each ``list`` with their ``buyers``, their ``place`` from 0, and the list's purchases."""
+    products = listed.groupBy("list", "product_id").agg(F.count("*").alias("buyers"))
+    ranked = with_preceding(products, [-F.col("buyers"), "product_id"], {"place": F.lit(1)}, group_by=["list"])
+    return materialize(lookup(ranked, listed.groupBy("list").agg(F.count("*").alias("all_there")), ["list"]))

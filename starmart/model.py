@@ -36,10 +36,15 @@ ORDER = Dimension(
     constants={"order_type": "Standard"},
 )
 DIMENSIONS = (CUSTOMER, PRODUCT, LOCATION, ORDER)
+KEY_COLUMNS = tuple(key for dimension in DIMENSIONS for key in dimension.keys)
 
 CALENDAR_TABLE = "dim_date"
 FACT_TABLE = "fact_sales"
 
+# The columns by which facts refer to each of the five dimension tables.
+TABLE_KEYS = {CALENDAR_TABLE: ("date_key",)} | {dimension.table: dimension.keys for dimension in DIMENSIONS}
+STAR_TABLES = (*TABLE_KEYS, FACT_TABLE)
+
 
 def conform_lines(bronze: DataFrame) -> DataFrame:
     """A bronze table from any writer, with normalized names and with its order date and arrival time typed."""

@@ -33,10 +33,9 @@ def dim_date(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY
     return days.withColumn("date_key", date_key("date")).selectExpr("date_key", "date", *DAY_ATTRIBUTES)
 
 
-def covering_years(days: DataFrame, first: date = FIRST_DAY, last: date = LAST_DAY) -> tuple[date, date]:
-    """The span ``first`` to ``last``, widened to whole years where a date in the one column of ``days`` is outside."""
-    (column,) = days.columns
-    earliest, latest = days.agg(F.min(column), F.max(column)).first()
+def covering_years(lines: DataFrame, first: date = FIRST_DAY, last: date = LAST_DAY) -> tuple[date, date]:
+    """The span ``first`` to ``last``, widened to whole years where an order date lies outside it."""
+    earliest, latest = lines.agg(F.min("order_date"), F.max("order_date")).first()
     if earliest is not None and earliest < first:
         first = date(earliest.year, 1, 1)
     if latest is not None and latest > last:

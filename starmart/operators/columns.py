@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.functions import quoted
-from starmart.functions.parsing import is_number, parse_as
+from starmart.functions.parsing import parse_as, to_number
 from starmart.schema import normalize_name
 
 
@@ -33,8 +32,8 @@ def require_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def select_contract(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Exactly the agreed columns, in the agreed order."""
-    return require_columns(rows, names).selectExpr(*map(quoted, names))
+    """Exactly the agreed columns, in the agreed order, however ``rows`` spells and orders them."""
+    return require_columns(normalize_columns(rows), names).select(*names)
 
 
 def match_columns(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -50,14 +49,27 @@ def union_by_name(*frames: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def stack_marked(marked: DataFrame, others: DataFrame, marker: str) -> DataFrame:
+    """The rows of both frames, with a column ``marker`` that is true for those of the first. Absent columns are null.
+
+    Aggregating the result compares two tables in one shuffle. Unlike in a join, each task sends one row for a key
+    however hot it is, and a key that repeats on both sides multiplies nothing.
+    """
+    return marked.withColumn(marker, F.lit(True)).unionByName(
+        others.withColumn(marker, F.lit(False)), allowMissingColumns=True
+    )
+
+
 def coerce_numeric(rows: DataFrame, types: Mapping[str, str], default: int = 0) -> DataFrame:
     """Read text columns as numbers, with ``default`` for junk and gaps.
 
     A real number that does not fit an integer column becomes null, since the default would misstate it.
     """
-    return rows.withColumns(
-        {name: F.when(is_number(name), parse_as(name, kind)).otherwise(default) for name, kind in types.items()}
-    )
+    numbers = {}
+    for name, kind in types.items():
+        number = to_number(name)
+        numbers[name] = F.when(number.isNull(), default).otherwise(number if kind == "double" else parse_as(name, kind))
+    return rows.withColumns(numbers)
 
 
 def parse_text(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -83,4 +95,6 @@ def with_constants(rows: DataFrame, values: Mapping[str, object]) -> DataFrame:
 
 def cast_rename(rows: DataFrame, sources: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Select the columns that ``sources`` describes as ``new name: (old name, type)``."""
-    return rows.selectExpr(*(f"CAST({quoted(old)} AS {kind}) AS {quoted(new)}" for new, (old, kind) in sources.items()))
+    held = dict(rows.dtypes)
+    typed = (old if held[old] == kind else F.col(old).cast(kind) for old, kind in sources.values())
+    return rows.select(*typed).toDF(*sources)

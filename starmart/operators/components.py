@@ -14,22 +14,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
-from starmart.sources.scratch import materialize
+from starmart.scratch import materialize
 
 LINKS_PER_TASK = 500_000
 
 
 def connected_components(nodes: DataFrame, links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Add to each text ``node`` a ``component`` that is equal exactly for the nodes that ``links`` (a, b) connect."""
+    """Add to each text ``node`` a ``component`` that is equal exactly for the nodes that ``links`` (a, b) connect.
+
+    A task holds about ``links_per_task`` links, however large a component is.
+    """
     merges = []
-    links = materialize(links.where("a <> b").distinct())
     for seed in count():
+        links = materialize(links.where("a <> b").distinct())
         tasks = ceil(links.count() / links_per_task)
-        if tasks:
-            merges.append(materialize(_merge_pass(links, tasks, seed)))
-        if tasks <= 1:
+        if tasks == 0:
+            break
+        merges.append(materialize(_merge_pass(links, tasks, seed)))
+        if tasks == 1:
             break
-        links = materialize(_follow(_follow(links, "a", merges[-1]), "b", merges[-1]).where("a <> b").distinct())
+        links = _follow(_follow(links, "a", merges[-1]), "b", merges[-1])
 
     labelled = nodes.withColumn("component", F.col("node"))
     for merge in merges:
@@ -47,12 +51,14 @@ def _merge_pass(links: DataFrame, tasks: int, seed: int) -> DataFrame:
     """Each linked ``node`` with its ``target``. Links are dealt out by hash, so a hub's links spread over all tasks."""
 
     def best_in_reach(share: pa.Table) -> pa.Table:
+        """Union-find over one task's links. Nodes are numbered by rank, so each tree's root is its best node."""
         ends = pa.chunked_array(share["a"].chunks + share["b"].chunks).combine_chunks().dictionary_encode()
         nodes, end_numbers = ends.dictionary, ends.indices.to_numpy()
         rank = np.empty(len(nodes), np.int64)
         rank[end_numbers] = np.concatenate([share["rank_a"].to_numpy(), share["rank_b"].to_numpy()])
         best_first = np.argsort(rank)
         a, b = np.split(np.argsort(best_first)[end_numbers], 2)
+
         root = np.arange(len(nodes))
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
@@ -61,16 +67,15 @@ def _merge_pass(links: DataFrame, tasks: int, seed: int) -> DataFrame:
         targets = best_first[root]
         return pa.table({"node": nodes.take(best_first), "target": nodes.take(targets), "rank": rank[targets]})
 
+    hashes = {
+        "rank_a": F.xxhash64(F.lit(seed), "a"),
+        "rank_b": F.xxhash64(F.lit(seed), "b"),
+        "task": F.pmod(F.xxhash64(F.lit(seed), "a", "b"), F.lit(tasks)),
+    }
     return (
-        links.selectExpr(
-            "a",
-            "b",
-            f"xxhash64({seed}, a) AS rank_a",
-            f"xxhash64({seed}, b) AS rank_b",
-            f"pmod(xxhash64({seed}, a, b), {tasks}) AS task",
-        )
+        links.withColumns(hashes)
         .groupBy("task")
         .applyInArrow(best_in_reach, "node string, target string, rank bigint")
         .groupBy("node")
-        .agg(F.expr("min_by(target, rank) AS target"))
+        .agg(F.min_by("target", "rank").alias("target"))
     )

@@ -1,11 +1,10 @@
-"""Removing repeats. Each operator is one aggregation, combined before its shuffle, so a hot key costs nothing extra."""
+"""Removing repeats. Each operator aggregates before its shuffle, so a hot key costs nothing extra."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions import quoted
 from starmart.functions.keys import lowest
 
 
@@ -14,6 +13,15 @@ def distinct_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*columns).distinct()
 
 
+def aggregate_by_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(keys).agg(aggregates)``, for aggregates of text or tuples, which Spark computes by sorting.
+
+    Its sort compares the first eight bytes of the first key, and most ids start alike. With a hash in front, whole
+    rows are seldom compared.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
+
+
 def dedupe_by_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = (), count_as: str | None = None
 ) -> DataFrame:
@@ -23,8 +31,6 @@ def dedupe_by_key(
     other. ``count_as`` names an added column for the number of rows that had the key.
     """
     others = [*order_by, *(name for name in rows.columns if name not in (*keys, *order_by))]
-    groups = rows.groupBy(*keys).agg(lowest(others).alias("_kept"), F.expr("count(*) AS _rows"))
-    columns = [quoted(name) if name in keys else f"_kept.{quoted(name)}" for name in rows.columns]
-    if count_as:
-        columns.append(f"_rows AS {quoted(count_as)}")
-    return groups.selectExpr(*columns)
+    groups = aggregate_by_key(rows, keys, lowest(others).alias("_kept"), F.count("*").alias(count_as or "_rows"))
+    columns = [name if name in keys else f"_kept.{name}" for name in rows.columns]
+    return groups.select(*columns, count_as) if count_as else groups.select(*columns)

@@ -4,13 +4,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import lowest
-from starmart.operators.columns import normalize_columns, select_contract, union_by_name, with_constants
-from starmart.operators.dedupe import dedupe_by_key, distinct_rows
-from starmart.operators.joins import lookup
+from starmart.operators.columns import select_contract, stack_marked, union_by_name, with_constants
+from starmart.operators.dedupe import aggregate_by_key, dedupe_by_key, distinct_rows
+from starmart.operators.joins import absent_from, lookup
 from starmart.operators.surrogate import assign_surrogate_keys
 
 
@@ -50,9 +50,13 @@ class Dimension:
         """Add every column but the surrogate key to rows that hold the keys and attributes."""
         added = {name: F.expr(expression) for name, expression in self.derived.items()}
         if self.first_loaded:
-            added[self.first_loaded] = F.expr(f"DATE '{load_date}'") if load_date else F.current_date()
+            added[self.first_loaded] = F.lit(load_date) if load_date else F.current_date()
         return with_constants(members, self.constants).withColumns(added)
 
+    def assign_keys(self, members: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+        """Add the surrogate key, if the dimension has one, avoiding the values in ``stored``."""
+        return assign_surrogate_keys(members, self.keys, self.surrogate, stored) if self.surrogate else members
+
     def one_row_per_key(self, rows: DataFrame) -> DataFrame:
         """For each key in lines or in a stored table, its lowest description."""
         return dedupe_by_key(rows.select(*self.line_columns), self.keys)
@@ -60,10 +64,17 @@ class Dimension:
 
 def derive_dimension(dimension: Dimension, lines: DataFrame, load_date: date | None = None) -> DataFrame:
     """Every description that the lines give, so a key that is described in two ways has two rows."""
-    members = dimension.complete(distinct_rows(lines, dimension.line_columns), load_date)
-    if dimension.surrogate:
-        return assign_surrogate_keys(members, dimension.keys, dimension.surrogate)
-    return members
+    return dimension.assign_keys(dimension.complete(distinct_rows(lines, dimension.line_columns), load_date))
+
+
+def new_members(
+    dimension: Dimension, stored: DataFrame | None, lines: DataFrame, load_date: date | None = None
+) -> DataFrame:
+    """A dimension row for each key in ``lines`` that ``stored`` lacks, with the key's lowest description."""
+    members = dimension.one_row_per_key(lines)
+    if stored is not None:
+        members = absent_from(members, stored, dimension.keys)
+    return dimension.assign_keys(dimension.complete(members, load_date), stored)
 
 
 def merge_dimension(
@@ -74,19 +85,15 @@ def merge_dimension(
     A stored member keeps its row whatever the lines say, and a new one takes its lowest description. Merging the
     same lines again therefore changes nothing. Stored rows and lines meet in a single aggregation.
     """
-    candidates = dimension.complete(lines.select(*dimension.line_columns), load_date)
+    if stored is None:
+        return new_members(dimension, None, lines, load_date)
+    stored = select_contract(stored, list(dimension.types))
+    incoming = dimension.complete(lines.select(*dimension.line_columns), load_date)
+    merged = dedupe_by_key(stack_marked(incoming, stored, "_new"), dimension.keys, order_by=["_new"])
     if dimension.surrogate:
-        candidates = candidates.withColumn(dimension.surrogate, F.expr("bigint(NULL)"))
-    candidates = with_constants(candidates, {"_new": True})
-    if stored is not None:
-        stored = select_contract(normalize_columns(stored), list(dimension.types))
-        candidates = union_by_name(candidates, with_constants(stored, {"_new": False}))
-    merged = dedupe_by_key(candidates, dimension.keys, ["_new"])
-    if not dimension.surrogate:
-        return merged.drop("_new")
-    added = merged.where("_new").drop("_new", dimension.surrogate)
-    keyed = assign_surrogate_keys(added, dimension.keys, dimension.surrogate, taken=stored)
-    return keyed if stored is None else union_by_name(merged.where("NOT _new").drop("_new"), keyed)
+        added = dimension.assign_keys(merged.where("_new").drop(dimension.surrogate), stored)
+        merged = union_by_name(merged.where("NOT _new"), added)
+    return merged.select(*dimension.types)
 
 
 def with_surrogate_key(dimension: Dimension, facts: DataFrame, stored: DataFrame) -> DataFrame:
@@ -101,43 +108,19 @@ def latest_descriptions(dimension: Dimension, stored: DataFrame, lines: DataFram
     A line without an arrival time counts as the earliest, and ties go to the lowest description. ``action`` says
     whether that makes the member ``inserted``, ``updated`` or ``kept``.
     """
-    described = list(dimension.attributes)
-    candidates = union_by_name(
-        lines.selectExpr(*dimension.line_columns, "true AS incoming", "-unix_micros(arrival_time) AS age"),
-        stored.selectExpr(*dimension.line_columns, "false AS incoming", "bigint(NULL) AS age"),
-    )
-    members = candidates.groupBy(*dimension.keys).agg(
-        lowest(["age", *described], where="incoming").alias("newest"),
-        lowest(["age", *described], where="NOT incoming").alias("held"),
-    )
-    unchanged = " AND ".join(f"newest.{name} <=> held.{name}" for name in described)
-    return members.selectExpr(
-        *dimension.keys,
-        *(f"coalesce(newest, held).{name} AS {name}" for name in described),
-        f"""CASE WHEN held IS NULL THEN 'inserted' WHEN newest IS NULL OR ({unchanged}) THEN 'kept'
-                 ELSE 'updated' END AS action""",
+    incoming = lines.select(*dimension.line_columns, (-F.unix_micros("arrival_time")).alias("age"))
+    newest_first = ["age", *dimension.attributes]
+    members = aggregate_by_key(
+        stack_marked(incoming, stored.select(*dimension.line_columns), "incoming"),
+        dimension.keys,
+        lowest(newest_first, where=F.col("incoming")).alias("newest"),
+        lowest(newest_first, where=~F.col("incoming")).alias("held"),
     )
 
+    def description(choice: Column) -> list[Column]:
+        return [choice[name].alias(name) for name in dimension.attributes]
 
-def dimension_history(dimension: Dimension, lines: DataFrame) -> DataFrame:
-    """Dated versions of each member's description, from the lines that have a key and an order date.
-
-    A version starts whenever a member's lowest description of the day differs from that of its previous day. It
-    is valid until the next version starts. The windows see one row per member and day, so the calendar bounds them.
-    """
-    keys, described = dimension.keys, dimension.attributes
-    dated = lines.dropna(subset=[*keys, "order_date"]).select(*keys, "order_date", *described)
-    by_day = Window.partitionBy(*keys).orderBy("order_date")
-    return (
-        dedupe_by_key(dated, [*keys, "order_date"])
-        .withColumn("description", F.struct(*described))
-        .withColumn("previous", F.lag("description").over(by_day))
-        .where("NOT description <=> previous")
-        .select(
-            *keys,
-            F.row_number().over(by_day).alias("version_no"),
-            *described,
-            F.expr("order_date AS valid_from"),
-            F.lead("order_date").over(by_day).alias("valid_to"),
-        )
-    )
+    held, chosen = description(F.col("held")), description(F.coalesce("newest", "held"))
+    unchanged = F.struct(*held) == F.struct(*chosen)
+    action = F.when(F.isnull("held"), "inserted").when(unchanged, "kept").otherwise("updated")
+    return members.select(*dimension.keys, *chosen, action.alias("action"))

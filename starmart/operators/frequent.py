@@ -21,12 +21,12 @@ def frequent_values(values: DataFrame, min_share: float) -> DataFrame:
     most = ceil(1 / min_share)
     counters = most * COUNTERS_PER_VALUE
     return (
-        values.withColumn("merge_group", F.expr(f"pmod(spark_partition_id(), {MERGE_GROUPS})"))
+        values.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("name", "merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch"), F.expr("count(*) AS row_count"))
+        .agg(F.expr(f"approx_top_k_accumulate(value, {counters})").alias("sketch"), F.count("*").alias("row_count"))
         .groupBy("name")
-        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(row_count) AS row_count"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("row_count").alias("row_count"))
         .selectExpr("name", "row_count", f"inline(approx_top_k_estimate(sketch, {most})) AS (value, estimated_rows)")
-        .where(f"estimated_rows >= {min_share} * row_count")
+        .where(F.col("estimated_rows") >= min_share * F.col("row_count"))
         .drop("row_count")
     )

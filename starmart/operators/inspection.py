@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +10,30 @@ from pyspark.sql import functions as F
 from starmart.operators.columns import union_by_name
 
 SAMPLE_ROWS = 5
+SAMPLE_WIDTH = 24
+
+
+def count_table(**sides: Mapping[str, DataFrame]) -> DataFrame:
+    """One row for each ``table_name`` and one column for each side, with the rows of that side's table, or 0.
+
+    All tables are counted in one job, and counting Parquet decodes no column.
+    """
+    tables = {(name, side): rows for side, named in sides.items() for name, rows in named.items()}
+    tags = (rows.select(F.lit(name), F.lit(side)).toDF("table_name", "side") for (name, side), rows in tables.items())
+    tagged = union_by_name(*tags)
+    even_if_empty = tagged.sparkSession.createDataFrame(pa.table({"table_name": [name for name, _ in tables]}))
+    counts = (F.count_if(F.col("side") == side).alias(side) for side in sides)
+    return tagged.unionByName(even_if_empty, allowMissingColumns=True).groupBy("table_name").agg(*counts)
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``table_name`` and ``row_count`` of each table, in one query. Counting Parquet decodes no column."""
-    return union_by_name(
-        *(rows.select(F.lit(name), F.count("*")).toDF("table_name", "row_count") for name, rows in tables.items())
-    )
+    """``table_name`` and ``row_count`` of each table."""
+    return count_table(row_count=tables)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimizer assumes for ``rows``, from the sizes of their files. This starts no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def preview(rows: DataFrame, n: int = SAMPLE_ROWS, order_by: Sequence[str] = ()) -> DataFrame:
@@ -25,6 +43,11 @@ def preview(rows: DataFrame, n: int = SAMPLE_ROWS, order_by: Sequence[str] = ())
     return rows.limit(n)
 
 
+def sample_text(rows: DataFrame) -> str:
+    """A few rows as a text table, for a job's log."""
+    return pd.DataFrame(preview(rows).collect(), columns=rows.columns).to_string(index=False, max_colwidth=SAMPLE_WIDTH)
+
+
 def describe_schema(rows: DataFrame) -> DataFrame:
     """``column_name``, ``column_no`` (from 1) and ``data_type`` of each column."""
     names, kinds = zip(*rows.dtypes)

@@ -1,57 +1,67 @@
 """Joins in which null equals null, and which a hot key cannot stall."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions import quoted
 from starmart.operators.frequent import frequent_values
+from starmart.operators.inspection import estimated_bytes
+from starmart.scratch import materialize
+from starmart.session import shuffle_partitions
 
 HOT_KEY_SHARE = 0.002
-MAX_TASKS_PER_KEY = 1024
+MAX_TASKS_PER_KEY = 4096
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An ``inner``, ``left``, ``semi`` or ``anti`` join on ``keys``, for sides with few rows for any one key."""
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = " AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), F.expr(matches), how).drop(*renamed.values())
+    matches = reduce(operator.and_, (F.equal_null(key, other) for key, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def absent_from(members: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``members``, one row per key, whose keys ``stored`` lacks.
+
+    An anti join would shuffle all of ``stored`` however few the members are. Narrowing it to their keys first lets
+    Spark broadcast those keys, if they are few enough, and only scan it.
+    """
+    members = materialize(members)
+    return null_safe_join(members, null_safe_join(stored.select(*keys), members, keys, "semi"), keys, "anti")
 
 
 def lookup(
-    rows: DataFrame,
-    keyed: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    keys_from: DataFrame | None = None,
+    rows: DataFrame, keyed: DataFrame, keys: Sequence[str], how: str = "left", keys_from: DataFrame | None = None
 ) -> DataFrame:
     """:func:`null_safe_join` for ``rows`` of any skew. ``keyed`` has one row, or a few, for each key.
 
-    A ``keyed`` side below the session's broadcast threshold is left to Spark, which then does not shuffle ``rows``.
-    Otherwise one pass finds the hot keys; their rows are spread over many tasks, and each of those tasks gets a
-    copy of the matching rows. ``keys_from`` is a frame with the keys of ``rows`` that is cheaper to scan.
+    If a side is below the session's broadcast threshold, the join is left to Spark. Otherwise one pass finds the
+    hot keys; their rows are spread over many tasks, and each of those tasks gets a copy of the matching rows.
+    ``keys_from`` is a frame with the keys of ``rows`` that is cheaper to scan.
     """
     if is_broadcastable(keyed) or is_broadcastable(rows):
         return null_safe_join(rows, keyed, keys, how)
     is_hot = hot_key_condition(rows if keys_from is None else keys_from, keys)
     if is_hot is None:
         return null_safe_join(rows, keyed, keys, how)
-    tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_TASKS_PER_KEY)
+    tasks = F.when(is_hot, min(shuffle_partitions(rows.sparkSession), MAX_TASKS_PER_KEY)).otherwise(1)
     # Salting by input partition spreads identical rows too, and a task that is run again salts as it did before.
-    salted = rows.withColumn("_salt", F.expr(f"if({is_hot}, pmod(spark_partition_id(), {tasks}), 0)"))
-    copied = keyed.withColumn("_salt", F.expr(f"explode(sequence(0, if({is_hot}, {tasks - 1}, 0)))"))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % tasks)
+    copied = keyed.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
     return null_safe_join(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> str | None:
+def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the at most ``1 / HOT_KEY_SHARE`` hot keys of ``rows``; None if there are none."""
-    fingerprint = f"xxhash64({', '.join(f'string({quoted(key)})' for key in keys)})"
-    hot = frequent_values(rows.selectExpr("'key' AS name", f"{fingerprint} AS value"), HOT_KEY_SHARE).collect()
-    return f"{fingerprint} IN ({', '.join(f'{row.value}L' for row in hot)})" if hot else None
+    fingerprint = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    fingerprints = rows.select(F.lit("key"), fingerprint).toDF("name", "value")
+    hot = [row.value for row in frequent_values(fingerprints, HOT_KEY_SHARE).collect()]
+    return fingerprint.isin(hot) if hot else None
 
 
 def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    """Whether the size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

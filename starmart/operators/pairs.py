@@ -1,52 +1,55 @@
-"""Exact counts of the pairs of items that share several baskets, however large a basket is."""
+"""Exact counts of the pairs of items that share several baskets, however large a basket is.
+
+Pairing up a huge basket would take quadratic work, nearly all of it for pairs that share nothing else. But a pair
+that shares n baskets also shares one that is not among the n - 1 largest of either item. So each item skips its
+largest baskets, and only the pairs that turn up elsewhere are looked up in the skipped ones. This is the prefix
+filter of set similarity joins, and it loses no pair.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.columns import union_by_name
 from starmart.operators.joins import lookup
-from starmart.sources.scratch import materialize
+from starmart.scratch import materialize
 
-# About this many items at most are gathered in one row.
+# About this many items at most are gathered in one row. A larger basket is cut into blocks.
 BLOCK_SIZE = 512
 
 
 def frequent_pairs(items: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """For distinct rows of ``basket`` and ``item``, each pair ``a`` < ``b`` in at least ``min_baskets`` ``baskets``.
-
-    An oversized basket is not paired up in full. A pair that shares ``min_baskets`` baskets also shares one that
-    is not among the ``min_baskets - 1`` largest of either item. So each item sits out its largest baskets, and only
-    the pairs that turn up elsewhere are looked up there. This is the prefix filter of set similarity joins.
-    """
-    oversized = materialize(items.groupBy("basket").agg(F.expr("count(*) AS size")).where(f"size > {block_size}"))
+    """For distinct rows of ``basket`` and ``item``, each pair ``a`` < ``b`` in at least ``min_baskets`` ``baskets``."""
+    sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
+    oversized = materialize(sizes.where(F.col("size") > block_size))
     if oversized.isEmpty():
         counts = _count(_pairs_within(_gather(items, "basket")))
     else:
-        large = materialize(lookup(items, oversized, ["basket"], "inner"))
-        largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-        sat_out = materialize(
-            large.withColumn("place", F.row_number().over(largest_first)).where(f"place < {min_baskets}")
-        )
-        blocks = _gather(
-            large.join(sat_out, ["basket", "item"], "anti")
-            .withColumn("blocks", F.expr(f"ceil(size / {block_size})"))
-            .withColumn("block", F.expr("pmod(xxhash64(item), blocks)")),
-            "basket",
-            "blocks",
-            "block",
-        )
         small = _gather(lookup(items, oversized, ["basket"], "anti"), "basket")
+        large = materialize(lookup(items, oversized, ["basket"], "inner"))
+        skipped = materialize(_largest_baskets(large, min_baskets - 1))
+        blocks = _cut_into_blocks(large.join(skipped, ["basket", "item"], "anti"), block_size)
         seen = materialize(_count(union_by_name(_pairs_within(small), _pairs_within(blocks), _pairs_across(blocks))))
-        counts = _add_sat_out(seen, sat_out, large, min_baskets)
-    return counts.where(f"baskets >= {min_baskets}")
+        counts = _add_skipped_baskets(seen, skipped, large, min_baskets)
+    return counts.where(F.col("baskets") >= min_baskets)
+
+
+def _largest_baskets(items: DataFrame, n: int) -> DataFrame:
+    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
+    return items.withColumn("place", F.row_number().over(largest_first)).where(F.col("place") <= n)
 
 
 def _gather(items: DataFrame, *keys: str) -> DataFrame:
-    return items.groupBy(*keys).agg(F.expr("sort_array(collect_list(item)) AS members"))
+    return items.groupBy(*keys).agg(F.sort_array(F.collect_list("item")).alias("members"))
+
+
+def _cut_into_blocks(items: DataFrame, block_size: int) -> DataFrame:
+    blocks = F.ceil(F.col("size") / block_size)
+    dealt = items.withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("item"), blocks)})
+    return _gather(dealt, "basket", "blocks", "block")
 
 
 def _count(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("a", "b").agg(F.expr("count(*) AS baskets"))
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("baskets"))
 
 
 def _pairs_within(blocks: DataFrame) -> DataFrame:
@@ -67,17 +70,17 @@ def _pairs_across(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _add_sat_out(seen: DataFrame, sat_out: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
-    """Add to each pair the baskets that one of its items sat out and that hold the other item too."""
-    skipped = sat_out.groupBy("item").agg(F.collect_list("basket"))
+def _add_skipped_baskets(seen: DataFrame, skipped: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
+    """Add to each pair's count the baskets that one of its items skipped and that hold the other item too."""
+    by_item = skipped.groupBy("item").agg(F.collect_list("basket"))
     pairs = seen
     for side in ("a", "b"):
-        pairs = lookup(pairs, skipped.toDF(side, f"skipped_{side}"), [side], keys_from=seen)
+        pairs = lookup(pairs, by_item.toDF(side, f"skipped_{side}"), [side], keys_from=seen)
+    unchecked = F.array_union(F.coalesce("skipped_a", F.array()), F.coalesce("skipped_b", F.array()))
     questions = (
-        pairs.withColumn("open", F.expr("array_union(coalesce(skipped_a, array()), coalesce(skipped_b, array()))"))
-        .where(f"baskets + size(open) >= {min_baskets}")
-        .withColumn("basket", F.explode_outer("open"))
+        pairs.where(F.col("baskets") + F.size(unchecked) >= min_baskets)
+        .withColumn("basket", F.explode_outer(unchecked))
         .selectExpr("a", "b", "baskets", "basket", "if(array_contains(skipped_a, basket), b, a) AS item")
     )
     answers = lookup(questions, large, ["basket", "item"])
-    return answers.groupBy("a", "b").agg(F.expr("min(baskets) + count(size) AS baskets"))
+    return answers.groupBy("a", "b").agg((F.min("baskets") + F.count("size")).alias("baskets"))

@@ -4,49 +4,65 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model import CUSTOMER, LOCATION, ORDER, PRODUCT
 from starmart.operators import columns, dedupe, inspection
-from starmart.operators.dimensions import derive_dimension, dimension_history, with_surrogate_key
+from starmart.operators.dimensions import derive_dimension, with_surrogate_key
+from starmart.operators.history import dimension_history, with_version
 from starmart.operators.records import bronze_lines
-from starmart.schema import BATCH_KEY, LINE_COLUMNS, MEASURE_TYPES
-from starmart.sources.snapshot import LOAD_DATE, Snapshot
+from starmart.schema import BATCH_KEY, FACT_SOURCES, LINE_COLUMNS, MEASURE_TYPES
+from starmart.snapshot import LOAD_DATE, Snapshot
 
 
-def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
+def select_contract(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The export with its names normalized and checked, cut to the 22 line columns in their order."""
+    return columns.select_contract(Snapshot(spark, sf_dir).extract(), LINE_COLUMNS)
+
+
+def coerce_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The line columns of the export, with its five measures as numbers and 0 for junk."""
-    lines = columns.select_contract(columns.normalize_columns(Snapshot(spark, folder).extract()), LINE_COLUMNS)
-    return columns.coerce_numeric(lines, MEASURE_TYPES)
+    return columns.coerce_numeric(select_contract(spark, sf_dir), MEASURE_TYPES)
 
 
-def parse_temporal(spark: SparkSession, folder: str) -> DataFrame:
+def parse_temporal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The order date of each export row as it was written, as a date and as a UTC time; null where it is unreadable."""
-    written = Snapshot(spark, folder).extract().selectExpr(
+    written = Snapshot(spark, sf_dir).extract().selectExpr(
         "row_no", "order_date AS written", "order_date", "order_date AS order_time"
     )
     return columns.parse_temporal(written, dates=["order_date"], timestamps=["order_time"])
 
 
-def stamp_batch(spark: SparkSession, folder: str) -> DataFrame:
+def stamp_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The batches that each landed file's lines belong to, for tracing a fact back to its file."""
-    lines = bronze_lines(Snapshot(spark, folder).landing_files())
+    lines = bronze_lines(Snapshot(spark, sf_dir).archive().files())
     return lines.groupBy("file_name", *BATCH_KEY).count().withColumnRenamed("count", "line_count")
 
 
-def dedupe_by_key(spark: SparkSession, folder: str) -> DataFrame:
+def cast_rename(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five measures of each bronze line, with the names and types that they have in a fact."""
+    measures = {name: source for name, source in FACT_SOURCES.items() if source[0] in MEASURE_TYPES}
+    return columns.cast_rename(Snapshot(spark, sf_dir).lines(), measures)
+
+
+def distinct_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The batches that bronze holds."""
+    return dedupe.distinct_rows(Snapshot(spark, sf_dir).lines(), BATCH_KEY)
+
+
+def dedupe_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored orders, cut to one row for each id."""
-    return dedupe.dedupe_by_key(Snapshot(spark, folder).stored(ORDER), ORDER.keys)
+    return dedupe.dedupe_by_key(Snapshot(spark, sf_dir).stored(ORDER), ORDER.keys)
 
 
-def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
+def union_by_name(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All customer rows that compete in a merge: the stored ones and those that bronze gives."""
-    return columns.union_by_name(Snapshot(spark, folder).stored(CUSTOMER), dim_customer(spark, folder))
+    return columns.union_by_name(Snapshot(spark, sf_dir).stored(CUSTOMER), dim_customer(spark, sf_dir))
 
 
-def row_counts(spark: SparkSession, folder: str) -> DataFrame:
+def row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number of rows at each stage of the feed."""
-    snapshot = Snapshot(spark, folder)
+    snapshot = Snapshot(spark, sf_dir)
     return inspection.row_counts(
         {
             "source_extract": snapshot.extract(),
-            "landing_files": snapshot.landing_files(),
+            "landing_files": snapshot.archive().files(),
             "bronze_lines": snapshot.lines(),
             **snapshot.stored_dimensions(),
             "warehouse_fact": snapshot.warehouse_facts(),
@@ -54,38 +70,43 @@ def row_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def preview(spark: SparkSession, folder: str) -> DataFrame:
+def preview(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A repeatable sample of the warehouse's facts: the five that arrived first."""
-    facts = Snapshot(spark, folder).warehouse_facts()
+    facts = Snapshot(spark, sf_dir).warehouse_facts()
     return inspection.preview(facts, order_by=["arrival_time", *facts.columns])
 
 
-def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+def dim_customer(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every description of a customer in bronze, as dimension rows before any merge."""
-    return derive_dimension(CUSTOMER, Snapshot(spark, folder).lines(), LOAD_DATE)
+    return derive_dimension(CUSTOMER, Snapshot(spark, sf_dir).lines(), LOAD_DATE)
 
 
-def dim_product(spark: SparkSession, folder: str) -> DataFrame:
+def dim_product(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every description of a product in bronze, with its category code."""
-    return derive_dimension(PRODUCT, Snapshot(spark, folder).lines())
+    return derive_dimension(PRODUCT, Snapshot(spark, sf_dir).lines())
 
 
-def dim_location(spark: SparkSession, folder: str) -> DataFrame:
+def dim_location(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every place and region in bronze, with the place's surrogate key."""
-    return derive_dimension(LOCATION, Snapshot(spark, folder).lines())
+    return derive_dimension(LOCATION, Snapshot(spark, sf_dir).lines())
 
 
-def dim_order(spark: SparkSession, folder: str) -> DataFrame:
+def dim_order(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every description of an order in bronze, as dimension rows before any merge."""
-    return derive_dimension(ORDER, Snapshot(spark, folder).lines())
+    return derive_dimension(ORDER, Snapshot(spark, sf_dir).lines())
 
 
-def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+def customer_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dated versions of each customer's name and segment, which the one-row dimension forgets."""
-    return dimension_history(CUSTOMER, Snapshot(spark, folder).lines())
+    return dimension_history(CUSTOMER, Snapshot(spark, sf_dir).lines())
+
+
+def fact_customer_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The warehouse's facts, each with the name and segment that its customer had on the order date."""
+    return with_version(CUSTOMER, Snapshot(spark, sf_dir).warehouse_facts(), customer_history(spark, sf_dir))
 
 
-def fact_location_keys(spark: SparkSession, folder: str) -> DataFrame:
+def fact_location_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The warehouse's facts, each with the surrogate key of its place."""
-    snapshot = Snapshot(spark, folder)
+    snapshot = Snapshot(spark, sf_dir)
     return with_surrogate_key(LOCATION, snapshot.warehouse_facts(), snapshot.stored(LOCATION))

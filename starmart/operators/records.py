@@ -9,18 +9,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.csv_text import first_record, header_names, split_fields, split_records
+from starmart.functions.csv_text import header_names, split_fields, split_records
 from starmart.operators.columns import parse_text
-from starmart.schema import BRONZE_TYPES, LINE_COLUMNS
-
-REQUIRED = f"array({', '.join(repr(name) for name in LINE_COLUMNS)})"
-MISSING_COLUMNS = f"array_join(array_except({REQUIRED}, header), ',')"
-HAS_REPEATS = "size(array_distinct(header)) < size(header)"
-ACCEPTED = f"{MISSING_COLUMNS} = '' AND NOT {HAS_REPEATS}"
+from starmart.schema import BATCH_KEY, BRONZE_TYPES, LINE_COLUMNS
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    return files.withColumn("header", first_record("content")).withColumn("header", header_names("header"))
+    required = F.lit(list(LINE_COLUMNS))
+    findings = {
+        "column_count": F.size("header"),
+        "missing_columns": F.array_join(F.array_except(required, "header"), ","),
+        "has_repeats": F.size(F.array_distinct("header")) < F.size("header"),
+        "in_order": F.slice("header", 1, len(LINE_COLUMNS)) == required,
+    }
+    accepted = (findings["missing_columns"] == "") & ~findings["has_repeats"]
+    return files.withColumn("header", header_names("content")).withColumns({**findings, "accepted": accepted})
 
 
 def check_headers(files: DataFrame) -> DataFrame:
@@ -28,47 +31,41 @@ def check_headers(files: DataFrame) -> DataFrame:
 
     A file is accepted if it names every line column and no column twice. Order and extra columns do not matter.
     """
-    return _with_header(files).selectExpr(
-        "* EXCEPT (content, header)",
-        "size(header) AS column_count",
-        f"{MISSING_COLUMNS} AS missing_columns",
-        f"{HAS_REPEATS} AS has_repeats",
-        f"slice(header, 1, {len(LINE_COLUMNS)}) = {REQUIRED} AS in_order",
-        f"{ACCEPTED} AS accepted",
-    )
+    return _with_header(files).drop("content", "header")
 
 
 def rejections(checked: DataFrame) -> DataFrame:
     """``file_name``, ``modified_at`` and ``reason`` for each file that :func:`check_headers` did not accept."""
-    return checked.where("NOT accepted").selectExpr(
-        "file_name",
-        "modified_at",
-        """if(column_count = 0, 'no header',
-              concat_ws('; ', 'missing columns: ' || nullif(missing_columns, ''),
-                              if(has_repeats, 'repeated column names', NULL))) AS reason""",
+    faults = F.concat_ws(
+        "; ",
+        F.when(F.col("missing_columns") != "", F.concat(F.lit("missing columns: "), "missing_columns")),
+        F.when(F.col("has_repeats"), "repeated column names"),
     )
+    reason = F.when(F.col("column_count") == 0, "no header").otherwise(faults)
+    # A filter would be pushed below the header's projection, which would split each header once for every finding.
+    if_rejected = F.explode(F.when(~F.col("accepted"), F.array(reason)))
+    return checked.select("file_name", "modified_at", if_rejected.alias("reason"))
 
 
 def read_records(files: DataFrame, columns: Sequence[str] = tuple(BRONZE_TYPES)) -> DataFrame:
     """One row for each record of the accepted files, with ``columns`` as text, bound by the file's own header.
 
-    A field that is empty, or that the header or the record lacks, is null. The file's columns other than
-    ``content`` pass through, along with the ``record`` itself, its ``record_no`` from 1, its ``field_count``, the
-    header's ``column_count``, and ``place``: a struct with each column's place in the header, or 0.
+    A field that is empty, or that the header or the record lacks, is null. Each row also has the ``record`` itself,
+    its ``record_no`` from 1 and its ``field_count``; its file's columns as :func:`check_headers` gives them; and
+    ``has_batch_id`` and ``has_arrival_time``, which say whether the header names those columns.
     """
-    places = ", ".join(f"int(array_position(header, '{name}')) AS {name}" for name in columns)
+    places = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1)
+    named = {f"has_{name}": F.array_contains("header", name) for name in BATCH_KEY}
+    records = F.posexplode(F.when(F.col("accepted"), split_records("content")))
     return (
         _with_header(files)
-        .where(ACCEPTED)
-        .selectExpr("* EXCEPT (header)", "size(header) AS column_count", f"struct({places}) AS place")
-        .select("*", F.posexplode(split_records("content")).alias("record_no", "record"))
+        .withColumns({"places": places, **named})
+        .select("*", records.alias("record_no", "record"))
         .where("record_no > 0")
         .withColumn("fields", split_fields("record"))
-        .selectExpr(
-            "* EXCEPT (content, fields)",
-            "size(fields) AS field_count",
-            *(f"nullif(get(fields, place.{name} - 1), '') AS {name}" for name in columns),
-        )
+        .withColumn("field_count", F.size("fields"))
+        .selectExpr("*", *(f"get(fields, get(places, {i})) AS {name}" for i, name in enumerate(columns)))
+        .drop("content", "header", "places", "fields")
     )
 
 
@@ -78,14 +75,15 @@ def stamp_batch(records: DataFrame) -> DataFrame:
     The time is when the file landed. The number is a hash of its name, so it is the same in every load whatever
     else has landed, and it is negative, so it stays clear of the numbers that senders count up.
     """
+    stamps = {
+        "batch_id": F.bitwise_not(F.shiftrightunsigned(F.xxhash64("file_name"), 1)),
+        "arrival_time": F.col("modified_at"),
+    }
     return records.withColumns(
-        {
-            "batch_id": F.expr("if(place.batch_id > 0, batch_id, -1 - shiftrightunsigned(xxhash64(file_name), 1))"),
-            "arrival_time": F.expr("if(place.arrival_time > 0, arrival_time, modified_at)"),
-        }
+        {name: F.when(F.col(f"has_{name}"), F.col(name)).otherwise(stamp) for name, stamp in stamps.items()}
     )
 
 
 def bronze_lines(files: DataFrame) -> DataFrame:
     """The typed lines of the accepted files, each with its batch and ``file_name``. Unreadable values are null."""
-    return stamp_batch(parse_text(read_records(files), BRONZE_TYPES)).selectExpr(*BRONZE_TYPES, "file_name")
+    return stamp_batch(parse_text(read_records(files), BRONZE_TYPES)).select(*BRONZE_TYPES, "file_name")

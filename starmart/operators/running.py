@@ -6,57 +6,53 @@ window runs inside each slice, and each slice then takes over what the slices be
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions import ColumnOrName
 from starmart.operators.joins import null_safe_join
-from starmart.sources.scratch import materialize
+from starmart.scratch import materialize
 
 
 def with_preceding(
     rows: DataFrame,
-    order_by: Sequence[str],
-    sums: Mapping[str, str],
-    maxima: Mapping[str, str] | None = None,
+    order_by: Sequence[ColumnOrName],
+    sums: Mapping[str, Column],
+    maxima: Mapping[str, Column] | None = None,
     group_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add aggregates over the rows that come before each row of its group.
 
-    ``order_by`` lists expressions that order a group's rows without ties. ``sums`` and ``maxima`` map each new
-    column to the expression that it aggregates. In a group's first row a sum is 0 and a maximum is null.
+    ``order_by`` must order a group's rows without ties. ``sums`` and ``maxima`` map each new column to the value
+    that it aggregates. In a group's first row a sum is 0 and a maximum is null.
     """
     maxima = maxima or {}
-    order = [F.expr(expression) for expression in order_by]
-    aggregates = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
+    aggregates = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
     # Slice boundaries differ from one evaluation to the next, so the slices are fixed by storing them.
-    sliced = materialize(
-        rows.repartitionByRange(*group_by, *order).withColumn("_slice", F.spark_partition_id())
-    ).withColumns({name: F.expr(expression) for name, expression in {**sums, **maxima}.items()})
+    sliced = materialize(rows.repartitionByRange(*group_by, *order_by).withColumn("_slice", F.spark_partition_id()))
+    values = sliced.withColumns({**sums, **maxima})
 
-    # This window sees one row for each slice of a group. A slice continues at most one group from the slice before
-    # it, so at most one row per slice is broadcast.
+    # This window sees one row for each slice of a group.
     earlier_slices = Window.partitionBy(*group_by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        sliced.groupBy("_slice", *group_by)
+        values.groupBy("_slice", *group_by)
         .agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items()))
-        .select(
-            "_slice",
-            *group_by,
-            F.count("*").over(earlier_slices).alias("_earlier"),
-            *(aggregate(name).over(earlier_slices).alias(f"_carried_{name}") for name, aggregate in aggregates.items()),
-        )
-        .where("_earlier > 0")
+        .withColumns({f"_{name}": aggregate(name).over(earlier_slices) for name, aggregate in aggregates.items()})
+        .withColumn("_continued", F.count("*").over(earlier_slices) > 0)
+        .where("_continued")
+        .drop(*aggregates)
     )
 
-    earlier_rows = Window.partitionBy("_slice", *group_by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = sliced.withColumns({name: aggregate(name).over(earlier_rows) for name, aggregate in aggregates.items()})
-    return null_safe_join(local, F.broadcast(carried), ["_slice", *group_by]).selectExpr(
+    earlier_rows = Window.partitionBy("_slice", *group_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    local = values.withColumns({name: aggregate(name).over(earlier_rows) for name, aggregate in aggregates.items()})
+    # A slice continues at most one group from the slice before it, so at most one row per slice is broadcast.
+    return null_safe_join(local, F.broadcast(carried), ["_slice", *group_by]).select(
         *rows.columns,
-        *(f"coalesce({name}, 0) + coalesce(_carried_{name}, 0) AS {name}" for name in sums),
-        *(f"greatest({name}, _carried_{name}) AS {name}" for name in maxima),
+        *((F.zeroifnull(name) + F.zeroifnull(f"_{name}")).alias(name) for name in sums),
+        *(F.greatest(name, f"_{name}").alias(name) for name in maxima),
     )
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, start: int = 1) -> DataFrame:
+def number_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str, start: int = 1) -> DataFrame:
     """Number all rows without gaps, from ``start``, in the order of ``order_by``."""
-    return with_preceding(rows, order_by, {name: "1"}).withColumn(name, F.expr(f"{name} + {start}L"))
+    return with_preceding(rows, order_by, {name: F.lit(1)}).withColumn(name, F.col(name) + start)

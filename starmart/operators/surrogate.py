@@ -18,17 +18,17 @@ def assign_surrogate_keys(
     The value is a hash of the natural key, so it needs no counter. Should that hash belong to another member, or
     occur in the same column of ``taken``, the member's next hash is used. If none is free, the job fails.
     """
-    claims = members.withColumn("_owner", key_text(keys)).select(
-        "*", F.posexplode(F.array(*(hashed_key("_owner", i) for i in range(ATTEMPTS)))).alias("_attempt", "_claim")
-    )
+    hashes = F.array(*(hashed_key("_owner", attempt) for attempt in range(ATTEMPTS)))
+    claims = members.withColumn("_owner", key_text(keys)).select("*", F.posexplode(hashes).alias("_attempt", "_claim"))
     if taken is not None:
-        reserved = taken.selectExpr(f"{column} AS _claim", "'' AS _owner").distinct()
+        reserved = taken.select(F.col(column).alias("_claim"), F.lit("").alias("_owner")).distinct()
         claims = claims.unionByName(reserved, allowMissingColumns=True)
+
     rivals = Window.partitionBy("_claim")
-    first_free = f"coalesce(min_by(_claim, if(_free, _attempt, NULL)), raise_error('no free {column}')) AS {column}"
+    first_free = F.min_by("_claim", F.when(F.col("_free"), F.col("_attempt")))
     return (
         claims.withColumn("_free", F.min("_owner").over(rivals) == F.max("_owner").over(rivals))
         .where("_attempt IS NOT NULL")
         .groupBy(*members.columns)
-        .agg(F.expr(first_free))
+        .agg(F.coalesce(first_free, F.raise_error(f"no free {column}")).alias(column))
     )

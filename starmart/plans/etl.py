@@ -11,13 +11,14 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
+from starmart.filesystem import create_marker, list_names
 from starmart.model import FACT_TABLE
+from starmart.operators.inspection import row_counts
 from starmart.plans.ingest import ingest_bronze
-from starmart.plans.publish import publish_dimensions, publish_facts, warehouse_row_counts
+from starmart.plans.publish import publish_dimensions, publish_facts, warehouse_tables
 from starmart.plans.star import build_star
-from starmart.sources.filesystem import create_marker, list_names
 from starmart.sources.lake import Lake
-from starmart.sources.landing import LandingFolder
+from starmart.sources.landing import Landing
 from starmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -48,11 +49,7 @@ class Run:
 
 
 def run_etl(
-    landing: LandingFolder,
-    lake: Lake,
-    warehouse: Warehouse,
-    load_date: date | None = None,
-    widen_calendar: bool = False,
+    landing: Landing, lake: Lake, warehouse: Warehouse, load_date: date | None = None, widen_calendar: bool = False
 ) -> DataFrame:
     """Load the landing folder into the warehouse, and return ``table_name`` and ``row_count`` of its six tables.
 
@@ -64,7 +61,7 @@ def run_etl(
     return _finish(run, landing, lake, warehouse, widen_calendar)
 
 
-def resume_etl(landing: LandingFolder, lake: Lake, warehouse: Warehouse, widen_calendar: bool = False) -> DataFrame:
+def resume_etl(landing: Landing, lake: Lake, warehouse: Warehouse, widen_calendar: bool = False) -> DataFrame:
     """Finish the lake's latest run with that run's load date, from the first stage that it did not complete."""
     run = Run.latest(lake)
     if run is None:
@@ -72,7 +69,7 @@ def resume_etl(landing: LandingFolder, lake: Lake, warehouse: Warehouse, widen_c
     return _finish(run, landing, lake, warehouse, widen_calendar)
 
 
-def _finish(run: Run, landing: LandingFolder, lake: Lake, warehouse: Warehouse, widen_calendar: bool) -> DataFrame:
+def _finish(run: Run, landing: Landing, lake: Lake, warehouse: Warehouse, widen_calendar: bool) -> DataFrame:
     stages = {
         "ingested": lambda: ingest_bronze(landing, lake),
         "star_built": lambda: build_star(lake, run.load_date, widen_calendar),
@@ -83,4 +80,4 @@ def _finish(run: Run, landing: LandingFolder, lake: Lake, warehouse: Warehouse,
         if stage not in run.finished:
             perform()
             run.note(lake, stage)
-    return warehouse_row_counts(lake, warehouse)
+    return row_counts(warehouse_tables(warehouse))

@@ -1,4 +1,4 @@
-"""From the landing folder to the bronze table, either in full or file by file."""
+"""From landed files to the bronze table, either in full or file by file."""
 
 import logging
 from dataclasses import dataclass
@@ -8,60 +8,59 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.operators.columns import parse_text, with_constants
-from starmart.operators.inspection import preview
+from starmart.operators.inspection import sample_text
 from starmart.operators.records import bronze_lines, check_headers, read_records, rejections
 from starmart.operators.running import number_rows
 from starmart.schema import BRONZE_TYPES, ddl
-from starmart.session import side_by_side
+from starmart.scratch import materialize
+from starmart.session import run_concurrently, small_file_settings, temporary_settings
 from starmart.sources.lake import Lake
-from starmart.sources.landing import LandingFolder
-from starmart.sources.scratch import materialize
+from starmart.sources.landing import Landing
 
 log = logging.getLogger(__name__)
 
-INGESTED_FILE_TYPES = {
-    "file_name": "string",
-    "load_no": "int",
-    "batch_no": "bigint",
-    "landed_at": "timestamp",
-    "record_count": "bigint",
-}
+INGESTED_FILE_TYPES = {"file_name": "string", "load_no": "int", "batch_no": "bigint", "landed_at": "timestamp"}
 
 
 @dataclass(frozen=True)
 class IngestReport:
-    """What a full ingest found. The frames are computed when they are used."""
+    """How many records a full ingest read, what bronze looks like afterwards, and which files were rejected."""
 
     record_count: int
     schema: StructType
-    sample: DataFrame
+    sample: str
     rejected_files: DataFrame
 
+    def __str__(self) -> str:
+        return f"read {self.record_count} records\n{self.schema.treeString()}{self.sample}"
 
-def ingest_bronze(landing: LandingFolder, lake: Lake) -> IngestReport:
-    """Replace bronze with the typed records of the whole landing folder, and list the rejected files in the lake.
 
-    The previous table stays in place if the job fails, and also if the folder holds no record.
+def ingest_bronze(landing: Landing, lake: Lake) -> IngestReport:
+    """Replace bronze with the typed records of all landed files, and list the rejected files in the lake.
+
+    The previous table stays in place if the job fails, and also if the files hold no record.
     """
     if lake.ingested_files.exists():
         raise ValueError(f"the lake at {lake.root} is loaded file by file; a full ingest would renumber its batches")
-    files = landing.files()
-    staged, _ = side_by_side(
-        lake.spark,
-        [
-            lambda: lake.bronze.stage(bronze_lines(files)),
-            lambda: lake.rejected_files.replace(rejections(check_headers(files))),
-        ],
-    )
-    written = lake.bronze.read_versions(staged)
-    record_count = written.count()
-    if record_count or not lake.bronze.exists():
-        lake.bronze.commit(staged)
-    log.info("read %d records from %s as %s", record_count, landing.path, written.schema.simpleString())
-    return IngestReport(record_count, written.schema, preview(written), lake.rejected_files.read())
+    with temporary_settings(lake.spark, small_file_settings(lake.spark)):
+        files = landing.files()
+        record_count, _ = run_concurrently(
+            lake.spark,
+            [lambda: lake.bronze.replace_unless_empty(bronze_lines(files)), lambda: _report_rejected(files, lake)],
+        )
+    bronze = lake.bronze.read()
+    report = IngestReport(record_count, bronze.schema, sample_text(bronze), lake.rejected_files.read())
+    log.info("%s: %s", landing.path, report)
+    return report
+
+
+def _report_rejected(files: DataFrame, lake: Lake) -> None:
+    lake.rejected_files.replace(rejections(check_headers(files)))
+    if count := lake.rejected_files.read().count():
+        log.warning("rejected %d files; the reasons are in %s", count, lake.rejected_files.path)
 
 
-def ingest_new_files(landing: LandingFolder, lake: Lake) -> None:
+def ingest_new_files(landing: Landing, lake: Lake) -> None:
     """Append the files that no earlier load took, numbering them in name order after the highest number so far.
 
     Each line gets its file's number as ``batch_id`` and its file's landing time as ``arrival_time``. The numbers
@@ -72,17 +71,11 @@ def ingest_new_files(landing: LandingFolder, lake: Lake) -> None:
     if load_no:
         _append_load(landing, lake, load_no)
 
-    unseen = landing.files().drop("content")
-    if load_no:
-        unseen = unseen.join(lake.ingested_files.read(), "file_name", "anti")
-    if (rejected := lake.rejected_files.read_if_exists()) is not None:
-        unseen = unseen.join(rejected, ["file_name", "modified_at"], "anti")
-    files = _open_files(landing, unseen.select("file_name", "written_at"))
+    files = _open_files(landing, _unseen_files(landing, lake))
     if files is None:
         return
-
     checked = materialize(check_headers(files))
-    side_by_side(
+    run_concurrently(
         lake.spark,
         [
             lambda: lake.rejected_files.append(rejections(checked)),
@@ -94,13 +87,9 @@ def ingest_new_files(landing: LandingFolder, lake: Lake) -> None:
 def ingested_record_counts(lake: Lake) -> DataFrame:
     """Each file that :func:`ingest_new_files` took, with its load, number, landing time and lines in bronze."""
     if not lake.ingested_files.exists():
-        return lake.spark.createDataFrame([], ddl(INGESTED_FILE_TYPES))
-    files = lake.ingested_files.read().join(lake.bronze.read().groupBy("file_name").count(), "file_name", "left")
-    return files.withColumn("record_count", F.expr("coalesce(count, 0)")).select(*INGESTED_FILE_TYPES)
-
-
-def _label(load_no: int) -> str:
-    return f"load-{load_no}"
+        return lake.spark.createDataFrame([], ddl(INGESTED_FILE_TYPES | {"record_count": "bigint"}))
+    counts = lake.bronze.read().groupBy("file_name").agg(F.count("*").alias("record_count"))
+    return lake.ingested_files.read().join(counts, "file_name", "left").fillna({"record_count": 0})
 
 
 def _last_load(lake: Lake) -> tuple[int, int]:
@@ -113,29 +102,38 @@ def _last_load(lake: Lake) -> tuple[int, int]:
     return 0, 0
 
 
-def _start_load(landing: LandingFolder, lake: Lake, accepted: DataFrame, load_no: int, first_batch_no: int) -> None:
+def _unseen_files(landing: Landing, lake: Lake) -> DataFrame:
+    """``file_name`` and ``landed_at`` of the files that have been neither ingested nor rejected. None is opened."""
+    unseen = landing.files()
+    if (ingested := lake.ingested_files.read_if_exists()) is not None:
+        unseen = unseen.join(ingested, "file_name", "anti")
+    if (rejected := lake.rejected_files.read_if_exists()) is not None:
+        unseen = unseen.join(rejected, ["file_name", "modified_at"], "anti")
+    return unseen.select("file_name", F.col("modified_at").alias("landed_at"))
+
+
+def _open_files(landing: Landing, wanted: DataFrame) -> DataFrame | None:
+    """The rows of ``wanted`` with their files' content, or None if there are none. Older files are not opened."""
+    (oldest,) = wanted.agg(F.unix_micros(F.min("landed_at"))).first()
+    if oldest is None:
+        return None
+    return landing.files().where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest))).join(wanted, "file_name")
+
+
+def _start_load(landing: Landing, lake: Lake, accepted: DataFrame, load_no: int, first_batch_no: int) -> None:
     if accepted.isEmpty():
         return
-    listed = accepted.selectExpr("file_name", "modified_at AS landed_at", "written_at")
-    numbered = number_rows(listed, ["file_name"], "batch_no", first_batch_no)
-    lake.ingested_files.append(with_constants(numbered, {"load_no": load_no}), _label(load_no))
+    numbered = number_rows(accepted.select("file_name", "landed_at"), ["file_name"], "batch_no", first_batch_no)
+    lake.ingested_files.append(with_constants(numbered, {"load_no": load_no}).select(*INGESTED_FILE_TYPES))
     _append_load(landing, lake, load_no)
 
 
-def _append_load(landing: LandingFolder, lake: Lake, load_no: int) -> None:
+def _append_load(landing: Landing, lake: Lake, load_no: int) -> None:
     """Write the lines of a numbered load, unless bronze has them."""
-    if _label(load_no) in lake.bronze.labels():
+    label = f"load-{load_no}"
+    if label in lake.bronze.labels():
         return
-    files = _open_files(landing, lake.ingested_files.read().where(f"load_no = {load_no}"))
+    files = _open_files(landing, lake.ingested_files.read().where(F.col("load_no") == load_no))
     stamped = read_records(files).withColumns({"batch_id": F.col("batch_no"), "arrival_time": F.col("landed_at")})
-    lake.bronze.append(parse_text(stamped, BRONZE_TYPES).selectExpr(*BRONZE_TYPES, "file_name"), _label(load_no))
+    lake.bronze.append(parse_text(stamped, BRONZE_TYPES).select(*BRONZE_TYPES, "file_name"), label)
     log.info("appended load %d from %s", load_no, landing.path)
-
-
-def _open_files(landing: LandingFolder, wanted: DataFrame) -> DataFrame | None:
-    """The rows of ``wanted`` with their files' content, or None if there are none. Older files are not opened."""
-    (oldest,) = wanted.selectExpr("unix_micros(min(written_at))").first()
-    if oldest is None:
-        return None
-    recent = landing.files().where(f"written_at >= timestamp_micros({oldest})")
-    return recent.join(wanted.drop("written_at"), "file_name")

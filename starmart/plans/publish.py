@@ -6,15 +6,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.model import FACT_TABLE
+from starmart.model import FACT_TABLE, STAR_TABLES
+from starmart.operators.batches import Recheck, missing_rows
 from starmart.operators.columns import match_columns, union_by_name
 from starmart.operators.dedupe import distinct_rows
-from starmart.operators.inspection import row_counts
+from starmart.operators.inspection import count_table
 from starmart.operators.joins import lookup
 from starmart.schema import BATCH_KEY
-from starmart.session import side_by_side
+from starmart.scratch import materialize
+from starmart.session import run_concurrently
 from starmart.sources.lake import Lake
-from starmart.sources.scratch import materialize
 from starmart.sources.table import Table
 from starmart.sources.warehouse import Warehouse
 
@@ -28,71 +29,46 @@ def publish_star(lake: Lake, warehouse: Warehouse, complete_batches: bool = Fals
 
     Returns ``table_name``, ``gold_rows``, ``rows_written`` and ``warehouse_rows`` for the six tables.
     """
+    gold = {name.upper(): table.read() for name, table in lake.gold.items()}
     publish_dimensions(lake, warehouse)
-    facts_sent = publish_facts(lake.gold[FACT_TABLE].read(), warehouse, complete_batches)
-    gold = row_counts({name.upper(): table.read() for name, table in lake.gold.items()})
-    return (
-        gold.withColumnRenamed("row_count", "gold_rows")
-        .join(warehouse_row_counts(lake, warehouse), "table_name")
-        .selectExpr(
-            "table_name",
-            "gold_rows",
-            f"if(table_name = '{WAREHOUSE_FACT}', {facts_sent}L, gold_rows) AS rows_written",
-            "row_count AS warehouse_rows",
-        )
-    )
+    facts_sent = publish_facts(gold[WAREHOUSE_FACT], warehouse, complete_batches)
+    written = F.when(F.col("table_name") == WAREHOUSE_FACT, facts_sent).otherwise(F.col("gold_rows"))
+    counts = count_table(gold_rows=gold, warehouse_rows=warehouse_tables(warehouse))
+    return counts.select("table_name", "gold_rows", written.alias("rows_written"), "warehouse_rows")
 
 
-def warehouse_row_counts(lake: Lake, warehouse: Warehouse) -> DataFrame:
-    """``table_name`` and ``row_count`` of the warehouse's copy of each gold table."""
-    return row_counts({name: warehouse.read(name) for name in map(str.upper, lake.gold)})
+def warehouse_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The six tables of the star as the warehouse holds them, by their names there."""
+    return {name: warehouse.read(name) for name in map(str.upper, STAR_TABLES)}
 
 
 def publish_dimensions(lake: Lake, warehouse: Warehouse) -> None:
-    """Replace the five dimensions side by side. If one is missing from the lake, none is touched."""
+    """Replace the five dimensions at the same time. If one is missing from the lake, none is touched."""
     dimensions = {name.upper(): table.read() for name, table in lake.gold.items() if name != FACT_TABLE}
-    side_by_side(lake.spark, (partial(warehouse.replace, name, rows) for name, rows in dimensions.items()))
+    run_concurrently(lake.spark, (partial(warehouse.replace, name, rows) for name, rows in dimensions.items()))
 
 
 def publish_facts(facts: DataFrame, warehouse: Warehouse, complete_batches: bool = False) -> int:
-    """Append the batches of which the warehouse has no row, and return how many facts that were.
+    """Append the batches of which the warehouse has no row, and return the number of facts sent.
 
     With ``complete_batches``, a batch of which it has too few rows gets the missing ones too. That covers an
     append that broke off, and a batch that has grown since because another file carried its number and time.
     """
-    published = warehouse.stored_rows(WAREHOUSE_FACT, facts)
-    if published is None:
-        unsent, count = facts, facts.count()
-    else:
-        unsent, count = _unpublished(match_columns(facts, published.schema), published, complete_batches)
-    if count or published is None:
+    unsent, count = unpublished_facts(facts, warehouse, complete_batches)
+    if unsent is not None:
         warehouse.append(WAREHOUSE_FACT, unsent)
     log.info("appended %d facts", count)
     return count
 
 
-def _unpublished(facts: DataFrame, published: DataFrame, complete_batches: bool) -> tuple[DataFrame, int]:
-    """The facts to send and their number. They no longer depend on ``published``, which is about to change.
-
-    The tables are compared as counts per batch. A load adds few batches to the history, so selecting their facts
-    seldom needs a shuffle.
-    """
-    short = materialize(
-        union_by_name(
-            facts.selectExpr(*BATCH_KEY, "1 AS due", "0 AS held"),
-            published.selectExpr(*BATCH_KEY, "0 AS due", "1 AS held"),
-        )
-        .groupBy(*BATCH_KEY)
-        .agg(F.expr("sum(due) AS due"), F.expr("sum(held) AS held"))
-        .where("held < due" if complete_batches else "held = 0")
-    )
-    count, begun_batches = short.selectExpr("coalesce(sum(due) FILTER (WHERE held = 0), 0)", "count_if(held > 0)").first()
-    unsent = lookup(facts, short.where("held = 0"), BATCH_KEY, "semi")
-    if not begun_batches:
-        return unsent, count
-    due, held = (lookup(rows, short.where("held > 0"), BATCH_KEY, "semi") for rows in (facts, published))
-    remainder = materialize(due.exceptAll(held))
-    return union_by_name(unsent, remainder), count + remainder.count()
+def unpublished_facts(facts: DataFrame, warehouse: Warehouse, complete_batches: bool) -> tuple[DataFrame | None, int]:
+    """The facts to send and their number. They are None if the warehouse has the table and lacks nothing."""
+    published = warehouse.stored_rows(WAREHOUSE_FACT, facts)
+    if published is None:
+        return facts, facts.count()
+    recheck = Recheck.SHORT if complete_batches else Recheck.NONE
+    unsent, count = missing_rows(match_columns(facts, published.schema), published, recheck)
+    return unsent if count else None, count
 
 
 def republish_batches(facts: DataFrame, warehouse: Warehouse, lake: Lake) -> None:

@@ -1,7 +1,8 @@
 """The batch jobs, run on a snapshot. Each lays out the state that its job starts from and returns what it left."""
 
 from collections.abc import Mapping
-from datetime import date
+from contextlib import suppress
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,33 +12,33 @@ from starmart import model
 from starmart.functions.money import total_amount
 from starmart.model import CALENDAR_TABLE, CUSTOMER, FACT_TABLE, LOCATION, ORDER, PRODUCT
 from starmart.operators.calendar import dim_date
-from starmart.operators.columns import parse_text
+from starmart.operators.columns import parse_text, union_by_name
 from starmart.operators.dimensions import Dimension
 from starmart.operators.joins import null_safe_join
 from starmart.operators.records import read_records
-from starmart.plans import etl, export, ingest, publish, repairs, star
+from starmart.plans import etl, export, incremental, ingest, publish, repairs, star
 from starmart.plans.publish import WAREHOUSE_FACT
-from starmart.schema import BATCH_KEY, FACT_TYPES, LINE_COLUMNS, MEASURE_TYPES, ddl
-from starmart.session import side_by_side
-from starmart.sources.archive import restore_files, restored_folder
+from starmart.schema import BATCH_KEY, LINE_COLUMNS, MEASURE_TYPES
+from starmart.session import run_concurrently
+from starmart.snapshot import EARLIER_LOAD_TIME, LOAD_DATE, LOAD_TIME, Snapshot, arrived_before, in_two_loads
 from starmart.sources.extract import write_extract
 from starmart.sources.lake import Lake
 from starmart.sources.landing import LandingFolder
-from starmart.sources.monthly import MONTH, MonthlyTable
-from starmart.sources.snapshot import EARLIER_LOAD_DATE, LOAD_DATE, LOAD_TIME, Snapshot, before
+from starmart.sources.monthly import MONTH, MonthlyFacts
 from starmart.sources.table import Table
 from starmart.sources.warehouse import FolderWarehouse
 
-LAST_MONTHLY_LOAD_DATE = date(2015, 10, 1)
+# The monthly fact table is refreshed with what has arrived since this moment.
+LAST_QUARTER_START = datetime(2015, 10, 1, tzinfo=UTC)
 
 
 def _fill(spark: SparkSession, tables: Mapping[Table, DataFrame]) -> None:
-    side_by_side(spark, (partial(table.replace, rows) for table, rows in tables.items()))
+    run_concurrently(spark, (partial(table.replace, rows) for table, rows in tables.items()))
 
 
-def extract_to_landing(spark: SparkSession, folder: str) -> DataFrame:
+def extract_to_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records in the landing folder after the raw export has been cleaned and sent there in small files."""
-    snapshot = Snapshot(spark, folder)
+    snapshot = Snapshot(spark, sf_dir)
     lake = snapshot.empty_lake()
     write_extract(snapshot.extract(), lake.path("export"))
     export.land_extract(spark, lake.path("export"), lake.path("landing"), LOAD_TIME)
@@ -46,51 +47,47 @@ def extract_to_landing(spark: SparkSession, folder: str) -> DataFrame:
     return parse_text(landed, MEASURE_TYPES).selectExpr("file_name", *columns)
 
 
-def ingest_bronze(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bronze table after a full ingest of the landing folder."""
-    snapshot = Snapshot(spark, folder)
+    snapshot = Snapshot(spark, sf_dir)
     lake = snapshot.empty_lake()
     ingest.ingest_bronze(snapshot.landing_folder(), lake)
     return lake.bronze.read()
 
 
-def ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_new_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each ingested file with its load, number and record count, after an earlier load and two over all files."""
-    snapshot = Snapshot(spark, folder)
-    lake, archive = snapshot.empty_lake(), snapshot.landing_files()
-    landing = restored_folder(archive, lake.path("landing"))
-    earlier = before("modified_at", EARLIER_LOAD_DATE)
-    for arrived in (earlier, f"NOT {earlier}"):
-        restore_files(archive.where(arrived), landing.path)
-        ingest.ingest_new_files(landing, lake)
-    ingest.ingest_new_files(landing, lake)
+    snapshot = Snapshot(spark, sf_dir)
+    lake = snapshot.empty_lake()
+    for landed in (snapshot.archive(as_of=EARLIER_LOAD_TIME), snapshot.archive(), snapshot.archive()):
+        ingest.ingest_new_files(landed, lake)
     return ingest.ingested_record_counts(lake)
 
 
-def build_star(spark: SparkSession, folder: str) -> DataFrame:
+def build_star(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The facts of a first load, joined back to the five dimensions that were written with them."""
-    return model.join_star(star.build_star(Snapshot(spark, folder).lake_over_bronze(), LOAD_DATE).after)
+    return model.join_star(star.build_star(Snapshot(spark, sf_dir).lake_over_bronze(), LOAD_DATE).after)
 
 
-def refresh_star(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_star(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How each gold table changes when bronze is loaded on top of the stored dimensions."""
-    snapshot = Snapshot(spark, folder)
+    snapshot = Snapshot(spark, sf_dir)
     lake = snapshot.lake_over_bronze()
     _fill(spark, {lake.gold[name]: rows for name, rows in snapshot.stored_dimensions().items()})
     return star.build_star(lake, LOAD_DATE).changes()
 
 
-def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+def fact_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The gold fact table, rebuilt from bronze."""
-    snapshot = Snapshot(spark, folder)
+    snapshot = Snapshot(spark, sf_dir)
     table = snapshot.empty_lake().gold[FACT_TABLE]
     table.replace(model.fact_sales(snapshot.lines()))
     return table.read()
 
 
-def extend_dim_date(spark: SparkSession, folder: str) -> DataFrame:
+def extend_dim_date(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The standard calendar after it has been widened to every year that has an order."""
-    snapshot = Snapshot(spark, folder)
+    snapshot = Snapshot(spark, sf_dir)
     calendar = snapshot.empty_lake().gold[CALENDAR_TABLE]
     calendar.write_if_absent(dim_date(spark))
     star.extend_calendar(calendar, snapshot.lines())
@@ -109,55 +106,54 @@ def _merged(snapshot: Snapshot, dimension: Dimension) -> DataFrame:
     return table.read()
 
 
-def merge_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+def merge_dim_customer(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored customers with the new ones of bronze, one row for each id. First-load dates are kept."""
-    return _merged(Snapshot(spark, folder), CUSTOMER)
+    return _merged(Snapshot(spark, sf_dir), CUSTOMER)
 
 
-def merge_dim_product(spark: SparkSession, folder: str) -> DataFrame:
+def merge_dim_product(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored products with the new ones of bronze, one row for each id."""
-    return _merged(Snapshot(spark, folder), PRODUCT)
+    return _merged(Snapshot(spark, sf_dir), PRODUCT)
 
 
-def merge_dim_location(spark: SparkSession, folder: str) -> DataFrame:
+def merge_dim_location(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored places with the new ones of bronze, one row for each place. Stored surrogate keys are kept."""
-    return _merged(Snapshot(spark, folder), LOCATION)
+    return _merged(Snapshot(spark, sf_dir), LOCATION)
 
 
-def merge_dim_order(spark: SparkSession, folder: str) -> DataFrame:
+def merge_dim_order(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored orders with the new ones of bronze, one row for each id."""
-    return _merged(Snapshot(spark, folder), ORDER)
+    return _merged(Snapshot(spark, sf_dir), ORDER)
 
 
-def upsert_products_latest(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_products_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The product dimension after each product has taken its newest description, with what that changed."""
-    snapshot = Snapshot(spark, folder)
+    snapshot = Snapshot(spark, sf_dir)
     return repairs.upsert_dimension(PRODUCT, _stored_dimension(snapshot, PRODUCT), snapshot.lines())
 
 
-def refresh_fact_months(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_fact_months(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each month of a fact table that is stored by order month, before and after the latest arrivals are loaded."""
-    snapshot = Snapshot(spark, folder)
-    table = MonthlyTable(spark, snapshot.empty_lake().path("gold", "fact_sales_by_month"), ddl(FACT_TYPES))
-    facts = model.fact_sales(snapshot.lines()).withColumn(MONTH, F.expr("int(date_key DIV 100)"))
-    earlier = before("arrival_time", LAST_MONTHLY_LOAD_DATE)
-    table.add_missing(facts.where(earlier))
-    table.add_missing(facts.where(f"NOT {earlier}"))
+    snapshot = Snapshot(spark, sf_dir)
+    table = MonthlyFacts(spark, snapshot.empty_lake().path("gold", "fact_sales_by_month"))
+    for facts in in_two_loads(model.fact_sales(snapshot.lines()), "arrival_time", LAST_QUARTER_START):
+        table.add_missing(facts)
+    earlier = arrived_before("arrival_time", LAST_QUARTER_START)
     return (
         table.read()
         .groupBy(MONTH)
         .agg(
-            F.expr(f"count_if({earlier}) AS rows_before"),
-            F.expr("count(*) AS rows_after"),
-            F.expr(f"any(NOT {earlier}) AS touched"),
+            F.count_if(earlier).alias("rows_before"),
+            F.count("*").alias("rows_after"),
+            F.bool_or(~earlier).alias("touched"),
             total_amount("sales_amount").alias("sales_amount"),
         )
     )
 
 
-def publish_star(spark: SparkSession, folder: str) -> DataFrame:
+def publish_star(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows held, sent and stored for each table when the gold layer is published to the existing warehouse."""
-    snapshot = Snapshot(spark, folder)
+    snapshot = Snapshot(spark, sf_dir)
     lake, warehouse = snapshot.empty_lake(), snapshot.empty_warehouse()
     gold = snapshot.stored_dimensions() | {
         CALENDAR_TABLE: dim_date(spark),
@@ -174,28 +170,40 @@ def _existing_warehouse(snapshot: Snapshot) -> FolderWarehouse:
     return warehouse
 
 
-def publish_fact_append(spark: SparkSession, folder: str) -> DataFrame:
+def publish_fact_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The warehouse's fact table after all facts of bronze have been appended, whether it had them or not."""
-    snapshot = Snapshot(spark, folder)
+    snapshot = Snapshot(spark, sf_dir)
     warehouse = _existing_warehouse(snapshot)
     warehouse.append(WAREHOUSE_FACT, model.fact_sales(snapshot.lines()))
     return warehouse.read(WAREHOUSE_FACT)
 
 
-def republish_batches(spark: SparkSession, folder: str) -> DataFrame:
+def republish_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The warehouse's fact table after every batch that bronze holds has been replaced from there."""
-    snapshot = Snapshot(spark, folder)
+    snapshot = Snapshot(spark, sf_dir)
     warehouse = _existing_warehouse(snapshot)
     publish.republish_batches(model.fact_sales(snapshot.lines()), warehouse, snapshot.empty_lake())
     return warehouse.read(WAREHOUSE_FACT)
 
 
-def run_etl(spark: SparkSession, folder: str) -> DataFrame:
+def run_etl(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The warehouse's row counts after the landing folder has been loaded into an empty lake and warehouse."""
-    snapshot = Snapshot(spark, folder)
+    snapshot = Snapshot(spark, sf_dir)
     return etl.run_etl(snapshot.landing_folder(), snapshot.empty_lake(), snapshot.empty_warehouse(), LOAD_DATE)
 
 
+def run_incremental_etl(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The warehouse's row counts after each of two loads that take only the files that are new to them."""
+    snapshot = Snapshot(spark, sf_dir)
+    lake, warehouse = snapshot.empty_lake(), snapshot.empty_warehouse()
+    loads = [(snapshot.archive(as_of=EARLIER_LOAD_TIME), EARLIER_LOAD_TIME.date()), (snapshot.archive(), LOAD_DATE)]
+    counts = [
+        incremental.run_incremental_etl(landed, lake, warehouse, day).select(F.lit(day).alias("load_date"), "*")
+        for landed, day in loads
+    ]
+    return union_by_name(*counts)
+
+
 class PlannedOutage(RuntimeError):
     """The failure that a restart drill brings about."""
 
@@ -207,23 +215,17 @@ class _WarehouseWithOutage(FolderWarehouse):
         raise PlannedOutage(f"{name} is unreachable")
 
 
-def resume_etl(spark: SparkSession, folder: str) -> DataFrame:
+def resume_etl(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A restart drill: a second run fails between dimensions and facts, and is resumed from what is stored.
 
     Returns the warehouse's customers with their first-load date and their number of facts.
     """
-    snapshot = Snapshot(spark, folder)
-    lake, warehouse, archive = snapshot.empty_lake(), snapshot.empty_warehouse(), snapshot.landing_files()
-    landing = restored_folder(archive, lake.path("landing"))
-    earlier = before("modified_at", EARLIER_LOAD_DATE)
-
-    restore_files(archive.where(earlier), landing.path)
-    etl.run_etl(landing, lake, warehouse, EARLIER_LOAD_DATE)
-    restore_files(archive.where(f"NOT {earlier}"), landing.path)
-    try:
-        etl.run_etl(landing, lake, _WarehouseWithOutage(spark, warehouse.root), LOAD_DATE)
-    except PlannedOutage:
-        etl.resume_etl(landing, Lake(spark, lake.root), warehouse)
+    snapshot = Snapshot(spark, sf_dir)
+    lake, warehouse = snapshot.empty_lake(), snapshot.empty_warehouse()
+    etl.run_etl(snapshot.archive(as_of=EARLIER_LOAD_TIME), lake, warehouse, EARLIER_LOAD_TIME.date())
+    with suppress(PlannedOutage):
+        etl.run_etl(snapshot.archive(), lake, _WarehouseWithOutage(spark, warehouse.root), LOAD_DATE)
+    etl.resume_etl(snapshot.archive(), Lake(spark, lake.root), warehouse)
 
     customers = warehouse.read(CUSTOMER.table.upper())
     fact_counts = warehouse.read(WAREHOUSE_FACT).groupBy("customer_id").count()
@@ -232,22 +234,22 @@ def resume_etl(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def dedupe_resent_lines(spark: SparkSession, folder: str) -> DataFrame:
+def dedupe_resent_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bronze without the lines that reached it again, each kept with its first arrival."""
-    return repairs.first_arrivals(Snapshot(spark, folder).lines())
+    return repairs.first_arrivals(Snapshot(spark, sf_dir).lines())
 
 
-def backfill_batch_ids(spark: SparkSession, folder: str) -> DataFrame:
+def backfill_batch_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The batches of bronze after those without a number have been given one."""
-    snapshot = Snapshot(spark, folder)
+    snapshot = Snapshot(spark, sf_dir)
     bronze = snapshot.empty_lake().bronze
     first_new = repairs.backfill_batch_ids(snapshot.lines(), bronze)
-    batches = bronze.read().groupBy(*BATCH_KEY).agg(F.expr("count(*) AS line_count"))
-    return batches.withColumn("backfilled", F.expr(f"coalesce(batch_id >= {first_new}, false)"))
+    batches = bronze.read().groupBy(*BATCH_KEY).agg(F.count("*").alias("line_count"))
+    return batches.withColumn("backfilled", F.coalesce(F.col("batch_id") >= first_new, F.lit(False)))
 
 
-def repair_location_keys(spark: SparkSession, folder: str) -> DataFrame:
+def repair_location_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored places after those that shared a surrogate key have been given their own."""
-    snapshot = Snapshot(spark, folder)
+    snapshot = Snapshot(spark, sf_dir)
     repaired = snapshot.empty_lake().gold[LOCATION.table]
     return repairs.repair_surrogate_keys(LOCATION, snapshot.stored(LOCATION), repaired)

@@ -6,18 +6,17 @@ from pyspark.sql import functions as F
 from starmart.operators.columns import union_by_name
 from starmart.operators.dedupe import dedupe_by_key, distinct_rows
 from starmart.operators.dimensions import Dimension, latest_descriptions
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, null_safe_join
 from starmart.operators.running import number_rows
-from starmart.operators.surrogate import assign_surrogate_keys
 from starmart.schema import LINE_COLUMNS
-from starmart.sources.scratch import materialize
+from starmart.scratch import materialize
 from starmart.sources.table import Table
 
 
 def first_arrivals(lines: DataFrame) -> DataFrame:
     """Each distinct order line once, with the batch of its first arrival and the number of its ``copies``."""
-    first = ["arrival_time", "batch_id", "event_time", "simulated_customer_group"]
-    return dedupe_by_key(lines, LINE_COLUMNS, first, count_as="copies")
+    earliest_first = ["arrival_time", "batch_id", "event_time", "simulated_customer_group"]
+    return dedupe_by_key(lines, LINE_COLUMNS, earliest_first, count_as="copies")
 
 
 def upsert_dimension(dimension: Dimension, table: Table, lines: DataFrame) -> DataFrame:
@@ -33,13 +32,16 @@ def upsert_dimension(dimension: Dimension, table: Table, lines: DataFrame) -> Da
 def backfill_batch_ids(lines: DataFrame, repaired: Table) -> int:
     """Write ``lines`` to ``repaired`` with a number for each batch that has an arrival time but no number.
 
-    The new numbers follow the highest one in use, in order of arrival. Returns the first of them.
+    The new numbers follow the highest one in use, in order of arrival. Returns the first of them. Lines that need
+    no number are copied without a shuffle.
     """
-    (first_new,) = lines.selectExpr("coalesce(max(batch_id), 0) + 1").first()
-    needs_number = "batch_id IS NULL AND arrival_time IS NOT NULL"
+    (highest,) = lines.agg(F.max("batch_id")).first()
+    first_new = (highest or 0) + 1
+    needs_number = F.isnull("batch_id") & F.isnotnull("arrival_time")
     unnumbered = lines.where(needs_number).drop("batch_id")
-    numbers = materialize(number_rows(distinct_rows(unnumbered, ["arrival_time"]), ["arrival_time"], "batch_id", first_new))
-    repaired.replace(union_by_name(lines.where(f"NOT ({needs_number})"), lookup(unnumbered, numbers, ["arrival_time"])))
+    arrivals = distinct_rows(unnumbered, ["arrival_time"])
+    numbers = materialize(number_rows(arrivals, ["arrival_time"], "batch_id", first_new))
+    repaired.replace(union_by_name(lines.where(~needs_number), lookup(unnumbered, numbers, ["arrival_time"])))
     return first_new
 
 
@@ -49,14 +51,13 @@ def repair_surrogate_keys(dimension: Dimension, stored: DataFrame, repaired: Tab
     Of the members that share a key, the one with the lowest natural key keeps it. The others get keys that
     ``stored`` never used. Returns the new rows with ``old_key`` and ``rekeyed``, for updating what refers to them.
     """
-    surrogate = dimension.surrogate
-    members = dedupe_by_key(stored, dimension.keys).withColumnRenamed(surrogate, "old_key")
-    keepers = dedupe_by_key(members, ["old_key"], dimension.keys)
-    rekeyed = assign_surrogate_keys(members.exceptAll(keepers), dimension.keys, surrogate, taken=stored)
-    result = materialize(
-        union_by_name(keepers.withColumn(surrogate, F.col("old_key")), rekeyed).selectExpr(
-            *dimension.types, "old_key", f"{surrogate} <> old_key AS rekeyed"
-        )
+    members = dedupe_by_key(stored, dimension.keys).withColumnRenamed(dimension.surrogate, "old_key")
+    keepers = dedupe_by_key(members, ["old_key"], order_by=dimension.keys)
+    others = null_safe_join(members, keepers, dimension.keys, "anti")
+    keyed = union_by_name(
+        keepers.withColumn(dimension.surrogate, F.col("old_key")), dimension.assign_keys(others, stored)
     )
+    rekeyed = F.col(dimension.surrogate) != F.col("old_key")
+    result = materialize(keyed.select(*dimension.types, "old_key", rekeyed.alias("rekeyed")))
     repaired.replace(result.select(*dimension.types))
     return result

@@ -9,86 +9,84 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.model import CALENDAR_TABLE, CUSTOMER, DIMENSIONS, FACT_TABLE, PRODUCT, fact_sales
+from starmart.model import CALENDAR_TABLE, CUSTOMER, DIMENSIONS, FACT_TABLE, PRODUCT, TABLE_KEYS, fact_sales
 from starmart.operators.calendar import FIRST_DAY, LAST_DAY, covering_years, dim_date
 from starmart.operators.columns import union_by_name
 from starmart.operators.dedupe import distinct_rows
 from starmart.operators.dimensions import Dimension, merge_dimension
-from starmart.operators.inspection import preview
-from starmart.session import side_by_side
+from starmart.operators.inspection import count_table, sample_text
+from starmart.session import run_concurrently
 from starmart.sources.lake import Lake
-from starmart.sources.table import Table
+from starmart.sources.table import Table, Version
 
 log = logging.getLogger(__name__)
 
+SAMPLED_TABLES = (FACT_TABLE, CUSTOMER.table, PRODUCT.table)
+
 
 @dataclass(frozen=True)
 class StarReport:
-    """The gold tables before and after a build. ``before`` has only those that existed."""
+    """What a build read and wrote. ``before`` has the gold tables that existed before it, ``after`` all six."""
 
     line_count: int
     locations: Mapping[str, str]
+    samples: Mapping[str, str]
     before: Mapping[str, DataFrame]
     after: Mapping[str, DataFrame]
 
-    def samples(self) -> dict[str, DataFrame]:
-        """A few rows of the facts, the customers and the products."""
-        return {name: preview(self.after[name]) for name in (FACT_TABLE, CUSTOMER.table, PRODUCT.table)}
+    def __str__(self) -> str:
+        locations = (f"{name}: {location}" for name, location in self.locations.items())
+        samples = (f"{name}\n{sample}" for name, sample in self.samples.items())
+        return "\n".join([f"built the star from {self.line_count} lines", *locations, *samples])
 
     def changes(self) -> DataFrame:
         """``table_name``, ``rows_before``, ``rows_added`` and ``rows_after`` of each table.
 
         A row is added if its key was not stored. Facts have no key and are rebuilt, so all of them are added.
         """
-
-        def tally(name: str, rows: DataFrame, before: int = 0, added: int = 0, after: int = 0) -> DataFrame:
-            return rows.selectExpr(
-                f"'{name}' AS table_name", f"{before} AS before", f"{added} AS added", f"{after} AS after"
-            )
-
-        keys = {CALENDAR_TABLE: ("date_key",), **{dimension.table: dimension.keys for dimension in DIMENSIONS}}
-        spark = self.after[FACT_TABLE].sparkSession
-        names = ", ".join(f"('{name}', 0, 0, 0)" for name in self.after)
-        tallies = [spark.sql(f"SELECT * FROM VALUES {names} AS tables(table_name, before, added, after)")]
-        tallies += [tally(name, rows, added=1, after=1) for name, rows in self.after.items()]
-        for name, rows in self.before.items():
-            tallies.append(tally(name, rows, before=1))
-            if name in keys:
-                tallies.append(tally(name, distinct_rows(rows, keys[name]), added=-1))
-        totals = (F.expr(f"sum({column}) AS rows_{column}") for column in ("before", "added", "after"))
-        return union_by_name(*tallies).groupBy("table_name").agg(*totals)
+        kept = {name: distinct_rows(rows, TABLE_KEYS[name]) for name, rows in self.before.items() if name in TABLE_KEYS}
+        counts = count_table(rows_before=self.before, rows_kept=kept, rows_after=self.after)
+        return counts.selectExpr("table_name", "rows_before", "rows_after - rows_kept AS rows_added", "rows_after")
 
 
 def build_star(lake: Lake, load_date: date | None = None, widen_calendar: bool = False) -> StarReport:
     """Merge bronze into the four stored dimensions, rebuild the fact table, and write the calendar if it is absent.
 
-    The tables are written side by side and shown to readers only once all are complete, so an unreadable stored
+    The tables are written at the same time and shown to readers only once all are complete, so an unreadable stored
     dimension or a failed write changes none of them. Each scans only its own columns of bronze.
     With ``widen_calendar``, the calendar is extended to every year that has an order.
     """
-    load_date = load_date or datetime.now(UTC).date()
-    lines, *stored = side_by_side(lake.spark, [lake.lines, *(table.read_if_exists for table in lake.gold.values())])
+    spark, load_date = lake.spark, load_date or datetime.now(UTC).date()
+    lines, *stored = run_concurrently(spark, [lake.lines, *(table.read_if_exists for table in lake.gold.values())])
     before = {name: rows for name, rows in zip(lake.gold, stored) if rows is not None}
 
-    builders = {FACT_TABLE: partial(fact_sales, lines)}
-    for dimension in DIMENSIONS:
-        builders[dimension.table] = partial(merge_dimension, dimension, before.get(dimension.table), lines, load_date)
-    if widen_calendar and (days := _wider_calendar(before.get(CALENDAR_TABLE), lines)) is not None:
-        builders[CALENDAR_TABLE] = lambda: days
-    elif CALENDAR_TABLE not in before:
-        builders[CALENDAR_TABLE] = partial(dim_date, lake.spark)
+    def calendar() -> DataFrame | None:
+        if widen_calendar:
+            return _wider_calendar(before.get(CALENDAR_TABLE), lines)
+        return None if CALENDAR_TABLE in before else dim_date(spark)
 
-    def stage(name: str):
-        return name, lake.gold[name].stage(builders[name]())
-
-    line_count, *staged = side_by_side(lake.spark, [lines.count, *(partial(stage, name) for name in builders)])
     # The facts come last, so that no reader sees a fact whose members are missing.
-    for name, version in reversed(staged):
-        lake.gold[name].commit(version)
-
+    builders = {
+        CALENDAR_TABLE: calendar,
+        **{each.table: partial(merge_dimension, each, before.get(each.table), lines, load_date) for each in DIMENSIONS},
+        FACT_TABLE: partial(fact_sales, lines),
+    }
+
+    def stage(name: str) -> Version | None:
+        rows = builders[name]()
+        return None if rows is None else lake.gold[name].stage(rows)
+
+    line_count, *staged = run_concurrently(spark, [lines.count, *(partial(stage, name) for name in builders)])
+    for name, version in zip(builders, staged):
+        if version:
+            lake.gold[name].commit(version)
+
+    after = {name: table.read() for name, table in lake.gold.items()}
+    samples = run_concurrently(spark, (partial(sample_text, after[name]) for name in SAMPLED_TABLES))
     locations = {name: table.path for name, table in lake.gold.items()}
-    log.info("built the star from %d lines: %s", line_count, locations)
-    return StarReport(line_count, locations, before, {name: table.read() for name, table in lake.gold.items()})
+    report = StarReport(line_count, locations, dict(zip(SAMPLED_TABLES, samples)), before, after)
+    log.info("%s", report)
+    return report
 
 
 def load_dimension(dimension: Dimension, table: Table, lines: DataFrame, load_date: date | None = None) -> None:
@@ -103,9 +101,9 @@ def extend_calendar(calendar: Table, lines: DataFrame) -> None:
 
 
 def _wider_calendar(stored: DataFrame | None, lines: DataFrame) -> DataFrame | None:
-    span = (None, None) if stored is None else tuple(stored.agg(F.min("date"), F.max("date")).first())
-    needed = covering_years(lines.select("order_date"), span[0] or FIRST_DAY, span[1] or LAST_DAY)
-    if needed == span:
+    first, last = (None, None) if stored is None else stored.agg(F.min("date"), F.max("date")).first()
+    needed = covering_years(lines, first or FIRST_DAY, last or LAST_DAY)
+    if needed == (first, last):
         return None
     days = dim_date(lines.sparkSession, *needed)
     if stored is None:

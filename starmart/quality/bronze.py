@@ -1,29 +1,32 @@
 """Checks on the bronze table."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions import quoted
 from starmart.functions.dates import month_key, utc_date
+from starmart.functions.keys import row_digest
+from starmart.functions.money import ratio, sum_or_zero
+from starmart.functions.spelling import plain_spelling
 from starmart.operators.inspection import describe_schema
+from starmart.operators.repeats import later_copies
+from starmart.schema import BATCH_KEY, LINE_TYPES
 
 LATE_AFTER_DAYS = 30
 
-
-def _cell(number: int, name: str, kind: str) -> str:
-    """A column's value in the one of three typed slots that suits it, which spares formatting numbers as text."""
-    value = quoted(name)
-    slots = {"whole": "NULL", "fraction": "NULL", "text": "NULL"}
-    if kind in ("tinyint", "smallint", "int", "bigint"):
-        slots["whole"] = value
-    elif kind in ("date", "timestamp"):
-        slots["whole"] = f"unix_date({value})" if kind == "date" else f"unix_micros({value})"
-    else:
-        slots["fraction" if kind in ("float", "double") else "text"] = value
-    return (
-        f"struct({number} AS column_no, bigint({slots['whole']}) AS whole, "
-        f"double({slots['fraction']}) AS fraction, string({slots['text']}) AS text)"
-    )
+# What no sound order line does. A rule that meets a null is not broken, unless it asks for one.
+LINE_RULES = {
+    "missing_key": "order_id IS NULL OR order_date IS NULL OR customer_id IS NULL OR product_id IS NULL",
+    "missing_batch": "batch_id IS NULL OR arrival_time IS NULL",
+    "discount_out_of_range": "discount NOT BETWEEN 0 AND 1",
+    "units_without_sales": "quantity <> 0 AND sales = 0",
+    "sales_without_units": "quantity = 0 AND sales <> 0",
+    "signs_disagree": "(quantity < 0 AND sales > 0) OR (quantity > 0 AND sales < 0)",
+    "profit_above_sales": "sales > 0 AND profit > sales",
+    "negative_freight": "shipping_cost < 0",
+    "booked_in_another_year": "year <> year(order_date)",
+}
 
 
 def profile(table: DataFrame) -> DataFrame:
@@ -32,27 +35,39 @@ def profile(table: DataFrame) -> DataFrame:
     The table is scanned once, and only each task's distinct values are shuffled.
     """
     cells = ", ".join(_cell(number, *column) for number, column in enumerate(table.dtypes, start=1))
+    is_null = F.isnull("whole") & F.isnull("fraction") & F.isnull("text")
     counts = (
         table.selectExpr(f"inline(array({cells}))")
         .groupBy("column_no", "whole", "fraction", "text")
-        .count()
-        .withColumn("is_null", F.expr("whole IS NULL AND fraction IS NULL AND text IS NULL"))
+        .agg(F.count("*").alias("rows"))
         .groupBy("column_no")
         .agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("sum(if(is_null, count, 0)) AS null_count"),
-            F.expr("count_if(NOT is_null) AS distinct_count"),
+            F.sum("rows").alias("row_count"),
+            F.sum(F.when(is_null, F.col("rows"))).alias("null_count"),
+            F.count_if(~is_null).alias("distinct_count"),
         )
     )
     described = describe_schema(table)
     return described.join(counts, "column_no", "left").select(*described.columns, *counts.columns[1:]).fillna(0)
 
 
+def _cell(number: int, name: str, kind: str) -> str:
+    """A column's value in the one of three typed slots that suits it, which spares formatting numbers as text."""
+    value = "`" + name.replace("`", "``") + "`"
+    as_whole = {"int": value, "bigint": value, "date": f"unix_date({value})", "timestamp": f"unix_micros({value})"}
+    whole = as_whole.get(kind, "NULL")
+    fraction = value if kind in ("float", "double") else "NULL"
+    text = value if whole == fraction == "NULL" else "NULL"
+    slots = f"bigint({whole}) AS whole, double({fraction}) AS fraction, string({text}) AS text"
+    return f"struct({number} AS column_no, {slots})"
+
+
 def late_arrivals(lines: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """How many days after their order date lines arrive, by market and month of arrival.
 
     The exact median comes from a count of the lines at each lag, of which there are few however many lines arrive.
     """
+    lag, count = F.col("lag"), F.col("count")
     return (
         lines.dropna(subset=["order_date", "arrival_time"])
         .withColumn("arrival_date", utc_date("arrival_time"))
@@ -61,10 +76,62 @@ def late_arrivals(lines: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> D
         .count()
         .groupBy("market", "arrival_month")
         .agg(
-            F.expr("sum(count) AS line_count"),
-            F.expr(f"sum(if(lag > {late_after_days}, count, 0)) AS late_lines"),
-            F.expr("sum(if(lag < 0, count, 0)) AS future_lines"),
-            F.expr("percentile(lag, 0.5, count) AS median_lag_days"),
-            F.expr("max(lag) AS max_lag_days"),
+            F.sum(count).alias("line_count"),
+            sum_or_zero(F.when(lag > late_after_days, count)).alias("late_lines"),
+            sum_or_zero(F.when(lag < 0, count)).alias("future_lines"),
+            F.percentile(lag, 0.5, frequency=count).alias("median_lag_days"),
+            F.max(lag).alias("max_lag_days"),
         )
     )
+
+
+def rule_violations(lines: DataFrame, rules: Mapping[str, str] = LINE_RULES) -> DataFrame:
+    """For each rule, given as the SQL condition that breaks it, how many lines do, and when the last one arrived."""
+    findings = (
+        F.struct(
+            F.lit(rule).alias("rule"),
+            F.count_if(F.expr(broken)).alias("line_count"),
+            ratio(F.count_if(F.expr(broken)), F.count("*")).alias("line_share"),
+            F.max(F.when(F.expr(broken), F.col("arrival_time"))).alias("last_arrival"),
+        )
+        for rule, broken in rules.items()
+    )
+    return lines.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+
+def resent_batches(lines: DataFrame) -> DataFrame:
+    """The batches that hold exactly the lines of one that arrived before, each with that original.
+
+    A batch's fingerprint is two sums over hashes of its lines. Sums ignore order and are combined before the
+    shuffle, so no batch is ever gathered.
+    """
+    halves = (F.sum(F.xxhash64(F.lit(half), "digest").cast("decimal(28)")) for half in range(2))
+    batches = (
+        lines.withColumn("digest", row_digest(LINE_TYPES))
+        .groupBy(*BATCH_KEY)
+        .agg(F.count("*").alias("line_count"), F.struct(*halves).alias("fingerprint"))
+    )
+    return later_copies(batches, ["line_count", "fingerprint"], order_by=["arrival_time", "batch_id"]).select(
+        *BATCH_KEY, "line_count", "original_batch_id", "original_arrival_time"
+    )
+
+
+def spelling_variants(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The values of key ``columns`` that differ from a more common one only in case, white space or composition.
+
+    Keys compare exactly, so each of them becomes a dimension member of its own.
+    """
+    spellings = (
+        lines.unpivot([], list(columns), "column_name", "spelling")
+        .dropna()
+        .groupBy("column_name", "spelling")
+        .agg(F.count("*").alias("line_count"))
+        .withColumns({"plain": plain_spelling("spelling"), "rarity": -F.col("line_count")})
+    )
+    return later_copies(spellings, ["column_name", "plain"], order_by=["rarity", "spelling"]).select(
+        "column_name",
+        "spelling",
+        "line_count",
+        F.col("original_spelling").alias("usual_spelling"),
+        F.col("original_line_count").alias("usual_line_count"),
+    )

@@ -1,14 +1,12 @@
 """Checks on the export and on landed files, before they are loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.parsing import parse_as, to_number
-from starmart.operators.dedupe import dedupe_by_key
-from starmart.operators.joins import lookup
 from starmart.operators.records import read_records
+from starmart.operators.repeats import later_copies
 from starmart.schema import MEASURE_TYPES, PARSED_TYPES
-from starmart.sources.scratch import materialize
 
 
 def coercion_report(extract: DataFrame) -> DataFrame:
@@ -16,16 +14,18 @@ def coercion_report(extract: DataFrame) -> DataFrame:
 
     Cleaning turns the first two into 0, after which they cannot be told from the third.
     """
-    numbers = extract.withColumns({f"{name}_value": to_number(name) for name in MEASURE_TYPES})
-    counts = ", ".join(
-        f"""struct('{name}' AS measure,
-                   count_if(coalesce(trim({name}), '') = '') AS missing_count,
-                   count_if(trim({name}) <> '' AND {name}_value IS NULL) AS junk_count,
-                   count_if({name}_value = 0) AS zero_count,
-                   count_if({name}_value <> 0) AS nonzero_count)"""
-        for name in MEASURE_TYPES
+
+    def counts(measure: str) -> Column:
+        written, numbers = F.count_if(F.trim(measure) != ""), F.count(f"{measure}_value")
+        zeros = F.count_if(F.col(f"{measure}_value") == 0)
+        return F.struct(F.lit(measure), F.count("*") - written, written - numbers, zeros, numbers - zeros)
+
+    return (
+        extract.withColumns({f"{measure}_value": to_number(measure) for measure in MEASURE_TYPES})
+        .agg(F.array(*map(counts, MEASURE_TYPES)).alias("measures"))
+        .select(F.inline("measures"))
+        .toDF("measure", "missing_count", "junk_count", "zero_count", "nonzero_count")
     )
-    return numbers.selectExpr(f"array({counts}) AS measures").selectExpr("inline(measures)")
 
 
 def faulty_records(files: DataFrame) -> DataFrame:
@@ -34,18 +34,18 @@ def faulty_records(files: DataFrame) -> DataFrame:
     ``fault`` is ``field_count`` for a record that would be padded or cut. Otherwise it names a column whose
     ``raw_value`` is unreadable and would become null.
     """
-    unreadable = [
-        F.when(parse_as(name, kind).isNull(), F.expr(f"struct('{name}' AS fault, {name} AS raw_value)"))
+
+    def fault(name: str, raw_value: Column) -> Column:
+        return F.named_struct(F.lit("fault"), F.lit(name), F.lit("raw_value"), raw_value)
+
+    unreadable = (
+        F.when(F.isnotnull(name) & F.isnull(parse_as(name, kind)), fault(name, F.col(name)))
         for name, kind in PARSED_TYPES.items()
-    ]
-    faults = """if(field_count = column_count,
-                   filter(unread, field -> field.raw_value IS NOT NULL),
-                   array(struct('field_count' AS fault, string(NULL) AS raw_value)))"""
-    return (
-        read_records(files, list(PARSED_TYPES))
-        .withColumn("unread", F.array(*unreadable))
-        .selectExpr("file_name", "record_no", f"inline({faults})", "record")
     )
+    ragged = F.array(fault("field_count", F.lit(None).cast("string")))
+    faults = F.when(F.col("field_count") == F.col("column_count"), F.array(*unreadable)).otherwise(ragged)
+    records = read_records(files, list(PARSED_TYPES))
+    return records.select("file_name", "record_no", F.inline(faults), "record").dropna(subset="fault")
 
 
 def resent_files(files: DataFrame) -> DataFrame:
@@ -53,12 +53,9 @@ def resent_files(files: DataFrame) -> DataFrame:
 
     Contents are read once and compared by SHA-256, so only names and digests are shuffled.
     """
-    digests = materialize(files.selectExpr("unhex(sha2(content, 256)) AS digest", "modified_at", "file_name"))
-    originals = (
-        dedupe_by_key(digests, ["digest"], count_as="copies")
-        .where("copies > 1")
-        .selectExpr("digest", "file_name AS original_file", "modified_at AS first_landed")
+    digests = files.select(F.unhex(F.sha2("content", 256)).alias("digest"), "modified_at", "file_name")
+    return later_copies(digests, ["digest"], order_by=["modified_at", "file_name"]).selectExpr(
+        "file_name",
+        "original_file_name AS original_file",
+        "(unix_micros(modified_at) - unix_micros(original_modified_at)) DIV 1000000 AS delay_seconds",
     )
-    delay = "(unix_micros(modified_at) - unix_micros(first_landed)) DIV 1000000 AS delay_seconds"
-    copies = lookup(digests, originals, ["digest"], "inner").where("file_name <> original_file")
-    return copies.selectExpr("file_name", "original_file", delay)

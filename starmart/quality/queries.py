@@ -2,71 +2,79 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.model import DIMENSIONS
+from starmart.model import CALENDAR_TABLE, DIMENSIONS, KEY_COLUMNS
 from starmart.operators.calendar import dim_date
-from starmart.operators.columns import union_by_name
 from starmart.operators.records import check_headers
 from starmart.quality import bronze, landing, star
-from starmart.sources.snapshot import Snapshot
+from starmart.snapshot import Snapshot
 
 
-def extract_coercion_report(spark: SparkSession, folder: str) -> DataFrame:
+def extract_coercion_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many of the export's measures cleaning would replace with 0."""
-    return landing.coercion_report(Snapshot(spark, folder).extract())
+    return landing.coercion_report(Snapshot(spark, sf_dir).extract())
 
 
-def landing_header_check(spark: SparkSession, folder: str) -> DataFrame:
+def landing_header_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each landed file's header will be accepted, and what it lacks."""
-    return check_headers(Snapshot(spark, folder).landing_files().drop("modified_at"))
+    return check_headers(Snapshot(spark, sf_dir).archive().files().drop("modified_at"))
 
 
-def landing_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def landing_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The faults of the landed records, after those records have been set aside in the quarantine table."""
-    snapshot = Snapshot(spark, folder)
+    snapshot = Snapshot(spark, sf_dir)
     quarantine = snapshot.empty_lake().quarantine
-    quarantine.replace(landing.faulty_records(snapshot.landing_files()))
+    quarantine.replace(landing.faulty_records(snapshot.archive().files()))
     return quarantine.read().drop("record")
 
 
-def landing_resent_files(spark: SparkSession, folder: str) -> DataFrame:
+def landing_resent_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The files that landed again under another name and would be loaded twice."""
-    return landing.resent_files(Snapshot(spark, folder).landing_files())
+    return landing.resent_files(Snapshot(spark, sf_dir).archive().files())
 
 
-def bronze_profile(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored schema of bronze, with counts of rows, nulls and distinct values."""
-    return bronze.profile(Snapshot(spark, folder).read("bronze_lines"))
+    return bronze.profile(Snapshot(spark, sf_dir).read("bronze_lines"))
 
 
-def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+def late_arrival_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How late lines arrive, by market and month."""
-    return bronze.late_arrivals(Snapshot(spark, folder).lines())
+    return bronze.late_arrivals(Snapshot(spark, sf_dir).lines())
 
 
-def dimension_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def line_rule_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many bronze lines break each rule of a sound order line, although their values are readable."""
+    return bronze.rule_violations(Snapshot(spark, sf_dir).lines())
+
+
+def resent_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The batches that reached bronze again under a new number, and whose sales the warehouse would count twice."""
+    return bronze.resent_batches(Snapshot(spark, sf_dir).lines())
+
+
+def key_spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ids and place names in bronze that look like a more common one, and so split a member in two."""
+    return bronze.spelling_variants(Snapshot(spark, sf_dir).lines(), KEY_COLUMNS)
+
+
+def dimension_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The customers, products, places and orders that bronze describes in more than one way."""
-    lines = Snapshot(spark, folder).lines()
-    return union_by_name(*(star.conflicts(dimension, lines) for dimension in DIMENSIONS))
+    return star.conflicts(DIMENSIONS, Snapshot(spark, sf_dir).lines())
 
 
-def dimension_drift(spark: SparkSession, folder: str) -> DataFrame:
+def dimension_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored members about which bronze says something else."""
-    snapshot = Snapshot(spark, folder)
-    lines = snapshot.lines()
-    return union_by_name(*(star.drift(dimension, snapshot.stored(dimension), lines) for dimension in DIMENSIONS))
+    snapshot = Snapshot(spark, sf_dir)
+    return star.drift(DIMENSIONS, snapshot.stored_dimensions(), snapshot.lines())
 
 
-def star_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+def star_key_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well the warehouse's facts join to each of the five dimensions."""
-    snapshot = Snapshot(spark, folder)
-    facts = snapshot.warehouse_facts()
-    return union_by_name(
-        star.key_audit("date", facts, dim_date(spark), ["date_key"]),
-        *(star.key_audit(each.name, facts, snapshot.stored(each), each.keys) for each in DIMENSIONS),
-    )
+    snapshot = Snapshot(spark, sf_dir)
+    return star.key_audit(snapshot.warehouse_facts(), snapshot.stored_dimensions() | {CALENDAR_TABLE: dim_date(spark)})
 
 
-def warehouse_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+def warehouse_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bronze and the warehouse compared batch by batch."""
-    snapshot = Snapshot(spark, folder)
+    snapshot = Snapshot(spark, sf_dir)
     return star.reconcile(snapshot.lines(), snapshot.warehouse_facts())

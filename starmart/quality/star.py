@@ -1,100 +1,120 @@
 """Checks on dimensions and on the warehouse.
 
-Where two tables are compared, they are stacked and aggregated together instead of joined. Each task then sends
-one row for a key however hot it is, and a key that repeats on both sides multiplies nothing.
+Where two tables are compared, they are stacked and aggregated together instead of joined, which neither a hot key
+nor a key that repeats on both sides can disturb.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.money import total_cents
-from starmart.operators.columns import union_by_name
+from starmart.functions.money import from_cents, sum_or_zero, to_cents
+from starmart.model import TABLE_KEYS
+from starmart.operators.columns import stack_marked, union_by_name
 from starmart.operators.dimensions import Dimension
 from starmart.schema import BATCH_KEY
 
 
-def _by_member(dimension: Dimension, findings: DataFrame) -> DataFrame:
-    """Findings about any dimension in the same columns: its name, then the id or else city, state and country."""
-    member, *rest = dimension.keys
-    place = [name if name in rest else f"string(NULL) AS {name}" for name in ("state", "country")]
-    figures = [name for name in findings.columns if name not in dimension.keys]
-    return findings.selectExpr(f"'{dimension.name}' AS dimension", f"{member} AS member", *place, *figures)
+def conflicts(dimensions: Iterable[Dimension], lines: DataFrame) -> DataFrame:
+    """The keys that the lines describe in several ways, which would multiply facts in a join."""
+    return union_by_name(*(_conflicts(dimension, lines) for dimension in dimensions))
 
 
-def conflicts(dimension: Dimension, lines: DataFrame) -> DataFrame:
-    """The keys that the lines describe in several ways, which would multiply facts in a join."""
-    described = lines.groupBy(*dimension.line_columns).count()
-    members = described.groupBy(*dimension.keys).agg(
-        F.expr("count(*) AS description_count"), F.expr("sum(count) AS line_count")
+def _conflicts(dimension: Dimension, lines: DataFrame) -> DataFrame:
+    members = (
+        lines.groupBy(*dimension.line_columns)
+        .count()
+        .groupBy(*dimension.keys)
+        .agg(F.count("*").alias("description_count"), F.sum("count").alias("line_count"))
     )
     return _by_member(dimension, members.where("description_count > 1"))
 
 
-def drift(dimension: Dimension, stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """The stored members with lines that match none of their stored descriptions, which a merge would discard."""
-    members = (
-        union_by_name(
-            lines.selectExpr(*dimension.line_columns, "order_date", "false AS stored"),
-            stored.selectExpr(*dimension.line_columns, "date(NULL) AS order_date", "true AS stored"),
-        )
-        .groupBy(*dimension.line_columns)
-        .agg(F.expr("any(stored) AS known"), F.expr("count_if(NOT stored) AS seen"), F.expr("max(order_date) AS latest"))
-        .groupBy(*dimension.keys)
+def drift(dimensions: Iterable[Dimension], tables: Mapping[str, DataFrame], lines: DataFrame) -> DataFrame:
+    """The members of ``tables`` with lines that match none of their descriptions, which a merge would discard."""
+    return union_by_name(*(_drift(dimension, tables[dimension.table], lines) for dimension in dimensions))
+
+
+def _drift(dimension: Dimension, stored: DataFrame, lines: DataFrame) -> DataFrame:
+    described = dimension.line_columns
+    descriptions = (
+        stack_marked(stored.select(*described), lines.select(*described, "order_date"), "is_stored")
+        .groupBy(*described)
         .agg(
-            F.expr("any(known) AS is_member"),
-            F.expr("sum(seen) AS line_count"),
-            F.expr("sum(if(known, 0, seen)) AS differing_lines"),
-            F.expr("max(if(known, NULL, latest)) AS last_differing_date"),
+            F.bool_or("is_stored").alias("known"),
+            F.count_if(~F.col("is_stored")).alias("lines"),
+            F.max("order_date").alias("latest"),
         )
     )
+    differs = ~F.col("known")
+    members = descriptions.groupBy(*dimension.keys).agg(
+        F.bool_or("known").alias("is_member"),
+        F.sum("lines").alias("line_count"),
+        F.sum(F.when(differs, F.col("lines"))).alias("differing_lines"),
+        F.max(F.when(differs, F.col("latest"))).alias("last_differing_date"),
+    )
     return _by_member(dimension, members.where("is_member AND differing_lines > 0").drop("is_member"))
 
 
-def key_audit(name: str, facts: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row on how facts would join to a dimension: how many match no row, how many several, and the join's size."""
+def _by_member(dimension: Dimension, findings: DataFrame) -> DataFrame:
+    """Findings about any dimension in the same columns: its name, then the id or else city, state and country."""
+    member, *rest = dimension.keys
+    place = [name if name in rest else F.lit(None).cast("string").alias(name) for name in ("state", "country")]
+    figures = [name for name in findings.columns if name not in dimension.keys]
+    return findings.select(F.lit(dimension.name).alias("dimension"), F.col(member).alias("member"), *place, *figures)
+
+
+def key_audit(facts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each of the five dimension ``tables``: how many facts match no row, how many several, and the join's size."""
+    audits = (_key_audit(name.removeprefix("dim_"), facts, tables[name], keys) for name, keys in TABLE_KEYS.items())
+    return union_by_name(*audits)
+
+
+def _key_audit(name: str, facts: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
-        union_by_name(facts.selectExpr(*keys, "true AS is_fact"), members.selectExpr(*keys, "false AS is_fact"))
+        stack_marked(facts.select(*keys), members.select(*keys), "is_fact")
         .groupBy(*keys)
-        .agg(F.expr("count_if(is_fact) AS facts"), F.expr("count_if(NOT is_fact) AS members"))
+        .agg(F.count_if("is_fact").alias("facts"), F.count_if(~F.col("is_fact")).alias("members"))
         .selectExpr(
-            f"'{name}' AS dimension",
             "coalesce(sum(facts), 0) AS fact_rows",
-            "coalesce(sum(if(members = 0, facts, 0)), 0) AS orphan_rows",
+            "coalesce(sum(facts) FILTER (WHERE members = 0), 0) AS orphan_rows",
             "count_if(members = 0) AS orphan_keys",
-            "coalesce(sum(if(members > 1, facts, 0)), 0) AS ambiguous_rows",
+            "coalesce(sum(facts) FILTER (WHERE members > 1), 0) AS ambiguous_rows",
             "coalesce(sum(facts * members), 0) AS joined_rows",
         )
+        .select(F.lit(name).alias("dimension"), "*")
     )
 
 
 def reconcile(lines: DataFrame, published: DataFrame) -> DataFrame:
     """Rows and sales of each batch in the lake and in the warehouse, with a ``status`` that says how they differ."""
-    status = """CASE WHEN warehouse_rows = 0 THEN 'unpublished'
-                     WHEN lake_rows = 0 THEN 'warehouse_only'
-                     WHEN warehouse_rows < lake_rows THEN 'short'
-                     WHEN warehouse_rows > lake_rows THEN 'surplus'
-                     WHEN warehouse_cents <> lake_cents THEN 'amount_differs'
-                     ELSE 'equal' END AS status"""
-    return (
-        union_by_name(
-            lines.selectExpr(*BATCH_KEY, "true AS in_lake", "sales", "0D AS sales_amount"),
-            published.selectExpr(*BATCH_KEY, "false AS in_lake", "0D AS sales", "sales_amount"),
-        )
+    in_lake, cents = F.col("in_lake"), F.col("cents")
+    published = published.select(*BATCH_KEY, F.col("sales_amount").alias("sales"))
+    batches = (
+        stack_marked(lines.select(*BATCH_KEY, "sales"), published, "in_lake")
+        .withColumn("cents", to_cents("sales"))
         .groupBy(*BATCH_KEY)
         .agg(
-            F.expr("count_if(in_lake) AS lake_rows"),
-            F.expr("count_if(NOT in_lake) AS warehouse_rows"),
-            total_cents("sales").alias("lake_cents"),
-            total_cents("sales_amount").alias("warehouse_cents"),
-        )
-        .selectExpr(
-            *BATCH_KEY,
-            "lake_rows",
-            "warehouse_rows",
-            "lake_cents / 100 AS lake_sales",
-            "warehouse_cents / 100 AS warehouse_sales",
-            status,
+            F.count_if(in_lake).alias("lake_rows"),
+            F.count_if(~in_lake).alias("warehouse_rows"),
+            sum_or_zero(F.when(in_lake, cents)).alias("lake_cents"),
+            sum_or_zero(F.when(~in_lake, cents)).alias("warehouse_cents"),
         )
     )
+    status = (
+        F.when(batches.warehouse_rows == 0, "unpublished")
+        .when(batches.lake_rows == 0, "warehouse_only")
+        .when(batches.warehouse_rows < batches.lake_rows, "short")
+        .when(batches.warehouse_rows > batches.lake_rows, "surplus")
+        .when(batches.warehouse_cents != batches.lake_cents, "amount_differs")
+        .otherwise("equal")
+    )
+    return batches.select(
+        *BATCH_KEY,
+        "lake_rows",
+        "warehouse_rows",
+        from_cents("lake_cents").alias("lake_sales"),
+        from_cents("warehouse_cents").alias("warehouse_sales"),
+        status.alias("status"),
+    )

@@ -5,24 +5,23 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.money import total_cents
+from starmart.functions.dates import month_key
+from starmart.functions.money import from_cents, total_amount, total_cents
 from starmart.operators.running import with_preceding
-from starmart.sources.scratch import materialize
+from starmart.scratch import materialize
 
-# Each score with what it ranks customers by; higher is better.
-SCORED_BY = {"r_score": "-recency_days", "f_score": "order_count", "m_score": "sales_cents"}
 SCORE_LEVELS = 5
 
 
 def customer_activity(lines: DataFrame, as_of: date) -> DataFrame:
-    """``recency_days``, ``order_count`` and ``sales_cents`` of each customer, from the orders before ``as_of``."""
+    """``recency_days``, ``order_count`` and ``sales_amount`` of each customer, from the orders before ``as_of``."""
     return (
-        lines.where(f"customer_id IS NOT NULL AND order_date < DATE '{as_of}'")
+        lines.where(F.isnotnull("customer_id") & (F.col("order_date") < as_of))
         .groupBy("customer_id")
         .agg(
-            F.expr(f"datediff(DATE '{as_of}', max(order_date)) AS recency_days"),
-            F.expr("count(DISTINCT order_id) AS order_count"),
-            total_cents("sales").alias("sales_cents"),
+            F.datediff(F.lit(as_of), F.max("order_date")).alias("recency_days"),
+            F.count_distinct("order_id").alias("order_count"),
+            total_amount("sales").alias("sales_amount"),
         )
     )
 
@@ -30,33 +29,23 @@ def customer_activity(lines: DataFrame, as_of: date) -> DataFrame:
 def rfm_scores(lines: DataFrame, as_of: date) -> DataFrame:
     """Each customer's recency, frequency and money, scored from 1 to 5 by the share of customers who do worse.
 
-    The four values at which a score steps up are found exactly, from a running count over the distinct values.
-    Customers are then compared with those twelve numbers, so they are neither sorted nor joined.
+    The values at which a score steps up are found exactly, from a running count over the distinct values.
+    Customers are then compared with those fifteen numbers, so they are neither sorted nor joined.
     """
     customers = materialize(customer_activity(lines, as_of))
-    total = customers.count()
-    stacked = ", ".join(f"'{score}', bigint({value})" for score, value in SCORED_BY.items())
-    histogram = customers.selectExpr(f"stack({len(SCORED_BY)}, {stacked}) AS (score, value)").groupBy("score", "value").count()
-    steps = [(score, level) for score in SCORED_BY for level in range(1, SCORE_LEVELS)]
-    step_values = (
-        with_preceding(histogram, ["value"], {"worse": "count"}, group_by=["score"])
-        .selectExpr(
-            *(
-                f"min(value) FILTER (WHERE score = '{score}' AND {SCORE_LEVELS} * worse >= {level * total})"
-                for score, level in steps
-            )
-        )
-        .first()
-    )
-    scores = dict.fromkeys(SCORED_BY, "1")
-    for (score, _), value in zip(steps, step_values):
-        if value is not None:
-            scores[score] += f" + int({SCORED_BY[score]} >= {value})"
-    return customers.selectExpr(
-        "* EXCEPT (sales_cents)",
-        "sales_cents / 100 AS sales_amount",
-        *(f"{expression} AS {score}" for score, expression in scores.items()),
+    merits = {"r_score": -F.col("recency_days"), "f_score": F.col("order_count"), "m_score": F.col("sales_amount")}
+    histogram = customers.withColumns(merits).unpivot([], list(merits), "score", "merit").groupBy("score", "merit")
+    steps = (
+        with_preceding(histogram.count(), ["merit"], {"worse": F.col("count")}, group_by=["score"])
+        .withColumn("level", F.floor(F.col("worse") * SCORE_LEVELS / max(customers.count(), 1)) + 1)
+        .groupBy("score", "level")
+        .agg(F.min("merit"))
+        .collect()
     )
+    scores = dict.fromkeys(merits, F.lit(1))
+    for score, level, least_merit in sorted(steps):
+        scores[score] = F.when(merits[score] >= least_merit, level).otherwise(scores[score])
+    return customers.withColumns(scores)
 
 
 def running_sales(lines: DataFrame) -> DataFrame:
@@ -66,17 +55,17 @@ def running_sales(lines: DataFrame) -> DataFrame:
     return with_preceding(
         purchases,
         order_by=["order_date", "order_id"],
-        sums={"purchases_before": "1", "cents_before": "cents"},
-        maxima={"previous_date": "order_date"},
+        sums={"purchases_before": F.lit(1), "cents_before": F.col("cents")},
+        maxima={"previous_date": F.col("order_date")},
         group_by=["customer_id"],
-    ).selectExpr(
+    ).select(
         "customer_id",
-        "purchases_before + 1 AS purchase_no",
+        (F.col("purchases_before") + 1).alias("purchase_no"),
         "order_date",
         "order_id",
-        "cents / 100 AS sales_amount",
-        "datediff(order_date, previous_date) AS days_since_previous",
-        "(cents_before + cents) / 100 AS running_sales",
+        from_cents("cents").alias("sales_amount"),
+        F.datediff("order_date", "previous_date").alias("days_since_previous"),
+        from_cents(F.col("cents_before") + F.col("cents")).alias("running_sales"),
     )
 
 
@@ -87,14 +76,16 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
     """
     return (
         lines.dropna(subset=["customer_id", "order_date"])
-        .selectExpr("customer_id", "year(order_date) * 12 + month(order_date) - 1 AS month_no")
+        .select("customer_id", F.trunc("order_date", "month").alias("month"))
         .distinct()
-        .withColumn("first_no", F.min("month_no").over(Window.partitionBy("customer_id")))
-        .groupBy(
-            F.expr("int(first_no DIV 12 * 100 + first_no % 12 + 1) AS cohort_month"),
-            F.expr("month_no - first_no AS months_since"),
+        .withColumn("first_month", F.min("month").over(Window.partitionBy("customer_id")))
+        .groupBy("first_month", "month")
+        .agg(F.count("*").alias("active_customers"))
+        .select(
+            month_key("first_month").alias("cohort_month"),
+            F.months_between("month", "first_month").cast("int").alias("months_since"),
+            "active_customers",
+            F.max("active_customers").over(Window.partitionBy("first_month")).alias("cohort_size"),
         )
-        .agg(F.expr("count(*) AS active_customers"))
-        .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
-        .withColumn("retention", F.expr("active_customers / cohort_size"))
+        .withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
     )

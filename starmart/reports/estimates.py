@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import key_text
-from starmart.functions.money import total_amount
+from starmart.functions.money import sum_or_zero, total_amount
 from starmart.model import LOCATION
+from starmart.operators.columns import union_by_name
 from starmart.operators.frequent import frequent_values
 
 # A sketch of 2 ** 15 buckets counts with a standard error of 0.6%.
@@ -26,36 +27,40 @@ def dimension_sizes(lines: DataFrame) -> DataFrame:
 
     The whole is estimated by merging the months' sketches, so the lines are read and hashed once.
     """
-    members = {"customer_count": "customer_id", "product_count": "product_id", "order_count": "order_id", "location_count": "place"}
-    # Sketches skip empty text, so they are given hashes.
-    sketches = (
-        F.expr(f"hll_sketch_agg(nvl2({member}, xxhash64({member}), NULL), {SKETCH_BITS}) AS {name}")
-        for name, member in members.items()
+    members = {
+        "customer_count": F.col("customer_id"),
+        "product_count": F.col("product_id"),
+        "order_count": F.col("order_id"),
+        "location_count": key_text(LOCATION.keys),
+    }
+    months = lines.groupBy(F.trunc("order_date", "month").alias("month")).agg(
+        F.count("*").alias("line_count"), *(_sketch(member).alias(name) for name, member in members.items())
     )
-    periods = (
-        lines.withColumn("place", key_text(LOCATION.keys))
-        .groupBy(F.expr("trunc(order_date, 'month') AS month"))
-        .agg(F.expr("count(*) AS line_count"), *sketches)
-        .withColumn("period", F.expr("explode(array(coalesce(date_format(month, 'yyyy-MM'), 'undated'), 'all'))"))
-        .unionByName(lines.sparkSession.sql("SELECT 'all' AS period, 0L AS line_count"), allowMissingColumns=True)
-    )
-    return periods.groupBy("period").agg(
-        F.expr("sum(line_count) AS line_count"),
-        *(F.expr(f"hll_sketch_estimate(hll_union_agg({name}, true)) AS {name}") for name in members),
+    period = F.coalesce(F.date_format("month", "yyyy-MM"), F.lit("undated"))
+    whole = months.agg(
+        F.lit("all").alias("period"),
+        sum_or_zero("line_count").alias("line_count"),
+        *(F.hll_union_agg(name).alias(name) for name in members),
     )
+    periods = union_by_name(months.select(period.alias("period"), "line_count", *members), whole)
+    return periods.withColumns({name: F.hll_sketch_estimate(name) for name in members})
+
+
+def _sketch(member: Column) -> Column:
+    # Sketches skip empty text as they skip null, so they are given hashes.
+    return F.hll_sketch_agg(F.when(member.isNotNull(), F.xxhash64(member)), SKETCH_BITS)
 
 
 def order_value_quantiles(lines: DataFrame) -> DataFrame:
     """Each market's number of orders, with the median and upper quantiles of their value."""
     orders = lines.dropna(subset="order_id").groupBy("market", "order_id").agg(total_amount("sales").alias("value"))
-    markets = orders.groupBy("market").agg(
-        F.expr("count(*) AS order_count"),
-        F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
+    quantiles = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    return orders.groupBy("market").agg(
+        F.count("*").alias("order_count"), *(quantiles[i].alias(name) for i, name in enumerate(QUANTILES))
     )
-    return markets.selectExpr("market", "order_count", *(f"quantiles[{i}] AS {name}" for i, name in enumerate(QUANTILES)))
 
 
 def heavy_keys(lines: DataFrame, columns: Sequence[str], min_share: float = HEAVY_SHARE) -> DataFrame:
     """The values of the text ``columns`` that stand on at least ``min_share`` of all lines."""
-    values = lines.select(*columns).unpivot([], list(columns), "name", "value")
+    values = lines.unpivot([], list(columns), "name", "value")
     return frequent_values(values, min_share).dropna(subset="value").toDF("column_name", "member", "estimated_lines")

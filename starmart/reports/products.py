@@ -1,27 +1,30 @@
 """Rankings of products."""
 
+from fractions import Fraction
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.money import total_amount, total_cents
+from starmart.functions.money import from_cents, total_amount, total_cents
 from starmart.operators.running import with_preceding
-from starmart.sources.scratch import materialize
+from starmart.scratch import materialize
 
-# A product is in a class while those ranked before it hold less than this percentage of sales.
-CLASS_LIMITS = {"A": 80, "B": 95}
-LAST_CLASS = "C"
+# A product is in class A, or else B, while those ranked before it hold less than this share of sales.
+CLASS_A_SHARE = Fraction(80, 100)
+CLASS_B_SHARE = Fraction(95, 100)
 
 
 def top_products(lines: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` best-selling products of each market and year. Each task passes on only its own best ``n``."""
-    best_first = Window.partitionBy("market", "order_year").orderBy(F.desc("sales_cents"), "product_id")
+    best_first = Window.partitionBy("market", "order_year").orderBy(F.desc("sales_amount"), "product_id")
     return (
         lines.dropna(subset=["product_id", "order_date"])
-        .groupBy("market", F.expr("year(order_date) AS order_year"), "product_id")
-        .agg(total_cents("sales").alias("sales_cents"), total_amount("profit").alias("profit_amount"))
+        .groupBy("market", F.year("order_date").alias("order_year"), "product_id")
+        .agg(total_amount("sales").alias("sales_amount"), total_amount("profit").alias("profit_amount"))
         .withColumn("sales_rank", F.row_number().over(best_first))
-        .where(f"sales_rank <= {n}")
-        .selectExpr("market", "order_year", "sales_rank", "product_id", "sales_cents / 100 AS sales_amount", "profit_amount")
+        .where(F.col("sales_rank") <= n)
+        .select("market", "order_year", "sales_rank", "product_id", "sales_amount", "profit_amount")
     )
 
 
@@ -29,15 +32,19 @@ def abc_classes(lines: DataFrame) -> DataFrame:
     """All products with positive sales, ranked, with their cumulative share of sales and the class that it gives."""
     sold = lines.dropna(subset="product_id").groupBy("product_id").agg(total_cents("sales").alias("cents"))
     products = materialize(sold.where("cents > 0"))
-    (total,) = products.selectExpr("coalesce(sum(cents), 1)").first()
-    ranked = with_preceding(products, ["-cents", "product_id"], {"products_before": "1", "cents_before": "cents"})
-    classes = " ".join(
-        f"WHEN cents_before <= {(total * percent - 1) // 100} THEN '{name}'" for name, percent in CLASS_LIMITS.items()
+    total = products.agg(F.sum("cents")).first()[0] or 1
+
+    cents, cents_before = F.col("cents"), F.col("cents_before")
+    ranked = with_preceding(products, [-cents, "product_id"], {"products_before": F.lit(1), "cents_before": cents})
+    abc_class = (
+        F.when(cents_before < ceil(total * CLASS_A_SHARE), "A")
+        .when(cents_before < ceil(total * CLASS_B_SHARE), "B")
+        .otherwise("C")
     )
-    return ranked.selectExpr(
+    return ranked.select(
         "product_id",
-        "cents / 100 AS sales_amount",
-        "products_before + 1 AS sales_rank",
-        f"(cents_before + cents) / {total} AS cumulative_share",
-        f"CASE {classes} ELSE '{LAST_CLASS}' END AS abc_class",
+        from_cents(cents).alias("sales_amount"),
+        (F.col("products_before") + 1).alias("sales_rank"),
+        ((cents_before + cents) / total).alias("cumulative_share"),
+        abc_class.alias("abc_class"),
     )

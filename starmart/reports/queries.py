@@ -6,89 +6,89 @@ from starmart.model import CUSTOMER, LOCATION, ORDER, PRODUCT, fact_sales
 from starmart.operators.calendar import covering_years, dim_date
 from starmart.operators.dimensions import merge_dimension
 from starmart.reports import customers, estimates, products, sales, star
-from starmart.sources.snapshot import YEAR_END, Snapshot
+from starmart.snapshot import YEAR_END, Snapshot
 
 
-def quarterly_category_sales(spark: SparkSession, folder: str) -> DataFrame:
+def quarterly_category_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sales, profit and units by quarter and category, answered from the star that bronze gives."""
-    lines = Snapshot(spark, folder).lines()
-    calendar = dim_date(spark, *covering_years(lines.select("order_date")))
+    lines = Snapshot(spark, sf_dir).lines()
+    calendar = dim_date(spark, *covering_years(lines))
     return star.quarterly_category_sales(fact_sales(lines), merge_dimension(PRODUCT, None, lines), calendar)
 
 
-def geography_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def geography_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The warehouse's sales by region, country, state and city, with subtotals."""
-    snapshot = Snapshot(spark, folder)
+    snapshot = Snapshot(spark, sf_dir)
     return star.geography_rollup(snapshot.warehouse_facts(), snapshot.stored(LOCATION))
 
 
-def segment_category_cube(spark: SparkSession, folder: str) -> DataFrame:
+def segment_category_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The warehouse's sales and buyers by customer segment and product category, with all margins."""
-    snapshot = Snapshot(spark, folder)
+    snapshot = Snapshot(spark, sf_dir)
     return star.segment_category_cube(snapshot.warehouse_facts(), snapshot.stored(CUSTOMER), snapshot.stored(PRODUCT))
 
 
-def shipping_by_mode_priority(spark: SparkSession, folder: str) -> DataFrame:
+def shipping_by_mode_priority(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The warehouse's freight against its sales, by order priority and ship mode."""
-    snapshot = Snapshot(spark, folder)
+    snapshot = Snapshot(spark, sf_dir)
     return star.shipping_by_mode_priority(snapshot.warehouse_facts(), snapshot.stored(ORDER))
 
 
-def daily_sales_calendar(spark: SparkSession, folder: str) -> DataFrame:
+def daily_sales_calendar(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The warehouse's sales on every day of the standard calendar, with a trailing week."""
-    return star.daily_sales(Snapshot(spark, folder).warehouse_facts(), dim_date(spark))
+    return star.daily_sales(Snapshot(spark, sf_dir).warehouse_facts(), dim_date(spark))
 
 
-def monthly_sales_growth(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_sales_growth(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each market's monthly sales and their growth over the year before."""
-    return sales.monthly_growth(Snapshot(spark, folder).lines())
+    return sales.monthly_growth(Snapshot(spark, sf_dir).lines())
 
 
-def discount_profit(spark: SparkSession, folder: str) -> DataFrame:
+def discount_profit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """At which discount rates each sub-category stops making money."""
-    return sales.discount_profit(Snapshot(spark, folder).lines())
+    return sales.discount_profit(Snapshot(spark, sf_dir).lines())
 
 
-def order_totals(spark: SparkSession, folder: str) -> DataFrame:
+def order_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The size and value of each order."""
-    return sales.order_totals(Snapshot(spark, folder).lines())
+    return sales.order_totals(Snapshot(spark, sf_dir).lines())
 
 
-def top_products(spark: SparkSession, folder: str) -> DataFrame:
+def top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten best-selling products of each market and year."""
-    return products.top_products(Snapshot(spark, folder).lines())
+    return products.top_products(Snapshot(spark, sf_dir).lines())
 
 
-def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+def product_abc_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole product range, classed by cumulative share of sales."""
-    return products.abc_classes(Snapshot(spark, folder).lines())
+    return products.abc_classes(Snapshot(spark, sf_dir).lines())
 
 
-def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+def customer_rfm(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's scores for recency, frequency and money at the end of the last full year."""
-    return customers.rfm_scores(Snapshot(spark, folder).lines(), YEAR_END)
+    return customers.rfm_scores(Snapshot(spark, sf_dir).lines(), YEAR_END)
 
 
-def customer_running_sales(spark: SparkSession, folder: str) -> DataFrame:
+def customer_running_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's purchases in time order, with lifetime sales so far."""
-    return customers.running_sales(Snapshot(spark, folder).lines())
+    return customers.running_sales(Snapshot(spark, sf_dir).lines())
 
 
-def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many customers of each starting month buy again in later months."""
-    return customers.cohort_retention(Snapshot(spark, folder).lines())
+    return customers.cohort_retention(Snapshot(spark, sf_dir).lines())
 
 
-def approx_dimension_sizes(spark: SparkSession, folder: str) -> DataFrame:
+def approx_dimension_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """About how many customers, products, orders and places each month of bronze has."""
-    return estimates.dimension_sizes(Snapshot(spark, folder).lines())
+    return estimates.dimension_sizes(Snapshot(spark, sf_dir).lines())
 
 
-def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The estimated median and upper quantiles of order value in each market."""
-    return estimates.order_value_quantiles(Snapshot(spark, folder).lines())
+    return estimates.order_value_quantiles(Snapshot(spark, sf_dir).lines())
 
 
-def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
+def approx_heavy_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The customers, products and cities that hold an outsized share of all lines."""
-    return estimates.heavy_keys(Snapshot(spark, folder).lines(), ["customer_id", "product_id", "city"])
+    return estimates.heavy_keys(Snapshot(spark, sf_dir).lines(), ["customer_id", "product_id", "city"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_key
-from starmart.functions.money import is_finite, line_totals, ratio, total_amount, total_cents
+from starmart.functions.money import from_cents, is_finite, line_totals, ratio, total_amount, total_cents
 
 
 def monthly_sales(lines: DataFrame) -> DataFrame:
@@ -15,30 +15,27 @@ def monthly_sales(lines: DataFrame) -> DataFrame:
 
 def monthly_growth(lines: DataFrame) -> DataFrame:
     """Each market's monthly sales, year to date and against the same month a year earlier."""
-    this_year = Window.partitionBy("market", F.expr("order_month DIV 100")).orderBy("order_month")
-    # As yyyyMM, the same month of the year before is exactly 100 less.
-    a_year_ago = Window.partitionBy("market").orderBy("order_month").rangeBetween(-100, -100)
-    return (
-        monthly_sales(lines)
-        .withColumn("prior_cents", F.sum("sales_cents").over(a_year_ago))
-        .withColumn("running_cents", F.sum("sales_cents").over(this_year))
-        .selectExpr(
-            "market",
-            "order_month",
-            "sales_cents / 100 AS sales_amount",
-            "running_cents / 100 AS year_to_date",
-            "prior_cents / 100 AS prior_year_sales",
-            "CASE WHEN prior_cents > 0 THEN (sales_cents - prior_cents) / prior_cents END AS growth",
-        )
+    # As yyyyMM, the months of one year are at most 11 apart, and the same month a year earlier is 100 less.
+    by_month = Window.partitionBy("market").orderBy("order_month")
+    this_year = F.sum("sales_cents").over(by_month.rangeBetween(-11, 0))
+    a_year_ago = F.sum("sales_cents").over(by_month.rangeBetween(-100, -100))
+    return monthly_sales(lines).select(
+        "market",
+        "order_month",
+        from_cents("sales_cents").alias("sales_amount"),
+        from_cents(this_year).alias("year_to_date"),
+        from_cents(a_year_ago).alias("prior_year_sales"),
+        ratio(F.col("sales_cents") - a_year_ago, a_year_ago).alias("growth"),
     )
 
 
 def discount_profit(lines: DataFrame) -> DataFrame:
     """Totals, loss-making lines and margin for each sub-category and discount rate. No rate counts as 0."""
     rate = F.when(is_finite("discount"), F.col("discount")).otherwise(0.0)
+    is_loss = is_finite("profit") & (F.col("profit") < 0)
     return (
         lines.groupBy("sub_category", rate.alias("discount_rate"))
-        .agg(*line_totals(), F.count_if(is_finite("profit") & F.expr("profit < 0")).alias("loss_lines"))
+        .agg(*line_totals(), F.count_if(is_loss).alias("loss_lines"))
         .withColumn("margin", ratio("profit_amount", "sales_amount"))
     )
 
@@ -49,10 +46,10 @@ def order_totals(lines: DataFrame) -> DataFrame:
         lines.dropna(subset="order_id")
         .groupBy("order_id")
         .agg(
-            F.expr("min(order_date) AS order_date"),
+            F.min("order_date").alias("order_date"),
             *line_totals(),
             total_amount("shipping_cost").alias("shipping_cost"),
-            F.expr("count(DISTINCT product_id) AS product_count"),
-            F.expr("count(DISTINCT ship_mode) AS ship_mode_count"),
+            F.count_distinct("product_id").alias("product_count"),
+            F.count_distinct("ship_mode").alias("ship_mode_count"),
         )
     )

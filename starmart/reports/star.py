@@ -7,17 +7,23 @@ A dimension is cut to one row per key, so no fact counts twice, and a fact witho
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.money import ratio, total_cents
+from starmart.functions.keys import lowest
+from starmart.functions.money import from_cents, ratio, sum_or_zero, total_cents
 from starmart.model import CUSTOMER, LOCATION, ORDER, PRODUCT
+from starmart.operators.columns import stack_marked
+from starmart.operators.dedupe import aggregate_by_key
 from starmart.operators.joins import lookup, null_safe_join
 
 TRAILING_DAYS = 7
 
+# The grains of a cube over segment and category, in the order of Spark's grouping ids.
+CUBE_GRAINS = ["both", "segment", "category", "total"]
+
 
 def _subtotals() -> list[Column]:
     return [
-        F.expr("count(*) AS line_count"),
-        F.expr("sum(quantity) AS units"),
+        F.count("*").alias("line_count"),
+        F.sum("quantity").alias("units"),
         total_cents("sales_amount").alias("sales_cents"),
         total_cents("profit_amount").alias("profit_cents"),
     ]
@@ -25,16 +31,17 @@ def _subtotals() -> list[Column]:
 
 def _totals() -> list[Column]:
     return [
-        F.expr("coalesce(sum(line_count), 0) AS line_count"),
-        F.expr("coalesce(sum(units), 0) AS units"),
-        F.expr("coalesce(sum(sales_cents), 0) / 100 AS sales_amount"),
-        F.expr("coalesce(sum(profit_cents), 0) / 100 AS profit_amount"),
+        sum_or_zero("line_count").alias("line_count"),
+        sum_or_zero("units").alias("units"),
+        from_cents(sum_or_zero("sales_cents")).alias("sales_amount"),
+        from_cents(sum_or_zero("profit_cents")).alias("profit_amount"),
     ]
 
 
-def _with_grand_total(groups: DataFrame, total_row: str) -> DataFrame:
-    """``groups`` and an empty row for the grand total, which Spark's rollup and cube omit when there are no facts."""
-    return groups.unionByName(groups.sparkSession.sql(f"SELECT {total_row}"), allowMissingColumns=True)
+def _with_empty_subtotal(subtotals: DataFrame) -> DataFrame:
+    """Adds a subtotal of no lines, since Spark's rollup and cube omit the grand total when they get no rows."""
+    empty = subtotals.sparkSession.range(1, numPartitions=1).toDF("line_count")
+    return subtotals.unionByName(empty, allowMissingColumns=True)
 
 
 def quarterly_category_sales(facts: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -49,26 +56,25 @@ def geography_rollup(facts: DataFrame, locations: DataFrame) -> DataFrame:
     """Totals by region, country, state and city. ``depth`` says how many of the four a row is grouped by."""
     levels = ["region", "country", "state", "city"]
     by_place = facts.groupBy(*LOCATION.keys).agg(*_subtotals())
-    placed = null_safe_join(by_place, LOCATION.one_row_per_key(locations), LOCATION.keys)
-    at_each_depth = placed.withColumn("depth", F.expr(f"explode(sequence(0, {len(levels)}))")).withColumns(
-        {level: F.expr(f"if(depth > {above}, {level}, NULL)") for above, level in enumerate(levels)}
+    return (
+        _with_empty_subtotal(null_safe_join(by_place, LOCATION.one_row_per_key(locations), LOCATION.keys))
+        .rollup(*levels)
+        .agg((len(levels) - F.bit_count(F.grouping_id())).alias("depth"), *_totals())
+        .where("line_count > 0 OR depth = 0")
+        .select("depth", *levels, "line_count", "units", "sales_amount", "profit_amount")
     )
-    return _with_grand_total(at_each_depth, "0 AS depth").groupBy("depth", *levels).agg(*_totals())
 
 
 def segment_category_cube(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Totals and exact buyer counts by segment and category, by each alone and overall, as ``grain`` says."""
     categories = PRODUCT.one_row_per_key(products).select("product_id", "category")
     by_buyer = lookup(facts, categories, PRODUCT.keys).groupBy("customer_id", "category").agg(*_subtotals())
-    at_each_grain = (
-        null_safe_join(by_buyer, CUSTOMER.one_row_per_key(customers), CUSTOMER.keys)
-        .withColumn("grain", F.expr("explode(array('both', 'segment', 'category', 'total'))"))
-        .withColumns({axis: F.expr(f"if(grain IN ('both', '{axis}'), {axis}, NULL)") for axis in ("segment", "category")})
-    )
+    grain = F.get(F.lit(CUBE_GRAINS), F.grouping_id().cast("int"))
     return (
-        _with_grand_total(at_each_grain, "'total' AS grain")
-        .groupBy("grain", "segment", "category")
-        .agg(*_totals(), F.expr("count(DISTINCT customer_id) AS customer_count"))
+        _with_empty_subtotal(null_safe_join(by_buyer, CUSTOMER.one_row_per_key(customers), CUSTOMER.keys))
+        .cube("segment", "category")
+        .agg(grain.alias("grain"), F.count_distinct("customer_id").alias("customer_count"), *_totals())
+        .where("line_count > 0 OR grain = 'total'")
         .select("grain", "segment", "category", "line_count", "customer_count", "sales_amount", "profit_amount")
     )
 
@@ -76,17 +82,25 @@ def segment_category_cube(facts: DataFrame, customers: DataFrame, products: Data
 def shipping_by_mode_priority(facts: DataFrame, orders: DataFrame) -> DataFrame:
     """Freight against sales for each order priority and ship mode.
 
-    The order dimension grows with the facts, so both sides are reduced to one row per order and then joined.
+    The order dimension grows with the facts, so the two meet in one aggregation by order instead of a join. Facts
+    have no description of their own there, and nulls rank last, so the lowest one is the dimension's.
     """
-    by_order = facts.groupBy("order_id").agg(*_subtotals(), total_cents("shipping_cost").alias("shipping_cents"))
+    by_order = aggregate_by_key(
+        stack_marked(facts, orders, "is_fact"),
+        ORDER.keys,
+        lowest(ORDER.attributes).alias("member"),
+        F.count_if("is_fact").alias("line_count"),
+        total_cents("sales_amount").alias("sales_cents"),
+        total_cents("shipping_cost").alias("shipping_cents"),
+    )
     return (
-        null_safe_join(by_order, ORDER.one_row_per_key(orders), ORDER.keys)
-        .groupBy(*ORDER.attributes)
+        by_order.where("line_count > 0")
+        .groupBy("member.order_priority", "member.ship_mode")
         .agg(
-            F.expr("sum(line_count) AS line_count"),
-            F.expr("count(order_id) AS order_count"),
-            F.expr("sum(sales_cents) / 100 AS sales_amount"),
-            F.expr("sum(shipping_cents) / 100 AS shipping_cost"),
+            F.sum("line_count").alias("line_count"),
+            F.count("order_id").alias("order_count"),
+            from_cents(F.sum("sales_cents")).alias("sales_amount"),
+            from_cents(F.sum("shipping_cents")).alias("shipping_cost"),
         )
         .withColumn("shipping_share", ratio("shipping_cost", "sales_amount"))
     )
@@ -98,16 +112,17 @@ def daily_sales(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     Each day's total is handed to the days whose week it falls in, which needs no window over the whole calendar.
     """
     days = calendar.select("date_key", "date", "is_weekend")
+    same_day = F.col("days_later") == 0
     weeks = (
         facts.groupBy("date_key")
-        .agg(*_subtotals())
+        .agg(F.count("*").alias("lines"), total_cents("sales_amount").alias("cents"))
         .join(days, "date_key")
-        .withColumn("later", F.expr(f"explode(sequence(0, {TRAILING_DAYS - 1}))"))
-        .groupBy(F.expr("date_add(date, later) AS date"))
+        .withColumn("days_later", F.explode(F.lit(list(range(TRAILING_DAYS)))))
+        .groupBy(F.date_add("date", "days_later").alias("date"))
         .agg(
-            F.expr("sum(if(later = 0, line_count, 0)) AS line_count"),
-            F.expr("sum(if(later = 0, sales_cents, 0)) / 100 AS sales_amount"),
-            F.expr(f"sum(sales_cents) / 100 AS sales_{TRAILING_DAYS}_days"),
+            F.sum(F.when(same_day, F.col("lines"))).alias("line_count"),
+            from_cents(F.sum(F.when(same_day, F.col("cents")))).alias("sales_amount"),
+            from_cents(F.sum("cents")).alias(f"sales_{TRAILING_DAYS}_days"),
         )
     )
     return days.join(weeks, "date", "left").select(*days.columns, *weeks.columns[1:]).fillna(0)

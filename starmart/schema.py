@@ -62,6 +62,9 @@ LINEAGE_TYPES = {
     "event_time": "string",
 }
 
+# A landed file as one row.
+FILE_TYPES = {"file_name": "string", "modified_at": "timestamp", "content": "string"}
+
 BRONZE_TYPES = LINE_TYPES | LINEAGE_TYPES
 
 # Senders reuse numbers, so a batch is identified by its number and its arrival together.

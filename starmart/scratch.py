@@ -1,17 +1,18 @@
-"""Working space that every executor can reach and that outlives any one of them."""
+"""Working space that every executor can reach and that outlives any one of them.
+
+Everything that an application writes there lies in one folder, ``starmart-<application id>``, which can be expired
+once the application has ended.
+"""
 
 import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.sources.filesystem import join_path
+from starmart.filesystem import NO_SUCCESS_FILE, join_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Writer option for folders whose completeness is known by other means.
-NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may leave it unset."""
@@ -27,7 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return join_path(shared_folder(spark), f"starmart-{purpose}-{uuid4().hex}")
+    application = f"starmart-{spark.sparkContext.applicationId}"
+    return join_path(shared_folder(spark), application, f"{purpose}-{uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

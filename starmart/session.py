@@ -1,4 +1,4 @@
-"""Session defaults, and a way to submit independent Spark jobs side by side.
+"""Session defaults, and a way to submit independent Spark jobs at the same time.
 
 Every job takes the caller's session and gives the same results under any time zone, with or without ANSI mode.
 The defaults here only affect speed.
@@ -16,29 +16,45 @@ T = TypeVar("T")
 
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Landing files are tiny. At the usual 4 MB a task would take only 32 of them and write a tiny Parquet file.
-    "spark.sql.files.openCostInBytes": "128k",
     # Unlike INT96, this encoding has statistics, so filters on arrival time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Header names are the only text that changes case, which is not worth loading ICU on every executor.
+    # The JVM does not compile longer methods, and typing all columns of a line generates one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Lower-casing header names is not worth loading ICU on every executor.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
+MIN_LISTING_TASKS = 16
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the defaults above, except where ``settings`` or ``spark-submit`` say otherwise."""
-    spark = SparkSession.builder.config(
-        map={"spark.app.name": "starmart", "spark.ui.enabled": "false", **(settings or {})}
-    ).getOrCreate()
-    submitted = spark.sparkContext.getConf()
-    for key, value in SQL_DEFAULTS.items():
-        if key not in (settings or {}) and not submitted.contains(key):
-            spark.conf.set(key, value)
+    """A session with this module's defaults, except where ``settings`` or ``spark-submit`` say otherwise."""
+    startup = {"spark.app.name": "starmart", "spark.ui.enabled": "false", **(settings or {})}
+    spark = SparkSession.builder.config(map=startup).getOrCreate()
+    for key, value in (unless_set(spark, SQL_DEFAULTS) | small_file_settings(spark)).items():
+        spark.conf.set(key, value)
     return spark
 
 
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for reading very many tiny files, as far as the session has left them open."""
+    listing_tasks = max(spark.sparkContext.defaultParallelism, MIN_LISTING_TASKS)
+    settings = {
+        # At the usual 4 MB, a task would take only 32 files and write a tiny Parquet file.
+        "spark.sql.files.openCostInBytes": "128k",
+        # By default a stream starts one task for each new file, just to learn its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+    }
+    return unless_set(spark, settings)
+
+
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``settings`` that the session has not chosen itself."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
-def settings_for_now(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a block."""
     previous = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
@@ -53,7 +69,12 @@ def settings_for_now(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at once, so that one job's last tasks do not leave the cluster idle.
 
     Returns their results in order. If some fail, the first error is raised once all have ended.

@@ -1,37 +1,43 @@
 """A snapshot: one folder with a Parquet copy of each stage of a sales feed, from the export to the warehouse.
 
-The functions in each package's ``queries`` module run on a snapshot. They never change it: a job that writes
-gets a new lake and warehouse in the shared scratch folder.
+The functions in each package's ``queries`` module run on a snapshot, to report on it or to rehearse a job. They
+never change it: a job that writes gets a new lake and warehouse in the shared scratch folder.
 """
 
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmart.filesystem import join_path
 from starmart.model import DIMENSIONS
 from starmart.operators.dimensions import Dimension
 from starmart.schema import BRONZE_TYPES, FACT_TYPES, ddl
-from starmart.sources.archive import restore_files, restored_folder
-from starmart.sources.filesystem import join_path
+from starmart.scratch import scratch_path
+from starmart.sources.archive import LandingArchive, RestoredFolder
 from starmart.sources.lake import Lake
-from starmart.sources.landing import LandingFolder
-from starmart.sources.scratch import scratch_path
 from starmart.sources.warehouse import FolderWarehouse
 
 # A snapshot is loaded as of this moment rather than now, so that results do not depend on the clock.
 LOAD_TIME = datetime(2016, 6, 1, tzinfo=UTC)
 LOAD_DATE = LOAD_TIME.date()
 
+# Jobs that carry state from load to load first get what had arrived before this moment, and then the rest.
+EARLIER_LOAD_TIME = datetime(2014, 1, 1, tzinfo=UTC)
+
 # The first day after the last full year of orders.
 YEAR_END = date(2016, 1, 1)
 
-# Jobs that carry state from load to load first get what had arrived before this day, and then the rest.
-EARLIER_LOAD_DATE = date(2014, 1, 1)
+
+def arrived_before(column: str, moment: datetime) -> Column:
+    """Whether the time in ``column`` is before ``moment``, or unknown."""
+    return F.isnull(column) | (F.col(column) < moment)
 
 
-def before(column: str, day: date) -> str:
-    """A condition: the time is before the start of ``day`` in UTC, or unknown."""
-    return f"({column} IS NULL OR {column} < TIMESTAMP '{day} 00:00:00Z')"
+def in_two_loads(rows: DataFrame, column: str, moment: datetime = EARLIER_LOAD_TIME) -> tuple[DataFrame, DataFrame]:
+    """The rows that had arrived before ``moment``, and all the others."""
+    earlier = arrived_before(column, moment)
+    return rows.where(earlier), rows.where(~earlier)
 
 
 class Snapshot:
@@ -53,15 +59,9 @@ class Snapshot:
         """The raw export, as text fields."""
         return self.read("source_extract")
 
-    def landing_files(self) -> DataFrame:
-        """The archive of the landing folder, one row per file."""
-        return self.read("landing_files", "file_name string, modified_at timestamp, content string")
-
-    def landing_folder(self) -> LandingFolder:
-        """A new landing folder with all files of the archive."""
-        archive, path = self.landing_files(), scratch_path(self.spark, "landing")
-        restore_files(archive, path)
-        return restored_folder(archive, path)
+    def archive(self, as_of: datetime | None = None) -> LandingArchive:
+        """The archive of the landing folder, in full or as it was at ``as_of``."""
+        return LandingArchive(self.spark, self.path("landing_files"), as_of)
 
     def lines(self) -> DataFrame:
         """The typed order lines of the bronze table."""
@@ -79,6 +79,15 @@ class Snapshot:
         """The warehouse's fact table before the next publish."""
         return self.read("warehouse_fact", ddl(FACT_TYPES))
 
+    def empty_landing_folder(self) -> RestoredFolder:
+        return RestoredFolder(self.spark, scratch_path(self.spark, "landing"))
+
+    def landing_folder(self) -> RestoredFolder:
+        """A new landing folder with all files of the archive."""
+        folder = self.empty_landing_folder()
+        folder.restore(self.archive().files())
+        return folder
+
     def empty_lake(self) -> Lake:
         return Lake(self.spark, scratch_path(self.spark, "lake"))
 

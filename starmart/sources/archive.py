@@ -1,41 +1,79 @@
-"""Restore a landing folder from its archive: a table of ``file_name``, ``modified_at`` and ``content``."""
+"""The archive of a landing folder: a Parquet table with one row per file.
+
+Millions of tiny files are slow to list and to open. Once they are packed, a full ingest scans a few large files,
+and the folder needs to hold only what has landed since.
+"""
 
 import re
+from dataclasses import dataclass
+from datetime import datetime
 from uuid import uuid4
 
 import pyarrow.fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.sources.filesystem import make_folder
-from starmart.sources.landing import LandingFolder
+from starmart.filesystem import make_folder
+from starmart.schema import FILE_TYPES, ddl
+from starmart.sources.landing import Landing, LandingFolder
+from starmart.sources.table import Table
+
+# A restored file is called ``<arrival in microseconds>@<URL-encoded name>``.
+SEPARATOR = "@"
+
+
+@dataclass(frozen=True)
+class LandingArchive:
+    """The archive at ``path``. With ``as_of`` it shows only the files that had landed before then, for replays."""
 
-# Any other name could leave the folder, or be hidden from Spark, and is stored under its digest instead.
-PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_.-]{0,200}\.csv\z"
-STORED_AS = f"if(file_name RLIKE r'{PLAIN_NAME}', file_name, sha2(file_name, 256) || '.csv') AS stored_as"
+    spark: SparkSession
+    path: str
+    as_of: datetime | None = None
 
+    @property
+    def table(self) -> Table:
+        return Table(self.spark, self.path, ddl(FILE_TYPES))
 
-def restore_files(archive: DataFrame, folder: str) -> None:
-    """Write each archived file into ``folder``, from the tasks that read the archive.
+    def files(self) -> DataFrame:
+        """One row for each archived file."""
+        files = self.table.read()
+        return files.where(F.col("modified_at") < self.as_of) if self.as_of else files
 
-    A file gets its name only when it is complete, so a repeated task is harmless and a reader sees no half file.
+    def add(self, landing: Landing) -> None:
+        """Pack the files that the archive has no file of the same name for. They stay in their folder."""
+        files = landing.files()
+        if self.table.exists():
+            files = files.join(self.table.read(), "file_name", "anti")
+        self.table.append(files.hint("rebalance"))
+
+
+class RestoredFolder(LandingFolder):
+    """A landing folder that is filled from an archive.
+
+    Object stores do not let a copy keep its modification time, so each file's name carries its arrival.
     """
-    uri = re.sub(r"\As3[an]:", "s3:", make_folder(archive.sparkSession, folder))
 
-    def write_files(batches):
-        filesystem, root = pyarrow.fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            for name, content in zip(*batch.columns):
-                unfinished = f"{root}/.{uuid4().hex}"
-                with filesystem.open_output_stream(unfinished) as file:
-                    file.write(content.as_buffer())
-                filesystem.move(unfinished, f"{root}/{name.as_py()}")
-            yield batch.select(["stored_as"])
+    def restore(self, files: DataFrame) -> None:
+        """Write archived files into the folder, from the tasks that read them.
+
+        A file gets its name only when it is complete, so a repeated task is harmless and no reader sees half a file.
+        """
+        uri = re.sub(r"\As3[an]:", "s3:", make_folder(self.spark, self.path))
 
-    archive.select(F.expr(STORED_AS), "content").mapInArrow(write_files, "stored_as string").count()
+        def write_files(batches):
+            filesystem, root = pyarrow.fs.FileSystem.from_uri(uri)
+            for batch in batches:
+                for name, content in zip(*batch.columns):
+                    unfinished = f"{root}/.{uuid4().hex}"
+                    with filesystem.open_output_stream(unfinished) as file:
+                        file.write(content.as_buffer())
+                    filesystem.move(unfinished, f"{root}/{name.as_py()}")
+                yield batch.select(["name"])
 
+        name = F.concat_ws(SEPARATOR, F.unix_micros("modified_at"), F.url_encode("file_name"))
+        files.select(name.alias("name"), "content").mapInArrow(write_files, "name string").count()
 
-def restored_folder(archive: DataFrame, folder: str) -> LandingFolder:
-    """The folder that ``archive`` is restored to, with the names and arrival times that the archive records."""
-    deliveries = archive.select(F.expr(STORED_AS), "file_name", "modified_at")
-    return LandingFolder(archive.sparkSession, folder, deliveries)
+    def _describe(self, listed: DataFrame) -> DataFrame:
+        arrival, name = (F.substring_index("file_name", SEPARATOR, end) for end in (1, -1))
+        original = {"file_name": F.url_decode(name), "modified_at": F.timestamp_micros(arrival.cast("bigint"))}
+        return super()._describe(listed).withColumns(original)

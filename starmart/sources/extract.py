@@ -1,6 +1,7 @@
 """CSV files in the RFC 4180 dialect: raw exports on the way in, landing batches on the way out."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.operators.columns import normalize_columns
 from starmart.sources.large_csv import read_large_csv
@@ -15,7 +16,7 @@ CSV_DIALECT = {
 }
 
 RECORDS_PER_FILE = 200
-LARGE_FILE_BYTES = 256 * 2**20
+LARGE_FILE_BYTES = 2**30
 
 
 def read_extract(spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
@@ -24,7 +25,7 @@ def read_extract(spark: SparkSession, path: str, large_file_bytes: int = LARGE_F
     One task reads each part, unless a part is larger than ``large_file_bytes``.
     """
     rows = normalize_columns(spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False).csv(path))
-    large_parts = spark.read.format("binaryFile").load(path).where(f"length > {large_file_bytes}")
+    large_parts = spark.read.format("binaryFile").load(path).where(F.col("length") > large_file_bytes)
     return rows if large_parts.count() == 0 else read_large_csv(spark, path, rows.columns)
 
 

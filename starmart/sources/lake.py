@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.filesystem import join_path
 from starmart.model import CALENDAR_TABLE, DIMENSIONS, FACT_TABLE, conform_lines
-from starmart.sources.filesystem import join_path
-from starmart.sources.table import Table
+from starmart.sources.table import KeyedTable, Table
 
 
 class Lake:
@@ -17,8 +17,11 @@ class Lake:
         self.ingested_files = Table(spark, self.path("bronze", "ingested_files"))
         self.rejected_files = Table(spark, self.path("bronze", "rejected_files"))
         self.quarantine = Table(spark, self.path("bronze", "quarantine"))
-        keys = {CALENDAR_TABLE: (), **{dimension.table: dimension.keys for dimension in DIMENSIONS}, FACT_TABLE: ()}
-        self.gold = {name: Table(spark, self.path("gold", name), key) for name, key in keys.items()}
+        self.gold: dict[str, Table] = {
+            CALENDAR_TABLE: Table(spark, self.path("gold", CALENDAR_TABLE)),
+            **{each.table: KeyedTable(spark, self.path("gold", each.table), each.keys) for each in DIMENSIONS},
+            FACT_TABLE: Table(spark, self.path("gold", FACT_TABLE)),
+        }
 
     def path(self, *names: str) -> str:
         return join_path(self.root, *names)
@@ -26,3 +29,8 @@ class Lake:
     def lines(self) -> DataFrame:
         """Bronze, with the names and types that the star is built from."""
         return conform_lines(self.bronze.read())
+
+    def superseded(self) -> list[str]:
+        """The folders of all replaced table versions. The library deletes none of them."""
+        tables = [self.bronze, self.ingested_files, self.rejected_files, self.quarantine, *self.gold.values()]
+        return [folder for table in tables for folder in table.superseded()]

@@ -5,9 +5,11 @@ and omit columns from file to file, so each file is read as a text and bound to
 """
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -15,44 +17,43 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 ANY_FILE_AGE = "36500d"
 
 
+class Landing(Protocol):
+    """Where the batch jobs find landed files: in a folder, or in an archive of one."""
+
+    path: str
+
+    def files(self) -> DataFrame:
+        """``file_name``, ``modified_at`` and ``content`` of each file."""
+
+
+def file_stream_reader(spark: SparkSession, schema: str, max_files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes each file of a folder once, however old the file is when it appears."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
+    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
+
+
 @dataclass(frozen=True)
 class LandingFolder:
-    """A folder of UTF-8 CSV files. Spark does not list files without a byte, or whose name starts with ``_`` or ``.``.
+    """A folder of small UTF-8 CSV files, whose modification times count as their arrival.
 
-    A file's modification time counts as its arrival. Copying a folder loses those times, so a copy may come with
-    ``deliveries``: for each file its name in the folder (``stored_as``), ``file_name`` and ``modified_at``.
+    A file that has no byte yet, or whose name starts with ``_`` or ``.``, has not landed: Spark does not list it.
     """
 
     spark: SparkSession
     path: str
-    deliveries: DataFrame | None = None
 
     def files(self) -> DataFrame:
-        """``file_name``, ``modified_at``, ``content``, and the file system's own time ``written_at``.
-
-        A file is opened only if ``content`` is used and the file passes any filter on ``written_at``.
-        """
-        return self._describe(self.spark.read.format("binaryFile").load(self.path))
+        """One row for each file. It is opened only if ``content`` is used and it passes any filter on its time."""
+        return self._describe(self.spark.read.format("binaryFile").load(str(self.path)))
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The same columns as a stream, in which each file appears once."""
-        reader = self.spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return self._describe(reader.option("maxFileAge", ANY_FILE_AGE).load(self.path))
+        reader = file_stream_reader(self.spark, BINARY_FILE_SCHEMA, max_files_per_batch)
+        return self._describe(reader.format("binaryFile").load(str(self.path)))
 
     def _describe(self, listed: DataFrame) -> DataFrame:
-        files = listed.selectExpr(
-            "substring_index(path, '/', -1) AS stored_as",
-            "modificationTime AS written_at",
-            "string(content) AS content",
+        return listed.select(
+            F.substring_index("path", "/", -1).alias("file_name"),
+            F.col("modificationTime").alias("modified_at"),
+            F.col("content").cast("string"),
         )
-        if self.deliveries is None:
-            identity = {"file_name": F.col("stored_as"), "modified_at": F.col("written_at")}
-        else:
-            files = files.join(self.deliveries, "stored_as", "left")
-            identity = {
-                "file_name": F.coalesce("file_name", "stored_as"),
-                "modified_at": F.coalesce("modified_at", "written_at"),
-            }
-        return files.withColumns(identity).select("file_name", "modified_at", "content", "written_at")

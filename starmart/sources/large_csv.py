@@ -1,72 +1,87 @@
 """Reading a large CSV file with many tasks, although its fields may hold line breaks.
 
 Spark gives such a file to one task, because a task that starts in the middle cannot tell whether it is inside
-quotes. Counting the quotes before each line tells. Only those counts are shuffled, and the lines of the records
-that span several.
+quotes. But a record of several lines runs from one line with an odd number of quotes to the next, so it is enough
+to know how many such lines, here called toggles, come before each line.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.csv_text import split_fields
+from starmart.functions.csv_text import header_names, split_fields, split_records
 from starmart.operators.columns import union_by_name
-from starmart.operators.running import with_preceding
-from starmart.sources.scratch import materialize
+from starmart.scratch import materialize
 
 # More lines than this between two quotes mean that one of them is stray.
 MAX_LINES_PER_RECORD = 100_000
 
 
 def read_large_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The records of RFC 4180 files as text ``columns``, without each file's first line. Empty fields are null.
+    """The records of RFC 4180 files as text ``columns``. Empty fields are null.
 
-    Files whose first lines differ, or whose quotes do not pair up, are an error.
+    A file whose first line does not name ``columns``, or that has a stray quote, fails the job that reads it.
     """
-    lines = materialize(
-        spark.read.text(path, lineSep="\n").selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS line_id",
-            """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS toggles""",
-            "value AS line",
-        )
-    )
-    counted = with_preceding(
-        lines.drop("line"), ["block", "line_id"], {"lines_before": "1", "toggles_before": "toggles"}, group_by=["file"]
-    )
-    # A record of several lines runs from one line with an odd number of quotes to the next.
-    irregular = materialize(
-        counted.where("lines_before = 0 OR toggles = 1 OR toggles_before % 2 = 1").selectExpr(
-            "line_id", "file", "toggles", "lines_before = 0 AS is_header", "toggles_before DIV 2 AS span"
-        )
-    )
-    pieces = irregular.join(lines.select("line_id", "block", "line"), "line_id")
-    _require_paired_quotes(irregular)
-    _require_one_header(pieces, path)
-
-    in_order = "sort_array(collect_list(struct(block, line_id, line))).line"
-    records = union_by_name(
-        lines.join(irregular, "line_id", "anti").select("line"),
-        pieces.where("NOT is_header").groupBy("file", "span").agg(F.expr(rf"array_join({in_order}, '\n') AS line")).select("line"),
-    )
+    lines = _with_toggles_before(_read_lines(spark, path))
+    names = F.zip_with(header_names("line"), F.lit(list(columns)), lambda found, due: (found == due) | (found == ""))
+    header_fits = F.forall(names, lambda fits: fits)
+    body = lines.where(F.when(~F.col("is_header"), True).when(header_fits, False).otherwise(_fail("another header")))
+
+    is_piece = (F.col("toggle") == 1) | (F.col("toggles_before") % 2 == 1)
+    whole = body.where(~is_piece).select(F.rtrim("line", F.lit("\r")).alias("record"))
     return (
-        records.selectExpr(r"trim(TRAILING '\r' FROM line) AS record")
+        union_by_name(whole, _join_pieces(body.where(is_piece)))
         .where("record <> ''")
         .select(split_fields("record").alias("fields"))
-        .selectExpr(*(f"nullif(get(fields, {place}), '')" for place in range(len(columns))))
+        .select(*(F.get("fields", place) for place in range(len(columns))))
         .toDF(*columns)
     )
 
 
-def _require_paired_quotes(irregular: DataFrame) -> None:
-    spans = irregular.where("NOT is_header").groupBy("file", "span")
-    sizes = spans.agg(F.expr("sum(toggles) AS ends"), F.expr("count(*) AS line_count"))
-    if broken := sizes.where(f"ends <> 2 OR line_count > {MAX_LINES_PER_RECORD}").first():
-        raise ValueError(f"{broken.file} has a quote that is never closed")
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its file, its split and its order there. They are stored, as another scan may split otherwise."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return materialize(
+        spark.read.text(path, lineSep="\n").select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("position"),
+            (quotes % 2).alias("toggle"),
+            F.col("value").alias("line"),
+        )
+    )
+
+
+def _with_toggles_before(lines: DataFrame) -> DataFrame:
+    """One window sees a row for each split of a file, and the other the lines of one split."""
+    before = (Window.unboundedPreceding, -1)
+    earlier_splits = Window.partitionBy("file").orderBy("split").rowsBetween(*before)
+    earlier_lines = Window.partitionBy("file", "split").orderBy("position").rowsBetween(*before)
+    splits = lines.groupBy("file", "split").agg(F.sum(F.sum("toggle")).over(earlier_splits).alias("carried"))
+    counts = {
+        "is_header": F.isnull("carried") & F.isnull("local"),
+        "toggles_before": F.zeroifnull("carried") + F.zeroifnull("local"),
+    }
+    counted = lines.withColumn("local", F.sum("toggle").over(earlier_lines))
+    return counted.join(splits, ["file", "split"]).withColumns(counts)
+
+
+def _join_pieces(pieces: DataFrame) -> DataFrame:
+    """The records that span several lines."""
+    span = Window.partitionBy("file", "span")
+    closed = (F.sum("toggle").over(span) == 2) & (F.count("*").over(span) <= MAX_LINES_PER_RECORD)
+    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "line")))["line"]
+    the_record = F.when(F.size("records") == 1, F.get("records", 0)).otherwise(_fail("a stray quote"))
+    return (
+        pieces.withColumn("span", F.floor(F.col("toggles_before") / 2))
+        .withColumn("closed", closed)
+        .where(F.when(F.col("closed"), True).otherwise(_fail("a stray quote")))
+        .groupBy("file", "span")
+        .agg(split_records(F.array_join(in_order, "\n")).alias("records"))
+        .select(the_record.alias("record"))
+    )
 
 
-def _require_one_header(pieces: DataFrame, path: str) -> None:
-    if pieces.where("is_header").select("line").distinct().count() > 1:
-        raise ValueError(f"the files in {path} have different headers")
+def _fail(fault: str) -> Column:
+    return F.raise_error(F.concat("file", F.lit(f" has {fault}")))

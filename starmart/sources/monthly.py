@@ -1,44 +1,46 @@
-"""A plain Parquet table with one folder per order month, for loads that must not touch the rest of history."""
+"""A fact table with one folder per order month, for loads that must not touch the rest of history."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.sources.filesystem import list_names
+from starmart.filesystem import list_names
+from starmart.operators.batches import Recheck, missing_rows
+from starmart.schema import FACT_TYPES, ddl
 
 MONTH = "order_month"
 
 
 @dataclass(frozen=True)
-class MonthlyTable:
-    """Rows of ``schema`` under ``path/order_month=yyyyMM``. Undated rows have a folder of their own."""
+class MonthlyFacts:
+    """Plain Parquet under ``path/order_month=yyyyMM``. Undated facts have a folder of their own."""
 
     spark: SparkSession
     path: str
-    schema: str
 
     def exists(self) -> bool:
         return any(name.startswith(f"{MONTH}=") for name in list_names(self.spark, self.path))
 
     def read(self) -> DataFrame:
-        """All rows, with ``order_month`` as their last column."""
-        reader = self.spark.read.schema(f"{self.schema}, {MONTH} int")
+        """All facts, with ``order_month`` as their last column."""
+        reader = self.spark.read.schema(ddl(FACT_TYPES | {MONTH: "int"}))
         return reader.parquet(self.path) if self.exists() else reader.parquet()
 
-    def read_months_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the months that occur in ``rows``. Other months' files are not opened."""
-        months, undated = rows.agg(F.collect_set(MONTH), F.expr(f"count_if({MONTH} IS NULL) > 0")).first()
-        listed = ", ".join(map(str, months)) or "NULL"
-        return self.read().where(f"{MONTH} IN ({listed}) OR ({undated} AND {MONTH} IS NULL)")
+    def add_missing(self, facts: DataFrame) -> None:
+        """Append those of ``facts`` that the table lacks, counting copies: stored once and given twice adds one.
 
-    def add_missing(self, rows: DataFrame) -> None:
-        """Append those of ``rows`` that the table lacks, counting copies: stored once and given twice adds one.
-
-        No stored file is rewritten. Adding the same rows again changes nothing, and a load that broke off is
-        completed by repeating it. The rebalance splits a month that is too large for one task.
+        No stored file is rewritten. Adding the same facts again changes nothing, and a load that broke off is
+        completed by repeating it.
         """
-        rows = rows.select(*self.read().columns)
+        facts = facts.withColumn(MONTH, F.floor(F.col("date_key") / 100).cast("int"))
         if self.exists():
-            rows = rows.exceptAll(self.read_months_of(rows))
-        rows.hint("rebalance", MONTH).write.mode("append").partitionBy(MONTH).parquet(self.path)
+            facts, _ = missing_rows(facts, self._months_of(facts), Recheck.ALL)
+        # The rebalance gives a small month one file and splits a month that is too large for one task.
+        facts.hint("rebalance", MONTH).write.mode("append").partitionBy(MONTH).parquet(self.path)
+
+    def _months_of(self, facts: DataFrame) -> DataFrame:
+        """The stored facts of the months that occur in ``facts``. Other months' files are not opened."""
+        months = [month for (month,) in facts.select(MONTH).distinct().collect()]
+        touched = F.col(MONTH).isin(months)
+        return self.read().where((touched | F.isnull(MONTH)) if None in months else touched)

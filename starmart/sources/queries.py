@@ -6,27 +6,40 @@ from starmart.model import PRODUCT
 from starmart.operators.dimensions import derive_dimension
 from starmart.operators.records import read_records
 from starmart.schema import BRONZE_TYPES
+from starmart.scratch import scratch_path
+from starmart.snapshot import Snapshot
 from starmart.sources import extract
-from starmart.sources.scratch import scratch_path
-from starmart.sources.snapshot import Snapshot
+from starmart.sources.archive import LandingArchive
 
 
-def read_extract(spark: SparkSession, folder: str) -> DataFrame:
+def read_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw export as it is read back from CSV: every text unchanged, except that empty text is null."""
     path = scratch_path(spark, "export")
-    extract.write_extract(Snapshot(spark, folder).extract(), path)
+    extract.write_extract(Snapshot(spark, sf_dir).extract(), path)
     return extract.read_extract(spark, path)
 
 
-def read_landing(spark: SparkSession, folder: str) -> DataFrame:
+def read_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records of the landing folder as text, each bound to its own file's header, with file and position."""
-    records = read_records(Snapshot(spark, folder).landing_folder().files())
-    return records.selectExpr("file_name", "record_no", *BRONZE_TYPES)
+    records = read_records(Snapshot(spark, sf_dir).landing_folder().files())
+    return records.select("file_name", "record_no", *BRONZE_TYPES)
 
 
-def publish_overwrite(spark: SparkSession, folder: str) -> DataFrame:
+def read_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bronze as the star build reads it from another writer's table: with checked names, and dates and times typed."""
+    return Snapshot(spark, sf_dir).lake_over_bronze().lines()
+
+
+def archive_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The landing folder after it has been packed into a Parquet table. Files without a byte are not in it."""
+    archive = LandingArchive(spark, scratch_path(spark, "archive"))
+    archive.add(Snapshot(spark, sf_dir).landing_folder())
+    return archive.files()
+
+
+def publish_overwrite(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A warehouse table that held the stored products, after it has been replaced by those of bronze."""
-    snapshot = Snapshot(spark, folder)
+    snapshot = Snapshot(spark, sf_dir)
     warehouse, name = snapshot.empty_warehouse(), PRODUCT.table.upper()
     warehouse.replace(name, snapshot.stored(PRODUCT))
     warehouse.replace(name, derive_dimension(PRODUCT, snapshot.lines()))

@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.filesystem import NO_SUCCESS_FILE, create_marker, join_path, list_names
 from starmart.operators.columns import union_by_name
 from starmart.operators.dedupe import dedupe_by_key
 from starmart.operators.joins import null_safe_join
-from starmart.sources.filesystem import create_marker, join_path, list_names
-from starmart.sources.scratch import NO_SUCCESS_FILE
 
 VERSION_FOLDER = re.compile(r"v(?P<number>\d{8})-(?P<kind>replace|append|upsert)-[0-9a-f]{8}(?:-(?P<label>[\w-]+))?")
 
@@ -41,12 +40,12 @@ class Version:
 
 
 class Table:
-    """A Parquet table at ``path``. ``keys`` are needed only for a table that takes upserts."""
+    """A Parquet table at ``path``. Without a ``schema``, it is read with the one stored in its files."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self.spark = spark
         self.path = str(path)
-        self.keys = tuple(keys)
+        self.schema = schema
         self._written_schemas: dict[Version, StructType] = {}
 
     def exists(self) -> bool:
@@ -75,23 +74,11 @@ class Table:
     def read_if_exists(self) -> DataFrame | None:
         """The current rows, or None before the first write. A table that exists but is unreadable is an error."""
         current = self._current()
-        if not current:
-            return None
-        rows = self.read_versions(*(version for version in current if version.kind != "upsert"))
-        upserts = [
-            self.read_versions(version).withColumn("_age", F.lit(-version.number))
-            for version in current
-            if version.kind == "upsert"
-        ]
-        if not upserts:
-            return rows
-        self._require_keys()
-        changes = dedupe_by_key(union_by_name(*upserts), self.keys, ["_age"]).drop("_age")
-        return null_safe_join(rows, changes, self.keys, "anti").unionByName(changes)
+        return self._combine(current) if current else None
 
     def read_versions(self, *versions: Version) -> DataFrame:
         """The rows of the given writes, committed or not."""
-        schema = self._written_schemas.get(versions[0])
+        schema = self.schema or self._written_schemas.get(versions[0])
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(*map(self._location, versions))
 
@@ -114,6 +101,14 @@ class Table:
         """Replace the table's content. ``rows`` may be derived from the table itself."""
         self.commit(self.stage(rows))
 
+    def replace_unless_empty(self, rows: DataFrame) -> int:
+        """Like :meth:`replace`, but no rows leave an existing table as it is. Returns the number of rows."""
+        staged = self.stage(rows)
+        count = self.read_versions(staged).count()
+        if count or not self.exists():
+            self.commit(staged)
+        return count
+
     def write_if_absent(self, rows: DataFrame) -> None:
         """Write the table unless it exists."""
         if not self.exists():
@@ -124,21 +119,14 @@ class Table:
         if label is None or label not in self.labels():
             self.commit(self.stage(rows, "append", label))
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace one row per key, writing only those rows."""
-        self._require_keys()
-        current = self._current()
-        if len(current) > MAX_PENDING_UPSERTS:
-            self.compact()
-        self.commit(self.stage(rows, "upsert" if current else "replace"))
-
     def compact(self) -> None:
-        """Rewrite many small appends or upserts as one folder of well-sized files."""
+        """Rewrite many small writes as one folder of well-sized files."""
         self.replace(self.read().hint("rebalance"))
 
-    def _require_keys(self) -> None:
-        if not self.keys:
-            raise ValueError(f"upserts need the keys of the table at {self.path}")
+    def _combine(self, versions: Sequence[Version]) -> DataFrame:
+        if any(version.kind == "upsert" for version in versions):
+            raise ValueError(f"{self.path} has upserts, and must be read as a KeyedTable")
+        return self.read_versions(*versions)
 
     def _location(self, version: Version) -> str:
         return join_path(self.path, version.folder) if version.folder else self.path
@@ -159,3 +147,34 @@ class Table:
         history = self._history()
         start = max((i for i, version in enumerate(history) if version.kind == "replace"), default=0)
         return history[start:]
+
+
+class KeyedTable(Table):
+    """A table that also takes upserts, so that a stream can change a few members without rewriting all of them."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        super().__init__(spark, path)
+        self.keys = tuple(keys)
+
+    def stage_upsert(self, rows: DataFrame) -> Version:
+        """Write one row per key, to be inserted or to replace the stored row once it is committed."""
+        current = self._current()
+        if sum(version.kind == "upsert" for version in current) >= MAX_PENDING_UPSERTS:
+            self.compact()
+        return self.stage(rows, "upsert" if current else "replace")
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or replace one row per key, writing only those rows."""
+        self.commit(self.stage_upsert(rows))
+
+    def _combine(self, versions: Sequence[Version]) -> DataFrame:
+        rows = self.read_versions(*(version for version in versions if version.kind != "upsert"))
+        upserts = [
+            self.read_versions(version).withColumn("_age", F.lit(-version.number))
+            for version in versions
+            if version.kind == "upsert"
+        ]
+        if not upserts:
+            return rows
+        newest = dedupe_by_key(union_by_name(*upserts), self.keys, order_by=["_age"]).drop("_age")
+        return union_by_name(null_safe_join(rows, union_by_name(*upserts), self.keys, "anti"), newest)

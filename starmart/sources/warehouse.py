@@ -5,8 +5,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.filesystem import join_path
 from starmart.operators.columns import match_columns, normalize_columns
-from starmart.sources.filesystem import join_path
 from starmart.sources.table import Table
 
 
@@ -106,7 +106,8 @@ class ConnectorWarehouse(Warehouse):
     """Tables behind a Spark data source such as ``jdbc``.
 
     ``options`` go to the source as they are. It learns the table from the option ``table_option``, whose value is
-    ``prefix`` followed by the table's name.
+    ``prefix`` followed by the table's name. ``read_options`` adds options for reading single tables: a JDBC source
+    reads the facts through one connection unless it is given a ``partitionColumn`` for them.
     """
 
     def __init__(
@@ -116,15 +117,18 @@ class ConnectorWarehouse(Warehouse):
         options: Mapping[str, str] | None = None,
         table_option: str = "dbtable",
         prefix: str = "",
+        read_options: Mapping[str, Mapping[str, str]] | None = None,
     ):
         self.spark = spark
         self.data_format = data_format
         self.options = dict(options or {})
         self.table_option = table_option
         self.prefix = prefix
+        self.read_options = dict(read_options or {})
 
     def read(self, name: str) -> DataFrame:
-        return normalize_columns(self.spark.read.format(self.data_format).options(**self._options(name)).load())
+        options = {**self._options(name), **self.read_options.get(name, {})}
+        return normalize_columns(self.spark.read.format(self.data_format).options(**options).load())
 
     def stored_rows(self, name: str, like: DataFrame) -> DataFrame:
         # Sources have no common way to say that a table is absent, so it is created empty unless it exists.

@@ -1,5 +1,5 @@
 """The load as Structured Streaming jobs. Each resumes from its checkpoint without losing or doubling input.
 
 Batches reach the feed years out of order and all of them must count, so no job has a watermark. What grows with
-the number of lines is kept in Parquet tables and not in the state store.
+the feed is therefore kept on disk: in Parquet tables, or as digests in RocksDB.
 """

@@ -1,26 +1,38 @@
-"""Streaming jobs that move lines on: into bronze, the customer dimension and the warehouse."""
+"""Streaming jobs that move lines on: into bronze, a dimension and the warehouse."""
 
+from collections.abc import Iterator
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.functions.dates import month_key, utc_date
+from starmart.functions.dates import utc_date
+from starmart.functions.keys import row_digest
 from starmart.model import fact_sales
-from starmart.operators.columns import union_by_name, with_constants
+from starmart.operators.columns import stack_marked, with_constants
 from starmart.operators.dedupe import dedupe_by_key, distinct_rows
 from starmart.operators.dimensions import Dimension
 from starmart.operators.joins import null_safe_join
 from starmart.operators.records import bronze_lines, check_headers, rejections
 from starmart.plans.publish import WAREHOUSE_FACT
-from starmart.schema import LINE_COLUMNS, ddl
+from starmart.schema import LINE_TYPES, ddl
+from starmart.session import shuffle_partitions, temporary_settings, unless_set
 from starmart.sources.lake import Lake
-from starmart.sources.monthly import MONTH, MonthlyTable
-from starmart.sources.table import Table
+from starmart.sources.table import KeyedTable
 from starmart.sources.warehouse import FolderWarehouse
 from starmart.streaming.runner import Checkpoint
 
+# State outside the JVM's heap, of which each micro-batch saves only what it added.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def ingest_stream(files: DataFrame, lake: Lake, checkpoint: Checkpoint) -> list[StreamingQuery]:
     """Append each arriving file's typed lines to bronze, or the reason for its rejection to the rejected files.
@@ -42,26 +54,37 @@ def ingest_stream(files: DataFrame, lake: Lake, checkpoint: Checkpoint) -> list[
 
 def publish_facts(lines: DataFrame, warehouse: FolderWarehouse, checkpoint: Checkpoint) -> StreamingQuery:
     """Append one fact for each line to the warehouse. A replayed micro-batch is known by its label and skipped."""
-    return checkpoint.for_each_batch(
-        fact_sales(lines), lambda facts, label: warehouse.append_once(WAREHOUSE_FACT, facts, label)
-    )
 
+    def append(facts: DataFrame, label: str) -> None:
+        warehouse.append_once(WAREHOUSE_FACT, facts, label)
+
+    return checkpoint.for_each_batch(fact_sales(lines), append)
 
-def dedupe_lines(lines: DataFrame, output: MonthlyTable, checkpoint: Checkpoint) -> StreamingQuery:
-    """Append each distinct order line to ``output`` once, however long after it a copy comes.
 
-    The output is its own record of what has been seen. Copies share their order date, so a micro-batch is compared
-    only with the months that it has lines for, and a replayed one finds nothing to add.
+def dedupe_lines(
+    lines: DataFrame, output_path: str, checkpoint: Checkpoint, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Append each distinct order line to a Parquet folder once, however long after it a copy comes.
+
+    The state is a 32-byte digest for each line, so a micro-batch costs lookups and no scan of the history.
+    ``state_partitions``, by default the session's shuffle partitions, is fixed at the first start.
     """
 
-    def append_first_copies(batch: DataFrame, _label: str) -> None:
-        output.add_missing(distinct_rows(batch, LINE_COLUMNS).withColumn(MONTH, month_key("order_date")))
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Streaming ``dropDuplicates`` combines nothing before its shuffle, so a much repeated line would stall it."""
+        for batch in batches:
+            yield batch.filter(~batch["digest"].to_pandas().duplicated().to_numpy())
 
-    return checkpoint.for_each_batch(lines.selectExpr(*LINE_COLUMNS), append_first_copies)
+    spark = lines.sparkSession
+    digested = lines.select(*LINE_TYPES, row_digest(LINE_TYPES).alias("digest"))
+    first_copies = digested.mapInArrow(drop_nearby_copies, digested.schema).dropDuplicates(["digest"]).drop("digest")
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions or shuffle_partitions(spark))}
+    with temporary_settings(spark, unless_set(spark, STATE_ON_DISK) | partitions):
+        return checkpoint.writer(first_copies).format("parquet").start(output_path)
 
 
 def merge_members(
-    dimension: Dimension, lines: DataFrame, table: Table, checkpoint: Checkpoint, load_date: date | None = None
+    dimension: Dimension, lines: DataFrame, table: KeyedTable, checkpoint: Checkpoint, load_date: date | None = None
 ) -> StreamingQuery:
     """Add the members that lines bring to a stored dimension, and leave those that it had at the start alone.
 
@@ -71,19 +94,17 @@ def merge_members(
     """
     if dimension.surrogate:
         raise ValueError(f"{dimension.table} needs surrogate keys, which only the batch merge assigns")
-    origins = Table(table.spark, checkpoint.child("origins").path, dimension.keys)
+    origins = KeyedTable(table.spark, checkpoint.child("origins").path, dimension.keys)
     if not origins.exists():
         stored = table.read() if table.exists() else table.spark.createDataFrame([], ddl(dimension.types))
         table.replace(dedupe_by_key(stored, dimension.keys))
-        origins.replace(
-            table.read().selectExpr(*dimension.line_columns, "timestamp(NULL) AS arrival_time", "false AS streamed")
-        )
+        unstreamed = {"arrival_time": F.lit(None).cast("timestamp"), "streamed": F.lit(False)}
+        origins.replace(table.read().select(*dimension.line_columns).withColumns(unstreamed))
 
     def upsert_changes(batch: DataFrame, _label: str) -> None:
         held = null_safe_join(origins.read(), distinct_rows(batch, dimension.keys), dimension.keys, "semi")
-        rivals = union_by_name(with_constants(held, {"changed": False}), with_constants(batch, {"changed": True}))
-        winners = dedupe_by_key(rivals, dimension.keys, ["streamed", "arrival_time"])
-        changes = origins.stage(winners.where("changed").drop("changed"), "upsert")
+        winners = dedupe_by_key(stack_marked(batch, held, "changed"), dimension.keys, ["streamed", "arrival_time"])
+        changes = origins.stage_upsert(winners.where("changed").drop("changed"))
         members = dimension.complete(origins.read_versions(changes), load_date)
         if first_loaded := dimension.first_loaded:
             members = members.withColumn(first_loaded, F.coalesce(utc_date("arrival_time"), first_loaded))
@@ -91,5 +112,5 @@ def merge_members(
         # Committed last, so that a micro-batch that broke off finds the same changes when it is replayed.
         origins.commit(changes)
 
-    described = lines.selectExpr(*dimension.line_columns, "arrival_time", "true AS streamed")
+    described = with_constants(lines.select(*dimension.line_columns, "arrival_time"), {"streamed": True})
     return checkpoint.child("position").for_each_batch(described, upsert_changes)

@@ -13,16 +13,17 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.money import line_totals
 from starmart.operators.columns import union_by_name
 from starmart.operators.dimensions import Dimension
-from starmart.session import settings_for_now
-from starmart.sources.table import Table
+from starmart.quality.bronze import LINE_RULES
+from starmart.session import temporary_settings
+from starmart.sources.table import KeyedTable, Table
 from starmart.streaming.runner import Checkpoint
 
 DAILY_SALES_KEY = ("order_date", "market")
-KEYLESS = "order_id IS NULL OR order_date IS NULL OR customer_id IS NULL OR product_id IS NULL"
+MEMBER_KEY = ["dimension", "member"]
 
 
 def track_daily_sales(
-    lines: DataFrame, totals: Table, checkpoint: Checkpoint, state_partitions: int = 2
+    lines: DataFrame, totals: KeyedTable, checkpoint: Checkpoint, state_partitions: int = 2
 ) -> StreamingQuery:
     """Upsert each day's and market's totals as they change. ``totals`` has the keys ``DAILY_SALES_KEY``.
 
@@ -30,7 +31,7 @@ def track_daily_sales(
     partitions. With the session's number, thousands of them would each write files in every micro-batch.
     """
     changed = lines.groupBy(*DAILY_SALES_KEY).agg(*line_totals())
-    with settings_for_now(lines.sparkSession, {"spark.sql.shuffle.partitions": str(state_partitions)}):
+    with temporary_settings(lines.sparkSession, {"spark.sql.shuffle.partitions": str(state_partitions)}):
         return checkpoint.for_each_batch(changed, lambda rows, _label: totals.upsert(rows), "update")
 
 
@@ -39,24 +40,21 @@ def track_arrivals(lines: DataFrame, ledger: Table, checkpoint: Checkpoint) -> S
 
     def note(batch: DataFrame, label: str) -> None:
         counts = batch.groupBy(F.window("arrival_time", "1 hour"), "batch_id").agg(
-            F.expr("count(*) AS line_count"), F.expr("count_if(keyless) AS keyless_lines")
+            F.count("*").alias("line_count"), F.count_if("keyless").alias("keyless_lines")
         )
-        ledger.append(counts.selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)"), label)
+        ledger.append(counts, label)
 
-    arrivals = lines.dropna(subset="arrival_time").selectExpr("arrival_time", "batch_id", f"{KEYLESS} AS keyless")
-    return checkpoint.for_each_batch(arrivals, note)
+    keyless = F.expr(LINE_RULES["missing_key"])
+    return checkpoint.for_each_batch(lines.select("arrival_time", "batch_id", keyless.alias("keyless")), note)
 
 
 def hourly_arrivals(ledger: Table) -> DataFrame:
     """Lines, distinct batches and keyless lines in each UTC hour that :func:`track_arrivals` has noted."""
-    return (
-        ledger.read()
-        .groupBy("window_start", "window_end")
-        .agg(
-            F.expr("sum(line_count) AS line_count"),
-            F.expr("count(DISTINCT batch_id) AS batch_count"),
-            F.expr("sum(keyless_lines) AS keyless_lines"),
-        )
+    hours = ledger.read().groupBy(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"))
+    return hours.agg(
+        F.sum("line_count").alias("line_count"),
+        F.count_distinct("batch_id").alias("batch_count"),
+        F.sum("keyless_lines").alias("keyless_lines"),
     )
 
 
@@ -67,23 +65,22 @@ def track_unknown_members(
 
     Lines are counted by id before the join, so an id on most of the lines joins as one row.
     """
-    ids = {dimension.name: key for dimension in stored for (key,) in [dimension.keys]}
-    known = union_by_name(
-        *(rows.selectExpr(f"'{each.name}' AS dimension", f"{ids[each.name]} AS member") for each, rows in stored.items())
-    )
+    ids = {dimension: F.col(*dimension.keys).alias(dimension.name) for dimension in stored}
+    known = union_by_name(*(rows.unpivot([], [ids[dimension]], *MEMBER_KEY) for dimension, rows in stored.items()))
 
     def note(batch: DataFrame, label: str) -> None:
-        used = batch.groupBy("dimension", "member").agg(
-            F.expr("count(*) AS line_count"), F.expr("min(arrival_time) AS first_arrival")
+        used = (
+            batch.unpivot("arrival_time", None, *MEMBER_KEY)
+            .dropna(subset="member")
+            .groupBy(*MEMBER_KEY)
+            .agg(F.count("*").alias("line_count"), F.min("arrival_time").alias("first_arrival"))
         )
-        ledger.append(used.join(known, ["dimension", "member"], "anti"), label)
+        ledger.append(used.join(known, MEMBER_KEY, "anti"), label)
 
-    named = lines.selectExpr("arrival_time", *(f"{key} AS `{name}`" for name, key in ids.items()))
-    uses = named.unpivot("arrival_time", list(ids), "dimension", "member").dropna(subset="member")
-    return checkpoint.for_each_batch(uses, note)
+    return checkpoint.for_each_batch(lines.select("arrival_time", *ids.values()), note)
 
 
 def unknown_members(ledger: Table) -> DataFrame:
     """Each id that :func:`track_unknown_members` has noted, with its number of lines and its first arrival."""
-    members = ledger.read().groupBy("dimension", "member")
-    return members.agg(F.expr("sum(line_count) AS line_count"), F.expr("min(first_arrival) AS first_arrival"))
+    members = ledger.read().groupBy(*MEMBER_KEY)
+    return members.agg(F.sum("line_count").alias("line_count"), F.min("first_arrival").alias("first_arrival"))

@@ -1,7 +1,7 @@
 """The streaming jobs, run on a snapshot.
 
-Each job first gets what arrived before the earlier load date. It stops, the rest arrives, and it is started again
-from its checkpoint.
+Each job first gets what arrived before the snapshot's earlier load. It stops, the rest arrives, and it is started
+again from its checkpoint.
 """
 
 from collections.abc import Callable
@@ -10,50 +10,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.model import CUSTOMER, PRODUCT
+from starmart.operators.inspection import estimated_bytes
 from starmart.plans.publish import WAREHOUSE_FACT
-from starmart.schema import LINE_TYPES, ddl
-from starmart.sources.archive import restore_files, restored_folder
-from starmart.sources.monthly import MONTH, MonthlyTable
-from starmart.sources.scratch import scratch_path
-from starmart.sources.snapshot import EARLIER_LOAD_DATE, LOAD_DATE, Snapshot, before
-from starmart.sources.table import Table
+from starmart.schema import BATCH_KEY, LINE_TYPES, ddl
+from starmart.scratch import scratch_path
+from starmart.session import small_file_settings, temporary_settings
+from starmart.snapshot import LOAD_DATE, Snapshot, in_two_loads
+from starmart.sources.table import KeyedTable, Table
 from starmart.streaming import load, monitors
 from starmart.streaming.runner import Checkpoint, await_all, stream_lines
 
+# The digests of this much stored bronze make up one partition of the state.
+BYTES_PER_STATE_PARTITION = 2**30
+
 
 def _replay(lines: DataFrame, start: Callable[[DataFrame, Checkpoint], StreamingQuery]) -> None:
     """Deliver ``lines`` to a folder in two parts, and run the job over that folder after each."""
     spark = lines.sparkSession
     feed, checkpoint = scratch_path(spark, "feed"), Checkpoint(scratch_path(spark, "checkpoint"))
-    earlier = before("arrival_time", EARLIER_LOAD_DATE)
-    for arrived in (earlier, f"NOT {earlier}"):
-        lines.where(arrived).write.mode("append").parquet(feed)
-        start(stream_lines(spark, feed), checkpoint).awaitTermination()
+    for arrived in in_two_loads(lines, "arrival_time"):
+        arrived.write.mode("append").parquet(feed)
+        await_all([start(stream_lines(spark, feed), checkpoint)])
 
 
-def stream_ingest_bronze(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bronze table after every landed file has been ingested once, as it arrived."""
-    snapshot = Snapshot(spark, folder)
-    lake, archive = snapshot.empty_lake(), snapshot.landing_files()
-    landing = restored_folder(archive, lake.path("landing"))
-    earlier = before("modified_at", EARLIER_LOAD_DATE)
-    for arrived in (earlier, f"NOT {earlier}"):
-        restore_files(archive.where(arrived), landing.path)
-        await_all(load.ingest_stream(landing.stream(), lake, Checkpoint(lake.path("checkpoints", "ingest"))))
+    snapshot = Snapshot(spark, sf_dir)
+    lake, landing = snapshot.empty_lake(), snapshot.empty_landing_folder()
+    with temporary_settings(spark, small_file_settings(spark)):
+        for arrived in in_two_loads(snapshot.archive().files(), "modified_at"):
+            landing.restore(arrived)
+            await_all(load.ingest_stream(landing.stream(), lake, Checkpoint(lake.path("checkpoints", "ingest"))))
     return lake.bronze.read()
 
 
-def stream_publish_fact(spark: SparkSession, folder: str) -> DataFrame:
+def stream_publish_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fact table of a new warehouse after bronze has streamed into it."""
-    snapshot = Snapshot(spark, folder)
+    snapshot = Snapshot(spark, sf_dir)
     warehouse = snapshot.empty_warehouse()
-    _replay(snapshot.lines(), lambda lines, checkpoint: load.publish_facts(lines, warehouse, checkpoint))
+    _replay(
+        snapshot.lines().drop(*CUSTOMER.attributes, *PRODUCT.attributes),
+        lambda lines, checkpoint: load.publish_facts(lines, warehouse, checkpoint),
+    )
     return warehouse.read(WAREHOUSE_FACT)
 
 
-def stream_merge_customers(spark: SparkSession, folder: str) -> DataFrame:
+def stream_merge_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored customer dimension after the stream has added its new members."""
-    snapshot = Snapshot(spark, folder)
+    snapshot = Snapshot(spark, sf_dir)
     table = snapshot.empty_lake().gold[CUSTOMER.table]
     table.replace(snapshot.stored(CUSTOMER))
     _replay(
@@ -63,37 +67,40 @@ def stream_merge_customers(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
-def stream_dedupe_lines(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dedupe_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The order lines that the stream passes on: each distinct one once."""
-    output = MonthlyTable(spark, scratch_path(spark, "distinct-lines"), ddl(LINE_TYPES))
-    _replay(Snapshot(spark, folder).lines(), lambda lines, checkpoint: load.dedupe_lines(lines, output, checkpoint))
-    return output.read().drop(MONTH)
+    bronze, output = Snapshot(spark, sf_dir).lines(), scratch_path(spark, "distinct-lines")
+    partitions = max(spark.sparkContext.defaultParallelism, estimated_bytes(bronze) // BYTES_PER_STATE_PARTITION)
+    _replay(
+        bronze.select(*LINE_TYPES, "arrival_time"),
+        lambda lines, checkpoint: load.dedupe_lines(lines, output, checkpoint, partitions),
+    )
+    return spark.read.schema(ddl(LINE_TYPES)).parquet(output)
 
 
-def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored totals of each day and market at the end of the stream."""
-    totals = Table(spark, scratch_path(spark, "daily-sales"), monitors.DAILY_SALES_KEY)
+    totals = KeyedTable(spark, scratch_path(spark, "daily-sales"), monitors.DAILY_SALES_KEY)
     _replay(
-        Snapshot(spark, folder).lines().select(*totals.keys, "quantity", "sales", "profit", "arrival_time"),
+        Snapshot(spark, sf_dir).lines().select(*totals.keys, "quantity", "sales", "profit", "arrival_time"),
         lambda lines, checkpoint: monitors.track_daily_sales(lines, totals, checkpoint),
     )
     return totals.read()
 
 
-def stream_feed_monitor(spark: SparkSession, folder: str) -> DataFrame:
+def stream_feed_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many lines, batches and keyless lines the stream brought in each hour."""
     ledger = Table(spark, scratch_path(spark, "arrivals"))
-    watched = ["order_id", "order_date", "customer_id", "product_id", "batch_id", "arrival_time"]
     _replay(
-        Snapshot(spark, folder).lines().select(*watched),
+        Snapshot(spark, sf_dir).lines().select("order_id", "order_date", "customer_id", "product_id", *BATCH_KEY),
         lambda lines, checkpoint: monitors.track_arrivals(lines, ledger, checkpoint),
     )
     return monitors.hourly_arrivals(ledger)
 
 
-def stream_unknown_members(spark: SparkSession, folder: str) -> DataFrame:
+def stream_unknown_members(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The customers and products that the stream used and the stored dimensions do not know."""
-    snapshot = Snapshot(spark, folder)
+    snapshot = Snapshot(spark, sf_dir)
     stored = {dimension: snapshot.stored(dimension) for dimension in (CUSTOMER, PRODUCT)}
     ledger = Table(spark, scratch_path(spark, "unknown-members"))
     _replay(

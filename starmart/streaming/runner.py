@@ -6,17 +6,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from starmart.filesystem import join_path
 from starmart.schema import BRONZE_TYPES, ddl
-from starmart.sources.filesystem import join_path
-from starmart.sources.landing import ANY_FILE_AGE
+from starmart.sources.landing import file_stream_reader
 
 
 def stream_lines(spark: SparkSession, bronze_path: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The lines of a Parquet folder that only grows, such as the bronze table of the streaming ingest."""
-    reader = spark.readStream.schema(ddl(BRONZE_TYPES)).option("maxFileAge", ANY_FILE_AGE)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(bronze_path)
+    return file_stream_reader(spark, ddl(BRONZE_TYPES), max_files_per_batch).parquet(str(bronze_path))
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -45,7 +42,7 @@ class Checkpoint:
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return stream.writeStream.option("checkpointLocation", self.path).trigger(**trigger)
+        return stream.writeStream.option("checkpointLocation", str(self.path)).trigger(**trigger)
 
     def for_each_batch(
         self, stream: DataFrame, write: Callable[[DataFrame, str], None], output_mode: str = "append"

@@ -131,12 +131,23 @@ def extract_to_landing(result, snapshot):
     assert all(size <= 200 for size in Counter(result["file_name"].to_pylist()).values())
 
 
-@expectation
-def run_etl(result, snapshot):
-    lines = [line for file in accepted_files(snapshot) for line in file.texts()]
+def star_sizes(files: list[LandedFile]) -> list[tuple[str, int]]:
+    lines = [line for file in files for line in file.texts()]
     keys = {"CUSTOMER": ["customer_id"], "PRODUCT": ["product_id"], "ORDER": ["order_id"], "LOCATION": PLACE}
     sizes = [(f"DIM_{name}", len({tuple(map(line.get, key)) for line in lines})) for name, key in keys.items()]
-    assert_same_rows(result, [*sizes, ("DIM_DATE", 1826), ("FACT_SALES", len(lines))])
+    return [*sizes, ("DIM_DATE", 1826), ("FACT_SALES", len(lines))]
+
+
+@expectation
+def run_etl(result, snapshot):
+    assert_same_rows(result, star_sizes(accepted_files(snapshot)))
+
+
+@expectation
+def run_incremental_etl(result, snapshot):
+    files = accepted_files(snapshot)
+    loads = {date(2014, 1, 1): [f for f in files if f.modified_at < SECOND_LOAD_FROM], date(2016, 6, 1): files}
+    assert_same_rows(result, [(day, *size) for day, landed in loads.items() for size in star_sizes(landed)])
 
 
 @expectation
@@ -266,9 +277,8 @@ def shipping_cost_estimate(result, snapshot):
     if len(test := rows[rows.row_kind == "test"]):
         flat = f"SELECT sum(shipping_cost) / sum(sales) FROM {sold} WHERE known AND order_date < '2015-01-01'"
         ((rate,),) = rows_of(run_sql(flat, snapshot))
-        model_error, flat_error = (
-            np.sqrt(np.mean(np.log(cost / test.shipping_cost) ** 2)) for cost in (test.estimated_cost, rate * test.sales)
-        )
+        estimates = (test.estimated_cost, rate * test.sales)
+        model_error, flat_error = (np.sqrt(np.mean(np.log(cost / test.shipping_cost) ** 2)) for cost in estimates)
         assert model_error <= 0.75 * flat_error
 
 

@@ -43,6 +43,7 @@ MOMENTS = [
     "2012-02-29 00:00:00.1234567", "2012-02-29 00:00:00.", "2012-2-9", " 2012-02-29", "2012-02-29\n", "29/02/2012",
     "0000-01-01", "2012", "",
 ]
+LARGE_IDS = [2**63 - 1, 2**63, f"{2**53 + 1}.0"]
 FULL_HEADERS = (*LINE_HEADERS, *LINEAGE_TYPES)
 
 
@@ -50,7 +51,7 @@ def bronze_lines() -> list[dict]:
     changes = [
         *({"customer_id": text, "product_id": text, "order_id": text, "city": text} for text in TEXTS),
         *({"customer_name": text, "product_name": text, "region": text, "ship_mode": text} for text in TEXTS[1:]),
-        *({"product_id": f"BLANK-{i}", "product_name": name} for i, name in enumerate(["", "", "  ", "  ", None, None])),
+        *({"product_id": f"BLANK-{i}", "product_name": name} for i, name in enumerate(["", "  ", None] * 2)),
         *({"product_id": f"CHAIN-{i * 7 % 40}", "product_name": f"link {i + j}"} for i in range(40) for j in (0, 1)),
         *({"customer_id": "ASTRAL", "customer_name": name} for name in ("\U0001f600", "\uff5e", None)),
         *({"sales": x, "profit": x, "discount": x, "shipping_cost": x} for x in (nan, nan, inf, -inf, 0.0, -0.0, None)),
@@ -90,7 +91,7 @@ def landing_files() -> list[dict]:
         "texts.csv": csv_text(*({"order_id": text, "customer_id": text, "market": text} for text in TEXTS)),
         "numbers.csv": csv_text(*({"sales": x, "year": x, "batch_id": x} for x in NUMBERS), headers=FULL_HEADERS),
         "moments.csv": csv_text(*({"order_date": x, "arrival_time": x} for x in MOMENTS), headers=FULL_HEADERS),
-        "large_ids.csv": csv_text(*({"batch_id": x} for x in (2**63 - 1, 2**63, f"{2**53 + 1}.0")), headers=FULL_HEADERS),
+        "large_ids.csv": csv_text(*({"batch_id": x} for x in LARGE_IDS), headers=FULL_HEADERS),
         "crlf.csv": csv_text({}, {"market": "a\r\nb"}, line_end="\r\n"),
         "reversed.csv": csv_text({}, headers=["Extra, quoted", *(f"\t{name.upper()} " for name in LINE_HEADERS[::-1])]),
         "number_only.csv": csv_text({}, headers=[*LINE_HEADERS, "batch_id"]),

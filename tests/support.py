@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starmart.schema import BRONZE_TYPES, LINE_HEADERS, ddl, normalize_name
-from starmart.session import settings_for_now
+from starmart.session import temporary_settings
 
 LINE = {
     "order_id": "O-1",
@@ -87,7 +87,7 @@ def land(folder: Path, name: str, content: str, at: datetime | None = None) -> N
 
 def as_if_large(spark: SparkSession):
     """Make small inputs take the paths of large ones: nothing is broadcast, and shuffles keep all their partitions."""
-    return settings_for_now(
+    return temporary_settings(
         spark,
         {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"},
     )
