@@ -1,6 +1,8 @@
-"""Expressions over tuples of columns: ordering them, and hashing them to keys and digests."""
+"""Expressions over tuples of columns: testing and ordering them, and hashing them to keys and digests."""
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +10,11 @@ from pyspark.sql import functions as F
 from starmart.functions import ColumnOrName
 
 
+def present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, a filter on this reaches the Parquet scan."""
+    return reduce(operator.and_, map(F.isnotnull, names))
+
+
 def lowest(names: Sequence[str], where: Column | None = None) -> Column:
     """Aggregate: the lowest tuple of the columns among the rows that meet ``where``, as a struct with their names.
 

@@ -7,6 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.keys import present
 from starmart.operators.joins import lookup
 from starmart.operators.pairs import frequent_pairs
 from starmart.scratch import materialize
@@ -17,7 +18,8 @@ MIN_SUPPORT = Fraction(5, 1000)
 
 
 def _basket_items(lines: DataFrame, column: str) -> DataFrame:
-    return materialize(lines.select("order_id", column).toDF("basket", "item").dropna().distinct())
+    items = lines.select("order_id", column).toDF("basket", "item")
+    return materialize(items.where(present("basket", "item")).distinct())
 
 
 def _count_baskets(items: DataFrame) -> int:

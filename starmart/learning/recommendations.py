@@ -14,6 +14,7 @@ top n is found without scoring every product for every customer.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.keys import present
 from starmart.model import PRODUCT
 from starmart.operators.columns import stack_marked
 from starmart.operators.dedupe import distinct_rows
@@ -33,7 +34,7 @@ PURCHASE = ["customer_id", "product_id"]
 
 def recommend_products(lines: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` best products that each customer has not bought, with ``recommendation_rank`` and ``score``."""
-    sold = lines.dropna(subset=PURCHASE)
+    sold = lines.where(present(*PURCHASE))
     filed = PRODUCT.one_row_per_key(sold).select("product_id", "sub_category")
     purchases = materialize(lookup(distinct_rows(sold, PURCHASE), filed, PRODUCT.keys, keys_from=sold))
 

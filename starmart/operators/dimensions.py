@@ -12,6 +12,7 @@ from starmart.operators.columns import select_contract, stack_marked, union_by_n
 from starmart.operators.dedupe import aggregate_by_key, dedupe_by_key, distinct_rows
 from starmart.operators.joins import absent_from, lookup
 from starmart.operators.surrogate import assign_surrogate_keys
+from starmart.scratch import materialize
 
 
 @dataclass(frozen=True, eq=False)
@@ -73,7 +74,7 @@ def new_members(
     """A dimension row for each key in ``lines`` that ``stored`` lacks, with the key's lowest description."""
     members = dimension.one_row_per_key(lines)
     if stored is not None:
-        members = absent_from(members, stored, dimension.keys)
+        members = absent_from(materialize(members), stored, dimension.keys)
     return dimension.assign_keys(dimension.complete(members, load_date), stored)
 
 

@@ -2,16 +2,20 @@
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sketches merge in two levels, so that no task receives one from every input partition.
 MERGE_GROUPS = 256
 
 # With this many counters for each value that could be reported, a count is off by under a fifth of ``min_share``.
 COUNTERS_PER_VALUE = 16
 
 
+def merge_group() -> Column:
+    """An extra grouping key for merging sketches in two levels, so that no task gets one from every input split."""
+    return F.spark_partition_id() % MERGE_GROUPS
+
+
 def frequent_values(values: DataFrame, min_share: float) -> DataFrame:
     """For rows of ``name`` and ``value``, the values on at least ``min_share`` of their name's rows.
 
@@ -21,7 +25,7 @@ def frequent_values(values: DataFrame, min_share: float) -> DataFrame:
     most = ceil(1 / min_share)
     counters = most * COUNTERS_PER_VALUE
     return (
-        values.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        values.withColumn("merge_group", merge_group())
         .groupBy("name", "merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(value, {counters})").alias("sketch"), F.count("*").alias("row_count"))
         .groupBy("name")

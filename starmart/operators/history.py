@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key
+from starmart.functions.keys import present
 from starmart.operators.columns import stack_marked
 from starmart.operators.dedupe import dedupe_by_key, distinct_rows
 from starmart.operators.dimensions import Dimension
@@ -21,7 +22,7 @@ def dimension_history(dimension: Dimension, lines: DataFrame) -> DataFrame:
     holds from ``valid_from`` up to but not including ``valid_to``, which is null for the current version.
     """
     member_day = [*dimension.keys, "order_date"]
-    dated = lines.dropna(subset=member_day).select(*member_day, *dimension.attributes)
+    dated = lines.where(present(*member_day)).select(*member_day, *dimension.attributes)
     by_day = Window.partitionBy(*dimension.keys).orderBy("order_date")
     description = F.struct(*dimension.attributes)
     return (

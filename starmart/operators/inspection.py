@@ -31,11 +31,6 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return count_table(row_count=tables)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark's optimizer assumes for ``rows``, from the sizes of their files. This starts no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def preview(rows: DataFrame, n: int = SAMPLE_ROWS, order_by: Sequence[str] = ()) -> DataFrame:
     """Any ``n`` rows, or with ``order_by`` the first ``n``, nulls last. Neither sorts the table."""
     if order_by:

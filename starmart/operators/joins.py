@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frequent import frequent_values
-from starmart.operators.inspection import estimated_bytes
-from starmart.scratch import materialize
+from starmart.operators.sizing import is_broadcastable
 from starmart.session import shuffle_partitions
 
-HOT_KEY_SHARE = 0.002
-MAX_TASKS_PER_KEY = 4096
+# A hot key is spread over the session's shuffle partitions, but over no more than this many.
+MAX_SALTS = 4096
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -26,11 +25,13 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def absent_from(members: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``members``, one row per key, whose keys ``stored`` lacks.
 
-    An anti join would shuffle all of ``stored`` however few the members are. Narrowing it to their keys first lets
-    Spark broadcast those keys, if they are few enough, and only scan it.
+    An anti join shuffles all of a large ``stored`` however few the members are. If their keys can be broadcast, it
+    is first narrowed to those, which takes only a scan.
     """
-    members = materialize(members)
-    return null_safe_join(members, null_safe_join(stored.select(*keys), members, keys, "semi"), keys, "anti")
+    known = stored.select(*keys)
+    if not is_broadcastable(known) and is_broadcastable(members.select(*keys)):
+        known = null_safe_join(known, members, keys, "semi")
+    return null_safe_join(members, known, keys, "anti")
 
 
 def lookup(
@@ -44,24 +45,21 @@ def lookup(
     """
     if is_broadcastable(keyed) or is_broadcastable(rows):
         return null_safe_join(rows, keyed, keys, how)
-    is_hot = hot_key_condition(rows if keys_from is None else keys_from, keys)
+    salts = min(shuffle_partitions(rows.sparkSession), MAX_SALTS)
+    # A key is hot if it alone makes up half of a task's fair share.
+    is_hot = hot_key_condition(rows if keys_from is None else keys_from, keys, min_share=0.5 / salts)
     if is_hot is None:
         return null_safe_join(rows, keyed, keys, how)
-    tasks = F.when(is_hot, min(shuffle_partitions(rows.sparkSession), MAX_TASKS_PER_KEY)).otherwise(1)
-    # Salting by input partition spreads identical rows too, and a task that is run again salts as it did before.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % tasks)
-    copied = keyed.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+    # Unlike a random salt, this one is the same when a task is run again. The partition spreads identical rows.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    copied = keyed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return null_safe_join(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the at most ``1 / HOT_KEY_SHARE`` hot keys of ``rows``; None if there are none."""
+def hot_key_condition(rows: DataFrame, keys: Sequence[str], min_share: float) -> Column | None:
+    """A condition that holds for the at most ``1 / min_share`` keys on that share of ``rows``, if there are any."""
     fingerprint = F.xxhash64(*(F.col(key).cast("string") for key in keys))
     fingerprints = rows.select(F.lit("key"), fingerprint).toDF("name", "value")
-    hot = [row.value for row in frequent_values(fingerprints, HOT_KEY_SHARE).collect()]
+    hot = [row.value for row in frequent_values(fingerprints, min_share).collect()]
     return fingerprint.isin(hot) if hot else None
-
-
-def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether the size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -7,6 +7,7 @@ from starmart.operators import columns, dedupe, inspection
 from starmart.operators.dimensions import derive_dimension, with_surrogate_key
 from starmart.operators.history import dimension_history, with_version
 from starmart.operators.records import bronze_lines
+from starmart.operators.sizing import spread_if_small
 from starmart.schema import BATCH_KEY, FACT_SOURCES, LINE_COLUMNS, MEASURE_TYPES
 from starmart.snapshot import LOAD_DATE, Snapshot
 
@@ -31,7 +32,7 @@ def parse_temporal(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stamp_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The batches that each landed file's lines belong to, for tracing a fact back to its file."""
-    lines = bronze_lines(Snapshot(spark, sf_dir).archive().files())
+    lines = bronze_lines(spread_if_small(Snapshot(spark, sf_dir).archive().files()))
     return lines.groupBy("file_name", *BATCH_KEY).count().withColumnRenamed("count", "line_count")
 
 

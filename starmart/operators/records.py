@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.csv_text import header_names, split_fields, split_records
 from starmart.operators.columns import parse_text
-from starmart.schema import BATCH_KEY, BRONZE_TYPES, LINE_COLUMNS
+from starmart.schema import BATCH_KEY, BRONZE_TYPES, INGESTED_TYPES, LINE_COLUMNS
 
 
 def _with_header(files: DataFrame) -> DataFrame:
@@ -36,9 +36,10 @@ def check_headers(files: DataFrame) -> DataFrame:
 
 def rejections(checked: DataFrame) -> DataFrame:
     """``file_name``, ``modified_at`` and ``reason`` for each file that :func:`check_headers` did not accept."""
+    missing = F.regexp_replace("missing_columns", ",", ", ")
     faults = F.concat_ws(
         "; ",
-        F.when(F.col("missing_columns") != "", F.concat(F.lit("missing columns: "), "missing_columns")),
+        F.when(missing != "", F.concat(F.lit("missing columns: "), missing)),
         F.when(F.col("has_repeats"), "repeated column names"),
     )
     reason = F.when(F.col("column_count") == 0, "no header").otherwise(faults)
@@ -86,4 +87,4 @@ def stamp_batch(records: DataFrame) -> DataFrame:
 
 def bronze_lines(files: DataFrame) -> DataFrame:
     """The typed lines of the accepted files, each with its batch and ``file_name``. Unreadable values are null."""
-    return stamp_batch(parse_text(read_records(files), BRONZE_TYPES)).select(*BRONZE_TYPES, "file_name")
+    return stamp_batch(parse_text(read_records(files), BRONZE_TYPES)).select(*INGESTED_TYPES)

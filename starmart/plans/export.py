@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.columns import coerce_numeric, select_contract, with_constants
+from starmart.operators.sizing import spread_if_small
 from starmart.schema import LINE_COLUMNS, LINE_HEADERS, MEASURE_TYPES
 from starmart.sources.extract import RECORDS_PER_FILE, export_batches, read_extract
 
@@ -27,7 +28,7 @@ def land_extract(
     Each record is labelled with ``customer_group`` and with ``sent_at``, by default now. An export that lacks
     columns stops the job before anything is written. No landed file is ever replaced.
     """
-    lines = clean_extract(read_extract(spark, extract_path)).toDF(*LINE_HEADERS)
+    lines = clean_extract(spread_if_small(read_extract(spark, extract_path))).toDF(*LINE_HEADERS)
     labels = {
         "simulated_customer_group": customer_group,
         "event_time": f"{sent_at or datetime.now(UTC):%Y-%m-%d %H:%M:%S}",

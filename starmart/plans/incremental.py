@@ -84,7 +84,8 @@ def publish_increment(lake: Lake, warehouse: Warehouse) -> None:
         name, members = dimension.table.upper(), lake.gold[dimension.table].read()
         published = warehouse.stored_rows(name, members)
         if published is not None:
-            wanted = materialize(absent_from(distinct_rows(unsent, dimension.keys), published, dimension.keys))
+            used = materialize(distinct_rows(unsent, dimension.keys))
+            wanted = materialize(absent_from(used, published, dimension.keys))
             members = null_safe_join(members, wanted, dimension.keys, "semi")
         warehouse.append(name, members)
 

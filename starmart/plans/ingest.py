@@ -11,7 +11,8 @@ from starmart.operators.columns import parse_text, with_constants
 from starmart.operators.inspection import sample_text
 from starmart.operators.records import bronze_lines, check_headers, read_records, rejections
 from starmart.operators.running import number_rows
-from starmart.schema import BRONZE_TYPES, ddl
+from starmart.operators.sizing import spread_if_small
+from starmart.schema import BRONZE_TYPES, INGESTED_TYPES, ddl
 from starmart.scratch import materialize
 from starmart.session import run_concurrently, small_file_settings, temporary_settings
 from starmart.sources.lake import Lake
@@ -46,7 +47,10 @@ def ingest_bronze(landing: Landing, lake: Lake) -> IngestReport:
         files = landing.files()
         record_count, _ = run_concurrently(
             lake.spark,
-            [lambda: lake.bronze.replace_unless_empty(bronze_lines(files)), lambda: _report_rejected(files, lake)],
+            [
+                lambda: lake.bronze.replace_unless_empty(bronze_lines(spread_if_small(files))),
+                lambda: _report_rejected(files, lake),
+            ],
         )
     bronze = lake.bronze.read()
     report = IngestReport(record_count, bronze.schema, sample_text(bronze), lake.rejected_files.read())
@@ -67,21 +71,23 @@ def ingest_new_files(landing: Landing, lake: Lake) -> None:
     are stored in ``lake.ingested_files`` before the lines are written, so a load that broke off is finished with
     the same numbers. A rejected file is looked at again only when it has been replaced.
     """
-    load_no, batch_no = _last_load(lake)
-    if load_no:
-        _append_load(landing, lake, load_no)
-
-    files = _open_files(landing, _unseen_files(landing, lake))
-    if files is None:
-        return
-    checked = materialize(check_headers(files))
-    run_concurrently(
-        lake.spark,
-        [
-            lambda: lake.rejected_files.append(rejections(checked)),
-            lambda: _start_load(landing, lake, checked.where("accepted"), load_no + 1, batch_no + 1),
-        ],
-    )
+    with temporary_settings(lake.spark, small_file_settings(lake.spark)):
+        files = landing.files()
+        load_no, batch_no = _last_load(lake)
+        if load_no:
+            _append_load(files, lake, load_no)
+
+        unseen = _open_files(files, _unseen_files(files, lake))
+        if unseen is None:
+            return
+        checked = materialize(check_headers(unseen))
+        run_concurrently(
+            lake.spark,
+            [
+                lambda: lake.rejected_files.append(rejections(checked)),
+                lambda: _start_load(files, lake, checked.where("accepted"), load_no + 1, batch_no + 1),
+            ],
+        )
 
 
 def ingested_record_counts(lake: Lake) -> DataFrame:
@@ -102,9 +108,9 @@ def _last_load(lake: Lake) -> tuple[int, int]:
     return 0, 0
 
 
-def _unseen_files(landing: Landing, lake: Lake) -> DataFrame:
+def _unseen_files(files: DataFrame, lake: Lake) -> DataFrame:
     """``file_name`` and ``landed_at`` of the files that have been neither ingested nor rejected. None is opened."""
-    unseen = landing.files()
+    unseen = files
     if (ingested := lake.ingested_files.read_if_exists()) is not None:
         unseen = unseen.join(ingested, "file_name", "anti")
     if (rejected := lake.rejected_files.read_if_exists()) is not None:
@@ -112,28 +118,28 @@ def _unseen_files(landing: Landing, lake: Lake) -> DataFrame:
     return unseen.select("file_name", F.col("modified_at").alias("landed_at"))
 
 
-def _open_files(landing: Landing, wanted: DataFrame) -> DataFrame | None:
+def _open_files(files: DataFrame, wanted: DataFrame) -> DataFrame | None:
     """The rows of ``wanted`` with their files' content, or None if there are none. Older files are not opened."""
     (oldest,) = wanted.agg(F.unix_micros(F.min("landed_at"))).first()
     if oldest is None:
         return None
-    return landing.files().where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest))).join(wanted, "file_name")
+    return files.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest))).join(wanted, "file_name")
 
 
-def _start_load(landing: Landing, lake: Lake, accepted: DataFrame, load_no: int, first_batch_no: int) -> None:
+def _start_load(files: DataFrame, lake: Lake, accepted: DataFrame, load_no: int, first_batch_no: int) -> None:
     if accepted.isEmpty():
         return
     numbered = number_rows(accepted.select("file_name", "landed_at"), ["file_name"], "batch_no", first_batch_no)
     lake.ingested_files.append(with_constants(numbered, {"load_no": load_no}).select(*INGESTED_FILE_TYPES))
-    _append_load(landing, lake, load_no)
+    _append_load(files, lake, load_no)
 
 
-def _append_load(landing: Landing, lake: Lake, load_no: int) -> None:
+def _append_load(files: DataFrame, lake: Lake, load_no: int) -> None:
     """Write the lines of a numbered load, unless bronze has them."""
     label = f"load-{load_no}"
     if label in lake.bronze.labels():
         return
-    files = _open_files(landing, lake.ingested_files.read().where(F.col("load_no") == load_no))
-    stamped = read_records(files).withColumns({"batch_id": F.col("batch_no"), "arrival_time": F.col("landed_at")})
-    lake.bronze.append(parse_text(stamped, BRONZE_TYPES).select(*BRONZE_TYPES, "file_name"), label)
-    log.info("appended load %d from %s", load_no, landing.path)
+    numbered = _open_files(spread_if_small(files), lake.ingested_files.read().where(F.col("load_no") == load_no))
+    stamped = read_records(numbered).withColumns({"batch_id": F.col("batch_no"), "arrival_time": F.col("landed_at")})
+    lake.bronze.append(parse_text(stamped, BRONZE_TYPES).select(*INGESTED_TYPES), label)
+    log.info("appended load %d to %s", load_no, lake.bronze.path)

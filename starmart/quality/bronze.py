@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_key, utc_date
-from starmart.functions.keys import row_digest
+from starmart.functions.keys import present, row_digest
 from starmart.functions.money import ratio, sum_or_zero
 from starmart.functions.spelling import plain_spelling
 from starmart.operators.inspection import describe_schema
@@ -69,7 +69,7 @@ def late_arrivals(lines: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> D
     """
     lag, count = F.col("lag"), F.col("count")
     return (
-        lines.dropna(subset=["order_date", "arrival_time"])
+        lines.where(present("order_date", "arrival_time"))
         .withColumn("arrival_date", utc_date("arrival_time"))
         .withColumns({"arrival_month": month_key("arrival_date"), "lag": F.datediff("arrival_date", "order_date")})
         .groupBy("market", "arrival_month", "lag")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.parsing import parse_as, to_number
 from starmart.operators.records import read_records
 from starmart.operators.repeats import later_copies
+from starmart.operators.sizing import spread_if_small
 from starmart.schema import MEASURE_TYPES, PARSED_TYPES
 
 
@@ -44,7 +45,7 @@ def faulty_records(files: DataFrame) -> DataFrame:
     )
     ragged = F.array(fault("field_count", F.lit(None).cast("string")))
     faults = F.when(F.col("field_count") == F.col("column_count"), F.array(*unreadable)).otherwise(ragged)
-    records = read_records(files, list(PARSED_TYPES))
+    records = read_records(spread_if_small(files), list(PARSED_TYPES))
     return records.select("file_name", "record_no", F.inline(faults), "record").dropna(subset="fault")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_key
+from starmart.functions.keys import present
 from starmart.functions.money import from_cents, total_amount, total_cents
 from starmart.operators.running import with_preceding
 from starmart.scratch import materialize
@@ -51,7 +52,7 @@ def rfm_scores(lines: DataFrame, as_of: date) -> DataFrame:
 def running_sales(lines: DataFrame) -> DataFrame:
     """Each customer's purchases in time order, with the days since the previous one and their sales so far."""
     purchase = ["customer_id", "order_date", "order_id"]
-    purchases = lines.dropna(subset=purchase).groupBy(*purchase).agg(total_cents("sales").alias("cents"))
+    purchases = lines.where(present(*purchase)).groupBy(*purchase).agg(total_cents("sales").alias("cents"))
     return with_preceding(
         purchases,
         order_by=["order_date", "order_id"],
@@ -75,7 +76,7 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
     Both windows see one row per month, so the calendar bounds them.
     """
     return (
-        lines.dropna(subset=["customer_id", "order_date"])
+        lines.where(present("customer_id", "order_date"))
         .select("customer_id", F.trunc("order_date", "month").alias("month"))
         .distinct()
         .withColumn("first_month", F.min("month").over(Window.partitionBy("customer_id")))

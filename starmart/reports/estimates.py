@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.keys import key_text
+from starmart.functions.keys import key_text, present
 from starmart.functions.money import sum_or_zero, total_amount
 from starmart.model import LOCATION
 from starmart.operators.columns import union_by_name
-from starmart.operators.frequent import frequent_values
+from starmart.operators.frequent import frequent_values, merge_group
 
 # A sketch of 2 ** 15 buckets counts with a standard error of 0.6%.
 SKETCH_BITS = 15
@@ -33,16 +33,15 @@ def dimension_sizes(lines: DataFrame) -> DataFrame:
         "order_count": F.col("order_id"),
         "location_count": key_text(LOCATION.keys),
     }
-    months = lines.groupBy(F.trunc("order_date", "month").alias("month")).agg(
-        F.count("*").alias("line_count"), *(_sketch(member).alias(name) for name, member in members.items())
+    sketches = (
+        lines.withColumn("merge_group", merge_group())
+        .groupBy(F.trunc("order_date", "month").alias("month"), "merge_group")
+        .agg(F.count("*").alias("line_count"), *(_sketch(member).alias(name) for name, member in members.items()))
     )
+    merged = [sum_or_zero("line_count").alias("line_count"), *(F.hll_union_agg(name).alias(name) for name in members)]
     period = F.coalesce(F.date_format("month", "yyyy-MM"), F.lit("undated"))
-    whole = months.agg(
-        F.lit("all").alias("period"),
-        sum_or_zero("line_count").alias("line_count"),
-        *(F.hll_union_agg(name).alias(name) for name in members),
-    )
-    periods = union_by_name(months.select(period.alias("period"), "line_count", *members), whole)
+    months = sketches.groupBy(period.alias("period")).agg(*merged)
+    periods = union_by_name(months, months.agg(F.lit("all").alias("period"), *merged))
     return periods.withColumns({name: F.hll_sketch_estimate(name) for name in members})
 
 
@@ -53,7 +52,7 @@ def _sketch(member: Column) -> Column:
 
 def order_value_quantiles(lines: DataFrame) -> DataFrame:
     """Each market's number of orders, with the median and upper quantiles of their value."""
-    orders = lines.dropna(subset="order_id").groupBy("market", "order_id").agg(total_amount("sales").alias("value"))
+    orders = lines.where(present("order_id")).groupBy("market", "order_id").agg(total_amount("sales").alias("value"))
     quantiles = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return orders.groupBy("market").agg(
         F.count("*").alias("order_count"), *(quantiles[i].alias(name) for i, name in enumerate(QUANTILES))

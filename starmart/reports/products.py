@@ -6,6 +6,7 @@ from math import ceil
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.keys import present
 from starmart.functions.money import from_cents, total_amount, total_cents
 from starmart.operators.running import with_preceding
 from starmart.scratch import materialize
@@ -19,7 +20,7 @@ def top_products(lines: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` best-selling products of each market and year. Each task passes on only its own best ``n``."""
     best_first = Window.partitionBy("market", "order_year").orderBy(F.desc("sales_amount"), "product_id")
     return (
-        lines.dropna(subset=["product_id", "order_date"])
+        lines.where(present("product_id", "order_date"))
         .groupBy("market", F.year("order_date").alias("order_year"), "product_id")
         .agg(total_amount("sales").alias("sales_amount"), total_amount("profit").alias("profit_amount"))
         .withColumn("sales_rank", F.row_number().over(best_first))
@@ -30,7 +31,7 @@ def top_products(lines: DataFrame, n: int = 10) -> DataFrame:
 
 def abc_classes(lines: DataFrame) -> DataFrame:
     """All products with positive sales, ranked, with their cumulative share of sales and the class that it gives."""
-    sold = lines.dropna(subset="product_id").groupBy("product_id").agg(total_cents("sales").alias("cents"))
+    sold = lines.where(present("product_id")).groupBy("product_id").agg(total_cents("sales").alias("cents"))
     products = materialize(sold.where("cents > 0"))
     total = products.agg(F.sum("cents")).first()[0] or 1
 

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_key
+from starmart.functions.keys import present
 from starmart.functions.money import from_cents, is_finite, line_totals, ratio, total_amount, total_cents
 
 
 def monthly_sales(lines: DataFrame) -> DataFrame:
     """``sales_cents`` for each ``market`` and ``order_month`` that has dated lines."""
-    months = lines.dropna(subset="order_date").groupBy("market", month_key("order_date").alias("order_month"))
+    months = lines.where(present("order_date")).groupBy("market", month_key("order_date").alias("order_month"))
     return months.agg(total_cents("sales").alias("sales_cents"))
 
 
@@ -43,7 +44,7 @@ def discount_profit(lines: DataFrame) -> DataFrame:
 def order_totals(lines: DataFrame) -> DataFrame:
     """One row for each order, with its totals and how many products and ship modes it has."""
     return (
-        lines.dropna(subset="order_id")
+        lines.where(present("order_id"))
         .groupBy("order_id")
         .agg(
             F.min("order_date").alias("order_date"),

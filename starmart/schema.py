@@ -67,6 +67,9 @@ FILE_TYPES = {"file_name": "string", "modified_at": "timestamp", "content": "str
 
 BRONZE_TYPES = LINE_TYPES | LINEAGE_TYPES
 
+# The ingest jobs also note which file each line came from.
+INGESTED_TYPES = BRONZE_TYPES | {"file_name": "string"}
+
 # Senders reuse numbers, so a batch is identified by its number and its arrival together.
 BATCH_KEY = ("batch_id", "arrival_time")
 

@@ -41,7 +41,7 @@ def small_file_settings(spark: SparkSession) -> dict[str, str]:
     listing_tasks = max(spark.sparkContext.defaultParallelism, MIN_LISTING_TASKS)
     settings = {
         # At the usual 4 MB, a task would take only 32 files and write a tiny Parquet file.
-        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.files.openCostInBytes": "32k",
         # By default a stream starts one task for each new file, just to learn its size.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
     }

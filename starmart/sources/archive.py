@@ -70,9 +70,14 @@ class RestoredFolder(LandingFolder):
                     filesystem.move(unfinished, f"{root}/{name.as_py()}")
                 yield batch.select(["name"])
 
-        name = F.concat_ws(SEPARATOR, F.unix_micros("modified_at"), F.url_encode("file_name"))
+        encoded = F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A"))
+        name = F.concat_ws(SEPARATOR, F.unix_micros("modified_at"), encoded)
         files.select(name.alias("name"), "content").mapInArrow(write_files, "name string").count()
 
+    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
+        """Each file once. Encoded names hold no glob characters, so no repeats need to be dropped."""
+        return self._raw_stream(max_files_per_batch)
+
     def _describe(self, listed: DataFrame) -> DataFrame:
         arrival, name = (F.substring_index("file_name", SEPARATOR, end) for end in (1, -1))
         original = {"file_name": F.url_decode(name), "modified_at": F.timestamp_micros(arrival.cast("bigint"))}

@@ -47,7 +47,14 @@ class LandingFolder:
         return self._describe(self.spark.read.format("binaryFile").load(str(self.path)))
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The same columns as a stream, in which each file appears once."""
+        """The same columns as a stream, in which each file appears once.
+
+        One name with a glob character, such as ``sales[1].csv``, makes Spark's file source deliver all other files
+        of its micro-batch twice. Repeated names are therefore dropped.
+        """
+        return self._raw_stream(max_files_per_batch).dropDuplicates(["file_name"])
+
+    def _raw_stream(self, max_files_per_batch: int | None) -> DataFrame:
         reader = file_stream_reader(self.spark, BINARY_FILE_SCHEMA, max_files_per_batch)
         return self._describe(reader.format("binaryFile").load(str(self.path)))
 

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.money import line_totals
 from starmart.operators.columns import union_by_name
 from starmart.operators.dimensions import Dimension
+from starmart.operators.joins import absent_from
 from starmart.quality.bronze import LINE_RULES
 from starmart.session import temporary_settings
 from starmart.sources.table import KeyedTable, Table
@@ -75,7 +76,7 @@ def track_unknown_members(
             .groupBy(*MEMBER_KEY)
             .agg(F.count("*").alias("line_count"), F.min("arrival_time").alias("first_arrival"))
         )
-        ledger.append(used.join(known, MEMBER_KEY, "anti"), label)
+        ledger.append(absent_from(used, known, MEMBER_KEY), label)
 
     return checkpoint.for_each_batch(lines.select("arrival_time", *ids.values()), note)
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.model import CUSTOMER, PRODUCT
-from starmart.operators.inspection import estimated_bytes
+from starmart.operators.sizing import estimated_bytes
 from starmart.plans.publish import WAREHOUSE_FACT
-from starmart.schema import BATCH_KEY, LINE_TYPES, ddl
+from starmart.schema import BATCH_KEY, INGESTED_TYPES, LINE_TYPES, ddl
 from starmart.scratch import scratch_path
 from starmart.session import small_file_settings, temporary_settings
 from starmart.snapshot import LOAD_DATE, Snapshot, in_two_loads
@@ -41,7 +41,7 @@ def stream_ingest_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
         for arrived in in_two_loads(snapshot.archive().files(), "modified_at"):
             landing.restore(arrived)
             await_all(load.ingest_stream(landing.stream(), lake, Checkpoint(lake.path("checkpoints", "ingest"))))
-    return lake.bronze.read()
+    return spark.read.schema(ddl(INGESTED_TYPES)).parquet(lake.bronze.path)
 
 
 def stream_publish_fact(spark: SparkSession, sf_dir: str) -> DataFrame:

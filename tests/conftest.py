@@ -1,5 +1,4 @@
 import os
-import sys
 import time
 from pathlib import Path
 
@@ -7,6 +6,7 @@ import pytest
 
 from starmart.session import start_session
 from starmart.sources.lake import Lake
+from starmart.sources.landing import LandingFolder
 from starmart.sources.warehouse import FolderWarehouse
 
 pytest.register_assert_rewrite("tests.expectations", "tests.support")
@@ -21,11 +21,10 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # The tests run many tiny jobs, for which compiling code and spawning chmod are most of the work.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-                " -Djdk.lang.Process.launchMechanism=" + ("VFORK" if sys.platform == "linux" else "POSIX_SPAWN")
-            ),
+            # The tests run many tiny jobs, for which compiling code is most of the work.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            "spark.sql.codegen.cache.maxEntries": "4000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -44,6 +43,12 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def landing(spark, tmp_path) -> LandingFolder:
+    (tmp_path / "landing").mkdir()
+    return LandingFolder(spark, str(tmp_path / "landing"))
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, tmp_path / "lake")

@@ -28,6 +28,10 @@ TEXTS = [
     'back\\"slash\\',
     "two\nlines",
     "two\r\nlines",
+    "lone\rreturn",
+    "\n",
+    "\ufeffmarked",
+    "next\u0085line\u2028",
     "#hash",
     "nul\x00inside",
     "null",
@@ -41,7 +45,7 @@ MOMENTS = [
     "2012-02-29", "2012-02-29 23:59:59", "2012-02-29 00:00:00.123456", "2013-03-10 02:30:00", "1969-12-31 23:59:59.5",
     "2013-02-29 00:00:00", "2012-02-29 24:00:00", "2012-02-29 10:11:60", "2012-02-29 10:11", "2012-02-29T10:11:12",
     "2012-02-29 00:00:00.1234567", "2012-02-29 00:00:00.", "2012-2-9", " 2012-02-29", "2012-02-29\n", "29/02/2012",
-    "0000-01-01", "2012", "",
+    "0000-01-01", "0001-01-02", "1582-10-10 01:02:03", "9999-12-30", "2012", "",
 ]
 LARGE_IDS = [2**63 - 1, 2**63, f"{2**53 + 1}.0"]
 FULL_HEADERS = (*LINE_HEADERS, *LINEAGE_TYPES)
@@ -103,6 +107,7 @@ def landing_files() -> list[dict]:
         "empty_again.csv": "",
         "blank.csv": "\n\n",
         "_hidden ../odd:name%20.txt": csv_text({}),
+        "caf\u00e9@[1]*+{a,b}?.csv": csv_text({}),
         "numbered.csv": numbered,
     }
     landed = datetime(2013, 5, 6, 7, 8, 9, 123456)

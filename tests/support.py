@@ -4,18 +4,24 @@ import csv
 import io
 import math
 import os
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starmart.schema import BRONZE_TYPES, LINE_HEADERS, ddl, normalize_name
 from starmart.session import temporary_settings
+from starmart.sources.landing import LandingFolder
 
 LINE = {
     "order_id": "O-1",
@@ -77,12 +83,42 @@ def csv_record(fields: Iterable) -> str:
     return text.getvalue().removesuffix("\r\n")
 
 
-def land(folder: Path, name: str, content: str, at: datetime | None = None) -> None:
+def land(landing: LandingFolder, name: str, content: str, at: datetime | None = None) -> None:
     """Put a file into a landing folder, as having arrived at the UTC time ``at``."""
-    folder.mkdir(exist_ok=True)
-    (folder / name).write_bytes(content.encode())
+    path = Path(landing.path, name)
+    path.write_bytes(content.encode())
     if at:
-        os.utime(folder / name, (at.replace(tzinfo=UTC).timestamp(),) * 2)
+        os.utime(path, (at.replace(tzinfo=UTC).timestamp(),) * 2)
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """Rows that fail in the tasks that compute them, when a write has already begun."""
+    return rows.where("assert_true(spark_partition_id() < 0, 'planned failure') IS NULL")
+
+
+@contextmanager
+def outage(target: object, method: str) -> Iterator[None]:
+    """Make a method fail for the length of a block, which must end with that failure."""
+    with patch.object(target, method, side_effect=OSError("planned outage")):
+        with pytest.raises(Exception, match="planned outage"):
+            yield
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of all rows that the fullest partition holds."""
+    sizes = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(sizes.values()) / sizes.total()
 
 
 def as_if_large(spark: SparkSession):
