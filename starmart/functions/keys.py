@@ -43,5 +43,5 @@ def hashed_key(text: ColumnOrName, attempt: int = 0) -> Column:
 def row_digest(types: Mapping[str, str]) -> Column:
     """The SHA-256 of the columns in ``types``, to shuffle or store in their place. Numbers count by value."""
     # Adding zero turns -0.0 into 0.0.
-    values = ((F.col(name) + 0.0).alias(name) if kind == "double" else name for name, kind in types.items())
-    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+    values = (F.col(name) + 0.0 if kind == "double" else F.col(name) for name, kind in types.items())
+    return F.unhex(F.sha2(F.to_json(F.array(*(value.cast("string") for value in values))), 256))

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-# Below this much input per core, whole files and row groups are too few to keep all cores busy.
-SMALL_BYTES_PER_CORE = 32 * 2**20
+# Spark cuts no smaller splits than this by default, so less input per core leaves some cores idle.
+SMALL_BYTES_PER_CORE = 4 * 2**20
 
 # Less input than this is not worth a task and an output file of its own.
 MIN_BYTES_PER_TASK = 256 * 2**10
@@ -19,8 +19,8 @@ def is_broadcastable(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
+def spread_if_small(rows: DataFrame, bytes_per_core: int = SMALL_BYTES_PER_CORE) -> DataFrame:
     """Deal a small input out to the cores, ahead of work that costs far more than moving it. A large one stays put."""
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // MIN_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * SMALL_BYTES_PER_CORE else rows
+    return rows.repartition(tasks) if tasks > 1 and size < cores * bytes_per_core else rows

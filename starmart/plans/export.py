@@ -9,6 +9,9 @@ from starmart.operators.sizing import spread_if_small
 from starmart.schema import LINE_COLUMNS, LINE_HEADERS, MEASURE_TYPES
 from starmart.sources.extract import RECORDS_PER_FILE, export_batches, read_extract
 
+# An export of a few parts is read by a few tasks, and writing its many small files takes far longer than reading it.
+SMALL_EXPORT_BYTES_PER_CORE = 256 * 2**20
+
 
 def clean_extract(extract: DataFrame) -> DataFrame:
     """The line columns of an export, with its measures as numbers. A junk or missing measure becomes 0."""
@@ -28,7 +31,8 @@ def land_extract(
     Each record is labelled with ``customer_group`` and with ``sent_at``, by default now. An export that lacks
     columns stops the job before anything is written. No landed file is ever replaced.
     """
-    lines = clean_extract(spread_if_small(read_extract(spark, extract_path))).toDF(*LINE_HEADERS)
+    extract = spread_if_small(read_extract(spark, extract_path), SMALL_EXPORT_BYTES_PER_CORE)
+    lines = clean_extract(extract).toDF(*LINE_HEADERS)
     labels = {
         "simulated_customer_group": customer_group,
         "event_time": f"{sent_at or datetime.now(UTC):%Y-%m-%d %H:%M:%S}",

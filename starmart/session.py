@@ -14,6 +14,15 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+STARTUP_DEFAULTS = {
+    "spark.app.name": "starmart",
+    "spark.ui.enabled": "false",
+    # Every stream runs in a session of its own, and isolated sessions do not share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the call site of each column operation makes building a wide plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike INT96, this encoding has statistics, so filters on arrival time skip row groups.
@@ -28,9 +37,8 @@ MIN_LISTING_TASKS = 16
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with this module's defaults, except where ``settings`` or ``spark-submit`` say otherwise."""
-    startup = {"spark.app.name": "starmart", "spark.ui.enabled": "false", **(settings or {})}
-    spark = SparkSession.builder.config(map=startup).getOrCreate()
+    """A session with this module's defaults. ``settings`` override all of them, and ``spark-submit`` the SQL ones."""
+    spark = SparkSession.builder.config(map={**STARTUP_DEFAULTS, **(settings or {})}).getOrCreate()
     for key, value in (unless_set(spark, SQL_DEFAULTS) | small_file_settings(spark)).items():
         spark.conf.set(key, value)
     return spark

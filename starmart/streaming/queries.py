@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.model import CUSTOMER, PRODUCT
-from starmart.operators.sizing import estimated_bytes
+from starmart.operators.sizing import estimated_bytes, spread_if_small
 from starmart.plans.publish import WAREHOUSE_FACT
 from starmart.schema import BATCH_KEY, INGESTED_TYPES, LINE_TYPES, ddl
 from starmart.scratch import scratch_path
@@ -29,7 +29,7 @@ def _replay(lines: DataFrame, start: Callable[[DataFrame, Checkpoint], Streaming
     spark = lines.sparkSession
     feed, checkpoint = scratch_path(spark, "feed"), Checkpoint(scratch_path(spark, "checkpoint"))
     for arrived in in_two_loads(lines, "arrival_time"):
-        arrived.write.mode("append").parquet(feed)
+        spread_if_small(arrived).write.mode("append").parquet(feed)
         await_all([start(stream_lines(spark, feed), checkpoint)])
 
 

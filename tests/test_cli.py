@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from starmart.catalog import snapshot_queries
 from starmart.cli import COMMANDS, build_parser, main
 from starmart.plans.publish import WAREHOUSE_FACT
 from starmart.sources.table import Table
@@ -68,6 +69,7 @@ def test_publishing_needs_exactly_one_target(targets):
         build_parser().parse_args(["publish", "--lake=lake", *targets])
 
 
-def test_the_readme_names_every_command():
+def test_the_readme_names_every_command_and_query():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    assert [job.__name__ for job in COMMANDS if f"`{job.__name__.replace('_', '-')}`" not in readme] == []
+    names = [*(job.__name__.replace("_", "-") for job in COMMANDS), *snapshot_queries()]
+    assert [name for name in names if f"`{name}`" not in readme] == []
