@@ -21,7 +21,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, location = _resolve(spark, folder)
     if not filesystem.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+    # The paths come over as one text, since asking the JVM for each would take minutes in a large folder.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(location))
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

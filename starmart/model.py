@@ -41,6 +41,9 @@ KEY_COLUMNS = tuple(key for dimension in DIMENSIONS for key in dimension.keys)
 CALENDAR_TABLE = "dim_date"
 FACT_TABLE = "fact_sales"
 
+# The warehouse has the gold tables' names in upper case.
+WAREHOUSE_FACT = FACT_TABLE.upper()
+
 # The columns by which facts refer to each of the five dimension tables.
 TABLE_KEYS = {CALENDAR_TABLE: ("date_key",)} | {dimension.table: dimension.keys for dimension in DIMENSIONS}
 STAR_TABLES = (*TABLE_KEYS, FACT_TABLE)

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.keys import salt
 from starmart.operators.frequent import frequent_values
 from starmart.operators.sizing import is_broadcastable
 from starmart.session import shuffle_partitions
@@ -50,9 +51,7 @@ def lookup(
     is_hot = hot_key_condition(rows if keys_from is None else keys_from, keys, min_share=0.5 / salts)
     if is_hot is None:
         return null_safe_join(rows, keyed, keys, how)
-    # Unlike a random salt, this one is the same when a task is run again. The partition spreads identical rows.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    salted = rows.withColumn("_salt", F.when(is_hot, salt(rows.columns, F.lit(salts))).otherwise(0))
     copied = keyed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return null_safe_join(salted, copied, [*keys, "_salt"], how).drop("_salt")
 

@@ -11,14 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.model import CALENDAR_TABLE, DIMENSIONS, FACT_TABLE, fact_sales
+from starmart.model import CALENDAR_TABLE, DIMENSIONS, FACT_TABLE, WAREHOUSE_FACT, fact_sales
 from starmart.operators.calendar import dim_date
 from starmart.operators.dedupe import distinct_rows
 from starmart.operators.dimensions import Dimension, new_members
 from starmart.operators.inspection import row_counts
 from starmart.operators.joins import absent_from, null_safe_join
 from starmart.plans.ingest import ingest_new_files
-from starmart.plans.publish import WAREHOUSE_FACT, unpublished_facts, warehouse_tables
+from starmart.plans.publish import unpublished_facts, warehouse_tables
 from starmart.plans.star import extend_calendar
 from starmart.schema import BRONZE_TYPES, ddl
 from starmart.scratch import materialize

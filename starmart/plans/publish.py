@@ -1,4 +1,4 @@
-"""From the gold star to the warehouse, whose tables have the gold tables' names in upper case."""
+"""From the gold star to the warehouse."""
 
 import logging
 from functools import partial
@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.model import FACT_TABLE, STAR_TABLES
+from starmart.model import FACT_TABLE, STAR_TABLES, WAREHOUSE_FACT
 from starmart.operators.batches import Recheck, missing_rows
 from starmart.operators.columns import match_columns, union_by_name
 from starmart.operators.dedupe import distinct_rows
@@ -21,8 +21,6 @@ from starmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-WAREHOUSE_FACT = FACT_TABLE.upper()
-
 
 def publish_star(lake: Lake, warehouse: Warehouse, complete_batches: bool = False) -> DataFrame:
     """Replace the warehouse's five dimensions, and then append the facts that it lacks.

@@ -1,50 +1,39 @@
-"""The batch jobs, run on a snapshot. Each lays out the state that its job starts from and returns what it left."""
+"""The batch jobs, rehearsed on a snapshot. Each returns what its job left behind."""
 
-from collections.abc import Mapping
-from contextlib import suppress
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import model
 from starmart.functions.money import total_amount
-from starmart.model import CALENDAR_TABLE, CUSTOMER, FACT_TABLE, LOCATION, ORDER, PRODUCT
+from starmart.model import CALENDAR_TABLE, CUSTOMER, FACT_TABLE, LOCATION, ORDER, PRODUCT, WAREHOUSE_FACT
 from starmart.operators.calendar import dim_date
 from starmart.operators.columns import parse_text, union_by_name
 from starmart.operators.dimensions import Dimension
 from starmart.operators.joins import null_safe_join
 from starmart.operators.records import read_records
 from starmart.plans import etl, export, incremental, ingest, publish, repairs, star
-from starmart.plans.publish import WAREHOUSE_FACT
 from starmart.schema import BATCH_KEY, LINE_COLUMNS, MEASURE_TYPES
-from starmart.session import run_concurrently
-from starmart.snapshot import EARLIER_LOAD_TIME, LOAD_DATE, LOAD_TIME, Snapshot, arrived_before, in_two_loads
+from starmart.scratch import scratch_path
+from starmart.snapshot import EARLIER_LOAD_TIME, LOAD_DATE, LOAD_TIME, Snapshot, in_two_loads
 from starmart.sources.extract import write_extract
 from starmart.sources.lake import Lake
 from starmart.sources.landing import LandingFolder
 from starmart.sources.monthly import MONTH, MonthlyFacts
-from starmart.sources.table import Table
 from starmart.sources.warehouse import FolderWarehouse
 
 # The monthly fact table is refreshed with what has arrived since this moment.
 LAST_QUARTER_START = datetime(2015, 10, 1, tzinfo=UTC)
 
 
-def _fill(spark: SparkSession, tables: Mapping[Table, DataFrame]) -> None:
-    run_concurrently(spark, (partial(table.replace, rows) for table, rows in tables.items()))
-
-
 def extract_to_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records in the landing folder after the raw export has been cleaned and sent there in small files."""
-    snapshot = Snapshot(spark, sf_dir)
-    lake = snapshot.empty_lake()
-    write_extract(snapshot.extract(), lake.path("export"))
-    export.land_extract(spark, lake.path("export"), lake.path("landing"), LOAD_TIME)
+    csv_export, landing = scratch_path(spark, "export"), LandingFolder(spark, scratch_path(spark, "landing"))
+    write_extract(Snapshot(spark, sf_dir).extract(), csv_export)
+    export.land_extract(spark, csv_export, landing.path, LOAD_TIME)
     columns = [*LINE_COLUMNS, "event_time"]
-    landed = read_records(LandingFolder(spark, lake.path("landing")).files(), columns)
-    return parse_text(landed, MEASURE_TYPES).selectExpr("file_name", *columns)
+    return parse_text(read_records(landing.files(), columns), MEASURE_TYPES).select("file_name", *columns)
 
 
 def ingest_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -66,21 +55,19 @@ def ingest_new_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def build_star(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The facts of a first load, joined back to the five dimensions that were written with them."""
-    return model.join_star(star.build_star(Snapshot(spark, sf_dir).lake_over_bronze(), LOAD_DATE).after)
+    report = star.build_star(Snapshot(spark, sf_dir).lake(with_dimensions=False), LOAD_DATE)
+    return model.join_star(report.after)
 
 
 def refresh_star(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How each gold table changes when bronze is loaded on top of the stored dimensions."""
-    snapshot = Snapshot(spark, sf_dir)
-    lake = snapshot.lake_over_bronze()
-    _fill(spark, {lake.gold[name]: rows for name, rows in snapshot.stored_dimensions().items()})
-    return star.build_star(lake, LOAD_DATE).changes()
+    return star.build_star(Snapshot(spark, sf_dir).lake(), LOAD_DATE).changes()
 
 
 def fact_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The gold fact table, rebuilt from bronze."""
     snapshot = Snapshot(spark, sf_dir)
-    table = snapshot.empty_lake().gold[FACT_TABLE]
+    table = snapshot.lake().gold[FACT_TABLE]
     table.replace(model.fact_sales(snapshot.lines()))
     return table.read()
 
@@ -88,20 +75,14 @@ def fact_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
 def extend_dim_date(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The standard calendar after it has been widened to every year that has an order."""
     snapshot = Snapshot(spark, sf_dir)
-    calendar = snapshot.empty_lake().gold[CALENDAR_TABLE]
+    calendar = snapshot.lake().gold[CALENDAR_TABLE]
     calendar.write_if_absent(dim_date(spark))
     star.extend_calendar(calendar, snapshot.lines())
     return calendar.read()
 
 
-def _stored_dimension(snapshot: Snapshot, dimension: Dimension) -> Table:
-    table = snapshot.empty_lake().gold[dimension.table]
-    table.replace(snapshot.stored(dimension))
-    return table
-
-
 def _merged(snapshot: Snapshot, dimension: Dimension) -> DataFrame:
-    table = _stored_dimension(snapshot, dimension)
+    table = snapshot.lake().gold[dimension.table]
     star.load_dimension(dimension, table, snapshot.lines(), LOAD_DATE)
     return table.read()
 
@@ -129,51 +110,37 @@ def merge_dim_order(spark: SparkSession, sf_dir: str) -> DataFrame:
 def upsert_products_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The product dimension after each product has taken its newest description, with what that changed."""
     snapshot = Snapshot(spark, sf_dir)
-    return repairs.upsert_dimension(PRODUCT, _stored_dimension(snapshot, PRODUCT), snapshot.lines())
+    return repairs.upsert_dimension(PRODUCT, snapshot.lake().gold[PRODUCT.table], snapshot.lines())
 
 
 def refresh_fact_months(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each month of a fact table that is stored by order month, before and after the latest arrivals are loaded."""
-    snapshot = Snapshot(spark, sf_dir)
-    table = MonthlyFacts(spark, snapshot.empty_lake().path("gold", "fact_sales_by_month"))
-    for facts in in_two_loads(model.fact_sales(snapshot.lines()), "arrival_time", LAST_QUARTER_START):
-        table.add_missing(facts)
-    earlier = arrived_before("arrival_time", LAST_QUARTER_START)
-    return (
-        table.read()
-        .groupBy(MONTH)
-        .agg(
-            F.count_if(earlier).alias("rows_before"),
-            F.count("*").alias("rows_after"),
-            F.bool_or(~earlier).alias("touched"),
-            total_amount("sales_amount").alias("sales_amount"),
-        )
-    )
+    facts = model.fact_sales(Snapshot(spark, sf_dir).lines())
+    history, latest = in_two_loads(facts, "arrival_time", LAST_QUARTER_START)
+    table = MonthlyFacts(spark, scratch_path(spark, "facts-by-month"))
+    table.add_missing(history)
+    # Reading lists a table's files at once, so this frame does not see the second load.
+    before = table.read().groupBy(MONTH).agg(F.count("*").alias("rows_before"))
+    table.add_missing(latest)
+    sales = total_amount("sales_amount").alias("sales_amount")
+    after = table.read().groupBy(MONTH).agg(F.count("*").alias("rows_after"), sales)
+    months = null_safe_join(after, before, [MONTH]).fillna({"rows_before": 0})
+    return months.selectExpr(MONTH, "rows_before", "rows_after", "rows_after > rows_before AS touched", "sales_amount")
 
 
 def publish_star(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows held, sent and stored for each table when the gold layer is published to the existing warehouse."""
     snapshot = Snapshot(spark, sf_dir)
-    lake, warehouse = snapshot.empty_lake(), snapshot.empty_warehouse()
-    gold = snapshot.stored_dimensions() | {
-        CALENDAR_TABLE: dim_date(spark),
-        FACT_TABLE: model.fact_sales(snapshot.lines()),
-    }
-    tables = {lake.gold[name]: rows for name, rows in gold.items()}
-    _fill(spark, tables | {warehouse.table(WAREHOUSE_FACT): snapshot.warehouse_facts()})
-    return publish.publish_star(lake, warehouse)
-
-
-def _existing_warehouse(snapshot: Snapshot) -> FolderWarehouse:
-    warehouse = snapshot.empty_warehouse()
-    warehouse.replace(WAREHOUSE_FACT, snapshot.warehouse_facts())
-    return warehouse
+    lake = snapshot.lake()
+    lake.gold[CALENDAR_TABLE].write_if_absent(dim_date(spark))
+    lake.gold[FACT_TABLE].replace(model.fact_sales(snapshot.lines()))
+    return publish.publish_star(lake, snapshot.warehouse())
 
 
 def publish_fact_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The warehouse's fact table after all facts of bronze have been appended, whether it had them or not."""
     snapshot = Snapshot(spark, sf_dir)
-    warehouse = _existing_warehouse(snapshot)
+    warehouse = snapshot.warehouse()
     warehouse.append(WAREHOUSE_FACT, model.fact_sales(snapshot.lines()))
     return warehouse.read(WAREHOUSE_FACT)
 
@@ -181,8 +148,8 @@ def publish_fact_append(spark: SparkSession, sf_dir: str) -> DataFrame:
 def republish_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The warehouse's fact table after every batch that bronze holds has been replaced from there."""
     snapshot = Snapshot(spark, sf_dir)
-    warehouse = _existing_warehouse(snapshot)
-    publish.republish_batches(model.fact_sales(snapshot.lines()), warehouse, snapshot.empty_lake())
+    warehouse = snapshot.warehouse()
+    publish.republish_batches(model.fact_sales(snapshot.lines()), warehouse, snapshot.lake())
     return warehouse.read(WAREHOUSE_FACT)
 
 
@@ -204,15 +171,15 @@ def run_incremental_etl(spark: SparkSession, sf_dir: str) -> DataFrame:
     return union_by_name(*counts)
 
 
-class PlannedOutage(RuntimeError):
+class _PlannedOutage(RuntimeError):
     """The failure that a restart drill brings about."""
 
 
 class _WarehouseWithOutage(FolderWarehouse):
-    """Takes the dimensions, and goes down when the facts are sent."""
+    """Takes the dimensions, and goes down when the facts are about to be sent."""
 
     def stored_rows(self, name: str, like: DataFrame) -> DataFrame:
-        raise PlannedOutage(f"{name} is unreachable")
+        raise _PlannedOutage(f"{name} is unreachable")
 
 
 def resume_etl(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -223,15 +190,17 @@ def resume_etl(spark: SparkSession, sf_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, sf_dir)
     lake, warehouse = snapshot.empty_lake(), snapshot.empty_warehouse()
     etl.run_etl(snapshot.archive(as_of=EARLIER_LOAD_TIME), lake, warehouse, EARLIER_LOAD_TIME.date())
-    with suppress(PlannedOutage):
+    try:
         etl.run_etl(snapshot.archive(), lake, _WarehouseWithOutage(spark, warehouse.root), LOAD_DATE)
-    etl.resume_etl(snapshot.archive(), Lake(spark, lake.root), warehouse)
+    except _PlannedOutage:
+        lake, warehouse = Lake(spark, lake.root), FolderWarehouse(spark, warehouse.root)
+        etl.resume_etl(snapshot.archive(), lake, warehouse)
+    else:
+        raise RuntimeError("the second run was meant to stop before it published the facts")
 
-    customers = warehouse.read(CUSTOMER.table.upper())
-    fact_counts = warehouse.read(WAREHOUSE_FACT).groupBy("customer_id").count()
-    return null_safe_join(customers, fact_counts, CUSTOMER.keys).selectExpr(
-        "customer_id", "created_date", "coalesce(count, 0) AS fact_rows"
-    )
+    customers = warehouse.read(CUSTOMER.table.upper()).select("customer_id", "created_date")
+    fact_counts = warehouse.read(WAREHOUSE_FACT).groupBy("customer_id").agg(F.count("*").alias("fact_rows"))
+    return null_safe_join(customers, fact_counts, CUSTOMER.keys).fillna({"fact_rows": 0})
 
 
 def dedupe_resent_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -250,6 +219,4 @@ def backfill_batch_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repair_location_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored places after those that shared a surrogate key have been given their own."""
-    snapshot = Snapshot(spark, sf_dir)
-    repaired = snapshot.empty_lake().gold[LOCATION.table]
-    return repairs.repair_surrogate_keys(LOCATION, snapshot.stored(LOCATION), repaired)
+    return repairs.repair_surrogate_keys(LOCATION, Snapshot(spark, sf_dir).lake().gold[LOCATION.table])

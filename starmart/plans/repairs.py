@@ -45,12 +45,13 @@ def backfill_batch_ids(lines: DataFrame, repaired: Table) -> int:
     return first_new
 
 
-def repair_surrogate_keys(dimension: Dimension, stored: DataFrame, repaired: Table) -> DataFrame:
-    """Write ``stored`` to ``repaired`` with one row for each member and one member for each surrogate key.
+def repair_surrogate_keys(dimension: Dimension, table: Table) -> DataFrame:
+    """Rewrite a stored dimension with one row for each member and one member for each surrogate key.
 
-    Of the members that share a key, the one with the lowest natural key keeps it. The others get keys that
-    ``stored`` never used. Returns the new rows with ``old_key`` and ``rekeyed``, for updating what refers to them.
+    Of the members that share a key, the one with the lowest natural key keeps it. The others get keys that no stored
+    row has. Returns the new rows with ``old_key`` and ``rekeyed``, for updating what refers to them.
     """
+    stored = table.read()
     members = dedupe_by_key(stored, dimension.keys).withColumnRenamed(dimension.surrogate, "old_key")
     keepers = dedupe_by_key(members, ["old_key"], order_by=dimension.keys)
     others = null_safe_join(members, keepers, dimension.keys, "anti")
@@ -59,5 +60,5 @@ def repair_surrogate_keys(dimension: Dimension, stored: DataFrame, repaired: Tab
     )
     rekeyed = F.col(dimension.surrogate) != F.col("old_key")
     result = materialize(keyed.select(*dimension.types, "old_key", rekeyed.alias("rekeyed")))
-    repaired.replace(result.select(*dimension.types))
+    table.replace(result.select(*dimension.types))
     return result

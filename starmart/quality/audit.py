@@ -4,9 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from starmart.model import DIMENSIONS, FACT_TABLE, KEY_COLUMNS
+from starmart.model import DIMENSIONS, FACT_TABLE, KEY_COLUMNS, WAREHOUSE_FACT
 from starmart.operators.inspection import row_counts
-from starmart.plans.publish import WAREHOUSE_FACT
 from starmart.quality import bronze, landing, star
 from starmart.sources.lake import Lake
 from starmart.sources.landing import Landing

@@ -6,11 +6,11 @@ never change it: a job that writes gets a new lake and warehouse in the shared s
 
 from datetime import UTC, date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.filesystem import join_path
-from starmart.model import DIMENSIONS
+from starmart.model import DIMENSIONS, WAREHOUSE_FACT
 from starmart.operators.dimensions import Dimension
 from starmart.schema import BRONZE_TYPES, FACT_TYPES, ddl
 from starmart.scratch import scratch_path
@@ -28,15 +28,12 @@ EARLIER_LOAD_TIME = datetime(2014, 1, 1, tzinfo=UTC)
 # The first day after the last full year of orders.
 YEAR_END = date(2016, 1, 1)
 
-
-def arrived_before(column: str, moment: datetime) -> Column:
-    """Whether the time in ``column`` is before ``moment``, or unknown."""
-    return F.isnull(column) | (F.col(column) < moment)
+STORED_TABLES = {dimension: f"stored_{dimension.name}s" for dimension in DIMENSIONS}
 
 
 def in_two_loads(rows: DataFrame, column: str, moment: datetime = EARLIER_LOAD_TIME) -> tuple[DataFrame, DataFrame]:
-    """The rows that had arrived before ``moment``, and all the others."""
-    earlier = arrived_before(column, moment)
+    """The rows whose time in ``column`` is before ``moment`` or unknown, and all the others."""
+    earlier = F.isnull(column) | (F.col(column) < moment)
     return rows.where(earlier), rows.where(~earlier)
 
 
@@ -69,7 +66,7 @@ class Snapshot:
 
     def stored(self, dimension: Dimension) -> DataFrame:
         """A dimension as earlier loads left it. Keys may repeat."""
-        return self.read(f"stored_{dimension.name}s", ddl(dimension.types))
+        return self.read(STORED_TABLES[dimension], ddl(dimension.types))
 
     def stored_dimensions(self) -> dict[str, DataFrame]:
         """The four stored dimensions by table name."""
@@ -91,9 +88,15 @@ class Snapshot:
     def empty_lake(self) -> Lake:
         return Lake(self.spark, scratch_path(self.spark, "lake"))
 
-    def lake_over_bronze(self) -> Lake:
-        """A new lake that reads the snapshot's bronze table where it lies."""
-        return Lake(self.spark, scratch_path(self.spark, "lake"), self.path("bronze_lines"))
+    def lake(self, with_dimensions: bool = True) -> Lake:
+        """A new lake that starts with the snapshot's bronze table and stored dimensions, without copying them."""
+        seeds = {dimension.table: self.path(name) for dimension, name in STORED_TABLES.items() if with_dimensions}
+        return Lake(self.spark, scratch_path(self.spark, "lake"), self.path("bronze_lines"), seeds)
 
     def empty_warehouse(self) -> FolderWarehouse:
         return FolderWarehouse(self.spark, scratch_path(self.spark, "warehouse"))
+
+    def warehouse(self) -> FolderWarehouse:
+        """A new warehouse that starts with the snapshot's fact table, without copying it."""
+        seeds = {WAREHOUSE_FACT: self.path("warehouse_fact")}
+        return FolderWarehouse(self.spark, scratch_path(self.spark, "warehouse"), seeds)

@@ -1,27 +1,30 @@
 """The layout of a lake: which table lies where below its root."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.filesystem import join_path
-from starmart.model import CALENDAR_TABLE, DIMENSIONS, FACT_TABLE, conform_lines
+from starmart.model import STAR_TABLES, TABLE_KEYS, conform_lines
 from starmart.sources.table import KeyedTable, Table
 
 
 class Lake:
-    """The bronze and gold tables below ``root``. ``bronze_path`` names a bronze table that is kept elsewhere."""
+    """The bronze and gold tables below ``root``.
+
+    ``bronze_path`` names a bronze table that is kept elsewhere, and ``seeds`` the Parquet that gold tables start as.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, bronze_path: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, bronze_path: str | None = None, seeds: Mapping[str, str] | None = None
+    ):
         self.spark = spark
         self.root = str(root)
         self.bronze = Table(spark, bronze_path or self.path("bronze", "lines"))
         self.ingested_files = Table(spark, self.path("bronze", "ingested_files"))
         self.rejected_files = Table(spark, self.path("bronze", "rejected_files"))
         self.quarantine = Table(spark, self.path("bronze", "quarantine"))
-        self.gold: dict[str, Table] = {
-            CALENDAR_TABLE: Table(spark, self.path("gold", CALENDAR_TABLE)),
-            **{each.table: KeyedTable(spark, self.path("gold", each.table), each.keys) for each in DIMENSIONS},
-            FACT_TABLE: Table(spark, self.path("gold", FACT_TABLE)),
-        }
+        self.gold = {name: self._gold_table(name, (seeds or {}).get(name)) for name in STAR_TABLES}
 
     def path(self, *names: str) -> str:
         return join_path(self.root, *names)
@@ -34,3 +37,8 @@ class Lake:
         """The folders of all replaced table versions. The library deletes none of them."""
         tables = [self.bronze, self.ingested_files, self.rejected_files, self.quarantine, *self.gold.values()]
         return [folder for table in tables for folder in table.superseded()]
+
+    def _gold_table(self, name: str, seed: str | None) -> Table:
+        if name in TABLE_KEYS:
+            return KeyedTable(self.spark, self.path("gold", name), TABLE_KEYS[name], seed)
+        return Table(self.spark, self.path("gold", name), seed=seed)

@@ -1,13 +1,17 @@
 """A fact table with one folder per order month, for loads that must not touch the rest of history."""
 
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.filesystem import list_names
+from starmart.functions.keys import salt
 from starmart.operators.batches import Recheck, missing_rows
 from starmart.schema import FACT_TYPES, ddl
+from starmart.session import shuffle_partitions
 
 MONTH = "order_month"
 
@@ -27,6 +31,11 @@ class MonthlyFacts:
         reader = self.spark.read.schema(ddl(FACT_TYPES | {MONTH: "int"}))
         return reader.parquet(self.path) if self.exists() else reader.parquet()
 
+    def read_months(self, months: Collection[int | None]) -> DataFrame:
+        """The facts of some months, with None for the undated ones. Other months' files are not opened."""
+        dated = F.col(MONTH).isin(list(months))
+        return self.read().where((dated | F.isnull(MONTH)) if None in months else dated)
+
     def add_missing(self, facts: DataFrame) -> None:
         """Append those of ``facts`` that the table lacks, counting copies: stored once and given twice adds one.
 
@@ -34,13 +43,19 @@ class MonthlyFacts:
         completed by repeating it.
         """
         facts = facts.withColumn(MONTH, F.floor(F.col("date_key") / 100).cast("int"))
+        month_sizes = dict(facts.groupBy(MONTH).count().collect())
         if self.exists():
-            facts, _ = missing_rows(facts, self._months_of(facts), Recheck.ALL)
-        # The rebalance gives a small month one file and splits a month that is too large for one task.
-        facts.hint("rebalance", MONTH).write.mode("append").partitionBy(MONTH).parquet(self.path)
-
-    def _months_of(self, facts: DataFrame) -> DataFrame:
-        """The stored facts of the months that occur in ``facts``. Other months' files are not opened."""
-        months = [month for (month,) in facts.select(MONTH).distinct().collect()]
-        touched = F.col(MONTH).isin(months)
-        return self.read().where((touched | F.isnull(MONTH)) if None in months else touched)
+            facts, _ = missing_rows(facts, self.read_months(month_sizes), Recheck.ALL)
+        _cluster_by_month(facts, month_sizes).write.mode("append").partitionBy(MONTH).parquet(self.path)
+
+
+def _cluster_by_month(facts: DataFrame, month_sizes: Mapping[int | None, int]) -> DataFrame:
+    """Send a small month to one task, so that it gets one file, and cut a large one into even slices."""
+    fair_share = sum(month_sizes.values()) / shuffle_partitions(facts.sparkSession)
+    slices = (
+        F.when(F.col(MONTH).eqNullSafe(month), ceil(size / fair_share))
+        for month, size in month_sizes.items()
+        if size > fair_share
+    )
+    sliced = facts.withColumn("_slice", salt(facts.columns, F.coalesce(*slices, F.lit(1))))
+    return sliced.repartition(MONTH, "_slice").drop("_slice")

@@ -27,7 +27,7 @@ def read_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def read_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bronze as the star build reads it from another writer's table: with checked names, and dates and times typed."""
-    return Snapshot(spark, sf_dir).lake_over_bronze().lines()
+    return Snapshot(spark, sf_dir).lake().lines()
 
 
 def archive_landing(spark: SparkSession, sf_dir: str) -> DataFrame:

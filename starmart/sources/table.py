@@ -27,7 +27,7 @@ MAX_PENDING_UPSERTS = 16
 
 @dataclass(frozen=True)
 class Version:
-    """One write to a table. Parquet files that lie directly in the table's folder count as version 0."""
+    """One write to a table. Its seed, or Parquet files that lie directly in its folder, count as version 0."""
 
     folder: str = ""
     number: int = 0
@@ -40,12 +40,16 @@ class Version:
 
 
 class Table:
-    """A Parquet table at ``path``. Without a ``schema``, it is read with the one stored in its files."""
+    """A Parquet table at ``path``. Without a ``schema``, it is read with the one stored in its files.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+    ``seed`` names plain Parquet elsewhere that the table starts as. It is neither copied nor changed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, seed: str | None = None):
         self.spark = spark
         self.path = str(path)
         self.schema = schema
+        self.seed = seed
         self._written_schemas: dict[Version, StructType] = {}
 
     def exists(self) -> bool:
@@ -129,11 +133,11 @@ class Table:
         return self.read_versions(*versions)
 
     def _location(self, version: Version) -> str:
-        return join_path(self.path, version.folder) if version.folder else self.path
+        return join_path(self.path, version.folder) if version.folder else self.seed or self.path
 
     def _history(self) -> list[Version]:
         names = set(list_names(self.spark, self.path))
-        history = set()
+        history = {Version()} if self.seed else set()
         for name in names:
             if match := VERSION_FOLDER.fullmatch(name.removeprefix("_").removesuffix(".done")):
                 version = Version(match[0], int(match["number"]), match["kind"], match["label"])
@@ -152,8 +156,8 @@ class Table:
 class KeyedTable(Table):
     """A table that also takes upserts, so that a stream can change a few members without rewriting all of them."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], seed: str | None = None):
+        super().__init__(spark, path, seed=seed)
         self.keys = tuple(keys)
 
     def stage_upsert(self, rows: DataFrame) -> Version:

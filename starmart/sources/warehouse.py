@@ -42,17 +42,18 @@ class Warehouse(ABC):
 
 
 class FolderWarehouse(Warehouse):
-    """Parquet tables below one folder."""
+    """Parquet tables below one folder. ``seeds`` names the Parquet elsewhere that tables start as."""
 
     versioned = True
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, seeds: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = str(root)
+        self.seeds = dict(seeds or {})
         self._tables: dict[str, Table] = {}
 
     def table(self, name: str) -> Table:
-        return self._tables.setdefault(name, Table(self.spark, join_path(self.root, name)))
+        return self._tables.setdefault(name, Table(self.spark, join_path(self.root, name), seed=self.seeds.get(name)))
 
     def read(self, name: str) -> DataFrame:
         return normalize_columns(self.table(name).read())

@@ -10,13 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.dates import utc_date
 from starmart.functions.keys import row_digest
-from starmart.model import fact_sales
+from starmart.model import WAREHOUSE_FACT, fact_sales
 from starmart.operators.columns import stack_marked, with_constants
 from starmart.operators.dedupe import dedupe_by_key, distinct_rows
 from starmart.operators.dimensions import Dimension
 from starmart.operators.joins import null_safe_join
 from starmart.operators.records import bronze_lines, check_headers, rejections
-from starmart.plans.publish import WAREHOUSE_FACT
 from starmart.schema import LINE_TYPES, ddl
 from starmart.session import shuffle_partitions, temporary_settings, unless_set
 from starmart.sources.lake import Lake

@@ -9,9 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.model import CUSTOMER, PRODUCT
+from starmart.model import CUSTOMER, PRODUCT, WAREHOUSE_FACT
 from starmart.operators.sizing import estimated_bytes, spread_if_small
-from starmart.plans.publish import WAREHOUSE_FACT
 from starmart.schema import BATCH_KEY, INGESTED_TYPES, LINE_TYPES, ddl
 from starmart.scratch import scratch_path
 from starmart.session import small_file_settings, temporary_settings
@@ -58,8 +57,7 @@ def stream_publish_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_merge_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored customer dimension after the stream has added its new members."""
     snapshot = Snapshot(spark, sf_dir)
-    table = snapshot.empty_lake().gold[CUSTOMER.table]
-    table.replace(snapshot.stored(CUSTOMER))
+    table = snapshot.lake().gold[CUSTOMER.table]
     _replay(
         snapshot.lines().select(*CUSTOMER.line_columns, "arrival_time"),
         lambda lines, checkpoint: load.merge_members(CUSTOMER, lines, table, checkpoint, LOAD_DATE),

@@ -7,7 +7,7 @@ import pytest
 
 from starmart.catalog import snapshot_queries
 from starmart.cli import COMMANDS, build_parser, main
-from starmart.plans.publish import WAREHOUSE_FACT
+from starmart.model import WAREHOUSE_FACT
 from starmart.sources.table import Table
 from tests.support import csv_text, land, rows_of
 

@@ -4,10 +4,10 @@ from datetime import date, datetime
 
 import pytest
 
-from starmart.model import CUSTOMER, FACT_TABLE
+from starmart.model import CUSTOMER, FACT_TABLE, WAREHOUSE_FACT
 from starmart.plans.etl import resume_etl, run_etl
 from starmart.plans.incremental import extend_star, run_incremental_etl
-from starmart.plans.publish import WAREHOUSE_FACT, warehouse_tables
+from starmart.plans.publish import warehouse_tables
 from starmart.schema import LINE_HEADERS, LINEAGE_TYPES
 from starmart.sources.lake import Lake
 from starmart.sources.landing import LandingFolder

@@ -4,9 +4,9 @@ from uuid import uuid4
 
 import pytest
 
-from starmart.model import FACT_TABLE, fact_sales
+from starmart.model import FACT_TABLE, WAREHOUSE_FACT, fact_sales
 from starmart.operators.columns import ColumnError
-from starmart.plans.publish import WAREHOUSE_FACT, publish_facts, publish_star, republish_batches
+from starmart.plans.publish import publish_facts, publish_star, republish_batches
 from starmart.plans.star import build_star
 from starmart.sources.lake import Lake
 from starmart.sources.warehouse import CatalogWarehouse, ConnectorWarehouse, FolderWarehouse

@@ -75,10 +75,10 @@ def test_backfilling_changes_nothing_but_missing_batch_numbers(spark, lake):
 
 def test_repaired_surrogate_keys_are_stored_and_need_no_second_repair(spark, lake):
     table = lake.gold[LOCATION.table]
-    stored = frame(spark, ddl(LOCATION.types), [(city, None, "Land", "North", 0) for city in (None, "b", "a")])
-    repaired = repairs.repair_surrogate_keys(LOCATION, stored, table)
+    table.replace(frame(spark, ddl(LOCATION.types), [(city, None, "Land", "North", 0) for city in (None, "b", "a")]))
+    repaired = repairs.repair_surrogate_keys(LOCATION, table)
     assert rows_of(repaired.select("city", "rekeyed")) == [("a", False), ("b", True), (None, True)]
-    again = repairs.repair_surrogate_keys(LOCATION, table.read(), table)
+    again = repairs.repair_surrogate_keys(LOCATION, table)
     assert again.where("rekeyed").isEmpty()
     assert_same_rows(table.read(), repaired.select(*LOCATION.types))
 

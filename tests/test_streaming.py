@@ -5,9 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from starmart.model import CUSTOMER, PRODUCT, fact_sales
+from starmart.model import CUSTOMER, PRODUCT, WAREHOUSE_FACT, fact_sales
 from starmart.plans.ingest import ingest_bronze
-from starmart.plans.publish import WAREHOUSE_FACT
 from starmart.schema import LINE_COLUMNS, ddl
 from starmart.sources.table import KeyedTable, Table
 from starmart.streaming import load, monitors

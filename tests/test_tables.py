@@ -1,5 +1,6 @@
 """The lake's tables and the shared scratch folder."""
 
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -11,7 +12,7 @@ from starmart.scratch import materialize, shared_folder
 from starmart.sources import table as tables
 from starmart.sources.monthly import MONTH, MonthlyFacts
 from starmart.sources.table import KeyedTable, Table
-from tests.support import assert_same_rows, data_files, failing, frame, line, lines, rows_of
+from tests.support import as_if_large, assert_same_rows, data_files, failing, frame, line, lines, rows_of
 
 
 @pytest.fixture
@@ -76,6 +77,17 @@ def test_a_plain_parquet_folder_is_taken_over(spark, table):
     assert table.path not in table.superseded()
 
 
+def test_a_seed_is_read_but_neither_changed_nor_offered_for_expiry(spark, tmp_path):
+    seed = str(tmp_path / "seed")
+    spark.range(1).write.parquet(seed)
+    seed_files = data_files(seed)
+    table = Table(spark, tmp_path / "table", seed=seed)
+    table.append(spark.range(1, 2))
+    table.compact()
+    assert rows_of(table.read()) == [(0,), (1,)]
+    assert data_files(seed) == seed_files and seed not in table.superseded()
+
+
 def test_the_last_upsert_of_a_key_wins_and_old_ones_are_folded_in(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
     keyed, expected = KeyedTable(spark, tmp_path, ["key"]), {}
@@ -104,6 +116,14 @@ def test_a_monthly_load_touches_only_its_months_and_adds_only_what_is_missing(sp
     assert_same_rows(monthly.read().drop(MONTH), fact_sales(lines(spark, march, *second)))
 
 
+def test_a_hot_month_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path):
+    undated = [line(order_date=None, order_id=str(i)) for i in range(300)]
+    with as_if_large(spark):
+        MonthlyFacts(spark, str(tmp_path)).add_missing(fact_sales(lines(spark, *undated, line(), line(sales=1.0))))
+    files = Counter(path.parent.name for path in data_files(tmp_path))
+    assert files.pop(f"{MONTH}=201203") == 1 and files.total() > 3
+
+
 def test_intermediate_rows_lie_in_the_folder_that_the_session_names(spark):
     stored = materialize(spark.range(3))
     assert rows_of(stored) == [(0,), (1,), (2,)]
