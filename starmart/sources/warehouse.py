@@ -22,11 +22,11 @@ class Warehouse(ABC):
 
     @abstractmethod
     def stored_rows(self, name: str, like: DataFrame) -> DataFrame | None:
-        """The rows of a table that is about to receive rows ``like`` these; None if it does not exist yet."""
+        """The rows of a table that is about to get rows ``like`` these. An absent one is created, or gives None."""
 
     @abstractmethod
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Replace a table, or create it."""
+        """Replace a table's rows, or create it."""
 
     @abstractmethod
     def _add(self, name: str, rows: DataFrame) -> None:
@@ -73,7 +73,11 @@ class FolderWarehouse(Warehouse):
 
 
 class CatalogWarehouse(Warehouse):
-    """Tables in a namespace of the session's catalog, stored in ``data_format``."""
+    """Tables in a namespace of the session's catalog. Absent ones are created with ``data_format`` and ``options``.
+
+    Rows are always inserted into an existing table. ``saveAsTable`` would drop it with its grants and, should the
+    write fail, leave a folder behind that blocks the next attempt.
+    """
 
     def __init__(
         self,
@@ -90,17 +94,17 @@ class CatalogWarehouse(Warehouse):
     def read(self, name: str) -> DataFrame:
         return normalize_columns(self.spark.table(f"{self.namespace}.{name}"))
 
-    def stored_rows(self, name: str, like: DataFrame) -> DataFrame | None:
-        return self.read(name) if self.spark.catalog.tableExists(f"{self.namespace}.{name}") else None
+    def stored_rows(self, name: str, like: DataFrame) -> DataFrame:
+        catalog, table = self.spark.catalog, f"{self.namespace}.{name}"
+        if not catalog.tableExists(table):
+            catalog.createTable(table, source=self.data_format, schema=like.schema.toNullable(), **self.options)
+        return self.read(name)
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        self._write(name, rows, "overwrite")
+        self._matched(name, rows).write.insertInto(f"{self.namespace}.{name}", overwrite=True)
 
     def _add(self, name: str, rows: DataFrame) -> None:
-        self._write(name, rows, "append")
-
-    def _write(self, name: str, rows: DataFrame, mode: str) -> None:
-        rows.write.format(self.data_format).options(**self.options).mode(mode).saveAsTable(f"{self.namespace}.{name}")
+        rows.write.insertInto(f"{self.namespace}.{name}")
 
 
 class ConnectorWarehouse(Warehouse):

@@ -17,23 +17,15 @@ from starmart.operators.dimensions import Dimension
 from starmart.operators.joins import null_safe_join
 from starmart.operators.records import bronze_lines, check_headers, rejections
 from starmart.schema import LINE_TYPES, ddl
-from starmart.session import shuffle_partitions, temporary_settings, unless_set
 from starmart.sources.lake import Lake
 from starmart.sources.table import KeyedTable
 from starmart.sources.warehouse import FolderWarehouse
-from starmart.streaming.runner import Checkpoint
+from starmart.streaming.runner import Checkpoint, stream_state
 
-# State outside the JVM's heap, of which each micro-batch saves only what it added.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
-
-def ingest_stream(files: DataFrame, lake: Lake, checkpoint: Checkpoint) -> list[StreamingQuery]:
+def ingest_stream(
+    files: DataFrame, lake: Lake, checkpoint: Checkpoint, state_partitions: int | None = None
+) -> list[StreamingQuery]:
     """Append each arriving file's typed lines to bronze, or the reason for its rejection to the rejected files.
 
     Both tables are written by Spark's file sink, so batch jobs and other streams see only committed files.
@@ -45,10 +37,8 @@ def ingest_stream(files: DataFrame, lake: Lake, checkpoint: Checkpoint) -> list[
     for _, table in outputs.values():
         if table.locations() not in ([], [table.path]):
             raise ValueError(f"{table.path} is written by a batch ingest, whose versions would hide the stream's rows")
-    return [
-        checkpoint.child(name).writer(rows).format("parquet").start(table.path)
-        for name, (rows, table) in outputs.items()
-    ]
+    with stream_state(lake.spark, state_partitions):
+        return [checkpoint.child(name).to_parquet(rows, table.path) for name, (rows, table) in outputs.items()]
 
 
 def publish_facts(lines: DataFrame, warehouse: FolderWarehouse, checkpoint: Checkpoint) -> StreamingQuery:
@@ -66,7 +56,6 @@ def dedupe_lines(
     """Append each distinct order line to a Parquet folder once, however long after it a copy comes.
 
     The state is a 32-byte digest for each line, so a micro-batch costs lookups and no scan of the history.
-    ``state_partitions``, by default the session's shuffle partitions, is fixed at the first start.
     """
 
     def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,12 +63,10 @@ def dedupe_lines(
         for batch in batches:
             yield batch.filter(~batch["digest"].to_pandas().duplicated().to_numpy())
 
-    spark = lines.sparkSession
     digested = lines.select(*LINE_TYPES, row_digest(LINE_TYPES).alias("digest"))
     first_copies = digested.mapInArrow(drop_nearby_copies, digested.schema).dropDuplicates(["digest"]).drop("digest")
-    partitions = {"spark.sql.shuffle.partitions": str(state_partitions or shuffle_partitions(spark))}
-    with temporary_settings(spark, unless_set(spark, STATE_ON_DISK) | partitions):
-        return checkpoint.writer(first_copies).format("parquet").start(output_path)
+    with stream_state(lines.sparkSession, state_partitions):
+        return checkpoint.to_parquet(first_copies, output_path)
 
 
 def merge_members(

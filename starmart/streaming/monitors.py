@@ -15,9 +15,8 @@ from starmart.operators.columns import union_by_name
 from starmart.operators.dimensions import Dimension
 from starmart.operators.joins import absent_from
 from starmart.quality.bronze import LINE_RULES
-from starmart.session import temporary_settings
 from starmart.sources.table import KeyedTable, Table
-from starmart.streaming.runner import Checkpoint
+from starmart.streaming.runner import Checkpoint, stream_state
 
 DAILY_SALES_KEY = ("order_date", "market")
 MEMBER_KEY = ["dimension", "member"]
@@ -28,11 +27,10 @@ def track_daily_sales(
 ) -> StreamingQuery:
     """Upsert each day's and market's totals as they change. ``totals`` has the keys ``DAILY_SALES_KEY``.
 
-    Lines are added up before the shuffle and the state is one row for each day and market, so it needs few
-    partitions. With the session's number, thousands of them would each write files in every micro-batch.
+    Lines are added up before the shuffle, and the state is only one row for each day and market.
     """
     changed = lines.groupBy(*DAILY_SALES_KEY).agg(*line_totals())
-    with temporary_settings(lines.sparkSession, {"spark.sql.shuffle.partitions": str(state_partitions)}):
+    with stream_state(lines.sparkSession, state_partitions, on_disk=False):
         return checkpoint.for_each_batch(changed, lambda rows, _label: totals.upsert(rows), "update")
 
 

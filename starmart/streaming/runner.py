@@ -1,6 +1,7 @@
 """What the streaming jobs share: their source of lines, and how they are started."""
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +9,34 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starmart.filesystem import join_path
 from starmart.schema import BRONZE_TYPES, ddl
+from starmart.session import temporary_settings, unless_set
 from starmart.sources.landing import file_stream_reader
 
+# State outside the JVM's heap, of which each micro-batch saves only what it added.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def stream_lines(spark: SparkSession, bronze_path: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The lines of a Parquet folder that only grows, such as the bronze table of the streaming ingest."""
     return file_stream_reader(spark, ddl(BRONZE_TYPES), max_files_per_batch).parquet(str(bronze_path))
 
 
+def stream_state(spark: SparkSession, partitions: int | None = None, on_disk: bool = True) -> AbstractContextManager:
+    """A block in which starting streams get ``partitions`` state partitions, by default one for each core.
+
+    Every partition writes files in every micro-batch, so the session's number for batch jobs is usually too high.
+    A stream keeps the number that it was first started with.
+    """
+    sizing = {"spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism)}
+    return temporary_settings(spark, sizing | (unless_set(spark, STATE_ON_DISK) if on_disk else {}))
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, the others are stopped and its error is raised."""
     try:
@@ -40,9 +61,9 @@ class Checkpoint:
     def child(self, name: str) -> "Checkpoint":
         return replace(self, path=join_path(self.path, name))
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return stream.writeStream.option("checkpointLocation", str(self.path)).trigger(**trigger)
+    def to_parquet(self, stream: DataFrame, path: str) -> StreamingQuery:
+        """Start appending to a folder through Spark's file sink, whose readers see each micro-batch exactly once."""
+        return self._writer(stream).format("parquet").start(str(path))
 
     def for_each_batch(
         self, stream: DataFrame, write: Callable[[DataFrame, str], None], output_mode: str = "append"
@@ -58,4 +79,8 @@ class Checkpoint:
                 raise RuntimeError("the id of the streaming query is unknown; PYSPARK_PIN_THREAD must not be false")
             write(batch, f"{query_id}-{batch_no}")
 
-        return self.writer(stream).outputMode(output_mode).foreachBatch(write_labelled).start()
+        return self._writer(stream).outputMode(output_mode).foreachBatch(write_labelled).start()
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        return stream.writeStream.option("checkpointLocation", str(self.path)).trigger(**trigger)

@@ -152,18 +152,26 @@ def warehouse_fact() -> list[dict]:
     return [*(LINE | change for change in changes), {}, {}]
 
 
+ODD_ROWS = {
+    "source_extract.parquet": source_extract,
+    "landing_files.parquet": landing_files,
+    "bronze_lines.parquet": bronze_lines,
+    "stored_customers.parquet": stored_customers,
+    "stored_products.parquet": stored_products,
+    "stored_orders.parquet": stored_orders,
+    "stored_locations.parquet": stored_locations,
+    "warehouse_fact.parquet": warehouse_fact,
+}
+
+
 def write_odd_snapshot(sample: Path, folder: Path) -> None:
     """Copy the snapshot ``sample`` to ``folder`` with the odd rows added."""
-    for odd_rows in (
-        source_extract,
-        landing_files,
-        bronze_lines,
-        stored_customers,
-        stored_products,
-        stored_orders,
-        stored_locations,
-        warehouse_fact,
-    ):
-        name = f"{odd_rows.__name__}.parquet"
+    for name, odd_rows in ODD_ROWS.items():
         table = pq.read_table(sample / name)
         pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(odd_rows(), table.schema)]), folder / name)
+
+
+def write_empty_snapshot(sample: Path, folder: Path) -> None:
+    """Write the tables of the snapshot ``sample`` to ``folder`` without any rows."""
+    for name in ODD_ROWS:
+        pq.write_table(pq.read_schema(sample / name).empty_table(), folder / name)

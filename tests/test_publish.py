@@ -77,6 +77,13 @@ def test_a_repair_that_broke_off_loses_no_other_batch(spark, lake, target, monke
     assert_same_rows(target.read(WAREHOUSE_FACT), facts(spark, *others, *correct, line(batch_id=8)))
 
 
+def test_a_first_write_that_failed_can_be_repeated(spark, target):
+    with pytest.raises(Exception, match="planned failure"):
+        target.replace("NUMBERS", failing(spark.range(50)))
+    target.replace("NUMBERS", spark.range(1))
+    assert rows_of(target.read("NUMBERS")) == [(0,)]
+
+
 def test_nothing_is_published_from_a_lake_without_a_star(lake, warehouse):
     with pytest.raises(FileNotFoundError):
         publish_star(lake, warehouse)
