@@ -1,7 +1,8 @@
 """Next year's monthly sales in each market.
 
 One market's month is noisy, so growth and seasons are learned from all markets together. A forecast is the year's
-expected total, times the market's share, times the month's share.
+expected total, times the month's share, times the market's share. A one-off month, such as one with a bulk order or
+a flood of resent lines, is not learned from.
 """
 
 from datetime import date
@@ -17,6 +18,9 @@ from starmart.scratch import materialize
 # Markets shift, so for a market's share each year counts this much of the year after it.
 YEARLY_DECAY = 0.5
 
+# A month is a one-off if it sold this many times what its year and season would suggest.
+ONE_OFF_FACTOR = 3
+
 
 def forecast_sales(lines: DataFrame, first_year: int, forecast_year: int) -> DataFrame:
     """Twelve months of ``forecast_year`` for each market, learned from ``first_year`` up to the year before.
@@ -26,17 +30,19 @@ def forecast_sales(lines: DataFrame, first_year: int, forecast_year: int) -> Dat
     if first_year >= forecast_year:
         raise ValueError("a forecast needs at least one earlier year to learn from")
     in_span = F.col("order_date").between(date(first_year, 1, 1), date(forecast_year, 12, 31))
-    age = forecast_year - F.floor(F.col("order_month") / 100)
-    past_sales = F.when(age > 0, from_cents(F.greatest("sales_cents", F.lit(0))))
     months = materialize(monthly_sales(lines.where(F.isnotnull("market") & in_span)))
+    month_no = ((F.floor(F.col("order_month") / 100) - first_year) * 12 + F.col("order_month") % 100 - 1).cast("int")
+    sales = from_cents(F.greatest("sales_cents", F.lit(0)))
 
     history = np.zeros((forecast_year - first_year, 12))
-    for order_month, sales in months.where(age > 0).groupBy("order_month").agg(F.sum(past_sales)).collect():
-        year, month = divmod(order_month, 100)
-        history[forecast_year - year - 1, month - 1] = sales
+    for number, total in months.where(month_no < history.size).groupBy(month_no).agg(F.sum(sales)).collect():
+        history.flat[number] = total
+    usual = _without_one_offs(history)
 
+    # Months of the forecast year have no weight, so a market that has no others gets no share and is left out.
+    weight = F.get(F.lit(_share_weights(history, usual).ravel().tolist()), month_no)
     markets = months.groupBy("market").agg(
-        F.sum(past_sales * F.pow(YEARLY_DECAY, age)).alias("level"),
+        F.sum(sales * weight).alias("share"),
         F.map_from_entries(F.collect_list(F.struct("order_month", "sales_cents"))).alias("cents_by_month"),
     )
 
@@ -45,28 +51,40 @@ def forecast_sales(lines: DataFrame, first_year: int, forecast_year: int) -> Dat
 
     target_month = F.col("month_index") + (forecast_year * 100 + 1)
     return (
-        markets.dropna(subset="level")
-        .select("*", F.posexplode(F.lit(_monthly_factors(history).tolist())).alias("month_index", "factor"))
+        markets.dropna(subset="share")
+        .select("*", F.posexplode(F.lit(_next_year(usual).tolist())).alias("month_index", "all_markets"))
         .select(
             "market",
             target_month.alias("order_month"),
             sales_in(target_month).alias("actual_sales"),
             sales_in(target_month - 100).alias("prior_year_sales"),
-            (F.col("level") * F.col("factor")).alias("forecast_sales"),
+            (F.col("share") * F.col("all_markets")).alias("forecast_sales"),
         )
     )
 
 
-def _monthly_factors(history: np.ndarray) -> np.ndarray:
-    """What a market's decayed sales are multiplied by in each month.
-
-    ``history`` has the sales of all markets, with a row for each year, newest first, and a column for each month.
-    """
-    ages, totals = np.arange(1, len(history) + 1), history.sum(axis=1)
-    traded = totals > 0
+def _without_one_offs(history: np.ndarray) -> np.ndarray:
+    """Sales by year and month, with each one-off replaced by what the medians of its year and season suggest."""
+    levels = np.median(history, axis=1)
+    traded = levels > 0
     if not traded.any():
+        return history
+    suggested = np.outer(levels, np.median(history[traded] / levels[traded, None], axis=0))
+    return np.where((suggested > 0) & (history > ONE_OFF_FACTOR * suggested), suggested, history)
+
+
+def _share_weights(history: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """What one unit of sales in each year and month adds to a market's share. All shares add up to 1."""
+    ages = np.arange(len(history))[::-1, None]
+    weights = YEARLY_DECAY**ages * (history == usual)
+    return weights / ((weights * history).sum() or 1)
+
+
+def _next_year(usual: np.ndarray) -> np.ndarray:
+    """The twelve months that follow, if yearly totals keep their rate of growth and months keep their shares."""
+    totals = usual.sum(axis=1)
+    (years,) = totals.nonzero()
+    if not years.size:
         return np.zeros(12)
-    growth = np.polyfit(ages[traded], np.log(totals[traded]), deg=min(1, traded.sum() - 1))
-    expected_total = np.exp(np.polyval(growth, 0))
-    month_shares = history.sum(axis=0) / totals.sum()
-    return expected_total * month_shares / (totals @ YEARLY_DECAY**ages)
+    growth = np.polyfit(years, np.log(totals[years]), deg=min(1, years.size - 1))
+    return np.exp(np.polyval(growth, len(usual))) * usual.sum(axis=0) / totals.sum()

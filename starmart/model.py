@@ -10,6 +10,7 @@ from starmart.operators.dimensions import Dimension
 from starmart.operators.joins import lookup
 from starmart.schema import BATCH_KEY, FACT_SOURCES, LINE_COLUMNS
 
+# The feed tells no types apart: every customer is a retail one, and every order a standard one.
 CUSTOMER = Dimension(
     "customer",
     keys=("customer_id",),

@@ -15,7 +15,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# The size of a landing batch.
 RECORDS_PER_FILE = 200
+
 LARGE_FILE_BYTES = 2**30
 
 

@@ -5,6 +5,7 @@ they append each micro-batch's counts to a ledger table, and a second function a
 """
 
 from collections.abc import Mapping
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,16 +22,20 @@ from starmart.streaming.runner import Checkpoint, stream_state
 DAILY_SALES_KEY = ("order_date", "market")
 MEMBER_KEY = ["dimension", "member"]
 
+# One partition of the daily totals can take in what this many cores have added up.
+CORES_PER_PARTITION = 4
+
 
 def track_daily_sales(
-    lines: DataFrame, totals: KeyedTable, checkpoint: Checkpoint, state_partitions: int = 2
+    lines: DataFrame, totals: KeyedTable, checkpoint: Checkpoint, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Upsert each day's and market's totals as they change. ``totals`` has the keys ``DAILY_SALES_KEY``.
 
     Lines are added up before the shuffle, and the state is only one row for each day and market.
     """
     changed = lines.groupBy(*DAILY_SALES_KEY).agg(*line_totals())
-    with stream_state(lines.sparkSession, state_partitions, on_disk=False):
+    partitions = state_partitions or ceil(lines.sparkSession.sparkContext.defaultParallelism / CORES_PER_PARTITION)
+    with stream_state(lines.sparkSession, partitions, on_disk=False):
         return checkpoint.for_each_batch(changed, lambda rows, _label: totals.upsert(rows), "update")
 
 

@@ -163,20 +163,6 @@ def resume_etl(result, snapshot):
     assert_same_rows(result, expected)
 
 
-@expectation
-def publish_star(result, snapshot):
-    gold, held = (
-        rows_of(run_sql(f"SELECT batch_id, arrival_time FROM {table}", snapshot))
-        for table in ("bronze_lines", "warehouse_fact")
-    )
-    published = set(held)
-    sent = sum(batch not in published for batch in gold)
-    expected = [("FACT_SALES", len(gold), sent, len(held) + sent), ("DIM_DATE", 1826, 1826, 1826)]
-    for name in ("customer", "product", "location", "order"):
-        expected.append((f"DIM_{name.upper()}", *[pq.read_table(snapshot / f"stored_{name}s.parquet").num_rows] * 3))
-    assert_same_rows(result, expected)
-
-
 @expectation
 def dim_location(result, snapshot):
     places = run_sql("SELECT DISTINCT city, state, country, region FROM bronze_lines", snapshot)

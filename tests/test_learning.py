@@ -46,14 +46,16 @@ def test_recommendations_foresee_more_later_purchases_than_the_bestseller_list(s
     assert len(recommended & later) > 1.1 * len(bestsellers & later)
 
 
-def test_a_forecast_continues_steady_growth_and_seasons(spark):
+@pytest.mark.parametrize("bulk_order_years", [[], [2012], [2014]])
+def test_a_forecast_continues_growth_and_seasons_but_not_a_one_off(spark, bulk_order_years):
     history = [
         line(order_date=date(2011 + age, month, 1), market=market, sales=size * month * 2.0**age)
         for age in range(5)
         for month in range(1, 13)
         for market, size in (("small", 1), ("large", 5))
     ]
-    forecast = forecast_sales(lines(spark, *history), 2011, 2015).collect()
+    bulk_orders = [line(order_date=date(year, 9, 1), market="small", sales=1e6) for year in bulk_order_years]
+    forecast = forecast_sales(lines(spark, *history, *bulk_orders), 2011, 2015).collect()
     assert len(forecast) == 24
     assert [row.forecast_sales for row in forecast] == pytest.approx([row.actual_sales for row in forecast])
 
