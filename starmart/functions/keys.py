@@ -15,14 +15,18 @@ def present(*names: str) -> Column:
     return reduce(operator.and_, map(F.isnotnull, names))
 
 
+def as_tuple(names: Sequence[str]) -> Column:
+    """A struct of the columns, each after a flag that says whether it is null. So nulls sort last, and are hashed."""
+    return F.struct(*(field for name in names for field in (F.isnull(name), name)))
+
+
 def lowest(names: Sequence[str], where: Column | None = None) -> Column:
     """Aggregate: the lowest tuple of the columns among the rows that meet ``where``, as a struct with their names.
 
     Tuples order from left to right, text by code point and nulls last. Being a plain ``min``, it is combined
     before the shuffle, so a key that holds most of the rows sends one row from each task.
     """
-    nulls_last = F.struct(*(field for name in names for field in (F.isnull(name), name)))
-    return F.min(nulls_last if where is None else F.when(where, nulls_last))
+    return F.min(as_tuple(names) if where is None else F.when(where, as_tuple(names)))
 
 
 def key_text(names: Sequence[str]) -> Column:

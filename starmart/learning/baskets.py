@@ -18,8 +18,7 @@ MIN_SUPPORT = Fraction(5, 1000)
 
 
 def _basket_items(lines: DataFrame, column: str) -> DataFrame:
-    items = lines.select("order_id", column).toDF("basket", "item")
-    return materialize(items.where(present("basket", "item")).distinct())
+    return lines.where(present("order_id", column)).select("order_id", column).toDF("basket", "item")
 
 
 def _count_baskets(items: DataFrame) -> int:
@@ -28,10 +27,11 @@ def _count_baskets(items: DataFrame) -> int:
 
 def product_pairs(lines: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame:
     """The pairs of products that share at least ``min_orders`` orders, with their lift over chance."""
-    items = _basket_items(lines, "product_id")
-    order_count, pairs = run_concurrently(
-        lines.sparkSession, [lambda: _count_baskets(items), lambda: materialize(frequent_pairs(items, min_orders))]
+    sold = _basket_items(lines, "product_id")
+    order_count, items = run_concurrently(
+        lines.sparkSession, [lambda: _count_baskets(sold), lambda: materialize(sold.distinct())]
     )
+    pairs = materialize(frequent_pairs(items, min_orders))
     popularity = items.groupBy("item").count()
     described = pairs
     for side in ("a", "b"):
@@ -45,7 +45,7 @@ def frequent_subcategory_sets(
 ) -> DataFrame:
     """All sets of sub-categories that are in at least ``min_support`` of the orders, and in ``min_orders``.
 
-    Only sub-categories that are frequent on their own are gathered into baskets, which bounds a basket's size.
+    Only sub-categories with enough lines to be frequent are gathered into baskets, which bounds a basket's size.
     """
     items = _basket_items(lines, "sub_category")
     total = _count_baskets(items)
@@ -53,9 +53,9 @@ def frequent_subcategory_sets(
     if needed > total:
         sets = lines.sparkSession.createDataFrame([], "items array<string>, freq bigint")
     else:
-        frequent = materialize(items.groupBy("item").count().where(F.col("count") >= needed))
-        frequent_items = F.collect_list(F.when(F.isnotnull("count"), F.col("item")))
-        baskets = lookup(items, frequent, ["item"]).groupBy("basket").agg(frequent_items.alias("items"))
+        common = materialize(items.groupBy("item").count().where(F.col("count") >= needed))
+        common_items = F.collect_set(F.when(F.isnotnull("count"), F.col("item")))
+        baskets = materialize(lookup(items, common, ["item"]).groupBy("basket").agg(common_items.alias("items")))
         # Half an order below the threshold, floating point cannot tip the count that the share stands for.
         sets = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / total).fit(baskets).freqItemsets
     return sets.select(

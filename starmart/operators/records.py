@@ -14,7 +14,8 @@ from starmart.operators.columns import parse_text
 from starmart.schema import BATCH_KEY, BRONZE_TYPES, INGESTED_TYPES, LINE_COLUMNS
 
 
-def _with_header(files: DataFrame) -> DataFrame:
+def with_header(files: DataFrame) -> DataFrame:
+    """The files with their ``header`` as a list of normalized names, and the findings of :func:`check_headers`."""
     required = F.lit(list(LINE_COLUMNS))
     findings = {
         "column_count": F.size("header"),
@@ -31,7 +32,7 @@ def check_headers(files: DataFrame) -> DataFrame:
 
     A file is accepted if it names every line column and no column twice. Order and extra columns do not matter.
     """
-    return _with_header(files).drop("content", "header")
+    return with_header(files).drop("content", "header")
 
 
 def rejections(checked: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def read_records(files: DataFrame, columns: Sequence[str] = tuple(BRONZE_TYPES))
     named = {f"has_{name}": F.array_contains("header", name) for name in BATCH_KEY}
     records = F.posexplode(F.when(F.col("accepted"), split_records("content")))
     return (
-        _with_header(files)
+        with_header(files)
         .withColumns({"places": places, **named})
         .select("*", records.alias("record_no", "record"))
         .where("record_no > 0")

@@ -16,7 +16,6 @@ from starmart.schema import BATCH_KEY
 from starmart.scratch import materialize
 from starmart.session import run_concurrently
 from starmart.sources.lake import Lake
-from starmart.sources.table import Table
 from starmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -75,7 +74,7 @@ def republish_batches(facts: DataFrame, warehouse: Warehouse, lake: Lake) -> Non
     A warehouse that empties a table before refilling it would lose the other batches if the repair broke off. For
     such a warehouse the table is first copied to the lake, and a repair that finds a copy there starts from it.
     """
-    backup = Table(lake.spark, lake.path("repair", FACT_TABLE))
+    backup = lake.backup
     if warehouse.versioned:
         published = warehouse.read(WAREHOUSE_FACT)
     else:

@@ -1,23 +1,23 @@
 """All checks as one job on a live lake, with the findings kept as tables."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from starmart.model import DIMENSIONS, FACT_TABLE, KEY_COLUMNS, WAREHOUSE_FACT
 from starmart.operators.inspection import row_counts
 from starmart.quality import bronze, landing, star
+from starmart.session import run_concurrently
 from starmart.sources.lake import Lake
 from starmart.sources.landing import Landing
-from starmart.sources.table import Table
 from starmart.sources.warehouse import Warehouse
 
 
 def audit(lake: Lake, landed: Landing | None = None, warehouse: Warehouse | None = None) -> DataFrame:
     """Check bronze, the star if it is built, and the landed files and the warehouse if they are given.
 
-    Each check replaces a table below the lake's ``findings`` folder; faulty records go to its quarantine. Returns
-    ``table_name`` and ``row_count`` of those tables.
+    Each check replaces a table of the lake's findings. Returns ``table_name`` and ``row_count`` of those tables.
     """
     lines = lake.lines()
     checks: dict[str, Callable[[], DataFrame]] = {
@@ -25,6 +25,7 @@ def audit(lake: Lake, landed: Landing | None = None, warehouse: Warehouse | None
         "rule_violations": lambda: bronze.rule_violations(lines).where("line_count > 0"),
         "late_arrivals": lambda: bronze.late_arrivals(lines),
         "resent_batches": lambda: bronze.resent_batches(lines),
+        "batch_gaps": lambda: bronze.batch_gaps(lines),
         "spelling_variants": lambda: bronze.spelling_variants(lines, KEY_COLUMNS),
         "conflicts": lambda: star.conflicts(DIMENSIONS, lines),
     }
@@ -33,16 +34,16 @@ def audit(lake: Lake, landed: Landing | None = None, warehouse: Warehouse | None
         checks["drift"] = lambda: star.drift(DIMENSIONS, gold, lines)
         checks["key_audit"] = lambda: star.key_audit(gold[FACT_TABLE], gold)
     if landed:
+        checks["header_layouts"] = lambda: landing.header_layouts(landed.files())
         checks["resent_files"] = lambda: landing.resent_files(landed.files())
+        checks["quarantine"] = lambda: landing.faulty_records(landed.files())
     if warehouse:
-        checks["unequal_batches"] = lambda: star.reconcile(lines, warehouse.read(WAREHOUSE_FACT)).where(
-            "status <> 'equal'"
-        )
+        published = warehouse.read(WAREHOUSE_FACT)
+        checks["unequal_batches"] = lambda: star.reconcile(lines, published).where("status <> 'equal'")
 
-    tables = {name: Table(lake.spark, lake.path("findings", name)) for name in checks}
-    for name, check in checks.items():
-        tables[name].replace(check())
-    if landed:
-        lake.quarantine.replace(landing.faulty_records(landed.files()))
-        tables["quarantine"] = lake.quarantine
-    return row_counts({name: table.read() for name, table in tables.items()})
+    def store(name: str) -> DataFrame:
+        table = lake.findings(name)
+        table.replace(checks[name]())
+        return table.read()
+
+    return row_counts(dict(zip(checks, run_concurrently(lake.spark, (partial(store, name) for name in checks)))))

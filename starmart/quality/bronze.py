@@ -11,6 +11,7 @@ from starmart.functions.money import ratio, sum_or_zero
 from starmart.functions.spelling import plain_spelling
 from starmart.operators.inspection import describe_schema
 from starmart.operators.repeats import later_copies
+from starmart.operators.running import with_preceding
 from starmart.schema import BATCH_KEY, LINE_TYPES
 
 LATE_AFTER_DAYS = 30
@@ -116,6 +117,23 @@ def resent_batches(lines: DataFrame) -> DataFrame:
     )
 
 
+def batch_gaps(batches: DataFrame) -> DataFrame:
+    """The runs of numbers that ``batch_id`` skips, which stand for batches that were lost or came without a number.
+
+    Negative numbers are generated rather than counted up, and are left out.
+    """
+    numbers = batches.where("batch_id >= 0").select("batch_id").distinct()
+    return (
+        with_preceding(numbers, ["batch_id"], sums={}, maxima={"previous": F.col("batch_id")})
+        .where("batch_id - previous > 1")
+        .selectExpr(
+            "previous + 1 AS first_missing",
+            "batch_id - 1 AS last_missing",
+            "batch_id - previous - 1 AS missing_batches",
+        )
+    )
+
+
 def spelling_variants(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The values of key ``columns`` that differ from a more common one only in case, white space or composition.
 

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.parsing import parse_as, to_number
-from starmart.operators.records import read_records
+from starmart.operators.records import read_records, with_header
 from starmart.operators.repeats import later_copies
 from starmart.operators.sizing import spread_if_small
-from starmart.schema import MEASURE_TYPES, PARSED_TYPES
+from starmart.schema import BRONZE_TYPES, MEASURE_TYPES, PARSED_TYPES
 
 
 def coercion_report(extract: DataFrame) -> DataFrame:
@@ -29,6 +29,19 @@ def coercion_report(extract: DataFrame) -> DataFrame:
     )
 
 
+def header_layouts(files: DataFrame) -> DataFrame:
+    """Each header that senders have used, with when they did and the columns of it that ingest ignores."""
+    ignored = F.array_except("header", F.lit(list(BRONZE_TYPES)))
+    layouts = with_header(files).groupBy(
+        F.array_join("header", ",").alias("header"), "accepted", F.array_join(ignored, ",").alias("ignored_columns")
+    )
+    return layouts.agg(
+        F.count("*").alias("file_count"),
+        F.min("modified_at").alias("first_landed"),
+        F.max("modified_at").alias("last_landed"),
+    )
+
+
 def faulty_records(files: DataFrame) -> DataFrame:
     """One row for each fault that ingest would hide, with the file, the position and the whole ``record``.
 

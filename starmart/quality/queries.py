@@ -19,10 +19,15 @@ def landing_header_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     return check_headers(Snapshot(spark, sf_dir).archive().files().drop("modified_at"))
 
 
+def landing_layouts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The header layouts in the landing folder over time, which show when a sender added or moved a column."""
+    return landing.header_layouts(Snapshot(spark, sf_dir).archive().files())
+
+
 def landing_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The faults of the landed records, after those records have been set aside in the quarantine table."""
     snapshot = Snapshot(spark, sf_dir)
-    quarantine = snapshot.empty_lake().quarantine
+    quarantine = snapshot.empty_lake().findings("quarantine")
     quarantine.replace(landing.faulty_records(snapshot.archive().files()))
     return quarantine.read().drop("record")
 
@@ -52,6 +57,12 @@ def resent_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bronze.resent_batches(Snapshot(spark, sf_dir).lines())
 
 
+def batch_number_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The batch numbers that neither bronze nor the warehouse holds, although both lower and higher ones arrived."""
+    snapshot = Snapshot(spark, sf_dir)
+    return bronze.batch_gaps(snapshot.lines().select("batch_id").union(snapshot.warehouse_facts().select("batch_id")))
+
+
 def key_spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ids and place names in bronze that look like a more common one, and so split a member in two."""
     return bronze.spelling_variants(Snapshot(spark, sf_dir).lines(), KEY_COLUMNS)

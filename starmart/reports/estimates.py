@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.keys import key_text, present
+from starmart.functions.keys import as_tuple, present
 from starmart.functions.money import sum_or_zero, total_amount
 from starmart.model import LOCATION
 from starmart.operators.columns import union_by_name
@@ -31,7 +31,7 @@ def dimension_sizes(lines: DataFrame) -> DataFrame:
         "customer_count": F.col("customer_id"),
         "product_count": F.col("product_id"),
         "order_count": F.col("order_id"),
-        "location_count": key_text(LOCATION.keys),
+        "location_count": as_tuple(LOCATION.keys),
     }
     sketches = (
         lines.withColumn("merge_group", merge_group())

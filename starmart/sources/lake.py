@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.filesystem import join_path
+from starmart.filesystem import join_path, list_names
 from starmart.model import STAR_TABLES, TABLE_KEYS, conform_lines
 from starmart.sources.table import KeyedTable, Table
 
@@ -23,7 +23,7 @@ class Lake:
         self.bronze = Table(spark, bronze_path or self.path("bronze", "lines"))
         self.ingested_files = Table(spark, self.path("bronze", "ingested_files"))
         self.rejected_files = Table(spark, self.path("bronze", "rejected_files"))
-        self.quarantine = Table(spark, self.path("bronze", "quarantine"))
+        self.backup = Table(spark, self.path("repair", "warehouse_facts"))
         self.gold = {name: self._gold_table(name, (seeds or {}).get(name)) for name in STAR_TABLES}
 
     def path(self, *names: str) -> str:
@@ -33,9 +33,14 @@ class Lake:
         """Bronze, with the names and types that the star is built from."""
         return conform_lines(self.bronze.read())
 
+    def findings(self, check: str) -> Table:
+        """The table that holds what a data check found."""
+        return Table(self.spark, self.path("findings", check))
+
     def superseded(self) -> list[str]:
         """The folders of all replaced table versions. The library deletes none of them."""
-        tables = [self.bronze, self.ingested_files, self.rejected_files, self.quarantine, *self.gold.values()]
+        findings = map(self.findings, list_names(self.spark, self.path("findings")))
+        tables = [self.bronze, self.ingested_files, self.rejected_files, *self.gold.values(), *findings, self.backup]
         return [folder for table in tables for folder in table.superseded()]
 
     def _gold_table(self, name: str, seed: str | None) -> Table:

@@ -4,14 +4,14 @@ Each job first gets what arrived before the snapshot's earlier load. It stops, t
 again from its checkpoint.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.model import CUSTOMER, PRODUCT, WAREHOUSE_FACT
+from starmart.model import CUSTOMER, KEY_COLUMNS, PRODUCT, WAREHOUSE_FACT
 from starmart.operators.sizing import estimated_bytes, spread_if_small
-from starmart.schema import BATCH_KEY, INGESTED_TYPES, LINE_TYPES, ddl
+from starmart.schema import BATCH_KEY, INGESTED_TYPES, LINE_TYPES, MEASURE_TYPES, ddl
 from starmart.scratch import scratch_path
 from starmart.session import small_file_settings, temporary_settings
 from starmart.snapshot import LOAD_DATE, Snapshot, in_two_loads
@@ -23,12 +23,14 @@ from starmart.streaming.runner import Checkpoint, await_all, stream_lines
 BYTES_PER_STATE_PARTITION = 2**30
 
 
-def _replay(lines: DataFrame, start: Callable[[DataFrame, Checkpoint], StreamingQuery]) -> None:
-    """Deliver ``lines`` to a folder in two parts, and run the job over that folder after each."""
-    spark = lines.sparkSession
+def _replay(
+    snapshot: Snapshot, columns: Iterable[str], start: Callable[[DataFrame, Checkpoint], StreamingQuery]
+) -> None:
+    """Deliver the ``columns`` of bronze that a job uses to a folder in two parts, and run the job after each."""
+    spark = snapshot.spark
     feed, checkpoint = scratch_path(spark, "feed"), Checkpoint(scratch_path(spark, "checkpoint"))
-    for arrived in in_two_loads(lines, "arrival_time"):
-        spread_if_small(arrived).write.mode("append").parquet(feed)
+    for arrived in in_two_loads(spread_if_small(snapshot.lines()), "arrival_time"):
+        arrived.select(*columns).write.mode("append").parquet(feed)
         await_all([start(stream_lines(spark, feed), checkpoint)])
 
 
@@ -48,7 +50,8 @@ def stream_publish_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, sf_dir)
     warehouse = snapshot.empty_warehouse()
     _replay(
-        snapshot.lines().drop(*CUSTOMER.attributes, *PRODUCT.attributes),
+        snapshot,
+        [*KEY_COLUMNS, "order_date", *MEASURE_TYPES, *BATCH_KEY],
         lambda lines, checkpoint: load.publish_facts(lines, warehouse, checkpoint),
     )
     return warehouse.read(WAREHOUSE_FACT)
@@ -59,7 +62,8 @@ def stream_merge_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, sf_dir)
     table = snapshot.lake().gold[CUSTOMER.table]
     _replay(
-        snapshot.lines().select(*CUSTOMER.line_columns, "arrival_time"),
+        snapshot,
+        [*CUSTOMER.line_columns, "arrival_time"],
         lambda lines, checkpoint: load.merge_members(CUSTOMER, lines, table, checkpoint, LOAD_DATE),
     )
     return table.read()
@@ -67,12 +71,10 @@ def stream_merge_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_dedupe_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The order lines that the stream passes on: each distinct one once."""
-    bronze, output = Snapshot(spark, sf_dir).lines(), scratch_path(spark, "distinct-lines")
-    partitions = max(spark.sparkContext.defaultParallelism, estimated_bytes(bronze) // BYTES_PER_STATE_PARTITION)
-    _replay(
-        bronze.select(*LINE_TYPES, "arrival_time"),
-        lambda lines, checkpoint: load.dedupe_lines(lines, output, checkpoint, partitions),
-    )
+    snapshot, output = Snapshot(spark, sf_dir), scratch_path(spark, "distinct-lines")
+    needed = estimated_bytes(snapshot.lines()) // BYTES_PER_STATE_PARTITION
+    partitions = max(needed, spark.sparkContext.defaultParallelism)
+    _replay(snapshot, LINE_TYPES, lambda lines, checkpoint: load.dedupe_lines(lines, output, checkpoint, partitions))
     return spark.read.schema(ddl(LINE_TYPES)).parquet(output)
 
 
@@ -80,7 +82,8 @@ def stream_daily_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored totals of each day and market at the end of the stream."""
     totals = KeyedTable(spark, scratch_path(spark, "daily-sales"), monitors.DAILY_SALES_KEY)
     _replay(
-        Snapshot(spark, sf_dir).lines().select(*totals.keys, "quantity", "sales", "profit", "arrival_time"),
+        Snapshot(spark, sf_dir),
+        [*totals.keys, "quantity", "sales", "profit"],
         lambda lines, checkpoint: monitors.track_daily_sales(lines, totals, checkpoint),
     )
     return totals.read()
@@ -90,7 +93,8 @@ def stream_feed_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many lines, batches and keyless lines the stream brought in each hour."""
     ledger = Table(spark, scratch_path(spark, "arrivals"))
     _replay(
-        Snapshot(spark, sf_dir).lines().select("order_id", "order_date", "customer_id", "product_id", *BATCH_KEY),
+        Snapshot(spark, sf_dir),
+        ["order_id", "order_date", "customer_id", "product_id", *BATCH_KEY],
         lambda lines, checkpoint: monitors.track_arrivals(lines, ledger, checkpoint),
     )
     return monitors.hourly_arrivals(ledger)
@@ -102,7 +106,8 @@ def stream_unknown_members(spark: SparkSession, sf_dir: str) -> DataFrame:
     stored = {dimension: snapshot.stored(dimension) for dimension in (CUSTOMER, PRODUCT)}
     ledger = Table(spark, scratch_path(spark, "unknown-members"))
     _replay(
-        snapshot.lines().select("customer_id", "product_id", "arrival_time"),
+        snapshot,
+        ["customer_id", "product_id", "arrival_time"],
         lambda lines, checkpoint: monitors.track_unknown_members(lines, stored, ledger, checkpoint),
     )
     return monitors.unknown_members(ledger)

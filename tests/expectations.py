@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 
 from starmart.catalog import sql_statements
 from starmart.learning.recommendations import PRIOR
-from starmart.schema import LINE_COLUMNS, MEASURE_TYPES, PARSED_TYPES
+from starmart.schema import BRONZE_TYPES, LINE_COLUMNS, MEASURE_TYPES, PARSED_TYPES
 from tests.plain_csv import LandedFile, read_value
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -104,6 +104,15 @@ def landing_header_check(result, snapshot):
     assert_same_rows(result, expected)
 
 
+@expectation
+def landing_layouts(result, snapshot):
+    landings = defaultdict(list)
+    for file in landed_files(snapshot):
+        ignored = [name for name in dict.fromkeys(file.names) if name not in BRONZE_TYPES]
+        landings[",".join(file.names), file.accepted, ",".join(ignored)].append(file.modified_at)
+    assert_same_rows(result, [(*layout, len(times), min(times), max(times)) for layout, times in landings.items()])
+
+
 @expectation
 def landing_quarantine(result, snapshot):
     faults = []

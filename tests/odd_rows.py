@@ -71,6 +71,7 @@ def bronze_lines() -> list[dict]:
             {"customer_id": "LATE", "customer_name": name, "batch_id": None, "arrival_time": moment}
             for name, moment in [("a", None), ("b", datetime(2014, 1, 1)), ("c", datetime(2015, 9, 30, 23, 59, 59))]
         ),
+        *({"batch_id": number} for number in (-(2**63), 0, 2**40)),
         {"customer_id": "UNTIMED", "arrival_time": None},
         {"product_id": "SPACED", "category": " two  spaces\u00a0\t"},
         *[{"quantity": 2**31 - 1}] * 3,

@@ -8,7 +8,6 @@ import pytest
 from starmart.catalog import snapshot_queries
 from starmart.cli import COMMANDS, build_parser, main
 from starmart.model import WAREHOUSE_FACT
-from starmart.sources.table import Table
 from tests.support import csv_text, land, rows_of
 
 
@@ -28,12 +27,12 @@ def test_stage_by_stage_from_export_to_findings(spark, landing, lake, warehouse,
     starmart("check", lake=lake.root, landing=landing.path, to_folder=warehouse.root)
 
     def findings(name, *columns):
-        return rows_of(Table(spark, lake.path("findings", name)).read().select(*columns))
+        return rows_of(lake.findings(name).read().select(*columns))
 
     assert findings("unequal_batches", "status") == [("surplus",)] * 2
     assert findings("spelling_variants", "spelling", "usual_spelling") == [("c-1 ", "C-1")]
     assert findings("conflicts", "member") == findings("drift", "member") == [("C-1",)]
-    assert rows_of(lake.quarantine.read().select("fault", "raw_value")) == [("order_date", "soon")]
+    assert findings("quarantine", "fault", "raw_value") == [("order_date", "soon")]
 
     starmart("republish", lake=lake.root, to_folder=warehouse.root)
     assert warehouse.read(WAREHOUSE_FACT).count() == 3
