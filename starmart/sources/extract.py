@@ -26,9 +26,13 @@ def read_extract(spark: SparkSession, path: str, large_file_bytes: int = LARGE_F
 
     One task reads each part, unless a part is larger than ``large_file_bytes``.
     """
-    rows = normalize_columns(spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False).csv(path))
-    large_parts = spark.read.format("binaryFile").load(path).where(F.col("length") > large_file_bytes)
-    return rows if large_parts.count() == 0 else read_large_csv(spark, path, rows.columns)
+    part_count, largest = spark.read.format("binaryFile").load(path).agg(F.count("*"), F.max("length")).first()
+    rows = normalize_columns(spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=part_count == 1).csv(path))
+    # Spark appends its place to an empty or repeated name, and can then no longer compare the headers of the parts.
+    renamed = any(name.endswith(str(place)) for place, name in enumerate(rows.columns))
+    if largest > large_file_bytes or (renamed and part_count > 1):
+        return read_large_csv(spark, path, rows.columns)
+    return rows
 
 
 def write_extract(rows: DataFrame, path: str) -> None:

@@ -38,7 +38,7 @@ class Lake:
         return Table(self.spark, self.path("findings", check))
 
     def superseded(self) -> list[str]:
-        """The folders of all replaced table versions. The library deletes none of them."""
+        """The folders of all tables that readers no longer see. The library deletes none of them."""
         findings = map(self.findings, list_names(self.spark, self.path("findings")))
         tables = [self.bronze, self.ingested_files, self.rejected_files, *self.gold.values(), *findings, self.backup]
         return [folder for table in tables for folder in table.superseded()]

@@ -24,9 +24,8 @@ def read_large_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> Da
     A file whose first line does not name ``columns``, or that has a stray quote, fails the job that reads it.
     """
     lines = _with_toggles_before(_read_lines(spark, path))
-    names = F.zip_with(header_names("line"), F.lit(list(columns)), lambda found, due: (found == due) | (found == ""))
-    header_fits = F.forall(names, lambda fits: fits)
-    body = lines.where(F.when(~F.col("is_header"), True).when(header_fits, False).otherwise(_fail("another header")))
+    checked_header = F.when(_spells(columns), True).otherwise(_fail("another header"))
+    body = lines.where(F.when(F.col("is_header"), ~checked_header).otherwise(True))
 
     is_piece = (F.col("toggle") == 1) | (F.col("toggles_before") % 2 == 1)
     whole = body.where(~is_piece).select(F.rtrim("line", F.lit("\r")).alias("record"))
@@ -67,6 +66,16 @@ def _with_toggles_before(lines: DataFrame) -> DataFrame:
     return counted.join(splits, ["file", "split"]).withColumns(counts)
 
 
+def _spells(columns: Sequence[str]) -> Column:
+    """Whether the line is a header that Spark's CSV reader would take for ``columns``."""
+
+    def fits(name: Column, place: Column) -> Column:
+        renamed = F.concat(F.when(name == "", "_c").otherwise(name), place)
+        return F.get(F.lit(list(columns)), place).isin(name, renamed)
+
+    return F.transform(header_names("line"), fits) == F.lit([True] * len(columns))
+
+
 def _join_pieces(pieces: DataFrame) -> DataFrame:
     """The records that span several lines."""
     span = Window.partitionBy("file", "span")

@@ -21,6 +21,9 @@ from starmart.operators.joins import null_safe_join
 
 VERSION_FOLDER = re.compile(r"v(?P<number>\d{8})-(?P<kind>replace|append|upsert)-[0-9a-f]{8}(?:-(?P<label>[\w-]+))?")
 
+# Spark's streaming file sink keeps its own record of committed files in this subfolder.
+FILE_SINK_LOG = "_spark_metadata"
+
 # Readers overlay at most this many upserts; the next one first folds them into the table.
 MAX_PENDING_UPSERTS = 16
 
@@ -64,9 +67,12 @@ class Table:
         return [self._location(version) for version in self._current()]
 
     def superseded(self) -> list[str]:
-        """The folders of replaced versions, which a retention policy may expire."""
-        current = self._current()
-        return [self._location(version) for version in self._history() if version.folder and version not in current]
+        """The folders of replaced versions and of overtaken unfinished ones, which a retention policy may expire."""
+        current = {version.folder: version.number for version in self._current()}
+        newest = max(current.values(), default=0)
+        folders = filter(None, map(VERSION_FOLDER.fullmatch, list_names(self.spark, self.path)))
+        older = (folder[0] for folder in folders if int(folder["number"]) <= newest)
+        return [join_path(self.path, folder) for folder in older if folder not in current]
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned frame."""
@@ -88,6 +94,8 @@ class Table:
 
     def stage(self, rows: DataFrame, kind: str = "replace", label: str | None = None) -> Version:
         """Write ``rows`` without showing them to readers, so that several tables can be committed together."""
+        if FILE_SINK_LOG in list_names(self.spark, self.path):
+            raise ValueError(f"{self.path} is written by a stream, whose later rows a new version would hide")
         number = max((version.number for version in self._history()), default=0) + 1
         folder = f"v{number:08d}-{kind}-{uuid4().hex[:8]}" + (f"-{label}" if label else "")
         if not VERSION_FOLDER.fullmatch(folder):

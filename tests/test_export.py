@@ -84,6 +84,14 @@ def test_parts_with_different_headers_are_an_error(spark, export, read):
         read(spark, export("a,b\n1,2\n", "b,a\n2,1\n")).collect()
 
 
+@pytest.mark.parametrize("read", [read_extract, read_in_small_splits])
+@pytest.mark.parametrize("header", [",Order.ID,note,remark", "note,Order.ID,note,Note"], ids=["unnamed", "repeated"])
+def test_oddly_named_extra_columns_do_not_matter(spark, export, read, header):
+    rows = read(spark, export(f"{header}\n0,O-1,a,b\n", f"{header}\n1,O-2,c,d\n"))
+    assert_same_rows(rows.select("order_id"), [("O-1",), ("O-2",)])
+    assert len(rows.first()) == 4
+
+
 @pytest.mark.parametrize("body", ['1,12" rod\n2,x\n', '1,12" rod\n2,x\n3,6" nail\n'])
 def test_stray_quotes_in_a_large_export_fail_rather_than_merge_records(spark, export, body):
     with pytest.raises(Exception, match="part-0.csv has a stray quote"):

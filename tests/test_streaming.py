@@ -61,6 +61,8 @@ def test_each_file_flows_once_from_the_landing_folder_to_the_warehouse(spark, la
     assert rows_of(lake.bronze.read().groupBy("file_name").count()) == [("a.csv", 2), ("a[1].csv", 1), ("late.csv", 1)]
     assert rows_of(lake.rejected_files.read().select("file_name")) == [("headless.csv",)]
     assert_same_rows(warehouse.read(WAREHOUSE_FACT), fact_sales(lake.lines()))
+    with pytest.raises(ValueError, match="written by a stream"):
+        ingest_bronze(landing, lake)
 
 
 def test_a_stream_does_not_write_under_a_batch_ingest(landing, lake, tmp_path):

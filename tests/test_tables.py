@@ -51,6 +51,14 @@ def test_failed_and_uncommitted_writes_change_nothing(spark, table):
     assert rows_of(Table(spark, table.path).read()) == [(0,)]
 
 
+def test_a_write_is_offered_for_expiry_only_once_a_later_one_has_overtaken_it(spark, table):
+    abandoned = table.stage(spark.range(1))
+    assert table.superseded() == []
+    table.replace(spark.range(2))
+    table.stage(spark.range(3))
+    assert table.superseded() == [f"{table.path}/{abandoned.folder}"]
+
+
 def test_conditional_writes_leave_an_existing_table_alone(spark, table):
     table.write_if_absent(spark.range(1))
     table.write_if_absent(spark.range(5))
