@@ -20,6 +20,8 @@ from starmart.sources.landing import Landing
 
 log = logging.getLogger(__name__)
 
+REJECTED_MESSAGE = "rejected %d files; the reasons are in %s"
+
 INGESTED_FILE_TYPES = {"file_name": "string", "load_no": "int", "batch_no": "bigint", "landed_at": "timestamp"}
 
 
@@ -61,7 +63,7 @@ def ingest_bronze(landing: Landing, lake: Lake) -> IngestReport:
 def _report_rejected(files: DataFrame, lake: Lake) -> None:
     lake.rejected_files.replace(rejections(check_headers(files)))
     if count := lake.rejected_files.read().count():
-        log.warning("rejected %d files; the reasons are in %s", count, lake.rejected_files.path)
+        log.warning(REJECTED_MESSAGE, count, lake.rejected_files.path)
 
 
 def ingest_new_files(landing: Landing, lake: Lake) -> None:
@@ -74,20 +76,21 @@ def ingest_new_files(landing: Landing, lake: Lake) -> None:
     with temporary_settings(lake.spark, small_file_settings(lake.spark)):
         files = landing.files()
         load_no, batch_no = _last_load(lake)
-        if load_no:
+        if load_no and _label(load_no) not in lake.bronze.labels():
+            _require_files(files, lake, load_no)
             _append_load(files, lake, load_no)
 
         unseen = _open_files(files, _unseen_files(files, lake))
         if unseen is None:
             return
         checked = materialize(check_headers(unseen))
-        run_concurrently(
-            lake.spark,
-            [
-                lambda: lake.rejected_files.append(rejections(checked)),
-                lambda: _start_load(files, lake, checked.where("accepted"), load_no + 1, batch_no + 1),
-            ],
-        )
+        accepted, rejected = checked.agg(F.count_if("accepted"), F.count_if(~F.col("accepted"))).first()
+        if rejected:
+            lake.rejected_files.append(rejections(checked))
+            log.warning(REJECTED_MESSAGE, rejected, lake.rejected_files.path)
+        if accepted:
+            _number_files(checked.where("accepted"), lake, load_no + 1, batch_no + 1)
+            _append_load(files, lake, load_no + 1)
 
 
 def ingested_record_counts(lake: Lake) -> DataFrame:
@@ -126,20 +129,27 @@ def _open_files(files: DataFrame, wanted: DataFrame) -> DataFrame | None:
     return files.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest))).join(wanted, "file_name")
 
 
-def _start_load(files: DataFrame, lake: Lake, accepted: DataFrame, load_no: int, first_batch_no: int) -> None:
-    if accepted.isEmpty():
-        return
+def _number_files(accepted: DataFrame, lake: Lake, load_no: int, first_batch_no: int) -> None:
     numbered = number_rows(accepted.select("file_name", "landed_at"), ["file_name"], "batch_no", first_batch_no)
     lake.ingested_files.append(with_constants(numbered, {"load_no": load_no}).select(*INGESTED_FILE_TYPES))
-    _append_load(files, lake, load_no)
+
+
+def _label(load_no: int) -> str:
+    return f"load-{load_no}"
+
+
+def _files_of_load(lake: Lake, load_no: int) -> DataFrame:
+    return lake.ingested_files.read().where(F.col("load_no") == load_no)
+
+
+def _require_files(files: DataFrame, lake: Lake, load_no: int) -> None:
+    if gone := _files_of_load(lake, load_no).join(files, "file_name", "anti").first():
+        raise FileNotFoundError(f"load {load_no} broke off and cannot be finished without {gone.file_name}")
 
 
 def _append_load(files: DataFrame, lake: Lake, load_no: int) -> None:
-    """Write the lines of a numbered load, unless bronze has them."""
-    label = f"load-{load_no}"
-    if label in lake.bronze.labels():
-        return
-    numbered = _open_files(spread_if_small(files), lake.ingested_files.read().where(F.col("load_no") == load_no))
+    """Write the lines of a load whose files have been numbered."""
+    numbered = _open_files(spread_if_small(files), _files_of_load(lake, load_no))
     stamped = read_records(numbered).withColumns({"batch_id": F.col("batch_no"), "arrival_time": F.col("landed_at")})
-    lake.bronze.append(parse_text(stamped, BRONZE_TYPES).select(*INGESTED_TYPES), label)
+    lake.bronze.append(parse_text(stamped, BRONZE_TYPES).select(*INGESTED_TYPES), _label(load_no))
     log.info("appended load %d to %s", load_no, lake.bronze.path)

@@ -75,7 +75,12 @@ def test_a_load_that_broke_off_is_finished_with_the_same_numbers(landing, lake):
     land(landing, "m.csv", csv_text({}))
     with outage(lake.bronze, "commit"):
         ingest_new_files(landing, lake)
-    land(landing, "a.csv", csv_text({}))
+    Path(landing.path, "m.csv").unlink()
+    with pytest.raises(FileNotFoundError, match="m.csv"):
+        ingest_new_files(landing, lake)
+
+    for name in ("m.csv", "a.csv"):
+        land(landing, name, csv_text({}))
     ingest_new_files(landing, lake)
     assert numbers(lake) == [("a.csv", 2, 2, 1), ("m.csv", 1, 1, 1)]
 
