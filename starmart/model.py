@@ -63,9 +63,10 @@ def fact_sales(lines: DataFrame) -> DataFrame:
 
 def join_star(star: Mapping[str, DataFrame]) -> DataFrame:
     """Each fact with its day's name and the attributes of its customer, product, place and order."""
-    facts = star[FACT_TABLE]
-    wide = lookup(facts, star[CALENDAR_TABLE].select("date_key", "day_name"), ["date_key"])
-    for dimension in DIMENSIONS:
+    wide = facts = star[FACT_TABLE]
+    # Largest first, so that the joins that need a shuffle move the narrowest rows.
+    for dimension in (ORDER, CUSTOMER, PRODUCT, LOCATION):
         members = star[dimension.table].select(*dimension.line_columns)
         wide = lookup(wide, members, dimension.keys, keys_from=facts)
-    return wide
+    wide = lookup(wide, star[CALENDAR_TABLE].select("date_key", "day_name"), ["date_key"], keys_from=facts)
+    return wide.select(*facts.columns, "day_name", *(name for each in DIMENSIONS for name in each.attributes))

@@ -24,9 +24,8 @@ def coerce_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def parse_temporal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The order date of each export row as it was written, as a date and as a UTC time; null where it is unreadable."""
-    written = Snapshot(spark, sf_dir).extract().selectExpr(
-        "row_no", "order_date AS written", "order_date", "order_date AS order_time"
-    )
+    extract = Snapshot(spark, sf_dir).extract()
+    written = extract.selectExpr("row_no", "order_date AS written", "order_date", "order_date AS order_time")
     return columns.parse_temporal(written, dates=["order_date"], timestamps=["order_time"])
 
 

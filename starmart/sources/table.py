@@ -53,7 +53,8 @@ class Table:
         self.path = str(path)
         self.schema = schema
         self.seed = seed
-        self._written_schemas: dict[Version, StructType] = {}
+        # Learning a schema from the files takes a Spark job.
+        self._known_schemas: dict[Version, StructType] = {}
 
     def exists(self) -> bool:
         return bool(self._history())
@@ -88,9 +89,11 @@ class Table:
 
     def read_versions(self, *versions: Version) -> DataFrame:
         """The rows of the given writes, committed or not."""
-        schema = self.schema or self._written_schemas.get(versions[0])
+        schema = self.schema or self._known_schemas.get(versions[0])
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*map(self._location, versions))
+        rows = reader.parquet(*map(self._location, versions))
+        self._known_schemas[versions[0]] = rows.schema
+        return rows
 
     def stage(self, rows: DataFrame, kind: str = "replace", label: str | None = None) -> Version:
         """Write ``rows`` without showing them to readers, so that several tables can be committed together."""
@@ -102,7 +105,7 @@ class Table:
             raise ValueError(f"a label consists of letters, digits, '_' and '-', unlike {label!r}")
         version = Version(folder, number, kind, label)
         rows.write.options(**NO_SUCCESS_FILE).parquet(self._location(version))
-        self._written_schemas[version] = rows.schema
+        self._known_schemas[version] = rows.schema
         return version
 
     def commit(self, version: Version) -> None:

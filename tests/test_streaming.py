@@ -85,6 +85,25 @@ def test_a_replayed_batch_adds_no_facts_but_another_stream_does(spark, feed, war
     assert warehouse.read(WAREHOUSE_FACT).count() == 3
 
 
+def test_a_job_with_an_interval_keeps_running_and_takes_bounded_micro_batches(spark, feed, warehouse):
+    def deliver():
+        lines(spark, line()).coalesce(1).write.mode("append").parquet(feed.path)
+
+    deliver()
+    deliver()
+    checkpoint = Checkpoint(feed.checkpoint.path, interval="100 milliseconds")
+    query = load.publish_facts(stream_lines(spark, feed.path, max_files_per_batch=1), warehouse, checkpoint)
+    try:
+        query.processAllAvailable()
+        deliver()
+        # The first call may be ended by a look at the folder that began before the delivery.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert warehouse.read(WAREHOUSE_FACT).count() == len(warehouse.table(WAREHOUSE_FACT).labels()) == 3
+
+
 def test_copies_are_dropped_however_late_and_first_copies_never(spark, feed, tmp_path):
     def start(arrived, checkpoint):
         return load.dedupe_lines(arrived, str(tmp_path / "out"), checkpoint, state_partitions=2)
