@@ -18,7 +18,8 @@ CSV_DIALECT = {
 # The size of a landing batch.
 RECORDS_PER_FILE = 200
 
-LARGE_FILE_BYTES = 2**30
+# Splitting a part takes several times the work of reading it, which pays only if one task would need minutes.
+LARGE_FILE_BYTES = 4 * 2**30
 
 
 def read_extract(spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:

@@ -10,13 +10,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.csv_text import header_names, split_fields, split_records
+from starmart.functions.csv_text import header_names, split_records
 from starmart.operators.columns import union_by_name
 from starmart.scratch import materialize
 
 # More lines than this between two quotes mean that one of them is stray.
 MAX_LINES_PER_RECORD = 100_000
 
+# Toggles are counted within blocks of this many consecutive lines, and then carried from block to block.
+LINES_PER_BLOCK = 2**14
+BLOCK = ["file", "split", "block"]
+
 
 def read_large_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The records of RFC 4180 files as text ``columns``. Empty fields are null.
@@ -29,11 +33,12 @@ def read_large_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> Da
 
     is_piece = (F.col("toggle") == 1) | (F.col("toggles_before") % 2 == 1)
     whole = body.where(~is_piece).select(F.rtrim("line", F.lit("\r")).alias("record"))
+    by_place = ", ".join(f"field_{place} string" for place in range(len(columns)))
     return (
         union_by_name(whole, _join_pieces(body.where(is_piece)))
         .where("record <> ''")
-        .select(split_fields("record").alias("fields"))
-        .select(*(F.get("fields", place) for place in range(len(columns))))
+        .select(F.from_csv("record", F.lit(by_place), {"escape": '"'}).alias("fields"))
+        .select("fields.*")
         .toDF(*columns)
     )
 
@@ -53,17 +58,18 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _with_toggles_before(lines: DataFrame) -> DataFrame:
-    """One window sees a row for each split of a file, and the other the lines of one split."""
+    """One window sees a row for each block of a file, and the other the lines of one block."""
+    lines = lines.withColumn("block", F.expr(f"position DIV {LINES_PER_BLOCK}"))
     before = (Window.unboundedPreceding, -1)
-    earlier_splits = Window.partitionBy("file").orderBy("split").rowsBetween(*before)
-    earlier_lines = Window.partitionBy("file", "split").orderBy("position").rowsBetween(*before)
-    splits = lines.groupBy("file", "split").agg(F.sum(F.sum("toggle")).over(earlier_splits).alias("carried"))
+    earlier_blocks = Window.partitionBy("file").orderBy("split", "block").rowsBetween(*before)
+    earlier_lines = Window.partitionBy(*BLOCK).orderBy("position").rowsBetween(*before)
+    blocks = lines.groupBy(*BLOCK).agg(F.sum(F.sum("toggle")).over(earlier_blocks).alias("carried"))
     counts = {
         "is_header": F.isnull("carried") & F.isnull("local"),
         "toggles_before": F.zeroifnull("carried") + F.zeroifnull("local"),
     }
     counted = lines.withColumn("local", F.sum("toggle").over(earlier_lines))
-    return counted.join(splits, ["file", "split"]).withColumns(counts)
+    return counted.join(blocks, BLOCK).withColumns(counts)
 
 
 def _spells(columns: Sequence[str]) -> Column:

@@ -69,7 +69,8 @@ def test_missing_columns_stop_the_job_before_it_writes(spark, export, landing):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_large_export_is_split_although_fields_hold_line_breaks(spark, export, line_end):
+def test_a_large_export_is_split_although_fields_hold_line_breaks(spark, export, line_end, monkeypatch):
+    monkeypatch.setattr("starmart.sources.large_csv.LINES_PER_BLOCK", 7)
     texts = [*TEXTS, "many\n\nlines, " * 500, '"\n"', 'ends in a quote"\n'] * 2
     records = [(str(i), text, texts[-i]) for i, text in enumerate(texts)]
     content = line_end.join(map(csv_record, [("Row.No", "A", "B"), *records, ()]))
