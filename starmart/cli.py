@@ -88,7 +88,7 @@ def check(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the folders of replaced table versions, for a retention policy to expire."""
+    """List the folders of replaced and abandoned table versions, for a retention policy to expire."""
     for folder in Lake(spark, args.lake).superseded():
         print(folder)
 

@@ -1,6 +1,7 @@
 """Whole loads, repeated and interrupted. However they run, they must end with the same warehouse."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -94,7 +95,10 @@ def test_an_incremental_load_is_completed_by_running_it_again(landing, lake, war
 
     assert content(warehouse) == unbroken
     assert data_files(lake.root) | data_files(warehouse.root) == written
-    assert lake.superseded() == []
+    committed = {marker.with_name(marker.stem.removeprefix("_")) for marker in Path(lake.root).rglob("_*.done")}
+    abandoned = set(map(Path, lake.superseded()))
+    assert committed and committed.isdisjoint(abandoned), "history was rewritten"
+    assert sorted(folder.parent.name for folder in abandoned) == [CUSTOMER.table, FACT_TABLE, FACT_TABLE]
 
 
 def test_an_incremental_load_through_a_connector(spark, landing, lake, unbroken, tmp_path):
