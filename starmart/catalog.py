@@ -1,7 +1,7 @@
 """The queries that run on a snapshot, and the SQL statements of their results."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import import_module
 from importlib.resources import files
 
@@ -21,12 +21,12 @@ def snapshot_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def sql_statements() -> dict[str, str]:
+def sql_statements(packages: Iterable[str] = PACKAGES) -> dict[str, str]:
     """For each query whose result SQL can state, that statement, written for DuckDB over a snapshot's tables.
 
     Each lies in the ``sql`` folder beside its query. They ignore scale, which makes them an independent check.
     """
-    folders = (files(f"starmart.{package}") / "sql" for package in PACKAGES)
+    folders = (files(f"starmart.{package}") / "sql" for package in packages)
     return {
         statement.name.removesuffix(".sql"): statement.read_text(encoding="utf-8")
         for folder in folders

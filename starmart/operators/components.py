@@ -20,7 +20,7 @@ LINKS_PER_TASK = 500_000
 
 
 def connected_components(nodes: DataFrame, links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Add to each text ``node`` a ``component`` that is equal exactly for the nodes that ``links`` (a, b) connect.
+    """Add to each ``node`` a ``component`` that is equal exactly for the nodes that ``links`` (a, b) connect.
 
     A task holds about ``links_per_task`` links, however large a component is.
     """
@@ -72,10 +72,11 @@ def _merge_pass(links: DataFrame, tasks: int, seed: int) -> DataFrame:
         "rank_b": F.xxhash64(F.lit(seed), "b"),
         "task": F.pmod(F.xxhash64(F.lit(seed), "a", "b"), F.lit(tasks)),
     }
+    node_type = dict(links.dtypes)["a"]
     return (
         links.withColumns(hashes)
         .groupBy("task")
-        .applyInArrow(best_in_reach, "node string, target string, rank bigint")
+        .applyInArrow(best_in_reach, f"node {node_type}, target {node_type}, rank bigint")
         .groupBy("node")
         .agg(F.min_by("target", "rank").alias("target"))
     )

@@ -46,18 +46,25 @@ def lookup(
     """
     if is_broadcastable(keyed) or is_broadcastable(rows):
         return null_safe_join(rows, keyed, keys, how)
-    salts = min(shuffle_partitions(rows.sparkSession), MAX_SALTS)
-    # A key is hot if it alone makes up half of a task's fair share.
-    is_hot = hot_key_condition(rows if keys_from is None else keys_from, keys, min_share=0.5 / salts)
+    is_hot = hot_key_condition(rows if keys_from is None else keys_from, keys)
     if is_hot is None:
         return null_safe_join(rows, keyed, keys, how)
+    salts = _salts(rows)
     salted = rows.withColumn("_salt", F.when(is_hot, salt(rows.columns, F.lit(salts))).otherwise(0))
     copied = keyed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return null_safe_join(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def hot_key_condition(rows: DataFrame, keys: Sequence[str], min_share: float) -> Column | None:
-    """A condition that holds for the at most ``1 / min_share`` keys on that share of ``rows``, if there are any."""
+def _salts(rows: DataFrame) -> int:
+    return min(shuffle_partitions(rows.sparkSession), MAX_SALTS)
+
+
+def hot_key_condition(rows: DataFrame, keys: Sequence[str], min_share: float | None = None) -> Column | None:
+    """A condition that holds for the at most ``1 / min_share`` keys on that share of ``rows``, if there are any.
+
+    By default a key is hot if it alone makes up half of a task's fair share of a shuffle.
+    """
+    min_share = min_share or 0.5 / _salts(rows)
     fingerprint = F.xxhash64(*(F.col(key).cast("string") for key in keys))
     fingerprints = rows.select(F.lit("key"), fingerprint).toDF("name", "value")
     hot = [row.value for row in frequent_values(fingerprints, min_share).collect()]
