@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import GOLDEN, ranges
+from starmart.scratch import materialize
 
 # An entry sets bits of a single 64-bit word, so a probe is one memory access. About 1 in 200 false probes passes.
 BITS_PER_ENTRY = 16
@@ -56,7 +57,8 @@ def build_filter(keys: DataFrame, entries: int) -> np.ndarray:
         .applyInArrow(build_segment, "segment bigint, words binary")
     )
     bits = np.zeros((segments, SEGMENT_WORDS), np.uint64)
-    for segment, words in built.collect():
+    # Storing the segments lets all tasks run at once, and yet hands their results over one by one.
+    for segment, words in materialize(built).toLocalIterator():
         bits[segment] = np.frombuffer(words, np.uint64)
     return bits
 

@@ -35,7 +35,7 @@ MAX_WORD_EVIDENCE = 12.0
 SWITCH_PENALTY = 30.0
 
 # A task holds a score for each word of a chunk and each language, so the languages share this much text.
-SCORED_BYTES = 16 * 2**20
+SCORED_BYTES = 8 * 2**20
 
 PREDICTION = "lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>"
 

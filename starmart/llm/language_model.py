@@ -26,7 +26,7 @@ MAX_FILTER_BYTES = 128 * 2**20
 
 @dataclass(frozen=True)
 class BloomLanguageModel:
-    """``bits`` is the filter, and ``overflow`` has the ``key`` and ``level`` of the n-grams that did not fit, if any."""
+    """``bits`` is the filter, and ``overflow`` has the ``key`` and ``level`` of any n-grams that did not fit."""
 
     order: int
     tokens: int

@@ -25,7 +25,7 @@ Weights = Mapping[str | None, float] | Sequence[float]
 def mix_report(
     docs: DataFrame, weights: Weights, budgets: Sequence[float], max_repeats: float, seed: int = 0
 ) -> DataFrame:
-    """For each row and ``budget``: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies``, ``taken``.
+    """Per row and ``budget``: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies``, ``taken``.
 
     Sizes are numbers of words, and a budget is a multiple of the size of all ``docs``. ``weights`` maps sources to
     their weights, 0 for those not named; or it lists weights that the sources take in turn, by code point and with
@@ -115,7 +115,7 @@ def source_targets(sources: DataFrame, budgets: Sequence[float], max_repeats: fl
 def hash_thresholds(sized: DataFrame, wishes: DataFrame) -> DataFrame:
     """Add to each wish (``source``, ``budget``, ``wanted``) the ``threshold`` whose documents come closest to it.
 
-    The documents of a threshold are those of ``sized`` (``source``, ``size``, ``hash``) with a lower hash. Each pass sums
+    A threshold's documents are those of ``sized`` (``source``, ``size``, ``hash``) with a lower hash. Each pass sums
     their sizes in 4,096 buckets and moves the threshold to the bucket in which the wish runs out. The next pass looks
     only at the documents in that boundary bucket, until it holds a single hash.
     """

@@ -66,7 +66,8 @@ def write_odd_corpus(source: Path, target: Path) -> None:
     texts = [
         *(None, None, "", "", " \t\r\n\x0b\x0c", "\n\n", "12 34 !?", "One", "one", "two words", "a\x00b\u00a0c\x1cd"),
         *("again " * 500, "x" * 100_000, long_text, f"{replaced(long_text, [7, 29_000])} {item}"),
-        *(f"{NOTICE}\n{NOTICE}\nshort", f"\t{NOTICE.upper()}\r\n", NOTICE, "日本語の文章です 🙂", "Ж" * 30),
+        *(f"{NOTICE}\n{NOTICE}\nshort", f"\t{NOTICE.upper()}\r\n", NOTICE),
+        *("日本語の文章です 🙂", "Ж" * 30),
         *(f"{start}clair, a line of twenty code points or more" for start in "ÉÉéé"),
     ]
     urls = [None, "", "no scheme/casino", "HTTP://WWW.Example.COM/en/x", "x://net/fr/?a", "http://a.com", "a://É#://b/"]

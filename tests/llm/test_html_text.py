@@ -13,7 +13,9 @@ PAGES = {
     "<head><title>t</title><meta charset=x>shown</head></html>after": "shownafter",
     "\ufeff<!DOCTYPE html><?xml?><!-- <p>no --><SCRIPT>a = '</p>' < 1</Script >x &amp; y&#33; 1 < 2": "x & y! 1 < 2",
     "<a title='a > b' href=\"x>y\">link</a> <img alt=no> <i": "link",
-    "<ul><li>a<ol start=9><li>b<li>c<br>d<li value=1>e</ol><li>f</ul>g": "- a\n  9. b\n  10. c\n      d\n  1. e\n- f\n\ng",
+    "<ul><li>a<ol start=9><li>b<li>c<br>d<li value=1>e</ol><li>f</ul>g": (
+        "- a\n  9. b\n  10. c\n      d\n  1. e\n- f\n\ng"
+    ),
     "<ol><li>a<li hidden>b<li>c": "1. a\n2. c",
     "<dl><dt>term<dd>meaning<dt>next</dl><blockquote>q</blockquote>": "term\n  meaning\nnext\n\n  q",
     "a<pre>\n  x  <b>y</b>\n\n z</pre><textarea><b>&lt;</textarea>": "a\n\n  x  y\n\n z\n\n<b><",
@@ -26,7 +28,9 @@ PAGES = {
     "<b><p>a</b>b</p>c<td>d</td></div>": "ab\n\ncd",
     "<table><caption>Cap<tr><th>Name<th>N<tr><td>Al<td>100</table>x": "Cap\nName  N\nAl    100\n\nx",
     "<table>stray<td>a<br>b<td>c<tr><td><td>d<tr hidden><td>e": "stray\na  c\nb\n   d",
-    "<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td colspan=2>longer<td>f": "a  b    c\n   d    e\nlonger  f",
+    "<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td colspan=2>longer<td>f": (
+        "a  b    c\n   d    e\nlonger  f"
+    ),
     "<table><tr><td>日本<td>x<tr><td>abc<td>y": "日本  x\nabc   y",
     "<table><tr><td><table><tr><td>a<td>b<tr><td>c</table><td>d</table>": "a  b  d\nc",
 }

@@ -12,7 +12,8 @@ from tests.support import frame
 def test_weights_are_the_ratio_of_the_two_models(spark):
     target = ["good"] * 300 + ["bad"] * 100
     model = ImportanceModel.fit(documents(spark, target), documents(spark, target + ["bad"] * 600), buckets=64)
-    good, bad = (math.log((in_target / ((in_raw + 1) / 1064) + 64) / 464) for in_target, in_raw in ((300, 300), (100, 700)))
+    counts = [(300, 300), (100, 700)]
+    good, bad = (math.log((in_target / ((in_raw + 1) / 1064) + 64) / 464) for in_target, in_raw in counts)
     weights = column_by_id(model.weigh(documents(spark, ["GOOD", "bad", "", None])), "log_weight")
     assert weights == pytest.approx([good, bad, 0, 0])
     assert good > 0 > bad
