@@ -1,11 +1,25 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
+import re
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 # Writer option for folders whose completeness is known by other means.
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
+class FileEntry(NamedTuple):
+    path: str
+    size: int
+    modified_millis: int
+
+
+def literal_path(path: str) -> str:
+    """A path that Spark's readers take as it is, even if it has the characters of a glob pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def join_path(folder: str, *names: str) -> str:
     """A path below ``folder``, which may be a URI."""
     return "/".join([str(folder).rstrip("/"), *names])
@@ -16,15 +30,56 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder. Only a folder that does not exist counts as empty; any other fault is raised."""
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _resolve(spark, path)
+    return filesystem.exists(location)
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path as Spark reports it, with its file system and from the root."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def _list(spark: SparkSession, folder: str, *getters: str) -> list[tuple[str, ...]]:
+    """For each entry of a folder, what these methods of its Hadoop status return, as text."""
     filesystem, location = _resolve(spark, folder)
     if not filesystem.exists(location):
         return []
-    # The paths come over as one text, since asking the JVM for each would take minutes in a large folder.
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(location))
-    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
-    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+    statuses = filesystem.listStatus(location)
+    collections, iterators, transformers = (
+        getattr(spark._jvm, f"org.apache.commons.collections4.{kind}Utils")
+        for kind in ("Collection", "Iterator", "Transformer")
+    )
+
+    # The values come over as one text, since asking the JVM for each would take minutes in a large folder.
+    def values(getter: str) -> list[str]:
+        each = collections.collect(iterators.getIterator(statuses), transformers.invokerTransformer(getter))
+        return getattr(spark._jvm, "scala.Predef").genericWrapArray(each.toArray()).mkString("\0").split("\0")
+
+    return list(zip(*map(values, getters))) if len(statuses) else []
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder. Only a folder that does not exist counts as empty; any other fault is raised."""
+    return sorted(path.rpartition("/")[2] for (path,) in _list(spark, folder, "getPath"))
+
+
+def list_files(spark: SparkSession, folder: str) -> list[FileEntry]:
+    """Every file directly in a folder, including the empty and hidden ones that Spark's readers pass over."""
+    entries = _list(spark, folder, "isFile", "getPath", "getLen", "getModificationTime")
+    return [FileEntry(path, int(size), int(time)) for is_file, path, size, time in entries if is_file == "true"]
+
+
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first ``size`` bytes of a file, after decompression if its name asks for that."""
+    filesystem, location = _resolve(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(filesystem.getConf())
+    codec, stream = codecs.getCodec(location), filesystem.open(location)
+    try:
+        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(size))
+    finally:
+        stream.close()
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -25,13 +25,15 @@ def land_extract(
     sent_at: datetime | None = None,
     customer_group: str = "",
     max_records: int = RECORDS_PER_FILE,
+    splittable: bool = False,
 ) -> None:
     """Clean a CSV export and add it to the landing folder as files of at most ``max_records`` records.
 
     Each record is labelled with ``customer_group`` and with ``sent_at``, by default now. An export that lacks
-    columns stops the job before anything is written. No landed file is ever replaced.
+    columns stops the job before anything is written. No landed file is ever replaced. ``splittable`` promises that
+    no field holds a line break, so that many tasks can read one large part.
     """
-    extract = spread_if_small(read_extract(spark, extract_path), SMALL_EXPORT_BYTES_PER_CORE)
+    extract = spread_if_small(read_extract(spark, extract_path, splittable), SMALL_EXPORT_BYTES_PER_CORE)
     lines = clean_extract(extract).toDF(*LINE_HEADERS)
     labels = {
         "simulated_customer_group": customer_group,

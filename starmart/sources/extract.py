@@ -1,10 +1,17 @@
 """CSV files in the RFC 4180 dialect: raw exports on the way in, landing batches on the way out."""
 
+import csv
+import re
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from starmart.operators.columns import normalize_columns
-from starmart.sources.large_csv import read_large_csv
+from starmart.filesystem import literal_path, read_start
+from starmart.schema import normalize_name
 
 # Spark's defaults escape quotes with a backslash and trim text when writing.
 CSV_DIALECT = {
@@ -18,22 +25,41 @@ CSV_DIALECT = {
 # The size of a landing batch.
 RECORDS_PER_FILE = 200
 
-# Splitting a part takes several times the work of reading it, which pays only if one task would need minutes.
-LARGE_FILE_BYTES = 4 * 2**30
+# A file's first non-empty record and the line end after it, which must lie within so many bytes.
+HEADER = re.compile(r'[\r\n]*+((?:(?<![^,\r\n])"(?:[^"]|"")*+"|[^\r\n])*+)(\r\n|\r|\n|)')
+HEADER_BYTES = 2**16
 
 
-def read_extract(spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+def read_extract(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
     """An export as text columns named by its own header. Parts of one export with different headers are an error.
 
-    One task reads each part, unless a part is larger than ``large_file_bytes``.
+    Each part's records end as its header does, with LF, CRLF or CR, and line breaks inside quotes stay as they are.
+    That takes one task per part. If no field holds a line break, ``splittable`` lets many tasks share a large part.
     """
-    part_count, largest = spark.read.format("binaryFile").load(path).agg(F.count("*"), F.max("length")).first()
-    rows = normalize_columns(spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=part_count == 1).csv(path))
-    # Spark appends its place to an empty or repeated name, and can then no longer compare the headers of the parts.
-    renamed = any(name.endswith(str(place)) for place, name in enumerate(rows.columns))
-    if largest > large_file_bytes or (renamed and part_count > 1):
-        return read_large_csv(spark, path, rows.columns)
-    return rows
+    parts = [unquote(uri) for uri in spark.read.text(path).inputFiles()]
+    headers, by_line_end = set(), defaultdict(list)
+    with ThreadPoolExecutor() as pool:
+        for part, (names, line_end) in zip(parts, pool.map(partial(_header, spark), parts)):
+            if names:
+                headers.add(names)
+                by_line_end[line_end].append(literal_path(part))
+    if len(headers) != 1:
+        raise ValueError(f"the parts of {path} must have one header, but have {len(headers)} different ones")
+    (names,) = headers
+    # A column without a name of its own is told apart by its place.
+    columns = (name if name and names.count(name) == 1 else f"{name}_{place}" for place, name in enumerate(names))
+    reader = spark.read.schema(StructType([StructField(column, StringType()) for column in columns]))
+    reader.options(**CSV_DIALECT, multiLine=not splittable)
+    return reduce(DataFrame.union, (reader.csv(alike, lineSep=line_end) for line_end, alike in by_line_end.items()))
+
+
+def _header(spark: SparkSession, part: str) -> tuple[tuple[str, ...], str]:
+    """The normalized names in a part's header, and its line end."""
+    start = read_start(spark, part, HEADER_BYTES)
+    record, line_end = HEADER.match(start.decode("utf-8-sig", "replace")).groups()
+    if not line_end and len(start) == HEADER_BYTES:
+        raise ValueError(f"the header of {part} does not end within {HEADER_BYTES} bytes")
+    return tuple(map(normalize_name, next(csv.reader([record])))), line_end or "\n"
 
 
 def write_extract(rows: DataFrame, path: str) -> None:

@@ -1,6 +1,7 @@
 """Reading a raw export and landing it in batches. The malformed CSV is made up for the tests."""
 
 import csv
+import gzip
 from datetime import datetime
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from starmart.schema import LINE_HEADERS
 from starmart.session import temporary_settings
 from starmart.sources.extract import read_extract
 from tests.odd_rows import TEXTS
-from tests.support import assert_same_rows, csv_record, csv_text
+from tests.support import assert_same_rows, csv_record, csv_text, largest_task_share
 
 
 @pytest.fixture
@@ -35,12 +36,6 @@ def landed_tables(landing) -> dict[str, list[list[str]]]:
     return tables
 
 
-def read_in_small_splits(spark, path):
-    small_splits = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}
-    with temporary_settings(spark, small_splits):
-        return read_extract(spark, path, large_file_bytes=0)
-
-
 def test_an_export_lands_as_labelled_files_of_bounded_size(spark, export, landing):
     records = [{"product_name": ' Rod 12" long, red ', "sales": "n/a"}] * 450
     path = export(csv_text(*records, headers=["Remarks", *(f" {name} " for name in LINE_HEADERS[::-1])]))
@@ -68,32 +63,44 @@ def test_missing_columns_stop_the_job_before_it_writes(spark, export, landing):
     assert not list(Path(landing.path).iterdir())
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_large_export_is_split_although_fields_hold_line_breaks(spark, export, line_end, monkeypatch):
-    monkeypatch.setattr("starmart.sources.large_csv.LINES_PER_BLOCK", 7)
-    texts = [*TEXTS, "many\n\nlines, " * 500, '"\n"', 'ends in a quote"\n'] * 2
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_every_text_survives_whatever_ends_the_records(spark, export, line_end):
+    texts = [*TEXTS, "many\n\nlines, " * 500, '"\n"', 'ends in a quote"\n', "x\r\ny", "x\ry", "x\ny"]
     records = [(str(i), text, texts[-i]) for i, text in enumerate(texts)]
     content = line_end.join(map(csv_record, [("Row.No", "A", "B"), *records, ()]))
-    rows = read_in_small_splits(spark, export(content, "\ufeff" + content + line_end))
+    rows = read_extract(spark, export(content, "\ufeff" + content + line_end))
     assert rows.columns == ["row_no", "a", "b"]
     assert_same_rows(rows, [tuple(field or None for field in record) for record in records * 2])
 
 
-@pytest.mark.parametrize("read", [read_extract, read_in_small_splits])
-def test_parts_with_different_headers_are_an_error(spark, export, read):
-    with pytest.raises(Exception, match="header"):
-        read(spark, export("a,b\n1,2\n", "b,a\n2,1\n")).collect()
+@pytest.mark.parametrize("splittable", [False, True])
+def test_inch_marks_empty_lines_and_parts_with_other_line_ends(spark, export, splittable):
+    parts = ['id,address1\n1,24" monitor\n2,x\n', '\r\nid,address1\r\n3,6" nail\r\n', "id,address1\r4,y\r5,z", ""]
+    rows = read_extract(spark, export(*parts), splittable)
+    assert_same_rows(rows, [("1", '24" monitor'), ("2", "x"), ("3", '6" nail'), ("4", "y"), ("5", "z")])
+
+
+def test_a_part_is_shared_among_tasks_only_on_request(spark, export):
+    path = export("a,b\n" + "1,2\n" * 5000)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        whole, split = (read_extract(spark, path, splittable) for splittable in (False, True))
+        assert largest_task_share(whole) == 1 and largest_task_share(split) < 0.2
+    assert_same_rows(split, whole)
+
 
+def test_a_compressed_part_with_an_odd_name_is_read(spark, tmp_path):
+    (tmp_path / "sales [1] 5%.csv.gz").write_bytes(gzip.compress(b'a,b\r\n1,"x\r\ny"\r\n'))
+    assert_same_rows(read_extract(spark, str(tmp_path)), [("1", "x\r\ny")])
 
-@pytest.mark.parametrize("read", [read_extract, read_in_small_splits])
+
+def test_parts_with_different_headers_are_an_error(spark, export):
+    with pytest.raises(ValueError, match="header"):
+        read_extract(spark, export("a,b\n1,2\n", "b,a\n2,1\n"))
+
+
+@pytest.mark.parametrize("splittable", [False, True])
 @pytest.mark.parametrize("header", [",Order.ID,note,remark", "note,Order.ID,note,Note"], ids=["unnamed", "repeated"])
-def test_oddly_named_extra_columns_do_not_matter(spark, export, read, header):
-    rows = read(spark, export(f"{header}\n0,O-1,a,b\n", f"{header}\n1,O-2,c,d\n"))
+def test_oddly_named_extra_columns_do_not_matter(spark, export, splittable, header):
+    rows = read_extract(spark, export(f"{header}\n0,O-1,a,b\n", f"{header}\n1,O-2,c,d\n"), splittable)
     assert_same_rows(rows.select("order_id"), [("O-1",), ("O-2",)])
     assert len(rows.first()) == 4
-
-
-@pytest.mark.parametrize("body", ['1,12" rod\n2,x\n', '1,12" rod\n2,x\n3,6" nail\n'])
-def test_stray_quotes_in_a_large_export_fail_rather_than_merge_records(spark, export, body):
-    with pytest.raises(Exception, match="part-0.csv has a stray quote"):
-        read_in_small_splits(spark, export("a,b\n" + body)).collect()
