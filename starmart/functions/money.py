@@ -1,7 +1,7 @@
 """Exact totals of money.
 
 Adding doubles gives a total that depends on how the rows were partitioned. Amounts are therefore turned into
-whole cents, added as 64-bit integers, and turned back only for display.
+whole cents, added as decimals of 38 digits, and turned back only for display.
 """
 
 import sys
@@ -13,6 +13,9 @@ from starmart.functions import ColumnOrName, as_column
 
 LARGEST_DOUBLE = sys.float_info.max
 
+# Cents have up to 28 digits, which leaves ten more for their totals.
+AMOUNT_LIMIT = 1e26
+
 
 def is_finite(number: ColumnOrName) -> Column:
     """False for null, NaN and the infinities."""
@@ -20,19 +23,27 @@ def is_finite(number: ColumnOrName) -> Column:
 
 
 def to_cents(amount: ColumnOrName) -> Column:
-    """An amount in whole cents, with halves going away from zero. Null and non-finite amounts are 0."""
+    """An amount in whole cents, with halves going away from zero. Null and non-finite amounts are 0.
+
+    A finite amount of ``AMOUNT_LIMIT`` or more is an error, with or without ANSI mode.
+    """
     amount = as_column(amount)
     scaled = amount * 100
     nearest = F.rint(scaled)
     # Converting to decimal is several times slower, so it is kept for the values where floating point could err.
     clear_cut = (F.abs(amount) < 1e9) & (F.abs(scaled - nearest) < 0.49)
-    exact = (amount.cast("decimal(20, 2)") * 100).cast("bigint")
-    return F.when(clear_cut, nearest.cast("bigint")).when(is_finite(amount), exact).otherwise(0)
+    too_large = F.raise_error(F.concat(F.lit("an amount is too large to be added exactly: "), amount.cast("string")))
+    return (
+        F.when(clear_cut, nearest.cast("bigint").cast("decimal(28, 0)"))
+        .when(F.abs(amount) < AMOUNT_LIMIT, (amount.cast("decimal(28, 2)") * 100).cast("decimal(28, 0)"))
+        .when(is_finite(amount), too_large)
+        .otherwise(0)
+    )
 
 
 def from_cents(cents: ColumnOrName) -> Column:
     """Cents in currency units."""
-    return as_column(cents) / 100
+    return as_column(cents).cast("double") / 100
 
 
 def sum_or_zero(number: ColumnOrName) -> Column:
@@ -52,7 +63,7 @@ def total_amount(amount: ColumnOrName) -> Column:
 
 def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part / whole``, or null unless ``whole`` is positive."""
-    return F.when(as_column(whole) > 0, F.try_divide(part, whole))
+    return F.when(as_column(whole) > 0, F.try_divide(as_column(part).cast("double"), whole))
 
 
 def line_totals() -> list[Column]:

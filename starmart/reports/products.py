@@ -1,5 +1,6 @@
 """Rankings of products."""
 
+from decimal import Decimal
 from fractions import Fraction
 from math import ceil
 
@@ -33,19 +34,19 @@ def abc_classes(lines: DataFrame) -> DataFrame:
     """All products with positive sales, ranked, with their cumulative share of sales and the class that it gives."""
     sold = lines.where(present("product_id")).groupBy("product_id").agg(total_cents("sales").alias("cents"))
     products = materialize(sold.where("cents > 0"))
-    total = products.agg(F.sum("cents")).first()[0] or 1
+    total = int(products.agg(F.sum("cents")).first()[0] or 1)
 
     cents, cents_before = F.col("cents"), F.col("cents_before")
     ranked = with_preceding(products, [-cents, "product_id"], {"products_before": F.lit(1), "cents_before": cents})
     abc_class = (
-        F.when(cents_before < ceil(total * CLASS_A_SHARE), "A")
-        .when(cents_before < ceil(total * CLASS_B_SHARE), "B")
+        F.when(cents_before < F.lit(Decimal(ceil(total * CLASS_A_SHARE))), "A")
+        .when(cents_before < F.lit(Decimal(ceil(total * CLASS_B_SHARE))), "B")
         .otherwise("C")
     )
     return ranked.select(
         "product_id",
         from_cents(cents).alias("sales_amount"),
         (F.col("products_before") + 1).alias("sales_rank"),
-        ((cents_before + cents) / total).alias("cumulative_share"),
+        ((cents_before + cents) / float(total)).alias("cumulative_share"),
         abc_class.alias("abc_class"),
     )

@@ -122,3 +122,12 @@ def test_digests_tell_nulls_apart_and_compare_numbers_by_value(spark):
 def test_plain_spelling_keeps_accents_and_inner_gaps(spark):
     texts = [" CAFE\u0301\u00a0 Ware\t", "café ware", "cafe ware", "caféware", None]
     assert apply(spark, plain_spelling, "string", texts) == [texts[1], *texts[1:]]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_huge_amounts_are_added_exactly_or_refused(spark, ansi):
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        assert apply(spark, total_amount, "double", [1e17, 1e20, 5.0]) == [pytest.approx(1.001e20, rel=1e-15)]
+        assert apply(spark, total_amount, "double", [1e20, 5.01, -1e20]) == [5.01]
+        with pytest.raises(Exception, match="too large to be added exactly"):
+            apply(spark, total_amount, "double", [1e26])
