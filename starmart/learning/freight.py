@@ -13,13 +13,18 @@ from pyspark.sql import functions as F
 from starmart.functions.money import is_finite
 from starmart.learning.linear import feature_vector, linear_score
 from starmart.operators.frequent import frequent_values
+from starmart.operators.joins import lookup
+from starmart.scratch import materialize
 
 CATEGORIES = ["ship_mode", "order_priority"]
 
-# Rarer values, such as misspellings, are treated like unseen ones. This also bounds the number of features.
+# Rarer values are no features, which bounds their number. They are corrected for afterwards, by their mean error.
 MIN_CATEGORY_SHARE = 0.005
 REGULARIZATION = 1e-3
 
+# A correction is shrunk as if this many more lines had needed none, so that a misspelling gets next to none.
+PRIOR_LINES = 10
+
 # A double is finite and positive while its logarithm is within this distance of 0.
 LOG_LIMIT = 700.0
 
@@ -31,8 +36,15 @@ def estimate_freight(lines: DataFrame, cutoff: date) -> DataFrame:
     show how good the estimates are.
     """
     sold, known = lines.where(_is_positive("sales")), _is_positive("shipping_cost")
-    log_cost = F.ln("sales") + _fit_log_rate(sold.where(known & (F.col("order_date") < cutoff)))
-    return sold.where(~known | (F.col("order_date") >= cutoff)).select(
+    is_training = known & (F.col("order_date") < cutoff)
+    log_cost = F.col("log_cost")
+    estimated = sold.withColumn("log_cost", F.ln("sales") + _fit_log_rate(sold.where(is_training)))
+    for category in CATEGORIES:
+        correction = F.sum(F.ln("shipping_cost") - log_cost) / (F.count("*") + PRIOR_LINES)
+        corrections = materialize(estimated.where(is_training).groupBy(category).agg(correction.alias("correction")))
+        corrected = lookup(estimated, corrections, [category], keys_from=sold)
+        estimated = corrected.withColumn("log_cost", log_cost + F.zeroifnull("correction")).drop("correction")
+    return estimated.where(~known | (F.col("order_date") >= cutoff)).select(
         "order_id",
         "product_id",
         F.when(known, "test").otherwise("missing").alias("row_kind"),

@@ -73,3 +73,10 @@ def test_customers_who_buy_exactly_alike_share_a_cluster(spark, sales, cluster_c
     rows = lines(spark, *(line(customer_id=str(i), sales=amount) for i, amount in enumerate(sales)))
     clusters = [row[-1] for row in rows_of(cluster_customers(rows, CUTOFF))]
     assert clusters[0] == clusters[1] and len(set(clusters)) == cluster_count
+
+
+def test_a_rare_ship_mode_gets_its_own_freight_estimate(spark):
+    history = [line(sales=100.0 + i % 2) for i in range(25_000)] + [line(ship_mode="Rare", shipping_cost=50.0)] * 100
+    unknown = [line(order_id=mode, ship_mode=mode, shipping_cost=0.0) for mode in ("Ground", "Rare")]
+    estimates = estimate_freight(lines(spark, *history, *unknown), CUTOFF).select("order_id", "estimated_cost")
+    assert dict(estimates.collect()) == {"Ground": pytest.approx(5, rel=0.02), "Rare": pytest.approx(50, rel=0.2)}
