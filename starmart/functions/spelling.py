@@ -11,7 +11,8 @@ WHITE_SPACE = r"(?U)\s+"
 def plain_spelling(text: ColumnOrName) -> Column:
     """A text in lower case and composed Unicode, with single spaces inside and none outside.
 
-    Spark has no built-in for Unicode composition, so that step runs in Python. Apply this to distinct values.
+    Spark has no built-in for Unicode composition, so texts that are not ASCII go through Python for that step.
     """
     compose = F.pandas_udf(lambda texts: texts.str.normalize("NFC"), "string")
-    return compose(F.lower(F.trim(F.regexp_replace(text, WHITE_SPACE, " "))))
+    plain = F.lower(F.trim(F.regexp_replace(text, WHITE_SPACE, " ")))
+    return F.coalesce(compose(F.when(F.octet_length(text) > F.length(text), plain)), plain)

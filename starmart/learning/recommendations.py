@@ -54,7 +54,7 @@ def _candidates(purchases: DataFrame, n: int) -> DataFrame:
     """The scored head of each list that a customer bought from, long enough to hold ``n`` unbought products."""
     lists = F.array(F.concat_ws(" ", F.lit("in"), "sub_category"), F.lit(OVERALL))
     listed = purchases.withColumn("list", F.explode(lists))
-    tastes = (
+    tastes = materialize(
         listed.groupBy("customer_id", "list")
         .agg(F.count("*").alias("own_there"))
         .withColumn("own", F.max("own_there").over(Window.partitionBy("customer_id")))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from starmart.functions.dates import date_key
 from starmart.operators.columns import cast_rename, normalize_columns, parse_temporal, require_columns
 from starmart.operators.dimensions import Dimension
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup_all
 from starmart.schema import BATCH_KEY, FACT_SOURCES, LINE_COLUMNS
 
 # The feed tells no types apart: every customer is a retail one, and every order a standard one.
@@ -63,10 +63,8 @@ def fact_sales(lines: DataFrame) -> DataFrame:
 
 def join_star(star: Mapping[str, DataFrame]) -> DataFrame:
     """Each fact with its day's name and the attributes of its customer, product, place and order."""
-    wide = facts = star[FACT_TABLE]
+    facts = star[FACT_TABLE]
     # Largest first, so that the joins that need a shuffle move the narrowest rows.
-    for dimension in (ORDER, CUSTOMER, PRODUCT, LOCATION):
-        members = star[dimension.table].select(*dimension.line_columns)
-        wide = lookup(wide, members, dimension.keys, keys_from=facts)
-    wide = lookup(wide, star[CALENDAR_TABLE].select("date_key", "day_name"), ["date_key"], keys_from=facts)
+    members = {each.keys: star[each.table].select(*each.line_columns) for each in (ORDER, CUSTOMER, PRODUCT, LOCATION)}
+    wide = lookup_all(facts, members | {("date_key",): star[CALENDAR_TABLE].select("date_key", "day_name")})
     return wide.select(*facts.columns, "day_name", *(name for each in DIMENSIONS for name in each.attributes))

@@ -1,7 +1,8 @@
 """Joins in which null equals null, and which a hot key cannot stall."""
 
 import operator
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -46,7 +47,19 @@ def lookup(
     """
     if is_broadcastable(keyed) or is_broadcastable(rows):
         return null_safe_join(rows, keyed, keys, how)
-    is_hot = hot_key_condition(rows if keys_from is None else keys_from, keys)
+    return _salted_join(rows, keyed, keys, how, hot_key_condition(rows if keys_from is None else keys_from, keys))
+
+
+def lookup_all(rows: DataFrame, tables: Mapping[tuple[str, ...], DataFrame]) -> DataFrame:
+    """A left :func:`lookup` in each of ``tables`` by its keys, in order. One pass finds the hot keys for all."""
+    shuffled = [keys for keys, keyed in tables.items() if not is_broadcastable(keyed)]
+    hot = hot_key_conditions(rows, shuffled) if shuffled and not is_broadcastable(rows) else {}
+    for keys, keyed in tables.items():
+        rows = _salted_join(rows, keyed, keys, "left", hot.get(keys))
+    return rows
+
+
+def _salted_join(rows: DataFrame, keyed: DataFrame, keys: Sequence[str], how: str, is_hot: Column | None) -> DataFrame:
     if is_hot is None:
         return null_safe_join(rows, keyed, keys, how)
     salts = _salts(rows)
@@ -64,8 +77,16 @@ def hot_key_condition(rows: DataFrame, keys: Sequence[str], min_share: float | N
 
     By default a key is hot if it alone makes up half of a task's fair share of a shuffle.
     """
-    min_share = min_share or 0.5 / _salts(rows)
-    fingerprint = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    fingerprints = rows.select(F.lit("key"), fingerprint).toDF("name", "value")
-    hot = [row.value for row in frequent_values(fingerprints, min_share).collect()]
-    return fingerprint.isin(hot) if hot else None
+    return hot_key_conditions(rows, [tuple(keys)], min_share).get(tuple(keys))
+
+
+def hot_key_conditions(
+    rows: DataFrame, key_sets: Sequence[tuple[str, ...]], min_share: float | None = None
+) -> dict[tuple[str, ...], Column]:
+    """:func:`hot_key_condition` for those of ``key_sets`` that have hot keys, from a single pass over ``rows``."""
+    fingerprints = [F.xxhash64(*(F.col(key).cast("string") for key in keys)) for keys in key_sets]
+    values = rows.select(F.posexplode(F.array(*fingerprints)).alias("name", "value"))
+    hot = defaultdict(list)
+    for row in frequent_values(values, min_share or 0.5 / _salts(rows)).collect():
+        hot[row.name].append(row.value)
+    return {key_sets[number]: fingerprints[number].isin(found) for number, found in hot.items()}
