@@ -4,19 +4,22 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime, time
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from starmart.catalog import snapshot_queries
-from starmart.model import FACT_TABLE
+from starmart.model import FACT_TABLE, WAREHOUSE_FACT
+from starmart.plans.compaction import ROWS_PER_FILE, compact_by_date
 from starmart.plans.etl import resume_etl, run_etl
 from starmart.plans.export import land_extract
 from starmart.plans.incremental import run_incremental_etl
 from starmart.plans.ingest import ingest_bronze, ingest_new_files
-from starmart.plans.publish import publish_star, republish_batches
+from starmart.plans.placeholders import add_placeholders, fill_placeholders, inferred_members
+from starmart.plans.publish import publish_dimensions, publish_star, republish_batches
 from starmart.plans.star import build_star
+from starmart.plans.withdrawal import withdraw_batches
 from starmart.quality.audit import audit
 from starmart.session import start_session
 from starmart.sources.archive import LandingArchive
@@ -30,7 +33,7 @@ from starmart.streaming.runner import Checkpoint, await_all
 
 def land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean a CSV export and add it to the landing folder in small files."""
-    land_extract(spark, args.export, args.landing, customer_group=args.customer_group, max_records=args.max_records)
+    land_extract(spark, args.export, args.landing, None, args.customer_group, args.max_records, args.splittable)
 
 
 def pack(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -51,8 +54,8 @@ def ingest_new(spark: SparkSession, args: argparse.Namespace) -> None:
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest landing files as a stream, each of them once."""
     lake = Lake(spark, args.lake)
-    files = LandingFolder(spark, args.landing).stream(args.max_files)
-    await_all(ingest_stream(files, lake, Checkpoint(lake.path("checkpoints", "ingest"), args.interval)))
+    checkpoint = Checkpoint(lake.path("checkpoints", "ingest"), args.interval)
+    await_all(ingest_stream(LandingFolder(spark, args.landing), lake, checkpoint, args.max_files))
 
 
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -71,6 +74,27 @@ def republish(spark: SparkSession, args: argparse.Namespace) -> None:
     republish_batches(lake.gold[FACT_TABLE].read(), _warehouse(spark, args), lake)
 
 
+def withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take the batches that arrived in a span of days back out of the lake and the warehouse."""
+    start, end = (datetime.combine(day, time(), UTC) for day in (args.arrived_from, args.arrived_before))
+    withdraw_batches(Lake(spark, args.lake), _warehouse(spark, args), start, end).show()
+
+
+def infer(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give the warehouse's facts placeholders for the members that they lack, and fill in those that bronze has."""
+    lake, warehouse = Lake(spark, args.lake), _warehouse(spark, args)
+    facts = warehouse.read(WAREHOUSE_FACT)
+    add_placeholders(lake, facts, args.load_date)
+    fill_placeholders(lake)
+    publish_dimensions(lake, warehouse)
+    inferred_members(lake, facts).show()
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a folder warehouse's facts as few files in the order of their dates."""
+    print(compact_by_date(FolderWarehouse(spark, args.to_folder).table(WAREHOUSE_FACT), args.max_rows))
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest, build and publish in one go."""
     job, lake = run_incremental_etl if args.incremental else run_etl, Lake(spark, args.lake)
@@ -108,13 +132,19 @@ def _landing(spark: SparkSession, args: argparse.Namespace) -> Landing | None:
     return LandingFolder(spark, args.landing) if args.landing else None
 
 
+def _read_json(path: Path | None) -> dict:
+    return json.loads(path.read_text(encoding="utf-8")) if path else {}
+
+
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse | None:
-    options = json.loads(args.options_file.read_text(encoding="utf-8")) if args.options_file else {}
+    options = _read_json(args.options_file)
     if args.to_folder:
         return FolderWarehouse(spark, args.to_folder)
     if args.to_catalog:
         return CatalogWarehouse(spark, args.to_catalog, options=options)
-    return ConnectorWarehouse(spark, args.to_connector, options) if args.to_connector else None
+    if args.to_connector:
+        return ConnectorWarehouse(spark, args.to_connector, options, read_options=_read_json(args.read_options_file))
+    return None
 
 
 ARGUMENTS = {
@@ -127,6 +157,11 @@ ARGUMENTS = {
     "--to-catalog": {"metavar": "NAMESPACE", "help": "warehouse in the session's catalog"},
     "--to-connector": {"metavar": "FORMAT", "help": "warehouse behind a Spark data source, such as jdbc"},
     "--options-file": {"type": Path, "help": "JSON object with the warehouse's options"},
+    "--read-options-file": {"type": Path, "help": "JSON object with a connector's extra read options for each table"},
+    "--splittable": {"action": "store_true", "help": "no field has a line break, so tasks may share a large part"},
+    "--arrived-from": {"type": date.fromisoformat, "help": "first UTC day of the delivery"},
+    "--arrived-before": {"type": date.fromisoformat, "help": "first UTC day after the delivery"},
+    "--max-rows": {"type": int, "default": ROWS_PER_FILE, "help": "most facts in a compacted file"},
     "--customer-group": {"default": "", "help": "label for the landed records"},
     "--max-records": {"type": int, "default": RECORDS_PER_FILE, "help": "most records in a landing file"},
     "--max-files": {"type": int, "help": "most files in a micro-batch"},
@@ -144,19 +179,24 @@ ARGUMENTS = {
 FILES = ("--landing", "--archive")
 TARGET = ("--to-folder", "--to-catalog", "--to-connector")
 
+OPTIONS = ("--options-file", "--read-options-file")
+
 # Each command's required and optional arguments.
 COMMANDS = {
-    land: (["--export", "--landing"], ["--customer-group", "--max-records"]),
+    land: (["--export", "--landing"], ["--customer-group", "--max-records", "--splittable"]),
     pack: (["--landing", "--archive"], []),
     ingest: ([FILES, "--lake"], []),
     ingest_new: ([FILES, "--lake"], []),
     watch: (["--landing", "--lake"], ["--interval", "--max-files"]),
     build: (["--lake"], ["--bronze", "--load-date", "--widen-calendar"]),
-    publish: (["--lake", TARGET], ["--options-file", "--complete-batches"]),
-    republish: (["--lake", TARGET], ["--options-file"]),
-    run: ([FILES, "--lake", TARGET], ["--options-file", "--incremental", "--load-date", "--widen-calendar"]),
-    resume: ([FILES, "--lake", TARGET], ["--options-file", "--widen-calendar"]),
-    check: (["--lake"], ["--bronze", FILES, TARGET, "--options-file"]),
+    publish: (["--lake", TARGET], [*OPTIONS, "--complete-batches"]),
+    republish: (["--lake", TARGET], [*OPTIONS]),
+    withdraw: (["--lake", TARGET, "--arrived-from", "--arrived-before"], [*OPTIONS]),
+    infer: (["--lake", TARGET], [*OPTIONS, "--load-date"]),
+    compact: (["--to-folder"], ["--max-rows"]),
+    run: ([FILES, "--lake", TARGET], [*OPTIONS, "--incremental", "--load-date", "--widen-calendar"]),
+    resume: ([FILES, "--lake", TARGET], [*OPTIONS, "--widen-calendar"]),
+    check: (["--lake"], ["--bronze", FILES, TARGET, *OPTIONS]),
     superseded: (["--lake"], []),
     query: (["--name", "--snapshot"], ["--output"]),
 }

@@ -24,24 +24,32 @@ class Recheck(Enum):
     ALL = "due_rows > 0"
 
 
-def missing_rows(due: DataFrame, held: DataFrame, recheck: Recheck) -> tuple[DataFrame, int]:
+def missing_rows(
+    due: DataFrame, held: DataFrame, recheck: Recheck, held_counts: DataFrame | None = None
+) -> tuple[DataFrame, int]:
     """The rows of ``due`` that ``held`` lacks, and their number. They no longer depend on ``held``, which may change.
 
-    The two sides meet as counts per batch. A load adds few batches to the history, so selecting their rows seldom
-    needs a shuffle.
+    The two sides meet as counts per batch; ``held_counts`` gives the ``row_count`` of each held batch if that is known
+    without reading the rows. A load adds few batches to the history, so selecting their rows seldom needs a shuffle.
     """
-    is_due, is_new = F.col("is_due"), F.col("held_rows") == 0
+    if held_counts is None:
+        held_counts = held.select(*BATCH_KEY, F.lit(1).alias("row_count"))
+    is_new = F.col("held_rows") == 0
     batches = materialize(
-        stack_marked(due.select(*BATCH_KEY), held.select(*BATCH_KEY), "is_due")
+        stack_marked(due.select(*BATCH_KEY), held_counts, "is_due")
         .groupBy(*BATCH_KEY)
-        .agg(F.count_if(is_due).alias("due_rows"), F.count_if(~is_due).alias("held_rows"))
+        .agg(F.count_if("is_due").alias("due_rows"), sum_or_zero("row_count").alias("held_rows"))
         .where(is_new | F.expr(recheck.value))
     )
-    new_count, begun_batches = batches.agg(sum_or_zero(F.when(is_new, F.col("due_rows"))), F.count_if(~is_new)).first()
+    begun_id = F.when(~is_new, F.col("batch_id"))
+    new_count, begun_batches, lowest_id, highest_id = batches.agg(
+        sum_or_zero(F.when(is_new, F.col("due_rows"))), F.count_if(~is_new), F.min(begun_id), F.max(begun_id)
+    ).first()
     new_rows = lookup(due, batches.where(is_new), BATCH_KEY, "semi")
     if not begun_batches:
         return new_rows, new_count
 
     begun = batches.where(~is_new)
+    held = held.where(F.isnull("batch_id") | F.col("batch_id").between(lowest_id, highest_id))
     rest = materialize(subtract_copies(lookup(due, begun, BATCH_KEY, "semi"), lookup(held, begun, BATCH_KEY, "semi")))
     return union_by_name(new_rows, rest), new_count + rest.count()

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from starmart.functions.keys import lowest
 from starmart.operators.columns import select_contract, stack_marked, union_by_name, with_constants
 from starmart.operators.dedupe import aggregate_by_key, dedupe_by_key, distinct_rows
-from starmart.operators.joins import absent_from, lookup
+from starmart.operators.joins import absent_from, lookup, null_safe_join
 from starmart.operators.surrogate import assign_surrogate_keys
 from starmart.scratch import materialize
 
+PLACE_KEYS = ("state", "country")
+
 
 @dataclass(frozen=True, eq=False)
 class Dimension:
@@ -97,6 +99,27 @@ def merge_dimension(
     return merged.select(*dimension.types)
 
 
+def redescribe(dimension: Dimension, members: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """``members`` with the attributes that ``descriptions``, one row per key, has for them. Generated columns stay."""
+    offered = descriptions.select(*dimension.keys, F.struct(*dimension.attributes).alias("_new"))
+
+    def unless_kept(values: Mapping[str, Column]) -> dict[str, Column]:
+        return {name: F.when(F.isnull("_new"), F.col(name)).otherwise(value) for name, value in values.items()}
+
+    return (
+        null_safe_join(members, offered, dimension.keys)
+        .withColumns(unless_kept({name: F.col("_new")[name] for name in dimension.attributes}))
+        .withColumns(unless_kept({name: F.expr(expression) for name, expression in dimension.derived.items()}))
+        .drop("_new")
+    )
+
+
+def member_columns(dimension: Dimension) -> list[Column]:
+    """``dimension``, ``member``, ``state`` and ``country``, which name a member in a report on all dimensions."""
+    place = (F.col(name) if name in dimension.keys else F.lit(None).cast("string").alias(name) for name in PLACE_KEYS)
+    return [F.lit(dimension.name).alias("dimension"), F.col(dimension.keys[0]).alias("member"), *place]
+
+
 def with_surrogate_key(dimension: Dimension, facts: DataFrame, stored: DataFrame) -> DataFrame:
     """Each fact exactly once, with its member's surrogate key, or null if the member is not stored."""
     members = dedupe_by_key(stored, dimension.keys).select(*dimension.keys, dimension.surrogate)

@@ -1,12 +1,12 @@
 """From landed files to typed order lines.
 
 The input has one row per file: ``file_name``, ``modified_at`` and ``content``. A file carries its own header, so
-nothing here shuffles, and all of it works on streams too.
+reading it takes no shuffle and works on streams too.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.csv_text import header_names, split_fields, split_records
@@ -77,15 +77,35 @@ def stamp_batch(records: DataFrame) -> DataFrame:
     The time is when the file landed. The number is a hash of its name, so it is the same in every load whatever
     else has landed, and it is negative, so it stays clear of the numbers that senders count up.
     """
-    stamps = {
-        "batch_id": F.bitwise_not(F.shiftrightunsigned(F.xxhash64("file_name"), 1)),
-        "arrival_time": F.col("modified_at"),
-    }
+    stamps = {"batch_id": _own_batch_id(), "arrival_time": F.col("modified_at")}
     return records.withColumns(
         {name: F.when(F.col(f"has_{name}"), F.col(name)).otherwise(stamp) for name, stamp in stamps.items()}
     )
 
 
+def _own_batch_id() -> Column:
+    return F.bitwise_not(F.shiftrightunsigned(F.xxhash64("file_name"), 1))
+
+
+def require_own_batch_ids(lines: DataFrame, other_files: DataFrame | None = None) -> None:
+    """Fail if the number that :func:`stamp_batch` gives one file is also that of another, by chance or as stated there.
+
+    ``other_files`` has the ``file_name`` of files that were loaded before.
+    """
+    claims = lines.where("batch_id < 0").select("batch_id", "file_name")
+    if other_files is not None:
+        claims = claims.union(other_files.select(_own_batch_id(), "file_name"))
+    is_stamp = F.col("batch_id") == _own_batch_id()
+    shared = (
+        claims.distinct()
+        .groupBy("batch_id")
+        .agg(F.max(F.when(is_stamp, F.col("file_name"))).alias("stamped_file"), F.count("*").alias("files"))
+        .where("stamped_file IS NOT NULL AND files > 1")
+    )
+    if clash := shared.first():
+        raise ValueError(f"{clash.stamped_file} would share its batch number with another file; rename it")
+
+
 def bronze_lines(files: DataFrame) -> DataFrame:
     """The typed lines of the accepted files, each with its batch and ``file_name``. Unreadable values are null."""
     return stamp_batch(parse_text(read_records(files), BRONZE_TYPES)).select(*INGESTED_TYPES)

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 
 from starmart.filesystem import create_marker, list_names
 from starmart.model import FACT_TABLE
-from starmart.operators.inspection import row_counts
 from starmart.plans.ingest import ingest_bronze
-from starmart.plans.publish import publish_dimensions, publish_facts, warehouse_tables
+from starmart.plans.publish import publish_dimensions, publish_facts, warehouse_counts
 from starmart.plans.star import build_star
 from starmart.sources.lake import Lake
 from starmart.sources.landing import Landing
@@ -80,4 +79,4 @@ def _finish(run: Run, landing: Landing, lake: Lake, warehouse: Warehouse, widen_
         if stage not in run.finished:
             perform()
             run.note(lake, stage)
-    return row_counts(warehouse_tables(warehouse))
+    return warehouse_counts(warehouse)

@@ -1,30 +1,32 @@
 """The load for a long history: only new files are parsed, and only new members and facts are written.
 
-History is scanned for its keys and batch numbers, but not rewritten. Each step finds its work by comparing two
-stored tables, so a run that stopped anywhere is completed by running again.
+Bronze and the gold facts label each append with the last load in it, and the lake notes up to which load a warehouse
+is complete. So a step reads only the appends that follow, and a run that stopped anywhere is completed by running
+again. Old facts are compared with the warehouse only in its first run and after a run that broke off.
 """
 
 import logging
 from datetime import UTC, date, datetime
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from starmart.filesystem import create_marker, exists
 from starmart.model import CALENDAR_TABLE, DIMENSIONS, FACT_TABLE, WAREHOUSE_FACT, fact_sales
 from starmart.operators.calendar import dim_date
 from starmart.operators.dedupe import distinct_rows
 from starmart.operators.dimensions import Dimension, new_members
-from starmart.operators.inspection import row_counts
 from starmart.operators.joins import absent_from, null_safe_join
-from starmart.plans.ingest import ingest_new_files
-from starmart.plans.publish import unpublished_facts, warehouse_tables
+from starmart.plans.ingest import LOADS, ingest_new_files
+from starmart.plans.publish import unpublished_facts, warehouse_counts
 from starmart.plans.star import extend_calendar
 from starmart.schema import BRONZE_TYPES, ddl
 from starmart.scratch import materialize
 from starmart.session import run_concurrently
 from starmart.sources.lake import Lake
 from starmart.sources.landing import Landing
+from starmart.sources.table import Version, numbered_label
 from starmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,19 +35,53 @@ log = logging.getLogger(__name__)
 def run_incremental_etl(
     landing: Landing, lake: Lake, warehouse: Warehouse, load_date: date | None = None, widen_calendar: bool = False
 ) -> DataFrame:
-    """Take newly landed files through to the warehouse; return ``table_name`` and ``row_count`` of its six tables."""
-    ingest_new_files(landing, lake)
+    """Take newly landed files through to the warehouse; return ``table_name`` and ``row_count`` of its six tables.
+
+    The facts are those of a full run, lineage included, so a warehouse can move from full runs to these.
+    """
+    facts = lake.gold[FACT_TABLE]
+    published = _last_appended_load(lake) if exists(lake.spark, _published_marker(lake, warehouse)) else None
+    ingest_new_files(landing, lake, renumber=False)
     extend_star(lake, load_date, widen_calendar)
-    publish_increment(lake, warehouse)
-    return row_counts(warehouse_tables(warehouse))
+    if not exists(lake.spark, marker := _published_marker(lake, warehouse)):
+        if published:
+            unsent = facts.read_since(LOADS, published)
+        else:
+            unsent, _ = unpublished_facts(facts.read(), warehouse, complete_batches=True)
+        if unsent is not None:
+            _publish_increment(unsent, lake, warehouse)
+        create_marker(lake.spark, marker)
+    return warehouse_counts(warehouse)
+
+
+def _last_appended_load(lake: Lake) -> int | None:
+    """The load that the gold facts end with. After another job has rewritten them it is unknown, and all are redone."""
+    newest = lake.gold[FACT_TABLE].newest()
+    return newest and newest.position(LOADS)
+
+
+def _published_marker(lake: Lake, warehouse: Warehouse) -> str:
+    """The file that exists once the warehouse has all facts that the lake has now."""
+    # An address may hold credentials, so only the start of its digest is stored.
+    name = sha256(warehouse.address.encode()).hexdigest()[:8]
+    return lake.path("published", name, numbered_label(LOADS, lake.gold[FACT_TABLE].position(LOADS) or 0))
 
 
 def extend_star(lake: Lake, load_date: date | None = None, widen_calendar: bool = False) -> None:
     """Append to the gold tables the facts and new members of the files that were ingested since the last time."""
     load_date = load_date or datetime.now(UTC).date()
-    lines, facts, calendar = _lines_without_facts(lake), lake.gold[FACT_TABLE], lake.gold[CALENDAR_TABLE]
-    if facts.exists() and lines.isEmpty():
+    facts, calendar, ingested = lake.gold[FACT_TABLE], lake.gold[CALENDAR_TABLE], lake.bronze.position(LOADS) or 0
+    if lake.bronze.exists() and not ingested:
+        raise ValueError(f"the lake at {lake.root} is not loaded file by file, so its new lines cannot be told apart")
+    if facts.position(LOADS) == ingested:
         return
+    built = _last_appended_load(lake)
+    lines = lake.bronze.read_since(LOADS, built) if built else lake.bronze.read_if_exists()
+    if lines is None:
+        lines = lake.spark.createDataFrame([], ddl(BRONZE_TYPES))
+
+    def stage_facts() -> Version:
+        return facts.stage(fact_sales(lines), "append" if built else "replace", numbered_label(LOADS, ingested))
 
     def add_members(dimension: Dimension) -> None:
         table = lake.gold[dimension.table]
@@ -57,28 +93,14 @@ def extend_star(lake: Lake, load_date: date | None = None, widen_calendar: bool
         else:
             calendar.write_if_absent(dim_date(lake.spark))
 
-    steps = [lambda: facts.stage(fact_sales(lines), "append"), add_days, *(partial(add_members, d) for d in DIMENSIONS)]
+    steps = [stage_facts, add_days, *(partial(add_members, d) for d in DIMENSIONS)]
     staged_facts, *_ = run_concurrently(lake.spark, steps)
     # Committed last, because the facts mark how far the star has got.
     facts.commit(staged_facts)
 
 
-def _lines_without_facts(lake: Lake) -> DataFrame:
-    """Files are numbered in load order, so the new lines are those above the facts' highest batch number."""
-    if not lake.bronze.exists():
-        return lake.spark.createDataFrame([], ddl(BRONZE_TYPES))
-    if not lake.ingested_files.exists():
-        raise ValueError(f"the lake at {lake.root} is not loaded file by file, so its batch numbers are in no order")
-    facts = lake.gold[FACT_TABLE].read_if_exists()
-    highest = None if facts is None else facts.agg(F.max("batch_id")).first()[0]
-    return lake.lines().where(F.col("batch_id") > (highest or 0))
-
-
-def publish_increment(lake: Lake, warehouse: Warehouse) -> None:
-    """Append the facts that the warehouse lacks, after the members of theirs that it lacks."""
-    unsent, count = unpublished_facts(lake.gold[FACT_TABLE].read(), warehouse, complete_batches=True)
-    if unsent is None:
-        return
+def _publish_increment(unsent: DataFrame, lake: Lake, warehouse: Warehouse) -> None:
+    """Append facts to the warehouse, after the members of theirs that it lacks."""
 
     def send_members(dimension: Dimension) -> None:
         name, members = dimension.table.upper(), lake.gold[dimension.table].read()
@@ -94,4 +116,4 @@ def publish_increment(lake: Lake, warehouse: Warehouse) -> None:
 
     run_concurrently(lake.spark, [send_calendar, *(partial(send_members, dimension) for dimension in DIMENSIONS)])
     warehouse.append(WAREHOUSE_FACT, unsent)
-    log.info("appended %d facts", count)
+    log.info("published the facts up to load %d", lake.gold[FACT_TABLE].position(LOADS))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from starmart.operators.columns import parse_text, with_constants
 from starmart.operators.inspection import sample_text
-from starmart.operators.records import bronze_lines, check_headers, read_records, rejections
+from starmart.operators.records import bronze_lines, check_headers, read_records, rejections, require_own_batch_ids
 from starmart.operators.running import number_rows
 from starmart.operators.sizing import spread_if_small
 from starmart.schema import BRONZE_TYPES, INGESTED_TYPES, ddl
@@ -17,11 +17,15 @@ from starmart.scratch import materialize
 from starmart.session import run_concurrently, small_file_settings, temporary_settings
 from starmart.sources.lake import Lake
 from starmart.sources.landing import Landing
+from starmart.sources.table import numbered_label
 
 log = logging.getLogger(__name__)
 
 REJECTED_MESSAGE = "rejected %d files; the reasons are in %s"
 
+# The names under which loads are appended to bronze: with their files' running numbers, or with the senders' lineage.
+RENUMBERED_LOADS, LOADS = "renumbered-load", "load"
+
 INGESTED_FILE_TYPES = {"file_name": "string", "load_no": "int", "batch_no": "bigint", "landed_at": "timestamp"}
 
 
@@ -50,7 +54,7 @@ def ingest_bronze(landing: Landing, lake: Lake) -> IngestReport:
         record_count, _ = run_concurrently(
             lake.spark,
             [
-                lambda: lake.bronze.replace_unless_empty(bronze_lines(spread_if_small(files))),
+                lambda: lake.bronze.replace_unless_empty(bronze_lines(spread_if_small(files)), require_own_batch_ids),
                 lambda: _report_rejected(files, lake),
             ],
         )
@@ -66,31 +70,28 @@ def _report_rejected(files: DataFrame, lake: Lake) -> None:
         log.warning(REJECTED_MESSAGE, count, lake.rejected_files.path)
 
 
-def ingest_new_files(landing: Landing, lake: Lake) -> None:
+def ingest_new_files(landing: Landing, lake: Lake, renumber: bool = True) -> None:
     """Append the files that no earlier load took, numbering them in name order after the highest number so far.
 
-    Each line gets its file's number as ``batch_id`` and its file's landing time as ``arrival_time``. The numbers
-    are stored in ``lake.ingested_files`` before the lines are written, so a load that broke off is finished with
-    the same numbers. A rejected file is looked at again only when it has been replaced.
+    With ``renumber``, each line gets its file's number as ``batch_id`` and its file's landing time as ``arrival_time``.
+    Without, it gets the lineage that a full ingest would give it. The numbers are stored in ``lake.ingested_files``
+    before the lines are shown, so a load that broke off is finished with the same numbers. Only new files are opened,
+    and those once. A rejected file is looked at again only when it has been replaced.
     """
+    writer = RENUMBERED_LOADS if renumber else LOADS
     with temporary_settings(lake.spark, small_file_settings(lake.spark)):
-        files = landing.files()
-        load_no, batch_no = _last_load(lake)
-        if load_no and _label(load_no) not in lake.bronze.labels():
-            _require_files(files, lake, load_no)
-            _append_load(files, lake, load_no)
-
-        unseen = _open_files(files, _unseen_files(files, lake))
-        if unseen is None:
-            return
-        checked = materialize(check_headers(unseen))
-        accepted, rejected = checked.agg(F.count_if("accepted"), F.count_if(~F.col("accepted"))).first()
-        if rejected:
-            lake.rejected_files.append(rejections(checked))
-            log.warning(REJECTED_MESSAGE, rejected, lake.rejected_files.path)
-        if accepted:
-            _number_files(checked.where("accepted"), lake, load_no + 1, batch_no + 1)
-            _append_load(files, lake, load_no + 1)
+        listing = landing.listing()
+        load_no, batch_no = _last_load(lake, writer)
+        if load_no > (lake.bronze.position(writer) or 0):
+            numbers = lake.ingested_files.read().where(F.col("load_no") == load_no)
+            if gone := numbers.join(listing, "file_name", "anti").first():
+                raise FileNotFoundError(f"load {load_no} broke off and cannot be finished without {gone.file_name}")
+            files = landing.open(listing.join(numbers, "file_name", "semi"))
+            lake.bronze.append(_lines(files, numbers, renumber), numbered_label(writer, load_no))
+
+        unseen = landing.open(_unseen_files(listing, lake))
+        if unseen is not None:
+            _take_files(materialize(spread_if_small(unseen)), lake, load_no + 1, batch_no + 1, writer)
 
 
 def ingested_record_counts(lake: Lake) -> DataFrame:
@@ -101,55 +102,48 @@ def ingested_record_counts(lake: Lake) -> DataFrame:
     return lake.ingested_files.read().join(counts, "file_name", "left").fillna({"record_count": 0})
 
 
-def _last_load(lake: Lake) -> tuple[int, int]:
+def _last_load(lake: Lake, writer: str) -> tuple[int, int]:
     """The highest load number and batch number so far."""
+    if lake.bronze.exists() and lake.bronze.position(writer) is None:
+        raise ValueError(f"the lake at {lake.root} has a bronze table whose batches were numbered in another way")
     ingested = lake.ingested_files.read_if_exists()
-    if ingested is not None:
-        return tuple(ingested.agg(F.max("load_no"), F.max("batch_no")).first())
-    if lake.bronze.exists():
-        raise ValueError(f"the lake at {lake.root} has a bronze table, but no record of the files that are in it")
-    return 0, 0
+    return (0, 0) if ingested is None else tuple(ingested.agg(F.max("load_no"), F.max("batch_no")).first())
 
 
-def _unseen_files(files: DataFrame, lake: Lake) -> DataFrame:
-    """``file_name`` and ``landed_at`` of the files that have been neither ingested nor rejected. None is opened."""
-    unseen = files
+def _unseen_files(listing: DataFrame, lake: Lake) -> DataFrame:
+    """The listed files that have been neither ingested nor rejected."""
     if (ingested := lake.ingested_files.read_if_exists()) is not None:
-        unseen = unseen.join(ingested, "file_name", "anti")
+        listing = listing.join(ingested, "file_name", "anti")
     if (rejected := lake.rejected_files.read_if_exists()) is not None:
-        unseen = unseen.join(rejected, ["file_name", "modified_at"], "anti")
-    return unseen.select("file_name", F.col("modified_at").alias("landed_at"))
-
-
-def _open_files(files: DataFrame, wanted: DataFrame) -> DataFrame | None:
-    """The rows of ``wanted`` with their files' content, or None if there are none. Older files are not opened."""
-    (oldest,) = wanted.agg(F.unix_micros(F.min("landed_at"))).first()
-    if oldest is None:
-        return None
-    return files.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest))).join(wanted, "file_name")
-
-
-def _number_files(accepted: DataFrame, lake: Lake, load_no: int, first_batch_no: int) -> None:
-    numbered = number_rows(accepted.select("file_name", "landed_at"), ["file_name"], "batch_no", first_batch_no)
-    lake.ingested_files.append(with_constants(numbered, {"load_no": load_no}).select(*INGESTED_FILE_TYPES))
-
-
-def _label(load_no: int) -> str:
-    return f"load-{load_no}"
-
-
-def _files_of_load(lake: Lake, load_no: int) -> DataFrame:
-    return lake.ingested_files.read().where(F.col("load_no") == load_no)
-
-
-def _require_files(files: DataFrame, lake: Lake, load_no: int) -> None:
-    if gone := _files_of_load(lake, load_no).join(files, "file_name", "anti").first():
-        raise FileNotFoundError(f"load {load_no} broke off and cannot be finished without {gone.file_name}")
+        listing = listing.join(rejected, ["file_name", "modified_at"], "anti")
+    return listing
+
+
+def _take_files(files: DataFrame, lake: Lake, load_no: int, first_batch_no: int, writer: str) -> None:
+    """Report the rejected ones among new files, and make the others the next load."""
+    checked = materialize(check_headers(files))
+    accepted, rejected = checked.agg(F.count_if("accepted"), F.count_if(~F.col("accepted"))).first()
+    if rejected:
+        lake.rejected_files.append(rejections(checked))
+        log.warning(REJECTED_MESSAGE, rejected, lake.rejected_files.path)
+    if not accepted:
+        return
+    landed = checked.where("accepted").select("file_name", F.col("modified_at").alias("landed_at"))
+    numbered = with_constants(number_rows(landed, ["file_name"], "batch_no", first_batch_no), {"load_no": load_no})
+    ledger = lake.ingested_files
+    numbers = ledger.stage(numbered.select(*INGESTED_FILE_TYPES), "append")
+    lines = _lines(files, ledger.read_versions(numbers), writer == RENUMBERED_LOADS)
+    staged = lake.bronze.stage(lines, "append", numbered_label(writer, load_no))
+    if writer == LOADS:
+        require_own_batch_ids(lake.bronze.read_versions(staged), ledger.read_if_exists())
+    ledger.commit(numbers)
+    lake.bronze.commit(staged)
+    log.info("appended load %d to %s", load_no, lake.bronze.path)
 
 
-def _append_load(files: DataFrame, lake: Lake, load_no: int) -> None:
-    """Write the lines of a load whose files have been numbered."""
-    numbered = _open_files(spread_if_small(files), _files_of_load(lake, load_no))
-    stamped = read_records(numbered).withColumns({"batch_id": F.col("batch_no"), "arrival_time": F.col("landed_at")})
-    lake.bronze.append(parse_text(stamped, BRONZE_TYPES).select(*INGESTED_TYPES), _label(load_no))
-    log.info("appended load %d to %s", load_no, lake.bronze.path)
+def _lines(files: DataFrame, numbers: DataFrame, renumber: bool) -> DataFrame:
+    if not renumber:
+        return bronze_lines(files)
+    stamps = {"batch_id": F.col("batch_no"), "arrival_time": F.col("landed_at")}
+    stamped = read_records(files.join(numbers, "file_name")).withColumns(stamps)
+    return parse_text(stamped, BRONZE_TYPES).select(*INGESTED_TYPES)

@@ -1,6 +1,7 @@
 """From the gold star to the warehouse."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -30,10 +31,17 @@ def publish_star(lake: Lake, warehouse: Warehouse, complete_batches: bool = Fals
     publish_dimensions(lake, warehouse)
     facts_sent = publish_facts(gold[WAREHOUSE_FACT], warehouse, complete_batches)
     written = F.when(F.col("table_name") == WAREHOUSE_FACT, facts_sent).otherwise(F.col("gold_rows"))
-    counts = count_table(gold_rows=gold, warehouse_rows=warehouse_tables(warehouse))
+    held = warehouse_counts(warehouse).withColumnRenamed("row_count", "warehouse_rows")
+    counts = count_table(gold_rows=gold).join(held, "table_name")
     return counts.select("table_name", "gold_rows", written.alias("rows_written"), "warehouse_rows")
 
 
+def warehouse_counts(warehouse: Warehouse) -> DataFrame:
+    """``table_name`` and ``row_count`` of the six tables, as the warehouse counts them."""
+    names = map(str.upper, STAR_TABLES)
+    return union_by_name(*(warehouse.count_rows(name).select(F.lit(name).alias("table_name"), "*") for name in names))
+
+
 def warehouse_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The six tables of the star as the warehouse holds them, by their names there."""
     return {name: warehouse.read(name) for name in map(str.upper, STAR_TABLES)}
@@ -64,15 +72,26 @@ def unpublished_facts(facts: DataFrame, warehouse: Warehouse, complete_batches:
     if published is None:
         return facts, facts.count()
     recheck = Recheck.SHORT if complete_batches else Recheck.NONE
-    unsent, count = missing_rows(match_columns(facts, published.schema), published, recheck)
+    batch_sizes = warehouse.count_rows(WAREHOUSE_FACT, BATCH_KEY)
+    unsent, count = missing_rows(match_columns(facts, published.schema), published, recheck, batch_sizes)
     return unsent if count else None, count
 
 
 def republish_batches(facts: DataFrame, warehouse: Warehouse, lake: Lake) -> None:
-    """Replace the warehouse's rows of every batch in ``facts``, to repair doubled, half-loaded or outdated batches.
+    """Replace the warehouse's rows of every batch in ``facts``, to repair doubled, half-loaded or outdated batches."""
+
+    def repaired(published: DataFrame) -> DataFrame:
+        others = lookup(published, materialize(distinct_rows(facts, BATCH_KEY)), BATCH_KEY, "anti")
+        return union_by_name(others, match_columns(facts, published.schema))
+
+    rewrite_facts(warehouse, lake, repaired)
+
+
+def rewrite_facts(warehouse: Warehouse, lake: Lake, change: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the warehouse's facts by what ``change`` makes of them.
 
-    A warehouse that empties a table before refilling it would lose the other batches if the repair broke off. For
-    such a warehouse the table is first copied to the lake, and a repair that finds a copy there starts from it.
+    A warehouse that empties a table before refilling it would lose its facts if that broke off. For such a warehouse
+    the table is first copied to the lake, and a rewrite that finds a copy there starts from it.
     """
     backup = lake.backup
     if warehouse.versioned:
@@ -82,7 +101,6 @@ def republish_batches(facts: DataFrame, warehouse: Warehouse, lake: Lake) -> Non
             backup.replace(warehouse.read(WAREHOUSE_FACT))
         published = backup.read()
 
-    others = lookup(published, materialize(distinct_rows(facts, BATCH_KEY)), BATCH_KEY, "anti")
-    warehouse.replace(WAREHOUSE_FACT, union_by_name(others, match_columns(facts, published.schema)))
+    warehouse.replace(WAREHOUSE_FACT, change(published))
     if not warehouse.versioned:
         backup.replace(published.where("false"))

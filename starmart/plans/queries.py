@@ -6,14 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import model
+from starmart.functions.dates import utc_date
 from starmart.functions.money import total_amount
 from starmart.model import CALENDAR_TABLE, CUSTOMER, FACT_TABLE, LOCATION, ORDER, PRODUCT, WAREHOUSE_FACT
 from starmart.operators.calendar import dim_date
-from starmart.operators.columns import parse_text, union_by_name
+from starmart.operators.columns import parse_text
 from starmart.operators.dimensions import Dimension
 from starmart.operators.joins import null_safe_join
 from starmart.operators.records import read_records
-from starmart.plans import etl, export, incremental, ingest, publish, repairs, star
+from starmart.plans import (
+    compaction,
+    etl,
+    export,
+    incremental,
+    ingest,
+    placeholders,
+    publish,
+    repairs,
+    star,
+    withdrawal,
+)
 from starmart.schema import BATCH_KEY, LINE_COLUMNS, MEASURE_TYPES
 from starmart.scratch import scratch_path
 from starmart.snapshot import EARLIER_LOAD_TIME, LOAD_DATE, LOAD_TIME, Snapshot, in_two_loads
@@ -21,11 +33,18 @@ from starmart.sources.extract import write_extract
 from starmart.sources.lake import Lake
 from starmart.sources.landing import LandingFolder
 from starmart.sources.monthly import MONTH, MonthlyFacts
+from starmart.sources.table import Table
 from starmart.sources.warehouse import FolderWarehouse
 
 # The monthly fact table is refreshed with what has arrived since this moment.
 LAST_QUARTER_START = datetime(2015, 10, 1, tzinfo=UTC)
 
+# The delivery that is withdrawn arrived from this moment until the start of the last quarter.
+BAD_DELIVERY_START = datetime(2015, 7, 1, tzinfo=UTC)
+
+# The size of the files that appends leave for a compaction to merge.
+APPENDED_FILE_ROWS = 2000
+
 
 def extract_to_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records in the landing folder after the raw export has been cleaned and sent there in small files."""
@@ -160,15 +179,12 @@ def run_etl(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def run_incremental_etl(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The warehouse's row counts after each of two loads that take only the files that are new to them."""
+    """The warehouse's facts, with their lineage, after two loads that take only the files that are new to them."""
     snapshot = Snapshot(spark, sf_dir)
     lake, warehouse = snapshot.empty_lake(), snapshot.empty_warehouse()
-    loads = [(snapshot.archive(as_of=EARLIER_LOAD_TIME), EARLIER_LOAD_TIME.date()), (snapshot.archive(), LOAD_DATE)]
-    counts = [
-        incremental.run_incremental_etl(landed, lake, warehouse, day).select(F.lit(day).alias("load_date"), "*")
-        for landed, day in loads
-    ]
-    return union_by_name(*counts)
+    for as_of, day in ((EARLIER_LOAD_TIME, EARLIER_LOAD_TIME.date()), (None, LOAD_DATE)):
+        incremental.run_incremental_etl(snapshot.archive(as_of), lake, warehouse, day)
+    return warehouse.read(WAREHOUSE_FACT)
 
 
 class _PlannedOutage(RuntimeError):
@@ -220,3 +236,33 @@ def backfill_batch_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repair_location_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored places after those that shared a surrogate key have been given their own."""
     return repairs.repair_surrogate_keys(LOCATION, Snapshot(spark, sf_dir).lake().gold[LOCATION.table])
+
+
+def compact_warehouse_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The warehouse's facts with their files, after yearly appends of small files have been compacted by date."""
+    snapshot = Snapshot(spark, sf_dir)
+    facts, table = snapshot.warehouse_facts(), snapshot.empty_warehouse().table(WAREHOUSE_FACT)
+    arrival_year = F.year(utc_date("arrival_time"))
+    for year in [year for (year,) in facts.select(arrival_year).distinct().collect()] or [None]:
+        table.append(facts.where(arrival_year.eqNullSafe(year)), f"year-{year}", maxRecordsPerFile=APPENDED_FILE_ROWS)
+    compaction.compact_by_date(table)
+    return table.read().select("*", "_metadata.file_name")
+
+
+def withdraw_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What becomes of the members of a quarter's deliveries when those are taken back out of a loaded warehouse."""
+    snapshot = Snapshot(spark, sf_dir)
+    lake, warehouse = snapshot.empty_lake(), snapshot.empty_warehouse()
+    lake.bronze = Table(spark, lake.bronze.path, seed=snapshot.path("bronze_lines"))
+    star.build_star(lake, LOAD_DATE)
+    publish.publish_star(lake, warehouse)
+    return withdrawal.withdraw_batches(lake, warehouse, BAD_DELIVERY_START, LAST_QUARTER_START)
+
+
+def infer_missing_members(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The members that the warehouse's facts needed as placeholders, after bronze has described those that it can."""
+    snapshot = Snapshot(spark, sf_dir)
+    lake, facts = snapshot.lake(), snapshot.warehouse_facts()
+    placeholders.add_placeholders(lake, facts, LOAD_DATE)
+    placeholders.fill_placeholders(lake)
+    return placeholders.inferred_members(lake, facts)

@@ -39,12 +39,25 @@ class LandingArchive:
         files = self.table.read()
         return files.where(F.col("modified_at") < self.as_of) if self.as_of else files
 
+    def listing(self) -> DataFrame:
+        """``file_name`` and ``modified_at`` of each archived file."""
+        return self.files().drop("content")
+
+    def open(self, chosen: DataFrame) -> DataFrame | None:
+        """The chosen files. Row groups whose names or times all lie outside those of the chosen files are skipped."""
+        time = F.unix_micros("modified_at")
+        first, last, oldest = chosen.agg(F.min("file_name"), F.max("file_name"), F.min(time)).first()
+        if first is None:
+            return None
+        nearby = F.col("file_name").between(first, last) & (F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
+        return self.files().where(nearby).join(chosen, "file_name", "semi")
+
     def add(self, landing: Landing) -> None:
         """Pack the files that the archive has no file of the same name for. They stay in their folder."""
-        files = landing.files()
-        if self.table.exists():
-            files = files.join(self.table.read(), "file_name", "anti")
-        self.table.append(files.hint("rebalance"))
+        if not self.table.exists():
+            self.table.append(landing.files().hint("rebalance"))
+        elif (files := landing.open(landing.listing().join(self.table.read(), "file_name", "anti"))) is not None:
+            self.table.append(files.hint("rebalance"))
 
 
 class RestoredFolder(LandingFolder):
@@ -74,11 +87,7 @@ class RestoredFolder(LandingFolder):
         name = F.concat_ws(SEPARATOR, F.unix_micros("modified_at"), encoded)
         files.select(name.alias("name"), "content").mapInArrow(write_files, "name string").count()
 
-    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """Each file once. Encoded names hold no glob characters, so no repeats need to be dropped."""
-        return self._raw_stream(max_files_per_batch)
-
-    def _describe(self, listed: DataFrame) -> DataFrame:
+    def _describe(self, listed: DataFrame, *kept: str) -> DataFrame:
         arrival, name = (F.substring_index("file_name", SEPARATOR, end) for end in (1, -1))
         original = {"file_name": F.url_decode(name), "modified_at": F.timestamp_micros(arrival.cast("bigint"))}
-        return super()._describe(listed).withColumns(original)
+        return super()._describe(listed, *kept).withColumns(original)

@@ -37,11 +37,20 @@ class Lake:
         """The table that holds what a data check found."""
         return Table(self.spark, self.path("findings", check))
 
+    def quarantine(self, withdrawal: str) -> Table:
+        """The table that keeps the lines of a withdrawal."""
+        return Table(self.spark, self.path("quarantine", withdrawal))
+
+    def inferred_members(self, dimension: str) -> Table:
+        """The record of the members that were added to a dimension as placeholders."""
+        return Table(self.spark, self.path("inferred", dimension))
+
     def superseded(self) -> list[str]:
         """The folders of all tables that readers no longer see. The library deletes none of them."""
         findings = map(self.findings, list_names(self.spark, self.path("findings")))
+        inferred = map(self.inferred_members, list_names(self.spark, self.path("inferred")))
         tables = [self.bronze, self.ingested_files, self.rejected_files, *self.gold.values(), *findings, self.backup]
-        return [folder for table in tables for folder in table.superseded()]
+        return [folder for table in (*tables, *inferred) for folder in table.superseded()]
 
     def _gold_table(self, name: str, seed: str | None) -> Table:
         if name in TABLE_KEYS:

@@ -4,13 +4,20 @@ Spark's CSV reader applies one header to all files of a scan and binds fields by
 and omit columns from file to file, so each file is read as a text and bound to its own header afterwards.
 """
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from starmart.filesystem import FileEntry, exists, full_path, list_files, literal_path
+
+log = logging.getLogger(__name__)
+
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # By default a stream ignores files that are a week older than the newest one, as a late file may well be.
@@ -25,6 +32,12 @@ class Landing(Protocol):
     def files(self) -> DataFrame:
         """``file_name``, ``modified_at`` and ``content`` of each file."""
 
+    def listing(self) -> DataFrame:
+        """``file_name`` and ``modified_at`` of each file, with whatever :meth:`open` needs to find it."""
+
+    def open(self, chosen: DataFrame) -> DataFrame | None:
+        """:meth:`files` for some rows of the listing, reading little or nothing else. None if there are no rows."""
+
 
 def file_stream_reader(spark: SparkSession, schema: str, max_files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes each file of a folder once, however old the file is when it appears."""
@@ -36,7 +49,8 @@ def file_stream_reader(spark: SparkSession, schema: str, max_files_per_batch: in
 class LandingFolder:
     """A folder of small UTF-8 CSV files, whose modification times count as their arrival.
 
-    A file that has no byte yet, or whose name starts with ``_`` or ``.``, has not landed: Spark does not list it.
+    A file whose name starts with ``_`` or ``.`` is still being written, and lands when it is renamed. An empty file
+    has landed; Spark's readers pass over it, so it is taken from a listing of the folder.
     """
 
     spark: SparkSession
@@ -44,23 +58,63 @@ class LandingFolder:
 
     def files(self) -> DataFrame:
         """One row for each file. It is opened only if ``content`` is used and it passes any filter on its time."""
-        return self._describe(self.spark.read.format("binaryFile").load(str(self.path)))
+        return self._scan([str(self.path)]).union(self.empty_files())
+
+    def empty_files(self) -> DataFrame:
+        """The rows of :meth:`files` for the files of zero bytes."""
+        return self._describe(self._unopened([entry for entry in self._entries() if not entry.size]))
+
+    def listing(self) -> DataFrame:
+        """``file_name``, ``modified_at``, ``path`` and ``length`` of each file."""
+        return self._describe(self._unopened(self._entries()), "path", "length").drop("content")
+
+    def open(self, chosen: DataFrame) -> DataFrame | None:
+        """The files at the chosen paths. Those are collected, but they are no more than the listing already was."""
+        entries = chosen.select("path", "length", F.unix_millis("modified_at")).collect()
+        if not entries:
+            return None
+        empty = self._describe(self._unopened([FileEntry(*entry) for entry in entries if not entry.length]))
+        paths = [literal_path(entry.path) for entry in entries if entry.length]
+        return self._scan(paths).union(empty) if paths else empty
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The same columns as a stream, in which each file appears once.
+        """The rows of :meth:`files` as a stream, in which each file that is not empty appears once.
 
         One name with a glob character, such as ``sales[1].csv``, makes Spark's file source deliver all other files
-        of its micro-batch twice. Repeated names are therefore dropped.
+        of its micro-batch twice, unless its lookup is recursive. So it is, and files in subfolders are left out.
         """
-        return self._raw_stream(max_files_per_batch).dropDuplicates(["file_name"])
-
-    def _raw_stream(self, max_files_per_batch: int | None) -> DataFrame:
         reader = file_stream_reader(self.spark, BINARY_FILE_SCHEMA, max_files_per_batch)
-        return self._describe(reader.format("binaryFile").load(str(self.path)))
-
-    def _describe(self, listed: DataFrame) -> DataFrame:
+        found = reader.format("binaryFile").option("recursiveFileLookup", True).load(str(self.path))
+        below = F.substr("path", F.lit(len(full_path(self.spark, self.path)) + 2))
+        return self._describe(found.where(~below.contains("/")))
+
+    def _entries(self) -> list[FileEntry]:
+        if not exists(self.spark, self.path):
+            raise FileNotFoundError(f"no landing folder at {self.path}")
+        landed = []
+        for entry in list_files(self.spark, self.path):
+            if not entry.path.rpartition("/")[2].startswith(("_", ".")):
+                landed.append(entry)
+            elif entry.path.lower().endswith(".csv"):
+                log.warning("%s is hidden, and is not loaded until it is renamed", entry.path)
+        return landed
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return self._describe(self.spark.read.format("binaryFile").load(paths))
+
+    def _unopened(self, entries: Sequence[FileEntry]) -> DataFrame:
+        micros = [1000 * entry.modified_millis for entry in entries]
+        columns = {
+            "path": pa.array([entry.path for entry in entries], pa.string()),
+            "modificationTime": pa.array(micros, pa.timestamp("us", "UTC")),
+            "length": pa.array([entry.size for entry in entries], pa.int64()),
+        }
+        return self.spark.createDataFrame(pa.table(columns)).withColumn("content", F.lit(""))
+
+    def _describe(self, listed: DataFrame, *kept: str) -> DataFrame:
         return listed.select(
             F.substring_index("path", "/", -1).alias("file_name"),
             F.col("modificationTime").alias("modified_at"),
             F.col("content").cast("string"),
+            *kept,
         )

@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def archive_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The landing folder after it has been packed into a Parquet table. Files without a byte are not in it."""
+    """The landing folder after it has been packed into a Parquet table."""
     archive = LandingArchive(spark, scratch_path(spark, "archive"))
     archive.add(Snapshot(spark, sf_dir).landing_folder())
     return archive.files()

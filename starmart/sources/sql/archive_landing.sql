@@ -1 +1 @@
-SELECT file_name, modified_at, content FROM landing_files WHERE content <> ''
+SELECT file_name, modified_at, content FROM landing_files

@@ -3,10 +3,13 @@
 Spark's overwrite mode deletes a folder before it writes, so a merge that reads its own target, or any write that
 fails, destroys the table. Here each write goes to a new numbered subfolder and counts only once an empty marker
 file stands beside it. Nothing is renamed or deleted, which also suits object stores. A table has one writer at a time.
+
+Later writes stand on shelves, which are subfolders for a fixed number of them. An append looks only at the newest
+shelf, so its cost does not grow with the table's history.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -14,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.filesystem import NO_SUCCESS_FILE, create_marker, join_path, list_names
+from starmart.filesystem import NO_SUCCESS_FILE, create_marker, exists, join_path, list_names
 from starmart.operators.columns import union_by_name
 from starmart.operators.dedupe import dedupe_by_key
 from starmart.operators.joins import null_safe_join
 
 VERSION_FOLDER = re.compile(r"v(?P<number>\d{8})-(?P<kind>replace|append|upsert)-[0-9a-f]{8}(?:-(?P<label>[\w-]+))?")
+SHELF_FOLDER = re.compile(r"shelf-\d{6}")
+VERSIONS_PER_SHELF = 256
 
 # Spark's streaming file sink keeps its own record of committed files in this subfolder.
 FILE_SINK_LOG = "_spark_metadata"
@@ -27,6 +32,9 @@ FILE_SINK_LOG = "_spark_metadata"
 # Readers overlay at most this many upserts; the next one first folds them into the table.
 MAX_PENDING_UPSERTS = 16
 
+# A ledger that a stream appends to is folded when it has more writes than this.
+MAX_UNFOLDED_APPENDS = 64
+
 
 @dataclass(frozen=True)
 class Version:
@@ -39,7 +47,18 @@ class Version:
 
     @property
     def marker(self) -> str:
-        return f"_{self.folder}.done"
+        shelf, slash, name = self.folder.rpartition("/")
+        return f"{shelf}{slash}_{name}.done"
+
+    def position(self, writer: str) -> int | None:
+        """The number in this write's label, if that is a :func:`numbered_label` of ``writer``."""
+        name, _, number = (self.label or "").rpartition("--")
+        return int(number) if name == writer and number.isdigit() else None
+
+
+def numbered_label(writer: str, number: int) -> str:
+    """The label for one of a writer's appends, whose numbers must rise. Only the writer's last has to be looked up."""
+    return f"{writer}--{number}"
 
 
 class Table:
@@ -57,11 +76,25 @@ class Table:
         self._known_schemas: dict[Version, StructType] = {}
 
     def exists(self) -> bool:
-        return bool(self._history())
+        return self.newest() is not None
+
+    def newest(self) -> Version | None:
+        """The last committed write."""
+        return next(self._newest_first(), None)
 
     def labels(self) -> set[str]:
         """The labels of all appends so far."""
-        return {version.label for version in self._history() if version.label}
+        return {version.label for version in self._newest_first() if version.label}
+
+    def position(self, writer: str) -> int | None:
+        """The number in the writer's last :func:`numbered_label`, or None before its first."""
+        positions = (version.position(writer) for version in self._newest_first())
+        return next((position for position in positions if position is not None), None)
+
+    def stored_schema(self) -> StructType | None:
+        """The schema of the newest write, for which no other is opened."""
+        newest = self.newest()
+        return newest and self.read_versions(newest).schema
 
     def locations(self) -> list[str]:
         """The folders that hold the current rows."""
@@ -71,8 +104,8 @@ class Table:
         """The folders of replaced versions and of overtaken unfinished ones, which a retention policy may expire."""
         current = {version.folder: version.number for version in self._current()}
         newest = max(current.values(), default=0)
-        folders = filter(None, map(VERSION_FOLDER.fullmatch, list_names(self.spark, self.path)))
-        older = (folder[0] for folder in folders if int(folder["number"]) <= newest)
+        written = (version for folder, names in self._shelves() for version in _versions_among(folder, names))
+        older = sorted(version.folder for version in written if version.number <= newest)
         return [join_path(self.path, folder) for folder in older if folder not in current]
 
     def read(self) -> DataFrame:
@@ -87,6 +120,16 @@ class Table:
         current = self._current()
         return self._combine(current) if current else None
 
+    def read_since(self, writer: str, position: int | None) -> DataFrame | None:
+        """The rows that a writer appended after ``position``, or None if it made no append. No others are opened."""
+        later = []
+        for version in self._newest_first():
+            if (number := version.position(writer)) is not None:
+                if position is not None and number <= position:
+                    break
+                later.append(version)
+        return self.read_versions(*later) if later else None
+
     def read_versions(self, *versions: Version) -> DataFrame:
         """The rows of the given writes, committed or not."""
         schema = self.schema or self._known_schemas.get(versions[0])
@@ -95,16 +138,19 @@ class Table:
         self._known_schemas[versions[0]] = rows.schema
         return rows
 
-    def stage(self, rows: DataFrame, kind: str = "replace", label: str | None = None) -> Version:
+    def stage(self, rows: DataFrame, kind: str = "replace", label: str | None = None, **options) -> Version:
         """Write ``rows`` without showing them to readers, so that several tables can be committed together."""
-        if FILE_SINK_LOG in list_names(self.spark, self.path):
+        if exists(self.spark, join_path(self.path, FILE_SINK_LOG)):
             raise ValueError(f"{self.path} is written by a stream, whose later rows a new version would hide")
-        number = max((version.number for version in self._history()), default=0) + 1
+        number = (self.newest() or Version()).number + 1
         folder = f"v{number:08d}-{kind}-{uuid4().hex[:8]}" + (f"-{label}" if label else "")
         if not VERSION_FOLDER.fullmatch(folder):
             raise ValueError(f"a label consists of letters, digits, '_' and '-', unlike {label!r}")
-        version = Version(folder, number, kind, label)
-        rows.write.options(**NO_SUCCESS_FILE).parquet(self._location(version))
+        shelf, place = divmod(number, VERSIONS_PER_SHELF)
+        if place == 0:
+            self._known_schemas.clear()
+        version = Version(f"shelf-{shelf:06d}/{folder}" if shelf else folder, number, kind, label)
+        rows.write.options(**NO_SUCCESS_FILE, **options).parquet(self._location(version))
         self._known_schemas[version] = rows.schema
         return version
 
@@ -116,10 +162,16 @@ class Table:
         """Replace the table's content. ``rows`` may be derived from the table itself."""
         self.commit(self.stage(rows))
 
-    def replace_unless_empty(self, rows: DataFrame) -> int:
-        """Like :meth:`replace`, but no rows leave an existing table as it is. Returns the number of rows."""
+    def replace_unless_empty(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> int:
+        """Like :meth:`replace`, but no rows leave an existing table as it is. Returns the number of rows.
+
+        ``check`` is given the written rows before they are shown, and may refuse them by raising an error.
+        """
         staged = self.stage(rows)
-        count = self.read_versions(staged).count()
+        written = self.read_versions(staged)
+        if check:
+            check(written)
+        count = written.count()
         if count or not self.exists():
             self.commit(staged)
         return count
@@ -129,15 +181,20 @@ class Table:
         if not self.exists():
             self.replace(rows)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
+    def append(self, rows: DataFrame, label: str | None = None, **options) -> None:
         """Add all of ``rows`` or none. An append whose ``label`` was used before adds nothing."""
-        if label is None or label not in self.labels():
-            self.commit(self.stage(rows, "append", label))
+        if label is None or not self._has_label(label):
+            self.commit(self.stage(rows, "append", label, **options))
 
     def compact(self) -> None:
         """Rewrite many small writes as one folder of well-sized files."""
         self.replace(self.read().hint("rebalance"))
 
+    def fold_appends(self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Once there are many appends, rewrite the table as ``combine`` of its rows, so that readers open few."""
+        if len(self._current()) > MAX_UNFOLDED_APPENDS:
+            self.replace(combine(self.read()).hint("rebalance"))
+
     def _combine(self, versions: Sequence[Version]) -> DataFrame:
         if any(version.kind == "upsert" for version in versions):
             raise ValueError(f"{self.path} has upserts, and must be read as a KeyedTable")
@@ -146,22 +203,41 @@ class Table:
     def _location(self, version: Version) -> str:
         return join_path(self.path, version.folder) if version.folder else self.seed or self.path
 
-    def _history(self) -> list[Version]:
-        names = set(list_names(self.spark, self.path))
-        history = {Version()} if self.seed else set()
-        for name in names:
-            if match := VERSION_FOLDER.fullmatch(name.removeprefix("_").removesuffix(".done")):
-                version = Version(match[0], int(match["number"]), match["kind"], match["label"])
-                if version.marker in names:
-                    history.add(version)
-            elif not name.startswith(("_", ".")):
-                history.add(Version())
-        return sorted(history, key=lambda version: (version.number, version.folder))
+    def _has_label(self, label: str) -> bool:
+        writer, _, number = label.rpartition("--")
+        if not (writer and number.isdigit()):
+            return label in self.labels()
+        position = self.position(writer)
+        return position is not None and int(number) <= position
+
+    def _shelves(self) -> Iterator[tuple[str, list[str]]]:
+        """The path prefix and the names of each shelf, newest first and listed on demand. The oldest has no folder."""
+        names = list_names(self.spark, self.path)
+        for shelf in filter(SHELF_FOLDER.fullmatch, reversed(names)):
+            yield f"{shelf}/", list_names(self.spark, join_path(self.path, shelf))
+        yield "", [name for name in names if not SHELF_FOLDER.fullmatch(name)]
+
+    def _newest_first(self) -> Iterator[Version]:
+        """The committed writes. They are known by their markers, which outlive expired folders."""
+        for prefix, names in self._shelves():
+            committed = (name[1:].removesuffix(".done") for name in reversed(names) if name.startswith("_"))
+            yield from _versions_among(prefix, committed)
+            is_plain = (not name.startswith(("_", ".")) and not VERSION_FOLDER.fullmatch(name) for name in names)
+            if not prefix and (self.seed or any(is_plain)):
+                yield Version()
 
     def _current(self) -> list[Version]:
-        history = self._history()
-        start = max((i for i, version in enumerate(history) if version.kind == "replace"), default=0)
-        return history[start:]
+        current = []
+        for version in self._newest_first():
+            current.append(version)
+            if version.kind == "replace":
+                break
+        return current[::-1]
+
+
+def _versions_among(prefix: str, names: Iterable[str]) -> list[Version]:
+    matches = filter(None, map(VERSION_FOLDER.fullmatch, names))
+    return [Version(prefix + match[0], int(match["number"]), match["kind"], match["label"]) for match in matches]
 
 
 class KeyedTable(Table):

@@ -1,12 +1,15 @@
 """Targets that the star is published to. The caller supplies every address and credential."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from starmart.filesystem import join_path
 from starmart.operators.columns import match_columns, normalize_columns
+from starmart.schema import normalize_name
 from starmart.sources.table import Table
 
 
@@ -16,6 +19,9 @@ class Warehouse(ABC):
     # Whether a write is all or nothing, and leaves frames that were read before it unchanged.
     versioned = False
 
+    # Where the tables are, which tells one warehouse from another.
+    address: str
+
     @abstractmethod
     def read(self, name: str) -> DataFrame:
         """A table's rows, with column names in lower case."""
@@ -32,6 +38,10 @@ class Warehouse(ABC):
     def _add(self, name: str, rows: DataFrame) -> None:
         """Append rows that already have the table's columns."""
 
+    def count_rows(self, name: str, by: Sequence[str] = ()) -> DataFrame:
+        """A table's ``row_count``, in all or for each value of the columns ``by``, counted where the rows are."""
+        return self.read(name).groupBy(*by).agg(F.count("*").alias("row_count"))
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to a table, or create it. Columns match by name; different sets of columns are an error."""
         self._add(name, self._matched(name, rows))
@@ -48,7 +58,7 @@ class FolderWarehouse(Warehouse):
 
     def __init__(self, spark: SparkSession, root: str, seeds: Mapping[str, str] | None = None):
         self.spark = spark
-        self.root = str(root)
+        self.root = self.address = str(root)
         self.seeds = dict(seeds or {})
         self._tables: dict[str, Table] = {}
 
@@ -71,6 +81,12 @@ class FolderWarehouse(Warehouse):
     def _add(self, name: str, rows: DataFrame) -> None:
         self.table(name).append(rows)
 
+    def _matched(self, name: str, rows: DataFrame) -> DataFrame:
+        stored = self.table(name).stored_schema()
+        if stored is None:
+            return rows
+        return match_columns(rows, StructType([StructField(normalize_name(f.name), f.dataType) for f in stored]))
+
 
 class CatalogWarehouse(Warehouse):
     """Tables in a namespace of the session's catalog. Absent ones are created with ``data_format`` and ``options``.
@@ -87,7 +103,7 @@ class CatalogWarehouse(Warehouse):
         options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
-        self.namespace = namespace
+        self.namespace = self.address = namespace
         self.data_format = data_format
         self.options = dict(options or {})
 
@@ -112,7 +128,8 @@ class ConnectorWarehouse(Warehouse):
 
     ``options`` go to the source as they are. It learns the table from the option ``table_option``, whose value is
     ``prefix`` followed by the table's name. ``read_options`` adds options for reading single tables: a JDBC source
-    reads the facts through one connection unless it is given a ``partitionColumn`` for them.
+    reads the facts through one connection unless it is given a ``partitionColumn`` for them. Publishing seldom
+    reads them, since a JDBC database is sent queries that count its rows and batches.
     """
 
     def __init__(
@@ -130,11 +147,25 @@ class ConnectorWarehouse(Warehouse):
         self.table_option = table_option
         self.prefix = prefix
         self.read_options = dict(read_options or {})
+        self.address = repr((data_format, sorted(self.options.items()), prefix))
 
     def read(self, name: str) -> DataFrame:
         options = {**self._options(name), **self.read_options.get(name, {})}
         return normalize_columns(self.spark.read.format(self.data_format).options(**options).load())
 
+    def count_rows(self, name: str, by: Sequence[str] = ()) -> DataFrame:
+        if self.data_format.lower() != "jdbc":
+            return super().count_rows(name, by)
+        counts = self.spark.read.format(self.data_format).options(**self.count_options(name, by)).load()
+        return counts.toDF(*by, "row_count").withColumn("row_count", F.col("row_count").cast("bigint"))
+
+    def count_options(self, name: str, by: Sequence[str] = ()) -> dict[str, str]:
+        """The JDBC options that make the database count. Columns are quoted as they were when Spark created them."""
+        dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.options["url"])
+        groups = [dialect.quoteIdentifier(column) for column in by]
+        query = f"SELECT {', '.join([*groups, 'COUNT(*) AS row_count'])} FROM {self.prefix}{name}"
+        return {**self.options, "query": f"{query} GROUP BY {', '.join(groups)}" if groups else query}
+
     def stored_rows(self, name: str, like: DataFrame) -> DataFrame:
         # Sources have no common way to say that a table is absent, so it is created empty unless it exists.
         self._write(name, like.where("false"), "ignore")

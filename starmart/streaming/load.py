@@ -17,28 +17,41 @@ from starmart.operators.dimensions import Dimension
 from starmart.operators.joins import null_safe_join
 from starmart.operators.records import bronze_lines, check_headers, rejections
 from starmart.schema import LINE_TYPES, ddl
+from starmart.scratch import materialize
 from starmart.sources.lake import Lake
+from starmart.sources.landing import LandingFolder
 from starmart.sources.table import KeyedTable
 from starmart.sources.warehouse import FolderWarehouse
 from starmart.streaming.runner import Checkpoint, stream_state
 
 
 def ingest_stream(
-    files: DataFrame, lake: Lake, checkpoint: Checkpoint, state_partitions: int | None = None
+    landing: LandingFolder, lake: Lake, checkpoint: Checkpoint, max_files_per_batch: int | None = None
 ) -> list[StreamingQuery]:
     """Append each arriving file's typed lines to bronze, or the reason for its rejection to the rejected files.
 
-    Both tables are written by Spark's file sink, so batch jobs and other streams see only committed files.
+    Nothing is shuffled and no state is kept. Bronze is written by Spark's file sink, so that other streams can follow
+    it and see only committed files. That sink has a single output, so the rejections are a stream of their own.
     """
-    outputs = {
-        "lines": (bronze_lines(files), lake.bronze),
-        "rejected_files": (rejections(check_headers(files)), lake.rejected_files),
-    }
-    for _, table in outputs.values():
-        if table.locations() not in ([], [table.path]):
-            raise ValueError(f"{table.path} is written by a batch ingest, whose versions would hide the stream's rows")
-    with stream_state(lake.spark, state_partitions):
-        return [checkpoint.child(name).to_parquet(rows, table.path) for name, (rows, table) in outputs.items()]
+    if lake.bronze.locations() not in ([], [lake.bronze.path]):
+        raise ValueError(f"{lake.bronze.path} is written by a batch ingest, whose versions would hide a stream's rows")
+    table = lake.rejected_files
+
+    def report(rejected: DataFrame, label: str) -> None:
+        """An empty file starts a micro-batch but has no row in it. A micro-batch without rejections adds nothing."""
+        empty = rejections(check_headers(landing.empty_files()))
+        if table.exists():
+            empty = empty.join(table.read(), ["file_name", "modified_at"], "anti")
+        found = materialize(rejected.union(empty))
+        if not (table.exists() and found.isEmpty()):
+            table.append(found, label)
+            table.fold_appends()
+
+    files = landing.stream(max_files_per_batch)
+    return [
+        checkpoint.child("lines").to_parquet(bronze_lines(files), lake.bronze.path),
+        checkpoint.child("rejected_files").for_each_batch(rejections(check_headers(files)), report),
+    ]
 
 
 def publish_facts(lines: DataFrame, warehouse: FolderWarehouse, checkpoint: Checkpoint) -> StreamingQuery:

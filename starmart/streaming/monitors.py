@@ -1,7 +1,7 @@
 """Streaming jobs that keep figures about the feed current.
 
 Daily sales are few enough for the state store. Batches and members grow with the feed, so those jobs keep no state:
-they append each micro-batch's counts to a ledger table, and a second function adds the ledger up.
+they append each micro-batch's counts to a ledger table and fold it now and then, and a second function adds it up.
 """
 
 from collections.abc import Mapping
@@ -47,11 +47,17 @@ def track_arrivals(lines: DataFrame, ledger: Table, checkpoint: Checkpoint) -> S
             F.count("*").alias("line_count"), F.count_if("keyless").alias("keyless_lines")
         )
         ledger.append(counts, label)
+        ledger.fold_appends(_arrival_totals)
 
     keyless = F.expr(LINE_RULES["missing_key"])
     return checkpoint.for_each_batch(lines.select("arrival_time", "batch_id", keyless.alias("keyless")), note)
 
 
+def _arrival_totals(entries: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("line_count", "keyless_lines"))
+    return entries.groupBy("window", "batch_id").agg(*totals)
+
+
 def hourly_arrivals(ledger: Table) -> DataFrame:
     """Lines, distinct batches and keyless lines in each UTC hour that :func:`track_arrivals` has noted."""
     hours = ledger.read().groupBy(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"))
@@ -80,11 +86,16 @@ def track_unknown_members(
             .agg(F.count("*").alias("line_count"), F.min("arrival_time").alias("first_arrival"))
         )
         ledger.append(absent_from(used, known, MEMBER_KEY), label)
+        ledger.fold_appends(_member_totals)
 
     return checkpoint.for_each_batch(lines.select("arrival_time", *ids.values()), note)
 
 
 def unknown_members(ledger: Table) -> DataFrame:
     """Each id that :func:`track_unknown_members` has noted, with its number of lines and its first arrival."""
-    members = ledger.read().groupBy(*MEMBER_KEY)
+    return _member_totals(ledger.read())
+
+
+def _member_totals(entries: DataFrame) -> DataFrame:
+    members = entries.groupBy(*MEMBER_KEY)
     return members.agg(F.sum("line_count").alias("line_count"), F.min("first_arrival").alias("first_arrival"))

@@ -41,7 +41,7 @@ def stream_ingest_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     with temporary_settings(spark, small_file_settings(spark)):
         for arrived in in_two_loads(snapshot.archive().files(), "modified_at"):
             landing.restore(arrived)
-            await_all(load.ingest_stream(landing.stream(), lake, Checkpoint(lake.path("checkpoints", "ingest"))))
+            await_all(load.ingest_stream(landing, lake, Checkpoint(lake.path("checkpoints", "ingest"))))
     return spark.read.schema(ddl(INGESTED_TYPES)).parquet(lake.bronze.path)
 
 

@@ -11,6 +11,7 @@ from starmart.filesystem import join_path
 from starmart.schema import BRONZE_TYPES, ddl
 from starmart.session import temporary_settings, unless_set
 from starmart.sources.landing import file_stream_reader
+from starmart.sources.table import numbered_label
 
 # State outside the JVM's heap, of which each micro-batch saves only what it added.
 STATE_ON_DISK = {
@@ -77,7 +78,7 @@ class Checkpoint:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             if query_id is None:
                 raise RuntimeError("the id of the streaming query is unknown; PYSPARK_PIN_THREAD must not be false")
-            write(batch, f"{query_id}-{batch_no}")
+            write(batch, numbered_label(query_id, batch_no))
 
         return self._writer(stream).outputMode(output_mode).foreachBatch(write_labelled).start()
 

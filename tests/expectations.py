@@ -9,10 +9,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import xxhash
 
 from starmart.catalog import sql_statements
 from starmart.learning.recommendations import PRIOR
-from starmart.schema import BRONZE_TYPES, LINE_COLUMNS, MEASURE_TYPES, PARSED_TYPES
+from starmart.schema import BRONZE_TYPES, FACT_SOURCES, LINE_COLUMNS, MEASURE_TYPES, PARSED_TYPES
 from tests.plain_csv import LandedFile, read_value
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -154,9 +155,27 @@ def run_etl(result, snapshot):
 
 @expectation
 def run_incremental_etl(result, snapshot):
-    files = accepted_files(snapshot)
-    loads = {date(2014, 1, 1): [f for f in files if f.modified_at < SECOND_LOAD_FROM], date(2016, 6, 1): files}
-    assert_same_rows(result, [(day, *size) for day, landed in loads.items() for size in star_sizes(landed)])
+    def fact(file, line):
+        day = line["order_date"]
+        line = line | {"date_key": day and day.year * 10_000 + day.month * 100 + day.day}
+        if "batch_id" not in file.names:
+            line["batch_id"] = ~(xxhash.xxh64_intdigest(file.file_name, seed=42) >> 1)
+        return tuple(line[source] for source, _ in FACT_SOURCES.values())
+
+    assert_same_rows(result, [fact(file, line) for file in accepted_files(snapshot) for line in file.lines()])
+
+
+@expectation
+def compact_warehouse_fact(result, snapshot):
+    assert_same_rows(result.drop_columns("file_name"), pq.read_table(snapshot / "warehouse_fact.parquet"))
+    assert_compacted(result, 50_000)
+
+
+def assert_compacted(facts: pa.Table, max_rows: int) -> None:
+    files = facts.select(["file_name", "date_key"]).to_pandas().groupby("file_name").date_key
+    assert (files.size() <= max_rows).all() and files.ngroups <= 2 * math.ceil(len(facts) / max_rows)
+    ends = [end for span in sorted(zip(files.min().dropna(), files.max().dropna())) for end in span]
+    assert ends == sorted(ends)
 
 
 @expectation

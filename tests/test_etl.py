@@ -16,20 +16,22 @@ from starmart.sources.warehouse import ConnectorWarehouse, FolderWarehouse
 from tests.support import csv_text, data_files, land, line, lines, outage, rows_of
 
 EARLIER, LATER = date(2014, 1, 1), date(2016, 6, 1)
+WITH_LINEAGE = [*LINE_HEADERS, *LINEAGE_TYPES]
 
 
 def land_first(landing):
     land(landing, "m.csv", csv_text({}, {}, {"customer_id": ""}), datetime(2013, 1, 1))
+    land(landing, "n.csv", csv_text({"batch_id": 900}, {"batch_id": ""}, headers=WITH_LINEAGE))
 
 
 def land_second(landing):
     new = {"customer_id": "C-2", "order_id": "O-2", "product_id": "P-2", "state": ""}
     land(landing, "a.csv", csv_text({"customer_name": "A New Name"}, {"customer_id": ""}, new), datetime(2015, 1, 1))
+    land(landing, "b.csv", csv_text({"batch_id": 900}, {"batch_id": 7, "arrival_time": ""}, headers=WITH_LINEAGE))
 
 
 def content(warehouse) -> dict[str, list[tuple]]:
-    """All tables without batch numbers, which the full and the incremental load choose differently."""
-    return {name: rows_of(rows.drop("batch_id")) for name, rows in warehouse_tables(warehouse).items()}
+    return {name: rows_of(rows) for name, rows in warehouse_tables(warehouse).items()}
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +45,7 @@ def unbroken(spark, tmp_path_factory):
 
 
 def test_two_loads_give_each_record_one_fact_and_each_customer_a_first_date(unbroken):
-    assert len(unbroken[WAREHOUSE_FACT]) == 6
+    assert len(unbroken[WAREHOUSE_FACT]) == 10
     first_dates = [(row[0], row[-1]) for row in unbroken["DIM_CUSTOMER"]]
     assert first_dates == [("C-1", EARLIER), ("C-2", LATER), (None, EARLIER)]
 
@@ -72,7 +74,7 @@ def test_a_run_is_resumed_from_each_stage_at_which_it_stops(spark, landing, lake
 
 def test_a_file_that_is_sent_again_with_its_batch_number_is_published_too(landing, lake, warehouse):
     for name in ("first.csv", "again.csv"):
-        land(landing, name, csv_text({}, {}, headers=[*LINE_HEADERS, *LINEAGE_TYPES]))
+        land(landing, name, csv_text({}, {}, headers=WITH_LINEAGE))
         counts = run_etl(landing, lake, warehouse)
     assert (WAREHOUSE_FACT, 4) in rows_of(counts)
 
@@ -109,6 +111,24 @@ def test_an_incremental_load_through_a_connector(spark, landing, lake, unbroken,
     assert content(connector) == unbroken
 
 
+def test_a_warehouse_moves_from_full_to_incremental_loads_which_then_read_no_old_facts(
+    spark, landing, lake, warehouse, unbroken, tmp_path, monkeypatch
+):
+    land_first(landing)
+    run_etl(landing, Lake(spark, tmp_path / "full"), warehouse, EARLIER)
+    published = data_files(warehouse.root)
+    run_incremental_etl(landing, lake, warehouse, EARLIER)
+    assert data_files(warehouse.root) == published
+
+    land_second(landing)
+    with monkeypatch.context() as patched:
+        for table in (lake.bronze, lake.gold[FACT_TABLE], warehouse.table(WAREHOUSE_FACT)):
+            patched.setattr(table, "read_if_exists", lambda: pytest.fail("old rows were read"))
+        patched.setattr("starmart.plans.incremental.warehouse_counts", lambda _: None)
+        run_incremental_etl(landing, lake, warehouse, LATER)
+    assert content(warehouse) == unbroken
+
+
 def test_the_star_is_not_extended_from_batches_that_senders_numbered(spark, lake):
     lake.bronze.replace(lines(spark, line()))
     with pytest.raises(ValueError, match="file by file"):

@@ -1,10 +1,13 @@
 """From landed files to bronze, in full and file by file."""
 
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
+from starmart.operators.records import check_headers
 from starmart.plans.ingest import ingest_bronze, ingest_new_files, ingested_record_counts
 from starmart.schema import INGESTED_TYPES, LINE_HEADERS
 from starmart.sources.archive import LandingArchive
@@ -18,17 +21,50 @@ def numbers(lake) -> list[tuple]:
     return rows_of(ingested_record_counts(lake).drop("landed_at"))
 
 
-def test_the_report_names_each_rejected_file_with_its_reason(landing, lake):
+def test_the_report_names_each_rejected_file_with_its_reason(landing, lake, caplog):
     land(landing, "good.csv", csv_text({}, {}))
     land(landing, "both.csv", csv_text({}, headers=[*LINE_HEADERS[:-2], "City"]))
     land(landing, "blank.csv", "\n")
+    land(landing, "empty.csv", "")
+    land(landing, "_unfinished.csv", csv_text({}))
     report = ingest_bronze(landing, lake)
     assert (report.record_count, report.schema.names) == (2, list(INGESTED_TYPES))
     assert "Customer One" in str(report)
     assert rows_of(report.rejected_files.drop("modified_at")) == [
         ("blank.csv", "no header"),
         ("both.csv", "missing columns: year, market; repeated column names"),
+        ("empty.csv", "no header"),
     ]
+    refused = check_headers(landing.files()).where("NOT accepted")
+    assert_same_rows(report.rejected_files.drop("reason"), refused.select("file_name", "modified_at"))
+    assert "_unfinished.csv is hidden" in caplog.text
+
+
+@pytest.mark.parametrize("ingest", [ingest_bronze, partial(ingest_new_files, renumber=False)])
+def test_a_generated_batch_number_that_another_file_states_is_refused(landing, lake, ingest):
+    land(landing, "a.csv", csv_text({}))
+    ingest(landing, lake)
+    (stamped,) = lake.bronze.read().collect()
+    land(landing, "b.csv", csv_text({"batch_id": stamped.batch_id}, headers=[*LINE_HEADERS, "batch_id"]))
+    with pytest.raises(ValueError, match="a.csv would share its batch number"):
+        ingest(landing, lake)
+    assert lake.bronze.read().collect() == [stamped]
+
+
+def test_files_that_were_taken_are_not_opened_again_even_after_a_late_one(spark, landing, lake, tmp_path):
+    archive = LandingArchive(spark, str(tmp_path / "archive"))
+    land(landing, "a1.csv", csv_text({}))
+    ingest_new_files(landing, lake)
+    archive.add(landing)
+    land(landing, "a[1].csv", csv_text({}, {}), MAY)
+    land(landing, "empty.csv", "")
+    with patch.object(LandingFolder, "_scan", autospec=True, side_effect=LandingFolder._scan) as scan:
+        ingest_new_files(landing, lake)
+        archive.add(landing)
+    assert [Path(path).name for call in scan.call_args_list for path in call.args[1]] == [r"a\[1\].csv"] * 2
+    assert numbers(lake) == [("a1.csv", 1, 1, 1), ("a[1].csv", 2, 2, 2)]
+    assert rows_of(lake.rejected_files.read().select("file_name")) == [("empty.csv",)]
+    assert_same_rows(archive.files(), landing.files())
 
 
 def test_a_file_without_lineage_keeps_its_stamp_whatever_else_lands(landing, lake):

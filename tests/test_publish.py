@@ -96,3 +96,13 @@ def test_read_options_apply_to_their_table_only(spark, tmp_path):
     for name in "AB":
         connector.replace(name, spark.range(1))
     assert [connector.read(name).dtypes for name in "AB"] == [[("id", "int")], [("id", "string")]]
+
+
+@pytest.mark.parametrize(("database", "quoted"), [("postgresql", '"batch_id"'), ("mysql", "`batch_id`")])
+def test_a_database_is_asked_for_counts_rather_than_rows(spark, database, quoted):
+    # A made-up address, to which nothing connects.
+    url = f"jdbc:{database}://warehouse.invalid/sales"
+    connector = ConnectorWarehouse(spark, "jdbc", {"url": url}, prefix="mart.")
+    assert connector.count_options("T") == {"url": url, "query": "SELECT COUNT(*) AS row_count FROM mart.T"}
+    by_batch = f"SELECT {quoted}, COUNT(*) AS row_count FROM mart.T GROUP BY {quoted}"
+    assert connector.count_options("T", ["batch_id"])["query"] == by_batch

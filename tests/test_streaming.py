@@ -45,21 +45,26 @@ def test_each_file_flows_once_from_the_landing_folder_to_the_warehouse(spark, la
     checkpoint = Checkpoint(str(tmp_path / "checkpoint"))
 
     def catch_up():
-        await_all(load.ingest_stream(landing.stream(), lake, checkpoint.child("ingest")))
+        await_all(load.ingest_stream(landing, lake, checkpoint.child("ingest")))
         await_all([load.publish_facts(stream_lines(spark, lake.bronze.path), warehouse, checkpoint.child("publish"))])
 
     land(landing, "a.csv", csv_text({}, {}))
     land(landing, "a[1].csv", csv_text({}))
     land(landing, "headless.csv", "O-1,2012-03-04\n")
+    land(landing, "empty.csv", "")
+    Path(landing.path, "done").mkdir()
+    land(landing, "done/old.csv", csv_text({}))
     catch_up()
     land(landing, "late.csv", csv_text({}), YEARS_LATE)
+    land(landing, "void.csv", "")
     catch_up()
     written = data_files(tmp_path)
     catch_up()
 
     assert data_files(tmp_path) == written
     assert rows_of(lake.bronze.read().groupBy("file_name").count()) == [("a.csv", 2), ("a[1].csv", 1), ("late.csv", 1)]
-    assert rows_of(lake.rejected_files.read().select("file_name")) == [("headless.csv",)]
+    assert rows_of(lake.rejected_files.read().select("file_name")) == [("empty.csv",), ("headless.csv",), ("void.csv",)]
+    assert not list(Path(checkpoint.path).rglob("state"))
     assert_same_rows(warehouse.read(WAREHOUSE_FACT), fact_sales(lake.lines()))
     with pytest.raises(ValueError, match="written by a stream"):
         ingest_bronze(landing, lake)
@@ -69,7 +74,7 @@ def test_a_stream_does_not_write_under_a_batch_ingest(landing, lake, tmp_path):
     land(landing, "a.csv", csv_text({}))
     ingest_bronze(landing, lake)
     with pytest.raises(ValueError, match="batch ingest"):
-        load.ingest_stream(landing.stream(), lake, Checkpoint(str(tmp_path / "checkpoint")))
+        load.ingest_stream(landing, lake, Checkpoint(str(tmp_path / "checkpoint")))
 
 
 def test_a_replayed_batch_adds_no_facts_but_another_stream_does(spark, feed, warehouse, tmp_path):
@@ -144,9 +149,14 @@ def test_a_late_order_corrects_its_old_day(spark, feed, tmp_path):
     assert rows_of(totals.read()) == [(date(2012, 3, 4), "M", 2, 4, 100.01, 20.0), (None, None, 1, 2, 100.0, 10.0)]
 
 
-def test_a_batch_that_spans_micro_batches_counts_once(spark, feed, tmp_path):
-    ledger = Table(spark, tmp_path / "ledger")
+@pytest.fixture
+def ledger(spark, tmp_path, monkeypatch) -> Table:
+    """A ledger that is folded after its second micro-batch."""
+    monkeypatch.setattr("starmart.sources.table.MAX_UNFOLDED_APPENDS", 1)
+    return Table(spark, tmp_path / "ledger")
+
 
+def test_a_batch_that_spans_micro_batches_counts_once(feed, ledger):
     def start(arrived, checkpoint):
         return monitors.track_arrivals(arrived, ledger, checkpoint)
 
@@ -159,8 +169,8 @@ def test_a_batch_that_spans_micro_batches_counts_once(spark, feed, tmp_path):
     ]
 
 
-def test_unknown_members_add_up_across_micro_batches(spark, feed, tmp_path):
-    ledger, known = Table(spark, tmp_path / "ledger"), lines(spark, line(), line(), line(customer_id=None))
+def test_unknown_members_add_up_across_micro_batches(spark, feed, ledger):
+    known = lines(spark, line(), line(), line(customer_id=None))
 
     def start(arrived, checkpoint):
         return monitors.track_unknown_members(arrived, {CUSTOMER: known, PRODUCT: known}, ledger, checkpoint)
@@ -169,3 +179,4 @@ def test_unknown_members_add_up_across_micro_batches(spark, feed, tmp_path):
     feed.run(start, line(customer_id="P-1", arrival_time=YEARS_LATE))
     feed.replay(start)
     assert rows_of(monitors.unknown_members(ledger)) == [("customer", "P-1", 2, YEARS_LATE)]
+    assert (len(ledger.locations()), ledger.read().count()) == (1, 1)

@@ -76,6 +76,29 @@ def test_a_label_is_appended_once_even_after_compaction(spark, table):
         table.append(spark.range(1), "../elsewhere")
 
 
+def test_a_late_append_looks_at_no_more_than_an_early_one(spark, warehouse, monkeypatch):
+    listed, opened = Mock(wraps=tables.list_names), Mock(wraps=warehouse.table("T").read_versions)
+    monkeypatch.setattr(tables, "VERSIONS_PER_SHELF", 4)
+    monkeypatch.setattr(tables, "list_names", listed)
+    monkeypatch.setattr(warehouse.table("T"), "read_versions", opened)
+    costs = []
+    for number in range(22):
+        listed.reset_mock()
+        opened.reset_mock()
+        warehouse.append_once("T", spark.range(number, number + 1, 1, 1), tables.numbered_label("stream", number))
+        costs.append((listed.call_count, sum(len(call.args) for call in opened.call_args_list)))
+    assert len(set(costs[4:])) == 1 and costs[1][1] == costs[-1][1] == 1
+
+    table = Table(spark, warehouse.table("T").path)
+    assert rows_of(table.read_since("stream", 18)) == [(19,), (20,), (21,)]
+    appended = table.locations()
+    table.compact()
+    for number in (0, 21):
+        table.append(spark.range(1), tables.numbered_label("stream", number))
+    assert_same_rows(table.read(), spark.range(22))
+    assert sorted(table.superseded()) == sorted(appended)
+
+
 def test_a_plain_parquet_folder_is_taken_over(spark, table):
     spark.range(1).write.parquet(table.path)
     table.append(spark.range(1, 2))
