@@ -13,8 +13,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm import bloom
 from starmart.llm.batches import chunk_slices, chunks, find_sorted, ngram_hashes, owners, run_sums
+from starmart.llm.bloom import LEVEL_COUNTS, MAX_LEVEL, build_filter, filter_bytes, level_of, probe_levels
 from starmart.llm.documents import unused_name
 from starmart.llm.ngrams import Tokens
 from starmart.llm.unigram_model import add_half_probability
@@ -45,7 +45,7 @@ class BloomLanguageModel:
         from the highest down while it stays within ``max_filter_bytes``. The rarer n-grams are then fetched by a join,
         so the bound changes what scoring costs, and not the scores.
         """
-        keys = counts.withColumns({"first_level": F.least("n", F.lit(2)), "level": bloom.level_of(F.col("count"))})
+        keys = counts.withColumns({"first_level": F.least("n", F.lit(2)), "level": level_of(F.col("count"))})
         entries = F.sum(F.col("level") - F.col("first_level") + 1).alias("entries")
         sizes = keys.groupBy("n", "level").agg(entries, F.count("*").alias("keys"), F.sum("count").alias("total"))
         sizes = sizes.collect()
@@ -54,9 +54,9 @@ class BloomLanguageModel:
             return sum(size.entries for size in sizes if size.level >= level)
 
         floor = 1
-        while entries_from(floor) and bloom.filter_bytes(entries_from(floor)) > max_filter_bytes:
+        while entries_from(floor) and filter_bytes(entries_from(floor)) > max_filter_bytes:
             floor += 1
-        bits = bloom.build_filter(keys.where(F.col("level") >= floor), entries_from(floor))
+        bits = build_filter(keys.where(F.col("level") >= floor), entries_from(floor))
         return cls(
             order=max((size.n for size in sizes), default=1),
             tokens=sum(size.total for size in sizes if size.n == 1),
@@ -77,7 +77,7 @@ class BloomLanguageModel:
 
         def log_probabilities(texts: pa.Array, fetched: pa.StructArray) -> np.ndarray:
             tokens = Tokens.split(texts)
-            counts = [bloom.LEVEL_COUNTS[levels] for _, levels in _levels(tokens, order, bits.value, fetched)]
+            counts = [LEVEL_COUNTS[levels] for _, levels in _levels(tokens, order, bits.value, fetched)]
             probabilities = add_half_probability(counts[0], *totals)
             context_sizes = tokens.context_sizes()
             for size in range(1, order):
@@ -128,14 +128,14 @@ def _levels(
     and most false positives, and keeps every conditional frequency at or below 1.
     """
     fetched = fetched.sort(by="key") if fetched else None
-    limits = np.full(len(tokens.hashes), bloom.MAX_LEVEL)
+    limits = np.full(len(tokens.hashes), MAX_LEVEL)
     for n, grams in enumerate(ngram_hashes(tokens.hashes, order), 1):
         asked = np.flatnonzero(limits >= min(n, 2))
         distinct = pa.array(grams[asked]).dictionary_encode()
         keys, codes = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
         key_limits = np.zeros(len(keys), np.int64)
         key_limits[codes] = limits[asked]
-        key_levels = bloom.probe_levels(bits, keys, min(n, 2), key_limits)
+        key_levels = probe_levels(bits, keys, min(n, 2), key_limits)
         if fetched:
             exact = find_sorted(fetched.field("key").to_numpy(), keys.view(np.int64), fetched.field("level").to_numpy())
             key_levels = np.where(exact > 0, exact, key_levels)

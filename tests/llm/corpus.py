@@ -70,7 +70,7 @@ def write_odd_corpus(source: Path, target: Path) -> None:
         *("日本語の文章です 🙂", "Ж" * 30),
         *(f"{start}clair, a line of twenty code points or more" for start in "ÉÉéé"),
     ]
-    urls = [None, "", "no scheme/casino", "HTTP://WWW.Example.COM/en/x", "x://net/fr/?a", "http://a.com", "a://É#://b/"]
+    urls = [None, "", "a/casino", "HTTP://WWW.Example.COM/en/x", "x://net/fr/?a", "http://a.com", "a://É#://b/"]
     added = {
         "documents": [
             {"doc_id": 10_000 + i if i % 2 else -i - 1, "text": text, "source": (None, "src0", "É")[i % 3]}
