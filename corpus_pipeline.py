@@ -13,6 +13,7 @@ from starmart.llm.line_dedup import drop_repeated_lines
 from starmart.llm.mixing import mix_documents
 from starmart.llm.near_duplicates import drop_near_duplicates
 from starmart.llm.queries import MAX_REPEATS, MIX_BUDGET, SOURCE_WEIGHTS
+from starmart.llm.text import has_words
 from starmart.operators.sizing import spread_if_small
 from starmart.scratch import materialize
 from starmart.snapshot import Snapshot
@@ -27,8 +28,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave a line that three or more documents share in one of them. Every document stays, with a new ``n_chars``."""
-    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Leave a line that three or more documents share in one of them, and drop the documents with no word left."""
+    return drop_repeated_lines(docs).where(has_words("text")).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
