@@ -1,10 +1,10 @@
 """Plain Python versions of what the operators compute, which ignore scale."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, cycle
 
-from tests.llm.corpus import lower_words, words_of
+from tests.llm.corpus import TO_LOWER, lower_words, words_of
 
 
 def text_measures(text: str | None) -> dict[str, int]:
@@ -22,6 +22,18 @@ def text_measures(text: str | None) -> dict[str, int]:
     }
 
 
+def without_repeated_lines(docs: list[tuple[int | None, str]]) -> list[tuple[int | None, str]]:
+    def key(line):
+        return line.strip(" \t\n\x0b\x0c\r").translate(TO_LOWER)
+
+    holders = defaultdict(set)
+    for doc_id, text in docs:
+        for line in text.split("\n"):
+            holders[key(line)].add(doc_id)
+    keepers = {line: max(ids - {None}) for line, ids in holders.items() if len(line) >= 20 and len(ids) >= 3}
+    return [(i, "\n".join(line for line in text.split("\n") if keepers.get(key(line), i) == i)) for i, text in docs]
+
+
 def shingles(text: str | None, size: int) -> set[tuple[str, ...]]:
     words = lower_words(text)
     return {tuple(words[start : start + size]) for start in range(max(len(words) - size + 1, 1))} - {()}

@@ -58,7 +58,8 @@ def test_texts_without_a_known_language_go(stages):
 
 def test_a_shared_line_stays_in_one_document(stages):
     before, after = stages["line_dedup"]
-    assert ids(after) == ids(before)
+    shortened = brute_force.without_repeated_lines([(row["doc_id"], row["text"]) for row in before])
+    assert Counter((row["doc_id"], row["text"]) for row in after) == Counter(r for r in shortened if words_of(r[1]))
     assert [sum(NOTICE.lower() in row["text"].lower() for row in rows) for rows in (before, after)] == [3, 1]
     assert all(row["n_chars"] == len(row["text"]) for row in after)
 
