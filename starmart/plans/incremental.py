@@ -62,7 +62,6 @@ def _last_appended_load(lake: Lake) -> int | None:
 
 def _published_marker(lake: Lake, warehouse: Warehouse) -> str:
     """The file that exists once the warehouse has all facts that the lake has now."""
-    # An address may hold credentials, so only the start of its digest is stored.
     name = sha256(warehouse.address.encode()).hexdigest()[:8]
     return lake.path("published", name, numbered_label(LOADS, lake.gold[FACT_TABLE].position(LOADS) or 0))
 

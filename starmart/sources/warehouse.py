@@ -1,5 +1,6 @@
 """Targets that the star is published to. The caller supplies every address and credential."""
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
@@ -12,6 +13,8 @@ from starmart.operators.columns import match_columns, normalize_columns
 from starmart.schema import normalize_name
 from starmart.sources.table import Table
 
+SECRET_OPTION = re.compile("password|secret|token|key", re.IGNORECASE)
+
 
 class Warehouse(ABC):
     """A set of named tables."""
@@ -147,7 +150,8 @@ class ConnectorWarehouse(Warehouse):
         self.table_option = table_option
         self.prefix = prefix
         self.read_options = dict(read_options or {})
-        self.address = repr((data_format, sorted(self.options.items()), prefix))
+        locating = sorted((name, value) for name, value in self.options.items() if not SECRET_OPTION.search(name))
+        self.address = repr((data_format, locating, prefix))
 
     def read(self, name: str) -> DataFrame:
         options = {**self._options(name), **self.read_options.get(name, {})}
