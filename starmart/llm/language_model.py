@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starmart.llm.batches import chunk_slices, chunks, find_sorted, ngram_hashes, owners, run_sums
 from starmart.llm.bloom import LEVEL_COUNTS, MAX_LEVEL, build_filter, filter_bytes, level_of, probe_levels
 from starmart.llm.documents import unused_name
-from starmart.llm.ngrams import Tokens
+from starmart.llm.ngrams import TOKENIZED_BYTES, Tokens
 from starmart.llm.unigram_model import add_half_probability
 from starmart.operators.joins import lookup
 from starmart.scratch import materialize
@@ -87,7 +87,8 @@ class BloomLanguageModel:
             return run_sums(np.log10(probabilities) * (context_sizes > 0), tokens.offsets)
 
         def scores(texts: pa.Array, fetched: pa.Array) -> pa.Array:
-            parts = [log_probabilities(texts[rows], fetched[rows].flatten()) for rows in chunk_slices(texts)]
+            slices = chunk_slices(texts, TOKENIZED_BYTES)
+            parts = [log_probabilities(texts[rows], fetched[rows].flatten()) for rows in slices]
             return pa.array(np.concatenate(parts))
 
         name = unused_name(docs, "fetched")
@@ -102,7 +103,7 @@ class BloomLanguageModel:
         bits, order = self.bits, self.order
 
         def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks(batches):
+            for chunk in chunks(batches, TOKENIZED_BYTES):
                 tokens = Tokens.split(chunk["text"])
                 rows = chunk["row"].to_numpy()[owners(tokens.offsets)]
                 for grams, levels in _levels(tokens, order, bits.value):

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -18,6 +17,9 @@ from starmart.session import shuffle_partitions, temporary_settings
 # No word is empty, so this hash is free to mark the end of a text.
 END = np.uint64(xxhash.xxh3_64_intdigest(b""))
 
+# Every token has several hashes and counts, so chunks are shorter here than for other operators.
+TOKENIZED_BYTES = 2**19
+
 # A task counts this much text before it sends counts on, and one bucket of hashes gets the n-grams of about as much.
 COMBINED_BYTES = 16 * 2**20
 BUCKET_BYTES = 8 * 2**20
@@ -43,10 +45,9 @@ class Tokens:
         """How many elements of its text precede each one. Those with none are no tokens."""
         return positions_in_run(self.offsets)
 
-    def ngrams(self, order: int) -> list[np.ndarray]:
-        """For each n from 1 to ``order``, the n-grams that end in a token."""
-        context = self.context_sizes()
-        return [grams[context >= max(n - 1, 1)] for n, grams in enumerate(ngram_hashes(self.hashes, order), 1)]
+    def ngrams(self, n: int) -> np.ndarray:
+        """The n-grams that end in a token."""
+        return ngram_hashes(self.hashes, n)[-1][self.context_sizes() >= max(n - 1, 1)]
 
 
 def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
@@ -62,11 +63,9 @@ def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
 
     def count_and_pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in (chunk["text"] for chunk in chunks(batches, COMBINED_BYTES)):
-            parts = [Tokens.split(texts[rows]).ngrams(order) for rows in chunk_slices(texts)]
-            for n, grams in enumerate(zip(*parts), 1):
-                keys, counts = np.unique(np.concatenate(grams), return_counts=True)
-                if len(keys):
-                    yield _packed(n, keys, counts, buckets)
+            parts = [Tokens.split(texts[rows]) for rows in chunk_slices(texts, TOKENIZED_BYTES)]
+            for n in range(1, order + 1):
+                yield _counted(n, np.concatenate([tokens.ngrams(n) for tokens in parts]), buckets)
 
     def add_up(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, parts = group[0].as_py(), []
@@ -87,22 +86,35 @@ def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
         )
 
 
-def _packed(n: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row for each bucket that some of the sorted ``keys`` fall into."""
+def _counted(n: int, grams: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """The distinct ``grams`` and their counts, in one row for each bucket that has some. They are sorted in place."""
+    grams.sort()
+    starts = _run_starts(grams).astype(np.uint32)
+    keys, counts = grams[starts], np.diff(starts, append=np.uint32(len(grams)))
     bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
-    starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-    runs = [slice(start, end) for start, end in pairwise([*starts, len(keys)])]
-    counts = counts.astype(np.uint32)
+    bounds = np.append(_run_starts(bucket), len(keys))
     return pa.record_batch(
         {
-            "n": np.full(len(runs), n),
-            "bucket": bucket[starts],
-            "keys": [keys[run].tobytes() for run in runs],
-            "counts": [counts[run].tobytes() for run in runs],
+            "n": np.full(len(bounds) - 1, n),
+            "bucket": bucket[bounds[:-1]],
+            "keys": _packed(keys, bounds),
+            "counts": _packed(counts, bounds),
         }
     )
 
 
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    is_start = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=is_start[1:])
+    return np.flatnonzero(is_start)
+
+
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The runs of ``values`` between ``bounds`` as binary values, without copying them."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
 def _unpacked(column: pa.Array, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
 
@@ -111,5 +123,5 @@ def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     keys, counts = map(np.concatenate, zip(*parts))
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    starts = _run_starts(keys)
     return keys[starts], np.add.reduceat(counts[order].astype(np.int64), starts)
