@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import Words, chunk_slices, chunks, ngram_hashes, positions_in_run
+from starmart.llm.batches import Words, batches_of, chunk_slices, chunks, ngram_hashes, positions_in_run
 from starmart.scratch import RELEASE_SHUFFLES, materialize
 from starmart.session import shuffle_partitions, temporary_settings
 
@@ -77,7 +77,7 @@ def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
         kept = counts >= min(n, 2)
         yield pa.record_batch({"n": np.full(kept.sum(), n), "key": keys[kept], "count": counts[kept]})
 
-    with temporary_settings(spark, RELEASE_SHUFFLES):
+    with temporary_settings(spark, RELEASE_SHUFFLES | batches_of(COMBINED_BYTES)):
         return materialize(
             docs.select("text")
             .mapInArrow(count_and_pack, "n bigint, bucket bigint, keys binary, counts binary")
