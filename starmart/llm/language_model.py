@@ -17,6 +17,7 @@ from starmart.llm.batches import chunk_slices, chunks, find_sorted, ngram_hashes
 from starmart.llm.bloom import LEVEL_COUNTS, MAX_LEVEL, build_filter, filter_bytes, level_of, probe_levels
 from starmart.llm.documents import unused_name
 from starmart.llm.ngrams import TOKENIZED_BYTES, Tokens
+from starmart.llm.shipping import loader_making_room
 from starmart.llm.unigram_model import add_half_probability
 from starmart.operators.joins import lookup
 from starmart.scratch import materialize
@@ -72,12 +73,12 @@ class BloomLanguageModel:
         A null text is scored as the empty one, which has only its end, and texts may have any length. The score depends
         on the text alone, so ids may be null or repeated. A model that saw no text gives every text the score 0.
         """
-        bits, order, weight = self.bits, self.order, self.context_weight
+        load_bits, order, weight = loader_making_room(self.bits), self.order, self.context_weight
         totals = self.tokens, self.distinct_tokens
 
         def log_probabilities(texts: pa.Array, fetched: pa.StructArray) -> np.ndarray:
             tokens = Tokens.split(texts)
-            counts = [LEVEL_COUNTS[levels] for _, levels in _levels(tokens, order, bits.value, fetched)]
+            counts = [LEVEL_COUNTS[levels] for _, levels in _levels(tokens, order, load_bits(), fetched)]
             probabilities = add_half_probability(counts[0], *totals)
             context_sizes = tokens.context_sizes()
             for size in range(1, order):
@@ -100,13 +101,13 @@ class BloomLanguageModel:
         if self.overflow is None:
             none = F.lit(None).cast("array<struct<key: bigint, level: int>>")
             return docs.withColumn(name, F.struct(none.alias("levels")))
-        bits, order = self.bits, self.order
+        load_bits, order = loader_making_room(self.bits), self.order
 
         def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunks(batches, TOKENIZED_BYTES):
                 tokens = Tokens.split(chunk["text"])
                 rows = chunk["row"].to_numpy()[owners(tokens.offsets)]
-                for grams, levels in _levels(tokens, order, bits.value):
+                for grams, levels in _levels(tokens, order, load_bits()):
                     yield pa.record_batch({"row": rows[levels == 0], "key": grams[levels == 0].view(np.int64)})
 
         row = F.xxhash64("doc_id", "text")

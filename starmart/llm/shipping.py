@@ -1,8 +1,13 @@
-"""Broadcasting this package's own objects to executors on which it is not installed."""
+"""Bringing models to the executors' Python workers."""
 
+import ctypes
+import gc
+import platform
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
@@ -20,4 +25,26 @@ class _WithCode:
 
 
 def broadcast_with_code(spark: SparkSession, value: T) -> "Broadcast[T]":
+    """Broadcast one of this package's own objects, also to executors on which it is not installed."""
     return spark.sparkContext.broadcast(_WithCode(value))
+
+
+def loader_making_room(large: "Broadcast[T]") -> Callable[[], T]:
+    """A function by which a task gets a large broadcast value.
+
+    Workers are reused, and hold on to what earlier tasks left: their broadcasts, and the memory of their arrays. A
+    task's first call gives that back, so that the value does not come on top of it.
+    """
+    has_room = False
+
+    def load() -> T:
+        nonlocal has_room
+        if not has_room:
+            gc.collect()
+            pa.default_memory_pool().release_unused()
+            if platform.libc_ver()[0] == "glibc":
+                ctypes.CDLL(None).malloc_trim(0)
+            has_room = True
+        return large.value
+
+    return load
