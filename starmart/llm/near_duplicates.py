@@ -2,7 +2,8 @@
 
 1. Documents with the same set of shingles are linked by its digest, and only one of them goes on.
 2. Documents that share a key of :mod:`starmart.llm.minhash` form a bucket, and overlapping buckets a group.
-3. Only the texts in groups are read again, and compared in tiles by :mod:`starmart.llm.similar_links`.
+3. Only the texts in groups are read again, and compared in tiles by :mod:`starmart.llm.similar_links`. A large group
+   of documents that merely resemble each other is first split by their rare shingles.
 4. The connected components of the links are the classes of copies.
 """
 
@@ -11,13 +12,13 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import chunks
 from starmart.llm.documents import filter_by_id, unused_name
 from starmart.llm.minhash import MinHashScheme
-from starmart.llm.similar_links import block_number, confirmed_links
+from starmart.llm.similar_links import block_number, confirmed_links, rare_shingles
 from starmart.operators.components import connected_components
 from starmart.operators.joins import lookup
 from starmart.scratch import RELEASE_SHUFFLES, materialize
@@ -27,6 +28,11 @@ from starmart.session import temporary_settings
 BLOCK_BYTES = 2 * 2**20
 BLOCK_DOCS = 1024
 
+# A group is split, up to so many times, if more blocks than this lie outside its main component. Neither changes the
+# result: what is not split is compared in full.
+MAX_SPLITS = 2
+MAX_UNSPLIT_BLOCKS = 8
+
 
 def duplicate_classes(
     docs: DataFrame, scheme: MinHashScheme = MinHashScheme(), block_docs: int = BLOCK_DOCS
@@ -49,8 +55,9 @@ def duplicate_classes(
         )
         copied = originals.where("copies > 1").select("digest", F.col("doc_id").alias("a"))
         copy_links = lookup(comparable.select("digest", F.col("doc_id").alias("b")), copied, ["digest"], "inner")
-        near_links = _near_links(docs, _candidate_groups(originals, scheme, block_docs), scheme)
-        classes = _components(copy_links.select("a", "b").union(near_links))
+        groups = _candidate_groups(_signature_keys(originals, scheme), _loads(originals, block_docs), F.lit(True))
+        texts = materialize(filter_by_id(docs.select("doc_id", "text"), groups, "semi").distinct())
+        classes = _components(copy_links.select("a", "b").union(_near_links(texts, groups, scheme)))
     smallest = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (
         sketches.join(lookup(classes, smallest, ["component"]), "doc_id", "left")
@@ -89,60 +96,75 @@ def _sketches(docs: DataFrame, scheme: MinHashScheme) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sketch, schema)
 
 
-def _candidate_groups(originals: DataFrame, scheme: MinHashScheme, block_docs: int) -> DataFrame:
-    """Rows of ``group``, ``doc_id`` and the share of a block that it fills, its ``load``.
+def _signature_keys(originals: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """Each ``key`` of the multi-index for each ``doc_id``."""
+    chunked = originals.select("doc_id", "signature", F.explode(scheme.chunk_numbers()).alias("chunk"))
+    return chunked.select("doc_id", F.explode(scheme.chunk_keys(F.col("signature"), F.col("chunk"))).alias("key"))
+
+
+def _loads(originals: DataFrame, block_docs: int) -> DataFrame:
+    """The share of a block that each ``doc_id`` fills, its ``load``."""
+    load = F.greatest(F.least(F.col("text_bytes") / BLOCK_BYTES, F.lit(1.0)), F.lit(1 / block_docs))
+    return originals.select("doc_id", load.cast("decimal(8, 7)").alias("load"))
+
+
+def _candidate_groups(keys: DataFrame, loads: DataFrame, opens_bucket: Column) -> DataFrame:
+    """Rows of ``group``, ``doc_id`` and ``load``.
 
-    Any two documents with a common key meet in a group. Near copies share many keys, and would be compared once for
-    each. So a bucket is named by its smallest id, and joins the group of the smallest id which that document meets.
-    That is done only once, so that a long chain of similar documents does not grow into one group.
+    Any two documents with a common key meet in a group, if ``opens_bucket`` holds for some row of that key. Near
+    copies share many keys, and would be compared once for each. So a bucket is named by its smallest id, and joins the
+    group of the smallest id which that document meets. That is done only once, so that a long chain of similar
+    documents does not grow into one group.
     """
-    keys = originals.select("doc_id", "signature", F.explode(scheme.chunk_numbers()).alias("chunk")).select(
-        "doc_id", F.explode(scheme.chunk_keys(F.col("signature"), F.col("chunk"))).alias("key")
-    )
-    buckets = keys.groupBy("key").agg(F.min("doc_id").alias("bucket"), F.count("*").alias("size"))
-    shared = materialize(buckets.where("size > 1").drop("size"))
+    is_needed = (F.min("doc_id") < F.max("doc_id")) & F.bool_or(opens_bucket)
+    buckets = keys.groupBy("key").agg(F.min("doc_id").alias("bucket"), is_needed.alias("is_needed"))
+    shared = materialize(buckets.where("is_needed").drop("is_needed"))
     members = materialize(lookup(keys, shared, ["key"], "inner").select("bucket", "doc_id").distinct())
     groups = members.groupBy("doc_id").agg(F.min("bucket")).toDF("bucket", "group")
-    load = F.greatest(F.least(F.col("text_bytes") / BLOCK_BYTES, F.lit(1.0)), F.lit(1 / block_docs))
-    return materialize(
-        lookup(members, groups, ["bucket"])
-        .select("group", "doc_id")
-        .distinct()
-        .join(originals.select("doc_id", load.cast("decimal(8, 7)").alias("load")), "doc_id")
-    )
+    return materialize(lookup(members, groups, ["bucket"]).select("group", "doc_id").distinct().join(loads, "doc_id"))
 
 
-def _near_links(docs: DataFrame, groups: DataFrame, scheme: MinHashScheme) -> DataFrame:
+def _near_links(texts: DataFrame, groups: DataFrame, scheme: MinHashScheme, splits: int = MAX_SPLITS) -> DataFrame:
     """Links that connect whatever the near-duplicate pairs within ``groups`` connect.
 
     Each block of a group is first compared with the group's first block, which is a fair sample of it. That settles a
     group of one block, and connects a large group of close copies with work linear in its size. What remains is to
-    compare the documents outside a large group's main component with all of that group.
+    compare the documents outside a large group's main component with all of that group. Where those are many, as among
+    the pages of one template, the group is split by its rare shingles instead, and the parts are treated the same way.
     """
-    texts = materialize(filter_by_id(docs.select("doc_id", "text"), groups, "semi").distinct())
     sizes = materialize(groups.groupBy("group").agg(F.ceil(F.sum("load")).cast("bigint").alias("blocks")))
     sized = lookup(groups, sizes, ["group"]).withColumn("block", block_number(F.col("blocks")))
-    is_anchor = F.col("block") == 0
-    tiles = F.when(is_anchor, F.sequence(F.least(F.col("blocks") - 1, F.lit(1)), F.col("blocks") - 1))
-    placements = sized.select(
-        "doc_id",
-        "group",
-        F.lit(0).alias("anchors"),
-        F.explode(tiles.otherwise(F.array("block"))).alias("others"),
-        is_anchor.alias("is_anchor"),
-    )
-    links = materialize(confirmed_links(placements, texts, scheme))
+    links = materialize(confirmed_links(_first_tiles(sized), texts, scheme))
     if sizes.where("blocks > 1").isEmpty():
         return links
-    unsettled = sized.where(~is_anchor).join(_components(links), "doc_id", "left")
-    unsettled = unsettled.select("group", "doc_id", "load", F.coalesce("component", "doc_id").alias("component"))
-    return links.union(materialize(confirmed_links(_remaining_tiles(materialize(unsettled)), texts, scheme)))
+    unsettled = materialize(
+        sized.where("block > 0")
+        .join(_components(links), "doc_id", "left")
+        .select("group", "doc_id", "load", F.coalesce("component", "doc_id").alias("component"))
+    )
+    plans = materialize(_remaining_blocks(unsettled))
+    is_crowded = F.col("anchor_blocks") > MAX_UNSPLIT_BLOCKS
+    if splits and not plans.where(is_crowded).isEmpty():
+        crowded = lookup(sized, plans.where(is_crowded), ["group"], "semi")
+        keys = materialize(rare_shingles(_first_tiles(crowded), texts, scheme))
+        parts = _candidate_groups(keys, unsettled.select("doc_id", "load").distinct(), F.col("is_early"))
+        links, plans = links.union(_near_links(texts, parts, scheme, splits - 1)), plans.where(~is_crowded)
+    return links.union(materialize(confirmed_links(_remaining_tiles(unsettled, plans), texts, scheme)))
+
+
+def _first_tiles(members: DataFrame) -> DataFrame:
+    """Placements in which the documents of a group's first ``block`` are the anchors against each of its ``blocks``."""
+    is_anchor, last = F.col("block") == 0, F.col("blocks") - 1
+    tiles = F.when(is_anchor, F.sequence(F.least(last, F.lit(1)), last)).otherwise(F.array("block"))
+    return members.select(
+        "doc_id", "group", F.lit(0).alias("anchors"), F.explode(tiles).alias("others"), is_anchor.alias("is_anchor")
+    )
 
 
-def _remaining_tiles(members: DataFrame) -> DataFrame:
-    """Placements in which each document outside its group's largest ``component`` is an anchor against all others."""
+def _remaining_blocks(members: DataFrame) -> DataFrame:
+    """For each group of several components: its ``main`` one, the ``main_blocks`` and the others' ``anchor_blocks``."""
     weight = F.sum("load").alias("load")
-    plans = (
+    return (
         members.groupBy("group", "component")
         .agg(weight)
         .groupBy("group")
@@ -155,6 +177,10 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
         )
         .where("anchor_blocks > 0")
     )
+
+
+def _remaining_tiles(members: DataFrame, plans: DataFrame) -> DataFrame:
+    """Placements in which each document outside its group's main ``component`` is an anchor against all others."""
     # Blocks of anchors are numbered first. Each block of anchors meets each later block.
     anchor_blocks, block, partner = F.col("anchor_blocks"), F.col("block"), F.col("partner")
     in_main = F.col("component") == F.col("main")

@@ -1,13 +1,18 @@
 """Comparing the texts of a group in tiles of bounded size, which return a spanning forest instead of all pairs."""
 
+from itertools import compress
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import offsets_of, run_sums
+from starmart.llm.batches import find_sorted, offsets_of, owners, positions_in_run, run_sums
 from starmart.llm.minhash import MinHashScheme
 
+TILE = ("group", "anchors", "others")
+NO_SHINGLES = np.empty(0, np.uint64)
+
 
 def block_number(blocks: Column) -> Column:
     """The block, out of ``blocks``, that a document is dealt to."""
@@ -29,8 +34,40 @@ def confirmed_links(placements: DataFrame, texts: DataFrame, scheme: MinHashSche
         roots = ids[_clusters(sets, tile["is_anchor"].to_numpy().sum(), scheme)]
         return pa.table({"a": roots[roots != ids], "b": ids[roots != ids]})
 
-    tiles = placements.join(texts, "doc_id").groupBy("group", "anchors", "others")
-    return tiles.applyInArrow(link_tile, "a bigint, b bigint")
+    return placements.join(texts, "doc_id").groupBy(*TILE).applyInArrow(link_tile, "a bigint, b bigint")
+
+
+def rare_shingles(placements: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """Keys for the documents that are no anchors, of which any two near duplicates in one group share at least one.
+
+    This is the prefix filter of Xiao et al. (WWW 2008), which loses no pair. All tiles of a group must have the same
+    anchors, and so order shingles alike: by how many anchors hold them. At a similarity of t, the first shingle that
+    two sets share follows at most ``1 - t`` of either, and ``(1 - t) / (1 + t)`` of the smaller. Each shingle within
+    the first bound is a ``key`` of its ``doc_id``, and ``is_early`` if it is within the second.
+    """
+    pct = scheme.similarity_pct
+
+    def keys_of_tile(tile: pa.Table) -> pa.Table:
+        sets, is_anchor = scheme.shingle_sets(tile["text"].combine_chunks()), tile["is_anchor"].to_numpy()
+        sampled, holders = np.unique(np.concatenate([NO_SHINGLES, *compress(sets, is_anchor)]), return_counts=True)
+        others = list(compress(sets, ~is_anchor))
+        sizes = np.array([len(shingles) for shingles in others], np.int64)
+        prefixes = [
+            shingles[np.argsort(find_sorted(sampled, shingles, holders), kind="stable")[: last + 1]]
+            for shingles, last in zip(others, sizes * (100 - pct) // 100)
+        ]
+        offsets = offsets_of([len(prefix) for prefix in prefixes])
+        owner = owners(offsets)
+        return pa.table(
+            {
+                "doc_id": tile["doc_id"].to_numpy()[~is_anchor][owner],
+                "key": np.concatenate([NO_SHINGLES, *prefixes]).view(np.int64),
+                "is_early": positions_in_run(offsets) <= sizes[owner] * (100 - pct) // (100 + pct),
+            }
+        )
+
+    tiles = placements.join(texts, "doc_id").groupBy(*TILE)
+    return tiles.applyInArrow(keys_of_tile, "doc_id bigint, key bigint, is_early boolean")
 
 
 def _clusters(sets: list[np.ndarray], anchors: int, scheme: MinHashScheme) -> np.ndarray:

@@ -1,4 +1,5 @@
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from starmart.llm.minhash import VALUE_TYPE, MinHashScheme
 from starmart.llm.near_duplicates import duplicate_classes
+from starmart.llm.similar_links import confirmed_links, rare_shingles
 from tests.llm.brute_force import copy_classes
-from tests.llm.corpus import prose, replaced
+from tests.llm.corpus import documents, prose, replaced
 from tests.support import as_if_large, frame
 
 SCHEME = MinHashScheme()
@@ -67,3 +69,25 @@ def test_classes_equal_those_of_all_pairs_when_groups_span_many_blocks(spark):
     classes = copy_classes(dict(enumerate(texts)), 5) | {None: None}
     assert len(found) == len(rows)
     assert {(row.doc_id, row.component_id, row.kept) for row in found} == {(i, c, i == c) for i, c in classes.items()}
+
+
+def test_pairs_at_the_limit_share_an_early_key_even_if_all_their_own_shingles_come_first(spark):
+    common = prose(84, "common")
+    # The anchor has the 80 common shingles. The others add 0 and 20, or 10 and 10, and the last ones too many.
+    texts = [common, *(f"{common} {prose(own, number)}" for number, own in enumerate([0, 20, 10, 10, 11, 21])), None]
+    schema = "doc_id bigint, group bigint, anchors int, others bigint, is_anchor boolean"
+    tiles = [(doc_id, 0, 0, tile, doc_id == 0) for tile in range(1, len(texts)) for doc_id in (0, tile)]
+    keys = rare_shingles(frame(spark, schema, tiles), documents(spark, texts), SCHEME).collect()
+    (first_common,) = {row.key for row in keys if row.doc_id == 1} & {row.key for row in keys if row.doc_id == 2}
+    holders = {row.doc_id: row.is_early for row in keys if row.key == first_common}
+    assert holders == {1: True, 2: False, 3: True, 4: True, 5: False}
+
+
+def test_pages_of_one_template_are_not_all_compared_with_each_other(spark):
+    template = prose(120, "template")
+    texts = [f"{template} {prose(20 + page % 40, page)}" for page in range(600)]
+    texts += [replaced(text, [130], "twin") for text in texts[::10]]
+    with patch("starmart.llm.near_duplicates.confirmed_links", wraps=confirmed_links) as compare:
+        found = duplicate_classes(documents(spark, texts), block_docs=16).collect()
+    assert {row.doc_id: row.component_id for row in found} == copy_classes(dict(enumerate(texts)), 5)
+    assert sum(call.args[0].count() for call in compare.call_args_list) < 5 * len(texts)
