@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.keys import salt
 from starmart.operators.frequent import frequent_values
-from starmart.operators.sizing import is_broadcastable
+from starmart.operators.sizing import is_broadcastable, is_exploded
 from starmart.session import shuffle_partitions
 
 # A hot key is spread over the session's shuffle partitions, but over no more than this many.
@@ -43,9 +43,14 @@ def lookup(
 
     If a side is below the session's broadcast threshold, the join is left to Spark. Otherwise one pass finds the
     hot keys; their rows are spread over many tasks, and each of those tasks gets a copy of the matching rows.
-    ``keys_from`` is a frame with the keys of ``rows`` that is cheaper to scan.
+    Exploded ``rows`` have no known size, and are never broadcast. ``keys_from`` is a frame with the keys of ``rows``
+    that is cheaper to scan.
     """
-    if is_broadcastable(keyed) or is_broadcastable(rows):
+    if is_broadcastable(keyed):
+        return null_safe_join(rows, F.broadcast(keyed) if is_exploded(rows) else keyed, keys, how)
+    if is_exploded(rows):
+        keyed = keyed.hint("merge")
+    elif is_broadcastable(rows):
         return null_safe_join(rows, keyed, keys, how)
     return _salted_join(rows, keyed, keys, how, hot_key_condition(rows if keys_from is None else keys_from, keys))
 

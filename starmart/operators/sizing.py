@@ -19,6 +19,12 @@ def is_broadcastable(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def is_exploded(rows: DataFrame) -> bool:
+    """Whether a generator such as ``explode`` multiplies the rows. Spark estimates their size as if it did not."""
+    patterns = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    return rows._jdf.queryExecution().optimizedPlan().containsPattern(patterns.GENERATE())
+
+
 def spread_if_small(rows: DataFrame, bytes_per_core: int = SMALL_BYTES_PER_CORE) -> DataFrame:
     """Deal a small input out to the cores, ahead of work that costs far more than moving it. A large one stays put."""
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism

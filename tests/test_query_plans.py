@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from starmart.model import ORDER, fact_sales
 from starmart.operators.dimensions import merge_dimension
+from starmart.operators.joins import lookup
 from starmart.operators.records import bronze_lines
 from starmart.plans.repairs import first_arrivals
 from starmart.quality.star import reconcile
 from starmart.reports import products, star
+from starmart.scratch import materialize
+from starmart.session import temporary_settings
 from starmart.snapshot import Snapshot
 from tests.support import as_if_large, csv_text, land, plan_of
 
@@ -73,3 +76,11 @@ def test_a_filter_on_landing_time_spares_opening_older_files(landing):
     recent = landing.files().where(F.col("modified_at") >= F.timestamp_micros(F.lit(0)))
     assert "GreaterThanOrEqual(modificationTime" in plan_of(recent)
     assert "content" not in plan_of(recent.select("file_name"))
+
+
+@pytest.mark.parametrize(("threshold", "join"), [("10m", "HashJoin Inner BuildRight"), ("8k", "SortMergeJoin")])
+def test_exploded_rows_are_not_broadcast_on_the_size_that_they_had_before(spark, threshold, join):
+    rows = materialize(spark.range(10).coalesce(1)).selectExpr("explode(sequence(id, 1000000)) AS key")
+    keyed = materialize(spark.range(20_000).toDF("key"))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert join in plan_of(lookup(rows, keyed, ["key"], "inner", keys_from=keyed))
