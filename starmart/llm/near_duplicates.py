@@ -8,6 +8,7 @@
 """
 
 from collections.abc import Iterator
+from math import ceil
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,6 +25,9 @@ from starmart.operators.joins import lookup
 from starmart.scratch import RELEASE_SHUFFLES, materialize
 from starmart.session import temporary_settings
 
+# A task combines about this many keys, which takes some 100 MB.
+KEYS_PER_TASK = 2**20
+
 # A tile holds at most two blocks. A block has about this much text, or about this many documents if they are short.
 BLOCK_BYTES = 2 * 2**20
 BLOCK_DOCS = 1024
@@ -97,8 +101,10 @@ def _sketches(docs: DataFrame, scheme: MinHashScheme) -> DataFrame:
 
 
 def _signature_keys(originals: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    """Each ``key`` of the multi-index for each ``doc_id``."""
-    chunked = originals.select("doc_id", "signature", F.explode(scheme.chunk_numbers()).alias("chunk"))
+    """Each ``key`` of the multi-index for each ``doc_id``. Tasks are sized by their keys, which dwarf their input."""
+    tasks = max(ceil(originals.count() * scheme.values / KEYS_PER_TASK), 1)
+    signatures = originals.select("doc_id", "signature").repartition(tasks, "doc_id", "signature")
+    chunked = signatures.withColumn("chunk", F.explode(scheme.chunk_numbers()))
     return chunked.select("doc_id", F.explode(scheme.chunk_keys(F.col("signature"), F.col("chunk"))).alias("key"))
 
 
