@@ -42,15 +42,17 @@ def discount_profit(lines: DataFrame) -> DataFrame:
 
 
 def order_totals(lines: DataFrame) -> DataFrame:
-    """One row for each order, with its totals and how many products and ship modes it has."""
-    return (
-        lines.where(present("order_id"))
-        .groupBy("order_id")
-        .agg(
-            F.min("order_date").alias("order_date"),
-            *line_totals(),
-            total_amount("shipping_cost").alias("shipping_cost"),
-            F.count_distinct("product_id").alias("product_count"),
-            F.count_distinct("ship_mode").alias("ship_mode_count"),
-        )
+    """One row for each order, with its totals and how many products and ship modes it has.
+
+    Two distinct counts in one aggregation would triple the lines. Apart, both end up partitioned by order, and are
+    joined without another shuffle.
+    """
+    orders = lines.where(present("order_id")).groupBy("order_id")
+    totals = orders.agg(
+        F.min("order_date").alias("order_date"),
+        *line_totals(),
+        total_amount("shipping_cost").alias("shipping_cost"),
+        F.count_distinct("product_id").alias("product_count"),
     )
+    ship_modes = orders.agg(F.count_distinct("ship_mode").alias("ship_mode_count"))
+    return totals.join(ship_modes.hint("shuffle_hash"), "order_id")

@@ -1,6 +1,5 @@
 """Streaming jobs that move lines on: into bronze, a dimension and the warehouse."""
 
-from collections.abc import Iterator
 from datetime import date
 
 import pyarrow as pa
@@ -71,13 +70,13 @@ def dedupe_lines(
     The state is a 32-byte digest for each line, so a micro-batch costs lookups and no scan of the history.
     """
 
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def first_in_batch(digests: pa.Array) -> pa.Array:
         """Streaming ``dropDuplicates`` combines nothing before its shuffle, so a much repeated line would stall it."""
-        for batch in batches:
-            yield batch.filter(~batch["digest"].to_pandas().duplicated().to_numpy())
+        return pa.array(~digests.to_pandas().duplicated())
 
     digested = lines.select(*LINE_TYPES, row_digest(LINE_TYPES).alias("digest"))
-    first_copies = digested.mapInArrow(drop_nearby_copies, digested.schema).dropDuplicates(["digest"]).drop("digest")
+    is_first_nearby = F.arrow_udf(first_in_batch, "boolean").asNondeterministic()
+    first_copies = digested.where(is_first_nearby("digest")).dropDuplicates(["digest"]).drop("digest")
     with stream_state(lines.sparkSession, state_partitions):
         return checkpoint.to_parquet(first_copies, output_path)
 

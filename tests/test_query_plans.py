@@ -11,7 +11,7 @@ from starmart.operators.joins import lookup
 from starmart.operators.records import bronze_lines
 from starmart.plans.repairs import first_arrivals
 from starmart.quality.star import reconcile
-from starmart.reports import products, star
+from starmart.reports import products, sales, star
 from starmart.scratch import materialize
 from starmart.session import temporary_settings
 from starmart.snapshot import Snapshot
@@ -65,6 +65,12 @@ def test_the_order_dimension_is_neither_broadcast_nor_shuffled_twice(sample):
     assert "ReadSchema: struct<order_id:string,sales_amount:double,shipping_cost:double>" in plan_of(report)
 
 
+def test_order_totals_neither_multiply_the_lines_nor_broadcast_the_orders(sample):
+    steps = operators(sales.order_totals(sample.lines()))
+    assert not {"Expand", "BroadcastExchange"} & set(steps)
+    assert steps[steps.index("ShuffledHashJoin") - 1] == "HashAggregate"
+
+
 def test_each_task_sends_only_its_top_products(sample):
     report = products.top_products(sample.lines())
     assert "WindowGroupLimit Exchange" in " ".join(operators(report))
