@@ -12,11 +12,11 @@ from starmart.operators.inspection import sample_text
 from starmart.operators.records import bronze_lines, check_headers, read_records, rejections, require_own_batch_ids
 from starmart.operators.running import number_rows
 from starmart.operators.sizing import spread_if_small
-from starmart.schema import BRONZE_TYPES, INGESTED_TYPES, ddl
+from starmart.schema import BRONZE_TYPES, FILE_TYPES, INGESTED_TYPES, ddl
 from starmart.scratch import materialize
 from starmart.session import run_concurrently, small_file_settings, temporary_settings
 from starmart.sources.lake import Lake
-from starmart.sources.landing import Landing
+from starmart.sources.landing import Landing, LandingFolder
 from starmart.sources.table import numbered_label
 
 log = logging.getLogger(__name__)
@@ -49,27 +49,33 @@ def ingest_bronze(landing: Landing, lake: Lake) -> IngestReport:
     """
     if lake.ingested_files.exists():
         raise ValueError(f"the lake at {lake.root} is loaded file by file; a full ingest would renumber its batches")
+
+    def check(lines: DataFrame) -> None:
+        steps = [lambda: require_own_batch_ids(lines), lambda: _report_rejected(landing, lines, lake)]
+        run_concurrently(lake.spark, steps)
+
     with temporary_settings(lake.spark, small_file_settings(lake.spark)):
-        files = landing.files()
-        record_count, _ = run_concurrently(
-            lake.spark,
-            [
-                lambda: lake.bronze.replace_unless_empty(bronze_lines(spread_if_small(files)), require_own_batch_ids),
-                lambda: _report_rejected(files, lake),
-            ],
-        )
+        record_count = lake.bronze.replace_unless_empty(bronze_lines(spread_if_small(landing.files())), check)
     bronze = lake.bronze.read()
     report = IngestReport(record_count, bronze.schema, sample_text(bronze), lake.rejected_files.read())
     log.info("%s: %s", landing.path, report)
     return report
 
 
-def _report_rejected(files: DataFrame, lake: Lake) -> None:
-    lake.rejected_files.replace(rejections(check_headers(files)))
+def _report_rejected(landing: Landing, lines: DataFrame, lake: Lake) -> None:
+    lake.rejected_files.replace(rejections(check_headers(_possibly_rejected(landing, lines))))
     if count := lake.rejected_files.read().count():
         log.warning(REJECTED_MESSAGE, count, lake.rejected_files.path)
 
 
+def _possibly_rejected(landing: Landing, lines: DataFrame) -> DataFrame:
+    """Of a folder, only the files that gave no line are opened again. An archive is cheaper to scan than to join."""
+    if not isinstance(landing, LandingFolder):
+        return landing.files()
+    files = landing.open(landing.listing().join(lines.select("file_name").distinct(), "file_name", "anti"))
+    return landing.spark.createDataFrame([], ddl(FILE_TYPES)) if files is None else files
+
+
 def ingest_new_files(landing: Landing, lake: Lake, renumber: bool = True) -> None:
     """Append the files that no earlier load took, numbering them in name order after the highest number so far.
 

@@ -40,6 +40,17 @@ def test_the_report_names_each_rejected_file_with_its_reason(landing, lake, capl
     assert "_unfinished.csv is hidden" in caplog.text
 
 
+def test_a_full_ingest_opens_only_the_files_without_a_line_again(landing, lake):
+    land(landing, "good.csv", csv_text({}))
+    land(landing, "header_only.csv", csv_text())
+    land(landing, "headless.csv", "O-1,2012-03-04\n")
+    with patch.object(LandingFolder, "_scan", autospec=True, side_effect=LandingFolder._scan) as scan:
+        report = ingest_bronze(landing, lake)
+    opened = [sorted(Path(path).name for path in call.args[1]) for call in scan.call_args_list]
+    assert opened == [["landing"], ["header_only.csv", "headless.csv"]]
+    assert rows_of(report.rejected_files.select("file_name")) == [("headless.csv",)]
+
+
 @pytest.mark.parametrize("ingest", [ingest_bronze, partial(ingest_new_files, renumber=False)])
 def test_a_generated_batch_number_that_another_file_states_is_refused(landing, lake, ingest):
     land(landing, "a.csv", csv_text({}))
