@@ -87,22 +87,27 @@ def _own_batch_id() -> Column:
     return F.bitwise_not(F.shiftrightunsigned(F.xxhash64("file_name"), 1))
 
 
-def require_own_batch_ids(lines: DataFrame, other_files: DataFrame | None = None) -> None:
-    """Fail if the number that :func:`stamp_batch` gives one file is also that of another, by chance or as stated there.
+def shared_batch_ids(lines: DataFrame, other_files: DataFrame | None = None) -> DataFrame:
+    """Each ``batch_id`` that :func:`stamp_batch` gave a ``stamped_file`` and that several ``files`` have.
 
-    ``other_files`` has the ``file_name`` of files that were loaded before.
+    They may share it by chance, or because one states it. ``other_files`` has the ``file_name`` of files that were
+    loaded before.
     """
     claims = lines.where("batch_id < 0").select("batch_id", "file_name")
     if other_files is not None:
         claims = claims.union(other_files.select(_own_batch_id(), "file_name"))
     is_stamp = F.col("batch_id") == _own_batch_id()
-    shared = (
+    return (
         claims.distinct()
         .groupBy("batch_id")
         .agg(F.max(F.when(is_stamp, F.col("file_name"))).alias("stamped_file"), F.count("*").alias("files"))
         .where("stamped_file IS NOT NULL AND files > 1")
     )
-    if clash := shared.first():
+
+
+def require_own_batch_ids(lines: DataFrame, other_files: DataFrame | None = None) -> None:
+    """Fail if there are any :func:`shared_batch_ids`."""
+    if clash := shared_batch_ids(lines, other_files).first():
         raise ValueError(f"{clash.stamped_file} would share its batch number with another file; rename it")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from starmart.model import DIMENSIONS, FACT_TABLE, KEY_COLUMNS, WAREHOUSE_FACT
 from starmart.operators.inspection import row_counts
+from starmart.operators.records import shared_batch_ids
 from starmart.quality import bronze, landing, star
 from starmart.session import run_concurrently
 from starmart.sources.lake import Lake
@@ -29,6 +30,8 @@ def audit(lake: Lake, landed: Landing | None = None, warehouse: Warehouse | None
         "spelling_variants": lambda: bronze.spelling_variants(lines, KEY_COLUMNS),
         "conflicts": lambda: star.conflicts(DIMENSIONS, lines),
     }
+    if "file_name" in (ingested := lake.bronze.read()).columns:
+        checks["shared_batch_ids"] = lambda: shared_batch_ids(ingested)
     if lake.gold[FACT_TABLE].exists():
         gold = {name: table.read() for name, table in lake.gold.items()}
         checks["drift"] = lambda: star.drift(DIMENSIONS, gold, lines)

@@ -7,7 +7,8 @@ import pytest
 
 from starmart.model import CUSTOMER, PRODUCT, WAREHOUSE_FACT, fact_sales
 from starmart.plans.ingest import ingest_bronze
-from starmart.schema import LINE_COLUMNS, ddl
+from starmart.quality.audit import audit
+from starmart.schema import LINE_COLUMNS, LINE_HEADERS, ddl
 from starmart.sources.table import KeyedTable, Table
 from starmart.streaming import load, monitors
 from starmart.streaming.runner import Checkpoint, await_all, stream_lines
@@ -70,6 +71,18 @@ def test_each_file_flows_once_from_the_landing_folder_to_the_warehouse(spark, la
         ingest_bronze(landing, lake)
 
 
+def test_the_audit_finds_a_streamed_file_that_states_the_batch_number_of_another(landing, lake, tmp_path):
+    checkpoint = Checkpoint(str(tmp_path / "checkpoint"))
+    land(landing, "a.csv", csv_text({}))
+    await_all(load.ingest_stream(landing, lake, checkpoint))
+    stamp = lake.bronze.read().first().batch_id
+    land(landing, "b.csv", csv_text({"batch_id": stamp}, headers=[*LINE_HEADERS, "batch_id"]))
+    land(landing, "c.csv", csv_text({}))
+    await_all(load.ingest_stream(landing, lake, checkpoint))
+    audit(lake)
+    assert rows_of(lake.findings("shared_batch_ids").read()) == [(stamp, "a.csv", 2)]
+
+
 def test_a_stream_does_not_write_under_a_batch_ingest(landing, lake, tmp_path):
     land(landing, "a.csv", csv_text({}))
     ingest_bronze(landing, lake)
