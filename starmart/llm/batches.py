@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 # Work on a chunk takes up to fifty times its size in memory. A longer text is never cut, and makes a longer chunk.
 CHUNK_BYTES = 2 * 2**20
 
+# On its way to Python an Arrow batch is held several times, outside the JVM's heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES)}
+
 # 2^64 divided by the golden ratio, the usual multiplier for hashing.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-def batches_of(size: int = CHUNK_BYTES) -> dict[str, str]:
-    """The setting for Arrow batches of about ``size`` bytes. On its way to Python a batch is held several times."""
-    return {"spark.sql.execution.arrow.maxBytesPerBatch": str(size)}
-
-
 def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
     """Consecutive runs of whole texts of about ``chunk_bytes`` each."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import Words, batches_of, chunk_slices, chunks, ngram_hashes, positions_in_run
+from starmart.llm.batches import SMALL_BATCHES, Words, chunks, ngram_hashes, positions_in_run
 from starmart.scratch import RELEASE_SHUFFLES, materialize
 from starmart.session import shuffle_partitions, temporary_settings
 
@@ -24,6 +24,9 @@ TOKENIZED_BYTES = 2**19
 COMBINED_BYTES = 16 * 2**20
 BUCKET_BYTES = 8 * 2**20
 
+# The counts of this many n-grams leave Python in one batch, which then takes at most 1.5 MB.
+SENT_NGRAMS = 2**17
+
 # A bucket's counts are added up whenever this many have come in.
 MERGED_COUNTS = 2**22
 
@@ -62,10 +65,15 @@ def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
     buckets = max(ceil(text_bytes / BUCKET_BYTES), shuffle_partitions(spark))
 
     def count_and_pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (chunk["text"] for chunk in chunks(batches, COMBINED_BYTES)):
-            parts = [Tokens.split(texts[rows]) for rows in chunk_slices(texts, TOKENIZED_BYTES)]
-            for n in range(1, order + 1):
-                yield _counted(n, np.concatenate([tokens.ngrams(n) for tokens in parts]), buckets)
+        parts, gathered_bytes = [], 0
+        for chunk in chunks(batches, TOKENIZED_BYTES):
+            parts.append(Tokens.split(chunk["text"]))
+            gathered_bytes += chunk.nbytes
+            if gathered_bytes >= COMBINED_BYTES:
+                yield from _combined(parts, order, buckets)
+                parts, gathered_bytes = [], 0
+        if parts:
+            yield from _combined(parts, order, buckets)
 
     def add_up(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, parts = group[0].as_py(), []
@@ -77,7 +85,7 @@ def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
         kept = counts >= min(n, 2)
         yield pa.record_batch({"n": np.full(kept.sum(), n), "key": keys[kept], "count": counts[kept]})
 
-    with temporary_settings(spark, RELEASE_SHUFFLES | batches_of(COMBINED_BYTES)):
+    with temporary_settings(spark, RELEASE_SHUFFLES | SMALL_BATCHES):
         return materialize(
             docs.select("text")
             .mapInArrow(count_and_pack, "n bigint, bucket bigint, keys binary, counts binary")
@@ -86,9 +94,17 @@ def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
         )
 
 
+def _combined(parts: list[Tokens], order: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """The counts of all n-grams in ``parts``. An n-gram at which a batch ends may have a further count in the next."""
+    for n in range(1, order + 1):
+        grams = np.concatenate([tokens.ngrams(n) for tokens in parts])
+        grams.sort()
+        for start in range(0, len(grams), SENT_NGRAMS):
+            yield _counted(n, grams[start : start + SENT_NGRAMS], buckets)
+
+
 def _counted(n: int, grams: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """The distinct ``grams`` and their counts, in one row for each bucket that has some. They are sorted in place."""
-    grams.sort()
+    """The distinct ones among sorted ``grams`` and their counts, in one row for each bucket that has some."""
     starts = _run_starts(grams).astype(np.uint32)
     keys, counts = grams[starts], np.diff(starts, append=np.uint32(len(grams)))
     bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import Words, batches_of, find_sorted, offsets_of, run_sums, struct_of, text_udf
+from starmart.llm.batches import SMALL_BATCHES, Words, find_sorted, offsets_of, run_sums, struct_of, text_udf
 from starmart.llm.bloom import level_of
 from starmart.llm.documents import unused_name
 from starmart.llm.ngrams import END
@@ -60,7 +60,7 @@ def unigram_scores(docs: DataFrame, counts: DataFrame, max_broadcast_tokens: int
     row, partial, found = (unused_name(docs, stem) for stem in ("row", "partial", "found"))
     scorer = text_udf(score_frequent, "tokens bigint, score double, rest array<bigint>")
     added = {row: F.monotonically_increasing_id(), partial: scorer("text")}
-    with temporary_settings(docs.sparkSession, batches_of()):
+    with temporary_settings(docs.sparkSession, SMALL_BATCHES):
         scored = materialize(docs.withColumns(added).drop("text"))
     rest = scored.select(row, F.explode(F.col(partial).rest).alias("key"))
     # Decimals add up to the same in any order.

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -60,6 +61,13 @@ def test_counts_are_exact(counts):
     assert sorted((row.n, row["count"]) for row in counts.collect()) == sorted((len(g), n) for g, n in STORED.items())
 
 
+def test_counts_do_not_depend_on_how_they_are_batched(spark, counts):
+    sizes = {"TOKENIZED_BYTES": 500, "COMBINED_BYTES": 2000, "SENT_NGRAMS": 50, "MERGED_COUNTS": 100}
+    with patch.multiple("starmart.llm.ngrams", **sizes):
+        in_small_batches = count_ngrams(documents(spark, TRAINING).coalesce(1), order=3)
+    assert sorted(in_small_batches.collect()) == sorted(counts.collect())
+
+
 def test_a_full_filter_never_underestimates_and_rarely_overestimates(spark):
     chance = np.random.default_rng(0)
     keys, absent = chance.integers(2**64, size=(2, 130_000), dtype=np.uint64)
