@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import chunks
-from starmart.llm.documents import filter_by_id, unused_name
+from starmart.llm.documents import filter_by_id
 from starmart.llm.minhash import MinHashScheme
 from starmart.llm.similar_links import block_number, confirmed_links, rare_shingles
 from starmart.operators.components import connected_components
@@ -48,7 +48,7 @@ def duplicate_classes(
 
     A null text, or one without words, has no shingles and is linked with nothing; texts may have any length. Rows with
     the same id are one document, which has the links of all its texts. A row without an id is linked with nothing, has
-    no component and is kept.
+    no component and is kept. Other columns are ignored whatever their names, and no documents give no rows.
     """
     with temporary_settings(docs.sparkSession, RELEASE_SHUFFLES):
         sketches = materialize(_sketches(docs, scheme))
@@ -71,15 +71,16 @@ def duplicate_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, scheme: MinHashScheme = MinHashScheme()) -> DataFrame:
-    """The rows of ``docs`` that :func:`duplicate_classes` keeps. Of the rows that share an id, the lowest stays."""
+    """The rows of ``docs`` that :func:`duplicate_classes` keeps. Of rows that share an id, the lowest text stays."""
     ids = duplicate_classes(docs, scheme).where(F.isnotnull("doc_id")).groupBy("doc_id", "kept").count()
     affected = materialize(ids.where("NOT kept OR count > 1"))
     single = filter_by_id(docs, affected, "anti")
     if affected.where("kept").isEmpty():
         return single
-    row = unused_name(docs, "row")
+    # Ties are broken by the row as JSON, since some types, such as maps, have no order.
+    lowest = F.min_by(F.struct("*"), F.struct("text", F.to_json(F.struct("*")))).alias("row")
     repeated = filter_by_id(docs, affected.where("kept"), "semi")
-    return single.union(repeated.groupBy("doc_id").agg(F.min(F.struct("*")).alias(row)).select(f"{row}.*"))
+    return single.union(repeated.groupBy("doc_id").agg(lowest).select("row.*"))
 
 
 def _sketches(docs: DataFrame, scheme: MinHashScheme) -> DataFrame:

@@ -60,7 +60,7 @@ def read_rows(folder: Path, table: str) -> list[dict]:
 
 
 def write_odd_corpus(source: Path, target: Path) -> None:
-    """A copy of a corpus with odd documents and pages added, and with extra columns of clashing names."""
+    """A copy of a corpus with odd documents and pages added, and with a map and extra columns of clashing names."""
     tables = {name: pq.read_table(source / f"{name}.parquet") for name in TABLES}
     item, long_text = tables["benchmark"]["text"][0].as_py(), prose(30_000, "long")
     texts = [
@@ -84,7 +84,8 @@ def write_odd_corpus(source: Path, target: Path) -> None:
         table = pa.concat_tables([table, pa.Table.from_pylist(added[name], table.schema)])
         for column in CLASHING:
             table = table.append_column(column, pa.array(["mine"] * len(table)))
-        pq.write_table(table, target / f"{name}.parquet")
+        tags = pa.array([{"crawl": "first"}] * len(table), pa.map_(pa.string(), pa.string()))
+        pq.write_table(table.append_column("meta.tags", tags), target / f"{name}.parquet")
 
 
 def write_empty_corpus(source: Path, target: Path) -> None:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm.minhash import VALUE_TYPE, MinHashScheme
-from starmart.llm.near_duplicates import duplicate_classes
+from starmart.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from starmart.llm.similar_links import confirmed_links, rare_shingles
 from tests.llm.brute_force import copy_classes
 from tests.llm.corpus import documents, prose, replaced
@@ -71,6 +71,13 @@ def test_classes_equal_those_of_all_pairs_when_groups_span_many_blocks(spark):
     assert {(row.doc_id, row.component_id, row.kept) for row in found} == {(i, c, i == c) for i, c in classes.items()}
 
 
+def test_of_rows_with_one_id_the_lowest_text_stays_whatever_the_other_columns(spark):
+    rows = [("c", 1, "first"), ("b", 1, "first"), ("a", 1, "second"), ("a", 2, "second")]
+    docs = frame(spark, "tags string, doc_id bigint, text string", rows)
+    kept = drop_near_duplicates(docs.withColumn("tags", F.create_map(F.lit("crawl"), "tags")))
+    assert kept.collect() == [({"crawl": "b"}, 1, "first")]
+
+
 def test_pairs_at_the_limit_share_an_early_key_even_if_all_their_own_shingles_come_first(spark):
     common = prose(84, "common")
     # The anchor has the 80 common shingles. The others add 0 and 20, or 10 and 10, and the last ones too many.
