@@ -1,7 +1,8 @@
 """From raw documents to a training mix: language filter, line and document deduplication, decontamination, mixing.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder. All but the last
-return the columns that they were given. Null, empty and repeated input is treated as each stage's operator describes.
+return the columns that they were given, whatever their names and types. Every stage reads texts of any length whole,
+and gives no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,27 +24,46 @@ MIN_LANGUAGE_SHARE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters or without a main language. The languages are learned from ``lang``."""
-    return LanguageIdentifier.train(docs).keep_identified(docs, MIN_LANGUAGE_SHARE)
+    """Drop the documents without letters or without a main language. The languages are learned from ``lang``.
+
+    Each row is judged by its text alone, so null and empty texts go, while a null ``lang`` or a null or repeated id
+    does no harm. If there is no label to learn from, every document with a letter stays.
+    """
+    identifier = LanguageIdentifier.train(docs)
+    if not identifier.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return identifier.keep_identified(docs, MIN_LANGUAGE_SHARE)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave a line that three or more documents share in one of them, and drop the documents with no word left."""
+    """Leave a line that three or more documents share in one of them, and drop the documents with no word left.
+
+    The line stays under the largest id. Rows with the same id, or with none, count as one document. Null texts go.
+    """
     return drop_repeated_lines(docs).where(has_words("text")).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles are 80% alike."""
+    """Keep the first document of each group whose five-word shingles are 80% alike.
+
+    Of rows that share an id, one stays. Rows without an id, and null or empty texts, are like no other and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item, or one of its long lines, since others may be gone by now."""
+    """Drop the documents that quote a benchmark item, or one of its long lines, since others may be gone by now.
+
+    Each row is judged by its text alone, so ids may be null or repeated. Null and empty texts stay.
+    """
     return drop_contaminated(docs, with_long_lines(Snapshot(spark, sf_dir).read("benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share of the words. ``copy`` numbers the repeats."""
+    """Leave out or repeat documents until each source has its share of the words. ``copy`` numbers the repeats.
+
+    Null is a source like any other, null and empty texts go, and repeated rows are taken or left together.
+    """
     return mix_documents(docs, SOURCE_WEIGHTS, MIX_BUDGET, MAX_REPEATS)
 
 

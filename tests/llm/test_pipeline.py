@@ -9,6 +9,7 @@ import corpus_pipeline
 from starmart.scratch import materialize
 from tests.llm import brute_force
 from tests.llm.corpus import CLASHING, NOTICE, read_rows, words_of, write_empty_corpus, write_odd_corpus
+from tests.support import frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +57,11 @@ def test_texts_without_a_known_language_go(stages):
     assert ids([row for row in before if row["lang"]]) <= ids(after)
 
 
+def test_a_corpus_without_language_labels_keeps_its_texts_with_letters(spark, corpus):
+    docs = frame(spark, "text string, lang string", [(text, None) for text in ("abc", "Ж", "12 !", "", None)])
+    assert rows_of(corpus_pipeline.keep_known_languages(spark, docs, str(corpus))) == [("abc", None), ("Ж", None)]
+
+
 def test_a_shared_line_stays_in_one_document(stages):
     before, after = stages["line_dedup"]
     shortened = brute_force.without_repeated_lines([(row["doc_id"], row["text"]) for row in before])
