@@ -51,7 +51,8 @@ def with_benchmark_matches(
 
     Each row is judged by its text alone, whatever its length, so ids may be null or repeated. Null texts and texts
     without words match nothing, whether documents or items; a repeated item counts once. A benchmark of more than
-    ``block_bytes`` is matched block by block, with one pass over the documents for each.
+    ``block_bytes`` is matched block by block, with one pass over the documents for each. An empty benchmark matches
+    nothing, and no documents give no rows. An existing ``column`` is replaced, and all others pass through.
     """
     if not 0 <= max_edit_share < 0.5:
         raise ValueError("max_edit_share must be at least 0 and below 0.5")

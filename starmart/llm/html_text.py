@@ -17,7 +17,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     ``display: none`` or ``visibility: hidden`` conceals. Menus and footers are visible and stay.
 
     Each row is rendered alone and whole, so rows may repeat and nothing is shuffled. Null gives null, and a page with
-    nothing visible gives the empty text. Broken or truncated markup is read as far as it goes.
+    nothing visible gives the empty text. Broken or truncated markup is read as far as it goes. No pages give no rows.
+    An existing ``text`` is replaced, and all other columns pass through.
     """
 
     def render_all(sources: pa.Array) -> pa.Array:

@@ -62,7 +62,8 @@ def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int =
 
     Exactly ``share`` of the rows, rounded to the nearest, are kept. The noise comes from a hash of id and text, so
     reruns agree, and a smaller sample is part of a larger one. Ids may be null or repeated: rows that are alike tie,
-    and are drawn one after another. Null texts and texts without words have no ``key``, and are drawn last.
+    and are drawn one after another. Null texts and texts without words have no ``key``, and are drawn last. Texts
+    may have any length, other columns are ignored whatever their names, and no documents give no rows.
     """
     key = F.when(has_words("text"), F.col("log_weight") + gumbel_noise(seed))
     keyed = materialize(model.weigh(docs).select("doc_id", "log_weight", key.alias("key")))

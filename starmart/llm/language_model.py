@@ -72,6 +72,7 @@ class BloomLanguageModel:
 
         A null text is scored as the empty one, which has only its end, and texts may have any length. The score depends
         on the text alone, so ids may be null or repeated. A model that saw no text gives every text the score 0.
+        No documents give no rows. An existing ``score`` is replaced, and all other columns pass through.
         """
         load_bits, order, weight = loader_making_room(self.bits), self.order, self.context_weight
         totals = self.tokens, self.distinct_tokens

@@ -28,7 +28,8 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, newest
     ``keep[i div 64]`` exists and its bit ``i mod 64`` is 0.
 
     A null or empty text is one empty line, and texts may have any length. Rows with the same id count as one
-    document, and ``text_hash`` tells their bitmaps apart. A null id is one more id, which comes last.
+    document, and ``text_hash`` tells their bitmaps apart. A null id is one more id, which comes last. Other columns
+    are ignored whatever their names, and no documents give no bitmaps.
     """
     stripped_lines = F.transform(text.lines("text"), text.strip)
     occurrences = materialize(

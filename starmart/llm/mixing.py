@@ -33,7 +33,8 @@ def mix_report(
     by weight. Documents are taken whole, so a source's ``taken`` words miss its target by at most half a document.
 
     A null source is a source like any other. A null or empty text has the size 0 and is never taken, and texts may
-    have any length. Rows with the same id and text, null ids included, are taken or left together.
+    have any length. Rows with the same id and text, null ids included, are taken or left together. If taking and
+    leaving a document miss the target equally, it is taken. Other columns are ignored, and no documents give no rows.
     """
     sized = _sized(docs, seed)
     plan = _plan(sized, weights, budgets, max_repeats)
@@ -46,7 +47,10 @@ def mix_report(
 
 
 def mix_documents(docs: DataFrame, weights: Weights, budget: float, max_repeats: float, seed: int = 0) -> DataFrame:
-    """The rows of ``docs``, each as often as :func:`mix_report` takes it, with the number of its ``copy`` from 1."""
+    """The rows of ``docs``, each as often as :func:`mix_report` takes it, with the number of its ``copy`` from 1.
+
+    An existing ``copy`` is replaced, and all other columns pass through.
+    """
     plan = _plan(_sized(docs, seed), weights, [budget], max_repeats)
     share = unused_name(docs, "share")
     shares = plan.select("source", F.struct("repeats", "threshold").alias(share))

@@ -71,7 +71,8 @@ def judge_documents(docs: DataFrame, host: ColumnOrName = "source", rules: Quali
 
     A document is kept if it breaks no rule and its host is not blocked. A null text has no words, and so is too short;
     texts may have any length. Documents without a host are judged by the rules alone. Ids may be null or repeated,
-    and every row counts for its host. A measure or rate that is exactly at its limit passes.
+    and every row counts for its host. A measure or rate that is exactly at its limit passes. Other columns are ignored
+    whatever their names, and no documents give no rows.
     """
     failures = F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.failures().items())))
     measured = materialize(text_measures(docs, host)).withColumn("failed_rules", failures)

@@ -69,7 +69,8 @@ def judge_urls(
     it or camel case sets it off.
 
     Each row is judged alone, whatever its length, and nothing is shuffled. A null URL, or one without ``://``, has an
-    empty host and path; a null URL has no terms and is allowed.
+    empty host and path; a null URL has no terms and is allowed. Repeated rows stay, and no pages give no rows.
+    Columns with the names of the added ones are replaced, and all others pass through.
     """
     url = text.or_empty("url")
     found, fitting = unused_name(pages, "found"), unused_name(pages, "fitting")
