@@ -11,11 +11,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import offsets_of, owners, positions_in_run, struct_of, text_udf
+from starmart.llm.batches import offsets_of, owners, struct_of, text_udf
 from starmart.llm.documents import unused_name
 from starmart.llm.feature_counts import count_features
 from starmart.llm.scripts import MARK, Letters, script_table
 from starmart.llm.shipping import broadcast_with_code
+from starmart.llm.viterbi import best_paths
 
 UNDETERMINED = "und"
 
@@ -81,6 +82,9 @@ class LanguageIdentifier:
         language; words in a script that no language uses are ``und``. ``lang_pred`` is the learned language with the
         most letters, on a tie the commoner one in training, and ``score`` is its share of all letters. A null text or
         one without letters gets ``und`` and 0, and so does every text if no language was learned.
+
+        Texts may have any length, repeated rows stay, and no documents give no rows. Columns with the names of the
+        added ones are replaced, and all others pass through.
         """
         name = unused_name(docs, "prediction")
         fields = {field: F.col(name)[field] for field in ("lang_pred", "score", "spans")}
@@ -148,34 +152,3 @@ def _features(letters: Letters) -> list[np.ndarray]:
     triples = (((singles ^ (singles >> 15)) + points[:-2]) * multiplier + points[2:]) * multiplier
     is_letter = points[1:-1] != 0
     return [(hashes[is_letter] >> (32 - FEATURE_BITS)).view(np.int32) for hashes in (singles, triples)]
-
-
-def best_paths(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarray:
-    """Viterbi: a state for each row of ``scores``, so that each run's total, less ``penalty`` per switch, is highest.
-
-    All runs advance together. They are laid out step by step, longest first, so those still going are always a prefix.
-    """
-    lengths = np.diff(offsets)
-    steps = positions_in_run(offsets)
-    going = np.bincount(steps)
-    step_starts = offsets_of(going)
-    places = step_starts[steps] + np.repeat(np.argsort(np.argsort(-lengths)), lengths)
-    layout = list(zip(step_starts.tolist(), going.tolist()))
-
-    # How far the best path into each state lies behind the best path of all.
-    behind = np.empty(scores.shape, scores.dtype)
-    behind[places] = scores
-    previous = np.zeros((len(lengths), scores.shape[1]), scores.dtype)
-    for start, size in layout:
-        current = behind[start : start + size]
-        current += np.maximum(previous[:size], -penalty)
-        current -= current.max(axis=1, keepdims=True)
-        previous = current
-
-    # For each row and each state at the next row, the state to have come from.
-    leaders = behind.argmax(axis=1).astype(np.uint8)
-    sources = np.where(behind >= -penalty, np.arange(scores.shape[1], dtype=np.uint8), leaders[:, None])
-    rows = np.arange(len(scores))
-    for (start, _), (following, size) in zip(layout[-2::-1], layout[::-1]):
-        leaders[start : start + size] = sources[rows[start : start + size], leaders[following : following + size]]
-    return leaders[places].astype(np.int64)

@@ -5,7 +5,8 @@ import pyarrow as pa
 import pytest
 
 from starmart.llm.batches import offsets_of
-from starmart.llm.language_id import LanguageIdentifier, best_paths
+from starmart.llm.language_id import LanguageIdentifier
+from starmart.llm.viterbi import best_paths
 from tests.llm.corpus import prose
 from tests.support import frame, plan_of, rows_of
 
@@ -21,18 +22,27 @@ def identifier(spark):
     return LanguageIdentifier.train(frame(spark, SCHEMA, rows))
 
 
-def test_viterbi_finds_the_best_of_all_paths():
+@pytest.mark.parametrize("stride", [1, 2, 256])
+def test_viterbi_finds_the_best_of_all_paths(stride):
     def total(scores, path):
         return scores[range(len(path)), list(path)].sum() - 2.0 * sum(a != b for a, b in pairwise(path))
 
     offsets = offsets_of([3, 0, 6, 1, 6, 5, 2, 0])
     scores = np.random.default_rng(0).normal(0, 2, (offsets[-1], 3))
-    paths = best_paths(scores, offsets, 2.0)
+    paths = best_paths(scores, offsets, 2.0, stride)
     for start, end in pairwise(offsets):
         best = max(total(scores[start:end], path) for path in product(range(3), repeat=end - start))
         assert total(scores[start:end], paths[start:end]) == pytest.approx(best)
 
 
+@pytest.mark.parametrize("penalty", [0.0, 3.0, 30.0, 1e6])
+def test_entering_long_runs_at_many_places_changes_no_state(penalty):
+    chance, offsets = np.random.default_rng(0), offsets_of([3000, 0, 1, 257, 700])
+    scores = chance.normal(0, 2, (offsets[-1], 4)).astype(np.float32)
+    scores[chance.random(len(scores)) < 0.1, 0] = -np.inf
+    assert (best_paths(scores, offsets, penalty, 8) == best_paths(scores, offsets, penalty, len(scores))).all()
+
+
 def test_only_labelled_texts_with_letters_are_learned(identifier):
     assert identifier.languages == ["aa", "bb", "cy"]
 
