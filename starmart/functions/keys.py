@@ -44,12 +44,12 @@ def hashed_key(text: ColumnOrName, attempt: int = 0) -> Column:
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
 
 
-def salt(names: Sequence[str], buckets: Column) -> Column:
+def salt(values: Sequence[ColumnOrName], buckets: Column) -> Column:
     """A number below ``buckets`` for splitting a hot group, from a row's values and its partition.
 
     Unlike a random number it is the same when a task is run again, and the partition spreads identical rows too.
     """
-    return F.pmod(F.hash(F.spark_partition_id(), *names), buckets)
+    return F.pmod(F.hash(F.spark_partition_id(), *values), buckets)
 
 
 def row_digest(types: Mapping[str, str]) -> Column:

@@ -68,7 +68,9 @@ def _salted_join(rows: DataFrame, keyed: DataFrame, keys: Sequence[str], how: st
     if is_hot is None:
         return null_safe_join(rows, keyed, keys, how)
     salts = _salts(rows)
-    salted = rows.withColumn("_salt", F.when(is_hot, salt(rows.columns, F.lit(salts))).otherwise(0))
+    # Spark hashes no maps, but it does hash their text.
+    values = [F.col(name).cast("string") if "map<" in kind else name for name, kind in rows.dtypes]
+    salted = rows.withColumn("_salt", F.when(is_hot, salt(values, F.lit(salts))).otherwise(0))
     copied = keyed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return null_safe_join(salted, copied, [*keys, "_salt"], how).drop("_salt")
 

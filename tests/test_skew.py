@@ -42,6 +42,12 @@ def test_a_lookup_does_not_gather_identical_rows(spark):
     assert joined.count() == 800 and largest_task_share(joined) < 0.45
 
 
+def test_a_lookup_spreads_rows_that_differ_only_in_a_map(spark):
+    rows = spark.range(800, numPartitions=1).selectExpr("0L AS id", "struct(map('number', id)) AS tags")
+    joined = lookup(rows, spark.range(5), ["id"], "inner")
+    assert joined.count() == 800 and largest_task_share(joined) < 0.45
+
+
 def test_few_members_are_checked_against_a_large_table_by_broadcast(spark):
     members = frame(spark, "id bigint", [(None,), (1,), (-1,)])
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
