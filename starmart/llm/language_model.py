@@ -1,7 +1,8 @@
 """An n-gram language model whose counts live in a log-frequency Bloom filter, for scoring texts without a shuffle.
 
-Probabilities are smoothed by Jelinek-Mercer interpolation, down to add-one-half frequencies of single tokens. An n-gram
-that was seen once is not stored, since the one text that has it would otherwise recognise itself.
+Probabilities are smoothed by Jelinek-Mercer interpolation, down to add-one-half frequencies of single tokens. Every
+n-gram counts, however rare, so a text that the model has learned from scores higher than a new one. The n-grams that do
+not fit into the filter are fetched by a join, which does shuffle the texts.
 """
 
 from collections.abc import Iterator
@@ -46,8 +47,8 @@ class BloomLanguageModel:
         from the highest down while it stays within ``max_filter_bytes``. The rarer n-grams are then fetched by a join,
         so the bound changes what scoring costs, and not the scores.
         """
-        keys = counts.withColumns({"first_level": F.least("n", F.lit(2)), "level": level_of(F.col("count"))})
-        entries = F.sum(F.col("level") - F.col("first_level") + 1).alias("entries")
+        keys = counts.withColumns({"first_level": F.lit(1), "level": level_of(F.col("count"))})
+        entries = F.sum("level").alias("entries")
         sizes = keys.groupBy("n", "level").agg(entries, F.count("*").alias("keys"), F.sum("count").alias("total"))
         sizes = sizes.collect()
 
@@ -133,12 +134,12 @@ def _levels(
     fetched = fetched.sort(by="key") if fetched else None
     limits = np.full(len(tokens.hashes), MAX_LEVEL)
     for n, grams in enumerate(ngram_hashes(tokens.hashes, order), 1):
-        asked = np.flatnonzero(limits >= min(n, 2))
+        asked = np.flatnonzero(limits)
         distinct = pa.array(grams[asked]).dictionary_encode()
         keys, codes = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
         key_limits = np.zeros(len(keys), np.int64)
         key_limits[codes] = limits[asked]
-        key_levels = probe_levels(bits, keys, min(n, 2), key_limits)
+        key_levels = probe_levels(bits, keys, 1, key_limits)
         if fetched:
             exact = find_sorted(fetched.field("key").to_numpy(), keys.view(np.int64), fetched.field("level").to_numpy())
             key_levels = np.where(exact > 0, exact, key_levels)

@@ -54,7 +54,7 @@ class Tokens:
 
 
 def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
-    """``n``, ``key`` and ``count`` of all tokens, and of the n-grams up to ``order`` that occur more than once.
+    """``n``, ``key`` and ``count`` of all n-grams of one to ``order`` tokens.
 
     Tokens are a text's words with A to Z in lower case, and then its end; a null text has only that. Counts travel as
     packed arrays, one for each range of hashes, and are combined before the shuffle and again as they arrive. So
@@ -82,8 +82,7 @@ def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
             if sum(len(keys) for keys, _ in parts[1:]) > MERGED_COUNTS:
                 parts = [_summed(parts)]
         keys, counts = _summed(parts)
-        kept = counts >= min(n, 2)
-        yield pa.record_batch({"n": np.full(kept.sum(), n), "key": keys[kept], "count": counts[kept]})
+        yield pa.record_batch({"n": np.full(len(keys), n), "key": keys, "count": counts})
 
     with temporary_settings(spark, RELEASE_SHUFFLES | SMALL_BATCHES):
         return materialize(

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from starmart.llm import bloom
-from starmart.llm.language_model import BloomLanguageModel
+from starmart.llm.language_model import MAX_FILTER_BYTES, BloomLanguageModel
 from starmart.llm.ngrams import count_ngrams
 from starmart.llm.unigram_model import unigram_scores
 from tests.llm.corpus import column_by_id, documents, lower_words
@@ -34,13 +34,12 @@ def ngrams_of(text: str | None) -> list[list[tuple]]:
 
 
 COUNTS = Counter(gram for text in TRAINING for grams in ngrams_of(text) for gram in grams)
-STORED = {gram: count for gram, count in COUNTS.items() if count > 1 or len(gram) == 1}
 DENOMINATOR = sum(count + 0.5 for gram, count in COUNTS.items() if len(gram) == 1) + 0.5
 
 
 def interpolated_score(text: str | None) -> float:
     def quantised(gram):
-        return bloom.LEVEL_COUNTS[STORED.get(gram, 0).bit_length()]
+        return bloom.LEVEL_COUNTS[COUNTS[gram].bit_length()]
 
     total = 0.0
     for token, *longer in ngrams_of(text):
@@ -58,7 +57,7 @@ def counts(spark):
 
 
 def test_counts_are_exact(counts):
-    assert sorted((row.n, row["count"]) for row in counts.collect()) == sorted((len(g), n) for g, n in STORED.items())
+    assert sorted((row.n, row["count"]) for row in counts.collect()) == sorted((len(g), n) for g, n in COUNTS.items())
 
 
 def test_counts_do_not_depend_on_how_they_are_batched(spark, counts):
@@ -90,6 +89,15 @@ def test_scores_equal_those_from_a_plain_table_and_favour_fluent_text(spark, cou
     assert scores[0] > scores[1] / 2
 
 
+@pytest.mark.parametrize("max_filter_bytes", [MAX_FILTER_BYTES, 0])
+def test_ngrams_that_were_seen_once_count(spark, max_filter_bytes):
+    docs = documents(spark, ["a b"])
+    model = BloomLanguageModel.from_counts(count_ngrams(docs, order=3), max_filter_bytes=max_filter_bytes)
+    after_one = 0.8 * 1.5 / 5 + 0.2
+    after_two = 0.8 * after_one + 0.2
+    assert column_by_id(model.score(docs), "score") == pytest.approx([math.log10(after_one * after_two**2)])
+
+
 def test_ngrams_that_do_not_fit_the_filter_are_joined_whatever_the_ids(spark, counts):
     docs = frame(spark, "doc_id bigint, text string", [(doc_id, text) for doc_id in (1, 1, None) for text in SCORED])
     with as_if_large(spark):
