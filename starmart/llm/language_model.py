@@ -28,13 +28,14 @@ MAX_FILTER_BYTES = 128 * 2**20
 
 @dataclass(frozen=True)
 class BloomLanguageModel:
-    """``bits`` is the filter, and ``overflow`` has the ``key`` and ``level`` of any n-grams that did not fit."""
+    """The filter ``bits`` has the n-grams from level ``floor`` up, and ``overflow`` (key, level) has any others."""
 
     order: int
     tokens: int
     distinct_tokens: int
     context_weight: float
     bits: Broadcast
+    floor: int
     overflow: DataFrame | None
 
     @classmethod
@@ -44,8 +45,9 @@ class BloomLanguageModel:
         """Build the model from :func:`starmart.llm.ngrams.count_ngrams`.
 
         Each longer context that is known gets ``context_weight`` against the shorter ones. The filter takes the levels
-        from the highest down while it stays within ``max_filter_bytes``. The rarer n-grams are then fetched by a join,
-        so the bound changes what scoring costs, and not the scores.
+        from the highest down while it stays within ``max_filter_bytes``. The rarer n-grams are then fetched by a join.
+        No level is read too low under any bound. The filter reads about 1 in 200 too high while the join is exact, and
+        only by that do the scores depend on the bound.
         """
         keys = counts.withColumns({"first_level": F.lit(1), "level": level_of(F.col("count"))})
         entries = F.sum("level").alias("entries")
@@ -65,6 +67,7 @@ class BloomLanguageModel:
             distinct_tokens=sum(size.keys for size in sizes if size.n == 1),
             context_weight=context_weight,
             bits=counts.sparkSession.sparkContext.broadcast(bits),
+            floor=floor,
             overflow=keys.where(F.col("level") < floor).select("key", "level") if floor > 1 else None,
         )
 
@@ -76,11 +79,11 @@ class BloomLanguageModel:
         No documents give no rows. An existing ``score`` is replaced, and all other columns pass through.
         """
         load_bits, order, weight = loader_making_room(self.bits), self.order, self.context_weight
-        totals = self.tokens, self.distinct_tokens
+        floor, totals = self.floor, (self.tokens, self.distinct_tokens)
 
         def log_probabilities(texts: pa.Array, fetched: pa.StructArray) -> np.ndarray:
             tokens = Tokens.split(texts)
-            counts = [LEVEL_COUNTS[levels] for _, levels in _levels(tokens, order, load_bits(), fetched)]
+            counts = [LEVEL_COUNTS[levels] for _, levels in _levels(tokens, order, load_bits(), floor, fetched)]
             probabilities = add_half_probability(counts[0], *totals)
             context_sizes = tokens.context_sizes()
             for size in range(1, order):
@@ -103,13 +106,13 @@ class BloomLanguageModel:
         if self.overflow is None:
             none = F.lit(None).cast("array<struct<key: bigint, level: int>>")
             return docs.withColumn(name, F.struct(none.alias("levels")))
-        load_bits, order = loader_making_room(self.bits), self.order
+        load_bits, order, floor = loader_making_room(self.bits), self.order, self.floor
 
         def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunks(batches, TOKENIZED_BYTES):
                 tokens = Tokens.split(chunk["text"])
                 rows = chunk["row"].to_numpy()[owners(tokens.offsets)]
-                for grams, levels in _levels(tokens, order, load_bits()):
+                for grams, levels in _levels(tokens, order, load_bits(), floor):
                     yield pa.record_batch({"row": rows[levels == 0], "key": grams[levels == 0].view(np.int64)})
 
         row = F.xxhash64("doc_id", "text")
@@ -124,9 +127,11 @@ class BloomLanguageModel:
 
 
 def _levels(
-    tokens: Tokens, order: int, bits: np.ndarray, fetched: pa.StructArray | None = None
+    tokens: Tokens, order: int, bits: np.ndarray, floor: int, fetched: pa.StructArray | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each n, the n-grams that end at each element and their levels, from ``fetched`` or else from the filter.
+    """For each n, the n-grams that end at each element and their levels, from the filter or else from ``fetched``.
+
+    The filter holds no n-gram below ``floor``, so a lower answer is a false positive and counts as none.
 
     An n-gram is no more frequent than the two shorter ones within it. Probing stops there, which saves most probes
     and most false positives, and keeps every conditional frequency at or below 1.
@@ -140,9 +145,10 @@ def _levels(
         key_limits = np.zeros(len(keys), np.int64)
         key_limits[codes] = limits[asked]
         key_levels = probe_levels(bits, keys, 1, key_limits)
+        key_levels[key_levels < floor] = 0
         if fetched:
             exact = find_sorted(fetched.field("key").to_numpy(), keys.view(np.int64), fetched.field("level").to_numpy())
-            key_levels = np.where(exact > 0, exact, key_levels)
+            key_levels = np.where(key_levels > 0, key_levels, exact)
         levels = np.zeros(len(grams), np.int64)
         levels[asked] = key_levels[codes]
         yield grams, levels

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from unittest.mock import patch
 
 import numpy as np
@@ -106,6 +107,19 @@ def test_ngrams_that_do_not_fit_the_filter_are_joined_whatever_the_ids(spark, co
     assert [row.score for row in scored] == pytest.approx([interpolated_score(row.text) for row in scored])
 
 
+def test_false_positives_of_a_partly_filled_filter_do_not_hide_joined_ngrams(spark, counts):
+    room = sum(count.bit_length() for count in COUNTS.values() if count >= 32)
+    with patch("starmart.llm.language_model.filter_bytes", lambda entries: entries):
+        model = BloomLanguageModel.from_counts(counts, max_filter_bytes=room)
+    assert 0 < model.overflow.count() < len(COUNTS)
+
+    # False positives made up for the test: every n-gram of the scored texts passes its first probe.
+    docs = documents(spark, SCORED)
+    noise = bloom.build_filter(count_ngrams(docs, order=3).selectExpr("key", "1 AS first_level", "1 AS level"), 1)
+    noisy = replace(model, bits=spark.sparkContext.broadcast(model.bits.value | noise))
+    assert column_by_id(noisy.score(docs), "score") == pytest.approx([interpolated_score(text) for text in SCORED])
+
+
 def test_tokens_that_are_not_broadcast_are_joined(spark, counts):
     with as_if_large(spark):
         scored = sorted(unigram_scores(documents(spark, SCORED), counts, max_broadcast_tokens=100).collect())
