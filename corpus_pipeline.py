@@ -8,11 +8,11 @@ and gives no rows for none.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.decontamination import drop_contaminated, with_long_lines
 from starmart.llm.language_id import LanguageIdentifier
 from starmart.llm.line_dedup import drop_repeated_lines
 from starmart.llm.mixing import mix_documents
 from starmart.llm.near_duplicates import drop_near_duplicates
+from starmart.llm.partial_quotes import drop_partial_quotes
 from starmart.llm.queries import MAX_REPEATS, MIX_BUDGET, SOURCE_WEIGHTS
 from starmart.llm.text import has_words
 from starmart.operators.sizing import spread_if_small
@@ -52,11 +52,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item, or one of its long lines, since others may be gone by now.
+    """Drop the documents that quote a benchmark item, or lines of it with 13 words in all, as others may be gone.
 
     Each row is judged by its text alone, so ids may be null or repeated. Null and empty texts stay.
     """
-    return drop_contaminated(docs, with_long_lines(Snapshot(spark, sf_dir).read("benchmark")))
+    return drop_partial_quotes(docs, Snapshot(spark, sf_dir).read("benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -85,6 +85,18 @@ def test_documents_that_quote_the_benchmark_go(stages, corpus):
     assert ids(after) == ids(clean) != ids(before)
 
 
+def test_a_quotation_goes_after_its_long_line_was_removed(spark, tmp_path):
+    # A benchmark item made up for the test.
+    item = [" ".join(f"{stem}{word}" for word in range(size)) for stem, size in (("a", 11), ("b", 30), ("c", 11))]
+    benchmark = frame(spark, "item_id bigint, text string", [(1, "\n".join(item))])
+    benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
+    quoting = [(doc_id, f"before{doc_id} " + "\n".join(item) + f" after{doc_id}") for doc_id in range(3)]
+    docs = frame(spark, "doc_id bigint, text string", [*quoting, (3, item[0])])
+    shortened = corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path))
+    assert sum(item[1] in row.text for row in shortened.collect()) == 1
+    assert rows_of(corpus_pipeline.remove_benchmark_quotes(spark, shortened, str(tmp_path)).select("doc_id")) == [(3,)]
+
+
 def test_documents_are_repeated_to_meet_the_targets(stages):
     before, after = stages["source_mixing"]
     sizes, taken, largest = Counter(), Counter(), Counter()
