@@ -2,7 +2,7 @@
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from itertools import zip_longest
 from typing import NamedTuple
 
@@ -24,6 +24,10 @@ BULLET, INDENT, COLUMN_GAP = "- ", "  ", 2
 MAX_COLUMN_WIDTH = 60
 MAX_ALIGNED_COLUMNS = 64
 
+# Nor does padding grow inside more than this many cells, items and indented or preformatted blocks, or a page's text
+# would grow with the square of its size. Items there keep their markers, and cells stand on lines of their own.
+MAX_PADDED_LEVELS = 128
+
 WHITE_SPACE = re.compile(r" [ \t\n\f\r]+|[\t\n\f\r][ \t\n\f\r]*")
 DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*+:\s*+([\w-]+)")
 CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
@@ -42,6 +46,7 @@ class Context(NamedTuple):
     visible: bool = True
     preformatted: bool = False
     in_item: bool = False
+    padded_levels: int = 0
 
 
 class Cell(NamedTuple):
@@ -57,6 +62,14 @@ class Flow:
         self._lines: list[list[str]] = []
         self._breaks = 0
         self._space = False
+        self._markers: list[str] = []
+
+    def start_item(self, marker: str) -> None:
+        self._markers.append(marker)
+
+    def end_item(self) -> None:
+        """An item without text gets no marker."""
+        del self._markers[-1:]
 
     def end_block(self, breaks: int) -> None:
         self._breaks = max(self._breaks, breaks)
@@ -84,8 +97,8 @@ class Flow:
             self._lines += [[] for _ in range(self._breaks if self._lines else 1)]
         elif self._space:
             self._lines[-1].append(" ")
-        self._lines[-1].append(text)
-        self._breaks, self._space = 0, False
+        self._lines[-1] += [*self._markers, text]
+        self._breaks, self._space, self._markers = 0, False, []
 
     def lines(self) -> list[str]:
         return ["".join(pieces) for pieces in self._lines]
@@ -100,8 +113,19 @@ class Layout:
             self._rules.setdefault(selector, {}).update(declarations)
 
     def lines_of(self, element: Element, context: Context) -> list[str]:
+        """Each step yields the steps that must run before it goes on, so no nesting can exhaust Python's stack."""
+        flow = Flow()
+        steps = [self._add_children(element, context, flow)]
+        while steps:
+            if step := next(steps[-1], None):
+                steps.append(step)
+            else:
+                steps.pop()
+        return flow.lines()
+
+    def _lines_to_pad(self, element: Element, context: Context) -> Generator[Iterator, None, list[str]]:
         flow = Flow()
-        self._add_children(element, context, flow)
+        yield self._add_children(element, context._replace(padded_levels=context.padded_levels + 1), flow)
         return flow.lines()
 
     def _style(self, element: Element) -> dict[str, str]:
@@ -134,9 +158,9 @@ class Layout:
                 inner = inner._replace(preformatted=style.get("white-space", "pre").startswith("pre"))
             yield child, inner, style.get("display", "")
 
-    def _add_children(self, parent: Element, context: Context, flow: Flow, rows: list | None = None) -> None:
+    def _add_children(self, parent: Element, context: Context, flow: Flow, rows: list | None = None) -> Iterator:
         """Lay out the children. In a table, rows go to ``rows``, and all else comes to stand above the table."""
-        number = _integer(parent, "start", 1)
+        number, padded = _integer(parent, "start", 1), context.padded_levels < MAX_PADDED_LEVELS
         for child, inner, display in self._shown(parent, context):
             if isinstance(child, str):
                 if inner.preformatted:
@@ -148,27 +172,38 @@ class Layout:
             flow.end_block(breaks)
             if child.tag == "br":
                 flow.end_line()
-            elif child.tag == "table":
-                self._add_table(child, inner, flow)
+            elif child.tag == "table" and padded:
+                yield self._add_table(child, inner, flow)
             elif child.tag in CELLS and rows:
                 spans = (max(_integer(child, name, 1), 1) for name in ("colspan", "rowspan"))
-                rows[-1].append(Cell(self.lines_of(child, inner), *spans))
+                lines = yield from self._lines_to_pad(child, inner)
+                rows[-1].append(Cell(lines, *spans))
             elif child.tag == "li" and breaks:
                 number = _integer(child, "value", number)
                 marker = f"{number}. " if parent.tag == "ol" else BULLET
-                flow.add_lines(_hang(marker, self.lines_of(child, inner._replace(in_item=True))))
+                yield self._add_item(child, marker, inner._replace(in_item=True), flow)
                 number += 1
-            elif child.tag in INDENTED or child.tag in PREFORMATTED:
-                flow.add_lines(_hang(INDENT if child.tag in INDENTED else "", self.lines_of(child, inner)))
+            elif (child.tag in INDENTED or child.tag in PREFORMATTED) and padded:
+                lines = yield from self._lines_to_pad(child, inner)
+                flow.add_lines(_hang(INDENT if child.tag in INDENTED else "", lines))
             else:
                 if child.tag == "tr" and rows is not None:
                     rows.append([])
-                self._add_children(child, inner, flow, rows)
+                yield self._add_children(child, inner, flow, rows)
             flow.end_block(breaks)
 
-    def _add_table(self, table: Element, context: Context, flow: Flow) -> None:
+    def _add_item(self, item: Element, marker: str, context: Context, flow: Flow) -> Iterator:
+        if context.padded_levels < MAX_PADDED_LEVELS:
+            lines = yield from self._lines_to_pad(item, context)
+            flow.add_lines(_hang(marker, lines))
+        else:
+            flow.start_item(marker)
+            yield self._add_children(item, context, flow)
+            flow.end_item()
+
+    def _add_table(self, table: Element, context: Context, flow: Flow) -> Iterator:
         rows: list[list[Cell]] = []
-        self._add_children(table, context, flow, rows)
+        yield self._add_children(table, context, flow, rows)
         flow.end_block(1)
         flow.add_lines(list(_aligned(rows)))
 

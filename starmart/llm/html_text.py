@@ -16,6 +16,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     are comments, scripts, styles, the title, templates, folded details, and whatever the ``hidden`` attribute,
     ``display: none`` or ``visibility: hidden`` conceals. Menus and footers are visible and stay.
 
+    Elements may nest to any depth, and only padding is bounded: inside more than 128 nested cells, list items and
+    indented or preformatted blocks, text is indented no further and cells stand on lines of their own.
+
     Each row is rendered alone and whole, so rows may repeat and nothing is shuffled. Null gives null, and a page with
     nothing visible gives the empty text. Broken or truncated markup is read as far as it goes. No pages give no rows.
     An existing ``text`` is replaced, and all other columns pass through.

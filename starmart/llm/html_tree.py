@@ -3,9 +3,7 @@
 import re
 from dataclasses import dataclass, field
 from html import unescape
-
-# Elements nested deeper than this become siblings, which loses no text and keeps the work linear.
-MAX_DEPTH = 128
+from itertools import count
 
 # Kinds of elements, as the HTML standard has them.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -56,17 +54,23 @@ RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag
 class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
-    depth: int = 0
+    number: int = 0
     children: list["Element | str"] = field(default_factory=list)
 
 
 class TreeBuilder:
-    """Parses a page into ``root``, and gathers its ``style_sheets``. Any text is accepted."""
+    """Parses a page into ``root``, and gathers its ``style_sheets``. Any text is accepted.
+
+    Elements nest to any depth. They are numbered as they start, and the open ones are listed by tag, so that no tag
+    has to walk through those around it and the work stays linear.
+    """
 
     def __init__(self, html: str):
         self.root = Element("body")
         self.style_sheets: list[str] = []
-        self._open = [self.root]
+        self._open_blocks, self._open_others = [self.root], [self.root]
+        self._open_numbers: dict[str, list[int]] = {}
+        self._numbers = count(1)
         position = 0
         while markup := MARKUP.search(html, position):
             self._add_text(unescape(html[position : markup.start()]))
@@ -79,13 +83,18 @@ class TreeBuilder:
                 content = html[position : RAW_TEXT_END[tag].search(html, position).start()]
                 self._add_text(unescape(content) if tag == "textarea" else content)
                 position += len(content)
-                if tag == "style" and self._open[-1].attributes.get("media", "all") in ("all", "screen"):
+                if tag == "style" and self._current.attributes.get("media", "all") in ("all", "screen"):
                     self.style_sheets.append(content)
         self._add_text(unescape(html[position:]))
 
+    @property
+    def _current(self) -> Element:
+        block, other = self._open_blocks[-1], self._open_others[-1]
+        return block if block.number > other.number else other
+
     def _add_text(self, text: str) -> None:
         if text:
-            self._open[-1].children.append(text)
+            self._current.children.append(text)
 
     def _start(self, tag: str, rest: str = "") -> bool:
         """Add an element, and say whether it is left open."""
@@ -97,16 +106,15 @@ class TreeBuilder:
             pass
         if tag in CELLS and self._find({"tr"}, TABLE_SCOPES) is None:
             self._start("tr")
-        if self._open[-1].depth == MAX_DEPTH:
-            self._open.pop()
 
         # Of two attributes with one name, the first counts.
         attributes = {name.lower(): "".join(values) for name, *values in reversed(ATTRIBUTE.findall(rest))}
-        element = Element(tag, attributes, self._open[-1].depth + 1)
-        self._open[-1].children.append(element)
+        element = Element(tag, attributes, next(self._numbers))
+        self._current.children.append(element)
         if tag in VOID or (rest.endswith("/") and (tag in FOREIGN or self._find(FOREIGN, SCOPES))):
             return False
-        self._open.append(element)
+        (self._open_blocks if tag in BLOCKS else self._open_others).append(element)
+        self._open_numbers.setdefault(tag, []).append(element.number)
         return True
 
     def _end(self, tag: str) -> None:
@@ -118,24 +126,31 @@ class TreeBuilder:
             self._close({tag}, TABLE_SCOPES)
         elif tag == "p":
             if not self._close({tag}, SCOPES):
-                self._open[-1].children.append(Element(tag))
+                self._current.children.append(Element(tag))
         elif tag in BLOCKS or tag in SCOPES:
             self._close(HEADINGS if tag in HEADINGS else {tag}, SCOPES | LISTS if tag == "li" else SCOPES)
-        elif depth := self._find({tag}, SCOPES):
+        elif number := self._find({tag}, SCOPES):
             # An inline element that ends inside a block which it contains does not end that block.
-            self._open[depth:] = [element for element in self._open[depth:] if element.tag in BLOCKS]
+            self._close_from(number, self._open_others)
 
     def _find(self, tags: set[str], limits: set[str]) -> int | None:
-        """The depth of the innermost open element among ``tags``, unless one among ``limits`` lies inside it."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                return depth
-            if self._open[depth].tag in limits:
-                break
-        return None
+        """The number of the innermost open element among ``tags``, unless one among ``limits`` lies inside it."""
+        current = self._current
+        if current.tag in tags:
+            return current.number
+        number = self._innermost(tags)
+        return number if number and number >= self._innermost(limits) else None
+
+    def _innermost(self, tags: set[str]) -> int:
+        return max([self._open_numbers[tag][-1] for tag in tags if self._open_numbers.get(tag)], default=0)
 
     def _close(self, tags: set[str], limits: set[str]) -> bool:
-        depth = self._find(tags, limits)
-        if depth:
-            del self._open[depth:]
-        return bool(depth)
+        number = self._find(tags, limits)
+        if number:
+            self._close_from(number, self._open_blocks)
+            self._close_from(number, self._open_others)
+        return bool(number)
+
+    def _close_from(self, number: int, elements: list[Element]) -> None:
+        while elements[-1].number >= number:
+            self._open_numbers[elements.pop().tag].pop()

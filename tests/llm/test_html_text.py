@@ -43,6 +43,22 @@ def test_rendering(html):
     assert render(html) == PAGES[html]
 
 
+@pytest.mark.parametrize("wrapper", ["<font>", "<section>", "<span class=w><center>"])
+@pytest.mark.parametrize("depth", [127, 2000])
+def test_unclosed_wrappers_change_nothing(wrapper, depth):
+    assert {html: render(wrapper * depth + html.removeprefix("\ufeff")) for html in PAGES} == PAGES
+
+
+def test_a_hiding_element_ends_at_its_own_end_tag_however_deep_its_content():
+    assert render("<div hidden>" + "<div>" * 2000 + "a" + "</div>" * 2000 + "b</div>c") == "c"
+
+
+@pytest.mark.parametrize("opening", ["<blockquote>", "<table><td>"])
+def test_cells_markers_and_hiding_outlast_the_padding(opening):
+    html = "<table><td>a<td>b</table><div hidden><p>x</p></div><ol><li>c<li><li>d</ol>e"
+    assert render(opening * 500 + html).split() == ["a", "b", "1.", "c", "3.", "d", "e"]
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from([f"<{slash}{tag}>" for tag in SHOWING_TAGS for slash in ("", "/")] + ["#"] * 9)))
 def test_no_order_of_tags_loses_or_repeats_text(pieces):
