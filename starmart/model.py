@@ -66,5 +66,6 @@ def join_star(star: Mapping[str, DataFrame]) -> DataFrame:
     facts = star[FACT_TABLE]
     # Largest first, so that the joins that need a shuffle move the narrowest rows.
     members = {each.keys: star[each.table].select(*each.line_columns) for each in (ORDER, CUSTOMER, PRODUCT, LOCATION)}
-    wide = lookup_all(facts, members | {("date_key",): star[CALENDAR_TABLE].select("date_key", "day_name")})
+    days = {("date_key",): star[CALENDAR_TABLE].select("date_key", "day_name")}
+    wide = lookup_all(facts, members | days, growing=[ORDER.keys])
     return wide.select(*facts.columns, "day_name", *(name for each in DIMENSIONS for name in each.attributes))

@@ -2,20 +2,23 @@
 
 import operator
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import salt
 from starmart.operators.frequent import frequent_values
-from starmart.operators.sizing import is_broadcastable, is_exploded
-from starmart.session import shuffle_partitions
+from starmart.operators.sizing import allows_broadcasts, is_broadcastable, is_exploded
+from starmart.session import run_concurrently, shuffle_partitions
 
 # A hot key is spread over the session's shuffle partitions, but over no more than this many.
 MAX_SALTS = 4096
 
+# A hash table cannot spill, so none is asked for that is larger than this, in a broadcast or in a task.
+MAX_HASH_TABLE_BYTES = 128 * 2**20
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An ``inner``, ``left``, ``semi`` or ``anti`` join on ``keys``, for sides with few rows for any one key."""
@@ -55,15 +58,39 @@ def lookup(
     return _salted_join(rows, keyed, keys, how, hot_key_condition(rows if keys_from is None else keys_from, keys))
 
 
-def lookup_all(rows: DataFrame, tables: Mapping[tuple[str, ...], DataFrame]) -> DataFrame:
-    """A left :func:`lookup` in each of ``tables`` by its keys, in order. One pass finds the hot keys for all."""
-    shuffled = [keys for keys, keyed in tables.items() if not is_broadcastable(keyed)]
-    hot = hot_key_conditions(rows, shuffled) if shuffled and not is_broadcastable(rows) else {}
+def lookup_all(
+    rows: DataFrame, tables: Mapping[tuple[str, ...], DataFrame], growing: Collection[tuple[str, ...]] = ()
+) -> DataFrame:
+    """A left :func:`lookup` in each of ``tables`` by its keys. One pass finds the hot keys for all.
+
+    Each shuffle moves all ``rows`` again, so the tables are measured and those that fit into memory are broadcast,
+    unless the session forbids that or their keys are among ``growing``, which have a row for every few of ``rows``.
+    The others are joined first and in order, while the rows are narrow. Where a task's share of a table fits into
+    memory, the rows stream past it, and are neither sorted nor spilled.
+    """
+    spark = rows.sparkSession
+    measured = [keys for keys, keyed in tables.items() if keys in growing or not is_broadcastable(keyed)]
+    sizes = run_concurrently(spark, (partial(_hash_table_bytes, tables[keys]) for keys in measured))
+    shuffled = {
+        keys: "shuffle_hash" if size <= MAX_HASH_TABLE_BYTES * shuffle_partitions(spark) else "merge"
+        for keys, size in zip(measured, sizes)
+        if keys in growing or size > MAX_HASH_TABLE_BYTES or not allows_broadcasts(spark)
+    }
+    hot = hot_key_conditions(rows, list(shuffled)) if shuffled and not is_broadcastable(rows) else {}
+    for keys, strategy in shuffled.items():
+        rows = _salted_join(rows, tables[keys].hint(strategy), keys, "left", hot.get(keys))
     for keys, keyed in tables.items():
-        rows = _salted_join(rows, keyed, keys, "left", hot.get(keys))
+        if keys not in shuffled:
+            rows = null_safe_join(rows, F.broadcast(keyed), keys)
     return rows
 
 
+def _hash_table_bytes(keyed: DataFrame) -> int:
+    """About how much memory ``keyed`` takes in a join. The size of its compressed files says little about that."""
+    values = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) + 16 for name in keyed.columns)
+    return keyed.agg(F.zeroifnull(F.sum(sum(values, F.lit(32))))).first()[0]
+
+
 def _salted_join(rows: DataFrame, keyed: DataFrame, keys: Sequence[str], how: str, is_hot: Column | None) -> DataFrame:
     if is_hot is None:
         return null_safe_join(rows, keyed, keys, how)

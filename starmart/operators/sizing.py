@@ -1,6 +1,6 @@
 """Decisions that depend on how large a frame is. They use the optimizer's estimate and start no job."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark cuts no smaller splits than this by default, so less input per core leaves some cores idle.
 SMALL_BYTES_PER_CORE = 4 * 2**20
@@ -19,6 +19,11 @@ def is_broadcastable(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def allows_broadcasts(spark: SparkSession) -> bool:
+    """Whether the session has left broadcast joins switched on."""
+    return spark._jconf.autoBroadcastJoinThreshold() > 0
+
+
 def is_exploded(rows: DataFrame) -> bool:
     """Whether a generator such as ``explode`` multiplies the rows. Spark estimates their size as if it did not."""
     patterns = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")

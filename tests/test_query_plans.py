@@ -5,17 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.model import ORDER, fact_sales
+from starmart.model import ORDER, fact_sales, join_star
 from starmart.operators.dimensions import merge_dimension
 from starmart.operators.joins import lookup
 from starmart.operators.records import bronze_lines
 from starmart.plans.repairs import first_arrivals
+from starmart.plans.star import build_star
 from starmart.quality.star import reconcile
 from starmart.reports import products, sales, star
 from starmart.scratch import materialize
 from starmart.session import temporary_settings
 from starmart.snapshot import Snapshot
-from tests.support import as_if_large, csv_text, land, plan_of
+from tests.support import as_if_large, assert_same_rows, csv_text, land, line, lines, plan_of
 
 
 @pytest.fixture
@@ -65,6 +66,22 @@ def test_the_order_dimension_is_neither_broadcast_nor_shuffled_twice(sample):
     assert "ReadSchema: struct<order_id:string,sales_amount:double,shipping_cost:double>" in plan_of(report)
 
 
+def test_facts_join_their_star_in_one_shuffle_and_are_sorted_only_as_a_last_resort(spark, lake, monkeypatch):
+    lake.bronze.replace(lines(spark, line(), line(), line(order_id=None, customer_id=None, product_id="other")))
+    tables = build_star(lake).after
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        joined = join_star(tables)
+        steps, expected = operators(joined), joined.collect()
+    assert (steps.count("ShuffledHashJoin"), steps.count("Exchange"), steps.count("Sort")) == (1, 2, 0)
+    assert len(expected) == 3 and all(row.ship_mode and row.segment and row.category for row in expected)
+    with as_if_large(spark):
+        assert not {"Sort", "BroadcastExchange"} & set(operators(join_star(tables)))
+        monkeypatch.setattr("starmart.operators.joins.MAX_HASH_TABLE_BYTES", 0)
+        joined = join_star(tables)
+        assert operators(joined).count("SortMergeJoin") == 5
+        assert_same_rows(joined, expected)
+
+
 def test_order_totals_neither_multiply_the_lines_nor_broadcast_the_orders(sample):
     steps = operators(sales.order_totals(sample.lines()))
     assert not {"Expand", "BroadcastExchange"} & set(steps)
