@@ -6,6 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import lowest
+from starmart.scratch import materialize
+
+# The Bloom filter of repeated keys has at most this many words of 64 bits. Broadcast, they take about 50 MB.
+FILTER_WORDS = 2**20
+
+FLOATS = ("float", "double")
 
 
 def distinct_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -34,3 +40,23 @@ def dedupe_by_key(
     groups = aggregate_by_key(rows, keys, lowest(others).alias("_kept"), F.count("*").alias(count_as or "_rows"))
     columns = [name if name in keys else f"_kept.{name}" for name in rows.columns]
     return groups.select(*columns, count_as) if count_as else groups.select(*columns)
+
+
+def dedupe_mostly_unique(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], count_as: str) -> DataFrame:
+    """:func:`dedupe_by_key` for wide rows of which few repeat. ``rows`` must be the same whenever they are read.
+
+    Only the hashes of all keys are shuffled, and those that repeat go into a Bloom filter. A row that is not in it is
+    alone with its key, and stays where it is. The others are compared by value, so a false positive costs only time.
+    """
+    hashed = rows.withColumn("_key", F.xxhash64(*keys))
+    word = F.shiftrightunsigned("_key", 32) % FILTER_WORDS
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_key, {shift}) & 63))" for shift in (0, 6, 12)))
+    repeated = hashed.groupBy("_key").count().where("count > 1")
+    words = materialize(repeated.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    probed = hashed.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_repeat = F.zeroifnull("_bits").bitwiseAND(mask) == mask
+
+    # Grouping turns -0.0 into 0.0, and so does adding zero.
+    numbers = {name: F.col(name) + F.lit(0).cast(kind) for name, kind in rows.select(*keys).dtypes if kind in FLOATS}
+    alone = probed.where(~may_repeat).select(*rows.columns).withColumns(numbers | {count_as: F.lit(1).cast("bigint")})
+    return alone.union(dedupe_by_key(probed.where(may_repeat).select(*rows.columns), keys, order_by, count_as))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.columns import union_by_name
-from starmart.operators.dedupe import dedupe_by_key, distinct_rows
+from starmart.operators.dedupe import dedupe_by_key, dedupe_mostly_unique, distinct_rows
 from starmart.operators.dimensions import Dimension, latest_descriptions
 from starmart.operators.joins import lookup, null_safe_join
 from starmart.operators.running import number_rows
@@ -16,7 +16,7 @@ from starmart.sources.table import Table
 def first_arrivals(lines: DataFrame) -> DataFrame:
     """Each distinct order line once, with the batch of its first arrival and the number of its ``copies``."""
     earliest_first = ["arrival_time", "batch_id", "event_time", "simulated_customer_group"]
-    return dedupe_by_key(lines, LINE_COLUMNS, earliest_first, count_as="copies")
+    return dedupe_mostly_unique(lines, LINE_COLUMNS, earliest_first, count_as="copies")
 
 
 def upsert_dimension(dimension: Dimension, table: Table, lines: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Building and refreshing the gold tables, and repairing what they are built from."""
 
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 
 from starmart.model import CALENDAR_TABLE, CUSTOMER, FACT_TABLE, LOCATION, ORDER, PRODUCT, STAR_TABLES, join_star
+from starmart.operators import dedupe
 from starmart.plans import repairs
 from starmart.plans.star import build_star, extend_calendar
 from starmart.schema import ddl
@@ -90,3 +92,23 @@ def test_an_upsert_stores_the_result_without_the_action(spark, lake):
     assert rows_of(table.read()) == [("P-1", "Desk", "Office Goods", "Tables", "Office_Goods")]
     with pytest.raises(ValueError, match=CUSTOMER.table):
         repairs.upsert_dimension(CUSTOMER, lake.gold[CUSTOMER.table], lines(spark))
+
+
+def test_only_lines_that_came_again_are_compared_whole(spark):
+    arrived = lines(spark, *(line(quantity=number) for number in range(50)), line(quantity=7, batch_id=-1))
+    with patch.object(dedupe, "aggregate_by_key", wraps=dedupe.aggregate_by_key) as compared:
+        kept = repairs.first_arrivals(arrived).collect()
+    assert compared.call_args.args[0].count() == 2
+    assert sorted(row.quantity for row in kept) == list(range(50))
+    assert [(row.quantity, row.batch_id, row.copies) for row in kept if row.copies != 1] == [(7, -1, 2)]
+
+
+@pytest.mark.parametrize("filter_words", [1, 2**20])
+def test_equal_hashes_and_a_crowded_filter_change_no_deduplicated_row(spark, filter_words):
+    odd = [("x", None, 1.0), (None, "x", 1.0), ("z", "", 0.0), ("z", "", -0.0), ("alone", "", -0.0)]
+    keys = [*odd, *[(None, None, None), ("", "", float("nan"))] * 2, *((str(i % 90), "", 1.0) for i in range(150))]
+    rows = frame(spark, "a string, b string, c double, time int", [(*key, -i) for i, key in enumerate(keys)])
+    with patch.object(dedupe, "FILTER_WORDS", filter_words):
+        found = dedupe.dedupe_mostly_unique(rows, ["a", "b", "c"], ["time"], "copies")
+    expected = dedupe.dedupe_by_key(rows, ["a", "b", "c"], ["time"], "copies")
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
