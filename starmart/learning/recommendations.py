@@ -11,7 +11,9 @@ customer never bought from. Their best products are therefore at the head of tho
 top n is found without scoring every product for every customer.
 """
 
-from pyspark.sql import DataFrame, Window
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import present
@@ -31,39 +33,77 @@ OVERALL = "overall"
 
 PURCHASE = ["customer_id", "product_id"]
 
+# A customer with at most this many products has them gathered in arrays, and is scored within one task.
+MAX_GATHERED = 250
+
+# Such a task sorts at most about this many candidates.
+CANDIDATES_PER_TASK = 4_000_000
+
 
-def recommend_products(lines: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` best products that each customer has not bought, with ``recommendation_rank`` and ``score``."""
+def recommend_products(lines: DataFrame, n: int = 10, max_gathered: int = MAX_GATHERED) -> DataFrame:
+    """The ``n`` best products that each customer has not bought, with ``recommendation_rank`` and ``score``.
+
+    Candidates far outnumber purchases, so they are made and ranked where a customer's purchases are. Only those of
+    customers with more than ``max_gathered`` products are shuffled. The result does not depend on that bound.
+    """
     sold = lines.where(present(*PURCHASE))
     filed = PRODUCT.one_row_per_key(sold).select("product_id", "sub_category")
     purchases = materialize(lookup(distinct_rows(sold, PURCHASE), filed, PRODUCT.keys, keys_from=sold))
+    total, bestsellers = purchases.count(), _bestsellers(_listed(purchases))
+    large = materialize(purchases.groupBy("customer_id").count().where(F.col("count") > max_gathered).drop("count"))
+    of_small, of_large = (lookup(purchases, large, ["customer_id"], how) for how in ("anti", "semi"))
 
+    own_taste = F.when(F.col("list") == OVERALL, 0).otherwise(F.col("own_there") / F.col("all_there"))
+    score = F.col("buyers") / (F.col("own") + PRIOR) * (own_taste + PRIOR / max(total, 1))
+
+    # A purchase is on two lists, and adds at most n + 1 candidates to each.
+    tasks = max(ceil(2 * (n + 1) * total / CANDIDATES_PER_TASK), lines.sparkSession.sparkContext.defaultParallelism)
+    heads = materialize(bestsellers.where(F.col("place") < max_gathered + n))
+    gathered = _gathered_candidates(of_small.repartition(tasks, "customer_id"), heads, score, n)
+    return _best(gathered, n).union(_best(_spread_candidates(of_large, bestsellers, score, n), n))
+
+
+def _best(candidates: DataFrame, n: int) -> DataFrame:
     # Each task passes only a customer's best n to this window.
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
+    ranked = candidates.select("customer_id", rank.alias("recommendation_rank"), "product_id", "score")
+    return ranked.where(F.col("recommendation_rank") <= n)
+
+
+def _gathered_candidates(purchases: DataFrame, heads: DataFrame, score: Column, n: int) -> DataFrame:
+    """The unbought products at the head of each list that a customer bought from, at least ``n`` if it has so many."""
+    tastes = _tastes(purchases, F.collect_list("product_id").alias("bought"))
+    places = tastes.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("own_there") + n - 1)))
+    unbought = lookup(places, heads, ["list", "place"], "inner").where("NOT array_contains(bought, product_id)")
+    return unbought.groupBy(*PURCHASE).agg(F.max(score).alias("score"))
+
+
+def _spread_candidates(purchases: DataFrame, bestsellers: DataFrame, score: Column, n: int) -> DataFrame:
+    """The same as :func:`_gathered_candidates`, with each customer's rows spread over many tasks."""
+    places = repeat_rows(materialize(_tastes(purchases)), F.col("own_there") + n, number_as="place")
+    scored = lookup(places, bestsellers, ["list", "place"], "inner").select(*PURCHASE, score.alias("score"))
     return (
-        stack_marked(purchases.select(*PURCHASE), _candidates(purchases, n), "bought")
+        stack_marked(purchases.select(*PURCHASE), scored, "bought")
         .groupBy(*PURCHASE)
         .agg(F.max("score").alias("score"), F.bool_or("bought").alias("bought"))
         .where("NOT bought")
-        .select("customer_id", F.row_number().over(best_first).alias("recommendation_rank"), "product_id", "score")
-        .where(F.col("recommendation_rank") <= n)
     )
 
 
-def _candidates(purchases: DataFrame, n: int) -> DataFrame:
-    """The scored head of each list that a customer bought from, long enough to hold ``n`` unbought products."""
+def _listed(purchases: DataFrame) -> DataFrame:
+    """Each purchase once for its sub-category's ``list`` and once for the overall one."""
     lists = F.array(F.concat_ws(" ", F.lit("in"), "sub_category"), F.lit(OVERALL))
-    listed = purchases.withColumn("list", F.explode(lists))
-    tastes = materialize(
-        listed.groupBy("customer_id", "list")
-        .agg(F.count("*").alias("own_there"))
+    return purchases.withColumn("list", F.explode(lists))
+
+
+def _tastes(purchases: DataFrame, *aggregates: Column) -> DataFrame:
+    """For each customer and ``list``, their purchases there and in all, and any further ``aggregates``."""
+    return (
+        _listed(purchases)
+        .groupBy("customer_id", "list")
+        .agg(F.count("*").alias("own_there"), *aggregates)
         .withColumn("own", F.max("own_there").over(Window.partitionBy("customer_id")))
     )
-    places = repeat_rows(tastes, F.col("own_there") + n, number_as="place")
-
-    own_taste = F.when(F.col("list") == OVERALL, 0).otherwise(F.col("own_there") / F.col("all_there"))
-    score = F.col("buyers") / (F.col("own") + PRIOR) * (own_taste + PRIOR / max(purchases.count(), 1))
-    return lookup(places, _bestsellers(listed), ["list", "place"], "inner").select(*PURCHASE, score.alias("score"))
 
 
 def _bestsellers(listed: DataFrame) -> DataFrame:

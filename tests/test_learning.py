@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import islice
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from starmart.learning.forecast import forecast_sales
 from starmart.learning.freight import estimate_freight
 from starmart.learning.losses import score_losses
 from starmart.learning.recommendations import PURCHASE, recommend_products
+from starmart.operators.repeats import repeat_rows
 from starmart.snapshot import Snapshot
 from tests.support import line, lines, rows_of
 
@@ -46,6 +48,18 @@ def test_recommendations_foresee_more_later_purchases_than_the_bestseller_list(s
     assert len(recommended & later) > 1.1 * len(bestsellers & later)
 
 
+def test_only_large_customers_have_their_candidates_spread_and_the_result_is_the_same(spark):
+    baskets = {"large": range(9), "edge": [0, 1, 2], "a": [0, 9], "b": [1, 10, 11], "c": [11]}
+    shelves = ["Desks", "Lamps", None]
+    bought = [(customer, number) for customer, basket in baskets.items() for number in basket]
+    sold = lines(spark, *(line(customer_id=c, product_id=f"p{i}", sub_category=shelves[i % 3]) for c, i in bought))
+    with patch("starmart.learning.recommendations.repeat_rows", wraps=repeat_rows) as spread:
+        found = rows_of(recommend_products(sold, 2, max_gathered=3))
+    assert {row.customer_id for row in spread.call_args.args[0].collect()} == {"large"}
+    assert len(found) == 2 * len(baskets)
+    assert found == rows_of(recommend_products(sold, 2, max_gathered=0))
+
+
 @pytest.mark.parametrize("bulk_order_years", [[], [2012], [2014]])
 def test_a_forecast_continues_growth_and_seasons_but_not_a_one_off(spark, bulk_order_years):
     history = [
