@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import GOLDEN, ranges
-from starmart.scratch import materialize
+from starmart.llm.packing import pack_rows, unpack, unpack_keys
+from starmart.scratch import RELEASE_SHUFFLES, materialize
+from starmart.session import temporary_settings
 
 # An entry sets bits of a single 64-bit word, so a probe is one memory access. About 1 in 200 false probes passes.
 BITS_PER_ENTRY = 16
@@ -45,20 +47,19 @@ def build_filter(keys: DataFrame, entries: int) -> np.ndarray:
     segments = _segments(entries)
 
     def build_segment(share: pa.Table) -> pa.Table:
-        key, first, last = (share[name].to_numpy() for name in ("key", "first_level", "level"))
-        places, masks = _locate(np.repeat(key, last - first + 1).view(np.uint64), ranges(first, last - first + 1))
+        first, last = (unpack(share[name], np.uint8).astype(np.int64) for name in ("first_level", "level"))
+        sizes = last - first + 1
+        places, masks = _locate(np.repeat(unpack_keys(share["key"]), sizes), ranges(first, sizes))
         words = np.zeros(SEGMENT_WORDS, np.uint64)
         np.bitwise_or.at(words, places, masks)
         return pa.table({"segment": share["segment"][:1], "words": [words.tobytes()]})
 
-    built = (
-        keys.select("key", "first_level", "level", (F.shiftrightunsigned("key", 32) % segments).alias("segment"))
-        .groupBy("segment")
-        .applyInArrow(build_segment, "segment bigint, words binary")
-    )
-    bits = np.zeros((segments, SEGMENT_WORDS), np.uint64)
+    shares = pack_rows(keys.select("key", "first_level", "level"), "segment", lambda key: _segment_of(key, segments))
     # Storing the segments lets all tasks run at once, and yet hands their results over one by one.
-    for segment, words in materialize(built).toLocalIterator():
+    with temporary_settings(keys.sparkSession, RELEASE_SHUFFLES):
+        built = materialize(shares.groupBy("segment").applyInArrow(build_segment, "segment bigint, words binary"))
+    bits = np.zeros((segments, SEGMENT_WORDS), np.uint64)
+    for segment, words in built.toLocalIterator():
         bits[segment] = np.frombuffer(words, np.uint64)
     return bits
 
@@ -67,7 +68,7 @@ def probe_levels(bits: np.ndarray, keys: np.ndarray, first_level: int, limits: n
     """The level of each key, or 0 if it lacks ``first_level``. No key is probed beyond its limit."""
     levels = np.zeros(len(keys), np.int64)
     asked = np.arange(len(keys))
-    segment_starts = (keys >> np.uint64(32)).view(np.int64) % len(bits) * SEGMENT_WORDS
+    segment_starts = _segment_of(keys, len(bits)) * SEGMENT_WORDS
     for level in range(first_level, MAX_LEVEL + 1):
         asked = asked[limits[asked] >= level]
         if not len(asked):
@@ -78,6 +79,10 @@ def probe_levels(bits: np.ndarray, keys: np.ndarray, first_level: int, limits: n
     return levels
 
 
+def _segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
+    return (keys >> np.uint64(32)).view(np.int64) % segments
+
+
 def _locate(keys: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each entry, its word within the key's segment and the bits that it sets there."""
     mixed = (keys + levels.astype(np.uint64)) * GOLDEN

@@ -5,26 +5,37 @@ n-gram counts, however rare, so a text that the model has learned from scores hi
 not fit into the filter are fetched by a join, which does shuffle the texts.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import chunk_slices, chunks, find_sorted, ngram_hashes, owners, run_sums
+from starmart.llm.batches import SMALL_BATCHES, chunks, find_sorted, ngram_hashes, positions_in_run, run_sums, text_udf
 from starmart.llm.bloom import LEVEL_COUNTS, MAX_LEVEL, build_filter, filter_bytes, level_of, probe_levels
-from starmart.llm.documents import unused_name
+from starmart.llm.documents import MAX_BROADCAST_IDS, unused_name
 from starmart.llm.ngrams import TOKENIZED_BYTES, Tokens
+from starmart.llm.packing import bucket_of, key_bounds, pack, pack_keys, pack_rows, run_bounds, unpack, unpack_keys
 from starmart.llm.shipping import loader_making_room
 from starmart.llm.unigram_model import add_half_probability
-from starmart.operators.joins import lookup
-from starmart.scratch import materialize
+from starmart.scratch import RELEASE_SHUFFLES, materialize, materialize_by
+from starmart.session import temporary_settings
 
 MAX_FILTER_BYTES = 128 * 2**20
 
+# A block of about this much text asks for its rare n-grams together, from buckets of about this many n-grams.
+BLOCK_BYTES = 3 * 2**20
+BUCKET_NGRAMS = 2**20
+BUCKETS_PER_TASK = 4
+
+# The blocks take turns in this many jobs, so that only a share of their n-grams is on disk at any time.
+TURNS = 8
+
 
 @dataclass(frozen=True)
 class BloomLanguageModel:
@@ -60,7 +71,8 @@ class BloomLanguageModel:
         floor = 1
         while entries_from(floor) and filter_bytes(entries_from(floor)) > max_filter_bytes:
             floor += 1
-        bits = build_filter(keys.where(F.col("level") >= floor), entries_from(floor))
+        fits = F.col("count") >= 2 ** (floor - 1)
+        bits = build_filter(keys.where(fits), entries_from(floor))
         return cls(
             order=max((size.n for size in sizes), default=1),
             tokens=sum(size.total for size in sizes if size.n == 1),
@@ -68,7 +80,7 @@ class BloomLanguageModel:
             context_weight=context_weight,
             bits=counts.sparkSession.sparkContext.broadcast(bits),
             floor=floor,
-            overflow=keys.where(F.col("level") < floor).select("key", "level") if floor > 1 else None,
+            overflow=keys.where(~fits).select("key", "level") if floor > 1 else None,
         )
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -78,67 +90,49 @@ class BloomLanguageModel:
         on the text alone, so ids may be null or repeated. A model that saw no text gives every text the score 0.
         No documents give no rows. An existing ``score`` is replaced, and all other columns pass through.
         """
-        load_bits, order, weight = loader_making_room(self.bits), self.order, self.context_weight
-        floor, totals = self.floor, (self.tokens, self.distinct_tokens)
-
-        def log_probabilities(texts: pa.Array, fetched: pa.StructArray) -> np.ndarray:
-            tokens = Tokens.split(texts)
-            counts = [LEVEL_COUNTS[levels] for _, levels in _levels(tokens, order, load_bits(), floor, fetched)]
-            probabilities = add_half_probability(counts[0], *totals)
-            context_sizes = tokens.context_sizes()
-            for size in range(1, order):
-                contexts = np.roll(counts[size - 1], 1)
-                known = (contexts > 0) & (context_sizes >= size)
-                probabilities += known * weight * (counts[size] / np.maximum(contexts, 1) - probabilities)
-            return run_sums(np.log10(probabilities) * (context_sizes > 0), tokens.offsets)
-
-        def scores(texts: pa.Array, fetched: pa.Array) -> pa.Array:
-            slices = chunk_slices(texts, TOKENIZED_BYTES)
-            parts = [log_probabilities(texts[rows], fetched[rows].flatten()) for rows in slices]
-            return pa.array(np.concatenate(parts))
-
-        name = unused_name(docs, "fetched")
-        score = F.arrow_udf(scores, "double")("text", F.col(name).levels)
-        return self._with_overflow(docs, name).withColumn("score", score).drop(name)
-
-    def _with_overflow(self, docs: DataFrame, name: str) -> DataFrame:
-        """Add a struct whose ``levels`` lists those n-grams of the row's text that did not fit into the filter."""
-        if self.overflow is None:
-            none = F.lit(None).cast("array<struct<key: bigint, level: int>>")
-            return docs.withColumn(name, F.struct(none.alias("levels")))
         load_bits, order, floor = loader_making_room(self.bits), self.order, self.floor
+        weigh = partial(_log_probabilities, weight=self.context_weight, totals=(self.tokens, self.distinct_tokens))
 
-        def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks(batches, TOKENIZED_BYTES):
-                tokens = Tokens.split(chunk["text"])
-                rows = chunk["row"].to_numpy()[owners(tokens.offsets)]
-                for grams, levels in _levels(tokens, order, load_bits(), floor):
-                    yield pa.record_batch({"row": rows[levels == 0], "key": grams[levels == 0].view(np.int64)})
-
-        row = F.xxhash64("doc_id", "text")
-        wanted = materialize(docs.select(row.alias("row"), "text").mapInArrow(missing, "row bigint, key bigint"))
-        fetched = (
-            lookup(wanted, self.overflow, ["key"], "inner")
-            .groupBy("row")
-            .agg(F.collect_set(F.struct("key", "level")).alias("levels"))
-            .select(F.struct("row", "levels").alias(name))
-        )
-        return docs.join(fetched, row == F.col(name).row, "left")
+        def probe(texts: pa.Array) -> _Probed:
+            return _Probed.of(Tokens.split(texts), order, load_bits(), floor)
+
+        if self.overflow is None:
+            score = text_udf(lambda texts: pa.array(weigh(probe(texts))), "double", TOKENIZED_BYTES)
+            return docs.withColumn("score", score("text"))
+
+        row = F.struct(F.xxhash64("doc_id", "text").alias("with_id"), F.xxhash64("text").alias("text"))
+        scores = _scores_with_overflow(docs.select(row.alias("row"), "text"), self.overflow, probe, weigh)
+        key, value = unused_name(docs, "row"), unused_name(docs, "score")
+        strategy = "broadcast" if scores.count() <= MAX_BROADCAST_IDS else "shuffle_hash"
+        scored = docs.withColumn(key, row).join(scores.toDF(key, value).hint(strategy), key, "left")
+        return scored.withColumn("score", F.col(value)).drop(key, value)
 
 
-def _levels(
-    tokens: Tokens, order: int, bits: np.ndarray, floor: int, fetched: pa.StructArray | None = None
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each n, the n-grams that end at each element and their levels, from the filter or else from ``fetched``.
+@dataclass(frozen=True)
+class _Probed:
+    """For each n, the ``levels`` of the n-grams that end at each element of a chunk. ``missing`` are those at 0."""
+
+    levels: np.ndarray
+    missing: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, tokens: Tokens, order: int, bits: np.ndarray, floor: int) -> "_Probed":
+        grams = np.stack(ngram_hashes(tokens.hashes, order))
+        levels = np.stack(list(_levels(grams, bits, floor)))
+        return cls(levels, grams[levels == 0], tokens.offsets)
+
+
+def _levels(ngrams: np.ndarray, bits: np.ndarray, floor: int) -> Iterator[np.ndarray]:
+    """For each n, the levels that the filter has for the n-grams that end at each element.
 
     The filter holds no n-gram below ``floor``, so a lower answer is a false positive and counts as none.
 
     An n-gram is no more frequent than the two shorter ones within it. Probing stops there, which saves most probes
     and most false positives, and keeps every conditional frequency at or below 1.
     """
-    fetched = fetched.sort(by="key") if fetched else None
-    limits = np.full(len(tokens.hashes), MAX_LEVEL)
-    for n, grams in enumerate(ngram_hashes(tokens.hashes, order), 1):
+    limits = np.full(ngrams.shape[1], MAX_LEVEL)
+    for grams in ngrams:
         asked = np.flatnonzero(limits)
         distinct = pa.array(grams[asked]).dictionary_encode()
         keys, codes = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
@@ -146,10 +140,84 @@ def _levels(
         key_limits[codes] = limits[asked]
         key_levels = probe_levels(bits, keys, 1, key_limits)
         key_levels[key_levels < floor] = 0
-        if fetched:
-            exact = find_sorted(fetched.field("key").to_numpy(), keys.view(np.int64), fetched.field("level").to_numpy())
-            key_levels = np.where(key_levels > 0, key_levels, exact)
-        levels = np.zeros(len(grams), np.int64)
+        levels = np.zeros(len(grams), np.uint8)
         levels[asked] = key_levels[codes]
-        yield grams, levels
+        yield levels
         limits = np.minimum(levels, np.roll(levels, 1))
+
+
+def _log_probabilities(probed: _Probed, weight: float, totals: tuple[int, int]) -> np.ndarray:
+    counts = LEVEL_COUNTS[probed.levels]
+    probabilities = add_half_probability(counts[0], *totals)
+    context_sizes = positions_in_run(probed.offsets)
+    for size in range(1, len(counts)):
+        contexts = np.roll(counts[size - 1], 1)
+        known = (contexts > 0) & (context_sizes >= size)
+        probabilities += known * weight * (counts[size] / np.maximum(contexts, 1) - probabilities)
+    return run_sums(np.log10(probabilities) * (context_sizes > 0), probed.offsets)
+
+
+def _scores_with_overflow(
+    texts: DataFrame, overflow: DataFrame, probe: Callable[[pa.Array], _Probed], weigh: Callable[[_Probed], np.ndarray]
+) -> DataFrame:
+    """Each distinct ``row`` of ``texts`` and its ``score``.
+
+    A block of texts sends out the distinct n-grams that the filter lacks, sorted and packed, and gets back only their
+    levels in the same order. A row's block follows from its content, so a task that is run again asks the same.
+    """
+    text_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text"))) + 16 * F.count("*")).first()[0]
+    blocks = max(ceil(text_bytes / BLOCK_BYTES), 1)
+    buckets = max(ceil(overflow.count() / BUCKET_NGRAMS), 1)
+    packed = pack_rows(overflow, "bucket", partial(bucket_of, buckets=buckets))
+    held = materialize_by(packed, "bucket", ceil(buckets / BUCKETS_PER_TASK))
+
+    def probed(block: pa.Table) -> list[_Probed]:
+        return [probe(chunk["text"]) for chunk in chunks(block.to_batches(), TOKENIZED_BYTES)]
+
+    def ask(block: pa.Table) -> pa.Table:
+        keys = np.concatenate([part.missing for part in probed(block)])
+        keys.sort()
+        keys = keys[run_bounds(keys)[:-1]]
+        bucket = bucket_of(keys, buckets)
+        bounds = run_bounds(bucket)
+        sender = np.full(len(bounds) - 1, block["block"][0].as_py())
+        return pa.table({"block": sender, "bucket": bucket[bounds[:-1]], "key": pack_keys(keys, bounds)})
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        parts = probed(block)
+        _fill_missing(parts, unpack(answers.sort_by("bucket")["level"], np.uint8))
+        return pa.table({"row": block["row"], "score": np.concatenate([weigh(part) for part in parts])})
+
+    def blocks_of(turn: int) -> GroupedData:
+        share = texts.withColumn("block", F.pmod("row.with_id", F.lit(blocks))).where(F.col("block") % TURNS == turn)
+        return share.repartition("block").dropDuplicates(["block", "row"]).groupBy("block")
+
+    def scores_of(turn: int) -> DataFrame:
+        asked = blocks_of(turn).applyInArrow(ask, "block bigint, bucket bigint, key binary")
+        by_bucket = asked.groupBy("bucket").cogroup(held.groupBy("bucket"))
+        answers = by_bucket.applyInArrow(_answer, "block bigint, bucket bigint, level binary")
+        by_block = blocks_of(turn).cogroup(answers.groupBy("block"))
+        return materialize(by_block.applyInArrow(score, texts.select("row", F.lit(0.0).alias("score")).schema))
+
+    with temporary_settings(texts.sparkSession, RELEASE_SHUFFLES | SMALL_BATCHES):
+        return reduce(DataFrame.union, [scores_of(turn) for turn in range(min(TURNS, blocks))])
+
+
+def _answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+    """For each row of keys that a bucket is ``asked`` for, their levels among those ``held``, or 0."""
+    keys = unpack_keys(held["key"])
+    order = np.argsort(keys, kind="stable")
+    keys, levels = keys[order], unpack(held["level"], np.uint8)[order]
+    found = pack(find_sorted(keys, unpack_keys(asked["key"]), levels), key_bounds(asked["key"]))
+    return pa.table({"block": asked["block"], "bucket": asked["bucket"], "level": found})
+
+
+def _fill_missing(parts: list[_Probed], fetched: np.ndarray) -> None:
+    """Put in the levels of the missing n-grams. ``fetched`` has one for each distinct n-gram, in their order."""
+    keys = np.concatenate([part.missing for part in parts])
+    order = np.argsort(keys)
+    keys = keys[order]
+    levels = np.empty(len(keys), np.uint8)
+    levels[order] = np.repeat(fetched, np.diff(run_bounds(keys)))
+    for part in parts:
+        part.levels[part.levels == 0], levels = np.split(levels, [len(part.missing)])

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import SMALL_BATCHES, Words, chunks, ngram_hashes, positions_in_run
+from starmart.llm.packing import bucket_of, pack, pack_keys, run_bounds, unpack, unpack_keys
 from starmart.scratch import RELEASE_SHUFFLES, materialize
 from starmart.session import shuffle_partitions, temporary_settings
 
@@ -30,6 +31,9 @@ SENT_NGRAMS = 2**17
 # A bucket's counts are added up whenever this many have come in.
 MERGED_COUNTS = 2**22
 
+# Parquet then stores the gaps between sorted keys, which take about five bytes instead of eight.
+KEYS_AS_GAPS = {"parquet.writer.version": "v2", "parquet.enable.dictionary#key": "false"}
+
 
 @dataclass(frozen=True)
 class Tokens:
@@ -78,7 +82,7 @@ def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
     def add_up(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, parts = group[0].as_py(), []
         for batch in batches:
-            parts.append((_unpacked(batch["keys"], np.int64), _unpacked(batch["counts"], np.uint32)))
+            parts.append((unpack_keys(batch["keys"]).view(np.int64), unpack(batch["counts"], np.uint32)))
             if sum(len(keys) for keys, _ in parts[1:]) > MERGED_COUNTS:
                 parts = [_summed(parts)]
         keys, counts = _summed(parts)
@@ -89,7 +93,8 @@ def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
             docs.select("text")
             .mapInArrow(count_and_pack, "n bigint, bucket bigint, keys binary, counts binary")
             .groupBy("n", "bucket")
-            .applyInArrow(add_up, "n bigint, key bigint, count bigint")
+            .applyInArrow(add_up, "n bigint, key bigint, count bigint"),
+            KEYS_AS_GAPS,
         )
 
 
@@ -104,39 +109,23 @@ def _combined(parts: list[Tokens], order: int, buckets: int) -> Iterator[pa.Reco
 
 def _counted(n: int, grams: np.ndarray, buckets: int) -> pa.RecordBatch:
     """The distinct ones among sorted ``grams`` and their counts, in one row for each bucket that has some."""
-    starts = _run_starts(grams).astype(np.uint32)
-    keys, counts = grams[starts], np.diff(starts, append=np.uint32(len(grams)))
-    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
-    bounds = np.append(_run_starts(bucket), len(keys))
+    runs = run_bounds(grams)
+    keys, counts = grams[runs[:-1]], np.diff(runs).astype(np.uint32)
+    bucket = bucket_of(keys, buckets)
+    bounds = run_bounds(bucket)
     return pa.record_batch(
         {
             "n": np.full(len(bounds) - 1, n),
             "bucket": bucket[bounds[:-1]],
-            "keys": _packed(keys, bounds),
-            "counts": _packed(counts, bounds),
+            "keys": pack_keys(keys, bounds),
+            "counts": pack(counts, bounds),
         }
     )
 
 
-def _run_starts(values: np.ndarray) -> np.ndarray:
-    is_start = np.ones(len(values), bool)
-    np.not_equal(values[1:], values[:-1], out=is_start[1:])
-    return np.flatnonzero(is_start)
-
-
-def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The runs of ``values`` between ``bounds`` as binary values, without copying them."""
-    offsets = (bounds * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
-
-
-def _unpacked(column: pa.Array, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype)
-
-
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     keys, counts = map(np.concatenate, zip(*parts))
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
-    starts = _run_starts(keys)
+    starts = run_bounds(keys)[:-1]
     return keys[starts], np.add.reduceat(counts[order].astype(np.int64), starts)

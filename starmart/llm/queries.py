@@ -22,6 +22,7 @@ from starmart.llm.ngrams import count_ngrams
 from starmart.llm.quality_rules import judge_documents
 from starmart.llm.unigram_model import unigram_scores
 from starmart.llm.url_filter import UrlRule, judge_urls
+from starmart.operators.joins import null_safe_join
 from starmart.operators.sizing import spread_if_small
 from starmart.snapshot import Snapshot
 
@@ -80,7 +81,10 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram and a unigram model, both learned from four fifths of them."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", in_fold(1, 5).alias("held_out"), "text")
     counts = count_ngrams(docs.where("NOT held_out"), order=3)
-    scored = unigram_scores(BloomLanguageModel.from_counts(counts).score(docs), counts)
+    # The two models' scores meet without their texts, which then need no shuffle.
+    docs, keys = docs.withColumn("digest", F.xxhash64("text")), ["doc_id", "digest"]
+    trigram = BloomLanguageModel.from_counts(counts).score(docs).select(*keys, "score").dropDuplicates(keys)
+    scored = null_safe_join(unigram_scores(docs, counts), trigram, keys)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -12,7 +12,7 @@ from starmart.llm.bloom import level_of
 from starmart.llm.documents import unused_name
 from starmart.llm.ngrams import END
 from starmart.operators.joins import lookup
-from starmart.scratch import materialize
+from starmart.scratch import RELEASE_SHUFFLES, materialize
 from starmart.session import temporary_settings
 
 # At 16 bytes each.
@@ -60,7 +60,7 @@ def unigram_scores(docs: DataFrame, counts: DataFrame, max_broadcast_tokens: int
     row, partial, found = (unused_name(docs, stem) for stem in ("row", "partial", "found"))
     scorer = text_udf(score_frequent, "tokens bigint, score double, rest array<bigint>")
     added = {row: F.monotonically_increasing_id(), partial: scorer("text")}
-    with temporary_settings(docs.sparkSession, SMALL_BATCHES):
+    with temporary_settings(docs.sparkSession, RELEASE_SHUFFLES | SMALL_BATCHES):
         scored = materialize(docs.withColumns(added).drop("text"))
     rest = scored.select(row, F.explode(F.col(partial).rest).alias("key"))
     # Decimals add up to the same in any order.

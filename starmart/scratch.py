@@ -1,15 +1,17 @@
 """Working space that every executor can reach and that outlives any one of them.
 
 Everything that an application writes there lies in one folder, ``starmart-<application id>``, which can be expired
-once the application has ended.
+once the application has ended. Beside it lies the folder in which Spark keeps the application's checkpoints.
 """
 
 import tempfile
+from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.filesystem import NO_SUCCESS_FILE, join_path
+from starmart.session import temporary_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -35,12 +37,24 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return join_path(shared_folder(spark), application, f"{purpose}-{uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     This cuts the lineage, survives the loss of executors and tells the optimizer the true size of the rows.
+    ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.options(**NO_SUCCESS_FILE).parquet(path)
+    rows.write.options(**NO_SUCCESS_FILE, **(options or {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_by(rows: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Checkpoint ``rows`` partitioned by ``key``, so that later jobs group them by it without shuffling them again."""
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    # The checkpoint of an adaptive plan forgets its partitioning.
+    with temporary_settings(spark, RELEASE_SHUFFLES | {"spark.sql.adaptive.enabled": "false"}):
+        return rows.repartition(partitions, key).checkpoint()

@@ -2,7 +2,9 @@ import math
 import random
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from starmart.llm import bloom
 from starmart.llm.language_model import MAX_FILTER_BYTES, BloomLanguageModel
 from starmart.llm.ngrams import count_ngrams
 from starmart.llm.unigram_model import unigram_scores
+from starmart.scratch import materialize_by
 from tests.llm.corpus import column_by_id, documents, lower_words
 from tests.support import as_if_large, frame, plan_of
 
@@ -68,6 +71,11 @@ def test_counts_do_not_depend_on_how_they_are_batched(spark, counts):
     assert sorted(in_small_batches.collect()) == sorted(counts.collect())
 
 
+def test_stored_counts_take_less_room_than_their_hashes(spark):
+    counted = count_ngrams(documents(spark, [" ".join(f"w{i}" for i in range(100_000))]), order=3)
+    assert sum(Path(urlparse(file).path).stat().st_size for file in counted.inputFiles()) < 7 * counted.count()
+
+
 def test_a_full_filter_never_underestimates_and_rarely_overestimates(spark):
     chance = np.random.default_rng(0)
     keys, absent = chance.integers(2**64, size=(2, 130_000), dtype=np.uint64)
@@ -107,6 +115,20 @@ def test_ngrams_that_do_not_fit_the_filter_are_joined_whatever_the_ids(spark, co
     assert [row.score for row in scored] == pytest.approx([interpolated_score(row.text) for row in scored])
 
 
+def test_joined_scores_do_not_depend_on_blocks_buckets_and_turns(spark, counts):
+    texts = [*SCORED, *TRAINING[:20]]
+    with patch.multiple("starmart.llm.language_model", BLOCK_BYTES=1000, BUCKET_NGRAMS=1000, TURNS=2):
+        scored = BloomLanguageModel.from_counts(counts, max_filter_bytes=0).score(documents(spark, texts))
+    assert scored.columns == [*documents(spark, texts).columns, "score"]
+    assert column_by_id(scored, "score") == pytest.approx([interpolated_score(text) for text in texts])
+
+
+def test_rows_stored_by_their_bucket_are_not_shuffled_again(spark):
+    stored = materialize_by(spark.range(100).selectExpr("id % 5 AS bucket"), "bucket", 3)
+    assert "Exchange" not in plan_of(stored.groupBy("bucket").count())
+    assert stored.count() == 100
+
+
 def test_false_positives_of_a_partly_filled_filter_do_not_hide_joined_ngrams(spark, counts):
     room = sum(count.bit_length() for count in COUNTS.values() if count >= 32)
     with patch("starmart.llm.language_model.filter_bytes", lambda entries: entries):
