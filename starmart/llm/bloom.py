@@ -9,11 +9,10 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from starmart.llm.batches import GOLDEN, ranges
-from starmart.llm.packing import pack_rows, unpack, unpack_keys
+from starmart.llm.packing import pack_groups, pack_rows, unpack, unpack_keys
 from starmart.scratch import RELEASE_SHUFFLES, materialize
 from starmart.session import temporary_settings
 
@@ -21,16 +20,25 @@ from starmart.session import temporary_settings
 BITS_PER_ENTRY = 16
 BITS_SET = 5
 
+# For each two numbers of six bits, read as one, the word that has those two bits set.
+BIT_PAIRS = np.array([1 << high | 1 << low for high in range(64) for low in range(64)], np.uint64)
+
 # All entries of a key lie in one segment, so that tasks can build segments on their own.
 SEGMENT_WORDS = 2**16
 MAX_LEVEL = 63
 
+# So many keys are probed together, which keeps their arrays in the processor's cache.
+PROBED_KEYS = 2**17
+
 # The count that each level stands for: the geometric middle of its range.
 LEVEL_COUNTS = np.array([0.0, *((2 ** (level - 1) * (2**level - 1)) ** 0.5 for level in range(1, MAX_LEVEL + 1))])
 
+SHARES = "segment bigint, key binary, first_level binary, level binary"
+
 
-def level_of(count: Column) -> Column:
-    return F.length(F.bin(count))
+def levels_of(counts: np.ndarray) -> np.ndarray:
+    """The number of binary digits of each count. A count of 0 has none."""
+    return np.frexp(counts)[1].astype(np.uint8)
 
 
 def filter_bytes(entries: int) -> int:
@@ -45,6 +53,19 @@ def _segments(entries: int) -> int:
 def build_filter(keys: DataFrame, entries: int) -> np.ndarray:
     """A filter in which each ``key`` has the levels from its ``first_level`` to its ``level``, ``entries`` in all."""
     segments = _segments(entries)
+    shares = pack_rows(keys.select("key", "first_level", "level"), "segment", lambda key: _segment_of(key, segments))
+    return build_from_shares(shares, entries)
+
+
+def segment_shares(keys: np.ndarray, levels: np.ndarray, entries: int) -> pa.RecordBatch:
+    """What keys with all levels up to their own add to each segment of a filter for ``entries``, as ``SHARES``."""
+    others = {"first_level": np.ones_like(levels), "level": levels}
+    return pack_groups("segment", _segment_of(keys, _segments(entries)), keys, others)
+
+
+def build_from_shares(shares: DataFrame, entries: int) -> np.ndarray:
+    """:func:`build_filter` for keys that :func:`segment_shares` has packed."""
+    segments = _segments(entries)
 
     def build_segment(share: pa.Table) -> pa.Table:
         first, last = (unpack(share[name], np.uint8).astype(np.int64) for name in ("first_level", "level"))
@@ -54,9 +75,8 @@ def build_filter(keys: DataFrame, entries: int) -> np.ndarray:
         np.bitwise_or.at(words, places, masks)
         return pa.table({"segment": share["segment"][:1], "words": [words.tobytes()]})
 
-    shares = pack_rows(keys.select("key", "first_level", "level"), "segment", lambda key: _segment_of(key, segments))
     # Storing the segments lets all tasks run at once, and yet hands their results over one by one.
-    with temporary_settings(keys.sparkSession, RELEASE_SHUFFLES):
+    with temporary_settings(shares.sparkSession, RELEASE_SHUFFLES):
         built = materialize(shares.groupBy("segment").applyInArrow(build_segment, "segment bigint, words binary"))
     bits = np.zeros((segments, SEGMENT_WORDS), np.uint64)
     for segment, words in built.toLocalIterator():
@@ -65,18 +85,22 @@ def build_filter(keys: DataFrame, entries: int) -> np.ndarray:
 
 
 def probe_levels(bits: np.ndarray, keys: np.ndarray, first_level: int, limits: np.ndarray) -> np.ndarray:
-    """The level of each key, or 0 if it lacks ``first_level``. No key is probed beyond its limit."""
-    levels = np.zeros(len(keys), np.int64)
-    asked = np.arange(len(keys))
-    segment_starts = _segment_of(keys, len(bits)) * SEGMENT_WORDS
-    for level in range(first_level, MAX_LEVEL + 1):
-        asked = asked[limits[asked] >= level]
-        if not len(asked):
-            break
-        places, masks = _locate(keys[asked], np.array([level]))
-        asked = asked[bits.take(segment_starts[asked] + places) & masks == masks]
-        levels[asked] = level
-    return levels
+    """The level of each key, or 0 if it lacks ``first_level``. No key is read beyond its limit."""
+    levels = np.zeros(len(keys), np.uint8)
+    candidates = np.flatnonzero(limits >= first_level)
+    for start in range(0, len(candidates), PROBED_KEYS):
+        asked = candidates[start : start + PROBED_KEYS]
+        left = keys.take(asked)
+        segment_starts = _segment_of(left, len(bits)) * SEGMENT_WORDS
+        for level in range(first_level, MAX_LEVEL + 1):
+            places, masks = _locate(left, np.uint64(level))
+            places += segment_starts
+            passed = np.flatnonzero(bits.take(places) & masks == masks)
+            if not len(passed):
+                break
+            asked, left, segment_starts = asked.take(passed), left.take(passed), segment_starts.take(passed)
+            levels[asked] = level
+    return np.minimum(levels, limits)
 
 
 def _segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
@@ -85,9 +109,11 @@ def _segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
 
 def _locate(keys: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each entry, its word within the key's segment and the bits that it sets there."""
-    mixed = (keys + levels.astype(np.uint64)) * GOLDEN
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * GOLDEN
-    masks = np.zeros(len(keys), np.uint64)
-    for shift in range(64 - 6 * BITS_SET, 64, 6):
-        masks |= np.uint64(1) << ((mixed >> np.uint64(shift)) & np.uint64(63))
+    mixed = keys + levels.astype(np.uint64)
+    mixed *= GOLDEN
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= GOLDEN
+    masks = np.uint64(1) << (mixed >> np.uint64(58))
+    for shift in range(64 - 6 * BITS_SET, 58, 12):
+        masks |= BIT_PAIRS.take((mixed >> np.uint64(shift)).view(np.int64) & (len(BIT_PAIRS) - 1))
     return (mixed >> np.uint64(16)).view(np.int64) & (SEGMENT_WORDS - 1), masks

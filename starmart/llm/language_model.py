@@ -8,30 +8,40 @@ not fit into the filter are fetched by a join, which does shuffle the texts.
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import SMALL_BATCHES, chunks, find_sorted, ngram_hashes, positions_in_run, run_sums, text_udf
-from starmart.llm.bloom import LEVEL_COUNTS, MAX_LEVEL, build_filter, filter_bytes, level_of, probe_levels
+from starmart.llm.batches import SMALL_BATCHES, chunks, ngram_hashes, positions_in_run, run_sums, text_udf
+from starmart.llm.bloom import (
+    LEVEL_COUNTS,
+    MAX_LEVEL,
+    SHARES,
+    build_from_shares,
+    filter_bytes,
+    levels_of,
+    probe_levels,
+    segment_shares,
+)
+from starmart.llm.count_lookup import QUESTIONS, answers_to, counts_from, questions
 from starmart.llm.documents import MAX_BROADCAST_IDS, unused_name
-from starmart.llm.ngrams import TOKENIZED_BYTES, Tokens
-from starmart.llm.packing import bucket_of, key_bounds, pack, pack_keys, pack_rows, run_bounds, unpack, unpack_keys
+from starmart.llm.ngrams import BUCKET_NGRAMS, TOKENIZED_BYTES, PackedCounts, Tokens
 from starmart.llm.shipping import loader_making_room
 from starmart.llm.unigram_model import add_half_probability
-from starmart.scratch import RELEASE_SHUFFLES, materialize, materialize_by
+from starmart.scratch import RELEASE_SHUFFLES, materialize
 from starmart.session import temporary_settings
 
 MAX_FILTER_BYTES = 128 * 2**20
 
-# A block of about this much text asks for its rare n-grams together, from buckets of about this many n-grams.
+# A block of about this much text asks for its rare n-grams together.
 BLOCK_BYTES = 3 * 2**20
-BUCKET_NGRAMS = 2**20
-BUCKETS_PER_TASK = 4
+
+# Each block is one large value that is compressed already, so Parquet should hold only a few of them at a time.
+BLOCK_WRITING = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
+BLOCK_READING = {"spark.sql.parquet.columnarReaderBatchSize": "4"}
 
 # The blocks take turns in this many jobs, so that only a share of their n-grams is on disk at any time.
 TURNS = 8
@@ -39,7 +49,7 @@ TURNS = 8
 
 @dataclass(frozen=True)
 class BloomLanguageModel:
-    """The filter ``bits`` has the n-grams from level ``floor`` up, and ``overflow`` (key, level) has any others."""
+    """The filter ``bits`` has the n-grams from level ``floor`` up, and any others are fetched from ``counts``."""
 
     order: int
     tokens: int
@@ -47,11 +57,11 @@ class BloomLanguageModel:
     context_weight: float
     bits: Broadcast
     floor: int
-    overflow: DataFrame | None
+    counts: PackedCounts
 
     @classmethod
     def from_counts(
-        cls, counts: DataFrame, context_weight: float = 0.2, max_filter_bytes: int = MAX_FILTER_BYTES
+        cls, counts: DataFrame | PackedCounts, context_weight: float = 0.2, max_filter_bytes: int = MAX_FILTER_BYTES
     ) -> "BloomLanguageModel":
         """Build the model from :func:`starmart.llm.ngrams.count_ngrams`.
 
@@ -60,29 +70,32 @@ class BloomLanguageModel:
         No level is read too low under any bound. The filter reads about 1 in 200 too high while the join is exact, and
         only by that do the scores depend on the bound.
         """
-        keys = counts.withColumns({"first_level": F.lit(1), "level": level_of(F.col("count"))})
-        entries = F.sum("level").alias("entries")
-        sizes = keys.groupBy("n", "level").agg(entries, F.count("*").alias("keys"), F.sum("count").alias("total"))
-        sizes = sizes.collect()
+        counts = PackedCounts.of(counts, BUCKET_NGRAMS)
+        sizes = counts.sizes()
 
         def entries_from(level: int) -> int:
-            return sum(size.entries for size in sizes if size.level >= level)
+            return sum(size.level * size.keys for size in sizes if size.level >= level)
 
         floor = 1
         while entries_from(floor) and filter_bytes(entries_from(floor)) > max_filter_bytes:
             floor += 1
-        fits = F.col("count") >= 2 ** (floor - 1)
-        bits = build_filter(keys.where(fits), entries_from(floor))
         return cls(
             order=max((size.n for size in sizes), default=1),
             tokens=sum(size.total for size in sizes if size.n == 1),
             distinct_tokens=sum(size.keys for size in sizes if size.n == 1),
             context_weight=context_weight,
-            bits=counts.sparkSession.sparkContext.broadcast(bits),
+            bits=counts.rows.sparkSession.sparkContext.broadcast(_filter_of(counts, floor, entries_from(floor))),
             floor=floor,
-            overflow=keys.where(~fits).select("key", "level") if floor > 1 else None,
+            counts=counts,
         )
 
+    @property
+    def overflow(self) -> DataFrame | None:
+        """``key`` and ``level`` of the n-grams that the filter lacks, if there are any."""
+        if self.floor == 1:
+            return None
+        return self.counts.unpacked(last_level=self.floor - 1).select("key", F.length(F.bin("count")).alias("level"))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the log10 probability of all tokens of each row's ``text``.
 
@@ -96,18 +109,27 @@ class BloomLanguageModel:
         def probe(texts: pa.Array) -> _Probed:
             return _Probed.of(Tokens.split(texts), order, load_bits(), floor)
 
-        if self.overflow is None:
+        if floor == 1:
             score = text_udf(lambda texts: pa.array(weigh(probe(texts))), "double", TOKENIZED_BYTES)
             return docs.withColumn("score", score("text"))
 
         row = F.struct(F.xxhash64("doc_id", "text").alias("with_id"), F.xxhash64("text").alias("text"))
-        scores = _scores_with_overflow(docs.select(row.alias("row"), "text"), self.overflow, probe, weigh)
+        scores = _scores_with_overflow(docs.select(row.alias("row"), "text"), self.counts, probe, weigh)
         key, value = unused_name(docs, "row"), unused_name(docs, "score")
         strategy = "broadcast" if scores.count() <= MAX_BROADCAST_IDS else "shuffle_hash"
         scored = docs.withColumn(key, row).join(scores.toDF(key, value).hint(strategy), key, "left")
         return scored.withColumn("score", F.col(value)).drop(key, value)
 
 
+def _filter_of(counts: PackedCounts, floor: int, entries: int) -> np.ndarray:
+    def shares(_: int, keys: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+        fits = numbers >= 2 ** (floor - 1)
+        return segment_shares(keys[fits], levels_of(numbers[fits]), entries)
+
+    with temporary_settings(counts.rows.sparkSession, SMALL_BATCHES):
+        return build_from_shares(counts.map(shares, SHARES), entries)
+
+
 @dataclass(frozen=True)
 class _Probed:
     """For each n, the ``levels`` of the n-grams that end at each element of a chunk. ``missing`` are those at 0."""
@@ -131,12 +153,12 @@ def _levels(ngrams: np.ndarray, bits: np.ndarray, floor: int) -> Iterator[np.nda
     An n-gram is no more frequent than the two shorter ones within it. Probing stops there, which saves most probes
     and most false positives, and keeps every conditional frequency at or below 1.
     """
-    limits = np.full(ngrams.shape[1], MAX_LEVEL)
+    limits = np.full(ngrams.shape[1], MAX_LEVEL, np.uint8)
     for grams in ngrams:
         asked = np.flatnonzero(limits)
         distinct = pa.array(grams[asked]).dictionary_encode()
         keys, codes = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
-        key_limits = np.zeros(len(keys), np.int64)
+        key_limits = np.zeros(len(keys), np.uint8)
         key_limits[codes] = limits[asked]
         key_levels = probe_levels(bits, keys, 1, key_limits)
         key_levels[key_levels < floor] = 0
@@ -158,66 +180,65 @@ def _log_probabilities(probed: _Probed, weight: float, totals: tuple[int, int])
 
 
 def _scores_with_overflow(
-    texts: DataFrame, overflow: DataFrame, probe: Callable[[pa.Array], _Probed], weigh: Callable[[_Probed], np.ndarray]
+    texts: DataFrame, counts: PackedCounts, probe: Callable[[pa.Array], _Probed], weigh: Callable[[_Probed], np.ndarray]
 ) -> DataFrame:
     """Each distinct ``row`` of ``texts`` and its ``score``.
 
-    A block of texts sends out the distinct n-grams that the filter lacks, sorted and packed, and gets back only their
-    levels in the same order. A row's block follows from its content, so a task that is run again asks the same.
+    A block of texts asks ``counts`` for the n-grams that the filter lacks, and is shuffled, compressed, to meet the
+    answers. The blocks are stored first, so a task that is run again asks the same.
     """
-    text_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text"))) + 16 * F.count("*")).first()[0]
-    blocks = max(ceil(text_bytes / BLOCK_BYTES), 1)
-    buckets = max(ceil(overflow.count() / BUCKET_NGRAMS), 1)
-    packed = pack_rows(overflow, "bucket", partial(bucket_of, buckets=buckets))
-    held = materialize_by(packed, "bucket", ceil(buckets / BUCKETS_PER_TASK))
-
-    def probed(block: pa.Table) -> list[_Probed]:
-        return [probe(chunk["text"]) for chunk in chunks(block.to_batches(), TOKENIZED_BYTES)]
-
-    def ask(block: pa.Table) -> pa.Table:
-        keys = np.concatenate([part.missing for part in probed(block)])
-        keys.sort()
-        keys = keys[run_bounds(keys)[:-1]]
-        bucket = bucket_of(keys, buckets)
-        bounds = run_bounds(bucket)
-        sender = np.full(len(bounds) - 1, block["block"][0].as_py())
-        return pa.table({"block": sender, "bucket": bucket[bounds[:-1]], "key": pack_keys(keys, bounds)})
-
-    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        parts = probed(block)
-        _fill_missing(parts, unpack(answers.sort_by("bucket")["level"], np.uint8))
+    buckets, schema = counts.buckets, texts.select("row", F.lit(0.0).alias("score")).schema
+
+    def probed(block: pa.Table) -> tuple[list[_Probed], np.ndarray]:
+        parts = [probe(chunk["text"]) for chunk in block.to_batches()]
+        return parts, np.concatenate([part.missing for part in parts])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, stored in zip(batch["block"].to_pylist(), batch["texts"]):
+                yield questions(block, probed(_decompressed(stored))[1], buckets)
+
+    def score(stored: pa.Table, answers: pa.Table) -> pa.Table:
+        block = _decompressed(stored["texts"][0])
+        parts, missing = probed(block)
+        levels = levels_of(counts_from(answers, missing))
+        for part in parts:
+            part.levels[part.levels == 0], levels = np.split(levels, [len(part.missing)])
         return pa.table({"row": block["row"], "score": np.concatenate([weigh(part) for part in parts])})
 
-    def blocks_of(turn: int) -> GroupedData:
-        share = texts.withColumn("block", F.pmod("row.with_id", F.lit(blocks))).where(F.col("block") % TURNS == turn)
-        return share.repartition("block").dropDuplicates(["block", "row"]).groupBy("block")
-
-    def scores_of(turn: int) -> DataFrame:
-        asked = blocks_of(turn).applyInArrow(ask, "block bigint, bucket bigint, key binary")
-        by_bucket = asked.groupBy("bucket").cogroup(held.groupBy("bucket"))
-        answers = by_bucket.applyInArrow(_answer, "block bigint, bucket bigint, level binary")
-        by_block = blocks_of(turn).cogroup(answers.groupBy("block"))
-        return materialize(by_block.applyInArrow(score, texts.select("row", F.lit(0.0).alias("score")).schema))
-
-    with temporary_settings(texts.sparkSession, RELEASE_SHUFFLES | SMALL_BATCHES):
-        return reduce(DataFrame.union, [scores_of(turn) for turn in range(min(TURNS, blocks))])
-
-
-def _answer(asked: pa.Table, held: pa.Table) -> pa.Table:
-    """For each row of keys that a bucket is ``asked`` for, their levels among those ``held``, or 0."""
-    keys = unpack_keys(held["key"])
-    order = np.argsort(keys, kind="stable")
-    keys, levels = keys[order], unpack(held["level"], np.uint8)[order]
-    found = pack(find_sorted(keys, unpack_keys(asked["key"]), levels), key_bounds(asked["key"]))
-    return pa.table({"block": asked["block"], "bucket": asked["bucket"], "level": found})
-
-
-def _fill_missing(parts: list[_Probed], fetched: np.ndarray) -> None:
-    """Put in the levels of the missing n-grams. ``fetched`` has one for each distinct n-gram, in their order."""
-    keys = np.concatenate([part.missing for part in parts])
-    order = np.argsort(keys)
-    keys = keys[order]
-    levels = np.empty(len(keys), np.uint8)
-    levels[order] = np.repeat(fetched, np.diff(run_bounds(keys)))
-    for part in parts:
-        part.levels[part.levels == 0], levels = np.split(levels, [len(part.missing)])
+    def scores_of(share: DataFrame) -> DataFrame:
+        answers = answers_to(share.mapInArrow(ask, QUESTIONS), counts)
+        return materialize(share.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema))
+
+    with temporary_settings(texts.sparkSession, RELEASE_SHUFFLES | SMALL_BATCHES | BLOCK_READING):
+        blocks = texts.mapInArrow(_compressed_blocks, "texts binary").withColumn("block", F.monotonically_increasing_id())
+        blocks = materialize(blocks.withColumn("turn", (F.col("block") + F.spark_partition_id()) % TURNS), BLOCK_WRITING)
+        turns = sorted(row.turn for row in blocks.select("turn").distinct().collect()) or [0]
+        scores = [scores_of(blocks.where(F.col("turn") == turn).drop("turn")) for turn in turns]
+        return materialize(reduce(DataFrame.union, scores).dropDuplicates(["row"]))
+
+
+def _compressed_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows with about ``BLOCK_BYTES`` of whole texts, each such block as one value."""
+    parts, size = [], 0
+    for chunk in chunks(batches, TOKENIZED_BYTES):
+        parts.append(chunk)
+        size += chunk.nbytes
+        if size >= BLOCK_BYTES:
+            yield _compressed(parts)
+            parts, size = [], 0
+    if parts:
+        yield _compressed(parts)
+
+
+def _compressed(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, parts[0].schema, options=options) as writer:
+        for part in parts:
+            writer.write_batch(part)
+    return pa.record_batch({"texts": [sink.getvalue().to_pybytes()]})
+
+
+def _decompressed(block: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(block.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()

@@ -1,19 +1,30 @@
 """Exact counts of the word n-grams of a corpus, by their 64-bit hashes."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import SMALL_BATCHES, Words, chunks, ngram_hashes, positions_in_run
-from starmart.llm.packing import bucket_of, pack, pack_keys, run_bounds, unpack, unpack_keys
-from starmart.scratch import RELEASE_SHUFFLES, materialize
-from starmart.session import shuffle_partitions, temporary_settings
+from starmart.llm.bloom import MAX_LEVEL, levels_of
+from starmart.llm.packing import (
+    bucket_of,
+    gathered,
+    key_bounds,
+    pack_counts,
+    pack_keys,
+    run_bounds,
+    unpack_counts,
+    unpack_keys,
+)
+from starmart.scratch import materialize, materialize_in_place
+from starmart.session import temporary_settings
 
 # No word is empty, so this hash is free to mark the end of a text.
 END = np.uint64(xxhash.xxh3_64_intdigest(b""))
@@ -25,6 +36,10 @@ TOKENIZED_BYTES = 2**19
 COMBINED_BYTES = 16 * 2**20
 BUCKET_BYTES = 8 * 2**20
 
+# Counts that come as rows are packed into buckets of about this many n-grams.
+BUCKET_NGRAMS = 2**20
+BUCKETS_PER_TASK = 4
+
 # The counts of this many n-grams leave Python in one batch, which then takes at most 1.5 MB.
 SENT_NGRAMS = 2**17
 
@@ -34,6 +49,8 @@ MERGED_COUNTS = 2**22
 # Parquet then stores the gaps between sorted keys, which take about five bytes instead of eight.
 KEYS_AS_GAPS = {"parquet.writer.version": "v2", "parquet.enable.dictionary#key": "false"}
 
+SHARES = "n bigint, bucket bigint, keys binary, counts binary"
+
 
 @dataclass(frozen=True)
 class Tokens:
@@ -57,16 +74,87 @@ class Tokens:
         return ngram_hashes(self.hashes, n)[-1][self.context_sizes() >= max(n - 1, 1)]
 
 
-def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
+@dataclass(frozen=True)
+class PackedCounts:
+    """Counts with one of ``rows`` for each ``n`` and ``bucket`` of hashes, which has its sorted ``keys`` and ``counts``.
+
+    The rows are stored by bucket, so whatever asks for counts travels to them, and they are not shuffled again.
+    """
+
+    rows: DataFrame
+    buckets: int
+
+    @classmethod
+    def of(cls, counts: "DataFrame | PackedCounts", bucket_ngrams: int = BUCKET_NGRAMS) -> "PackedCounts":
+        """Pack rows of ``n``, ``key`` and ``count``. Packed counts stay as they are."""
+        if isinstance(counts, cls):
+            return counts
+        buckets = max(ceil(counts.count() / bucket_ngrams), 1)
+
+        def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for table in gathered(batches):
+                lengths, keys, numbers = (column.to_numpy() for column in table.columns)
+                for n in np.unique(lengths):
+                    yield _shares(n, *_summed([(keys[lengths == n].view(np.uint64), numbers[lengths == n])]), buckets)
+
+        rows = counts.select(F.col("n").cast("bigint"), "key", "count")
+        return _added_up(rows.mapInArrow(pack_batches, SHARES), buckets)
+
+    def of_length(self, n: int) -> "PackedCounts":
+        return PackedCounts(self.rows.where(F.col("n") == n), self.buckets)
+
+    def map(self, function: Callable[[int, np.ndarray, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
+        """The rows that ``function`` makes of the ``n``, keys and counts of each packed row."""
+
+        def by_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for n, (keys, counts) in zip(batch["n"].to_pylist(), count_tables(batch)):
+                    yield function(n, keys, counts)
+
+        return self.rows.mapInArrow(by_row, schema)
+
+    def unpacked(self, first_level: int = 1, last_level: int = MAX_LEVEL) -> DataFrame:
+        """``n``, ``key`` and ``count`` of the n-grams between two levels."""
+
+        def as_rows(n: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+            levels = levels_of(counts)
+            chosen = (levels >= first_level) & (levels <= last_level)
+            keys, counts = keys[chosen].view(np.int64), counts[chosen].astype(np.int64)
+            return pa.record_batch({"n": np.full(len(keys), n), "key": keys, "count": counts})
+
+        return self.map(as_rows, "n bigint, key bigint, count bigint")
+
+    def sizes(self) -> list[Row]:
+        """For each ``n`` and ``level``, the number of its ``keys`` and the ``total`` of their counts."""
+
+        def by_level(n: int, _: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+            values, keys = np.unique(counts, return_counts=True)
+            levels, totals = levels_of(values).astype(np.int64), values.astype(np.int64) * keys
+            return pa.record_batch({"n": np.full(len(keys), n), "level": levels, "keys": keys, "total": totals})
+
+        parts = self.map(by_level, "n bigint, level bigint, keys bigint, total bigint")
+        with temporary_settings(self.rows.sparkSession, SMALL_BATCHES):
+            return parts.groupBy("n", "level").agg(F.sum("keys").alias("keys"), F.sum("total").alias("total")).collect()
+
+
+def count_tables(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sorted keys and the counts in each of some rows of :class:`PackedCounts`."""
+    for row in range(len(rows)):
+        yield unpack_keys(rows["keys"][row : row + 1]), unpack_counts(rows["counts"][row : row + 1])
+
+
+def count_ngrams(docs: DataFrame, order: int, packed: bool = False) -> DataFrame | PackedCounts:
     """``n``, ``key`` and ``count`` of all n-grams of one to ``order`` tokens.
 
     Tokens are a text's words with A to Z in lower case, and then its end; a null text has only that. Counts travel as
     packed arrays, one for each range of hashes, and are combined before the shuffle and again as they arrive. So
     neither a frequent n-gram nor a large corpus makes any task's memory grow.
+
+    With ``packed`` the same counts stay in those arrays. The models take either form, and this one saves them a row
+    for each n-gram.
     """
-    spark = docs.sparkSession
     text_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    buckets = max(ceil(text_bytes / BUCKET_BYTES), shuffle_partitions(spark))
+    buckets = max(ceil(text_bytes / BUCKET_BYTES), docs.sparkSession.sparkContext.defaultParallelism * BUCKETS_PER_TASK)
 
     def count_and_pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, gathered_bytes = [], 0
@@ -79,23 +167,30 @@ def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
         if parts:
             yield from _combined(parts, order, buckets)
 
-    def add_up(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, parts = group[0].as_py(), []
-        for batch in batches:
-            parts.append((unpack_keys(batch["keys"]).view(np.int64), unpack(batch["counts"], np.uint32)))
-            if sum(len(keys) for keys, _ in parts[1:]) > MERGED_COUNTS:
-                parts = [_summed(parts)]
-        keys, counts = _summed(parts)
-        yield pa.record_batch({"n": np.full(len(keys), n), "key": keys, "count": counts})
-
-    with temporary_settings(spark, RELEASE_SHUFFLES | SMALL_BATCHES):
-        return materialize(
-            docs.select("text")
-            .mapInArrow(count_and_pack, "n bigint, bucket bigint, keys binary, counts binary")
-            .groupBy("n", "bucket")
-            .applyInArrow(add_up, "n bigint, key bigint, count bigint"),
-            KEYS_AS_GAPS,
-        )
+    counts = _added_up(docs.select("text").mapInArrow(count_and_pack, SHARES), buckets)
+    if packed:
+        return counts
+    with temporary_settings(docs.sparkSession, SMALL_BATCHES):
+        return materialize(counts.unpacked(), KEYS_AS_GAPS)
+
+
+def _added_up(shares: DataFrame, buckets: int) -> PackedCounts:
+    """Sum the ``SHARES`` of each bucket, and store the sums in the partition that made them."""
+
+    @F.arrow_udf("keys binary, counts binary")
+    def add_up(keys: pa.Array, counts: pa.Array) -> dict:
+        starts = run_bounds(key_bounds(keys)[:-1] // MERGED_COUNTS)
+        sums = np.zeros(0, np.uint64), np.zeros(0, np.uint8)
+        for start, end in pairwise(starts):
+            sums = _summed([sums, (unpack_keys(keys[start:end]), unpack_counts(counts[start:end]))])
+        whole = np.array([0, len(sums[0])])
+        return {"keys": pack_keys(sums[0], whole)[0].as_py(), "counts": pack_counts(sums[1], whole)[0].as_py()}
+
+    # Unlike a function applied to each group, an aggregate lets Spark see that its rows are still in their buckets.
+    groups = shares.repartition(ceil(buckets / BUCKETS_PER_TASK), "bucket").groupBy("bucket", "n")
+    rows = groups.agg(add_up("keys", "counts").alias("sums")).select("bucket", "n", "sums.*")
+    with temporary_settings(shares.sparkSession, SMALL_BATCHES):
+        return PackedCounts(materialize_in_place(rows.sortWithinPartitions("bucket")), buckets)
 
 
 def _combined(parts: list[Tokens], order: int, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -110,7 +205,10 @@ def _combined(parts: list[Tokens], order: int, buckets: int) -> Iterator[pa.Reco
 def _counted(n: int, grams: np.ndarray, buckets: int) -> pa.RecordBatch:
     """The distinct ones among sorted ``grams`` and their counts, in one row for each bucket that has some."""
     runs = run_bounds(grams)
-    keys, counts = grams[runs[:-1]], np.diff(runs).astype(np.uint32)
+    return _shares(n, grams[runs[:-1]], np.diff(runs), buckets)
+
+
+def _shares(n: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.RecordBatch:
     bucket = bucket_of(keys, buckets)
     bounds = run_bounds(bucket)
     return pa.record_batch(
@@ -118,7 +216,7 @@ def _counted(n: int, grams: np.ndarray, buckets: int) -> pa.RecordBatch:
             "n": np.full(len(bounds) - 1, n),
             "bucket": bucket[bounds[:-1]],
             "keys": pack_keys(keys, bounds),
-            "counts": pack(counts, bounds),
+            "counts": pack_counts(counts, bounds),
         }
     )
 
@@ -128,4 +226,4 @@ def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     starts = run_bounds(keys)[:-1]
-    return keys[starts], np.add.reduceat(counts[order].astype(np.int64), starts)
+    return keys[starts], np.add.reduceat(counts[order].astype(np.uint64), starts)

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from starmart.llm.batches import offsets_of
+from starmart.llm.batches import find_sorted, offsets_of
 
 # A task gathers about this many rows before it packs them.
 PACKED_ROWS = 2**18
@@ -47,6 +47,46 @@ def key_bounds(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return offsets_of(pc.binary_length(column).to_numpy() // 8)
 
 
+def pack_counts(counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """:func:`pack` for counts of any size. Each run begins with the number of bytes that the largest one needs."""
+    narrow = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+    return pc.binary_join_element_wise(bytes([narrow.itemsize]), pack(narrow, bounds), b"")
+
+
+def unpack_counts(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """All counts in a column from :func:`pack_counts`, in order, and in the narrowest type that holds them."""
+    runs = [np.zeros(0, np.uint8)]
+    for run in column.to_pylist():
+        digits = np.frombuffer(run, np.uint8)[1:].reshape(run[0], -1)
+        counts = digits[-1].astype(f"u{run[0]}")
+        for lower in digits[-2::-1]:
+            counts <<= 8
+            counts |= lower
+        runs.append(counts)
+    return np.concatenate(runs)
+
+
+def rough_order(keys: np.ndarray) -> np.ndarray:
+    """The order of unsigned 64-bit keys by at least their upper half, several times faster than ``argsort``."""
+    places = np.uint64(2 ** len(keys).bit_length() - 1)
+    marked = keys & ~places
+    marked |= np.arange(len(keys), dtype=np.uint64)
+    marked.sort()
+    marked &= places
+    return marked.view(np.int64)
+
+
+def find_keys(tables: Iterable[tuple[np.ndarray, np.ndarray]], wanted: np.ndarray) -> np.ndarray:
+    """The count of each ``wanted`` key in the first of ``tables`` (sorted keys, counts) that has it, or 0."""
+    found = np.zeros(len(wanted), np.int64)
+    # Searching in order stays within the processor's cache.
+    left = rough_order(wanted)
+    for keys, counts in tables:
+        found[left] = here = find_sorted(keys, wanted[left], counts)
+        left = left[here == 0]
+    return found
+
+
 def run_bounds(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins, and where the last one ends."""
     is_bound = np.ones(len(values) + 1, bool)
@@ -64,18 +104,23 @@ def pack_rows(rows: DataFrame, group: str, group_of: Callable[[np.ndarray], np.n
     others = [name for name in rows.columns if name != "key"]
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _gathered(batches):
+        for table in gathered(batches):
             keys = table["key"].to_numpy().view(np.uint64)
-            groups = group_of(keys)
-            order = np.argsort(groups, kind="stable")
-            bounds = run_bounds(groups[order])
-            values = {name: pack(table[name].to_numpy().astype(np.uint8)[order], bounds) for name in others}
-            yield pa.record_batch({group: groups[order[bounds[:-1]]], "key": pack_keys(keys[order], bounds), **values})
+            yield pack_groups(group, group_of(keys), keys, {name: table[name].to_numpy() for name in others})
 
     return rows.mapInArrow(packed, ", ".join([f"{group} bigint", *(f"{name} binary" for name in ["key", *others])]))
 
 
-def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+def pack_groups(group: str, groups: np.ndarray, keys: np.ndarray, others: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row for each ``group`` among ``groups``, with its packed ``key`` and ``others``, which are below 256."""
+    order = np.argsort(groups.astype(np.min_scalar_type(groups.max(initial=0))), kind="stable")
+    bounds = run_bounds(groups[order])
+    values = {name: pack(column.astype(np.uint8)[order], bounds) for name, column in others.items()}
+    return pa.record_batch({group: groups[order[bounds[:-1]]], "key": pack_keys(keys[order], bounds), **values})
+
+
+def gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of ``batches`` in tables that are large enough to be worth packing."""
     parts, size = [], 0
     for batch in batches:
         parts.append(batch)

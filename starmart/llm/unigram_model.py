@@ -4,14 +4,15 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import SMALL_BATCHES, Words, find_sorted, offsets_of, run_sums, struct_of, text_udf
-from starmart.llm.bloom import level_of
+from starmart.llm.batches import SMALL_BATCHES, Words, offsets_of, run_sums, struct_of, text_udf
+from starmart.llm.count_lookup import QUESTIONS, answers_to, counts_from, questions
 from starmart.llm.documents import unused_name
-from starmart.llm.ngrams import END
-from starmart.operators.joins import lookup
+from starmart.llm.ngrams import END, PackedCounts
+from starmart.llm.packing import find_keys
 from starmart.scratch import RELEASE_SHUFFLES, materialize
 from starmart.session import temporary_settings
 
@@ -26,50 +27,50 @@ def add_half_probability(counts: Counts, tokens: int, distinct_tokens: int) -> C
     return (counts + 0.5) / (tokens + 0.5 * (distinct_tokens + 1))
 
 
-def unigram_scores(docs: DataFrame, counts: DataFrame, max_broadcast_tokens: int = MAX_BROADCAST_TOKENS) -> DataFrame:
+def unigram_scores(
+    docs: DataFrame, counts: DataFrame | PackedCounts, max_broadcast_tokens: int = MAX_BROADCAST_TOKENS
+) -> DataFrame:
     """Replace each row's ``text`` by ``n_tokens``, ``n_known``, ``train_tokens`` and the log10 ``base_score``.
 
     ``counts`` come from :func:`starmart.llm.ngrams.count_ngrams`. The most frequent tokens are broadcast and the others
     are joined, so no frequent token is ever shuffled. A null text is scored as the empty one, which has one token, and
     each row is scored by its text alone. Without counts, no token is known and every score is 0.
     """
-    unigrams = counts.where("n = 1").select("key", "count", level_of(F.col("count")).alias("level"))
-    sizes = unigrams.groupBy("level").agg(F.count("*").alias("keys"), F.sum("count").alias("total")).collect()
+    unigrams = counts.of_length(1) if isinstance(counts, PackedCounts) else PackedCounts.of(counts.where("n = 1"))
+    sizes = unigrams.sizes()
     totals = sum(size.total for size in sizes), sum(size.keys for size in sizes)
     floor = 1
     while sum(size.keys for size in sizes if size.level >= floor) > max_broadcast_tokens:
         floor += 1
-    table = unigrams.where(F.col("level") >= floor).select("key", "count").toArrow().sort_by("key")
-    frequent = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in table.columns])
+    table = unigrams.unpacked(first_level=floor).select("key", "count").toArrow()
+    hashes = table["key"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    frequent = docs.sparkSession.sparkContext.broadcast((hashes[order], table["count"].to_numpy()[order]))
 
     def score_frequent(texts: pa.Array) -> pa.StructArray:
         """The score that each text would have if the tokens in its ``rest`` were unseen."""
         words = Words.split(texts)
-        vocabulary = np.append(words.vocabulary_hashes(), END).view(np.int64)
+        vocabulary = np.append(words.vocabulary_hashes(), END)
         codes = np.insert(words.codes, words.offsets[1:], len(vocabulary) - 1)
         offsets = words.offsets + np.arange(len(words.offsets))
-        keys, key_counts = frequent.value
-        seen = find_sorted(keys, vocabulary, key_counts)
+        seen = find_keys([frequent.value], vocabulary)
         in_rest = (seen == 0)[codes]
+        rest = vocabulary[codes[in_rest]].view(np.int64)
         return struct_of(
+            place=np.arange(len(texts)),
             tokens=np.diff(offsets),
             score=run_sums(np.log10(add_half_probability(seen, *totals))[codes], offsets),
-            rest=pa.ListArray.from_arrays(offsets_of(run_sums(in_rest, offsets)), vocabulary[codes[in_rest]]),
+            rest=pa.ListArray.from_arrays(offsets_of(run_sums(in_rest, offsets)), rest),
         )
 
     row, partial, found = (unused_name(docs, stem) for stem in ("row", "partial", "found"))
-    scorer = text_udf(score_frequent, "tokens bigint, score double, rest array<bigint>")
+    scorer = text_udf(score_frequent, "place bigint, tokens bigint, score double, rest array<bigint>")
     added = {row: F.monotonically_increasing_id(), partial: scorer("text")}
     with temporary_settings(docs.sparkSession, RELEASE_SHUFFLES | SMALL_BATCHES):
         scored = materialize(docs.withColumns(added).drop("text"))
-    rest = scored.select(row, F.explode(F.col(partial).rest).alias("key"))
-    # Decimals add up to the same in any order.
-    gain = F.log10(2 * F.col("count") + 1).cast("decimal(18, 15)")
-    gains = (
-        lookup(rest, unigrams.where(F.col("level") < floor), ["key"], "inner")
-        .groupBy(row)
-        .agg(F.struct(F.count("*").alias("tokens"), F.sum(gain).cast("double").alias("gain")).alias(found))
-    )
+    # The texts of one chunk form a block, which is known by its first row.
+    rest = scored.select(F.col(row) - F.col(partial).place, row, F.col(partial).rest).toDF("block", "row", "rest")
+    gains = _gains(rest, unigrams).select(F.col("row").alias(row), F.struct("tokens", "gain").alias(found))
     results = {
         "n_tokens": F.col(partial).tokens,
         "n_known": F.col(partial).tokens - F.size(F.col(partial).rest) + F.zeroifnull(F.col(found).tokens),
@@ -77,3 +78,25 @@ def unigram_scores(docs: DataFrame, counts: DataFrame, max_broadcast_tokens: int
         "base_score": F.col(partial).score + F.zeroifnull(F.col(found).gain),
     }
     return scored.join(gains, row, "left").withColumns(results).drop(row, partial, found)
+
+
+def _gains(rest: DataFrame, unigrams: PackedCounts) -> DataFrame:
+    """For each ``row``, how many ``tokens`` of its ``rest`` are known after all, and the ``gain`` to its score."""
+    buckets = unigrams.buckets
+
+    def keys_of(block: pa.Table) -> np.ndarray:
+        return pc.list_flatten(block["rest"]).to_numpy().view(np.uint64)
+
+    def ask(block: pa.Table) -> pa.Table:
+        return pa.table(questions(block["block"][0].as_py(), keys_of(block.sort_by("row")), buckets))
+
+    def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
+        block = block.sort_by("row")
+        seen = counts_from(answers, keys_of(block))
+        offsets = offsets_of(pc.list_value_length(block["rest"]).to_numpy())
+        gains = run_sums(np.log10(2.0 * seen + 1), offsets)
+        return pa.table({"row": block["row"], "tokens": run_sums(seen > 0, offsets), "gain": gains})
+
+    blocks = rest.groupBy("block")
+    answers = answers_to(blocks.applyInArrow(ask, QUESTIONS), unigrams)
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(add_up, "row bigint, tokens bigint, gain double")

@@ -51,10 +51,15 @@ def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> Da
 
 def materialize_by(rows: DataFrame, key: str, partitions: int) -> DataFrame:
     """Checkpoint ``rows`` partitioned by ``key``, so that later jobs group them by it without shuffling them again."""
+    return materialize_in_place(rows.repartition(partitions, key))
+
+
+def materialize_in_place(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows`` so that later jobs know how they are partitioned and sorted."""
     spark = rows.sparkSession
     folder = shared_folder(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     # The checkpoint of an adaptive plan forgets its partitioning.
     with temporary_settings(spark, RELEASE_SHUFFLES | {"spark.sql.adaptive.enabled": "false"}):
-        return rows.repartition(partitions, key).checkpoint()
+        return rows.checkpoint()
