@@ -15,7 +15,6 @@ from starmart.llm.packing import (
     key_bounds,
     pack_counts,
     pack_keys,
-    rough_order,
     run_bounds,
     unpack_counts,
     unpack_keys,
@@ -25,9 +24,7 @@ QUESTIONS = "block bigint, bucket bigint, keys binary"
 
 
 def questions(block: int, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """The ``QUESTIONS`` by which a block asks for the counts of ``keys``."""
-    keys = keys[rough_order(keys)]
-    keys = keys[run_bounds(keys)[:-1]]
+    """The ``QUESTIONS`` by which a block asks for the counts of ``keys``, which come from ``distinct_keys``."""
     bucket = bucket_of(keys, buckets)
     bounds = run_bounds(bucket)
     sender = np.full(len(bounds) - 1, block)
@@ -40,13 +37,9 @@ def answers_to(asked: DataFrame, counts: PackedCounts) -> DataFrame:
     return by_bucket.applyInArrow(_answer, "block bigint, bucket bigint, counts binary")
 
 
-def counts_from(answers: pa.Table, keys: np.ndarray) -> np.ndarray:
-    """The count of each of ``keys``, from all the answers to the :func:`questions` for these same keys."""
-    fetched = unpack_counts(answers.sort_by("bucket")["counts"])
-    order = rough_order(keys)
-    counts = np.empty(len(keys), fetched.dtype)
-    counts[order] = np.repeat(fetched, np.diff(run_bounds(keys[order])))
-    return counts
+def counts_from(answers: pa.Table) -> np.ndarray:
+    """The count of each key that a block has asked for, from all the answers to its :func:`questions`."""
+    return unpack_counts(answers.sort_by("bucket")["counts"])
 
 
 def _answer(asked: pa.Table, held: pa.Table) -> pa.Table:

@@ -2,16 +2,17 @@
 
 Probabilities are smoothed by Jelinek-Mercer interpolation, down to add-one-half frequencies of single tokens. Every
 n-gram counts, however rare, so a text that the model has learned from scores higher than a new one. The n-grams that do
-not fit into the filter are fetched by a join, which does shuffle the texts.
+not fit into the filter are fetched by a join, which shuffles them and what the filter has said of the others.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ from starmart.llm.bloom import (
 from starmart.llm.count_lookup import QUESTIONS, answers_to, counts_from, questions
 from starmart.llm.documents import MAX_BROADCAST_IDS, unused_name
 from starmart.llm.ngrams import BUCKET_NGRAMS, TOKENIZED_BYTES, PackedCounts, Tokens
+from starmart.llm.packing import distinct_keys, pack, unpack
 from starmart.llm.shipping import loader_making_room
 from starmart.llm.unigram_model import add_half_probability
 from starmart.scratch import RELEASE_SHUFFLES, materialize
@@ -38,10 +40,11 @@ MAX_FILTER_BYTES = 128 * 2**20
 
 # A block of about this much text asks for its rare n-grams together.
 BLOCK_BYTES = 3 * 2**20
+BLOCKS_PER_TASK = 8
 
-# Each block is one large value that is compressed already, so Parquet should hold only a few of them at a time.
+# Each block is one large value that is compressed already, so Spark should hold only a few of them at a time.
 BLOCK_WRITING = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
-BLOCK_READING = {"spark.sql.parquet.columnarReaderBatchSize": "4"}
+BLOCK_READING = {"spark.sql.parquet.columnarReaderBatchSize": "4", "spark.sql.inMemoryColumnarStorage.batchSize": "1"}
 
 # The blocks take turns in this many jobs, so that only a share of their n-grams is on disk at any time.
 TURNS = 8
@@ -109,9 +112,12 @@ class BloomLanguageModel:
         def probe(texts: pa.Array) -> _Probed:
             return _Probed.of(Tokens.split(texts), order, load_bits(), floor)
 
+        def score(texts: pa.Array) -> pa.Array:
+            probed = probe(texts)
+            return pa.array(weigh(probed.levels, probed.offsets))
+
         if floor == 1:
-            score = text_udf(lambda texts: pa.array(weigh(probe(texts))), "double", TOKENIZED_BYTES)
-            return docs.withColumn("score", score("text"))
+            return docs.withColumn("score", text_udf(score, "double", TOKENIZED_BYTES)("text"))
 
         row = F.struct(F.xxhash64("doc_id", "text").alias("with_id"), F.xxhash64("text").alias("text"))
         scores = _scores_with_overflow(docs.select(row.alias("row"), "text"), self.counts, probe, weigh)
@@ -132,92 +138,120 @@ def _filter_of(counts: PackedCounts, floor: int, entries: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Probed:
-    """For each n, the ``levels`` of the n-grams that end at each element of a chunk. ``missing`` are those at 0."""
+    """For each n, the ``ngrams`` that end at each element of a chunk and their ``levels``, 0 if not in the filter."""
 
+    ngrams: np.ndarray
     levels: np.ndarray
-    missing: np.ndarray
     offsets: np.ndarray
 
     @classmethod
     def of(cls, tokens: Tokens, order: int, bits: np.ndarray, floor: int) -> "_Probed":
-        grams = np.stack(ngram_hashes(tokens.hashes, order))
-        levels = np.stack(list(_levels(grams, bits, floor)))
-        return cls(levels, grams[levels == 0], tokens.offsets)
+        """Probe the filter once for each distinct n-gram.
+
+        The filter holds no n-gram below ``floor``, so a lower answer is a false positive and counts as none.
 
+        An n-gram is no more frequent than the two shorter ones within it. Probing stops there, which saves most probes
+        and most false positives, and keeps every conditional frequency at or below 1.
+        """
 
-def _levels(ngrams: np.ndarray, bits: np.ndarray, floor: int) -> Iterator[np.ndarray]:
-    """For each n, the levels that the filter has for the n-grams that end at each element.
+        def read(keys: np.ndarray, limits: np.ndarray) -> np.ndarray:
+            found = probe_levels(bits, keys, 1, limits)
+            return found * (found >= floor)
 
-    The filter holds no n-gram below ``floor``, so a lower answer is a false positive and counts as none.
+        ngrams = np.stack(ngram_hashes(tokens.hashes, order))
+        levels = np.zeros(ngrams.shape, np.uint8)
+        levels[0] = read(tokens.vocabulary, np.full(len(tokens.vocabulary), MAX_LEVEL, np.uint8)).take(tokens.codes)
+        for grams, shorter, own in zip(ngrams[1:], levels, levels[1:]):
+            limits = np.minimum(shorter, np.roll(shorter, 1))
+            asked = np.flatnonzero(limits > 0)
+            keys, places = distinct_keys(grams.take(asked))
+            key_limits = np.zeros(len(keys), np.uint8)
+            key_limits[places] = limits.take(asked)
+            own[asked] = read(keys, key_limits).take(places)
+        return cls(ngrams, levels, tokens.offsets)
 
-    An n-gram is no more frequent than the two shorter ones within it. Probing stops there, which saves most probes
-    and most false positives, and keeps every conditional frequency at or below 1.
-    """
-    limits = np.full(ngrams.shape[1], MAX_LEVEL, np.uint8)
-    for grams in ngrams:
-        asked = np.flatnonzero(limits)
-        distinct = pa.array(grams[asked]).dictionary_encode()
-        keys, codes = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
-        key_limits = np.zeros(len(keys), np.uint8)
-        key_limits[codes] = limits[asked]
-        key_levels = probe_levels(bits, keys, 1, key_limits)
-        key_levels[key_levels < floor] = 0
-        levels = np.zeros(len(grams), np.uint8)
-        levels[asked] = key_levels[codes]
-        yield levels
-        limits = np.minimum(levels, np.roll(levels, 1))
-
-
-def _log_probabilities(probed: _Probed, weight: float, totals: tuple[int, int]) -> np.ndarray:
-    counts = LEVEL_COUNTS[probed.levels]
+    def missing(self) -> np.ndarray:
+        return self.ngrams.compress(self.levels.ravel() == 0)
+
+
+def _log_probabilities(levels: np.ndarray, offsets: np.ndarray, weight: float, totals: tuple[int, int]) -> np.ndarray:
+    counts = LEVEL_COUNTS[levels]
     probabilities = add_half_probability(counts[0], *totals)
-    context_sizes = positions_in_run(probed.offsets)
+    context_sizes = positions_in_run(offsets)
     for size in range(1, len(counts)):
         contexts = np.roll(counts[size - 1], 1)
         known = (contexts > 0) & (context_sizes >= size)
         probabilities += known * weight * (counts[size] / np.maximum(contexts, 1) - probabilities)
-    return run_sums(np.log10(probabilities) * (context_sizes > 0), probed.offsets)
+    return run_sums(np.log10(probabilities) * (context_sizes > 0), offsets)
 
 
 def _scores_with_overflow(
-    texts: DataFrame, counts: PackedCounts, probe: Callable[[pa.Array], _Probed], weigh: Callable[[_Probed], np.ndarray]
+    texts: DataFrame, counts: PackedCounts, probe: Callable[[pa.Array], _Probed], weigh: Callable[..., np.ndarray]
 ) -> DataFrame:
     """Each distinct ``row`` of ``texts`` and its ``score``.
 
-    A block of texts asks ``counts`` for the n-grams that the filter lacks, and is shuffled, compressed, to meet the
-    answers. The blocks are stored first, so a task that is run again asks the same.
+    A block of texts is split and probed once, and asks ``counts`` for the n-grams that the filter lacks. What meets the
+    answers is not its text but its ``draft``: the levels found, and for each one missing the place of its answer. The
+    blocks are stored first, so a task that is run again asks the same.
     """
-    buckets, schema = counts.buckets, texts.select("row", F.lit(0.0).alias("score")).schema
+    spark, buckets, schema = texts.sparkSession, counts.buckets, texts.select("row", F.lit(0.0).alias("score")).schema
 
-    def probed(block: pa.Table) -> tuple[list[_Probed], np.ndarray]:
-        parts = [probe(chunk["text"]) for chunk in block.to_batches()]
-        return parts, np.concatenate([part.missing for part in parts])
+    def ask_for(number: int, block: pa.Table) -> pa.RecordBatch:
+        probed = probe(block["text"].combine_chunks())
+        keys, places = distinct_keys(probed.missing())
+        asked = _as_list(questions(number, keys, buckets).to_struct_array())
+        return pa.record_batch({"block": [number], "draft": [_draft(block, probed, places)], "asked": asked})
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, stored in zip(batch["block"].to_pylist(), batch["texts"]):
-                yield questions(block, probed(_decompressed(stored))[1], buckets)
-
-    def score(stored: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _decompressed(stored["texts"][0])
-        parts, missing = probed(block)
-        levels = levels_of(counts_from(answers, missing))
-        for part in parts:
-            part.levels[part.levels == 0], levels = np.split(levels, [len(part.missing)])
-        return pa.table({"row": block["row"], "score": np.concatenate([weigh(part) for part in parts])})
-
-    def scores_of(share: DataFrame) -> DataFrame:
-        answers = answers_to(share.mapInArrow(ask, QUESTIONS), counts)
-        return materialize(share.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema))
-
-    with temporary_settings(texts.sparkSession, RELEASE_SHUFFLES | SMALL_BATCHES | BLOCK_READING):
+            yield from map(ask_for, batch["block"].to_pylist(), map(_decompressed, batch["texts"]))
+
+    def score(drafts: pa.Table, answers: pa.Table) -> pa.Table:
+        rows, levels, offsets = _completed(drafts["draft"][0], levels_of(counts_from(answers)))
+        return pa.table({"row": rows, "score": weigh(levels, offsets)})
+
+    def scores_of(share: DataFrame, size: int) -> DataFrame:
+        share = share.coalesce(max(ceil(size / BLOCKS_PER_TASK), spark.sparkContext.defaultParallelism))
+        probed = share.mapInArrow(ask, f"block bigint, draft binary, asked array<struct<{QUESTIONS}>>")
+        probed.persist(StorageLevel.DISK_ONLY)
+        try:
+            # Both readers below would otherwise set out to compute the blocks at the same time.
+            probed.count()
+            drafts, answers = probed.select("block", "draft"), answers_to(probed.select(F.inline("asked")), counts)
+            return materialize(drafts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema))
+        finally:
+            probed.unpersist()
+
+    with temporary_settings(spark, RELEASE_SHUFFLES | SMALL_BATCHES | BLOCK_READING):
         blocks = texts.mapInArrow(_compressed_blocks, "texts binary").withColumn("block", F.monotonically_increasing_id())
         blocks = materialize(blocks.withColumn("turn", (F.col("block") + F.spark_partition_id()) % TURNS), BLOCK_WRITING)
-        turns = sorted(row.turn for row in blocks.select("turn").distinct().collect()) or [0]
-        scores = [scores_of(blocks.where(F.col("turn") == turn).drop("turn")) for turn in turns]
+        turns = sorted(blocks.groupBy("turn").count().collect()) or [(0, 0)]
+        scores = [scores_of(blocks.where(F.col("turn") == turn).drop("turn"), size) for turn, size in turns]
         return materialize(reduce(DataFrame.union, scores).dropDuplicates(["row"]))
 
 
+def _draft(block: pa.Table, probed: _Probed, places: np.ndarray) -> bytes:
+    fields = {
+        "rows": block["row"].combine_chunks(),
+        "levels": pa.array(probed.levels.ravel()),
+        "offsets": pa.array(probed.offsets),
+        "places": pack(places, np.array([0, len(places)])),
+    }
+    return _compressed([pa.record_batch({name: _as_list(values) for name, values in fields.items()})])
+
+
+def _completed(draft: pa.Scalar, fetched: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The rows, levels and offsets of a :func:`_draft`, with the ``fetched`` levels in place of the missing ones."""
+    rows, levels, offsets, places = (column[0].values for column in _decompressed(draft).columns)
+    levels, offsets = levels.to_numpy().copy(), offsets.to_numpy()
+    levels[np.flatnonzero(levels == 0)] = fetched.take(unpack(places, np.uint32))
+    return rows, levels.reshape(-1, offsets[-1]), offsets
+
+
+def _as_list(values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
 def _compressed_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Consecutive rows with about ``BLOCK_BYTES`` of whole texts, each such block as one value."""
     parts, size = [], 0
@@ -225,19 +259,19 @@ def _compressed_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         parts.append(chunk)
         size += chunk.nbytes
         if size >= BLOCK_BYTES:
-            yield _compressed(parts)
+            yield pa.record_batch({"texts": [_compressed(parts)]})
             parts, size = [], 0
     if parts:
-        yield _compressed(parts)
+        yield pa.record_batch({"texts": [_compressed(parts)]})
 
 
-def _compressed(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+def _compressed(parts: list[pa.RecordBatch]) -> bytes:
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, parts[0].schema, options=options) as writer:
         for part in parts:
             writer.write_batch(part)
-    return pa.record_batch({"texts": [sink.getvalue().to_pybytes()]})
+    return sink.getvalue().to_pybytes()
 
 
 def _decompressed(block: pa.Scalar) -> pa.Table:

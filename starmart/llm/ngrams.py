@@ -54,16 +54,24 @@ SHARES = "n bigint, bucket bigint, keys binary, counts binary"
 
 @dataclass(frozen=True)
 class Tokens:
-    """The tokens of a chunk: each text's words and its end, after one more end that serves as their first context."""
+    """The tokens of a chunk: each text's words and its end, after one more end that serves as their first context.
 
-    hashes: np.ndarray
+    Their hashes are ``vocabulary`` at ``codes``.
+    """
+
+    vocabulary: np.ndarray
+    codes: np.ndarray
     offsets: np.ndarray
 
     @classmethod
     def split(cls, texts: pa.Array) -> "Tokens":
         words = Words.split(texts)
-        hashes = np.insert(words.hashes(), np.repeat(words.offsets, 2)[1:-1], END)
-        return cls(hashes, words.offsets + 2 * np.arange(len(words.offsets)))
+        codes = np.insert(words.codes, np.repeat(words.offsets, 2)[1:-1], len(words.vocabulary))
+        return cls(np.append(words.vocabulary_hashes(), END), codes, words.offsets + 2 * np.arange(len(words.offsets)))
+
+    @property
+    def hashes(self) -> np.ndarray:
+        return self.vocabulary.take(self.codes)
 
     def context_sizes(self) -> np.ndarray:
         """How many elements of its text precede each one. Those with none are no tokens."""

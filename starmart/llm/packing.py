@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,9 @@ from starmart.llm.batches import find_sorted, offsets_of
 # A task gathers about this many rows before it packs them.
 PACKED_ROWS = 2**18
 
+# A count from this one up does not fit into its byte, and is listed apart.
+LARGE_COUNT = 255
+
 
 def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The runs of ``values`` between ``bounds``. Bytes of equal weight lie together, so small numbers compress well."""
@@ -28,42 +32,71 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
 
 
 def pack_keys(keys: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """:func:`pack` for runs of unsigned 64-bit keys, by their gaps. Any order works; sorted keys take least room."""
-    gaps = np.diff(keys, prepend=np.uint64(0))
-    gaps[bounds[:-1]] = keys[bounds[:-1]]
-    return pack(gaps, bounds)
+    """:func:`pack` for runs of unsigned 64-bit keys. Any order works; sorted keys take least room.
+
+    A run has its length, its first upper half, all lower halves, and as many bytes as the upper halves' gaps need.
+    """
+    lower, upper = keys.astype(np.uint32), (keys >> np.uint64(32)).astype(np.uint32)
+    gaps = np.diff(upper, prepend=np.uint32(0))
+    gaps[bounds[:-1]] = 0
+    width = ceil(int(gaps.max(initial=1)).bit_length() / 8)
+    digits = gaps.view(np.uint8).reshape(-1, 4).T[:width].copy()
+    runs = (
+        (np.array([end - start, upper[start]], np.uint32), lower[start:end], *digits[:, start:end])
+        for start, end in pairwise(bounds)
+    )
+    return pa.array([b"".join(run) for run in runs], pa.binary())
 
 
 def unpack_keys(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """All keys in a column from :func:`pack_keys`, in order."""
-    keys = unpack(column, np.uint64)
-    for start, end in pairwise(key_bounds(column)):
-        np.cumsum(keys[start:end], out=keys[start:end])
-    return keys
+    runs, bounds = column.to_pylist(), key_bounds(column)
+    sized = list(zip(runs, np.diff(bounds).tolist()))
+
+    def joined(first: int, last: int, dtype: type) -> np.ndarray:
+        """These bytes of every key. A run that does not need a byte of the gaps has zeros there."""
+        return np.frombuffer(b"".join(run[8 + first * n : 8 + last * n] or bytes(n) for run, n in sized), dtype)
+
+    gaps = np.zeros(bounds[-1], np.uint32)
+    for digit in reversed(range(4, max(((len(run) - 8) // n for run, n in sized), default=4))):
+        gaps <<= 8
+        gaps |= joined(digit, digit + 1, np.uint8)
+    firsts = np.frombuffer(b"".join(run[4:8] for run in runs), np.uint32)
+    lasts = firsts + np.add.reduceat(gaps, bounds[:-1], dtype=np.uint32)
+    gaps[bounds[:-1]] = firsts
+    gaps[bounds[1:-1]] -= lasts[:-1]
+    halves = np.empty((len(gaps), 2), np.uint32)
+    halves[:, 0] = joined(0, 4, np.uint32)
+    np.cumsum(gaps, dtype=np.uint32, out=halves[:, 1])
+    return halves.view(np.uint64).ravel()
 
 
 def key_bounds(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Where each row's keys begin among those of :func:`unpack_keys`, and where the last ones end."""
-    return offsets_of(pc.binary_length(column).to_numpy() // 8)
+    return offsets_of(np.frombuffer(b"".join(pc.binary_slice(column, 0, 4).to_pylist()), np.uint32))
 
 
 def pack_counts(counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """:func:`pack` for counts of any size. Each run begins with the number of bytes that the largest one needs."""
-    narrow = counts.astype(np.min_scalar_type(counts.max(initial=0)))
-    return pc.binary_join_element_wise(bytes([narrow.itemsize]), pack(narrow, bounds), b"")
+    """:func:`pack` for counts of any size. A run has its length, a byte for each count, and the large ones in full."""
+    small = np.minimum(counts, LARGE_COUNT).astype(np.uint8)
+    places = np.flatnonzero(small == LARGE_COUNT)
+    large = counts[places].astype(np.uint64)
+    runs = (
+        (np.array([end - start], np.uint32), small[start:end], large[first:last])
+        for (start, end), (first, last) in zip(pairwise(bounds), pairwise(np.searchsorted(places, bounds)))
+    )
+    return pa.array([b"".join(run) for run in runs], pa.binary())
 
 
 def unpack_counts(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """All counts in a column from :func:`pack_counts`, in order, and in the narrowest type that holds them."""
-    runs = [np.zeros(0, np.uint8)]
-    for run in column.to_pylist():
-        digits = np.frombuffer(run, np.uint8)[1:].reshape(run[0], -1)
-        counts = digits[-1].astype(f"u{run[0]}")
-        for lower in digits[-2::-1]:
-            counts <<= 8
-            counts |= lower
-        runs.append(counts)
-    return np.concatenate(runs)
+    runs = [np.frombuffer(run, np.uint8) for run in [bytes(4), *column.to_pylist()]]
+    ends = [4 + int.from_bytes(run[:4], "little") for run in runs]
+    small = np.concatenate([run[4:end] for run, end in zip(runs, ends)])
+    large = np.concatenate([run[end:] for run, end in zip(runs, ends)]).view(np.uint64)
+    counts = small.astype(np.min_scalar_type(large.max(initial=0)))
+    counts[small == LARGE_COUNT] = large
+    return counts
 
 
 def rough_order(keys: np.ndarray) -> np.ndarray:
@@ -76,6 +109,17 @@ def rough_order(keys: np.ndarray) -> np.ndarray:
     return marked.view(np.int64)
 
 
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in :func:`rough_order` with one of each run of equal ones, and the place of every key among them."""
+    order = rough_order(keys)
+    ordered = keys.take(order)
+    is_first = np.ones(len(keys), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_first[1:])
+    places = np.empty(len(keys), np.uint32)
+    places[order] = np.cumsum(is_first, dtype=np.uint32) - 1
+    return ordered.compress(is_first), places
+
+
 def find_keys(tables: Iterable[tuple[np.ndarray, np.ndarray]], wanted: np.ndarray) -> np.ndarray:
     """The count of each ``wanted`` key in the first of ``tables`` (sorted keys, counts) that has it, or 0."""
     found = np.zeros(len(wanted), np.int64)

@@ -32,19 +32,18 @@ def broadcast_with_code(spark: SparkSession, value: T) -> "Broadcast[T]":
 def loader_making_room(large: "Broadcast[T]") -> Callable[[], T]:
     """A function by which a task gets a large broadcast value.
 
-    Workers are reused, and hold on to what earlier tasks left: their broadcasts, and the memory of their arrays. A
-    task's first call gives that back, so that the value does not come on top of it.
+    Workers are reused, and hold on to what earlier tasks left: their broadcasts, and the memory of their arrays. The
+    call that loads the value into a worker first gives that back, so that the value does not come on top of it.
     """
-    has_room = False
 
     def load() -> T:
-        nonlocal has_room
-        if not has_room:
+        # A worker keeps the broadcast, and this mark with it, for as long as its tasks need the value.
+        if not hasattr(large, "has_room"):
             gc.collect()
             pa.default_memory_pool().release_unused()
             if platform.libc_ver()[0] == "glibc":
                 ctypes.CDLL(None).malloc_trim(0)
-            has_room = True
+            large.has_room = True
         return large.value
 
     return load

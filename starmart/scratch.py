@@ -62,4 +62,5 @@ def materialize_in_place(rows: DataFrame) -> DataFrame:
         spark.sparkContext.setCheckpointDir(folder)
     # The checkpoint of an adaptive plan forgets its partitioning.
     with temporary_settings(spark, RELEASE_SHUFFLES | {"spark.sql.adaptive.enabled": "false"}):
-        return rows.checkpoint()
+        # Whether a frame releases its shuffles is settled when it is made, so it is made anew here.
+        return rows.select("*").checkpoint()

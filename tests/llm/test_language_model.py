@@ -1,5 +1,6 @@
 import math
 import random
+import time
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
@@ -11,9 +12,9 @@ import pytest
 
 from starmart.llm import bloom
 from starmart.llm.language_model import MAX_FILTER_BYTES, BloomLanguageModel
-from starmart.llm.ngrams import count_ngrams
+from starmart.llm.ngrams import Tokens, count_ngrams
 from starmart.llm.unigram_model import unigram_scores
-from starmart.scratch import materialize_by
+from starmart.scratch import materialize_by, materialize_in_place
 from tests.llm.corpus import column_by_id, documents, lower_words
 from tests.support import as_if_large, frame, plan_of
 
@@ -123,6 +124,42 @@ def test_joined_scores_do_not_depend_on_blocks_buckets_and_turns(spark, counts):
     assert column_by_id(scored, "score") == pytest.approx([interpolated_score(text) for text in texts])
 
 
+def test_a_text_is_split_only_once_when_its_ngrams_are_joined(spark, counts):
+    model = BloomLanguageModel.from_counts(counts, max_filter_bytes=0)
+    texts_split = spark.sparkContext.accumulator(0)
+
+    class CountedTokens:
+        @staticmethod
+        def split(texts):
+            texts_split.add(len(texts))
+            return Tokens.split(texts)
+
+    with patch("starmart.llm.language_model.Tokens", CountedTokens):
+        scores = column_by_id(model.score(documents(spark, SCORED)), "score")
+    assert scores == pytest.approx([interpolated_score(text) for text in SCORED])
+    assert texts_split.value == len(SCORED)
+
+
+def test_no_documents_give_no_rows_when_ngrams_are_joined(spark, counts):
+    assert BloomLanguageModel.from_counts(counts, max_filter_bytes=0).score(documents(spark, [])).collect() == []
+
+
+def test_rows_stored_by_their_bucket_leave_no_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    earlier = shuffle_files()
+    rows = spark.range(100).selectExpr("id % 5 AS bucket").repartition(3, "bucket")
+    stored = materialize_in_place(rows)
+    deadline = time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - earlier
+    assert stored.count() == 100
+
+
 def test_rows_stored_by_their_bucket_are_not_shuffled_again(spark):
     stored = materialize_by(spark.range(100).selectExpr("id % 5 AS bucket"), "bucket", 3)
     assert "Exchange" not in plan_of(stored.groupBy("bucket").count())
