@@ -1,49 +1,116 @@
 """Fetching exact counts for blocks of text, without a row for each n-gram and without moving the stored counts.
 
-A block sends each bucket the distinct keys that it needs from there, in order and packed, and gets back only their
-counts. So a key that is very frequent in the texts is still sent about once for each block.
+A block sends each bucket only the leading bits of the distinct keys that it needs from there, about two bytes each. It
+gets back the whole keys that begin so, with their counts, and picks out its own. So a key that is very frequent in the
+texts is still asked for only once by each block, and one that has no count never travels whole.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from starmart.llm.batches import offsets_of, owners, ranges
 from starmart.llm.ngrams import PackedCounts, count_tables
 from starmart.llm.packing import (
     bucket_of,
     find_keys,
-    key_bounds,
+    pack,
     pack_counts,
     pack_keys,
+    rough_order,
     run_bounds,
+    unpack,
     unpack_counts,
     unpack_keys,
 )
 
-QUESTIONS = "block bigint, bucket bigint, keys binary"
+# A bucket has up to 2 to this power prefixes, and at least half as many, so its million keys or so seldom share one.
+PREFIX_BITS = 26
+
+QUESTIONS = "block bigint, bucket bigint, min_count bigint, first_prefix bigint, gaps binary"
+ANSWERS = "block bigint, bucket bigint, keys binary, counts binary"
 
 
-def questions(block: int, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """The ``QUESTIONS`` by which a block asks for the counts of ``keys``, which come from ``distinct_keys``."""
-    bucket = bucket_of(keys, buckets)
+def questions(block: int, keys: np.ndarray, buckets: int, min_count: int = 1) -> pa.RecordBatch:
+    """The ``QUESTIONS`` by which a block asks for those of ``keys`` that were counted at least ``min_count`` times."""
+    keys = np.sort(keys)
+    keys = keys.take(run_bounds(keys)[:-1])
+    bucket, prefixes = bucket_of(keys, buckets), (keys >> _suffix_bits(buckets)).view(np.int64)
     bounds = run_bounds(bucket)
-    sender = np.full(len(bounds) - 1, block)
-    return pa.record_batch({"block": sender, "bucket": bucket[bounds[:-1]], "keys": pack_keys(keys, bounds)})
+    starts = bounds[:-1]
+    gaps = np.diff(prefixes.astype(np.uint32), prepend=np.uint32(0))
+    gaps[starts] = 0
+    return pa.record_batch(
+        {
+            "block": np.full(len(starts), block),
+            "bucket": bucket[starts],
+            "min_count": np.full(len(starts), min_count),
+            "first_prefix": prefixes[starts],
+            "gaps": pack(gaps, bounds),
+        }
+    )
 
 
 def answers_to(asked: DataFrame, counts: PackedCounts) -> DataFrame:
-    """``block``, ``bucket`` and the packed ``counts`` for each row of :func:`questions`. An unseen key has 0."""
-    by_bucket = asked.groupBy("bucket").cogroup(counts.rows.groupBy("bucket"))
-    return by_bucket.applyInArrow(_answer, "block bigint, bucket bigint, counts binary")
+    """The ``ANSWERS`` to those rows of :func:`questions` whose prefixes any key has."""
+    suffix_bits = _suffix_bits(counts.buckets)
+
+    def answer(rows: pa.Table, held: pa.Table) -> pa.Table:
+        none = np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint8)
+        askers, keys, numbers = map(np.concatenate, zip(none, *_matches(rows, held, suffix_bits)))
+        order = np.lexsort((keys, askers))
+        bounds = run_bounds(askers[order])
+        answered = rows.select(["block", "bucket"]).take(askers[order[bounds[:-1]]])
+        packed = pack_keys(keys[order], bounds), pack_counts(numbers[order], bounds)
+        return pa.table([*answered.columns, *packed], ["block", "bucket", "keys", "counts"])
+
+    return asked.groupBy("bucket").cogroup(counts.rows.groupBy("bucket")).applyInArrow(answer, ANSWERS)
+
+
+def counts_from(answers: pa.Table, keys: np.ndarray) -> np.ndarray:
+    """The count of each of a block's ``keys`` in all the answers to its :func:`questions`, or 0 if it is in none."""
+    answers = answers.sort_by("bucket")
+    return find_keys([(unpack_keys(answers["keys"]), unpack_counts(answers["counts"]))], keys)
+
+
+def _suffix_bits(buckets: int) -> np.uint64:
+    return np.uint64(64 - PREFIX_BITS - (buckets.bit_length() - 1))
+
+
+def _matches(asked: pa.Table, held: pa.Table, suffix_bits: np.uint64) -> Iterator[tuple[np.ndarray, ...]]:
+    """Row numbers of ``asked``, beside the keys and counts in ``held`` that those rows ask for."""
+    if not len(asked):
+        return
+    askers, prefixes = _prefixes(asked)
+    min_counts, tables = asked["min_count"].to_numpy(), list(count_tables(held))
+    suffix = (np.uint64(1) << suffix_bits) - np.uint64(1)
+    for min_count in np.unique(min_counts).tolist():
+        chosen = np.flatnonzero((min_counts == min_count).take(askers))
+        # Searching in order stays within the processor's cache.
+        chosen = chosen.take(rough_order(prefixes.take(chosen) << suffix_bits))
+        lowest = prefixes.take(chosen) << suffix_bits
+        for keys, counts in tables:
+            if min_count > 1:
+                keys, counts = (values.compress(counts >= min_count) for values in (keys, counts))
+            spans, places = _within(keys, lowest, lowest | suffix)
+            yield askers.take(chosen.take(spans)), keys.take(places), counts.take(places)
 
 
-def counts_from(answers: pa.Table) -> np.ndarray:
-    """The count of each key that a block has asked for, from all the answers to its :func:`questions`."""
-    return unpack_counts(answers.sort_by("bucket")["counts"])
+def _prefixes(asked: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All prefixes in some rows of :func:`questions`, after the number of the row that each is from."""
+    offsets = offsets_of(pc.binary_length(asked["gaps"]).to_numpy() // np.uint32().itemsize)
+    askers, sums = owners(offsets), np.cumsum(unpack(asked["gaps"], np.uint32), dtype=np.int64)
+    sums += (asked["first_prefix"].to_numpy() - sums[offsets[:-1]]).take(askers)
+    return askers, sums.view(np.uint64)
 
 
-def _answer(asked: pa.Table, held: pa.Table) -> pa.Table:
-    # Most rare n-grams are long ones, so those are searched first.
-    tables = sorted(count_tables(held), key=lambda table: -len(table[0])) if len(asked) else []
-    found = pack_counts(find_keys(tables, unpack_keys(asked["keys"])), key_bounds(asked["keys"]))
-    return pa.table({"block": asked["block"], "bucket": asked["bucket"], "counts": found})
+def _within(keys: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a span from ``lowest`` to ``highest`` and one of the sorted ``keys`` in it, by their places."""
+    starts = np.searchsorted(keys, lowest)
+    spans = np.flatnonzero(starts < len(keys))
+    spans = spans.compress(keys.take(starts.take(spans)) <= highest.take(spans))
+    sizes = np.searchsorted(keys, highest.take(spans), "right") - starts.take(spans)
+    return np.repeat(spans, sizes), ranges(starts.take(spans), sizes)

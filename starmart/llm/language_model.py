@@ -2,7 +2,7 @@
 
 Probabilities are smoothed by Jelinek-Mercer interpolation, down to add-one-half frequencies of single tokens. Every
 n-gram counts, however rare, so a text that the model has learned from scores higher than a new one. The n-grams that do
-not fit into the filter are fetched by a join, which shuffles them and what the filter has said of the others.
+not fit into the filter are fetched by a join, which shuffles their prefixes, the tokens and what the filter has said.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,8 +12,9 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import SMALL_BATCHES, chunks, ngram_hashes, positions_in_run, run_sums, text_udf
@@ -99,12 +100,15 @@ class BloomLanguageModel:
             return None
         return self.counts.unpacked(last_level=self.floor - 1).select("key", F.length(F.bin("count")).alias("level"))
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, learned: Column | None = None) -> DataFrame:
         """Add ``score``, the log10 probability of all tokens of each row's ``text``.
 
         A null text is scored as the empty one, which has only its end, and texts may have any length. The score depends
         on the text alone, so ids may be null or repeated. A model that saw no text gives every text the score 0.
         No documents give no rows. An existing ``score`` is replaced, and all other columns pass through.
+
+        ``learned`` may mark rows whose texts were counted for this model, and must mark no others. It changes no score.
+        Each n-gram of such a text was seen at least once, so only those seen more often need to be fetched.
         """
         load_bits, order, floor = loader_making_room(self.bits), self.order, self.floor
         weigh = partial(_log_probabilities, weight=self.context_weight, totals=(self.tokens, self.distinct_tokens))
@@ -120,7 +124,9 @@ class BloomLanguageModel:
             return docs.withColumn("score", text_udf(score, "double", TOKENIZED_BYTES)("text"))
 
         row = F.struct(F.xxhash64("doc_id", "text").alias("with_id"), F.xxhash64("text").alias("text"))
-        scores = _scores_with_overflow(docs.select(row.alias("row"), "text"), self.counts, probe, weigh)
+        is_learned = F.lit(False) if learned is None else learned.eqNullSafe(True)
+        texts = docs.select(row.alias("row"), is_learned.alias("learned"), "text")
+        scores = _scores_with_overflow(texts, self.counts, probe, weigh)
         key, value = unused_name(docs, "row"), unused_name(docs, "score")
         strategy = "broadcast" if scores.count() <= MAX_BROADCAST_IDS else "shuffle_hash"
         scored = docs.withColumn(key, row).join(scores.toDF(key, value).hint(strategy), key, "left")
@@ -138,9 +144,10 @@ def _filter_of(counts: PackedCounts, floor: int, entries: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Probed:
-    """For each n, the ``ngrams`` that end at each element of a chunk and their ``levels``, 0 if not in the filter."""
+    """The tokens of a chunk and, for each n, the ``levels`` of the n-grams that end in them, 0 if not in the filter."""
 
-    ngrams: np.ndarray
+    vocabulary: np.ndarray
+    codes: np.ndarray
     levels: np.ndarray
     offsets: np.ndarray
 
@@ -158,8 +165,8 @@ class _Probed:
             found = probe_levels(bits, keys, 1, limits)
             return found * (found >= floor)
 
-        ngrams = np.stack(ngram_hashes(tokens.hashes, order))
-        levels = np.zeros(ngrams.shape, np.uint8)
+        ngrams = ngram_hashes(tokens.hashes, order)
+        levels = np.zeros((order, len(tokens.codes)), np.uint8)
         levels[0] = read(tokens.vocabulary, np.full(len(tokens.vocabulary), MAX_LEVEL, np.uint8)).take(tokens.codes)
         for grams, shorter, own in zip(ngrams[1:], levels, levels[1:]):
             limits = np.minimum(shorter, np.roll(shorter, 1))
@@ -168,10 +175,11 @@ class _Probed:
             key_limits = np.zeros(len(keys), np.uint8)
             key_limits[places] = limits.take(asked)
             own[asked] = read(keys, key_limits).take(places)
-        return cls(ngrams, levels, tokens.offsets)
+        return cls(tokens.vocabulary, tokens.codes, levels, tokens.offsets)
 
     def missing(self) -> np.ndarray:
-        return self.ngrams.compress(self.levels.ravel() == 0)
+        ngrams = ngram_hashes(self.vocabulary.take(self.codes), len(self.levels))
+        return np.concatenate([grams.compress(levels == 0) for grams, levels in zip(ngrams, self.levels)])
 
 
 def _log_probabilities(levels: np.ndarray, offsets: np.ndarray, weight: float, totals: tuple[int, int]) -> np.ndarray:
@@ -191,23 +199,24 @@ def _scores_with_overflow(
     """Each distinct ``row`` of ``texts`` and its ``score``.
 
     A block of texts is split and probed once, and asks ``counts`` for the n-grams that the filter lacks. What meets the
-    answers is not its text but its ``draft``: the levels found, and for each one missing the place of its answer. The
-    blocks are stored first, so a task that is run again asks the same.
+    answers is not its text but its ``draft``: its tokens and the levels found. An n-gram that gets no answer has the
+    least count possible, which is 1 in ``learned`` texts and 0 in others. The blocks are stored first, so a task that
+    is run again asks the same.
     """
     spark, buckets, schema = texts.sparkSession, counts.buckets, texts.select("row", F.lit(0.0).alias("score")).schema
 
     def ask_for(number: int, block: pa.Table) -> pa.RecordBatch:
         probed = probe(block["text"].combine_chunks())
-        keys, places = distinct_keys(probed.missing())
-        asked = _as_list(questions(number, keys, buckets).to_struct_array())
-        return pa.record_batch({"block": [number], "draft": [_draft(block, probed, places)], "asked": asked})
+        least = int(block["learned"][0].as_py())
+        asked = _as_list(questions(number, probed.missing(), buckets, min_count=least + 1).to_struct_array())
+        return pa.record_batch({"block": [number], "draft": [_draft(block, probed, least)], "asked": asked})
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from map(ask_for, batch["block"].to_pylist(), map(_decompressed, batch["texts"]))
 
     def score(drafts: pa.Table, answers: pa.Table) -> pa.Table:
-        rows, levels, offsets = _completed(drafts["draft"][0], levels_of(counts_from(answers)))
+        rows, levels, offsets = _completed(drafts["draft"][0], answers)
         return pa.table({"row": rows, "score": weigh(levels, offsets)})
 
     def scores_of(share: DataFrame, size: int) -> DataFrame:
@@ -230,22 +239,26 @@ def _scores_with_overflow(
         return materialize(reduce(DataFrame.union, scores).dropDuplicates(["row"]))
 
 
-def _draft(block: pa.Table, probed: _Probed, places: np.ndarray) -> bytes:
+def _draft(block: pa.Table, probed: _Probed, least_count: int) -> bytes:
     fields = {
         "rows": block["row"].combine_chunks(),
+        "codes": pack(probed.codes.astype(np.uint32), np.array([0, len(probed.codes)])),
+        "vocabulary": pa.array(probed.vocabulary),
         "levels": pa.array(probed.levels.ravel()),
         "offsets": pa.array(probed.offsets),
-        "places": pack(places, np.array([0, len(places)])),
+        "least_count": pa.array([least_count]),
     }
     return _compressed([pa.record_batch({name: _as_list(values) for name, values in fields.items()})])
 
 
-def _completed(draft: pa.Scalar, fetched: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The rows, levels and offsets of a :func:`_draft`, with the ``fetched`` levels in place of the missing ones."""
-    rows, levels, offsets, places = (column[0].values for column in _decompressed(draft).columns)
-    levels, offsets = levels.to_numpy().copy(), offsets.to_numpy()
-    levels[np.flatnonzero(levels == 0)] = fetched.take(unpack(places, np.uint32))
-    return rows, levels.reshape(-1, offsets[-1]), offsets
+def _completed(draft: pa.Scalar, answers: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The rows, levels and offsets of a :func:`_draft`, with the missing levels filled in from its ``answers``."""
+    rows, codes, *numbers = (column[0].values for column in _decompressed(draft).columns)
+    vocabulary, levels, offsets, least_count = (values.to_numpy().copy() for values in numbers)
+    probed = _Probed(vocabulary, unpack(codes, np.uint32), levels.reshape(-1, offsets[-1]), offsets)
+    fetched = np.maximum(counts_from(answers, probed.missing()), least_count)
+    probed.levels.put(np.flatnonzero(levels == 0), levels_of(fetched))
+    return rows, probed.levels, offsets
 
 
 def _as_list(values: pa.Array) -> pa.Array:
@@ -253,15 +266,14 @@ def _as_list(values: pa.Array) -> pa.Array:
 
 
 def _compressed_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Consecutive rows with about ``BLOCK_BYTES`` of whole texts, each such block as one value."""
-    parts, size = [], 0
+    """Rows with about ``BLOCK_BYTES`` of whole texts, all ``learned`` or none, each such block as one value."""
+    waiting: dict[bool, list[pa.RecordBatch]] = {}
     for chunk in chunks(batches, TOKENIZED_BYTES):
-        parts.append(chunk)
-        size += chunk.nbytes
-        if size >= BLOCK_BYTES:
-            yield pa.record_batch({"texts": [_compressed(parts)]})
-            parts, size = [], 0
-    if parts:
+        for learned in chunk["learned"].unique().to_pylist():
+            waiting.setdefault(learned, []).append(chunk.filter(pc.equal(chunk["learned"], learned)))
+            if sum(part.nbytes for part in waiting[learned]) >= BLOCK_BYTES:
+                yield pa.record_batch({"texts": [_compressed(waiting.pop(learned))]})
+    for parts in waiting.values():
         yield pa.record_batch({"texts": [_compressed(parts)]})
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import pairwise
 from math import ceil
 
@@ -36,6 +37,11 @@ TOKENIZED_BYTES = 2**19
 COMBINED_BYTES = 16 * 2**20
 BUCKET_BYTES = 8 * 2**20
 
+# The buckets are counted in up to so many jobs, so that only a share of the shuffle is on disk at any time. Each job
+# reads all texts, and is worth that only with at least this much text for each job.
+COUNTING_TURNS = 2
+TURN_BYTES = 32 * 2**20
+
 # Counts that come as rows are packed into buckets of about this many n-grams.
 BUCKET_NGRAMS = 2**20
 BUCKETS_PER_TASK = 4
@@ -156,26 +162,31 @@ def count_ngrams(docs: DataFrame, order: int, packed: bool = False) -> DataFrame
 
     Tokens are a text's words with A to Z in lower case, and then its end; a null text has only that. Counts travel as
     packed arrays, one for each range of hashes, and are combined before the shuffle and again as they arrive. So
-    neither a frequent n-gram nor a large corpus makes any task's memory grow.
+    neither a frequent n-gram nor a large corpus makes any task's memory grow. The ranges of a large corpus take turns
+    to save disk, so ``docs`` must give the same texts each time that they are read.
 
     With ``packed`` the same counts stay in those arrays. The models take either form, and this one saves them a row
     for each n-gram.
     """
     text_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     buckets = max(ceil(text_bytes / BUCKET_BYTES), docs.sparkSession.sparkContext.defaultParallelism * BUCKETS_PER_TASK)
+    turns = min(max(text_bytes // TURN_BYTES, 1), COUNTING_TURNS)
 
-    def count_and_pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_and_pack(turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_due = np.arange(buckets) % turns == turn
         parts, gathered_bytes = [], 0
         for chunk in chunks(batches, TOKENIZED_BYTES):
             parts.append(Tokens.split(chunk["text"]))
             gathered_bytes += chunk.nbytes
             if gathered_bytes >= COMBINED_BYTES:
-                yield from _combined(parts, order, buckets)
+                yield from _combined(parts, order, is_due)
                 parts, gathered_bytes = [], 0
         if parts:
-            yield from _combined(parts, order, buckets)
+            yield from _combined(parts, order, is_due)
 
-    counts = _added_up(docs.select("text").mapInArrow(count_and_pack, SHARES), buckets)
+    shares = (docs.select("text").mapInArrow(partial(count_and_pack, turn), SHARES) for turn in range(turns))
+    # The turns are partitioned alike, and so is their union.
+    counts = PackedCounts(reduce(DataFrame.union, [_added_up(share, buckets).rows for share in shares]), buckets)
     if packed:
         return counts
     with temporary_settings(docs.sparkSession, SMALL_BATCHES):
@@ -201,10 +212,18 @@ def _added_up(shares: DataFrame, buckets: int) -> PackedCounts:
         return PackedCounts(materialize_in_place(rows.sortWithinPartitions("bucket")), buckets)
 
 
-def _combined(parts: list[Tokens], order: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """The counts of all n-grams in ``parts``. An n-gram at which a batch ends may have a further count in the next."""
+def _combined(parts: list[Tokens], order: int, is_due: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The counts of those n-grams in ``parts`` whose bucket ``is_due``.
+
+    An n-gram at which a batch ends may have a further count in the next.
+    """
+    buckets = len(is_due)
+
+    def due(keys: np.ndarray) -> np.ndarray:
+        return keys.compress(is_due.take(bucket_of(keys, buckets)))
+
     for n in range(1, order + 1):
-        grams = np.concatenate([tokens.ngrams(n) for tokens in parts])
+        grams = np.concatenate([due(tokens.ngrams(n)) for tokens in parts])
         grams.sort()
         for start in range(0, len(grams), SENT_NGRAMS):
             yield _counted(n, grams[start : start + SENT_NGRAMS], buckets)

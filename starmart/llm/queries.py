@@ -83,7 +83,8 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = count_ngrams(docs.where("NOT held_out"), order=3, packed=True)
     # The two models' scores meet without their texts, which then need no shuffle.
     docs, keys = docs.withColumn("digest", F.xxhash64("text")), ["doc_id", "digest"]
-    trigram = BloomLanguageModel.from_counts(counts).score(docs).select(*keys, "score").dropDuplicates(keys)
+    model = BloomLanguageModel.from_counts(counts)
+    trigram = model.score(docs, learned=~F.col("held_out")).select(*keys, "score").dropDuplicates(keys)
     scored = null_safe_join(unigram_scores(docs, counts), trigram, keys)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 

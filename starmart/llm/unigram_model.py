@@ -12,7 +12,7 @@ from starmart.llm.batches import SMALL_BATCHES, Words, offsets_of, run_sums, str
 from starmart.llm.count_lookup import QUESTIONS, answers_to, counts_from, questions
 from starmart.llm.documents import unused_name
 from starmart.llm.ngrams import END, PackedCounts
-from starmart.llm.packing import distinct_keys, find_keys
+from starmart.llm.packing import find_keys
 from starmart.scratch import RELEASE_SHUFFLES, materialize
 from starmart.session import temporary_settings
 
@@ -84,17 +84,14 @@ def _gains(rest: DataFrame, unigrams: PackedCounts) -> DataFrame:
     """For each ``row``, how many ``tokens`` of its ``rest`` are known after all, and the ``gain`` to its score."""
     buckets = unigrams.buckets
 
-    def keys_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return distinct_keys(pc.list_flatten(block["rest"]).to_numpy().view(np.uint64))
+    def keys_of(block: pa.Table) -> np.ndarray:
+        return pc.list_flatten(block["rest"]).to_numpy().view(np.uint64)
 
     def ask(block: pa.Table) -> pa.Table:
-        keys, _ = keys_of(block.sort_by("row"))
-        return pa.table(questions(block["block"][0].as_py(), keys, buckets))
+        return pa.table(questions(block["block"][0].as_py(), keys_of(block), buckets))
 
     def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
-        block = block.sort_by("row")
-        _, places = keys_of(block)
-        seen = counts_from(answers)[places]
+        seen = counts_from(answers, keys_of(block))
         offsets = offsets_of(pc.list_value_length(block["rest"]).to_numpy())
         gains = run_sums(np.log10(2.0 * seen + 1), offsets)
         return pa.table({"row": block["row"], "tokens": run_sums(seen > 0, offsets), "gain": gains})

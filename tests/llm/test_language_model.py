@@ -9,8 +9,9 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from starmart.llm import bloom
+from starmart.llm import bloom, ngrams
 from starmart.llm.language_model import MAX_FILTER_BYTES, BloomLanguageModel
 from starmart.llm.ngrams import Tokens, count_ngrams
 from starmart.llm.unigram_model import unigram_scores
@@ -72,6 +73,21 @@ def test_counts_do_not_depend_on_how_they_are_batched(spark, counts):
     assert sorted(in_small_batches.collect()) == sorted(counts.collect())
 
 
+def test_a_large_corpus_is_counted_in_turns_that_each_shuffle_a_share(spark, counts):
+    with patch.object(ngrams, "TURN_BYTES", 1), patch.object(ngrams, "_added_up", wraps=ngrams._added_up) as add_up:
+        in_turns = count_ngrams(documents(spark, TRAINING), order=3, packed=True)
+    shuffled = [call.args[0].agg(F.sum(F.length("keys"))).first()[0] for call in add_up.call_args_list]
+    assert max(shuffled) < 0.6 * sum(shuffled)
+    assert sorted(in_turns.unpacked().collect()) == sorted(counts.collect())
+
+    asked = spark.range(5).toDF("bucket").groupBy("bucket")
+    for stored in (in_turns, in_turns.of_length(1)):
+        met = asked.cogroup(stored.rows.groupBy("bucket")).applyInArrow(lambda left, _: left, "bucket bigint")
+        assert plan_of(met).count(") Exchange") == 1
+    scored = BloomLanguageModel.from_counts(in_turns, max_filter_bytes=0).score(documents(spark, SCORED).coalesce(1))
+    assert column_by_id(scored, "score") == pytest.approx([interpolated_score(text) for text in SCORED])
+
+
 def test_stored_counts_take_less_room_than_their_hashes(spark):
     counted = count_ngrams(documents(spark, [" ".join(f"w{i}" for i in range(100_000))]), order=3)
     assert sum(Path(urlparse(file).path).stat().st_size for file in counted.inputFiles()) < 7 * counted.count()
@@ -124,6 +140,18 @@ def test_joined_scores_do_not_depend_on_blocks_buckets_and_turns(spark, counts):
     assert column_by_id(scored, "score") == pytest.approx([interpolated_score(text) for text in texts])
 
 
+@pytest.mark.parametrize("floor", [1, 2, 4])
+def test_marking_texts_as_learned_changes_no_score(spark, counts, floor):
+    room = sum(count.bit_length() for count in COUNTS.values() if count.bit_length() >= floor)
+    with patch("starmart.llm.language_model.filter_bytes", lambda entries: entries):
+        model = BloomLanguageModel.from_counts(counts, max_filter_bytes=room)
+    texts = [*SCORED, *TRAINING]
+    learned = F.when(F.col("doc_id") > 0, F.col("doc_id") >= len(SCORED))
+    scored = model.score(documents(spark, texts).coalesce(1), learned)
+    assert model.floor == floor
+    assert column_by_id(scored, "score") == pytest.approx([interpolated_score(text) for text in texts])
+
+
 def test_a_text_is_split_only_once_when_its_ngrams_are_joined(spark, counts):
     model = BloomLanguageModel.from_counts(counts, max_filter_bytes=0)
     texts_split = spark.sparkContext.accumulator(0)
