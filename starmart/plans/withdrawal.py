withdraw_batches: share table scans between dimensions

Symptom: Withdrawing a quarter from 2.0 million lines read 75.7 million rows in 102 stages, the first load included.
Evidence: The event log shows each of the four dimensions scanning bronze and both fact tables, and again for hot keys where its members were too many to broadcast. The report scanned the warehouse's facts four more times, and the quarantine read every column of bronze twice.
Fix: One GROUPING SETS aggregation counts the remaining facts for all dimensions, and both the correction and the report use it. Customers, products and places take their descriptions from one scan of bronze. The quarantine is written from one scan, and the filter that finds its batches reaches Parquet.
Effect: at 1 GB of input CPU 1650 -> 1584 s, shuffle 1.96 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 6.07 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 352 -> 302 MB; at 6 GB of input CPU 9166 -> 6462 s, shuffle 22.16 -> 14.07 GB, spill 0.32 -> 0.00 GB, read 61.68 -> 36.93 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 1594 -> 638 MB; with hot keys, at 1 GB of input CPU 1462 -> 1547 s, shuffle 1.93 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 7.09 -> 6.07 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 352 -> 302 MB.

@@ -1,18 +1,21 @@
 """Taking a bad delivery back out of bronze, the star and the warehouse."""
 
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.filesystem import create_marker, exists
-from starmart.functions.keys import lowest
-from starmart.model import DIMENSIONS, FACT_TABLE, KEY_COLUMNS, WAREHOUSE_FACT
+from starmart.functions.keys import lowest, present
+from starmart.model import DIMENSIONS, FACT_TABLE, KEY_COLUMNS, ORDER, WAREHOUSE_FACT
 from starmart.operators.columns import stack_marked, union_by_name
 from starmart.operators.dedupe import aggregate_by_key, distinct_rows
 from starmart.operators.dimensions import Dimension, member_columns, redescribe
 from starmart.operators.joins import lookup, null_safe_join
+from starmart.operators.sizing import is_broadcastable
 from starmart.plans.publish import rewrite_facts
 from starmart.scratch import materialize
 from starmart.session import run_concurrently
@@ -32,24 +35,30 @@ def withdraw_batches(lake: Lake, warehouse: Warehouse, start: datetime, end: dat
     """
     name = "-".join(f"{moment.astimezone(UTC):%Y%m%dT%H%M%S%f}" for moment in (start, end))
     quarantine, finished = lake.quarantine(name), lake.path("withdrawals", name)
-    in_period = F.coalesce((F.col("arrival_time") >= start) & (F.col("arrival_time") < end), F.lit(False))
+    in_period = present("arrival_time") & (F.col("arrival_time") >= start) & (F.col("arrival_time") < end)
     if not quarantine.exists():
-        lines = lake.lines()
-        others = lookup(lines.where(~in_period), _batch_numbers(lines.where(in_period)), ["batch_id"], "semi")
-        quarantine.replace(union_by_name(lines.where(in_period), others))
-    withdrawn = quarantine.read()
-    if not exists(lake.spark, finished):
+        quarantine.replace(_lines_to_withdraw(lake.lines(), in_period))
+    withdrawn, is_finished = quarantine.read(), exists(lake.spark, finished)
+    # Facts go before their members, so that no fact is ever without them.
+    if not is_finished:
         _remove(withdrawn, in_period, lake, warehouse)
+    affected = _affected_members(withdrawn, lake.gold[FACT_TABLE].read(), warehouse.read(WAREHOUSE_FACT))
+    if not is_finished:
+        _correct_dimensions(affected, lake, warehouse)
         create_marker(lake.spark, finished)
-    return union_by_name(*(_outcome(dimension, withdrawn, warehouse) for dimension in DIMENSIONS))
+    return union_by_name(*(_outcome(dimension, withdrawn, affected[dimension], warehouse) for dimension in DIMENSIONS))
 
 
 def _batch_numbers(lines: DataFrame) -> DataFrame:
     return materialize(distinct_rows(lines, ["batch_id"]).dropna())
 
 
+def _lines_to_withdraw(lines: DataFrame, in_period: Column) -> DataFrame:
+    numbers = _batch_numbers(lines.where(in_period)).withColumn("_shares_batch", F.lit(True))
+    return lookup(lines, numbers, ["batch_id"]).where(in_period | F.col("_shares_batch")).drop("_shares_batch")
+
+
 def _remove(withdrawn: DataFrame, in_period: Column, lake: Lake, warehouse: Warehouse) -> None:
-    """Facts go before their members, so that no fact is ever without them."""
     numbers, gold_facts = _batch_numbers(withdrawn), lake.gold[FACT_TABLE]
 
     def remaining(rows: DataFrame) -> DataFrame:
@@ -61,32 +70,70 @@ def _remove(withdrawn: DataFrame, in_period: Column, lake: Lake, warehouse: Ware
         lambda: lake.bronze.replace(remaining(lake.lines())),
     ]
     run_concurrently(lake.spark, removals)
+
+
+def _group_by_dimension(rows: DataFrame, columns: Mapping[Dimension, Sequence[str]], *aggregates: Column) -> DataFrame:
+    """Group by each dimension's ``columns`` in one scan. A group names its ``dimension``; other columns are null."""
+    name = F.coalesce(*(F.when(F.grouping(each.keys[0]) == 0, each.name) for each in columns))
+    return rows.groupingSets([*columns.values()], *chain(*columns.values())).agg(name.alias("dimension"), *aggregates)
+
+
+def _affected_members(withdrawn: DataFrame, gold_facts: DataFrame, published: DataFrame) -> dict[Dimension, DataFrame]:
+    """Each dimension's keys on withdrawn lines, with ``facts_left`` among the published and ``is_used`` by any fact."""
+    facts = stack_marked(published.select(*KEY_COLUMNS), gold_facts.select(*KEY_COLUMNS), "is_published")
+    members = _group_by_dimension(
+        stack_marked(withdrawn.select(*KEY_COLUMNS), facts, "is_withdrawn"),
+        {dimension: dimension.keys for dimension in DIMENSIONS},
+        F.bool_or("is_withdrawn").alias("is_affected"),
+        F.bool_or(~F.col("is_withdrawn")).alias("is_used"),
+        F.count_if("is_published").alias("facts_left"),
+    )
+    affected = materialize(members.where("is_affected"))
+
+    def own(dimension: Dimension) -> DataFrame:
+        """Stored apart, so that joins know its true size."""
+        rows = affected.where(F.col("dimension") == dimension.name)
+        return materialize(rows.select(*dimension.keys, "is_used", "facts_left"))
+
+    return {dimension: own(dimension) for dimension in DIMENSIONS}
+
+
+def _correct_dimensions(affected: Mapping[Dimension, DataFrame], lake: Lake, warehouse: Warehouse) -> None:
+    """Drop the affected members that no fact uses, and give the others their lowest description left in bronze."""
     lines = lake.lines()
-    used = union_by_name(*(facts.select(*KEY_COLUMNS) for facts in (gold_facts.read(), warehouse.read(WAREHOUSE_FACT))))
+    # One scan reduces bronze to the descriptions of the members that recur. Orders have too few lines each to gain.
+    recurring = {dimension: dimension.line_columns for dimension in DIMENSIONS if dimension is not ORDER}
+    descriptions = materialize(_group_by_dimension(lines, recurring))
 
     def correct(dimension: Dimension) -> None:
-        table, keys = lake.gold[dimension.table], dimension.keys
-        stored, affected = table.read(), materialize(distinct_rows(withdrawn, keys))
-        needed = null_safe_join(stored, distinct_rows(lookup(used, affected, keys, "semi"), keys), keys, "semi")
-        described = redescribe(dimension, needed, dimension.one_row_per_key(lookup(lines, affected, keys, "semi")))
-        table.replace(union_by_name(null_safe_join(stored, affected, keys, "anti"), described))
+        table, keys, members = lake.gold[dimension.table], dimension.keys, affected[dimension]
+        if dimension in recurring:
+            source, wanted = descriptions.where(F.col("dimension") == dimension.name), members
+        else:
+            # Most orders leave with their batch, so far fewer need a description than are affected.
+            source, wanted = lines, materialize(members.where("is_used"))
+        offered = dimension.one_row_per_key(lookup(source, wanted.select(*keys), keys, "semi"))
+        needed = null_safe_join(table.read(), members.where("NOT is_used"), keys, "anti")
+        table.replace(redescribe(dimension, needed, offered))
         warehouse.replace(dimension.table.upper(), table.read())
 
     run_concurrently(lake.spark, (partial(correct, dimension) for dimension in DIMENSIONS))
 
 
-def _outcome(dimension: Dimension, withdrawn: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _outcome(dimension: Dimension, withdrawn: DataFrame, affected: DataFrame, warehouse: Warehouse) -> DataFrame:
     """A member had its lowest description, so that has changed if a withdrawn line has a lower one than it has now."""
-    members, facts = warehouse.read(dimension.table.upper()), warehouse.read(WAREHOUSE_FACT)
+    members = warehouse.read(dimension.table.upper())
+    if is_broadcastable(affected):
+        members = null_safe_join(members, affected, dimension.keys, "semi")
     described = stack_marked(*(rows.select(*dimension.line_columns) for rows in (withdrawn, members)), "is_withdrawn")
     is_withdrawn, now = F.col("is_withdrawn"), F.col("now")
     totals = aggregate_by_key(
-        stack_marked(facts.select(*dimension.keys), described, "is_fact"),
+        described.unionByName(affected, allowMissingColumns=True),
         dimension.keys,
         lowest(dimension.attributes, where=is_withdrawn).alias("withdrawn"),
         lowest(dimension.attributes, where=~is_withdrawn).alias("now"),
         F.count_if(is_withdrawn).alias("facts_removed"),
-        F.count_if("is_fact").alias("facts_left"),
+        F.sum("facts_left").alias("facts_left"),
     )
     action = F.when(F.col("facts_left") == 0, "removed").when(F.col("withdrawn") < now, "changed").otherwise("kept")
     description = F.when(now.isNotNull(), F.array(*(now[name] for name in dimension.attributes)))

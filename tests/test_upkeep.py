@@ -1,17 +1,29 @@
 """Compaction, withdrawals and placeholder members, interrupted and repeated."""
 
+import re
+from contextlib import nullcontext
 from datetime import UTC, date, datetime
+from unittest.mock import patch
 
-from starmart.model import CUSTOMER, FACT_TABLE, LOCATION, PRODUCT, WAREHOUSE_FACT, fact_sales
+import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
+
+from starmart.model import CUSTOMER, FACT_TABLE, LOCATION, ORDER, PRODUCT, WAREHOUSE_FACT, fact_sales
 from starmart.plans.compaction import compact_by_date
 from starmart.plans.placeholders import add_placeholders, fill_placeholders, inferred_members
-from starmart.plans.publish import publish_star
+from starmart.plans.publish import publish_star, warehouse_tables
 from starmart.plans.star import build_star
 from starmart.plans.withdrawal import withdraw_batches
 from tests.expectations import assert_compacted
-from tests.support import assert_same_rows, data_files, line, lines, outage, rows_of
+from tests.support import as_if_large, assert_same_rows, data_files, line, lines, outage, plan_of, rows_of
 
 LOADED, LATER = date(2014, 1, 1), date(2016, 6, 1)
+BAD_PERIOD = datetime(2015, 7, 1, tzinfo=UTC), datetime(2015, 10, 1, tzinfo=UTC)
+
+
+def bad_line(**changes) -> tuple:
+    return line(batch_id=2, arrival_time=datetime(2015, 7, 1), **changes)
 
 
 def test_compaction_splits_a_hot_date_and_remembers_earlier_appends(spark, warehouse):
@@ -60,6 +72,76 @@ def test_a_withdrawal_that_stopped_is_finished_and_a_finished_one_changes_nothin
     assert_same_rows(lake.gold[FACT_TABLE].read(), warehouse.read(WAREHOUSE_FACT))
 
 
+def test_a_withdrawal_does_not_scan_the_large_tables_for_each_dimension(spark, lake, warehouse):
+    lake.bronze.replace(lines(spark, line(), bad_line()))
+    build_star(lake, LOADED)
+    publish_star(lake, warehouse)
+    loaded = lake.bronze.locations()
+    with (
+        patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as writes,
+        patch.object(DataFrame, "collect", autospec=True, side_effect=DataFrame.collect) as collects,
+    ):
+        computed = [withdraw_batches(lake, warehouse, *BAD_PERIOD)]
+    computed += [call.args[0]._df for call in writes.mock_calls] + [call.args[0] for call in collects.mock_calls]
+    scanned = [folder for rows in computed for folder in re.findall(r"Location: \w+ \[file:(.*)]", plan_of(rows))]
+
+    def scans(folders: list[str]) -> int:
+        return sum(map(scanned.count, folders))
+
+    assert scans(lake.gold[FACT_TABLE].locations()) == scans(warehouse.table(WAREHOUSE_FACT).locations()) == 1
+    assert (scans(loaded), scans(lake.bronze.locations())) == (3, 2)
+
+
+@pytest.mark.parametrize("sizing", [nullcontext, as_if_large])
+def test_a_withdrawal_keeps_null_keys_apart_and_counts_repeated_lines(spark, lake, warehouse, sizing):
+    keyless = dict.fromkeys(["order_id", "customer_id", "product_id", "city", "state", "country"])
+    good = [line(**keyless, customer_name=None, segment=None, region=None), line(order_id="", state=None)]
+    bad = [bad_line(**keyless), bad_line(order_id="", ship_mode="Air", state="", product_name=None)]
+    lake.bronze.replace(lines(spark, *good * 3, *bad * 2))
+    build_star(lake, LOADED)
+    publish_star(lake, warehouse)
+    with sizing(spark):
+        assert rows_of(withdraw_batches(lake, warehouse, *BAD_PERIOD)) == [
+            ("customer", "C-1", None, None, "kept", ["Customer One", "Household"], 2, 3),
+            ("customer", None, None, None, "changed", [None, None], 2, 3),
+            ("location", "Town", "", "Land", "removed", None, 2, 0),
+            ("location", None, None, None, "changed", [None], 2, 3),
+            ("order", "", None, None, "changed", ["Routine", "Ground"], 2, 3),
+            ("order", None, None, None, "kept", ["Routine", "Ground"], 2, 3),
+            ("product", "P-1", None, None, "kept", ["Desk", "Office Goods", "Tables"], 2, 3),
+            ("product", None, None, None, "kept", ["Desk", "Office Goods", "Tables"], 2, 3),
+        ]
+    assert_same_rows(lake.lines(), good * 3)
+
+
+def test_a_withdrawal_keeps_members_that_either_fact_table_uses_and_touches_no_others(spark, lake, warehouse):
+    def orders(*names: str, make=line, **changes):
+        return lines(spark, *(make(order_id=name, **changes) for name in names))
+
+    lake.bronze.replace(orders("gold", "published", "unbuilt", make=bad_line))
+    build_star(lake, LOADED)
+    lake.gold[ORDER.table].append(ORDER.complete(orders("gold", "other", "other").select(*ORDER.line_columns)))
+    lake.bronze.append(orders("gold", "unbuilt", "other", ship_mode="Sea"))
+    lake.gold[FACT_TABLE].append(fact_sales(orders("gold")))
+    warehouse.replace(WAREHOUSE_FACT, fact_sales(orders("published")))
+    outcome = withdraw_batches(lake, warehouse, *BAD_PERIOD).where("dimension = 'order'")
+
+    assert rows_of(outcome.select("member", "facts_left")) == [("gold", 0), ("published", 1), ("unbuilt", 0)]
+    assert_same_rows(
+        warehouse.read("DIM_ORDER").select("order_id", "ship_mode"),
+        [*[("gold", "Sea"), ("other", "Ground")] * 2, ("published", "Ground")],
+    )
+
+
+def test_withdrawing_a_period_without_lines_changes_no_row(spark, lake, warehouse):
+    lake.bronze.replace(lines(spark, line(), line(batch_id=None, arrival_time=None)))
+    loaded = build_star(lake, LOADED).after
+    publish_star(lake, warehouse)
+    assert withdraw_batches(lake, warehouse, *BAD_PERIOD).isEmpty()
+    for name, rows in warehouse_tables(warehouse).items():
+        assert_same_rows(rows, loaded[name.lower()])
+
+
 def test_placeholders_are_added_once_and_filled_by_a_later_load(spark, lake):
     lake.bronze.replace(lines(spark, line()))
     build_star(lake, LOADED)
