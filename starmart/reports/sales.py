order_totals: shuffle products without the order's sums

Symptom: Totalling 2.0 million lines (0.07 GB) wrote and read 194 MB of shuffle.
Evidence: The distinct count of products shared an aggregation with all the sums, so Spark shuffled those sums for every order and product, twice: 99 and 76 MB.
Fix: The sums go with the count of ship modes, of which an order has few. Products are shuffled with only a count and worked out as lines less repeats, so only orders that repeat a product reach the join. Nothing is broadcast.
Effect: at 1 GB of input CPU 358 -> 341 s, shuffle 2.10 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.37 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 604 -> 369 MB; at 6 GB of input CPU 1406 -> 1028 s, shuffle 13.52 -> 8.33 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 2.21 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 872 -> 537 MB; with hot keys, at 1 GB of input CPU 357 -> 297 s, shuffle 2.10 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.37 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 604 -> 369 MB.

@@ -44,15 +44,22 @@ def discount_profit(lines: DataFrame) -> DataFrame:
 def order_totals(lines: DataFrame) -> DataFrame:
     """One row for each order, with its totals and how many products and ship modes it has.
 
-    Two distinct counts in one aggregation would triple the lines. Apart, both end up partitioned by order, and are
-    joined without another shuffle.
+    A distinct count shuffles the sums beside it once for each of its values. So the sums go with an order's few ship
+    modes, not with its many products. Those are counted as the lines that name one, less the repeats, which leaves
+    only the orders that repeat a product to be joined. Both sides are partitioned by order already.
     """
-    orders = lines.where(present("order_id")).groupBy("order_id")
-    totals = orders.agg(
+    lines = lines.where(present("order_id"))
+    totals = lines.groupBy("order_id").agg(
         F.min("order_date").alias("order_date"),
         *line_totals(),
         total_amount("shipping_cost").alias("shipping_cost"),
-        F.count_distinct("product_id").alias("product_count"),
+        F.count("product_id").alias("product_count"),
+        F.count_distinct("ship_mode").alias("ship_mode_count"),
+    )
+    repeated = lines.where(present("product_id")).groupBy("order_id", "product_id").count().where("count > 1")
+    repeats = repeated.groupBy("order_id").agg(F.sum(F.col("count") - 1).alias("repeats"))
+    return (
+        totals.join(repeats.hint("shuffle_hash"), "order_id", "left")
+        .withColumn("product_count", F.col("product_count") - F.zeroifnull("repeats"))
+        .drop("repeats")
     )
-    ship_modes = orders.agg(F.count_distinct("ship_mode").alias("ship_mode_count"))
-    return totals.join(ship_modes.hint("shuffle_hash"), "order_id")
